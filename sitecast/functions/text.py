@@ -14,7 +14,7 @@ WHITE_SPACE = (
 )
 
 # Possessive quantifiers keep matching linear, however long or odd a field is.
-_CSV_FIELD = r'("(?:[^"]++|"")*+"|[^,]*+),'
+_CSV_FIELD = r',(?:"((?:[^"]++|"")*+)"(?=,|\z)|([^,]*+))'
 _DIGITS = r"\A[ \t]*+[+-]?[0-9]++(?=[ \t]*+\z)"
 _WHOLE_NUMBER = r"\A[ \t]*+[+-]?[0-9]++(?=(?:\.0)?[ \t]*+\z)"
 _DECIMAL = r"\A[ \t]*+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?[ \t]*+\z"
@@ -36,16 +36,16 @@ def count_line_feeds(text: Column) -> Column:
 
 
 def split_fields(line: Column) -> Column:
-    """Split a CSV line at the commas outside double quotes. The fields keep their quotes; see `unquote`."""
-    quoted_fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_CSV_FIELD), 1)
-    return F.when(line.contains('"'), quoted_fields).otherwise(F.split(line, ","))
+    """Split a CSV line at the commas outside double quotes, removing outer quotes and making doubled ones single."""
+    # A line holds no line feed, so one can stand in for each separating comma.
+    separated = F.regexp_replace(F.concat(F.lit(","), line), _CSV_FIELD, "\n$1$2")
+    unquoted = F.replace(F.substr(separated, F.lit(2)), F.lit('""'), F.lit('"'))
+    return F.when(line.contains('"'), F.split(unquoted, "\n")).otherwise(F.split(line, ","))
 
 
-def unquote(field: Column) -> Column:
-    """The content of a CSV field: outer quotes removed, doubled ones made single, and null if it is empty."""
-    is_quoted = field.startswith('"') & field.endswith('"') & (field != '"')
-    inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.isin("", '""'), None).when(is_quoted, inner).otherwise(field)
+def empty_to_null(text: Column) -> Column:
+    """Use one marker for missing text: null."""
+    return F.nullif(text, F.lit(""))
 
 
 def parse_digits(text: Column) -> Column:

@@ -96,12 +96,11 @@ def download_exports(
     policy: FetchPolicy = DEFAULT_POLICY,
     base_url: str = DEFAULT_BASE_URL,
     catalogue: Sequence[Measure] = CATALOGUE,
-    waves: int = 1,
 ) -> DataFrame:
     """Download what the incidents call for into the store at `output`; see `fetch_missing`. Rerun it to resume."""
     entries = [resolve_measure(name, catalogue) for name in ([measures] if isinstance(measures, str) else measures)]
     requests = distinct_requests(incident_ranges(open_incidents(spark, incidents)), sorted(set(entries)), base_url)
-    return fetch_missing(requests, PayloadStore(spark, output, existing), transport, policy, waves=waves)
+    return fetch_missing(requests, PayloadStore(spark, output, existing), transport, policy)
 
 
 def fetch_missing(
@@ -110,13 +109,11 @@ def fetch_missing(
     transport: Transport,
     policy: FetchPolicy = DEFAULT_POLICY,
     run: str | None = None,
-    waves: int = 1,
 ) -> DataFrame:
     """Fetch the distinct requests whose file the store lacks, and return every request with its outcome.
 
     What is done is learnt from the store alone. A new run gives earlier failures fresh attempts; passing the name
-    of a stopped `run` completes it without trying anything twice. The requests are fetched and committed in
-    `waves` parts, so a stop loses the work of one part at most. Those that still fail go to `store.failures`.
+    of a stopped `run` completes it without trying anything twice. Requests that still fail go to `store.failures`.
     """
     run = run or uuid4().hex
     in_this_run = F.col("run") == run
@@ -132,14 +129,14 @@ def fetch_missing(
         .drop("tried")
         .fillna({"earlier_attempts": 0})
     )
-    for wave in range(waves):
-        part = pending.where(F.pmod(F.xxhash64("file_name"), F.lit(waves)) == wave) if waves > 1 else pending
-        facts = {
-            "n_bytes": F.octet_length("content").cast("bigint"),
-            "sha256": F.sha2("content", 256),
-            "run": F.lit(run),
-            "modified_at": F.localtimestamp(),
-        }
+    facts = {
+        "n_bytes": F.octet_length("content").cast("bigint"),
+        "sha256": F.sha2("content", 256),
+        "run": F.lit(run),
+        "modified_at": F.localtimestamp(),
+    }
+    for wave in range(policy.waves):
+        part = pending.where(F.pmod(F.xxhash64("file_name"), F.lit(policy.waves)) == wave)
         store.log.append(fetch_requests(part, transport, policy).withColumns(facts))
 
     results = store.log.read().where(in_this_run).select(*FILE_KEY, "status", "attempts", "n_bytes", "sha256", "error")

@@ -10,12 +10,19 @@ from pyspark.sql import functions as F
 from sitecast.operators.cleaning import FOOTER_MARKER, clean_files
 from sitecast.operators.combining import combine_exports, export_problems, further_columns
 from sitecast.operators.incidents import MalformedDateError
-from sitecast.operators.parsing import accepted_records, open_exports, read_records, rejected_records, screen_records
+from sitecast.operators.parsing import (
+    RECORD_COLUMNS,
+    accepted_records,
+    open_exports,
+    read_records,
+    rejected_records,
+    screen_records,
+)
 from sitecast.operators.sites import site_dimension
 from sitecast.sources.csv_files import read_csv, read_sites_csv, write_combined_csv, write_csv
 from sitecast.sources.folders import open_files, write_folders
 from sitecast.sources.paths import SharedPath
-from sitecast.sources.scratch import materialize
+from sitecast.sources.scratch import materialize, stash
 from sitecast.sources.tables import write_table
 
 log = logging.getLogger(__name__)
@@ -36,6 +43,11 @@ def write_cleaned_exports(
     return cleaned
 
 
+def read_exports(spark: SparkSession, files: DataFrame | str, marker: str = FOOTER_MARKER) -> DataFrame:
+    """All records as one typed table with their path and line_no. It is empty if no file can be read."""
+    return read_records(open_files(spark, files), marker=marker).select("path", "line_no", *RECORD_COLUMNS)
+
+
 def write_site_lookup(spark: SparkSession, files: DataFrame | str, output: str) -> DataFrame:
     """Write the distinct (site, name) pairs found in the exports as CSV to `output`, and return them."""
     lookup = materialize(site_dimension(read_records(open_files(spark, files), ["site", "name"])))
@@ -66,7 +78,7 @@ def write_combined_exports(
             raise MalformedDateError(f"{n_files} file names have bad dates, for example {example}")
         log.warning("%d files are marked %s, for example %s", n_files, problem, example)
 
-    combined = combine_exports(exports, sites, further_columns(headers), dates_from_any_name)
+    combined = stash(combine_exports(exports, sites, further_columns(headers), dates_from_any_name))
     write_combined_csv(combined.drop("file_name"), "folder", output, keep_column=False)
     write_table(problems, f"{output}/problems")
     return combined
@@ -74,7 +86,7 @@ def write_combined_exports(
 
 def load_exports(spark: SparkSession, files: DataFrame | str, output: str) -> tuple[DataFrame, DataFrame]:
     """Write the usable records to `<output>/accepted` and all others to `<output>/quarantine`, and return both."""
-    screened = materialize(screen_records(open_files(spark, files)))
+    screened = stash(screen_records(open_files(spark, files)))
     accepted = write_table(accepted_records(screened), f"{output}/accepted")
     return accepted, write_table(rejected_records(screened), f"{output}/quarantine")
 

@@ -7,6 +7,7 @@ import json
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,10 +23,11 @@ from sitecast.operators.incidents import incident_ranges
 from sitecast.operators.manifest import build_manifest
 from sitecast.operators.parsing import open_exports
 from sitecast.operators.samples import TWO_HOURS_AHEAD, SampleShape
-from sitecast.operators.splits import DEFAULT_HOLD_OUT, HoldOut
+from sitecast.operators.splits import DEFAULT_HOLD_OUT, TEST, TRAIN, HoldOut
 from sitecast.sources.csv_files import read_sites_csv
 from sitecast.sources.paths import SharedPath
 from sitecast.sources.stored import StoredTable
+from sitecast.sources.tables import spread_files
 from sitecast.sources.transports import Transport
 
 log = logging.getLogger(__name__)
@@ -52,7 +54,6 @@ def build_dataset(
     policy: FetchPolicy = DEFAULT_POLICY,
     base_url: str = DEFAULT_BASE_URL,
     catalogue: Sequence[Measure] = CATALOGUE,
-    waves: int = 1,
 ) -> Dataset:
     """Build train and test samples of one measure from the incident list, storing every stage under `output`.
 
@@ -64,18 +65,19 @@ def build_dataset(
     sites = sites if isinstance(sites, DataFrame) else read_sites_csv(spark, sites)
     _claim(spark, output, {"measure": entry, "base_url": base_url, **asdict(shape), **asdict(hold_out)})
 
-    def stage(name: str, build: Callable[[], DataFrame], partition_by: str | None = None) -> DataFrame:
+    def stage(name: str, build: Callable[[], DataFrame]) -> DataFrame:
         table = StoredTable(spark, f"{output}/{name}")
         if not table.has("done"):
-            table.replace(build(), label="done", partition_by=partition_by)
+            table.replace(build(), label="done")
         return table.read()
 
     store = PayloadStore(spark, f"{output}/downloads", existing)
     manifest = stage("manifest", lambda: build_manifest(incident_ranges(incidents), [entry], base_url))
-    outcomes = stage("outcomes", lambda: fetch_missing(manifest.distinct(), store, transport, policy, "dataset", waves))
-    cleaned = stage("cleaned", lambda: clean_files(store.files().where(F.col("folder") == measure)))
+    outcomes = stage("outcomes", lambda: fetch_missing(manifest.distinct(), store, transport, policy, run="dataset"))
+    cleaned = stage("cleaned", lambda: clean_files(spread_files(store.files().where(F.col("folder") == measure))))
     combined = stage("combined", lambda: combine_exports(open_exports(cleaned), sites))
-    samples = stage("samples", lambda: split_samples(combined, ["value"], shape, hold_out), partition_by="split")
+    sides = cache(lambda: split_samples(combined, ["value"], shape, hold_out))
+    samples = stage(TRAIN, lambda: sides()[TRAIN]).unionByName(stage(TEST, lambda: sides()[TEST]))
     report = stage("report", lambda: _report(manifest, outcomes, cleaned, combined, samples))
     for row in sorted(report.collect()):
         log.info("%s: %s %d", *row)

@@ -5,14 +5,16 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from sitecast.operators.combining import union_by_name
 from sitecast.operators.samples import DAY_AHEAD, SampleShape, build_samples, samples_per_site
-from sitecast.operators.splits import DEFAULT_HOLD_OUT, HoldOut, draw_test_sites
+from sitecast.operators.splits import DEFAULT_HOLD_OUT, TEST, TRAIN, HoldOut, draw_test_sites
 from sitecast.sources.csv_files import read_csv_columns
 from sitecast.sources.tables import quoted, write_table
 
 # Whichever of these a table has decide the order of rows within one hour.
-TIE_BREAKERS = ("row_id", "path", "line_no")
+TIE_BREAKERS = ("row_id", "file_name", "path", "line_no")
 
 
 def open_readings(spark: SparkSession, source: DataFrame | str, features: Sequence[str]) -> DataFrame:
@@ -34,10 +36,15 @@ def write_samples(
 
 def split_samples(
     readings: DataFrame, features: Sequence[str], shape: SampleShape = DAY_AHEAD, hold_out: HoldOut = DEFAULT_HOLD_OUT
-) -> DataFrame:
-    """Each site's samples with a `split` column. Sites are drawn from row counts, so samples are built only once."""
+) -> dict[str, DataFrame]:
+    """The train and the test samples under those two names, which are also in their `split` column.
+
+    Sites are drawn from row counts and each side's filter reaches the scan, so every sample is built only once.
+    """
     samples = build_samples(readings, features, shape, tie_breakers=_tie_breakers(readings))
-    return samples.select("*", draw_test_sites(samples_per_site(readings, shape), hold_out).split())
+    is_test = draw_test_sites(samples_per_site(readings, shape), hold_out).is_test()
+    sides = {TRAIN: ~is_test, TEST: is_test}
+    return {side: samples.where(belongs).withColumn("split", F.lit(side)) for side, belongs in sides.items()}
 
 
 def write_train_test(
@@ -48,10 +55,11 @@ def write_train_test(
     shape: SampleShape = DAY_AHEAD,
     hold_out: HoldOut = DEFAULT_HOLD_OUT,
 ) -> DataFrame:
-    """Write the samples to `<output>/split=train` and `<output>/split=test` in one pass, and return both sets."""
-    samples = split_samples(open_readings(spark, readings, features), features, shape, hold_out)
-    return write_table(samples, output, partition_by="split")
+    """Write the samples with their metadata to `<output>/train` and `<output>/test`, and return both as one table."""
+    sides = split_samples(open_readings(spark, readings, features), features, shape, hold_out)
+    return union_by_name([write_table(samples, f"{output}/{side}") for side, samples in sides.items()])
 
 
 def _tie_breakers(readings: DataFrame) -> list[str]:
-    return [name for name in TIE_BREAKERS if name in readings.columns]
+    names = [name for name in TIE_BREAKERS if name in readings.columns]
+    return [name for name in names if name != "path" or "file_name" not in names]

@@ -15,7 +15,7 @@ from sitecast.models.arrays import SOFT_SCALE
 from sitecast.operators.hourly import hourly_series, of_measure, usable
 from sitecast.operators.splits import DEFAULT_HOLD_OUT, HoldOut, draw_test_sites
 from sitecast.operators.windows import hour_blocks, steps, unbroken_windows, within_hour_block
-from sitecast.sources.scratch import materialize
+from sitecast.sources.scratch import stash
 
 # The onset model sees the mean of each of these parts of the past day, as (first step, length). The earliest parts
 # are yesterday's version of the hours to come.
@@ -85,7 +85,7 @@ def train_and_score(cases: DataFrame, label: str, model_path: str, hold_out: Hol
     `cases` has a site, the boolean `label` and an array `inputs`, which is replaced by `split` and `score`. With
     nothing to learn from no model is stored, and every score is one half.
     """
-    cases = materialize(cases)
+    cases = stash(cases)
     draw = draw_test_sites(cases, hold_out)
     kept = [name for name in cases.columns if name != "inputs"]
     vectors = cases.withColumn("features", array_to_vector(F.col("inputs")))

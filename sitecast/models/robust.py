@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from sitecast.functions.values import is_finite
-from sitecast.sources.scratch import materialize
+from sitecast.sources.scratch import stash
 
 log = logging.getLogger(__name__)
 
@@ -39,7 +39,7 @@ def fit_huber(
     """
     for name in (target, *features):
         hours = hours.where(is_finite(name))
-    rows = materialize(hours.select(target, *features))
+    rows = stash(hours.select(target, *features))
 
     def measure(coefficients: np.ndarray) -> _Pass:
         return _measure(rows, target, ["1D", *features], threshold, coefficients)

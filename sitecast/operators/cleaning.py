@@ -24,7 +24,8 @@ def decode_exports(files: DataFrame) -> DataFrame:
 def strip_footer(text: Column, marker: str = FOOTER_MARKER) -> Column:
     """The lines before the first one that contains the marker. Without such a line, a final LF is added."""
     before_marker = F.substring_index(F.concat(text, F.lit("\n")), marker, 1)
-    return F.regexp_extract(before_marker, r"(?s)\A.*\n", 0)
+    start_of_marker_line = F.substring_index(before_marker, "\n", -1)
+    return F.left(before_marker, F.length(before_marker) - F.length(start_of_marker_line))
 
 
 def trim_trailing_blanks(text: Column) -> Column:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,49 +16,61 @@ from sitecast.operators.sites import attach_site_names
 
 COMBINED_COLUMNS = ("path", "line_no", *READING_COLUMNS, "name_x", "start_date", "end_date", "name_y")
 
-# A folder with more distinct column names than this holds something other than exports.
-MAX_FURTHER_COLUMNS = 2_000
+# Further export columns beyond the most common ones share the JSON column `OTHER_FIELDS`.
+MAX_FURTHER_COLUMNS = 64
+OTHER_FIELDS = "other_fields"
+
+_KNOWN_COLUMNS = (*READING_COLUMNS, "name")
+
+
+class FurtherColumns(NamedTuple):
+    """Which header names get a text column, under what name, and whether there are others."""
+
+    names: Mapping[str, str]
+    has_others: bool
 
 
 def combine_exports(
-    exports: DataFrame, sites: DataFrame, further: Mapping[str, str] | None = None, dates_from_any_name: bool = False
+    exports: DataFrame, sites: DataFrame, further: FurtherColumns | None = None, dates_from_any_name: bool = False
 ) -> DataFrame:
     """The records of `open_exports` with their file's dates and the lookup's names, and with folder and file_name.
 
-    `further` names other export columns to keep as text; see `further_columns`. By default only hand-saved exports,
-    whose names have four tokens, give dates. With `dates_from_any_name`, regular downloads do too.
+    Pass `further_columns` to keep all other export columns too. By default only hand-saved exports, whose names
+    have four tokens, give dates. With `dates_from_any_name`, regular downloads do too.
     """
-    further = further or {}
-    file_name = F.col("file_name")
-    days = four_token_date_range(file_name)
+    names, has_others = further or FurtherColumns({}, False)
+    days = four_token_date_range(F.col("file_name"))
     if dates_from_any_name:
-        days = F.coalesce(days, ending_date_range(file_name))
+        days = F.coalesce(days, ending_date_range(F.col("file_name")))
     dated = exports.withColumn("_days", days).select("*", "_days.*").drop("_days")
-    placeholders = {header_name: f"_further_{index}" for index, header_name in enumerate(further)}
-    columns = {name: name for name in (*READING_COLUMNS, "name")} | placeholders
-    combined = attach_site_names(export_records(dated, columns).drop("line"), sites.select("site", "name"))
-    kept = [F.col(placeholders[header_name]).alias(name) for header_name, name in further.items()]
+
+    placeholders = {header_name: f"_further_{index}" for index, header_name in enumerate(names)}
+    records = export_records(dated, {name: name for name in _KNOWN_COLUMNS} | placeholders)
+    kept = [F.col(placeholders[header_name]).alias(name) for header_name, name in names.items()]
+    if has_others:
+        fields = F.arrays_zip(F.col("column_names").alias("name"), F.col("fields").alias("text"))
+        others = F.filter(fields, lambda field: ~field["name"].isin("", *_KNOWN_COLUMNS, *names))
+        kept.append(F.nullif(F.to_json(others), F.lit("[]")).alias(OTHER_FIELDS))
+    combined = attach_site_names(records.drop("line"), sites.select("site", "name"))
     return combined.select("folder", "file_name", *COMBINED_COLUMNS, *kept)
 
 
-def further_columns(exports: DataFrame) -> dict[str, str]:
-    """Map each header name beyond the known ones to its name in the combined table.
+def further_columns(exports: DataFrame, limit: int = MAX_FURTHER_COLUMNS) -> FurtherColumns:
+    """The header names beyond the known ones, most common first, with their names in the combined table.
 
     Spark ignores case in column names, so a name that is taken, such as `Value`, gets a number: `Value_2`.
     """
-    names = exports.select(F.explode("column_names").alias("name")).where(~F.col("name").isin(*READING_COLUMNS, "name"))
-    found = sorted(row.name for row in names.distinct().take(MAX_FURTHER_COLUMNS + 1))
-    if len(found) > MAX_FURTHER_COLUMNS:
-        raise ValueError(f"The exports have over {MAX_FURTHER_COLUMNS} different columns; see the header census")
-    taken, further = {"folder", "file_name", *COMBINED_COLUMNS}, {}
-    for header_name in found:
+    counts = exports.select(F.explode("column_names").alias("name")).groupBy("name").count()
+    found = counts.where(~F.col("name").isin("", *_KNOWN_COLUMNS)).orderBy(F.desc("count"), "name").take(limit + 1)
+    taken, names = {"folder", "file_name", "csv_folder", OTHER_FIELDS, *COMBINED_COLUMNS}, {}
+    for header_name, _ in found[:limit]:
         name, number = header_name, 1
         while name.lower() in taken:
             number += 1
             name = f"{header_name}_{number}"
         taken.add(name.lower())
-        further[header_name] = name
-    return further
+        names[header_name] = name
+    return FurtherColumns(names, len(found) > limit)
 
 
 def export_problems(exports: DataFrame) -> DataFrame:

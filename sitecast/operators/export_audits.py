@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from sitecast.functions.dates import HOURS_PER_DAY
 from sitecast.functions.file_names import download_site, ending_date_range
-from sitecast.functions.text import is_blank, parse_decimal, parse_digits, unquote
+from sitecast.functions.text import empty_to_null, is_blank, parse_decimal, parse_digits
 from sitecast.operators.hourly import hour_bit
 from sitecast.operators.parsing import READING_COLUMNS, export_lines, open_exports, read_records
 
@@ -64,14 +64,14 @@ def infer_types(files: DataFrame) -> DataFrame:
     return (
         lines.selectExpr("path", "if(line_no = header_at, NULL, fields) AS fields", "column_names")
         .selectExpr("path", "fields", "posexplode(column_names) AS (position, column_name)")
-        .withColumn("field", F.btrim(unquote(F.get("fields", F.col("position"))), F.lit(" \t")))
+        .withColumn("field", F.btrim(F.get("fields", F.col("position")), F.lit(" \t")))
         .select("path", "position", "column_name", width.alias("width"))
         .groupBy("path", "position", "column_name")
         .agg(F.expr("count_if(width > 0) AS n_values"), F.max("width").alias("width"))
         .select(
             "path",
             F.expr("position + 1 AS position"),
-            "column_name",
+            empty_to_null(F.col("column_name")).alias("column_name"),
             "n_values",
             F.get(F.lit(list(INFERRED_TYPES)), F.col("width")).alias("inferred_type"),
         )

@@ -33,16 +33,20 @@ _BYTES_PER_BATCH = 16 << 20
 
 @dataclass(frozen=True)
 class FetchPolicy:
-    """How hard to press the portal. The wait between attempts doubles each time."""
+    """How hard to press the portal. The wait between attempts doubles each time.
+
+    A run fetches and commits its requests in `waves` parts, so a stop loses the work of one part at most.
+    """
 
     max_in_flight: int = 20
     attempts: int = 3
     timeout_seconds: float = 300.0
     first_wait_seconds: float = 1.0
+    waves: int = 1
 
     def __post_init__(self) -> None:
-        if self.max_in_flight < 1 or self.attempts < 1 or self.timeout_seconds <= 0:
-            raise ValueError("The request limit, the number of attempts and the timeout must be positive")
+        if min(self.max_in_flight, self.attempts, self.timeout_seconds, self.waves) <= 0:
+            raise ValueError("The request limit, the timeout and the numbers of attempts and waves must be positive")
 
 
 DEFAULT_POLICY = FetchPolicy()

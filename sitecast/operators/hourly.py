@@ -16,7 +16,7 @@ from sitecast.functions.dates import clock_hour
 from sitecast.functions.values import is_finite
 
 SITE_HOUR = ("site", "date", "start_hour")
-READING_KEY = (*SITE_HOUR, "measure")
+READING_KEY = ("site", "date", "measure", "start_hour")
 
 
 def load_order() -> Column:

@@ -15,8 +15,11 @@ BROADCAST_BYTES = 64 << 20
 # A key with more rows than this is spread over several tasks.
 ROWS_PER_SALT = 1_000_000
 
-# A key must also hold this fraction of all rows to be salted, which bounds the list of such keys.
-MAX_HOT_KEYS = 100_000
+# Only this many of the busiest keys are salted, which bounds their broadcast. All others are joined unsalted.
+MAX_HOT_KEYS = 10_000
+
+# Busy keys are recognised in a sample that holds about this many rows for each of their salts.
+_SAMPLED_PER_SALT = 50
 
 
 def measured_bytes(table: DataFrame) -> int:
@@ -60,7 +63,8 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
 
 
 def _hot_keys(facts: DataFrame, keys: Sequence[str], rows_per_salt: int) -> DataFrame:
-    counts = materialize(facts.groupBy(*keys).count())
-    total = counts.agg(F.sum("count")).first()[0] or 0
-    share = max(rows_per_salt, total // MAX_HOT_KEYS)
-    return counts.where(F.col("count") > share).select(*keys, F.ceil(F.col("count") / share).alias("_n_salts"))
+    """The busy keys with their `_n_salts`. A wrong estimate changes the balance of the join, never its result."""
+    fraction = min(1.0, _SAMPLED_PER_SALT / rows_per_salt)
+    n_salts = F.ceil(F.count("*") / (fraction * rows_per_salt)).alias("_n_salts")
+    estimates = facts.select(*keys).sample(fraction, seed=0).groupBy(*keys).agg(n_salts)
+    return materialize(estimates.where("_n_salts > 1").orderBy(F.desc("_n_salts")).limit(MAX_HOT_KEYS))

@@ -15,11 +15,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sitecast.operators.joins import join_lookup
-from sitecast.sources.scratch import materialize
+from sitecast.sources.scratch import materialize, stash
 
-# No cell holds more rows than this. A series that is no longer is a single cell.
+# A series of up to this many rows is a single cell, and a crowded cell is cut into parts of this size.
 CELL_ROWS = 8_192
 
+# A cell is crowded if it is more than this many times that size.
+_CROWDING = 4
+
 # Up to this many cells, of some 50 bytes each, are broadcast; more are joined by a shuffle.
 BROADCAST_CELLS = 1_000_000
 
@@ -32,7 +35,16 @@ class Located(NamedTuple):
     """Rows with `_first` and `_size`: the index at which their cell starts, and its length (1 for a short series)."""
 
     rows: DataFrame
-    largest_cell: int
+    typical_cell: int
+
+
+class _Cells(NamedTuple):
+    """The cells of the long series. `typical` is the size of the cell that an average row of them lies in."""
+
+    table: DataFrame
+    n_cells: int
+    largest: int
+    typical: int
 
 
 def with_time_order(readings: DataFrame) -> DataFrame:
@@ -44,22 +56,33 @@ def with_time_order(readings: DataFrame) -> DataFrame:
     )
 
 
+def date_of(day: Column) -> Column:
+    """The date that a `_day` of `with_time_order` stands for."""
+    return F.date_from_unix_date(F.when(day < _AFTER_ALL_INTS, day).cast("int"))
+
+
+def start_hour_of(hour: Column) -> Column:
+    """The start_hour that an `_hour` of `with_time_order` stands for."""
+    return F.when(hour < _AFTER_ALL_INTS, hour).cast("int")
+
+
 def locate_rows(rows: DataFrame, series: Sequence[str], order: Sequence[str], cell_rows: int = CELL_ROWS) -> Located:
     """Find out where in its series each row's cell lies. The `series` columns and `order[0]` must not be null.
 
-    The input is read more than once, so materialize it if it is costly.
+    The input is read more than once, so store it first if it is costly.
     """
     cell = [order[0]]
-    cells, n_cells, largest = _index_cells(rows, series, cell, cell_rows)
-    if largest > cell_rows:
-        crowded = cells.where(F.col("_size") > cell_rows).select(*series, *cell)
-        rows = _split_cells(rows, _hinted(crowded, n_cells), [*series, *order], cell_rows)
+    cells = _index_cells(rows, series, cell, cell_rows)
+    if cells.largest > _CROWDING * cell_rows:
+        crowded = cells.table.where(F.col("_size") > _CROWDING * cell_rows).select(*series, *cell)
+        rows = _split_cells(rows, crowded, [*series, *order], cell_rows)
         cell.append("_part")
-        cells, n_cells, largest = _index_cells(rows, series, cell, cell_rows)
-    if n_cells == 0:
+        cells = _index_cells(rows, series, cell, cell_rows)
+    if cells.n_cells == 0:
         return Located(rows.selectExpr("*", "0L AS _first", "1L AS _size"), 0)
-    located = rows.join(_hinted(cells, n_cells), [*series, *cell], "left").fillna({"_first": 0, "_size": 1})
-    return Located(located.drop("_part"), largest)
+    index = F.broadcast(cells.table) if cells.n_cells <= BROADCAST_CELLS else cells.table.hint("merge")
+    located = rows.join(index, [*series, *cell], "left").fillna({"_first": 0, "_size": 1})
+    return Located(located.drop("_part"), cells.typical)
 
 
 def number_rows(
@@ -98,10 +121,7 @@ def total_before(rows: DataFrame, order: Sequence[str], amount: str, name: str)
     return parts.withColumn(name, part_start + F.sum(amount).over(so_far) - F.col(amount)).drop("_part")
 
 
-def _index_cells(
-    rows: DataFrame, series: Sequence[str], cell: Sequence[str], cell_rows: int
-) -> tuple[DataFrame, int, int]:
-    """The cells of the long series, how many there are, and the size of the largest."""
+def _index_cells(rows: DataFrame, series: Sequence[str], cell: Sequence[str], cell_rows: int) -> _Cells:
     in_order = Window.partitionBy(*series).orderBy(*cell)
     so_far = F.sum("_size").over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     length = F.sum("_size").over(in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
@@ -112,8 +132,8 @@ def _index_cells(
         .where(f"_length > {cell_rows}")
         .drop("_length")
     )
-    n_cells, largest = cells.selectExpr("count(*)", "coalesce(max(_size), 0)").first()
-    return cells, n_cells, largest
+    sizes = cells.selectExpr("count(*)", "max(_size)", "bigint(sum(pow(_size, 2)) / sum(_size))").collect()[0]
+    return _Cells(cells, *(size or 0 for size in sizes))
 
 
 def _split_cells(rows: DataFrame, crowded: DataFrame, order: Sequence[str], cell_rows: int) -> DataFrame:
@@ -121,13 +141,10 @@ def _split_cells(rows: DataFrame, crowded: DataFrame, order: Sequence[str], cell
 
     The range bounds come from a sample, so the parts are stored: every later read must see the same ones.
     """
-    parts = materialize(
-        rows.join(crowded, crowded.columns, "left_semi")
+    flagged = join_lookup(rows, crowded.selectExpr("*", "true AS _crowded"), crowded.columns)
+    parts = stash(
+        flagged.where("_crowded IS NOT NULL")
         .orderBy(*order)
         .selectExpr("*", f"monotonically_increasing_id() div {cell_rows} AS _part")
     )
-    return rows.join(crowded, crowded.columns, "left_anti").selectExpr("*", "0L AS _part").unionByName(parts)
-
-
-def _hinted(cells: DataFrame, n_cells: int) -> DataFrame:
-    return F.broadcast(cells) if n_cells <= BROADCAST_CELLS else cells
+    return flagged.where("_crowded IS NULL").selectExpr("*", "0L AS _part").unionByName(parts).drop("_crowded")

@@ -15,11 +15,11 @@ from sitecast.functions.dates import parse_iso_date
 from sitecast.functions.text import (
     WHITE_SPACE,
     count_line_feeds,
+    empty_to_null,
     is_blank,
     parse_decimal,
     parse_whole_number,
     split_fields,
-    unquote,
 )
 from sitecast.operators.cleaning import FOOTER_MARKER, decode_exports, strip_footer
 
@@ -49,13 +49,13 @@ def open_exports(files: DataFrame, marker: str = FOOTER_MARKER) -> DataFrame:
     bodies = decode_exports(files).withColumn("body", strip_footer(without_mark, marker))
     split = compute_once(
         bodies,
-        {"unreadable": text.isNull(), "lines": F.split(body, r"\n"), "header_no": lines_before_header + 1},
+        {"unreadable": text.isNull(), "lines": F.split(body, "\n"), "header_no": lines_before_header + 1},
     )
     first_line = F.expr("get(lines, int(header_no) - 1)")
     return (
         split.drop("content", "text", "body")
         .withColumn("header", F.when(~is_blank(first_line), first_line))
-        .withColumn("column_names", F.transform(split_fields(F.col("header")), unquote))
+        .withColumn("column_names", split_fields(F.col("header")))
     )
 
 
@@ -71,7 +71,7 @@ def export_lines(exports: DataFrame) -> DataFrame:
 
 
 def export_records(exports: DataFrame, columns: Sequence[str] | Mapping[str, str] = RECORD_COLUMNS) -> DataFrame:
-    """The records of `open_exports` with their file's columns, line_no, line and the wanted export columns.
+    """The `export_lines` of `open_exports`, with the wanted export columns added.
 
     `columns` lists header names, or maps them to the names they should get. A column is found by its exact name,
     and is null where it is absent or empty. The reading columns are typed, and null where ill-formed; all others
@@ -82,12 +82,13 @@ def export_records(exports: DataFrame, columns: Sequence[str] | Mapping[str, str
         f"_position_{index}": (F.array_position("column_names", header_name) - 1).cast("int")
         for index, header_name in enumerate(names)
     }
-    lines = export_lines(exports.withColumns(positions).drop("header", "column_names", "unreadable"))
-    values = {
-        name: _PARSERS.get(header_name, lambda field: field)(unquote(F.get("fields", F.col(position))))
-        for (header_name, name), position in zip(names.items(), positions)
-    }
-    return compute_once(lines, values).drop("header_no", "fields", *positions)
+    lines = export_lines(exports.withColumns(positions).drop("header", "unreadable"))
+    typed, text = {}, {}
+    for (header_name, name), position in zip(names.items(), positions):
+        parse = _PARSERS.get(header_name)
+        field = F.get("fields", F.col(position))
+        (typed if parse else text)[name] = (parse or empty_to_null)(field)
+    return compute_once(lines, typed).withColumns(text).drop("header_no", *positions)
 
 
 def read_records(
@@ -134,4 +135,4 @@ def compute_once(table: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     cannot do so with a generator, so these columns are computed once whatever is asked of them later.
     """
     values = F.struct(*(column.alias(name) for name, column in columns.items()))
-    return table.select("*", F.inline(F.array(values)))
+    return table.select("*", F.inline(F.array(values))) if columns else table

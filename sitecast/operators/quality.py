@@ -5,19 +5,29 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sitecast.functions.dates import clock_hour, date_and_hour
+from sitecast.functions.dates import HOURS_PER_DAY, clock_hour, date_and_hour
 from sitecast.functions.values import is_finite
 from sitecast.operators.hourly import READING_KEY, SITE_HOUR, hour_bit, hourly_values, load_order, timed, usable
+from sitecast.operators.joins import join_lookup
 from sitecast.operators.runs import find_runs
+from sitecast.operators.windows import hour_blocks, within_hour_block
+from sitecast.sources.scratch import materialize
 
 # A sketch of 2 ** 14 registers has a standard error below one percent.
 _SKETCH_BITS = 14
 
 
 def repeated_hours(observations: DataFrame) -> DataFrame:
-    """The hours with more than one row: how many distinct finite values they have, and the first and last loaded."""
+    """The hours with more than one row: how many distinct finite values they have, and the first and last loaded.
+
+    Repeats are found from counts per day, so only the rows of repeated hours are ever shuffled.
+    """
+    rows, day = timed(observations).select(*READING_KEY, "value", "loaded_at", "row_id"), ["site", "date", "measure"]
+    repeats = " + ".join(f"if(count_if(start_hour = {hour}) > 1, {1 << hour}, 0)" for hour in range(HOURS_PER_DAY))
+    days = materialize(rows.groupBy(*day).agg(F.expr(f"{repeats} AS repeats")).where("repeats != 0"))
     versions = (
-        timed(observations)
+        join_lookup(rows, days, day, "inner")
+        .where("bit_get(repeats, start_hour) = 1")
         .groupBy(*READING_KEY, F.when(is_finite("value"), F.col("value")).alias("value"))
         .agg(F.expr("count(*) AS n_rows"), F.min(load_order()).alias("first"), F.max(load_order()).alias("last"))
     )
@@ -74,7 +84,14 @@ def reading_gaps(observations: DataFrame) -> DataFrame:
 def stuck_runs(observations: DataFrame, min_hours: int = 6) -> DataFrame:
     """Stretches of at least `min_hours` consecutive hours with one hourly value. Zero is normal, as for rain."""
     hours = hourly_values(observations).where("value != 0").select("site", "measure", "value", clock_hour().alias("hour"))
-    runs = find_runs(hours, ["site", "measure", "value"], min_hours=min_hours)
+    block, value = within_hour_block("site", "measure"), F.col("value")
+    repeating = (
+        hour_blocks(hours, before=1, after=1)
+        .withColumn("repeats", (value == F.lag(value).over(block)) | (value == F.lead(value).over(block)))
+        .where(f"_own AND (repeats OR {min_hours} = 1)")
+        .select(*hours.columns)
+    )
+    runs = find_runs(repeating, ["site", "measure", "value"], min_hours=min_hours)
     return runs.select("measure", "site", *date_and_hour(F.col("first_hour")), "n_hours", "value")
 
 

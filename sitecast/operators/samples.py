@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from sitecast.functions.dates import clock_hour, date_and_hour
 from sitecast.operators.hourly import timed
-from sitecast.operators.ordering import CELL_ROWS, TIME_ORDER, with_time_order
+from sitecast.operators.ordering import CELL_ROWS, TIME_ORDER, date_of, start_hour_of, with_time_order
 from sitecast.operators.windows import row_at, row_blocks, row_stretches, slide, steps, unbroken_windows
 from sitecast.sources.scratch import materialize
 from sitecast.sources.tables import quoted
@@ -68,10 +68,10 @@ def sample_stretches(
     tie_breakers: Sequence[str] = ("row_id",),
     cell_rows: int = CELL_ROWS,
 ) -> DataFrame:
-    """The samples of `build_samples` before they are cut apart; `rows` has the fields step, date and start_hour."""
-    rows = readings.select(*series, "date", "start_hour", *tie_breakers, feature_vector(readings, features))
-    order = [*TIME_ORDER, *tie_breakers, "step"]
-    return row_stretches(with_time_order(_in_a_series(rows, series)), series, order, span, cell_rows)
+    """The samples of `build_samples` before they are cut apart; the field `step` of `rows` holds the features."""
+    in_a_series = with_time_order(readings.where(" AND ".join(f"{name} IS NOT NULL" for name in series)))
+    rows = in_a_series.select(*series, *TIME_ORDER, *tie_breakers, feature_vector(readings, features))
+    return row_stretches(rows, series, [*TIME_ORDER, *tie_breakers, "step"], span, cell_rows)
 
 
 def build_samples(
@@ -90,9 +90,9 @@ def build_samples(
     """
     stretches = sample_stretches(readings, features, shape.span, series, tie_breakers, cell_rows)
     times = [
-        row_at(offset, column).alias(f"{edge}_{suffix}")
+        restore(row_at(offset, column)).alias(f"{edge}_{suffix}")
         for edge, offset in shape.edges.items()
-        for column, suffix in (("date", "date"), ("start_hour", "hour"))
+        for column, restore, suffix in zip(TIME_ORDER, (date_of, start_hour_of), ("date", "hour"))
     ]
     return slide(stretches, shape.span, "step", shape.stride).select(
         *series, F.col("start_index").alias("window_start_idx"), *times, *shape.tensors()
@@ -219,7 +219,3 @@ def audit_spans(readings: DataFrame, span: int, cell_rows: int = CELL_ROWS) -> D
             F.expr("max(if(untimed, NULL, span_hours)) AS max_span_hours"),
         )
     )
-
-
-def _in_a_series(rows: DataFrame, series: Sequence[str]) -> DataFrame:
-    return rows.where(" AND ".join(f"{name} IS NOT NULL" for name in series))

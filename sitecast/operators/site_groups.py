@@ -34,7 +34,7 @@ def linked_site_groups(incidents: DataFrame) -> DataFrame:
 def connected_components(links: DataFrame) -> DataFrame:
     """From links (site, parent) with parent <= site, each site and the smallest site it is connected to."""
     while True:
-        links = materialize(_merge_batches(_merge_batches(links).repartition("site").sortWithinPartitions("site")))
+        links = materialize(_merge_batches(_merge_batches(links).repartition("site")))
         if _is_settled(links):
             return links.selectExpr("site", "parent AS group_id").distinct()
         lowest = links.groupBy(F.col("site").alias("parent")).agg(F.min("parent").alias("grandparent"))
@@ -48,7 +48,10 @@ def _is_settled(links: DataFrame) -> bool:
 
 
 def _merge_batches(links: DataFrame) -> DataFrame:
-    """Replace each batch of links by one link from each of its sites to the smallest site that it reaches."""
+    """Replace each batch of links by one link from each of its sites to the smallest site that it reaches.
+
+    Links are sorted first, so that a task that is run again forms the same batches and emits the same rows.
+    """
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -62,4 +65,4 @@ def _merge_batches(links: DataFrame) -> DataFrame:
                 ends = root[ends]
             yield pa.record_batch({"site": sites, "parent": sites[root]})
 
-    return links.select("site", "parent").mapInArrow(merge, _LINK_SCHEMA)
+    return links.select("site", "parent").sortWithinPartitions("site", "parent").mapInArrow(merge, _LINK_SCHEMA)

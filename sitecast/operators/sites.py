@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sitecast.functions.text import strip_space
+from sitecast.functions.text import empty_to_null, strip_space
 from sitecast.operators.joins import join_lookup
 
 
@@ -55,7 +55,7 @@ def current_names(sites: DataFrame, readings: DataFrame) -> DataFrame:
 
     Of several names in the lookup the smallest counts. A site without a named reading keeps its old name.
     """
-    stripped = F.nullif(strip_space(F.col("name")), F.lit(""))
+    stripped = empty_to_null(strip_space(F.col("name")))
     seen = (
         readings.groupBy("site", "name", "date")
         .agg(F.max("row_id").alias("row_id"))

@@ -19,7 +19,7 @@ from sitecast.operators.ordering import CELL_ROWS, locate_rows
 
 BLOCK_HOURS = 2_048
 
-# A cell on the border of two blocks goes to both, so blocks are this many times longer than the largest cell.
+# A cell on the border of two blocks goes to both, so blocks are this many times longer than a typical cell.
 _CELLS_PER_BLOCK = 8
 
 # Windows are cut from short pieces of a stretch, so that no plan ever copies a long array once per window.
@@ -34,8 +34,8 @@ def row_blocks(
     Block b has every row of the windows of `span` rows that start at an index from b * length up to the next
     block, and perhaps more on either side. Its first row has the index min(`_first`).
     """
-    located, largest_cell = locate_rows(rows, series, order, cell_rows)
-    length = max(cell_rows, _CELLS_PER_BLOCK * largest_cell, span)
+    located, typical_cell = locate_rows(rows, series, order, cell_rows)
+    length = max(cell_rows, _CELLS_PER_BLOCK * typical_cell, span)
     blocks = f"sequence(greatest(_first - {span - 1}, 0) div {length}, (_first + _size - 1) div {length})"
     return located.selectExpr("*", f"explode({blocks}) AS _block").drop("_size"), length
 

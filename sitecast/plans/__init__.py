@@ -5,3 +5,26 @@ shared storage that lasts as long as the application; call the job itself to kee
 
 Beside each module, one ending in `_sql` states the same results independently in DuckDB SQL, for the tests.
 """
+
+from __future__ import annotations
+
+import importlib
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+Plan = Callable[[SparkSession, str], DataFrame]
+
+AREAS = ("acquire", "consolidate", "samples", "archive", "models", "streams")
+
+
+def find_plans() -> dict[str, Plan]:
+    """Every plan by name: the public functions of this package's modules."""
+    modules = [importlib.import_module(f"{__name__}.{area}") for area in AREAS]
+    return {
+        name: function
+        for module in modules
+        for name, function in vars(module).items()
+        if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
+    }

@@ -7,13 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sitecast.catalogue import PARTICLES, WIND, Measure, read_catalogue
+from sitecast.catalogue import PARTICLES, WIND
 from sitecast.jobs import acquire
 from sitecast.operators import manifest
 from sitecast.operators.fetching import summarise_fetch
 from sitecast.operators.incidents import incident_ranges, match_sites_by_name
 from sitecast.sources.scratch import work_folder
-from sitecast.sources.tables import load_table
+from sitecast.sources.tables import load_catalogue, load_table
 from sitecast.sources.transports import ReplayTransport
 
 
@@ -73,7 +73,8 @@ def resume_downloads(spark: SparkSession, data_dir: str) -> DataFrame:
         for run in ("first", "second")
     )
     stored = acquire.PayloadStore(spark, output, load_table(spark, data_dir, "raw_files")).files()
-    sizes = stored.where(F.col("folder") == WIND).selectExpr("file_name", "bigint(octet_length(content)) AS n_bytes")
+    n_bytes = F.expr("bigint(max(octet_length(content))) AS n_bytes")
+    sizes = stored.where(F.col("folder") == WIND).groupBy("file_name").agg(n_bytes)
     return (
         first.join(second, "file_name")
         .join(sizes, "file_name", "left")
@@ -89,11 +90,6 @@ def fetch_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return summarise_fetch(manifest.build_manifest(_ranges(spark, data_dir), catalogue), outcomes, names)
 
 
-def load_catalogue(spark: SparkSession, data_dir: str) -> list[Measure]:
-    """The catalogue in the `measures` table."""
-    return read_catalogue(load_table(spark, data_dir, "measures"))
-
-
 def _ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     return incident_ranges(load_table(spark, data_dir, "incidents"))
 

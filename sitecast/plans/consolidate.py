@@ -9,7 +9,7 @@ from sitecast.jobs import consolidate, upserts
 from sitecast.operators import export_audits
 from sitecast.operators.cleaning import clean_files, summarise_cleaning
 from sitecast.operators.combining import COMBINED_COLUMNS, summarise_combining
-from sitecast.operators.parsing import READING_COLUMNS, RECORD_COLUMNS, open_exports, read_records
+from sitecast.operators.parsing import READING_COLUMNS, open_exports
 from sitecast.operators.sites import attach_site_names, audit_lookup
 from sitecast.sources.scratch import work_folder
 from sitecast.sources.tables import load_files, load_table
@@ -35,7 +35,7 @@ def clean_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """All exports, each read under its own header, as one typed table that keeps file and line."""
-    return read_records(load_files(spark, data_dir)).select("path", "line_no", *RECORD_COLUMNS)
+    return consolidate.read_exports(spark, load_files(spark, data_dir))
 
 
 def quarantine_export_records(spark: SparkSession, data_dir: str) -> DataFrame:

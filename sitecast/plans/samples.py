@@ -15,9 +15,8 @@ from sitecast.operators.hourly import SITE_HOUR, hourly_series, measures_side_by
 from sitecast.operators.ordering import order_readings
 from sitecast.operators.samples import DAY_AHEAD, TWO_HOURS_AHEAD, SampleShape
 from sitecast.operators.splits import draw_test_sites, summarise_split
-from sitecast.plans.acquire import load_catalogue
-from sitecast.sources.scratch import materialize, work_folder
-from sitecast.sources.tables import load_table, write_table
+from sitecast.sources.scratch import materialize, stash, work_folder
+from sitecast.sources.tables import load_catalogue, load_table, write_table
 from sitecast.sources.transports import ReplayTransport
 
 CROSS_MEASURES = ("PM25HR", "TEMP", "HUMIDITY", "WINDSPD")
@@ -61,7 +60,7 @@ def hourly_measure_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def cross_measure_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Samples of particles, temperature, humidity and wind, from the archive's hours that have all four."""
     columns = {measure: FEATURE_OF_MEASURE[measure] for measure in CROSS_MEASURES}
-    hours = materialize(measures_side_by_side(load_table(spark, data_dir, "observations"), columns).dropna())
+    hours = stash(measures_side_by_side(load_table(spark, data_dir, "observations"), columns).dropna())
     built = samples.build_samples(hours, list(columns.values()), DAY_AHEAD, tie_breakers=())
     return built.select(*_START, *_END_AND_TENSORS)
 

@@ -90,12 +90,13 @@ FROM {_PARTICLE_SAMPLES} s LEFT JOIN ranges r ON r.site = s.site AND y_start_dat
 GROUP BY ALL"""
 
 REFRESH_SAMPLES = f"""
+WITH now AS MATERIALIZED {_PARTICLE_SAMPLES}, early AS MATERIALIZED {row_samples(_EARLY_ROWS, ("value",), 2)}
 SELECT site, window_start_idx, now.x_start_date, now.x_start_hour, now.x, now.y,
     CASE WHEN early.x IS NULL THEN 'inserted'
          WHEN {" OR ".join(f"now.{c} IS DISTINCT FROM early.{c}" for c in ("x_start_date", "x_start_hour", "x", "y"))}
              THEN 'updated'
          ELSE 'kept' END AS action
-FROM {_PARTICLE_SAMPLES} now LEFT JOIN {row_samples(_EARLY_ROWS, ("value",), 2)} early USING (site, window_start_idx)"""
+FROM now LEFT JOIN early USING (site, window_start_idx)"""
 
 DATASET_SAMPLES_BEFORE_SPLIT = f"""
 WITH {DOWNLOADS},

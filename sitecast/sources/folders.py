@@ -22,12 +22,15 @@ BYTES_PER_TASK = 64 << 20
 _LISTING = pa.schema([("file_name", pa.string()), ("modified_at", pa.timestamp("us"))])
 
 
-def read_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """One row of the file table for each file directly inside `folder`. Only the listing is made outside tasks."""
+def read_folder(spark: SparkSession, folder: str, name: str | None = None) -> DataFrame:
+    """One row of the file table for each file directly inside `folder`. Only the listing is made outside tasks.
+
+    The table's `folder` column, which stands for the measure, is the folder's own name unless `name` is given.
+    """
     file_system, root = _resolve(folder)
     if file_system.get_file_info(root).type != fs.FileType.Directory:
         raise FileNotFoundError(f"No such folder: {folder}")
-    return _read_listed(spark, file_system, root, file_system.get_file_info(fs.FileSelector(root)))
+    return _read_listed(spark, file_system, root, file_system.get_file_info(fs.FileSelector(root)), name)
 
 
 def open_files(spark: SparkSession, source: DataFrame | str) -> DataFrame:
@@ -67,7 +70,9 @@ def write_folders(files: DataFrame, root: str) -> int:
     return written.agg(F.sum("n_files")).first()[0] or 0
 
 
-def _read_listed(spark: SparkSession, file_system: fs.FileSystem, root: str, entries: list[fs.FileInfo]) -> DataFrame:
+def _read_listed(
+    spark: SparkSession, file_system: fs.FileSystem, root: str, entries: list[fs.FileInfo], name: str | None = None
+) -> DataFrame:
     entries = [entry for entry in entries if entry.is_file]
     listing = pa.table([[entry.base_name for entry in entries], [entry.mtime for entry in entries]], schema=_LISTING)
     n_tasks = max(spark.sparkContext.defaultParallelism, sum(entry.size for entry in entries) // BYTES_PER_TASK)
@@ -78,7 +83,7 @@ def _read_listed(spark: SparkSession, file_system: fs.FileSystem, root: str, ent
                 with file_system.open_input_file(f"{root}/{file_name}") as stream:
                     yield batch.slice(row, 1).append_column("content", pa.array([stream.read()], pa.binary()))
 
-    folder = posixpath.basename(root)
+    folder = name or posixpath.basename(root)
     return (
         spark.createDataFrame(listing, "file_name string, modified_at timestamp_ntz")
         .repartition(n_tasks, "file_name")

@@ -13,6 +13,9 @@ class SharedPath:
         self._path = self._path_class(path)
         self._file_system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def __str__(self) -> str:
+        return self._path.toString()
+
     def exists(self) -> bool:
         return self._file_system.exists(self._path)
 
@@ -35,11 +38,11 @@ class SharedPath:
         if self._file_system.exists(destination):
             raise FileExistsError(target)
         if not self._file_system.rename(self._path, destination):
-            raise OSError(f"Could not move {self._path.toString()} to {target}")
+            raise OSError(f"Could not move {self} to {target}")
 
     def create_temporary_folder(self) -> None:
         """Create a folder that goes away when the application ends. An existing path is refused, never adopted."""
         if self.exists():
-            raise FileExistsError(self._path.toString())
+            raise FileExistsError(str(self))
         self.create_folder()
         self._file_system.deleteOnExit(self._path)

@@ -8,6 +8,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from sitecast.sources.paths import SharedPath
+from sitecast.sources.tables import write_table
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -32,6 +33,11 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize(table: DataFrame) -> DataFrame:
-    """Compute a table once and cut its lineage, for results that are read several times."""
+    """Compute a table once and cut its lineage with a reliable checkpoint. Best for aggregated or packed rows."""
     shared_folder(table.sparkSession)
     return table.checkpoint()
+
+
+def stash(table: DataFrame) -> DataFrame:
+    """Like `materialize`, but as Parquet, which is far cheaper per row and lets later reads skip columns."""
+    return write_table(table, f"{work_folder(table.sparkSession, 'stash')}/rows")

@@ -72,10 +72,10 @@ class StoredTable:
             self._commit(rows, self._next_number(), self._next_number(), label)
             self._compact()
 
-    def replace(self, rows: DataFrame, label: str | None = None, partition_by: str | None = None) -> None:
+    def replace(self, rows: DataFrame, label: str | None = None) -> None:
         """Make `rows` the whole content. Until the commit, readers see the old content."""
         if label is None or not self.has(label):
-            self._commit(rows, 0, self._next_number(), label, partition_by)
+            self._commit(rows, 0, self._next_number(), label)
 
     def read(self, restrict: Transform | None = None) -> DataFrame:
         """The current content. `restrict` narrows it to some keys before changes are resolved."""
@@ -104,13 +104,11 @@ class StoredTable:
     def _next_number(self) -> int:
         return self.batches[-1].last + 1 if self.batches else 0
 
-    def _commit(
-        self, rows: DataFrame, first: int, last: int, label: str | None = None, partition_by: str | None = None
-    ) -> None:
+    def _commit(self, rows: DataFrame, first: int, last: int, label: str | None = None) -> None:
         if label is not None and not re.fullmatch(r"[\w-]+", label):
             raise ValueError(f"A label consists of letters, digits, '_' and '-', unlike {label!r}")
         batch = Batch(last, first, label or "", f"batch-{uuid4().hex}")
-        rows.write.parquet(f"{self.path}/{batch.folder}", partitionBy=partition_by)
+        rows.write.parquet(f"{self.path}/{batch.folder}")
         SharedPath(self.spark, f"{self.path}/_commits/{batch.marker}").create_marker()
         self.schema = self.schema or rows.schema
         self._record(batch)

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sitecast.catalogue import Measure, read_catalogue
+
 SCHEMAS = {
     "measures": "measure string, param string, units string, ptype string",
     "sites": "site bigint, name string",
@@ -32,6 +34,11 @@ def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def load_catalogue(spark: SparkSession, data_dir: str) -> list[Measure]:
+    """The catalogue in the `measures` table."""
+    return read_catalogue(load_table(spark, data_dir, "measures"))
+
+
 def load_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the file table for work on the files' contents."""
     return spread_files(load_table(spark, data_dir, "raw_files"))
@@ -56,10 +63,10 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch:
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
 
 
-def write_table(table: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
+def write_table(table: DataFrame, path: str) -> DataFrame:
     """Write a new Parquet table and return the stored copy. An existing path is an error, never replaced."""
-    table.write.parquet(path, partitionBy=partition_by)
-    return table.sparkSession.read.schema(table.schema).parquet(path).select(*map(quoted, table.columns))
+    table.write.parquet(path)
+    return table.sparkSession.read.schema(table.schema).parquet(path)
 
 
 def quoted(name: str) -> str:

@@ -39,8 +39,10 @@ def on_site_days(days: DataFrame) -> Transform:
     The touched span of each year is also stated as a plain filter, which lets Parquet skip the files of other days.
     """
     days = materialize(days.select("site", "date").distinct())
-    spans = [tuple(row)[1:] for row in days.groupBy(F.year("date")).agg(F.min("date"), F.max("date")).collect()]
+    years = days.groupBy(F.year("date")).agg(F.expr("min(unix_date(date))"), F.expr("max(unix_date(date))"))
+    spans = [(first, last) for _, first, last in years.collect()]
     if len(spans) > _MAX_DATE_SPANS:
         spans = [(min(spans)[0], max(spans)[1])]
-    in_a_span = " OR ".join(f"date >= DATE '{first}' AND date <= DATE '{last}'" for first, last in spans) or "false"
+    tests = [f"date >= date_from_unix_date({first}) AND date <= date_from_unix_date({last})" for first, last in spans]
+    in_a_span = " OR ".join(tests) or "false"
     return lambda rows: join_lookup(rows.where(in_a_span), days, ["site", "date"], "left_semi")
