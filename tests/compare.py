@@ -56,3 +56,9 @@ def _assert_same_values(name: str, actual: pa.Array, expected: pa.Array) -> None
     else:
         differing = pc.indices_nonzero(pc.not_equal(actual, expected))[:5]
         assert len(differing) == 0, f"{name}: {actual.take(differing)} instead of {expected.take(differing)}"
+
+
+def rows_of(table: DataFrame, *columns: str) -> list[tuple]:
+    """A small result as sorted tuples, nulls first."""
+    rows = (table.select(*columns) if columns else table).collect()
+    return sorted(map(tuple, rows), key=lambda row: [(value is not None, value) for value in row])
