@@ -16,3 +16,12 @@ def is_finite(value: Column | str) -> Column:
 def nan_to_null(value: Column | str) -> Column:
     """Use one marker for a missing reading: null."""
     return F.nanvl(value, F.lit(None))
+
+
+def mean_of_slice(array: str, first: int, length: int) -> Column:
+    """The mean of a few elements of an array column, from position `first` on, counting from 0.
+
+    The sum is spelt out because Spark compiles that, whereas it interprets `aggregate`.
+    """
+    elements = " + ".join(f"{array}[{position}]" for position in range(first, first + length))
+    return F.expr(f"({elements}) / {length}")

@@ -47,7 +47,8 @@ class PayloadStore:
         fetched = (
             self.log.read()
             .where(F.col("status") == FETCHED)
-            .selectExpr("concat(measure, '/', file_name) AS path", "measure AS folder", "file_name", "content", "modified_at")
+            .withColumns({"path": F.concat_ws("/", *FILE_KEY), "folder": F.col("measure")})
+            .select("path", "folder", "file_name", "content", "modified_at")
         )
         return fetched if self.existing is None else self.existing.select(*fetched.columns).unionByName(fetched)
 

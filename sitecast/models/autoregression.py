@@ -9,7 +9,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sitecast.models.arrays import Windows, map_windows, pack_hours
+from sitecast.functions.dates import date_and_hour
+from sitecast.models.arrays import Columns, Windows, latest_windows, map_windows, pack_hours
 from sitecast.models.ridge import LinearModel, cross_products, solve_ridge
 from sitecast.operators.samples import TWO_HOURS_AHEAD, SampleShape
 from sitecast.operators.windows import hour_blocks, within_hour_block
@@ -24,6 +25,27 @@ def fit_pooled(series: DataFrame, shape: SampleShape = TWO_HOURS_AHEAD, penalty:
     return solve_ridge(products[0], slice(shape.window), slice(shape.window, shape.span), penalty)
 
 
+def forecast_next_hours(series: DataFrame, model: LinearModel) -> DataFrame:
+    """Apply a model of `fit_pooled` to each site's latest unbroken window: one row per site and lead."""
+    n_terms, horizon = model.coefficients.shape
+    window, leads = n_terms - 1, np.arange(1, horizon + 1)
+
+    def forecast(windows: Windows) -> Columns:
+        return {
+            "site": np.repeat(windows.site, horizon),
+            "lead_hours": np.tile(leads, len(windows.site)),
+            "hour": np.add.outer(windows.start + window - 1, leads).ravel(),
+            "forecast": model.predict(windows.first_feature).ravel(),
+        }
+
+    schema = "site bigint, lead_hours int, hour bigint, forecast double"
+    if horizon == 0:
+        forecasts = series.sparkSession.createDataFrame([], schema)
+    else:
+        forecasts = map_windows(latest_windows(pack_hours(series, window), window), window, forecast, schema)
+    return forecasts.select("site", "lead_hours", *date_and_hour(F.col("hour")), "forecast")
+
+
 def fit_per_site(
     series: DataFrame, lags: Sequence[int] = (1, 2, 24), min_cases: int = 100, penalty: float = 1.0
 ) -> DataFrame:
@@ -33,27 +55,22 @@ def fit_per_site(
     """
     earlier = {f"lag_{lag}": F.max("value").over(within_hour_block("site").rangeBetween(-lag, -lag)) for lag in lags}
     cases = hour_blocks(series, before=max(lags)).withColumns(earlier).where("_own").dropna()
-    names = [*earlier, "value"]
+    variables = [*earlier, "value"]
     moments = cases.groupBy("site").agg(
-        F.expr("count(*) AS n_cases"),
-        F.expr(f"array({', '.join(f'avg({name})' for name in names)}) AS means"),
-        F.expr(f"array({', '.join(f'covar_pop({min(a, b)}, {max(a, b)})' for a in names for b in names)}) AS spread"),
+        F.count("*").alias("n_cases"),
+        F.array(*map(F.avg, variables)).alias("means"),
+        F.array(*(F.covar_pop(*sorted([a, b])) for a in variables for b in variables)).alias("covariances"),
     )
     results = ["intercept", *(f"weight_{lag}" for lag in lags), "rmse"]
 
     @F.pandas_udf(", ".join(f"{name} double" for name in results))
-    def solve(n_cases: pd.Series, means: pd.Series, spread: pd.Series) -> pd.DataFrame:
-        mean, covariance = np.stack(means), np.stack(spread).reshape(-1, len(names), len(names))
-        ridge = (penalty / n_cases.to_numpy())[:, None, None] * np.eye(len(lags))
-        weights = (np.linalg.pinv(covariance[:, :-1, :-1] + ridge) @ covariance[:, :-1, -1:])[:, :, 0]
-        residual = np.column_stack([-weights, np.ones(len(weights))])
-        squared_error = np.einsum("si,sij,sj->s", residual, covariance, residual)
-        fitted = [(residual * mean).sum(axis=1), *weights.T, np.sqrt(np.maximum(squared_error, 0))]
-        return pd.DataFrame(dict(zip(results, fitted)))
+    def solve(n_cases: pd.Series, means: pd.Series, covariances: pd.Series) -> pd.DataFrame:
+        matrices = np.stack(covariances).reshape(-1, len(variables), len(variables))
+        return pd.DataFrame(_solve_sites(np.stack(means), matrices, penalty / n_cases.to_numpy()), columns=results)
 
     return (
         moments.where(F.col("n_cases") >= min_cases)
-        .select("site", "n_cases", solve("n_cases", "means", "spread").alias("model"))
+        .select("site", "n_cases", solve("n_cases", "means", "covariances").alias("model"))
         .select("site", "n_cases", "model.*")
     )
 
@@ -63,33 +80,30 @@ def backtest_window_sizes(series: DataFrame, sizes: Sequence[int] = (3, 6, 12, 2
 
     Two passes serve all sizes and years: one sums each year's cross products, the other measures the errors.
     """
-    window = max(sizes)
-    packed = materialize(pack_hours(series, window + 1))
+    target = max(sizes)
+    packed = materialize(pack_hours(series, target + 1))
 
     def year_of_target(windows: Windows) -> np.ndarray:
-        return (windows.start + window).astype("datetime64[h]").astype("datetime64[Y]").astype(int) + 1970
+        return (windows.start + target).astype("datetime64[h]").astype("datetime64[Y]").astype(int) + 1970
 
-    by_year = cross_products(packed, window + 1, lambda windows: windows.first_feature, year_of_target)
-    models: dict[int, dict[int, LinearModel]] = {}
+    by_year = cross_products(packed, target + 1, lambda windows: windows.first_feature, year_of_target)
+    models: dict[tuple[int, int], LinearModel] = {}
     for year in sorted(by_year)[1:]:
         history = sum(products for earlier, products in by_year.items() if earlier < year)
-        models[year] = {
-            size: solve_ridge(history, slice(window - size, window), slice(window, None), penalty) for size in sizes
-        }
+        for size in sizes:
+            models[size, year] = solve_ridge(history, slice(target - size, target), slice(target, None), penalty)
 
-    def score(windows: Windows) -> dict[str, list]:
+    def sum_errors(windows: Windows) -> Columns:
         years, rows = year_of_target(windows), []
-        for year in np.intersect1d(years, list(models)).astype(int):
-            samples = windows.first_feature[years == year]
-            for size, model in models[year].items():
-                errors = samples[:, window] - model.predict(samples[:, window - size : window])[:, 0]
-                rows.append((size, year, model.n_samples, len(errors), errors @ errors, np.abs(errors).sum()))
-        names = ("window_size", "year", "n_train", "n_test", "squared", "absolute")
-        return {name: [row[index] for row in rows] for index, name in enumerate(names)}
+        for (size, year), model in models.items():
+            samples = windows.first_feature[years == year, target - size :]
+            errors = samples[:, -1] - model.predict(samples[:, :-1])[:, 0]
+            rows.append((size, year, model.n_samples, len(errors), errors @ errors, np.abs(errors).sum()))
+        return pd.DataFrame(rows, columns=["window_size", "year", "n_train", "n_test", "squared", "absolute"])
 
     schema = "window_size int, year int, n_train bigint, n_test bigint, squared double, absolute double"
     return (
-        map_windows(packed, window + 1, score, schema)
+        map_windows(packed, target + 1, sum_errors, schema)
         .groupBy("window_size", "year", "n_train")
         .agg(
             F.sum("n_test").alias("n_test"),
@@ -97,3 +111,13 @@ def backtest_window_sizes(series: DataFrame, sizes: Sequence[int] = (3, 6, 12, 2
             F.expr("sum(absolute) / sum(n_test) AS mae"),
         )
     )
+
+
+def _solve_sites(means: np.ndarray, covariances: np.ndarray, penalty_per_case: np.ndarray) -> np.ndarray:
+    """For many sites at once, the intercept, weights and rmse. The target is the last variable."""
+    ridge = penalty_per_case[:, None, None] * np.eye(means.shape[1] - 1)
+    weights = (np.linalg.pinv(covariances[:, :-1, :-1] + ridge) @ covariances[:, :-1, -1:])[:, :, 0]
+    # Before the intercept, a case's error is this combination of the variables.
+    error_terms = np.column_stack([-weights, np.ones(len(weights))])
+    variance = np.einsum("si,sij,sj->s", error_terms, covariances, error_terms)
+    return np.column_stack([(error_terms * means).sum(axis=1), weights, np.sqrt(np.maximum(variance, 0))])

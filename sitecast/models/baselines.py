@@ -8,73 +8,82 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sitecast.functions.dates import HOURS_PER_DAY
-from sitecast.operators.windows import BLOCK_HOURS, hour_stretches, steps, unbroken_windows
+from sitecast.functions.values import mean_of_slice
+from sitecast.operators.windows import hour_stretches, steps, unbroken_windows
+
+# Smooths the array `values` at the weight `alpha`, starting from its own first value. `decay` is the share of the
+# starting level that is still in the level; the last three fields sum products of the errors and their decays.
+_SMOOTH_BLOCK = """
+    aggregate(
+        values,
+        struct(values[0] AS level, 1D AS decay, 0D AS error_error, 0D AS error_decay, 0D AS decay_decay),
+        (s, value) -> struct(
+            s.level + alpha * (value - s.level) AS level,
+            s.decay * (1 - alpha) AS decay,
+            s.error_error + (value - s.level) * (value - s.level) AS error_error,
+            s.error_decay + (value - s.level) * s.decay AS error_decay,
+            s.decay_decay + s.decay * s.decay AS decay_decay))"""
+
+# Runs through a site's `blocks` in time order, correcting each for the level that really enters it.
+_CHAIN_BLOCKS = """
+    aggregate(
+        blocks,
+        struct(blocks[0].first AS level, 0D AS squared_errors),
+        (s, block) -> struct(
+            block.alone.level + (s.level - block.first) * block.alone.decay AS level,
+            s.squared_errors + block.alone.error_error
+                - 2 * (s.level - block.first) * block.alone.error_decay
+                + pow(s.level - block.first, 2) * block.alone.decay_decay AS squared_errors))"""
 
 
 def naive_forecast_errors(series: DataFrame) -> DataFrame:
     """The errors, at each lead of the next day, of repeating the last value, yesterday's values or their mean."""
     day = HOURS_PER_DAY
-    predictions = {"last": f"x[{day - 1}]", "yesterday": "x[lead]", "mean": "mean"}
-    errors = (
+    targets = (
         unbroken_windows(series, ["site"], 2 * day, "value")
         .select(steps(0, day).alias("x"), steps(day, day).alias("y"))
-        .selectExpr("x", "y", f"({' + '.join(f'x[{step}]' for step in range(day))}) / {day} AS mean")
-        .selectExpr("x", "mean", "posexplode(y) AS (lead, actual)")
-        .selectExpr("lead + 1 AS lead_hours", *(f"actual - {guess} AS {name}_error" for name, guess in predictions.items()))
+        .withColumn("mean", mean_of_slice("x", 0, day))
+        .selectExpr("x", "mean", "posexplode(y) AS (step, actual)")
     )
+    errors = {"last": f"actual - x[{day - 1}]", "yesterday": "actual - x[step]", "mean": "actual - mean"}
     scores = [
-        f"struct('{name}' AS method, avg(abs({name}_error)) AS mae, sqrt(avg({name}_error * {name}_error)) AS rmse)"
-        for name in predictions
+        F.expr(f"struct('{method}' AS method, avg(abs({error})) AS mae, sqrt(avg(({error}) * ({error}))) AS rmse)")
+        for method, error in errors.items()
     ]
     return (
-        errors.groupBy("lead_hours")
-        .agg(F.expr("count(*) AS n_samples"), F.expr(f"array({', '.join(scores)}) AS scores"))
+        targets.groupBy(F.expr("step + 1 AS lead_hours"))
+        .agg(F.count("*").alias("n_samples"), F.array(*scores).alias("scores"))
         .selectExpr("*", "inline(scores)")
         .select("method", "lead_hours", "n_samples", "mae", "rmse")
     )
 
 
-def exponential_smoothing(
-    series: DataFrame, alpha_percents: Sequence[int] = (10, 30, 50, 70, 90), block_hours: int = BLOCK_HOURS
-) -> DataFrame:
+def exponential_smoothing(series: DataFrame, alpha_percents: Sequence[int] = (10, 30, 50, 70, 90)) -> DataFrame:
     """Smooth each site's whole series at each weight, giving the final level as `forecast` and the one-step `rmse`.
 
     The recurrence is linear, so blocks of time are smoothed independently, each starting from its own first value.
     If the level that really enters a block is d higher, each error in it is lower by d times a known decay. Three
     sums per block are enough to make that correction when a site's few block summaries are chained.
     """
-    within_block = """
-        aggregate(
-            values,
-            struct(values[0] AS level, 1D AS decay, 0D AS error_error, 0D AS error_decay, 0D AS decay_decay),
-            (s, value) -> struct(
-                s.level + alpha * (value - s.level) AS level,
-                s.decay * (1 - alpha) AS decay,
-                s.error_error + (value - s.level) * (value - s.level) AS error_error,
-                s.error_decay + (value - s.level) * s.decay AS error_decay,
-                s.decay_decay + s.decay * s.decay AS decay_decay))"""
-    across_blocks = """
-        aggregate(
-            blocks,
-            struct(blocks[0].first AS level, 0D AS squared),
-            (s, b) -> struct(
-                b.own.level + (s.level - b.first) * b.own.decay AS level,
-                s.squared + b.own.error_error
-                    + (s.level - b.first) * ((s.level - b.first) * b.own.decay_decay - 2 * b.own.error_decay) AS squared))"""
-    return (
-        hour_stretches(series, ["site"], 1, block_hours)
-        .selectExpr("site", "rows[0].hour AS hour", "rows.value AS values")
+    blocks = (
+        hour_stretches(series, ["site"], span=1)
+        .selectExpr("site", "rows[0].hour AS hour", "rows[0].value AS first", "rows.value AS values")
         .withColumn("alpha_percent", F.explode(F.lit(list(alpha_percents))))
-        .selectExpr("*", "alpha_percent / 100 AS alpha")
-        .selectExpr("site", "alpha_percent", "size(values) AS n_hours", "hour", "values[0] AS first", f"{within_block} AS own")
-        .groupBy("site", "alpha_percent")
-        .agg(F.sum("n_hours").alias("n_hours"), F.expr("sort_array(collect_list(struct(hour, first, own))) AS blocks"))
-        .withColumn("fit", F.expr(across_blocks))
+        .withColumn("alpha", F.col("alpha_percent") / 100)
+        .withColumns({"n_hours": F.size("values"), "alone": F.expr(_SMOOTH_BLOCK)})
+    )
+    return (
+        blocks.groupBy("site", "alpha_percent")
+        .agg(
+            F.sum("n_hours").alias("n_hours"),
+            F.sort_array(F.collect_list(F.struct("hour", "first", "alone"))).alias("blocks"),
+        )
+        .withColumn("fit", F.expr(_CHAIN_BLOCKS))
         .selectExpr(
             "site",
             "alpha_percent",
             "n_hours",
             "fit.level AS forecast",
-            "sqrt(try_divide(greatest(fit.squared, 0), n_hours - 1)) AS rmse",
+            "sqrt(try_divide(greatest(fit.squared_errors, 0), n_hours - 1)) AS rmse",
         )
     )

@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sitecast.catalogue import SMOKE_THRESHOLD
 from sitecast.functions.dates import HOURS_PER_DAY, clock_hour, date_and_hour
+from sitecast.functions.values import mean_of_slice
 from sitecast.models.arrays import SOFT_SCALE
 from sitecast.operators.hourly import hourly_series, of_measure, usable
+from sitecast.operators.joins import join_salted
 from sitecast.operators.splits import DEFAULT_HOLD_OUT, HoldOut, draw_test_sites
 from sitecast.operators.windows import hour_blocks, steps, unbroken_windows, within_hour_block
 from sitecast.sources.scratch import stash
@@ -24,6 +26,9 @@ _PARTS_OF_DAY = ((0, 2), (2, 4), (6, 6), (12, 6), (18, 4), (22, 1), (23, 1))
 # The fault model compares a reading with this many hourly values on either side.
 _NEIGHBOURS = 4
 
+# Inputs are capped at this size, so that an absurd reading cannot overflow the fit.
+_MAX_INPUT = 50.0
+
 
 def predict_smoke_onset(
     series: DataFrame,
@@ -34,19 +39,19 @@ def predict_smoke_onset(
 ) -> DataFrame:
     """For each clear hour with a full day behind it and `lead_hours` ahead, the probability that those turn smoky."""
     day = HOURS_PER_DAY
-    levels = [
-        _softened(f"({' + '.join(f'past[{step}]' for step in range(first, first + length))}) / {length}")
-        for first, length in _PARTS_OF_DAY
-    ]
     cases = (
         unbroken_windows(series, ["site"], day + lead_hours, "value")
-        .select("site", "hour", steps(0, day).alias("past"), steps(day, lead_hours).alias("ahead"))
+        .select(
+            "site",
+            *date_and_hour(F.col("hour") + (day - 1)),
+            steps(0, day).alias("past"),
+            (F.array_max(steps(day, lead_hours)) > threshold).alias("turns_smoky"),
+        )
         .where(F.col("past")[day - 1] <= threshold)
-        .select("site", "hour", (F.array_max("ahead") > threshold).alias("turns_smoky"), _inputs(levels))
     )
-    scored = train_and_score(cases, "turns_smoky", model_path, hold_out)
-    now = date_and_hour(F.col("hour") + (day - 1))
-    return scored.select("site", *now, "turns_smoky", "split", F.col("score").alias("probability"))
+    levels = {f"level_{first}": _soften(mean_of_slice("past", first, length)) for first, length in _PARTS_OF_DAY}
+    scored = train_and_score(cases, ["site", "date", "start_hour"], "turns_smoky", levels, model_path, hold_out)
+    return scored.withColumnRenamed("score", "probability")
 
 
 def score_suspect_readings(observations: DataFrame, model_path: str, hold_out: HoldOut = DEFAULT_HOLD_OUT) -> DataFrame:
@@ -54,9 +59,9 @@ def score_suspect_readings(observations: DataFrame, model_path: str, hold_out: H
 
     A stuck sensor shows as equal neighbouring hours, and a spike as a jump over the hours on both sides.
     """
-    block = within_hour_block("site")
-    neighbours = {f"before_{step}": F.lag("value", step).over(block) for step in range(1, _NEIGHBOURS + 1)}
-    neighbours |= {f"after_{step}": F.lead("value", step).over(block) for step in range(1, _NEIGHBOURS + 1)}
+    block, distances = within_hour_block("site"), range(1, _NEIGHBOURS + 1)
+    neighbours = {f"before_{distance}": F.lag("value", distance).over(block) for distance in distances}
+    neighbours |= {f"after_{distance}": F.lead("value", distance).over(block) for distance in distances}
     surroundings = (
         hour_blocks(hourly_series(observations), before=HOURS_PER_DAY, after=HOURS_PER_DAY)
         .withColumns(neighbours)
@@ -66,41 +71,56 @@ def score_suspect_readings(observations: DataFrame, model_path: str, hold_out: H
     readings = usable(of_measure(observations)).select(
         "row_id", "site", clock_hour().alias("hour"), "value", F.expr("quality != 0 AS faulty")
     )
-    n_equal = " + ".join(f"int(value <=> {name})" for name in neighbours)
-    highest, lowest = (f"coalesce({extreme}(before_1, after_1), value)" for extreme in ("greatest", "least"))
-    signs = [
-        f"least({n_equal}, {_NEIGHBOURS})",
-        f"int({n_equal} >= {_NEIGHBOURS - 1})",
-        f"greatest({_softened('value')} - {_softened(highest)}, 0)",
-        f"greatest({_softened(lowest)} - {_softened('value')}, 0)",
-        f"pow({_softened(f'greatest(value - {highest}, 0)')}, 2)",
-    ]
-    cases = readings.join(surroundings.hint("merge"), ["site", "hour"]).select("row_id", "site", "faulty", _inputs(signs))
-    return train_and_score(cases, "faulty", model_path, hold_out)
-
-
-def train_and_score(cases: DataFrame, label: str, model_path: str, hold_out: HoldOut = DEFAULT_HOLD_OUT) -> DataFrame:
+    cases = join_salted(readings, surroundings, ["site", "hour"]).selectExpr(
+        "*",
+        " + ".join(f"int(value <=> {name})" for name in neighbours) + " AS n_equal",
+        "coalesce(greatest(before_1, after_1), value) AS higher",
+        "coalesce(least(before_1, after_1), value) AS lower",
+    )
+
+    value, n_equal, higher, lower = map(F.col, ("value", "n_equal", "higher", "lower"))
+    signs = {
+        "equal_neighbours": F.least(n_equal, F.lit(_NEIGHBOURS)),
+        "in_a_run": (n_equal >= _NEIGHBOURS - 1).cast("int"),
+        "relative_rise": _soften(F.greatest(value, higher)) - _soften(higher),
+        "relative_dip": _soften(lower) - _soften(F.least(value, lower)),
+        "absolute_rise": _soften(F.greatest(value, higher) - higher) ** 2,
+    }
+    return train_and_score(cases, ["row_id", "site"], "faulty", signs, model_path, hold_out)
+
+
+def train_and_score(
+    cases: DataFrame,
+    keys: Sequence[str],
+    label: str,
+    inputs: Mapping[str, Column],
+    model_path: str,
+    hold_out: HoldOut = DEFAULT_HOLD_OUT,
+) -> DataFrame:
     """Fit on the labelled cases of the train sites, store the model, and score all cases with the stored copy.
 
-    `cases` has a site, the boolean `label` and an array `inputs`, which is replaced by `split` and `score`. With
-    nothing to learn from no model is stored, and every score is one half.
+    Returns the `keys`, which include the site, the boolean `label`, `split` and `score`. With nothing to learn from
+    no model is stored, and every score is one half.
     """
-    cases = stash(cases)
+    capped = [F.greatest(F.least(value, F.lit(_MAX_INPUT)), F.lit(-_MAX_INPUT)) for value in inputs.values()]
+    cases = stash(cases.select(*keys, label, *capped).toDF(*keys, label, *inputs))
     draw = draw_test_sites(cases, hold_out)
-    kept = [name for name in cases.columns if name != "inputs"]
-    vectors = cases.withColumn("features", array_to_vector(F.col("inputs")))
-    train = vectors.where(~draw.is_test() & F.col(label).isNotNull()).selectExpr("features", f"double({label}) AS label")
+    train = cases.where(~draw.is_test() & F.col(label).isNotNull()).select(
+        array_to_vector(F.array(*inputs)).alias("features"), F.col(label).cast("double").alias("label")
+    )
     if train.isEmpty():
-        return cases.select(*kept, draw.split(), F.lit(0.5).alias("score"))
-    LogisticRegression(family="binomial", regParam=1e-4, maxIter=30, tol=1e-4).fit(train).save(model_path)
-    scored = LogisticRegressionModel.load(model_path).transform(vectors)
-    return scored.select(*kept, draw.split(), vector_to_array(F.col("probability"))[1].alias("score"))
+        score = F.lit(0.5)
+    else:
+        LogisticRegression(family="binomial", regParam=1e-4, maxIter=30, tol=1e-4).fit(train).save(model_path)
+        score = _probability(LogisticRegressionModel.load(model_path), list(inputs))
+    return cases.select(*keys, label, draw.split(), score.alias("score"))
 
 
-def _softened(value: str) -> str:
-    return f"asinh(({value}) / {SOFT_SCALE}D)"
+def _probability(model: LogisticRegressionModel, inputs: Sequence[str]) -> Column:
+    """The model as a plain expression, which is several times faster than its `transform`."""
+    terms = (F.col(name) * float(weight) for name, weight in zip(inputs, model.coefficients.toArray()))
+    return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
 
 
-def _inputs(expressions: Sequence[str]) -> Column:
-    """Gather the inputs, capped so that an absurd reading cannot overflow the fit."""
-    return F.expr(f"array({', '.join(f'greatest(-50D, least(50D, {value}))' for value in expressions)}) AS inputs")
+def _soften(value: Column) -> Column:
+    return F.asinh(value / SOFT_SCALE)

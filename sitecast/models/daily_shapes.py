@@ -15,6 +15,7 @@ from sitecast.sources.tables import write_table
 def daily_shapes(series: DataFrame) -> DataFrame:
     """Each site's complete days with a positive `peak_value`, and their `shape`: the 24 values divided by the peak."""
     hours = range(HOURS_PER_DAY)
+    shares = ", ".join(f"at_{hour} / peak_value" for hour in hours)
     return (
         series.select("site", *date_and_hour(F.col("hour")), "value")
         .groupBy("site", "date")
@@ -24,7 +25,7 @@ def daily_shapes(series: DataFrame) -> DataFrame:
             *(F.expr(f"max(if(start_hour = {hour}, value, NULL)) AS at_{hour}") for hour in hours),
         )
         .where(f"n_hours = {HOURS_PER_DAY} AND peak_value > 0")
-        .selectExpr("site", "date", "peak_value", f"array({', '.join(f'at_{hour} / peak_value' for hour in hours)}) AS shape")
+        .selectExpr("site", "date", "peak_value", f"array({shares}) AS shape")
     )
 
 
@@ -42,6 +43,7 @@ def cluster_daily_shapes(series: DataFrame, centres_path: str, n_clusters: int =
     mean_shape = F.expr(f"array({', '.join(f'avg(shape[{hour}])' for hour in hours)}) AS centre")
     centres = write_table(assigned.groupBy("cluster").agg(F.expr("count(*) AS n_days"), mean_shape), centres_path)
     squares = " + ".join(f"pow(shape[{hour}] - centre[{hour}], 2)" for hour in hours)
+    # There are at most `n_clusters` centres to broadcast.
     return assigned.join(F.broadcast(centres), "cluster").selectExpr(
         "site", "date", "peak_value", "cluster", f"sqrt({squares}) AS distance"
     )

@@ -35,7 +35,8 @@ class GruForecaster:
     def unpack(self, flat: np.ndarray) -> dict[str, np.ndarray]:
         """Named views into a flat vector."""
         ends = np.cumsum([math.prod(shape) for shape in self.shapes.values()])
-        return {name: part.reshape(shape) for (name, shape), part in zip(self.shapes.items(), np.split(flat, ends[:-1]))}
+        parts = np.split(flat, ends[:-1])
+        return {name: part.reshape(shape) for (name, shape), part in zip(self.shapes.items(), parts)}
 
     def initial_weights(self, seed: int) -> np.ndarray:
         """Random recurrent weights; the linear path starts halfway between repeating the window and its mean."""
@@ -98,3 +99,21 @@ class GruForecaster:
 
     def _by_feature(self, steps: np.ndarray) -> np.ndarray:
         return np.ascontiguousarray(steps[:, :, : self.n_features].transpose(2, 0, 1))
+
+
+class Adam:
+    """The optimiser of Kingma and Ba (2015). It changes the given weights in place."""
+
+    MEAN_DECAY, SQUARE_DECAY = 0.9, 0.99
+
+    def __init__(self, weights: np.ndarray, rate: float):
+        self.weights, self.rate, self.n_steps = weights, rate, 0
+        self.mean, self.mean_square = np.zeros_like(weights), np.zeros_like(weights)
+
+    def step(self, gradient: np.ndarray) -> None:
+        self.n_steps += 1
+        self.mean += (1 - self.MEAN_DECAY) * (gradient - self.mean)
+        self.mean_square += (1 - self.SQUARE_DECAY) * (gradient**2 - self.mean_square)
+        direction = self.mean / (1 - self.MEAN_DECAY**self.n_steps)
+        scale = np.sqrt(self.mean_square / (1 - self.SQUARE_DECAY**self.n_steps))
+        self.weights -= self.rate * direction / (scale + 1e-8)

@@ -28,6 +28,7 @@ class LinearModel:
     n_samples: int
 
     def predict(self, inputs: np.ndarray) -> np.ndarray:
+        """From samples by inputs to samples by targets."""
         return self.coefficients[0] + inputs @ self.coefficients[1:]
 
     def save(self, spark: SparkSession, path: str) -> DataFrame:
@@ -43,9 +44,10 @@ class LinearModel:
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> LinearModel:
+        """Read a model that `save` stored."""
         rows = sorted(spark.read.schema(MODEL_SCHEMA).parquet(path).collect())
         if not rows:
-            raise ValueError(f"The model at {path} was fitted without samples")
+            return cls(np.empty((0, 0)), 0)
         coefficients = np.array([row.coefficient for row in rows]).reshape(rows[-1].lead_hours, -1)
         return cls(coefficients.T, rows[0].n_samples)
 

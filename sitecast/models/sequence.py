@@ -10,7 +10,7 @@ from __future__ import annotations
 import json
 import logging
 from collections.abc import Iterator, Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -18,8 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sitecast.catalogue import FEATURES
-from sitecast.models.arrays import Windows, map_windows, pack_rows, soften, sum_over_tasks, unsoften
-from sitecast.models.gru import GruForecaster
+from sitecast.models.arrays import Columns, Windows, map_windows, pack_rows, soften, sum_over_tasks, unsoften
+from sitecast.models.gru import Adam, GruForecaster
 from sitecast.operators.samples import DAY_AHEAD, SampleShape
 from sitecast.operators.splits import DEFAULT_HOLD_OUT, HoldOut, draw_test_sites
 from sitecast.sources.scratch import materialize
@@ -27,7 +27,12 @@ from sitecast.sources.stored import StoredTable
 
 log = logging.getLogger(__name__)
 
-_EPOCH_SCHEMA = "epoch int, settings string, loss double, mean array<double>, spread array<double>, weights array<float>"
+_EPOCH_SCHEMA = (
+    "epoch int, loss double, settings string, mean array<double>, spread array<double>, weights array<float>"
+)
+
+# Scaled readings are capped at this many standard deviations, which tames spikes.
+_MAX_DEVIATIONS = 6
 
 
 @dataclass(frozen=True)
@@ -53,11 +58,12 @@ class SequenceModel:
     spread: np.ndarray
     weights: np.ndarray
     epoch: int = 0
+    loss: float | None = None
 
     def scale(self, values: np.ndarray) -> np.ndarray:
-        """Readings as the network sees them. Spikes are capped, and what is not finite is missing."""
+        """Readings as the network sees them. What is not finite counts as missing."""
         scaled = (soften(np.where(np.isfinite(values), values, np.nan)) - self.mean) / self.spread
-        return np.clip(scaled, -6, 6).astype(np.float32)
+        return np.clip(scaled, -_MAX_DEVIATIONS, _MAX_DEVIATIONS).astype(np.float32)
 
     def forecast(self, inputs: np.ndarray) -> np.ndarray:
         """All target steps of all features in their own units, from inputs shaped samples by steps by features."""
@@ -76,30 +82,26 @@ def train_sequence_model(
 
     Returns for each feature and lead the mean absolute error of the model and of repeating the last input.
     """
-    spark = readings.sparkSession
-    # Sites are mixed, so that no task learns from one kind of site alone.
-    n_tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    # A fixed but mixed order, so that a task alternates between sites and a repeated task does the same again.
     mixed = F.xxhash64("site", F.get("positions", 0))
-    packed = materialize(pack_rows(readings, features, shape.span).repartition(n_tasks, mixed).sortWithinPartitions(mixed))
+    packed = materialize(pack_rows(readings, features, shape.span).sortWithinPartitions(mixed))
     is_test = draw_test_sites(packed, hold_out).is_test()
     train = packed.where(~is_test)
 
     settings = {"features": list(features), **asdict(shape), "hold_out": asdict(hold_out), **asdict(training)}
     del settings["epochs"]
-    epochs = StoredTable(spark, output, _EPOCH_SCHEMA)
-    if epochs.batches:
-        model = load_sequence_model(spark, output, settings)
+    epochs = StoredTable(readings.sparkSession, output, _EPOCH_SCHEMA)
+    if epochs.n_changes:
+        model = load_sequence_model(readings.sparkSession, output, settings)
     else:
         network = GruForecaster(shape.window, shape.horizon, len(features), training.hidden)
         model = SequenceModel(network, *_feature_scales(train, len(features)), network.initial_weights(training.seed))
 
     while model.epoch < training.epochs:
-        model, loss = _train_epoch(train, model, training)
-        row = {"epoch": model.epoch, "settings": json.dumps(settings), "loss": loss}
-        row |= {"mean": model.mean, "spread": model.spread, "weights": model.weights}
-        epochs.append(spark.createDataFrame(pa.Table.from_pylist([row]), _EPOCH_SCHEMA), f"epoch-{model.epoch}")
-        log.info("Epoch %d: train loss %.4f", model.epoch, loss)
-    return _errors(packed.where(is_test), model, features)
+        model = _train_epoch(train, model, training)
+        _commit_epoch(epochs, model, settings)
+        log.info("Epoch %d: train loss %s", model.epoch, model.loss)
+    return _test_errors(packed.where(is_test), model, features)
 
 
 def load_sequence_model(spark: SparkSession, path: str, expected_settings: dict | None = None) -> SequenceModel:
@@ -109,58 +111,71 @@ def load_sequence_model(spark: SparkSession, path: str, expected_settings: dict
     if expected_settings not in (None, settings):
         raise ValueError(f"{path} holds a model with other settings: {row.settings}")
     network = GruForecaster(settings["window"], settings["horizon"], len(settings["features"]), settings["hidden"])
-    return SequenceModel(network, np.array(row.mean), np.array(row.spread), np.array(row.weights, np.float32), row.epoch)
+    weights = np.array(row.weights, np.float32)
+    return SequenceModel(network, np.array(row.mean), np.array(row.spread), weights, row.epoch, row.loss)
+
+
+def _commit_epoch(epochs: StoredTable, model: SequenceModel, settings: dict) -> None:
+    row = {"epoch": model.epoch, "loss": model.loss, "settings": json.dumps(settings)}
+    row |= {"mean": model.mean, "spread": model.spread, "weights": model.weights}
+    epochs.append(epochs.spark.createDataFrame(pa.Table.from_pylist([row]), _EPOCH_SCHEMA), f"epoch-{model.epoch}")
 
 
 def _feature_scales(train: DataFrame, n_features: int) -> tuple[np.ndarray, np.ndarray]:
-    def moments(chunks: Iterator[Windows]) -> dict[int, np.ndarray]:
+    """The mean and standard deviation of each softened feature. A constant feature gets a deviation of 1."""
+
+    def sum_moments(chunks: Iterator[Windows]) -> dict[int, np.ndarray]:
         sums = np.zeros((3, n_features))
-        for steps in chunks:
-            known = np.isfinite(steps.values[:, 0])
-            values = soften(np.where(known, steps.values[:, 0], 0))
+        for single_steps in chunks:
+            known = np.isfinite(single_steps.values[:, 0])
+            values = np.where(known, single_steps.values[:, 0], 0)
             sums += [known.sum(axis=0), values.sum(axis=0), (values**2).sum(axis=0)]
         return {0: sums}
 
-    sums = sum_over_tasks(train, 1, moments).get(0, np.zeros(3 * n_features)).reshape(3, -1)
+    sums = sum_over_tasks(train, 1, sum_moments, prepare=soften).get(0, np.zeros(3 * n_features)).reshape(3, -1)
     mean, mean_square = sums[1:] / np.maximum(sums[0], 1)
-    return mean, np.sqrt(np.where(mean_square - mean**2 > 1e-12, mean_square - mean**2, 1))
+    variance = mean_square - mean**2
+    return mean, np.sqrt(np.where(variance > 1e-12, variance, 1))
 
 
-def _train_epoch(train: DataFrame, model: SequenceModel, training: Training) -> tuple[SequenceModel, float]:
-    network, rate = model.network, training.learning_rate / (1 + model.epoch)
+def _train_epoch(train: DataFrame, model: SequenceModel, training: Training) -> SequenceModel:
+    network, epoch = model.network, model.epoch + 1
 
-    def train_locally(chunks: Iterator[Windows]) -> dict[int, np.ndarray]:
-        weights, random = model.weights.copy(), np.random.default_rng([training.seed, model.epoch])
-        momentum, energy = np.zeros_like(weights), np.zeros_like(weights)
-        n_steps = n_samples = total_loss = 0
+    def train_on_partition(chunks: Iterator[Windows]) -> dict[int, np.ndarray]:
+        """The number of samples seen, followed by the mean loss and the weights, both times that number."""
+        weights, random = model.weights.copy(), np.random.default_rng([training.seed, epoch])
+        optimiser = Adam(weights, rate=training.learning_rate / epoch)
+        n_samples = total_loss = 0
         for windows in chunks:
-            samples = model.scale(windows.values)[random.permutation(len(windows.values))]
+            samples = random.permutation(windows.values)
             for batch in np.array_split(samples, max(1, len(samples) // training.batch_size)):
-                loss, gradient = network.loss_and_gradient(weights, batch[:, : network.window], batch[:, network.window :])
-                n_steps, n_samples, total_loss = n_steps + 1, n_samples + len(batch), total_loss + loss * len(batch)
-                momentum += 0.1 * (gradient - momentum)
-                energy += 0.01 * (gradient**2 - energy)
-                weights -= rate * momentum / (1 - 0.9**n_steps) / (np.sqrt(energy / (1 - 0.99**n_steps)) + 1e-8)
+                loss, gradient = network.loss_and_gradient(weights, *np.split(batch, [network.window], axis=1))
+                optimiser.step(gradient)
+                n_samples += len(batch)
+                total_loss += loss * len(batch)
         return {0: np.concatenate([[n_samples, total_loss], weights.astype(float) * n_samples])} if n_samples else {}
 
-    totals = sum_over_tasks(train, network.window + network.horizon, train_locally)
-    loss, *weights = totals[0][1:] / totals[0][0] if totals else (np.nan, *model.weights)
-    return SequenceModel(network, model.mean, model.spread, np.array(weights, np.float32), model.epoch + 1), float(loss)
+    totals = sum_over_tasks(train, network.window + network.horizon, train_on_partition, prepare=model.scale)
+    if not totals:
+        return replace(model, epoch=epoch)
+    averages = totals[0][1:] / totals[0][0]
+    return replace(model, epoch=epoch, loss=float(averages[0]), weights=averages[1:].astype(np.float32))
 
 
-def _errors(test: DataFrame, model: SequenceModel, features: Sequence[str]) -> DataFrame:
+def _test_errors(test: DataFrame, model: SequenceModel, features: Sequence[str]) -> DataFrame:
     window, horizon = model.network.window, model.network.horizon
 
-    def sum_errors(windows: Windows) -> dict[str, np.ndarray]:
+    def sum_errors(windows: Windows) -> Columns:
         inputs, actual = windows.values[:, :window], windows.values[:, window:]
-        scored = np.isfinite(actual) & np.isfinite(inputs[:, -1:])
+        last_input = inputs[:, -1:]
+        scored = np.isfinite(actual) & np.isfinite(last_input)
         actual = np.where(scored, actual, 0)
         return {
             "feature": np.tile(features, horizon),
-            "lead_steps": np.repeat(np.arange(horizon) + 1, len(features)),
+            "lead_steps": np.repeat(np.arange(1, horizon + 1), len(features)),
             "n_values": scored.sum(axis=0).ravel(),
             "model": np.abs(model.forecast(inputs) - actual).sum(axis=0, where=scored).ravel(),
-            "last_input": np.abs(inputs[:, -1:] - actual).sum(axis=0, where=scored).ravel(),
+            "last_input": np.abs(last_input - actual).sum(axis=0, where=scored).ravel(),
         }
 
     schema = "feature string, lead_steps int, n_values bigint, model double, last_input double"

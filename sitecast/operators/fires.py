@@ -11,6 +11,7 @@ from sitecast.operators.incidents import flag_days_in_ranges, incident_ranges, j
 from sitecast.operators.joins import join_lookup
 from sitecast.operators.ordering import site_row_index
 from sitecast.operators.samples import SampleShape
+from sitecast.operators.splits import TEST, TRAIN
 from sitecast.operators.summaries import earliest_peak
 from sitecast.sources.scratch import materialize
 
@@ -38,7 +39,28 @@ def fires_of_samples(readings: DataFrame, incidents: DataFrame, shape: SampleSha
     if shape.stride > 1:
         targets = targets.where(f"pmod(window_start_idx, {shape.stride}) = 0")
     return join_lookup(targets, materialize(fires), ["site", "date"]).selectExpr(
-        "site", "window_start_idx", "date AS y_start_date", "coalesce(n_incidents, 0) AS n_incidents", "first_incident_id"
+        "site",
+        "window_start_idx",
+        "date AS y_start_date",
+        "coalesce(n_incidents, 0) AS n_incidents",
+        "first_incident_id",
+    )
+
+
+def fires_across_split(site_splits: DataFrame, incidents: DataFrame) -> DataFrame:
+    """For each test site among (site, split): its distinct fires, and how many of them a train site saw as well.
+
+    A model may do well on such a site merely because it was trained on the same smoke.
+    """
+    seen = materialize(incidents.select("incident_id", "site").dropna().distinct())
+    seen = join_lookup(seen, site_splits, ["site"], "inner")
+    in_training = seen.where(F.col("split") == TRAIN).selectExpr("incident_id", "true AS shared").distinct()
+    return (
+        join_lookup(seen, in_training, ["incident_id"])
+        .unionByName(site_splits, allowMissingColumns=True)
+        .where(F.col("split") == TEST)
+        .groupBy("site")
+        .agg(F.count("incident_id").alias("n_fires"), F.count("shared").alias("n_shared_fires"))
     )
 
 

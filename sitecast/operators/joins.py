@@ -1,4 +1,4 @@
-"""Joining a large table to a lookup whose size is not known in advance."""
+"""Joining a large table, in which one key may be very common, to a lookup of unknown size."""
 
 from __future__ import annotations
 
@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 from sitecast.sources.scratch import materialize
 from sitecast.sources.tables import quoted
 
+# A lookup is broadcast only if it is measured to be no larger than this.
 BROADCAST_BYTES = 64 << 20
 
-# A key with more rows than this is spread over several tasks.
-ROWS_PER_SALT = 1_000_000
+# A key with more rows than this is spread over several tasks, up to `MAX_SALTS` of them.
+ROWS_PER_SALT = 50_000
+MAX_SALTS = 100_000
 
 # Only this many of the busiest keys are salted, which bounds their broadcast. All others are joined unsalted.
 MAX_HOT_KEYS = 10_000
@@ -22,37 +24,35 @@ MAX_HOT_KEYS = 10_000
 _SAMPLED_PER_SALT = 50
 
 
-def measured_bytes(table: DataFrame) -> int:
-    """The in-memory size of a table of scalar columns, from one pass over it."""
-    lengths = [
-        f"coalesce(octet_length({quoted(name)}), 0)" for name, kind in table.dtypes if kind in ("string", "binary")
-    ]
-    row_bytes = " + ".join([f"{8 * (len(table.columns) + 1)}L", *lengths])
-    return table.selectExpr(f"sum({row_bytes})").first()[0] or 0
-
-
 def join_lookup(
-    facts: DataFrame,
-    lookup: DataFrame,
-    keys: Sequence[str],
-    how: str = "left",
-    broadcast_bytes: int = BROADCAST_BYTES,
-    rows_per_salt: int = ROWS_PER_SALT,
+    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left", lookup_bytes: int | None = None
 ) -> DataFrame:
     """Join on `keys`, null matching null, without sending all facts of a busy key to one task.
 
-    The lookup is measured first. If it is small it is broadcast and the facts stay where they are. Otherwise both
-    sides are shuffled, with the busy keys salted. `how` is left, inner, left_semi or left_anti.
+    The lookup is measured first, unless the caller knows `lookup_bytes`. A small one is broadcast and the facts stay
+    where they are; a large one goes through `join_salted`. `how` is left, inner, left_semi or left_anti.
     """
-    if measured_bytes(lookup) <= broadcast_bytes:
+    if lookup_bytes is None:
+        lookup_bytes = measured_bytes(lookup)
+    if lookup_bytes <= BROADCAST_BYTES:
         return join_null_safe(facts, F.broadcast(lookup), keys, how)
+    return join_salted(facts, lookup, keys, how)
+
+
+def join_salted(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """A shuffle join in which a busy key's facts are dealt to several tasks, each with a copy of its lookup rows."""
+    hot_keys = _hot_keys(facts, keys)
+    if hot_keys.isEmpty():
+        return join_null_safe(facts, lookup.hint("merge"), keys, how)
+
+    def with_salt_count(table: DataFrame) -> DataFrame:
+        return join_null_safe(table, F.broadcast(hot_keys), keys).fillna({"_n_salts": 1})
 
-    hot_keys = F.broadcast(_hot_keys(facts, keys, rows_per_salt))
-    n_salts = F.coalesce("_n_salts", F.lit(1))
-    salt = F.pmod(F.xxhash64(*map(quoted, facts.columns)), n_salts)
-    salted = join_null_safe(facts, hot_keys, keys).withColumn("_salt", salt).drop("_n_salts")
-    copies = join_null_safe(lookup, hot_keys, keys).withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
-    return join_null_safe(salted, copies.drop("_n_salts").hint("merge"), [*keys, "_salt"], how).drop("_salt")
+    # The salt depends on the row alone, so a task that is run again deals its rows the same way.
+    salted = with_salt_count(facts).withColumn("_salt", F.pmod(F.xxhash64(*map(quoted, facts.columns)), "_n_salts"))
+    copies = with_salt_count(lookup).withColumn("_salt", F.expr("explode(sequence(0L, _n_salts - 1))"))
+    joined = join_null_safe(salted.drop("_n_salts"), copies.drop("_n_salts").hint("merge"), [*keys, "_salt"], how)
+    return joined.drop("_salt")
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -62,9 +62,21 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
 
 
-def _hot_keys(facts: DataFrame, keys: Sequence[str], rows_per_salt: int) -> DataFrame:
+def measured_bytes(table: DataFrame) -> int:
+    """The in-memory size of a table of scalar columns, from one pass over it."""
+    texts = [quoted(name) for name, data_type in table.dtypes if data_type in ("string", "binary")]
+    row_bytes = " + ".join([f"{fixed_row_bytes(table)}L", *(f"coalesce(octet_length({name}), 0)" for name in texts)])
+    return table.selectExpr(f"coalesce(sum({row_bytes}), 0)").collect()[0][0]
+
+
+def fixed_row_bytes(table: DataFrame) -> int:
+    """The in-memory size of one row without the content of its texts."""
+    return 8 * (len(table.columns) + 1)
+
+
+def _hot_keys(facts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The busy keys with their `_n_salts`. A wrong estimate changes the balance of the join, never its result."""
-    fraction = min(1.0, _SAMPLED_PER_SALT / rows_per_salt)
-    n_salts = F.ceil(F.count("*") / (fraction * rows_per_salt)).alias("_n_salts")
-    estimates = facts.select(*keys).sample(fraction, seed=0).groupBy(*keys).agg(n_salts)
+    fraction = min(1.0, _SAMPLED_PER_SALT / ROWS_PER_SALT)
+    n_salts = F.least(F.ceil(F.count("*") / (fraction * ROWS_PER_SALT)), F.lit(MAX_SALTS))
+    estimates = facts.select(*keys).sample(fraction, seed=0).groupBy(*keys).agg(n_salts.alias("_n_salts"))
     return materialize(estimates.where("_n_salts > 1").orderBy(F.desc("_n_salts")).limit(MAX_HOT_KEYS))

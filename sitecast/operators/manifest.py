@@ -50,7 +50,8 @@ def summarise_manifest(incidents: DataFrame) -> DataFrame:
     """One row: how many incident rows there are, how many are complete, and how many yearly requests they give."""
     rows = validate_incidents(incidents).selectExpr("1 AS n_rows", "int(verdict IN ('ok', 'reversed')) AS n_ranges")
     pieces = split_by_year(incident_ranges(incidents)).groupBy(*RANGE).count()
-    counts = rows.unionByName(pieces.selectExpr("count AS n_chunks", "1 AS n_distinct_chunks"), allowMissingColumns=True)
+    chunks = pieces.selectExpr("count AS n_chunks", "1 AS n_distinct_chunks")
+    counts = rows.unionByName(chunks, allowMissingColumns=True)
     return counts.selectExpr(*(f"coalesce(sum({name}), 0) AS {name}" for name in counts.columns))
 
 

@@ -2,7 +2,7 @@
 
 A series is cut into cells by the first, coarse column of its order, usually the day. Cell sizes are counted with
 map-side aggregation, and their running sum says at which index each cell starts. After that a row only has to be
-sorted among the rows of its own cell. A cell that is itself crowded is first cut into parts by a range sort.
+sorted among the rows of its own cell. A cell that is itself crowded is cut into smaller ones by a range sort.
 """
 
 from __future__ import annotations
@@ -11,20 +11,22 @@ from collections.abc import Sequence
 from itertools import accumulate
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from sitecast.operators.joins import join_lookup
+from sitecast.operators.joins import fixed_row_bytes, join_lookup
 from sitecast.sources.scratch import materialize, stash
+from sitecast.sources.tables import quoted
 
-# A series of up to this many rows is a single cell, and a crowded cell is cut into parts of this size.
-CELL_ROWS = 8_192
+# A series of up to this many rows is a single cell.
+SHORT_SERIES_ROWS = 8_192
 
-# A cell is crowded if it is more than this many times that size.
-_CROWDING = 4
+# A cell of more rows than this is crowded.
+MAX_CELL_ROWS = 32_768
 
-# Up to this many cells, of some 50 bytes each, are broadcast; more are joined by a shuffle.
-BROADCAST_CELLS = 1_000_000
+# Crowded rows are cut into about this many cells, or fewer if those would be smaller than `MIN_PART_ROWS`.
+_WANTED_PARTS = 100_000
+MIN_PART_ROWS = 512
 
 TIME_ORDER = ("_day", "_hour")
 
@@ -32,19 +34,11 @@ _AFTER_ALL_INTS = 2**31
 
 
 class Located(NamedTuple):
-    """Rows with `_first` and `_size`: the index at which their cell starts, and its length (1 for a short series)."""
+    """The result of `locate_rows`."""
 
     rows: DataFrame
-    typical_cell: int
-
-
-class _Cells(NamedTuple):
-    """The cells of the long series. `typical` is the size of the cell that an average row of them lies in."""
-
-    table: DataFrame
-    n_cells: int
-    largest: int
-    typical: int
+    n_rows: int
+    typical_cell_rows: int
 
 
 def with_time_order(readings: DataFrame) -> DataFrame:
@@ -66,85 +60,101 @@ def start_hour_of(hour: Column) -> Column:
     return F.when(hour < _AFTER_ALL_INTS, hour).cast("int")
 
 
-def locate_rows(rows: DataFrame, series: Sequence[str], order: Sequence[str], cell_rows: int = CELL_ROWS) -> Located:
-    """Find out where in its series each row's cell lies. The `series` columns and `order[0]` must not be null.
+def locate_rows(rows: DataFrame, series: Sequence[str], order: Sequence[str]) -> Located:
+    """Add `_first` and `_size`: the index in its series at which a row's cell starts, and that cell's length.
 
+    A short series is one cell whose `_size` is given as 1. The `series` columns and `order[0]` must not be null.
     The input is read more than once, so store it first if it is costly.
     """
-    cell = [order[0]]
-    cells = _index_cells(rows, series, cell, cell_rows)
-    if cells.largest > _CROWDING * cell_rows:
-        crowded = cells.table.where(F.col("_size") > _CROWDING * cell_rows).select(*series, *cell)
-        rows = _split_cells(rows, crowded, [*series, *order], cell_rows)
-        cell.append("_part")
-        cells = _index_cells(rows, series, cell, cell_rows)
-    if cells.n_cells == 0:
-        return Located(rows.selectExpr("*", "0L AS _first", "1L AS _size"), 0)
-    index = F.broadcast(cells.table) if cells.n_cells <= BROADCAST_CELLS else cells.table.hint("merge")
-    located = rows.join(index, [*series, *cell], "left").fillna({"_first": 0, "_size": 1})
-    return Located(located.drop("_part"), cells.typical)
-
-
-def number_rows(
-    rows: DataFrame, series: Sequence[str], order: Sequence[str], name: str, cell_rows: int = CELL_ROWS
-) -> DataFrame:
+    cell = [*series, order[0]]
+    cells, sizes = _cells_of_long_series(rows, series, order[0])
+    if sizes.n_cells == 0:
+        return Located(rows.selectExpr("*", "0L AS _first", "1L AS _size"), sizes.n_rows, 0)
+
+    located = join_lookup(rows, cells, cell, lookup_bytes=sizes.n_cells * fixed_row_bytes(cells))
+    located = located.fillna({"_first": 0, "_size": 1})
+    if sizes.n_crowded_rows == 0:
+        return Located(located, sizes.n_rows, sizes.typical_cell_rows)
+
+    is_crowded = F.col("_size") > MAX_CELL_ROWS
+    part_rows = min(max(sizes.n_crowded_rows // _WANTED_PARTS, MIN_PART_ROWS), MAX_CELL_ROWS)
+    parts = _split_cells(located.where(is_crowded), cell, order[1:], part_rows)
+    return Located(located.where(~is_crowded).unionByName(parts), sizes.n_rows, max(sizes.typical_cell_rows, part_rows))
+
+
+def number_rows(rows: DataFrame, series: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
     """Add the column `name`, which numbers each series' rows from 0 in the given order."""
-    rank = F.row_number().over(Window.partitionBy(*series, "_first").orderBy(*order))
-    located = locate_rows(rows, series, order, cell_rows).rows
-    return located.withColumn(name, F.col("_first") + rank - 1).drop("_first", "_size")
+    rank_in_cell = F.row_number().over(Window.partitionBy(*series, "_first").orderBy(*order))
+    located = locate_rows(rows, series, order).rows
+    return located.withColumn(name, F.col("_first") + rank_in_cell - 1).drop("_first", "_size")
 
 
 def site_row_index(readings: DataFrame, tie_breakers: Sequence[str] = ("row_id",)) -> DataFrame:
     """The readings that have a site, with `site_index` numbering each site's rows from 0 in time order."""
-    timed = with_time_order(readings.where("site IS NOT NULL"))
-    return number_rows(timed, ["site"], [*TIME_ORDER, *tie_breakers], "site_index").drop(*TIME_ORDER)
+    rows = with_time_order(readings.where("site IS NOT NULL"))
+    return number_rows(rows, ["site"], [*TIME_ORDER, *tie_breakers], "site_index").drop(*TIME_ORDER)
 
 
 def order_readings(readings: DataFrame, tie_breakers: Sequence[str] = ("row_id",)) -> DataFrame:
     """Number readings by site and time, nulls last: `position` over the whole table, `site_index` within a site."""
-    site = ["_no_site", "_site"]
-    rows = with_time_order(readings).selectExpr("*", "site IS NULL AS _no_site", "coalesce(site, 0) AS _site")
-    site_starts = total_before(rows.groupBy(*site).count(), site, "count", "_site_start").drop("count")
-    numbered = number_rows(rows, site[::-1], [*TIME_ORDER, *tie_breakers], "_index")
-    return join_lookup(numbered, materialize(site_starts), site).selectExpr(
-        *readings.columns, "_site_start + _index AS position", "if(_no_site, NULL, _index) AS site_index"
+    rows = with_time_order(readings).selectExpr("*", "coalesce(site, 0) AS _site", "site IS NULL AS _no_site")
+    series = ["_site", "_no_site"]
+    site_starts = total_before(rows.groupBy(*series).count(), ["_no_site", "_site"], "count", "_site_start")
+    numbered = number_rows(rows, series, [*TIME_ORDER, *tie_breakers], "_index")
+    return join_lookup(numbered, materialize(site_starts.drop("count")), series).selectExpr(
+        *map(quoted, readings.columns), "_site_start + _index AS position", "if(_no_site, NULL, _index) AS site_index"
     )
 
 
 def total_before(rows: DataFrame, order: Sequence[str], amount: str, name: str) -> DataFrame:
-    """Add the column `name`: the sum of the whole numbers in `amount` over all earlier rows of the table."""
+    """Add the column `name`: the sum of the whole numbers in `amount` over all earlier rows of the table.
+
+    Rows are summed within range partitions; only one total per partition is collected.
+    """
     parts = materialize(rows.repartitionByRange(*order).withColumn("_part", F.spark_partition_id()))
     part_totals = dict(parts.groupBy("_part").sum(amount).collect())
     part_starts = accumulate((part_totals.get(part, 0) for part in range(max(part_totals, default=0))), initial=0)
     part_start = F.expr(f"array({', '.join(f'{start}L' for start in part_starts)})[_part]")
-    so_far = Window.partitionBy("_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return parts.withColumn(name, part_start + F.sum(amount).over(so_far) - F.col(amount)).drop("_part")
+    return parts.withColumn(name, part_start + _sum_before(amount, ["_part"], order)).drop("_part")
 
 
-def _index_cells(rows: DataFrame, series: Sequence[str], cell: Sequence[str], cell_rows: int) -> _Cells:
-    in_order = Window.partitionBy(*series).orderBy(*cell)
-    so_far = F.sum("_size").over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    length = F.sum("_size").over(in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+def _cells_of_long_series(rows: DataFrame, series: Sequence[str], coarse: str) -> tuple[DataFrame, Row]:
+    """Those cells with their `_first` and `_size`, and a row of figures about the whole table."""
+    is_long, is_ordinary = f"_length > {SHORT_SERIES_ROWS}", f"_size <= {MAX_CELL_ROWS}"
+    whole_series = (
+        Window.partitionBy(*series).orderBy(coarse).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    )
     cells = materialize(
-        rows.groupBy(*series, *cell)
+        rows.groupBy(*series, coarse)
         .agg(F.expr("count(*) AS _size"))
-        .withColumns({"_first": so_far - F.col("_size"), "_length": length})
-        .where(f"_length > {cell_rows}")
-        .drop("_length")
+        .withColumns({"_first": _sum_before("_size", series, [coarse]), "_length": F.sum("_size").over(whole_series)})
+        .where(f"{is_long} OR _first = 0")
+    )
+    weight = f"if({is_long} AND {is_ordinary}, double(_size), NULL)"
+    figures = cells.selectExpr(
+        "sum(if(_first = 0, _length, 0)) AS n_rows",
+        f"count_if({is_long}) AS n_cells",
+        f"sum(if({is_ordinary}, 0, _size)) AS n_crowded_rows",
+        f"bigint(sum(_size * {weight}) / sum({weight})) AS typical_cell_rows",
     )
-    sizes = cells.selectExpr("count(*)", "max(_size)", "bigint(sum(pow(_size, 2)) / sum(_size))").collect()[0]
-    return _Cells(cells, *(size or 0 for size in sizes))
+    return cells.where(is_long).drop("_length"), figures.fillna(0).collect()[0]
 
 
-def _split_cells(rows: DataFrame, crowded: DataFrame, order: Sequence[str], cell_rows: int) -> DataFrame:
-    """Add `_part`, which rises with the order and takes a new value at least every `cell_rows` rows of a crowded cell.
+def _split_cells(crowded: DataFrame, cell: Sequence[str], order: Sequence[str], part_rows: int) -> DataFrame:
+    """Give the rows of crowded cells the `_first` and `_size` of parts of at most `part_rows` successive rows.
 
-    The range bounds come from a sample, so the parts are stored: every later read must see the same ones.
+    A range sort takes its bounds from a sample, so the parts are stored: every later read must see the same ones.
     """
-    flagged = join_lookup(rows, crowded.selectExpr("*", "true AS _crowded"), crowded.columns)
-    parts = stash(
-        flagged.where("_crowded IS NOT NULL")
-        .orderBy(*order)
-        .selectExpr("*", f"monotonically_increasing_id() div {cell_rows} AS _part")
+    part = F.expr(f"monotonically_increasing_id() div {part_rows}")
+    rows = stash(crowded.orderBy(*cell, *order).withColumn("_part", part))
+    parts = materialize(
+        rows.groupBy(*cell, "_first", "_part")
+        .agg(F.expr("count(*) AS _size"))
+        .withColumn("_first", F.col("_first") + _sum_before("_size", cell, ["_part"]))
     )
-    return flagged.where("_crowded IS NULL").selectExpr("*", "0L AS _part").unionByName(parts).drop("_crowded")
+    return join_lookup(rows.drop("_first", "_size"), parts, [*cell, "_part"], "inner").drop("_part")
+
+
+def _sum_before(amount: str, groups: Sequence[str], order: Sequence[str]) -> Column:
+    so_far = Window.partitionBy(*groups).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return F.sum(amount).over(so_far) - F.col(amount)

@@ -39,7 +39,6 @@ def repeated_hours(observations: DataFrame) -> DataFrame:
             F.expr("min_by(value, if(value IS NULL, NULL, first)) AS first_value"),
             F.expr("max_by(value, if(value IS NULL, NULL, last)) AS last_value"),
         )
-        .where("n_rows > 1")
         .select("measure", *SITE_HOUR, "n_rows", "n_values", "first_value", "last_value")
     )
 
@@ -57,9 +56,11 @@ def reading_gaps(observations: DataFrame) -> DataFrame:
     )
 
     def last_hour(mask: str) -> str:
+        """The clock hour of a mask's highest bit; null if it has none."""
         return f"midnight + length(bin(nullif({mask}, 0))) - 1"
 
     last_before_today = F.lag(F.expr(last_hour("mask"))).over(Window.partitionBy("site", "measure").orderBy("midnight"))
+    # A gap can only end at an hour that is present while the day's previous hour is not.
     hours_after_absence = "filter(sequence(0, 23), hour -> bit_get(mask & ~shiftleft(mask, 1), hour) = 1)"
     return (
         days.withColumn("last_before_today", last_before_today)
@@ -83,8 +84,10 @@ def reading_gaps(observations: DataFrame) -> DataFrame:
 
 def stuck_runs(observations: DataFrame, min_hours: int = 6) -> DataFrame:
     """Stretches of at least `min_hours` consecutive hours with one hourly value. Zero is normal, as for rain."""
-    hours = hourly_values(observations).where("value != 0").select("site", "measure", "value", clock_hour().alias("hour"))
+    non_zero = hourly_values(observations).where("value != 0")
+    hours = non_zero.select("site", "measure", "value", clock_hour().alias("hour"))
     block, value = within_hour_block("site", "measure"), F.col("value")
+    # Few hours equal a neighbour, so picking those out first leaves little to chain.
     repeating = (
         hour_blocks(hours, before=1, after=1)
         .withColumn("repeats", (value == F.lag(value).over(block)) | (value == F.lead(value).over(block)))
@@ -131,6 +134,8 @@ def approximate_coverage(observations: DataFrame) -> DataFrame:
             F.hll_sketch_agg(F.xxhash64(*SITE_HOUR), _SKETCH_BITS).alias("site_hours"),
         )
     )
-    estimates = [F.hll_sketch_estimate(F.hll_union_agg(name)).alias(f"approx_{name}") for name in ("sites", "site_hours")]
-    by_year_and_overall = years.groupingSets([["measure", "year"], ["measure"]], "measure", "year")
-    return by_year_and_overall.agg(F.sum("n_rows").alias("n_rows"), *estimates)
+    return years.groupingSets([["measure", "year"], ["measure"]], "measure", "year").agg(
+        F.sum("n_rows").alias("n_rows"),
+        F.hll_sketch_estimate(F.hll_union_agg("sites")).alias("approx_sites"),
+        F.hll_sketch_estimate(F.hll_union_agg("site_hours")).alias("approx_site_hours"),
+    )

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from sitecast.functions.dates import clock_hour, date_and_hour
 from sitecast.operators.hourly import timed
-from sitecast.operators.ordering import CELL_ROWS, TIME_ORDER, date_of, start_hour_of, with_time_order
+from sitecast.operators.ordering import TIME_ORDER, date_of, start_hour_of, with_time_order
 from sitecast.operators.windows import row_at, row_blocks, row_stretches, slide, steps, unbroken_windows
 from sitecast.sources.scratch import materialize
 from sitecast.sources.tables import quoted
@@ -66,12 +66,11 @@ def sample_stretches(
     span: int,
     series: Sequence[str] = ("site",),
     tie_breakers: Sequence[str] = ("row_id",),
-    cell_rows: int = CELL_ROWS,
 ) -> DataFrame:
     """The samples of `build_samples` before they are cut apart; the field `step` of `rows` holds the features."""
     in_a_series = with_time_order(readings.where(" AND ".join(f"{name} IS NOT NULL" for name in series)))
     rows = in_a_series.select(*series, *TIME_ORDER, *tie_breakers, feature_vector(readings, features))
-    return row_stretches(rows, series, [*TIME_ORDER, *tie_breakers, "step"], span, cell_rows)
+    return row_stretches(rows, series, [*TIME_ORDER, *tie_breakers, "step"], span)
 
 
 def build_samples(
@@ -80,7 +79,6 @@ def build_samples(
     shape: SampleShape = DAY_AHEAD,
     series: Sequence[str] = ("site",),
     tie_breakers: Sequence[str] = ("row_id",),
-    cell_rows: int = CELL_ROWS,
 ) -> DataFrame:
     """Cut each series into samples, with the date and hour at which each input and target starts and ends.
 
@@ -88,7 +86,7 @@ def build_samples(
     gaps, repeated hours and missing values all stay in place. `window_start_idx` is the number of a sample's first
     row in its series. Rows with a null in `series` take no part.
     """
-    stretches = sample_stretches(readings, features, shape.span, series, tie_breakers, cell_rows)
+    stretches = sample_stretches(readings, features, shape.span, series, tie_breakers)
     times = [
         restore(row_at(offset, column)).alias(f"{edge}_{suffix}")
         for edge, offset in shape.edges.items()
@@ -170,7 +168,7 @@ def latest_inputs(readings: DataFrame, features: Sequence[str], window: int = 24
     )
 
 
-def audit_spans(readings: DataFrame, span: int, cell_rows: int = CELL_ROWS) -> DataFrame:
+def audit_spans(readings: DataFrame, span: int) -> DataFrame:
     """Count for each site the samples of `span` rows that hold a missing value, an untimed row, a gap or a repeat.
 
     Gaps, repeats and the longest duration are measured only on samples without untimed rows. No sample is built:
@@ -184,11 +182,11 @@ def audit_spans(readings: DataFrame, span: int, cell_rows: int = CELL_ROWS) -> D
         F.when(F.col("start_hour").between(0, 23), clock_hour()).alias("hour"),
     )
     order = [*TIME_ORDER, "row_id"]
-    blocks, length = row_blocks(rows, ["site"], order, span, cell_rows)
-    block = Window.partitionBy("site", "_block").orderBy(*order)
+    blocks = row_blocks(rows, ["site"], order, span)
+    block = Window.partitionBy(*blocks.key).orderBy(*order)
     so_far = block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     hour = F.col("hour")
-    numbered = blocks.withColumns(
+    numbered = blocks.rows.withColumns(
         {
             "index": F.min("_first").over(so_far) + F.row_number().over(block) - 1,
             "step_hours": hour - F.lag(hour).over(block),
@@ -208,7 +206,7 @@ def audit_spans(readings: DataFrame, span: int, cell_rows: int = CELL_ROWS) -> D
     }
     return (
         numbered.withColumns(flaws)
-        .where(f"index >= {span - 1} AND (index - {span - 1}) div {length} = _block")
+        .where(f"index >= {span - 1} AND (index - {span - 1}) div {blocks.length} = _block")
         .groupBy("site")
         .agg(
             F.expr("count(*) AS n_samples"),

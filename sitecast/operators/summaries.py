@@ -11,7 +11,7 @@ from sitecast.catalogue import SMOKE_THRESHOLD, WEATHER_FEATURES
 from sitecast.functions.dates import date_and_hour
 from sitecast.functions.values import is_finite
 from sitecast.operators.runs import find_runs
-from sitecast.operators.windows import BLOCK_HOURS, hour_blocks, within_hour_block
+from sitecast.operators.windows import hour_blocks, within_hour_block
 
 LAG_HOURS = (0, 1, 2, 3, 6, 12, 24)
 
@@ -34,11 +34,11 @@ def daily_summary(hourly: DataFrame) -> DataFrame:
     return days.select("measure", *(name for name in days.columns if name != "measure"))
 
 
-def rolling_summary(series: DataFrame, span_hours: int = 24, block_hours: int = BLOCK_HOURS) -> DataFrame:
+def rolling_summary(series: DataFrame, span_hours: int = 24) -> DataFrame:
     """For each (site, hour, value), the count, mean and peak over the `span_hours` clock hours that end with it."""
     span = within_hour_block("site").rangeBetween(1 - span_hours, 0)
     return (
-        hour_blocks(series, before=span_hours - 1, block_hours=block_hours)
+        hour_blocks(series, before=span_hours - 1)
         .withColumns(
             {
                 "n_hours": F.count("*").over(span),

@@ -10,12 +10,14 @@ Blocks are measured either in rows, for windows that ignore gaps, or in clock ho
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from sitecast.operators.ordering import CELL_ROWS, locate_rows
+from sitecast.operators import ordering
 
 BLOCK_HOURS = 2_048
 
@@ -25,48 +27,63 @@ _CELLS_PER_BLOCK = 8
 # Windows are cut from short pieces of a stretch, so that no plan ever copies a long array once per window.
 _WINDOWS_PER_PIECE = 64
 
+_ROWS_PER_TASK = 250_000
+_MAX_TASKS = 500_000
 
-def row_blocks(
-    rows: DataFrame, series: Sequence[str], order: Sequence[str], span: int, cell_rows: int = CELL_ROWS
-) -> tuple[DataFrame, int]:
-    """Give rows a `_block`, repeating those near a border, and return them with the length of a block.
+
+class RowBlocks(NamedTuple):
+    """Rows partitioned by the columns `key`, which name a block of `length` window starts."""
+
+    rows: DataFrame
+    key: list[str]
+    length: int
+
+
+def row_blocks(rows: DataFrame, series: Sequence[str], order: Sequence[str], span: int) -> RowBlocks:
+    """Give rows a `_block` number, repeating those near a border, and shuffle them by block.
 
     Block b has every row of the windows of `span` rows that start at an index from b * length up to the next
     block, and perhaps more on either side. Its first row has the index min(`_first`).
     """
-    located, typical_cell = locate_rows(rows, series, order, cell_rows)
-    length = max(cell_rows, _CELLS_PER_BLOCK * typical_cell, span)
-    blocks = f"sequence(greatest(_first - {span - 1}, 0) div {length}, (_first + _size - 1) div {length})"
-    return located.selectExpr("*", f"explode({blocks}) AS _block").drop("_size"), length
+    located = ordering.locate_rows(rows, series, order)
+    length = max(ordering.SHORT_SERIES_ROWS, _CELLS_PER_BLOCK * located.typical_cell_rows, span)
+    first_block, last_block = f"greatest(_first - {span - 1}, 0) div {length}", f"(_first + _size - 1) div {length}"
+
+    # Adaptive execution would size tasks by the bytes before windows multiply them, so they are sized by rows here,
+    # in whole waves. The blocks of a series are dealt to the tasks in turn.
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    n_tasks = min(cores * max(1, math.ceil(located.n_rows / _ROWS_PER_TASK / cores)), _MAX_TASKS)
+    dealt = (
+        located.rows.withColumn("_block", F.expr(f"explode(sequence({first_block}, {last_block}))"))
+        .withColumn("_task", F.pmod(F.hash(*series) + F.col("_block"), F.lit(n_tasks)).cast("int"))
+        .drop("_size")
+        .repartitionById(n_tasks, "_task")
+    )
+    return RowBlocks(dealt, [*series, "_block", "_task"], length)
 
 
-def row_stretches(
-    rows: DataFrame, series: Sequence[str], order: Sequence[str], span: int, cell_rows: int = CELL_ROWS
-) -> DataFrame:
+def row_stretches(rows: DataFrame, series: Sequence[str], order: Sequence[str], span: int) -> DataFrame:
     """Stretches for windows of `span` successive rows: the series, `first_index` and `rows`."""
     payload = [name for name in rows.columns if name not in (*series, *order)]
-    blocks, length = row_blocks(rows, series, order, span, cell_rows)
+    blocks = row_blocks(rows, series, order, span)
     return (
-        blocks.repartition(*series, "_block")
-        .groupBy(*series, "_block")
+        blocks.rows.groupBy(*blocks.key)
         .agg(F.min("_first").alias("_first"), _sorted_rows([*order, *payload]))
-        .selectExpr(
-            *series,
-            f"_block * {length} AS first_index",
-            f"slice(rows, int(_block * {length} - _first) + 1, {length + span - 1}) AS rows",
-        )
+        .withColumn("first_index", F.col("_block") * blocks.length)
+        .withColumn("rows", F.expr(f"slice(rows, int(first_index - _first) + 1, {blocks.length + span - 1})"))
+        .select(*series, "first_index", "rows")
     )
 
 
-def hour_blocks(hours: DataFrame, before: int = 0, after: int = 0, block_hours: int = BLOCK_HOURS) -> DataFrame:
-    """Give a table with one row per series and clock `hour` a `_block`, repeating the rows near a border.
+def hour_blocks(hours: DataFrame, before: int = 0, after: int = 0) -> DataFrame:
+    """Give a table with one row per series and clock `hour` a `_block` number, repeating the rows near a border.
 
-    A block sees `before` hours ahead of its own and `after` hours past them. `_own` marks its own rows.
+    A block also gets the `before` hours that precede its own and the `after` hours that follow them. `_own` marks
+    its own rows.
     """
-    blocks = f"sequence(floor((hour - {after}) / {block_hours}), floor((hour + {before}) / {block_hours}))"
-    return hours.selectExpr("*", f"explode({blocks}) AS _block").selectExpr(
-        "*", f"_block = floor(hour / {block_hours}) AS _own"
-    )
+    blocks = f"sequence(floor((hour - {after}) / {BLOCK_HOURS}), floor((hour + {before}) / {BLOCK_HOURS}))"
+    in_blocks = hours.selectExpr("*", f"explode({blocks}) AS _block")
+    return in_blocks.selectExpr("*", f"_block = floor(hour / {BLOCK_HOURS}) AS _own")
 
 
 def within_hour_block(*series: str) -> WindowSpec:
@@ -74,11 +91,11 @@ def within_hour_block(*series: str) -> WindowSpec:
     return Window.partitionBy(*series, "_block").orderBy("hour")
 
 
-def hour_stretches(hours: DataFrame, series: Sequence[str], span: int, block_hours: int = BLOCK_HOURS) -> DataFrame:
+def hour_stretches(hours: DataFrame, series: Sequence[str], span: int) -> DataFrame:
     """Stretches for windows of `span` clock hours, from one row per series and `hour`. They may have gaps."""
     payload = [name for name in hours.columns if name not in (*series, "hour")]
     return (
-        hour_blocks(hours, after=span - 1, block_hours=block_hours)
+        hour_blocks(hours, after=span - 1)
         .repartition(*series, "_block")
         .groupBy(*series, "_block")
         .agg(_sorted_rows(["hour", *payload]))
@@ -92,22 +109,24 @@ def slide(stretches: DataFrame, span: int, field: str, stride: int = 1) -> DataF
     Select from the result with `steps`, for runs of the rows' `field`, and with `row_at`, for single rows.
     """
     series = [name for name in stretches.columns if name not in ("first_index", "rows")]
-    piece = _WINDOWS_PER_PIECE * stride
-    first, last = f"int(pmod(-first_index, {stride}))", f"size(rows) - {span}"
-    piece_starts = f"if({first} <= {last}, sequence({first}, {last}, {piece}), NULL)"
+    first_start, last_start = f"int(pmod(-first_index, {stride}))", f"size(rows) - {span}"
+    piece_step = _WINDOWS_PER_PIECE * stride
+    piece_starts = f"if({first_start} <= {last_start}, sequence({first_start}, {last_start}, {piece_step}), NULL)"
+    pieces = stretches.selectExpr("*", f"explode({piece_starts}) AS _skip").selectExpr(
+        *series, "first_index + _skip AS first_index", f"slice(rows, _skip + 1, {piece_step - stride + span}) AS rows"
+    )
     return (
-        stretches.selectExpr("*", f"explode({piece_starts}) AS _skip")
-        .selectExpr(*series, "first_index + _skip AS first_index", f"slice(rows, _skip + 1, {piece - stride + span}) AS rows")
-        .selectExpr("*", f"rows.{field} AS _steps")
-        .selectExpr("*", f"explode(sequence(0, {last}, {stride})) AS _at")
+        pieces.selectExpr("*", f"rows.{field} AS _steps")
+        .selectExpr("*", f"explode(sequence(0, {last_start}, {stride})) AS _at")
         .selectExpr("*", "first_index + _at AS start_index")
     )
 
 
 def unbroken_windows(hours: DataFrame, series: Sequence[str], span: int, field: str) -> DataFrame:
     """Like `slide`, for every `span` consecutive clock hours of a series. `hour` is the first of them."""
-    windows = slide(hour_stretches(hours.select(*series, "hour", field), series, span), span, field)
-    return windows.withColumn("hour", row_at(0, "hour")).where(row_at(span - 1, "hour") == F.col("hour") + (span - 1))
+    stretches = hour_stretches(hours.select(*series, "hour", field), series, span)
+    windows = slide(stretches, span, field).withColumn("hour", row_at(0, "hour"))
+    return windows.where(row_at(span - 1, "hour") == F.col("hour") + (span - 1))
 
 
 def steps(offset: int, length: int) -> Column:

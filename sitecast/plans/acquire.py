@@ -78,7 +78,8 @@ def resume_downloads(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         first.join(second, "file_name")
         .join(sizes, "file_name", "left")
-        .selectExpr("file_name", "first_status", "second_status", "first_attempts + second_attempts AS attempts", "n_bytes")
+        .withColumn("attempts", F.col("first_attempts") + F.col("second_attempts"))
+        .select("file_name", "first_status", "second_status", "attempts", "n_bytes")
     )
 
 

@@ -18,7 +18,8 @@ downloads AS (
     LEFT JOIN successes USING (param, site, start_date, end_date) LEFT JOIN present USING (measure, file_name))"""
 
 _WANTED_DAYS = """
-wanted AS (SELECT DISTINCT site, unnest(generate_series(start_date, end_date, INTERVAL 1 DAY))::DATE AS date FROM ranges)"""
+wanted AS (
+    SELECT DISTINCT site, unnest(generate_series(start_date, end_date, INTERVAL 1 DAY))::DATE AS date FROM ranges)"""
 
 
 def _runs_of(days: str) -> str:

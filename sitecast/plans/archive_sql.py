@@ -21,8 +21,8 @@ FROM (SELECT *, hour - row_number() OVER (PARTITION BY measure, site, value ORDE
 WHERE value <> 0 GROUP BY measure, site, value, run HAVING count(*) >= 6"""
 
 COVERAGE_ROLLUP = f"""
-SELECT CASE WHEN measure IS NULL THEN 'all' WHEN site IS NULL THEN 'measure' WHEN year IS NULL THEN 'site' ELSE 'year' END
-        AS level,
+SELECT CASE WHEN measure IS NULL THEN 'all' WHEN site IS NULL THEN 'measure'
+            WHEN year IS NULL THEN 'site' ELSE 'year' END AS level,
     measure, site, year, count(*) AS n_rows, count(DISTINCT hour) AS n_hours,
     count(DISTINCT hour) FILTER (isfinite(value)) AS n_valued_hours, min(date) AS first_date, max(date) AS last_date
 FROM (SELECT *, year(date)::INT AS year, (measure, site, date, start_hour) AS hour FROM observations WHERE {IS_TIMED})
@@ -30,13 +30,15 @@ GROUP BY ROLLUP (measure, site, year) HAVING count(*) > 0"""
 
 DAILY_SITE_SUMMARY = f"""
 WITH {HOURLY_VALUES}
-SELECT measure, site, date, count(*) AS n_hours, avg(value) AS mean_value, min(value) AS min_value, max(value) AS max_value,
+SELECT measure, site, date, count(*) AS n_hours,
+    avg(value) AS mean_value, min(value) AS min_value, max(value) AS max_value,
     first(start_hour ORDER BY value DESC, start_hour) AS peak_hour
 FROM hourly GROUP BY ALL"""
 
 ROLLING_DAY_MEAN = f"""
 WITH {HOURLY_VALUES}
-SELECT site, date, start_hour, count(*) OVER w AS n_hours, avg(value) OVER w AS mean_value, max(value) OVER w AS max_value
+SELECT site, date, start_hour, count(*) OVER w AS n_hours,
+    avg(value) OVER w AS mean_value, max(value) OVER w AS max_value
 FROM particles WINDOW w AS (PARTITION BY site ORDER BY hour RANGE BETWEEN 23 PRECEDING AND CURRENT ROW)"""
 
 SMOKE_EPISODES = f"""
@@ -69,13 +71,15 @@ GROUP BY ALL"""
 FIRE_DAY_CONTRAST = f"""
 WITH {INCIDENT_RANGES}, {HOURLY_VALUES}
 SELECT measure, site, fire_day, count(*) AS n_hours, avg(value) AS mean_value, median(value) AS median_value
-FROM (SELECT *, EXISTS (SELECT * FROM ranges r WHERE r.site = h.site AND date BETWEEN start_date AND end_date) AS fire_day
+FROM (SELECT *,
+          EXISTS (SELECT * FROM ranges r WHERE r.site = h.site AND date BETWEEN start_date AND end_date) AS fire_day
       FROM hourly h)
 GROUP BY ALL"""
 
 FIRE_LINKED_SITE_GROUPS = """
 WITH RECURSIVE links AS (
-    SELECT DISTINCT a.site, b.site AS other FROM incidents a JOIN incidents b USING (incident_id) WHERE a.site <> b.site),
+    SELECT DISTINCT a.site, b.site AS other
+    FROM incidents a JOIN incidents b USING (incident_id) WHERE a.site <> b.site),
 reached(site, origin) AS (
     SELECT site, site FROM incidents WHERE site IS NOT NULL
     UNION

@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sitecast.functions.values import nan_to_null
 from sitecast.jobs import consolidate, upserts
-from sitecast.operators import export_audits
+from sitecast.operators import combining, export_audits
 from sitecast.operators.cleaning import clean_files, summarise_cleaning
-from sitecast.operators.combining import COMBINED_COLUMNS, summarise_combining
 from sitecast.operators.parsing import READING_COLUMNS, open_exports
 from sitecast.operators.sites import attach_site_names, audit_lookup
 from sitecast.sources.scratch import work_folder
@@ -53,12 +52,20 @@ def combine_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Combine each folder's exports by column name, with file-name dates and the lookup's site names."""
     files, sites = load_files(spark, data_dir), load_table(spark, data_dir, "sites")
     combined = consolidate.write_combined_exports(spark, files, sites, f"{work_folder(spark, 'combine')}/csv")
-    return combined.select(*COMBINED_COLUMNS)
+    return combined.select(*combining.COMBINED_COLUMNS)
+
+
+def preview_combined(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first five combined rows by file and line, for a quick look."""
+    exports, sites = open_exports(load_files(spark, data_dir)), load_table(spark, data_dir, "sites")
+    combined = combining.combine_exports(exports, sites).select(*combining.COMBINED_COLUMNS)
+    return combined.orderBy("path", "line_no", "name_y").limit(5)
 
 
 def combine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each folder, the files and rows that combining yields, before and after site names are attached."""
-    return summarise_combining(open_exports(load_files(spark, data_dir)), load_table(spark, data_dir, "sites"))
+    exports, sites = open_exports(load_files(spark, data_dir)), load_table(spark, data_dir, "sites")
+    return combining.summarise_combining(exports, sites)
 
 
 def filename_date_ranges(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -32,7 +32,8 @@ FROM line_counts c"""
 CLEAN_SUMMARY = f"""
 WITH {CLEANED_EXPORTS}
 SELECT folder, count(*) AS total, count(*) FILTER (n_original <> n_cleaned) AS modified,
-    count(*) FILTER (n_original IS NOT DISTINCT FROM n_cleaned) AS unchanged, count(*) FILTER (text IS NULL) AS unreadable,
+    count(*) FILTER (n_original IS NOT DISTINCT FROM n_cleaned) AS unchanged,
+    count(*) FILTER (text IS NULL) AS unreadable,
     coalesce(sum(n_original - n_cleaned), 0)::BIGINT AS lines_removed
 FROM line_counts GROUP BY folder"""
 
@@ -42,7 +43,8 @@ QUARANTINE_EXPORT_RECORDS = f"""
 WITH {EXPORT_RECORDS}
 SELECT path, line_no,
     CASE WHEN site IS NULL THEN 'bad_site' WHEN date IS NULL THEN 'bad_date'
-         WHEN (start_hour BETWEEN 0 AND 23) IS NOT TRUE THEN 'bad_hour' WHEN value IS NULL THEN 'bad_value' END AS reason,
+         WHEN (start_hour BETWEEN 0 AND 23) IS NOT TRUE THEN 'bad_hour'
+         WHEN value IS NULL THEN 'bad_value' END AS reason,
     line
 FROM records WHERE reason IS NOT NULL"""
 
@@ -57,6 +59,8 @@ file_days AS (
 SELECT path, line_no, r.site, date, start_hour, value, r.name AS name_x, start_date, end_date, s.name AS name_y
 FROM records r LEFT JOIN file_days USING (path) LEFT JOIN sites s ON r.site IS NOT DISTINCT FROM s.site"""
 
+PREVIEW_COMBINED = f"SELECT * FROM ({COMBINE_EXPORTS}) ORDER BY path, line_no, name_y NULLS FIRST LIMIT 5"
+
 COMBINE_SUMMARY = f"""
 WITH {EXPORT_RECORDS}
 SELECT folder, count(header) AS n_files, count(*) - count(header) AS n_skipped,
@@ -97,7 +101,8 @@ GROUP BY path, position, column_name"""
 
 DOWNLOAD_COMPLETENESS = f"""
 WITH {EXPORT_RECORDS}, {_NAMED_FILES}
-SELECT *, CASE WHEN found_hours = 0 THEN 'empty' WHEN found_hours = expected_hours THEN 'complete' ELSE 'partial' END AS state
+SELECT *,
+    CASE WHEN found_hours = 0 THEN 'empty' WHEN found_hours = expected_hours THEN 'complete' ELSE 'partial' END AS state
 FROM (SELECT path, site, (end_date - start_date + 1) * 24 AS expected_hours,
           (SELECT count(DISTINCT (date, start_hour)) FROM records r
            WHERE r.path = n.path AND r.site = n.site AND date BETWEEN start_date AND end_date
@@ -122,7 +127,8 @@ SELECT site, count(*) AS n_rows, n_entries,
 FROM checked GROUP BY site, n_entries"""
 
 CSV_ROUND_TRIP = """
-SELECT row_id, measure, site, date, start_hour, CASE WHEN NOT isnan(value) THEN value END AS value, nullif(name, '') AS name
+SELECT row_id, measure, site, date, start_hour, CASE WHEN NOT isnan(value) THEN value END AS value,
+    nullif(name, '') AS name
 FROM observations"""
 
 UPSERT_READINGS = f"""
@@ -136,14 +142,18 @@ merged AS (
     SELECT *, CASE WHEN value IS NULL THEN 'inserted'
                    WHEN new_value <> value AND modified_at >= loaded_at THEN 'updated' ELSE 'kept' END AS action
     FROM hourly FULL JOIN incoming USING (measure, site, date, start_hour))
-SELECT measure, site, date, start_hour, CASE WHEN action = 'kept' THEN value ELSE new_value END AS value, action FROM merged"""
+SELECT measure, site, date, start_hour, CASE WHEN action = 'kept' THEN value ELSE new_value END AS value, action
+FROM merged"""
 
 UPSERT_SITE_LOOKUP = f"""
-WITH listed AS (SELECT site, min(nullif({stripped("name")}, '')) AS old_name, true AS is_listed FROM sites GROUP BY site),
+WITH listed AS (
+    SELECT site, min(nullif({stripped("name")}, '')) AS old_name, true AS is_listed FROM sites GROUP BY site),
 latest AS (
     SELECT site, {stripped("name")} AS new_name FROM observations WHERE new_name <> ''
     QUALIFY row_number() OVER (PARTITION BY site ORDER BY date DESC NULLS LAST, row_id DESC) = 1)
 SELECT site, old_name, coalesce(new_name, old_name) AS name,
-    CASE WHEN is_listed IS NULL THEN 'inserted' WHEN name IS DISTINCT FROM old_name THEN 'updated' ELSE 'kept' END AS action
-FROM (SELECT site FROM sites UNION SELECT site FROM observations) LEFT JOIN listed USING (site) LEFT JOIN latest USING (site)
+    CASE WHEN is_listed IS NULL THEN 'inserted' WHEN name IS DISTINCT FROM old_name THEN 'updated'
+        ELSE 'kept' END AS action
+FROM (SELECT site FROM sites UNION SELECT site FROM observations)
+LEFT JOIN listed USING (site) LEFT JOIN latest USING (site)
 WHERE site IS NOT NULL"""

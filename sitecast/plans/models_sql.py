@@ -8,7 +8,8 @@ guesses AS (
     SELECT lead_hours, steps[24 + lead_hours] AS actual,
         steps[24] AS "last", steps[lead_hours] AS yesterday, list_avg(steps[1:24]) AS mean
     FROM (SELECT steps, unnest(range(1, 25))::INT AS lead_hours FROM {unbroken_runs("particles", "value", 48)}))
-SELECT method, lead_hours, count(*) AS n_samples, avg(abs(actual - guess)) AS mae, sqrt(avg((actual - guess) ** 2)) AS rmse
+SELECT method, lead_hours, count(*) AS n_samples,
+    avg(abs(actual - guess)) AS mae, sqrt(avg((actual - guess) ** 2)) AS rmse
 FROM (UNPIVOT guesses ON "last", yesterday, mean INTO NAME method VALUE guess) GROUP BY ALL"""
 
 SMOOTHING_FORECAST_FIT = f"""

@@ -10,7 +10,7 @@ from sitecast.jobs import upserts
 from sitecast.jobs.dataset import build_dataset
 from sitecast.jobs.samples import write_samples, write_train_test
 from sitecast.operators import samples
-from sitecast.operators.fires import fires_of_samples
+from sitecast.operators.fires import fires_across_split, fires_of_samples
 from sitecast.operators.hourly import SITE_HOUR, hourly_series, measures_side_by_side, of_measure
 from sitecast.operators.ordering import order_readings
 from sitecast.operators.samples import DAY_AHEAD, TWO_HOURS_AHEAD, SampleShape
@@ -126,6 +126,13 @@ def split_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return summarise_split(counts, draw_test_sites(counts))
 
 
+def split_fire_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each test site of `split_train_test`, how many of its fires also reached a train site."""
+    counts = materialize(windows_per_site(spark, data_dir))
+    site_splits = counts.select("site", draw_test_sites(counts).split())
+    return fires_across_split(site_splits, load_table(spark, data_dir, "incidents"))
+
+
 def sample_test_sites(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which of the logger sites that have a sample are held out."""
     sites = materialize(samples.samples_per_site(load_table(spark, data_dir, "logger_hours"), DAY_AHEAD))

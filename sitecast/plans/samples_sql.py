@@ -65,7 +65,8 @@ SELECT site, count(*) AS n_rows, count(*) - 25 AS n_windows
 FROM {PARTICLE_ROWS} WHERE site IS NOT NULL GROUP BY site HAVING count(*) >= 26"""
 
 DATASET_SHAPE = f"""
-SELECT 'univariate' AS dataset, count(*) AS n_samples, 24 AS x_steps, 2 AS y_steps, 1 AS n_features FROM {_PARTICLE_SAMPLES}
+SELECT 'univariate' AS dataset, count(*) AS n_samples, 24 AS x_steps, 2 AS y_steps, 1 AS n_features
+FROM {_PARTICLE_SAMPLES}
 UNION ALL SELECT 'multivariate', count(*), 24, 24, 8 FROM ({MULTIVARIATE_SAMPLES})"""
 
 SAMPLE_SPAN_AUDIT = f"""
@@ -80,12 +81,14 @@ judged AS (
     FROM spans)
 SELECT site, count(*) AS n_samples, count(*) FILTER (list_bool_or(missing)) AS n_with_missing,
     count(*) FILTER (NOT timed) AS n_untimed, count(*) FILTER (timed AND list_max(steps) > 1) AS n_with_gap,
-    count(*) FILTER (timed AND list_min(steps) = 0) AS n_with_repeat, max(hours[26] - hours[1]) FILTER (timed) AS max_span_hours
+    count(*) FILTER (timed AND list_min(steps) = 0) AS n_with_repeat,
+    max(hours[26] - hours[1]) FILTER (timed) AS max_span_hours
 FROM judged GROUP BY site"""
 
 INCIDENT_SAMPLES = f"""
 WITH {INCIDENT_RANGES}
-SELECT s.site, window_start_idx, y_start_date, count(DISTINCT incident_id) AS n_incidents, min(incident_id) AS first_incident_id
+SELECT s.site, window_start_idx, y_start_date, count(DISTINCT incident_id) AS n_incidents,
+    min(incident_id) AS first_incident_id
 FROM {_PARTICLE_SAMPLES} s LEFT JOIN ranges r ON r.site = s.site AND y_start_date BETWEEN start_date AND end_date
 GROUP BY ALL"""
 

@@ -22,7 +22,8 @@ def step(*features: str) -> str:
 
 def compact_date(text: str) -> str:
     iso = f"{text}[1:4] || '-' || {text}[5:6] || '-' || {text}[7:8]"
-    return f"CASE WHEN regexp_full_match({text}, '[0-9]{{8}}') AND {text} NOT LIKE '0000%' THEN try_cast({iso} AS DATE) END"
+    is_shaped = f"regexp_full_match({text}, '[0-9]{{8}}') AND {text} NOT LIKE '0000%'"
+    return f"CASE WHEN {is_shaped} THEN try_cast({iso} AS DATE) END"
 
 
 def download_name(measure: str) -> str:
@@ -49,6 +50,10 @@ def _field(name: str) -> str:
     return f"fields[list_position(names, '{name}')]"
 
 
+def _trimmed(name: str) -> str:
+    return f"trim({_field(name)}, ' ' || chr(9)) AS {name}"
+
+
 INCIDENT_RANGES = f"""
 dated AS (
     SELECT *, {_incident_date("incident_dateonly_created")} AS start_date,
@@ -56,7 +61,8 @@ dated AS (
     FROM incidents),
 ranges AS (SELECT incident_id, site, start_date, end_date FROM dated WHERE site IS NOT NULL AND start_date <= end_date),
 pieces AS (
-    SELECT site, greatest(start_date, make_date(y, 1, 1)) AS start_date, least(end_date, make_date(y, 12, 31)) AS end_date
+    SELECT site, greatest(start_date, make_date(y, 1, 1)) AS start_date,
+        least(end_date, make_date(y, 12, 31)) AS end_date
     FROM (SELECT *, unnest(generate_series(year(start_date), year(end_date))) AS y FROM ranges))"""
 
 CLEANED_EXPORTS = f"""
@@ -78,13 +84,14 @@ line_counts AS (
 EXPORT_RECORDS = f"""{CLEANED_EXPORTS},
 table_lines AS (
     SELECT *, {_fields("line")} AS fields, row_number() OVER (PARTITION BY path ORDER BY line_no) AS n
-    FROM (SELECT path, line_no, CASE WHEN line_no = 1 AND starts_with(line, chr(65279)) THEN line[2:] ELSE line END AS line
+    FROM (SELECT path, line_no,
+              CASE WHEN line_no = 1 AND starts_with(line, chr(65279)) THEN line[2:] ELSE line END AS line
           FROM filled_lines)
     WHERE NOT regexp_full_match(line, '{WHITE_SPACE_CLASS}*')),
 headers AS (SELECT path, line AS header, fields AS names FROM table_lines WHERE n = 1),
 untyped AS (
     SELECT path, line_no, line, fields, {_field("name")} AS name, {_field("units")} AS units,
-        {", ".join(f"trim({_field(name)}, ' ' || chr(9)) AS {name}" for name in ("site", "date", "start_hour", "value"))}
+        {_trimmed("site")}, {_trimmed("date")}, {_trimmed("start_hour")}, {_trimmed("value")}
     FROM table_lines JOIN headers USING (path) WHERE n > 1),
 records AS (
     SELECT path, folder, file_name, modified_at, line_no, line, name, units,
@@ -110,7 +117,9 @@ logged AS (
 PARTICLE_ROWS = "(SELECT * FROM observations WHERE measure = 'PM25HR')"
 
 
-def row_samples(rows: str, features: tuple[str, ...], horizon: int, series: str = "site", order: str = ROW_ORDER) -> str:
+def row_samples(
+    rows: str, features: tuple[str, ...], horizon: int, series: str = "site", order: str = ROW_ORDER
+) -> str:
     """A subquery: all samples of 24 input rows and `horizon` target rows."""
     edges = {"x_start": 0, "x_end": 23, "y_start": 24, "y_end": 23 + horizon}
     times = ", ".join(

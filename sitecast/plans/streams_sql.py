@@ -17,7 +17,8 @@ SELECT file_name, site, start_date, end_date FROM downloads WHERE measure = 'PM2
 
 STREAM_INGEST_EXPORTS = f"""
 WITH {EXPORT_RECORDS}
-SELECT path, line_no, folder AS measure, site, date, start_hour, value FROM records WHERE {IS_TIMED} AND value IS NOT NULL"""
+SELECT path, line_no, folder AS measure, site, date, start_hour, value
+FROM records WHERE {IS_TIMED} AND value IS NOT NULL"""
 
 STREAM_LATEST_READINGS = f"WITH {HOURLY_VALUES} SELECT measure, site, date, start_hour, value, row_id FROM hourly"
 

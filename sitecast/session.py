@@ -11,6 +11,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Lets Spark drop its own checkpoints once nothing uses them, which matters for streams that run for months.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Readings compress to about three bytes a row, so even a small file is worth several tasks.
     "spark.sql.files.openCostInBytes": "128k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",

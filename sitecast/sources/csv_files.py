@@ -28,7 +28,7 @@ ROWS_PER_FILE = 250_000
 
 
 def read_csv(spark: SparkSession, paths: str | Sequence[str], schema: StructType | str | None = None) -> DataFrame:
-    """Read CSV files that share one header. A header that differs from `schema` fails; without one types are inferred."""
+    """Read CSV files that share one header. It must match `schema`; without a schema, types are inferred."""
     paths = [paths] if isinstance(paths, str) else list(paths)
     reader = spark.read.options(**_DIALECT, multiLine=True, enforceSchema=False, inferSchema=schema is None)
     return reader.csv(paths, schema=schema)

@@ -21,6 +21,7 @@ from sitecast.operators.joins import join_lookup
 from sitecast.sources.paths import SharedPath
 from sitecast.sources.scratch import materialize
 
+Schema = StructType | str
 Transform = Callable[[DataFrame], DataFrame]
 
 # This many batches that hold equally many changes are compacted into one, so a row is copied O(log n) times.
@@ -52,9 +53,7 @@ class StoredTable:
     micro-batches safe. With `cluster_by`, compaction sorts on that column so that filters on it skip files.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str, schema: StructType | str | None = None, cluster_by: str | None = None
-    ):
+    def __init__(self, spark: SparkSession, path: str, schema: Schema | None = None, cluster_by: str | None = None):
         self.spark, self.path, self.schema, self.cluster_by = spark, path, schema, cluster_by
         self.batches: list[Batch] = []
         self._labels: set[str] = set()
@@ -62,6 +61,11 @@ class StoredTable:
         for batch in sorted(committed, key=lambda batch: (batch.last, -batch.first)):
             self._record(batch)
 
+    @property
+    def n_changes(self) -> int:
+        """How many changes have been committed."""
+        return self.batches[-1].last + 1 if self.batches else 0
+
     def has(self, label: str) -> bool:
         """Whether a change with this label has been committed."""
         return label in self._labels
@@ -69,13 +73,13 @@ class StoredTable:
     def append(self, rows: DataFrame, label: str | None = None) -> None:
         """Add one change."""
         if label is None or not self.has(label):
-            self._commit(rows, self._next_number(), self._next_number(), label)
+            self._commit(rows, self.n_changes, self.n_changes, label)
             self._compact()
 
     def replace(self, rows: DataFrame, label: str | None = None) -> None:
         """Make `rows` the whole content. Until the commit, readers see the old content."""
         if label is None or not self.has(label):
-            self._commit(rows, 0, self._next_number(), label)
+            self._commit(rows, 0, self.n_changes, label)
 
     def read(self, restrict: Transform | None = None) -> DataFrame:
         """The current content. `restrict` narrows it to some keys before changes are resolved."""
@@ -101,9 +105,6 @@ class StoredTable:
         reader = self.spark.read.schema(self.schema) if self.schema else self.spark.read
         return reader.parquet(*(f"{self.path}/{batch.folder}" for batch in batches))
 
-    def _next_number(self) -> int:
-        return self.batches[-1].last + 1 if self.batches else 0
-
     def _commit(self, rows: DataFrame, first: int, last: int, label: str | None = None) -> None:
         if label is not None and not re.fullmatch(r"[\w-]+", label):
             raise ValueError(f"A label consists of letters, digits, '_' and '-', unlike {label!r}")
@@ -128,7 +129,7 @@ class StoredTable:
 class KeyedTable(StoredTable):
     """A table in which appended rows replace all stored rows with the same key: an upsert that writes only changes."""
 
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str], schema: StructType | str | None = None):
+    def __init__(self, spark: SparkSession, path: str, key: Sequence[str], schema: Schema | None = None):
         super().__init__(spark, path, schema)
         self.key = list(key)
 
@@ -147,7 +148,7 @@ class AggregateTable(StoredTable):
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, combine: Transform, schema: str, cluster_by: str | None = None
+        self, spark: SparkSession, path: str, combine: Transform, schema: Schema, cluster_by: str | None = None
     ):
         super().__init__(spark, path, schema, cluster_by)
         self.combine = combine

@@ -28,6 +28,9 @@ SCHEMAS = {
     ),
 }
 
+# A stream works off a backlog in micro-batches of this much input, so that a stop loses little.
+BYTES_PER_BATCH = 64 << 30
+
 
 def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read `<data_dir>/<name>.parquet`, a file or a folder, with its declared schema."""
@@ -57,10 +60,9 @@ def spread_files(files: DataFrame) -> DataFrame:
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """Read a table as a stream of the Parquet files that arrive in it, however old their time stamps are."""
     reader = spark.readStream.schema(SCHEMAS[name]).option("maxFileAge", "36500d")
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": BYTES_PER_BATCH}
     # Written as a glob, the path may name a single file as well as a folder.
-    return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
+    return reader.options(**limit).parquet(f"{data_dir}/{{{name}.parquet}}")
 
 
 def write_table(table: DataFrame, path: str) -> DataFrame:

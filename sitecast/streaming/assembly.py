@@ -19,7 +19,7 @@ from sitecast.operators.hourly import SITE_HOUR, timed, usable
 from sitecast.operators.samples import TWO_HOURS_AHEAD, SampleShape, build_unbroken_samples
 from sitecast.sources.stored import AggregateTable, KeyedTable
 from sitecast.streaming.monitors import latest_readings
-from sitecast.streaming.runner import on_site_days, start_stream
+from sitecast.streaming.runner import read_touched_days, start_stream
 
 LIVE_FEATURES = ("pm25", "temperature", "wind_speed")
 
@@ -32,7 +32,9 @@ def smoke_wind_pairs(spark: SparkSession, output: str) -> KeyedTable:
     return KeyedTable(spark, f"{output}/pairs", SITE_HOUR, schema)
 
 
-def pair_smoke_with_wind(particles: DataFrame, wind: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
+def pair_smoke_with_wind(
+    particles: DataFrame, wind: DataFrame, output: str, every: str | None = None
+) -> StreamingQuery:
     """Keep the latest value of both feeds for every site and hour that both have, whichever arrives first."""
     readings, pairs = latest_readings(wind.sparkSession, output), smoke_wind_pairs(wind.sparkSession, output)
     feeds = particles.withColumn("measure", F.lit(PARTICLES)).unionByName(wind.withColumn("measure", F.lit(WIND)))
@@ -43,7 +45,7 @@ def pair_smoke_with_wind(particles: DataFrame, wind: DataFrame, output: str, eve
 
     def store(batch: DataFrame, label: str) -> None:
         readings.add(batch, label)
-        pairs.append(readings.read(on_site_days(batch)).groupBy(*SITE_HOUR).agg(*sides).dropna(), label)
+        pairs.append(read_touched_days(readings, batch).groupBy(*SITE_HOUR).agg(*sides).dropna(), label)
 
     return start_stream(usable(feeds), output, store, every)
 
@@ -67,8 +69,8 @@ def emit_samples(
     def last_logged(rows: DataFrame) -> DataFrame:
         return rows.groupBy(*SITE_HOUR).agg(*(F.max_by(name, "row_id").alias(name) for name in ("row_id", *features)))
 
-    schema = ", ".join(["site bigint, date date, start_hour int, row_id bigint", *(f"{name} double" for name in features)])
-    hours = AggregateTable(spark, f"{output}/hours", last_logged, schema, cluster_by="date")
+    arriving = timed(logger_hours).select(*SITE_HOUR, "row_id", *features)
+    hours = AggregateTable(spark, f"{output}/hours", last_logged, arriving.schema, cluster_by="date")
     samples = live_samples(spark, output)
     reach = math.ceil((shape.span - 1) / HOURS_PER_DAY)
 
@@ -76,7 +78,7 @@ def emit_samples(
         hours.add(batch, label)
         touched = batch.select("site", "date").distinct()
         nearby = touched.withColumn("date", F.expr(f"explode(sequence(date - {reach}, date + {reach}))"))
-        current = hours.read(on_site_days(nearby)).withColumn("hour", clock_hour())
+        current = read_touched_days(hours, nearby).withColumn("hour", clock_hour())
         samples.append(build_unbroken_samples(current, features, shape).select(*_SAMPLE_KEY, "x", "y"), label)
 
-    return start_stream(timed(logger_hours).select(*SITE_HOUR, "row_id", *features), output, store, every)
+    return start_stream(arriving, output, store, every)

@@ -5,6 +5,8 @@ Each figure is an aggregate that does not depend on arrival order, so a micro-ba
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -19,11 +21,22 @@ from sitecast.streaming.runner import start_stream
 
 LATE_AFTER_HOURS = 720
 
+_READING_SCHEMA = (
+    "measure string, site bigint, date date, start_hour int, value double, row_id bigint, loaded_at timestamp_ntz"
+)
+_DAY_SCHEMA = (
+    "site bigint, date date, measure string, n_rows bigint, hours int, n_hours bigint, peak_value double, peak_hour int"
+)
+_ALERT_SCHEMA = "incident_id bigint, site bigint, date date, first_hour int, peak_value double"
+_STATUS_SCHEMA = (
+    "measure string, site bigint, n_rows bigint, last_date date, last_hour int, last_loaded_at timestamp_ntz, "
+    "n_late bigint"
+)
+
 
 def latest_readings(spark: SparkSession, output: str) -> AggregateTable:
     """The table of `track_latest_readings`: the current version of each measure, site and hour."""
-    schema = "measure string, site bigint, date date, start_hour int, value double, row_id bigint, loaded_at timestamp_ntz"
-    return AggregateTable(spark, f"{output}/readings", latest_versions, schema, cluster_by="date")
+    return AggregateTable(spark, f"{output}/readings", latest_versions, _READING_SCHEMA, cluster_by="date")
 
 
 def track_latest_readings(observations: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
@@ -44,8 +57,7 @@ def daily_peaks(spark: SparkSession, output: str) -> AggregateTable:
             earliest_peak("peak_value", "peak_hour").alias("peak_hour"),
         )
 
-    schema = "site bigint, date date, measure string, n_rows bigint, hours int, n_hours bigint, peak_value double, peak_hour int"
-    return AggregateTable(spark, f"{output}/days", combine, schema, cluster_by="date")
+    return AggregateTable(spark, f"{output}/days", combine, _DAY_SCHEMA, cluster_by="date")
 
 
 def track_daily_peaks(observations: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
@@ -58,12 +70,16 @@ def track_daily_peaks(observations: DataFrame, output: str, every: str | None =
 
 def incident_alerts(spark: SparkSession, output: str) -> AggregateTable:
     """The table of `raise_incident_alerts`."""
-    schema = "incident_id bigint, site bigint, date date, first_hour int, peak_value double"
-    return AggregateTable(spark, f"{output}/alerts", lambda alerts: _smoky_days(alerts, "incident_id"), schema, "date")
+    combine = partial(_smoky_days, keys=["incident_id", "site", "date"])
+    return AggregateTable(spark, f"{output}/alerts", combine, _ALERT_SCHEMA, cluster_by="date")
 
 
 def raise_incident_alerts(
-    observations: DataFrame, incidents: DataFrame, output: str, threshold: float = SMOKE_THRESHOLD, every: str | None = None
+    observations: DataFrame,
+    incidents: DataFrame,
+    output: str,
+    threshold: float = SMOKE_THRESHOLD,
+    every: str | None = None,
 ) -> StreamingQuery:
     """Keep one alert per fire, site and day on which a particle reading was smoky. `incidents` is static."""
     alerts = incident_alerts(observations.sparkSession, output)
@@ -75,18 +91,14 @@ def raise_incident_alerts(
     )
 
     def store(batch: DataFrame, label: str) -> None:
-        alerts.add(join_days_to_ranges(_smoky_days(batch), fires), label)
+        alerts.add(join_days_to_ranges(_smoky_days(batch, ["site", "date"]), fires), label)
 
     return start_stream(smoky, output, store, every)
 
 
 def feed_status(spark: SparkSession, output: str) -> KeyedTable:
     """The table of `track_feed_freshness`."""
-    schema = (
-        "measure string, site bigint, n_rows bigint, last_date date, last_hour int, last_loaded_at timestamp_ntz, "
-        "n_late bigint"
-    )
-    return KeyedTable(spark, f"{output}/status", ["measure", "site"], schema)
+    return KeyedTable(spark, f"{output}/status", ["measure", "site"], _STATUS_SCHEMA)
 
 
 def track_feed_freshness(
@@ -97,6 +109,7 @@ def track_feed_freshness(
     The state is one row per measure and site, whatever the length of the archive, so Spark's state store holds it.
     """
     due = f"timestampadd(HOUR, start_hour + {late_after_hours}, CAST(date AS timestamp_ntz))"
+    newest = date_and_hour(F.col("newest"), "last_date", "last_hour")
     status = (
         timed(observations)
         .groupBy("measure", "site")
@@ -106,11 +119,11 @@ def track_feed_freshness(
             F.max("loaded_at").alias("last_loaded_at"),
             F.expr(f"count_if(loaded_at > {due}) AS n_late"),
         )
-        .select("measure", "site", "n_rows", *date_and_hour(F.col("newest"), "last_date", "last_hour"), "last_loaded_at", "n_late")
+        .select("measure", "site", "n_rows", *newest, "last_loaded_at", "n_late")
     )
     return start_stream(status, output, feed_status(observations.sparkSession, output).append, every, mode="update")
 
 
-def _smoky_days(rows: DataFrame, *keys: str) -> DataFrame:
+def _smoky_days(rows: DataFrame, keys: list[str]) -> DataFrame:
     figures = F.min("first_hour").alias("first_hour"), F.max("peak_value").alias("peak_value")
-    return rows.groupBy(*keys, "site", "date").agg(*figures)
+    return rows.groupBy(*keys).agg(*figures)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import random
 from datetime import date, datetime, timedelta
+from itertools import cycle
 from pathlib import Path
 
 import pyarrow as pa
@@ -39,7 +40,7 @@ _SERIES = {
     6: (datetime(2020, 2, 28), 1),
 }
 _NAMES = [
-    *(None, "", " ", "Alpha", "ALPHA", " Alpha\t", "\xa0Beta　", "Beta, East", 'The "Old" Mill', '"', '""'),
+    *(None, "", " ", "Alpha", "ALPHA", " Alpha\t", "\xa0Beta\u3000", "Beta, East", 'The "Old" Mill', '"', '""'),
     *("Lot 4\\B", "ends in \\", "two\nlines", "two\r\nlines", "bare\rreturn", "#3", "Grünhof 🔥", "null", "NaN"),
 ]
 _ODD_VALUES = [None, math.nan, math.inf, -math.inf]
@@ -100,8 +101,8 @@ def _incidents() -> list[tuple]:
         (6, "12/31/99", "1/1/00", 12),
         (7, "2/28/00", "2/29/00", 13),
     ]
-    bad = ["2/30/22", "1/5/2022", " 1/5/22", "1/5/22\n", "13/1/22", "0/1/22", "٣/٥/٢٢", "2/29/69", "1/5/2", " ", "", None]
-    ranges += [(20 + index, text, "3/1/22", 1) for index, text in enumerate(bad)]
+    bad = ["2/30/22", "1/5/2022", " 1/5/22", "1/5/22\n", "13/1/22", "0/1/22", "٣/٥/٢٢", "2/29/69", "1/5/2", " "]
+    ranges += [(20 + index, text, "3/1/22", 1) for index, text in enumerate([*bad, "", None])]
     ranges += [(40, "3/1/22", "soon", None), (41, "3/1/22", None, 14)]
     unplaced = ["alpha", "\xa0ALPHA\t", "twin", "éclair", "Eclair", "", " ", None, "Trailer", "beta,  east", "alpha"]
     return [(fire, "Fire", start, end, site, None, 1.0, 'a "note"\nmore') for fire, start, end, site in ranges] + [
@@ -110,14 +111,19 @@ def _incidents() -> list[tuple]:
 
 
 def _raw_files() -> list[tuple]:
+    values = ["12.", ".5", "1.5e1", "+3", " 4\t", "1e999", "NaN", "n/a", "<2", "1d", "0x1p3", "Infinity", "1_0"]
+    values += ["\xa04", "-0", "1e", ".", '"7"']
+    sites = ["2.0", " 2 ", "2.00", "+2", "-3", "002", "9" * 19, "2e0", "\uff12", '""']
+    days = ["2021-2-3", "2021-02-30", "12/30/2021", " 2021-12-30 ", "0000-01-01", "1000-01-01"]
+    hours = ["24", "-1", "7:00", "7.0", "2147483648", "5,surplus,a,b,c,d,e,f"]
+    names = ['"a,b"', '"say ""hi"""', '""', " pad\xa0", "back\\", '","', " ", "x\u2028y"]
     dirty = [
         'value,"site",name,date,start_hour,units,value,,Value,a.b',
-        *(f"{value},2,n,2021-12-30,1,001" for value in ("12.", ".5", "1.5e1", "+3", " 4\t", "1e999", "NaN", "n/a", "<2")),
-        *(f"{value},2,n,2021-12-30,2" for value in ("1d", "0x1p3", "Infinity", "1_0", "\xa04", "-0", "1e", ".", '"7"')),
-        *(f"1,{site},n,2021-12-30,3" for site in ("2.0", " 2 ", "2.00", "+2", "-3", "002", "9" * 19, "2e0", "２", '""')),
-        *(f"1,2,n,{day},4" for day in ("2021-2-3", "2021-02-30", "12/30/2021", " 2021-12-30 ", "0000-01-01", "1000-01-01")),
-        *(f"1,2,n,2021-12-30,{hour}" for hour in ("24", "-1", "7:00", "7.0", "2147483648", "5,surplus,a,b,c,d,e,f")),
-        *(f"1,2,{name},2021-12-30,6" for name in ('"a,b"', '"say ""hi"""', '""', " pad\xa0", "back\\", '","', " ", "x y")),
+        *(f"{value},2,n,2021-12-30,1,001" for value in values),
+        *(f"1,{site},n,2021-12-30,3" for site in sites),
+        *(f"1,2,n,{day},4" for day in days),
+        *(f"1,2,n,2021-12-30,{hour}" for hour in hours),
+        *(f"1,2,{name},2021-12-30,6" for name in names),
         *("", " \t\xa0", ",,,,", "only"),
     ]
     texts = {
@@ -125,8 +131,8 @@ def _raw_files() -> list[tuple]:
         "PM25HR/PM25HR_2_20211230_to_20211231.csv": export(2, datetime(2021, 12, 30), 48).replace("\n", "\r\n"),
         "PM25HR/PM25HR_2_20211230_to_20211231 (1).csv": export(2, datetime(2021, 12, 30), 40, 1).replace("\n", "\r"),
         "PM25HR/basin_20211230_to_20211231.csv": "\n".join(dirty),
-        "PM25HR/basin_20211230_thru_20210231.csv": "﻿" + export(5, datetime(2020, 2, 28), 3),
-        "PM25HR/_a_b_c.csv": "﻿\n\n site ,site\n1,2\n﻿\n",
+        "PM25HR/basin_20211230_thru_20210231.csv": "\ufeff" + export(5, datetime(2020, 2, 28), 3),
+        "PM25HR/_a_b_c.csv": "\ufeff\n\n site ,site\n1,2\n\ufeff\n",
         "PM25HR/PM25HR_5_20200229_to_20200229.CSV": export(5, datetime(2020, 2, 29), 3),
         "TEMP/PM25HR_2_20220101_to_20220102.csv": "site,value\n",
         "TEMP/TEMP_007_20220102_to_20220101.csv": "site\n7,see Quality Flag Definitions\n8\n",
@@ -142,14 +148,15 @@ def _raw_files() -> list[tuple]:
     contents = {path: text.encode() for path, text in texts.items()}
     contents["DEWPNT/DEWPNT_1_20220101_to_20220101.csv"] = b"site,name\n1,Gr\xfcn\n"
     contents["TEMP/surrogate.csv"] = b"site\n1\n" + LEGEND.encode() + b"\xed\xa0\x80"
-    saved = [datetime(2022, 1, 1), datetime(2030, 1, 1), datetime(2030, 1, 1), datetime(2000, 1, 1)]
-    return [(path, *path.split("/"), content, saved[index % 4]) for index, (path, content) in enumerate(contents.items())]
+    saved_at = cycle(datetime(year, 1, 1) for year in (2022, 2030, 2030, 2000))
+    return [(path, *path.split("/"), content, next(saved_at)) for path, content in contents.items()]
 
 
 def _portal_responses() -> list[tuple]:
     busy, broken, slow = (503, 10, b"busy"), (None, 10, None), (200, 300_001, b"late")
+    just_in_time = (200, 300_000, export(2, datetime(2022, 1, 1), 48).encode())
     scripts = {
-        (2, date(2022, 1, 1), date(2022, 1, 2)): [busy, broken, (200, 300_000, export(2, datetime(2022, 1, 1), 48).encode())],
+        (2, date(2022, 1, 1), date(2022, 1, 2)): [busy, broken, just_in_time],
         (2, date(2021, 12, 30), date(2021, 12, 31)): [(200, 5, b"again")],
         (-3, date(1970, 1, 1), date(1970, 1, 2)): [(200, 5, export(-3, datetime(1970, 1, 1), 30).encode()), busy],
         (-3, date(1969, 12, 31), date(1969, 12, 31)): [(302, 5, None)],
@@ -175,7 +182,8 @@ def _series_times(dice: random.Random) -> list[tuple]:
             copies = 0 if hour in (30, 33, 34) else dice.choice([1] * 8 + [2, 4]) if n_hours > 26 else 1
             times += [(site, time.date(), time.hour)] * copies
     day = date(2021, 12, 30)
-    return [*times, *((2, day, hour) for hour in (-1, 24, 99, None)), (1, None, 3), (1, None, None), *[(None, day, 1)] * 60]
+    times += [(2, day, hour) for hour in (-1, 24, 99, None)]
+    return times + [(1, None, 3), (1, None, None)] + [(None, day, 1)] * 60
 
 
 def _row_ids(dice: random.Random, count: int) -> list[int]:
@@ -194,8 +202,10 @@ def _observations(dice: random.Random) -> list[tuple]:
             if (site, day, hour) in seen and dice.random() < 0.4 or dice.random() < 0.004:
                 value = dice.choice(_ODD_VALUES)
             seen.add((site, day, hour))
-            loaded_at = loads[0] if site == -3 or site == 1 and day and day <= _BLOCK_BORDER.date() else dice.choice(loads)
-            rows.append((measure, site, day, hour, value, dice.choice(_NAMES), dice.choice([0, 0, 0, 1, 2, None]), loaded_at))
+            is_settled = site == -3 or (site == 1 and day and day <= _BLOCK_BORDER.date())
+            loaded_at = loads[0] if is_settled else dice.choice(loads)
+            name, quality = dice.choice(_NAMES), dice.choice([0, 0, 0, 1, 2, None])
+            rows.append((measure, site, day, hour, value, name, quality, loaded_at))
     dice.shuffle(rows)
     return [(row_id, *row) for row_id, row in zip(_row_ids(dice, len(rows)), rows)]
 

@@ -91,7 +91,8 @@ def test_rejected_incidents_keep_their_text(spark, incidents, tmp_path):
 )
 def test_retries_wait_longer_each_time(turn, status, attempts, waits):
     transport = site_2_answers_at(turn)
-    result = fetch_one({"measure": "TEMP", "file_name": "f", "site": 2, "earlier_attempts": 0}, transport, FetchPolicy())
+    request = {"measure": "TEMP", "file_name": "f", "site": 2, "earlier_attempts": 0}
+    result = fetch_one(request, transport, FetchPolicy())
     assert (result["status"], result["attempts"], transport.waits) == (status, attempts, waits)
     assert result["error"] == ("OSError: busy" if status == "failed" else None)
 

@@ -31,7 +31,7 @@ CLEANING_CASES = [
     ("h\r\n1\r\n", 2, 2, None),
     ("", 0, 0, None),
     ("\n\n", 2, 0, ""),
-    ("﻿\n\n", 2, 1, "﻿\n"),
+    ("\ufeff\n\n", 2, 1, "\ufeff\n"),
     ("h\n<M>\n1\n<M>", 4, 1, "h\n"),
 ]
 
@@ -112,7 +112,8 @@ def test_combining_aligns_by_name_and_keeps_further_columns(spark, folder, tmp_p
 def test_rare_columns_beyond_the_limit_are_kept_as_json(spark, folder, tmp_path):
     exports, sites = open_exports(read_folder(spark, str(folder))), read_sites_csv(spark, str(tmp_path / "sites.csv"))
     combined = combine_exports(exports, sites, further_columns(exports, limit=1))
-    assert rows_of(combined, "Value_2", "other_fields")[-2:] == [(None, None), (" 001", r'[{"name":"flag","text":"q,\"r\""}]')]
+    flag = r'[{"name":"flag","text":"q,\"r\""}]'
+    assert rows_of(combined, "Value_2", "other_fields")[-2:] == [(None, None), (" 001", flag)]
 
 
 def test_dates_can_be_taken_from_download_names_too(spark, folder, tmp_path):
@@ -154,7 +155,8 @@ def test_archive_csv_has_a_folder_per_measure_and_checks_headers(spark, odd_dir,
 
 
 def test_csv_types_are_inferred_without_a_schema(spark, folder):
-    assert read_csv(spark, str(folder / "TEMP_2_20220101_to_20220114.csv")).dtypes == [("value", "int"), ("site", "int")]
+    table = read_csv(spark, str(folder / "TEMP_2_20220101_to_20220114.csv"))
+    assert table.dtypes == [("value", "int"), ("site", "int")]
 
 
 def test_command_line_from_folder_to_samples(spark, folder, tmp_path, capsys):

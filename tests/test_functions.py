@@ -29,7 +29,7 @@ def test_white_space_is_the_unicode_set():
 
 
 def test_strip_space(spark):
-    cases = {"\xa0 a b\t\n": "a b", "　": "", "": "", None: None, "﻿a": "﻿a", "​a": "​a"}
+    cases = {"\xa0 a b\t\n": "a b", "\u3000": "", "": "", None: None, "\ufeffa": "\ufeffa", "\u200ba": "\u200ba"}
     assert_maps(spark, text.strip_space, cases)
 
 
@@ -75,11 +75,8 @@ def test_form_encoding_matches_the_standard_library(spark):
 def test_request_url_and_file_name(spark):
     measure = F.struct(*(F.lit(code).alias(name) for name, code in resolve_measure("HUMIDITY")._asdict().items()))
     request = F.lit(2016), F.lit(date(2021, 8, 14)), F.lit(date(2021, 10, 25))
-    url, name = (
-        spark.range(1)
-        .select(portal.request_url(measure, *request, "https://host/a%20b"), file_names.download_name(measure.measure, *request))
-        .first()
-    )
+    address = portal.request_url(measure, *request, "https://host/a%20b")
+    url, name = spark.range(1).select(address, file_names.download_name(measure.measure, *request)).first()
     assert name == "HUMIDITY_2016_20210814_to_20211025.csv"
     assert url.startswith("https://host/a%20b?filefmt=csv&")
     assert len(parse_qsl(url.split("?")[1], keep_blank_values=True)) == 27

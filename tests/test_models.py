@@ -8,7 +8,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from sitecast.models.analogs import find_analogs
+from sitecast.models import analogs
 from sitecast.models.forecasts import train_day_ahead
 from sitecast.models.gru import GruForecaster
 from sitecast.models.robust import fit_huber
@@ -70,8 +70,20 @@ def test_pooled_autoregression(spark, data_dir):
     assert set(model["n_samples"]) == {len(windows)}
 
 
+def test_latest_forecasts(spark, data_dir):
+    (_, samples), (runs, days) = particle_windows(data_dir, 26), particle_windows(data_dir, 24)
+    latest = runs.groupby("site").tail(1)
+    forecasts = models.latest_forecasts(spark, data_dir).orderBy("site").toPandas()
+    for lead in (1, 2):
+        fit, rows = ridge(samples[:, :24], samples[:, 23 + lead]), forecasts[forecasts["lead_hours"] == lead]
+        np.testing.assert_allclose(rows["forecast"], fit[0] + days[latest.index] @ fit[1:], atol=1e-7)
+        np.testing.assert_array_equal(rows["start_hour"], (latest["last_hour"] + lead) % 24)
+
+
 def test_per_site_autoregression(spark, data_dir):
-    earlier = " ".join(f"JOIN particles p{lag} ON p{lag}.site = p.site AND p{lag}.hour = p.hour - {lag}" for lag in (1, 2, 24))
+    earlier = " ".join(
+        f"JOIN particles p{lag} ON p{lag}.site = p.site AND p{lag}.hour = p.hour - {lag}" for lag in (1, 2, 24)
+    )
     sql = f"WITH {HOURLY_VALUES} SELECT p.site, p1.value, p2.value, p24.value, p.value FROM particles p {earlier}"
     expected = {}
     for site, cases in connect(data_dir).sql(sql).df().groupby("site"):
@@ -79,8 +91,8 @@ def test_per_site_autoregression(spark, data_dir):
         fit = ridge(inputs, targets)
         if len(cases) >= 100:
             expected[site] = [len(cases), *fit, np.sqrt(np.mean((targets - fit[0] - inputs @ fit[1:]) ** 2))]
-    fitted = {row.site: pytest.approx(list(row[1:]), abs=1e-8) for row in models.per_site_autoregression(spark, data_dir).collect()}
-    assert expected and fitted == expected
+    fitted = models.per_site_autoregression(spark, data_dir).collect()
+    assert expected and {row.site: pytest.approx(list(row[1:]), abs=1e-8) for row in fitted} == expected
 
 
 def test_window_size_backtest(spark, data_dir):
@@ -118,7 +130,8 @@ def test_day_ahead_forecast(spark, learning, tmp_path):
     rows = result.toArrow().to_pandas()
     assert np.isfinite(np.stack(rows["forecast"])).all()
     test = held_out(rows)
-    naive = np.abs(np.stack(test["actual"]) - np.nan_to_num(test[["last_input"]].to_numpy(), np.nan, np.nan, np.nan, np.nan))
+    last_input = test[["last_input"]].to_numpy()
+    naive = np.abs(np.stack(test["actual"]) - np.where(np.isfinite(last_input), last_input, np.nan))
     errors = np.where(np.isfinite(naive), np.abs(np.stack(test["actual"]) - np.stack(test["forecast"])), np.nan)
     report = spark.read.parquet(str(tmp_path / "test_errors")).orderBy("step").toPandas()
     np.testing.assert_allclose(report["mae"], np.nanmean(errors, axis=0))
@@ -127,7 +140,8 @@ def test_day_ahead_forecast(spark, learning, tmp_path):
 
 def test_forecast_intervals(spark, learning):
     data_dir, learnable = learning
-    rows = models.forecast_intervals(spark, data_dir).toArrow().to_pandas().sort_values(["site", "x_start_date", "x_start_hour"])
+    result = models.forecast_intervals(spark, data_dir)
+    rows = result.toArrow().to_pandas().sort_values(["site", "x_start_date", "x_start_hour"])
     np.testing.assert_array_equal(rows["actual"], particle_windows(data_dir, 26)[1][:, 25])
     widths, test = rows["upper_bound"] - rows["lower_bound"], held_out(rows)
     assert np.isfinite(widths).all() and widths.ge(0).all()
@@ -173,7 +187,8 @@ def test_daily_shape_clusters(spark, learning):
     centres = pd.DataFrame(shapes).groupby(rows["cluster"]).mean()
     distances = np.linalg.norm(shapes[:, None] - centres.to_numpy(), axis=2)
     assert set(centres.index) <= {0, 1, 2, 3}
-    np.testing.assert_allclose(rows["distance"], np.linalg.norm(shapes - centres.loc[rows["cluster"]], axis=1), atol=1e-9)
+    to_own_centre = np.linalg.norm(shapes - centres.loc[rows["cluster"]], axis=1)
+    np.testing.assert_allclose(rows["distance"], to_own_centre, atol=1e-9)
     if learnable:
         assert np.isclose(rows["distance"], distances.min(axis=1)).mean() > 0.99
         assert (rows["distance"] ** 2).sum() < 0.6 * ((shapes - shapes.mean(axis=0)) ** 2).sum()
@@ -182,23 +197,26 @@ def test_daily_shape_clusters(spark, learning):
 def test_analog_windows(spark, learning):
     data_dir, _ = learning
     (runs, windows), (offers, candidates) = particle_windows(data_dir, 24), particle_windows(data_dir, 25)
-    offer_at = {(site, day.date(), hour): at for at, (site, day, hour) in enumerate(offers.iloc[:, :3].itertuples(False))}
+    offer_at = {(offer.site, offer.date.date(), offer.start_hour): offer.Index for offer in offers.itertuples()}
     found = models.analog_windows(spark, data_dir).orderBy("site", "rank").toPandas()
     assert set(found["site"]) == set(runs["site"])
     ratios = []
     for site, matches in found.groupby("site"):
         distances = np.linalg.norm(candidates[:, :24] - windows[runs["site"] == site][-1], axis=1)
         chosen = [offer_at[key] for key in matches[["match_site", "match_date", "match_hour"]].itertuples(False)]
-        assert list(matches["rank"]) == [1, 2, 3, 4, 5] and len(set(chosen)) == 5 and matches["match_site"].ne(site).all()
+        assert list(matches["rank"]) == [1, 2, 3, 4, 5]
+        assert len(set(chosen)) == 5 and matches["match_site"].ne(site).all()
         np.testing.assert_allclose(matches[["distance", "next_value"]].T, [distances[chosen], candidates[chosen, 24]])
         ratios += list(matches["distance"] / np.sort(distances[offers["site"] != site])[:5])
     assert np.mean(np.array(ratios) <= 1.25) >= 0.98
 
 
-def test_analogs_among_many_copies_and_with_too_few_candidates(spark):
+def test_analogs_among_many_copies_and_with_too_few_candidates(spark, monkeypatch):
+    monkeypatch.setattr(analogs, "WINDOWS_PER_CELL", 100)
+    monkeypatch.setattr(analogs, "WINDOWS_PER_SHARD", 200)
     flat = spark.range(3_000).selectExpr("1L AS site", "id AS hour", "0D AS value")
     short = spark.range(6).selectExpr("2L AS site", "id AS hour", "double(id) AS value")
-    found = find_analogs(flat.union(short), window=3, windows_per_cell=100, windows_per_shard=200).toPandas()
+    found = analogs.find_analogs(flat.union(short), window=3).toPandas()
     assert found.groupby("site")["match_site"].agg(list).to_dict() == {1: [2] * 3, 2: [1] * 5}
     assert not found.duplicated(["site", "match_date", "match_hour"]).any()
 
@@ -220,7 +238,8 @@ def test_sequence_model_beats_repeating_the_last_input(spark, medium_dir):
     errors = models.sequence_model_training(spark, medium_dir).toPandas()
     means = errors.groupby("feature")[["mae", "last_input_mae"]].mean()
     assert len(errors) == 8 * 24
-    assert (means["mae"] < 0.9 * means["last_input_mae"])[["pm25", "temperature", "humidity", "wind_speed", "solar"]].all()
+    is_better = means["mae"] < 0.9 * means["last_input_mae"]
+    assert is_better[["pm25", "temperature", "humidity", "wind_speed", "solar"]].all()
 
 
 def test_sequence_training_resumes_where_it_stopped(spark, odd_dir, tmp_path):
@@ -258,4 +277,5 @@ def test_approximate_coverage_is_close(spark, learning):
         SELECT measure, year(date), count(*), count(DISTINCT site), count(DISTINCT (site, date, start_hour))
         FROM observations WHERE {IS_TIMED} GROUP BY measure, ROLLUP (year(date))"""
     expected = {row[:2]: (row[2], pytest.approx(row[3:], rel=0.03)) for row in connect(data_dir).sql(sql).fetchall()}
-    assert {row[:2]: (row[2], row[3:]) for row in archive.approx_distinct_coverage(spark, data_dir).collect()} == expected
+    estimates = archive.approx_distinct_coverage(spark, data_dir).collect()
+    assert {row[:2]: (row[2], row[3:]) for row in estimates} == expected

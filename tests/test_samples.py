@@ -1,6 +1,6 @@
 from __future__ import annotations
 
-from collections import Counter
+from collections import Counter, defaultdict
 from datetime import date
 
 import pytest
@@ -12,6 +12,7 @@ from sitecast.operators.samples import SampleShape, build_samples, build_unbroke
 from sitecast.operators.splits import HoldOut, draw_test_sites, split_by_site
 from sitecast.plans import samples as plans
 from sitecast.plans.samples_sql import FORECAST_SAMPLES
+from sitecast.sources.tables import load_table
 from tests.compare import assert_matches_sql, rows_of
 
 DAY_1, DAY_2 = date(2022, 1, 1), date(2022, 1, 2)
@@ -74,7 +75,8 @@ def test_an_empty_sample_table_keeps_its_schema(spark, readings, tmp_path):
 
 
 def test_samples_from_a_combined_csv(spark, tmp_path):
-    lines = [f"x,{value},7.0,{hour},2022-01-01" for hour, value in [(10, "4"), (9, "3"), (1, "n/a"), (2, "2"), (11, "5")]]
+    values = {10: "4", 9: "3", 1: "n/a", 2: "2", 11: "5"}
+    lines = [f"x,{value},7.0,{hour},2022-01-01" for hour, value in values.items()]
     (tmp_path / "combined.csv").write_text("\n".join(["name_x,value,site,start_hour,date", *lines]))
     samples = write_samples(spark, str(tmp_path / "combined.csv"), ["value"], str(tmp_path / "out"), SHAPE)
     assert rows_of(samples, "site", "x", "y") == [(7, [[None], [2], [3]], [[4], [5]])]
@@ -89,7 +91,8 @@ def test_train_and_test_are_written_apart_and_never_over_anything(spark, reading
 
 
 @pytest.mark.parametrize(
-    "n_sites, share, n_test", [(0, 0.2, 0), (1, 0.2, 1), (10, 0.0, 1), (10, 1.0, 10), (100, 0.29, 28), (90_001, 0.2, 18_000)]
+    "n_sites, share, n_test",
+    [(0, 0.2, 0), (1, 0.2, 1), (10, 0.0, 1), (10, 1.0, 10), (100, 0.29, 28), (90_001, 0.2, 18_000)],
 )
 def test_exactly_the_quota_of_sites_is_held_out(spark, n_sites, share, n_test):
     train, test = split_by_site(spark.range(n_sites).selectExpr("id AS site"), HoldOut(share))
@@ -118,6 +121,18 @@ def test_split_holds_all_samples_and_agrees_with_its_summary(spark, request, tab
     assert not set(test[3]) & set(train[3]) and test[1] == max(1, (test[1] + train[1]) // 5)
 
 
+@pytest.mark.parametrize("tables", ["small_dir", "odd_dir"])
+def test_fires_shared_between_test_and_train_sites(spark, request, tables):
+    data_dir = request.getfixturevalue(tables)
+    (test_sites,), (train_sites,) = plans.split_summary(spark, data_dir).orderBy("split").select("sites").collect()
+    fires = defaultdict(set)
+    for fire, site in load_table(spark, data_dir, "incidents").select("incident_id", "site").dropna().collect():
+        fires[site].add(fire)
+    trained_on = set().union(*(fires[site] for site in train_sites))
+    expected = [(site, len(fires[site]), len(fires[site] & trained_on)) for site in test_sites]
+    assert rows_of(plans.split_fire_overlap(spark, data_dir)) == expected
+
+
 def test_sample_test_sites(spark, odd_dir):
     drawn = rows_of(plans.sample_test_sites(spark, odd_dir), "is_test", "n_sites", "n_test")
     assert drawn == [(False, 4, 1)] * 3 + [(True, 4, 1)]

@@ -47,11 +47,14 @@ def test_a_stopped_change_is_invisible_and_nothing_is_removed(spark, rows, tmp_p
 def test_compaction_changes_no_content(spark, rows, tmp_path, monkeypatch):
     monkeypatch.setattr(stored, "COMPACTION_FAN_IN", 2)
 
+    def add_up(rows):
+        return rows.groupBy("key").agg(F.sum("n").alias("n"))
+
     def tables():
         return (
             StoredTable(spark, f"{tmp_path}/log", SCHEMA, cluster_by="key"),
             KeyedTable(spark, f"{tmp_path}/keyed", ["key"]),
-            AggregateTable(spark, f"{tmp_path}/sums", lambda rows: rows.groupBy("key").agg(F.sum("n").alias("n")), SCHEMA),
+            AggregateTable(spark, f"{tmp_path}/sums", add_up, SCHEMA),
         )
 
     changes = [[(step % 3, step), (9, step)] for step in range(7)]
@@ -116,7 +119,8 @@ def test_the_chain_resumes_after_a_stop_in_any_stage(spark, odd_dir, tmp_path):
         incidents, sites, responses, files = (
             load_table(spark, odd_dir, name) for name in ("incidents", "sites", "portal_responses", "raw_files")
         )
-        return dataset.build_dataset(spark, incidents, sites, str(tmp_path), ReplayTransport(responses), files, **settings)
+        transport = ReplayTransport(responses)
+        return dataset.build_dataset(spark, incidents, sites, str(tmp_path), transport, files, **settings)
 
     for stage in ("payloads", "outcomes", "combined", "test"):
         with stop_before_commit(f"/{stage}/_commits"):

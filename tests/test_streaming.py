@@ -63,7 +63,8 @@ def test_export_ingestion(spark, check_stream):
 
 
 def test_latest_readings(check_stream):
-    check_stream("observations", monitors.track_latest_readings, monitors.latest_readings, streams_sql.STREAM_LATEST_READINGS)
+    sql = streams_sql.STREAM_LATEST_READINGS
+    check_stream("observations", monitors.track_latest_readings, monitors.latest_readings, sql)
 
 
 def test_daily_peaks(check_stream):
