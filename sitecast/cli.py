@@ -10,6 +10,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from sitecast.catalogue import CATALOGUE, PARTICLES
+from sitecast.export_format import ExportFormat
 from sitecast.jobs import acquire, consolidate, dataset, samples
 from sitecast.operators.cleaning import summarise_cleaning
 from sitecast.operators.fetching import DEFAULT_POLICY, FetchPolicy
@@ -34,7 +35,8 @@ _OPTIONS = {
     "--base-url": {"required": True, "help": "the address of the portal's export form"},
     "--existing": {"help": "a folder of earlier downloads of this measure, which are not fetched again"},
     "--max-in-flight": {"type": int, "default": DEFAULT_POLICY.max_in_flight},
-    "--waves": {"type": int, "default": 1, "help": "commit the downloads in this many parts"},
+    "--requests-per-wave": {"type": int, "default": 1_000, "help": "how many downloads are committed together"},
+    "--date-pattern": {"help": "a Spark datetime pattern for the exports' dates, if they are not yyyy-MM-dd"},
     "--as-files": {"metavar": "FOLDER", "help": "also write all stored exports as ordinary files to this new folder"},
     "--strict": {"action": "store_true", "help": "stop at a malformed date instead of setting it aside"},
     "--features": {"nargs": "+", "default": ["value"]},
@@ -44,7 +46,7 @@ _OPTIONS = {
     "--test-share": {"type": float, "default": DEFAULT_HOLD_OUT.share},
     "--seed": {"type": int, "default": DEFAULT_HOLD_OUT.seed},
 }
-_PORTAL = ("--measure", "--base-url", "--existing", "--max-in-flight", "--waves")
+_PORTAL = ("--measure", "--base-url", "--existing", "--max-in-flight", "--requests-per-wave")
 _SHAPE = ("--window", "--horizon", "--stride")
 _DRAW = ("--test-share", "--seed")
 
@@ -85,7 +87,8 @@ def _lookup(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
 
 def _combine(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
     """Combine a folder's exports into one CSV table with site names."""
-    return consolidate.write_combined_exports(spark, given.files, given.sites, given.output, given.strict)
+    settings = {"strict": given.strict, "export_format": ExportFormat(date_pattern=given.date_pattern)}
+    return consolidate.write_combined_exports(spark, given.files, given.sites, given.output, **settings)
 
 
 def _samples(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
@@ -103,7 +106,7 @@ def _split(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
 def _dataset(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
     """Run all stages, from incidents to train and test samples. Run it again to resume."""
     settings = {"measure": given.measure, "shape": _shape(given), "hold_out": HoldOut(given.test_share, given.seed)}
-    settings |= _portal_settings(spark, given)
+    settings |= {"export_format": ExportFormat(date_pattern=given.date_pattern), **_portal_settings(spark, given)}
     return dataset.build_dataset(spark, given.incidents, given.sites, given.output, HttpTransport(), **settings).report
 
 
@@ -119,7 +122,7 @@ def _shape(given: argparse.Namespace) -> SampleShape:
 def _portal_settings(spark: SparkSession, given: argparse.Namespace) -> dict:
     return {
         "existing": read_folder(spark, given.existing, name=given.measure) if given.existing else None,
-        "policy": FetchPolicy(given.max_in_flight, waves=given.waves),
+        "policy": FetchPolicy(given.max_in_flight, requests_per_wave=given.requests_per_wave),
         "base_url": given.base_url,
     }
 
@@ -130,10 +133,10 @@ def _parser() -> argparse.ArgumentParser:
         "download": (_download, ("incidents", "output", *_PORTAL, "--as-files")),
         "clean": (_clean, ("files", "output")),
         "lookup": (_lookup, ("files", "output")),
-        "combine": (_combine, ("files", "sites", "output", "--strict")),
+        "combine": (_combine, ("files", "sites", "output", "--strict", "--date-pattern")),
         "samples": (_samples, ("readings", "output", "--features", *_SHAPE)),
         "split": (_split, ("readings", "output", "--features", *_SHAPE, *_DRAW)),
-        "dataset": (_dataset, ("incidents", "sites", "output", *_PORTAL, *_SHAPE, *_DRAW)),
+        "dataset": (_dataset, ("incidents", "sites", "output", *_PORTAL, "--date-pattern", *_SHAPE, *_DRAW)),
         "query": (_query, ("name", "data_dir", "output")),
     }
     options = _OPTIONS | {"name": {"choices": sorted(find_plans()), "metavar": "name", "help": "one of: %(choices)s"}}

@@ -41,11 +41,12 @@ def has_four_tokens(file_name: Column) -> Column:
     return file_name.rlike(_FOUR_TOKENS)
 
 
-def four_token_date_range(file_name: Column) -> Column:
+def four_token_date_range(file_name: Column, date_pattern: str | None = None) -> Column:
     """A struct (start_date, end_date) from the name of a hand-saved export; null unless both days are real."""
-    return _date_range(file_name, _FOUR_TOKENS)
+    return _date_range(file_name, _FOUR_TOKENS, date_pattern)
 
 
-def _date_range(file_name: Column, pattern: str) -> Column:
-    start, end = (parse_compact_date(F.regexp_extract(file_name, pattern, group)) for group in (1, 2))
+def _date_range(file_name: Column, name_shape: str, date_pattern: str | None = None) -> Column:
+    days = (F.regexp_extract(file_name, name_shape, group) for group in (1, 2))
+    start, end = (F.try_to_date(day, date_pattern) if date_pattern else parse_compact_date(day) for day in days)
     return F.when(start.isNotNull() & end.isNotNull(), F.struct(start.alias("start_date"), end.alias("end_date")))

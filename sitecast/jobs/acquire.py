@@ -136,8 +136,9 @@ def fetch_missing(
         "run": F.lit(run),
         "modified_at": F.localtimestamp(),
     }
-    for wave in range(policy.waves):
-        part = pending.where(F.pmod(F.xxhash64("file_name"), F.lit(policy.waves)) == wave)
+    n_waves = policy.n_waves(pending.count())
+    for wave in range(n_waves):
+        part = pending.where(F.pmod(F.xxhash64("file_name"), F.lit(n_waves)) == wave)
         store.log.append(fetch_requests(part, transport, policy).withColumns(facts))
 
     results = store.log.read().where(in_this_run).select(*FILE_KEY, "status", "attempts", "n_bytes", "sha256", "error")

@@ -6,8 +6,10 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from sitecast.operators.cleaning import FOOTER_MARKER, clean_files
+from sitecast.export_format import DEFAULT_FORMAT, ExportFormat
+from sitecast.operators.cleaning import clean_files
 from sitecast.operators.combining import combine_exports, export_problems, further_columns
 from sitecast.operators.incidents import MalformedDateError
 from sitecast.operators.parsing import (
@@ -31,26 +33,35 @@ ARCHIVE_CSV_SCHEMA = "row_id bigint, measure string, site bigint, date date, sta
 
 
 def write_cleaned_exports(
-    spark: SparkSession, files: DataFrame | str, output: str, marker: str = FOOTER_MARKER, as_files: bool = False
+    spark: SparkSession,
+    files: DataFrame | str,
+    output: str,
+    as_files: bool = False,
+    export_format: ExportFormat = DEFAULT_FORMAT,
 ) -> DataFrame:
     """Write the cleaned exports with their audit columns as the file table `<output>/cleaned`, and return it.
 
     With `as_files` they are also written as ordinary files under `<output>/files`. The originals are not touched.
     """
-    cleaned = write_table(clean_files(open_files(spark, files), marker), f"{output}/cleaned")
+    cleaned = write_table(clean_files(open_files(spark, files), export_format), f"{output}/cleaned")
     if as_files:
         write_folders(cleaned, f"{output}/files")
     return cleaned
 
 
-def read_exports(spark: SparkSession, files: DataFrame | str, marker: str = FOOTER_MARKER) -> DataFrame:
+def read_exports(
+    spark: SparkSession, files: DataFrame | str, export_format: ExportFormat = DEFAULT_FORMAT
+) -> DataFrame:
     """All records as one typed table with their path and line_no. It is empty if no file can be read."""
-    return read_records(open_files(spark, files), marker=marker).select("path", "line_no", *RECORD_COLUMNS)
+    records = read_records(open_files(spark, files), RECORD_COLUMNS, export_format)
+    return records.select("path", "line_no", *RECORD_COLUMNS)
 
 
-def write_site_lookup(spark: SparkSession, files: DataFrame | str, output: str) -> DataFrame:
+def write_site_lookup(
+    spark: SparkSession, files: DataFrame | str, output: str, export_format: ExportFormat = DEFAULT_FORMAT
+) -> DataFrame:
     """Write the distinct (site, name) pairs found in the exports as CSV to `output`, and return them."""
-    lookup = materialize(site_dimension(read_records(open_files(spark, files), ["site", "name"])))
+    lookup = materialize(site_dimension(read_records(open_files(spark, files), ["site", "name"], export_format)))
     write_csv(lookup, output)
     return lookup
 
@@ -61,7 +72,7 @@ def write_combined_exports(
     sites: DataFrame | str,
     output: str,
     strict: bool = False,
-    dates_from_any_name: bool = False,
+    export_format: ExportFormat = DEFAULT_FORMAT,
 ) -> DataFrame:
     """Write each folder's exports as one CSV table `<output>/combined_<folder>`, and return all of them.
 
@@ -70,30 +81,32 @@ def write_combined_exports(
     bad dates; in strict mode those names stop the run before it writes.
     """
     sites = sites if isinstance(sites, DataFrame) else read_sites_csv(spark, sites)
-    exports = open_exports(open_files(spark, files))
+    exports = open_exports(open_files(spark, files), export_format)
     headers = materialize(exports.select("path", "file_name", "unreadable", "header", "column_names"))
-    problems = export_problems(headers)
+    problems = export_problems(headers, export_format)
     for problem, n_files, example in problems.groupBy("problem").agg(F.count("*"), F.min("path")).collect():
         if strict and problem == "bad_dates":
             raise MalformedDateError(f"{n_files} file names have bad dates, for example {example}")
         log.warning("%d files are marked %s, for example %s", n_files, problem, example)
 
-    combined = stash(combine_exports(exports, sites, further_columns(headers), dates_from_any_name))
+    combined = stash(combine_exports(exports, sites, further_columns(headers), export_format))
     write_combined_csv(combined.drop("file_name"), "folder", output, keep_column=False)
     write_table(problems, f"{output}/problems")
     return combined
 
 
-def load_exports(spark: SparkSession, files: DataFrame | str, output: str) -> tuple[DataFrame, DataFrame]:
+def load_exports(
+    spark: SparkSession, files: DataFrame | str, output: str, export_format: ExportFormat = DEFAULT_FORMAT
+) -> tuple[DataFrame, DataFrame]:
     """Write the usable records to `<output>/accepted` and all others to `<output>/quarantine`, and return both."""
-    screened = stash(screen_records(open_files(spark, files)))
+    screened = stash(screen_records(open_files(spark, files), export_format))
     accepted = write_table(accepted_records(screened), f"{output}/accepted")
     return accepted, write_table(rejected_records(screened), f"{output}/quarantine")
 
 
 def write_archive_csv(observations: DataFrame, output: str) -> list[str]:
     """Hand the archive over as one CSV folder `<output>/combined_<measure>` per measure, and return the folders."""
-    columns = [declaration.split()[0] for declaration in ARCHIVE_CSV_SCHEMA.split(",")]
+    columns = StructType.fromDDL(ARCHIVE_CSV_SCHEMA).names
     return write_combined_csv(observations.select(*columns), "measure", output)
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sitecast.catalogue import CATALOGUE, PARTICLES, Measure, resolve_measure
+from sitecast.export_format import DEFAULT_FORMAT, ExportFormat
 from sitecast.functions.portal import DEFAULT_BASE_URL
 from sitecast.jobs.acquire import PayloadStore, fetch_missing, open_incidents
 from sitecast.jobs.samples import split_samples
@@ -54,6 +55,7 @@ def build_dataset(
     policy: FetchPolicy = DEFAULT_POLICY,
     base_url: str = DEFAULT_BASE_URL,
     catalogue: Sequence[Measure] = CATALOGUE,
+    export_format: ExportFormat = DEFAULT_FORMAT,
 ) -> Dataset:
     """Build train and test samples of one measure from the incident list, storing every stage under `output`.
 
@@ -63,7 +65,7 @@ def build_dataset(
     entry = resolve_measure(measure, catalogue)
     incidents = open_incidents(spark, incidents)
     sites = sites if isinstance(sites, DataFrame) else read_sites_csv(spark, sites)
-    _claim(spark, output, {"measure": entry, "base_url": base_url, **asdict(shape), **asdict(hold_out)})
+    _claim(spark, output, [entry, base_url, *map(asdict, (shape, hold_out, export_format))])
 
     def stage(name: str, build: Callable[[], DataFrame]) -> DataFrame:
         table = StoredTable(spark, f"{output}/{name}")
@@ -74,8 +76,10 @@ def build_dataset(
     store = PayloadStore(spark, f"{output}/downloads", existing)
     manifest = stage("manifest", lambda: build_manifest(incident_ranges(incidents), [entry], base_url))
     outcomes = stage("outcomes", lambda: fetch_missing(manifest.distinct(), store, transport, policy, run="dataset"))
-    cleaned = stage("cleaned", lambda: clean_files(spread_files(store.files().where(F.col("folder") == measure))))
-    combined = stage("combined", lambda: combine_exports(open_exports(cleaned), sites))
+    files = store.files().where(F.col("folder") == measure)
+    cleaned = stage("cleaned", lambda: clean_files(spread_files(files), export_format))
+    exports = open_exports(cleaned, export_format)
+    combined = stage("combined", lambda: combine_exports(exports, sites, export_format=export_format))
     sides = cache(lambda: split_samples(combined, ["value"], shape, hold_out))
     samples = stage(TRAIN, lambda: sides()[TRAIN]).unionByName(stage(TEST, lambda: sides()[TEST]))
     report = stage("report", lambda: _report(manifest, outcomes, cleaned, combined, samples))
@@ -84,7 +88,7 @@ def build_dataset(
     return Dataset(samples, report)
 
 
-def _claim(spark: SparkSession, output: str, settings: dict) -> None:
+def _claim(spark: SparkSession, output: str, settings: list) -> None:
     """Refuse to resume stages that were built with other settings."""
     fingerprint = hashlib.sha256(json.dumps(settings, sort_keys=True).encode()).hexdigest()
     earlier = SharedPath(spark, f"{output}/_settings").child_names()

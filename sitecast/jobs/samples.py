@@ -7,11 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sitecast.functions.columns import quoted
 from sitecast.operators.combining import union_by_name
 from sitecast.operators.samples import DAY_AHEAD, SampleShape, build_samples, samples_per_site
 from sitecast.operators.splits import DEFAULT_HOLD_OUT, TEST, TRAIN, HoldOut, draw_test_sites
 from sitecast.sources.csv_files import read_csv_columns
-from sitecast.sources.tables import quoted, write_table
+from sitecast.sources.tables import write_table
 
 # Whichever of these a table has decide the order of rows within one hour.
 TIE_BREAKERS = ("row_id", "file_name", "path", "line_no")

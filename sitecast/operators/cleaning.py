@@ -5,12 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sitecast.export_format import DEFAULT_FORMAT, FOOTER_MARKER, ExportFormat
 from sitecast.functions.file_names import is_export
 from sitecast.functions.text import WHITE_SPACE, count_line_feeds
 
-# The heading of the legend that the portal appends to every export.
-FOOTER_MARKER = "Quality Flag Definition"
-
 UNREADABLE_ERROR = "The content is not valid UTF-8"
 
 
@@ -38,7 +36,7 @@ def count_lines(text: Column) -> Column:
     return count_line_feeds(text) + ((text != "") & ~text.endswith("\n")).cast("int")
 
 
-def clean_files(files: DataFrame, marker: str = FOOTER_MARKER) -> DataFrame:
+def clean_files(files: DataFrame, export_format: ExportFormat = DEFAULT_FORMAT) -> DataFrame:
     """The exports of a file table, cleaned, with the audit columns n_original, n_cleaned, modified and error.
 
     A file that loses no line, or cannot be read, keeps its content byte for byte.
@@ -46,7 +44,7 @@ def clean_files(files: DataFrame, marker: str = FOOTER_MARKER) -> DataFrame:
     text, kept = F.col("text"), F.col("kept")
     return (
         decode_exports(files)
-        .withColumn("kept", trim_trailing_blanks(strip_footer(text, marker)))
+        .withColumn("kept", trim_trailing_blanks(strip_footer(text, export_format.footer_marker)))
         .withColumns({"n_original": count_lines(text), "n_cleaned": count_line_feeds(kept)})
         .withColumn("modified", F.expr("coalesce(n_cleaned < n_original, false)"))
         .withColumns(

@@ -9,6 +9,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sitecast.export_format import DEFAULT_FORMAT, ExportFormat
 from sitecast.functions.file_names import ending_date_range, four_token_date_range, has_four_tokens
 from sitecast.operators.joins import join_lookup
 from sitecast.operators.parsing import READING_COLUMNS, export_records
@@ -31,21 +32,24 @@ class FurtherColumns(NamedTuple):
 
 
 def combine_exports(
-    exports: DataFrame, sites: DataFrame, further: FurtherColumns | None = None, dates_from_any_name: bool = False
+    exports: DataFrame,
+    sites: DataFrame,
+    further: FurtherColumns | None = None,
+    export_format: ExportFormat = DEFAULT_FORMAT,
 ) -> DataFrame:
     """The records of `open_exports` with their file's dates and the lookup's names, and with folder and file_name.
 
     Pass `further_columns` to keep all other export columns too. By default only hand-saved exports, whose names
-    have four tokens, give dates. With `dates_from_any_name`, regular downloads do too.
+    have four tokens, give dates.
     """
     names, has_others = further or FurtherColumns({}, False)
-    days = four_token_date_range(F.col("file_name"))
-    if dates_from_any_name:
+    days = four_token_date_range(F.col("file_name"), export_format.name_date_pattern)
+    if export_format.dates_from_any_name:
         days = F.coalesce(days, ending_date_range(F.col("file_name")))
     dated = exports.withColumn("_days", days).select("*", "_days.*").drop("_days")
 
     placeholders = {header_name: f"_further_{index}" for index, header_name in enumerate(names)}
-    records = export_records(dated, {name: name for name in _KNOWN_COLUMNS} | placeholders)
+    records = export_records(dated, {name: name for name in _KNOWN_COLUMNS} | placeholders, export_format)
     kept = [F.col(placeholders[header_name]).alias(name) for header_name, name in names.items()]
     if has_others:
         fields = F.arrays_zip(F.col("column_names").alias("name"), F.col("fields").alias("text"))
@@ -73,13 +77,14 @@ def further_columns(exports: DataFrame, limit: int = MAX_FURTHER_COLUMNS) -> Fur
     return FurtherColumns(names, len(found) > limit)
 
 
-def export_problems(exports: DataFrame) -> DataFrame:
+def export_problems(exports: DataFrame, export_format: ExportFormat = DEFAULT_FORMAT) -> DataFrame:
     """(path, problem) for each export that is unreadable, is empty, or has a four-token name with bad_dates."""
     file_name = F.col("file_name")
+    days = four_token_date_range(file_name, export_format.name_date_pattern)
     problem = (
         F.when(F.col("unreadable"), "unreadable")
         .when(F.col("header").isNull(), "empty")
-        .when(has_four_tokens(file_name) & four_token_date_range(file_name).isNull(), "bad_dates")
+        .when(has_four_tokens(file_name) & days.isNull(), "bad_dates")
     )
     return exports.select("path", problem.alias("problem")).where("problem IS NOT NULL")
 

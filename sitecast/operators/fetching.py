@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from typing import Any
@@ -30,23 +31,29 @@ _ARROW_RESULT = pa.schema(
 # A task hands its payloads on whenever it holds this many bytes.
 _BYTES_PER_BATCH = 16 << 20
 
+_MAX_WAVES = 50
+
 
 @dataclass(frozen=True)
 class FetchPolicy:
     """How hard to press the portal. The wait between attempts doubles each time.
 
-    A run fetches and commits its requests in `waves` parts, so a stop loses the work of one part at most.
+    A run commits its payloads in waves of about `requests_per_wave`, so a stop loses one wave's work at most.
     """
 
     max_in_flight: int = 20
     attempts: int = 3
     timeout_seconds: float = 300.0
     first_wait_seconds: float = 1.0
-    waves: int = 1
+    requests_per_wave: int = 200_000
 
     def __post_init__(self) -> None:
-        if min(self.max_in_flight, self.attempts, self.timeout_seconds, self.waves) <= 0:
-            raise ValueError("The request limit, the timeout and the numbers of attempts and waves must be positive")
+        if min(self.max_in_flight, self.attempts, self.timeout_seconds, self.requests_per_wave) <= 0:
+            raise ValueError("The request limit, the attempts, the timeout and the size of a wave must be positive")
+
+    def n_waves(self, n_requests: int) -> int:
+        """Each wave scans the pending requests, so a very long run gets larger waves rather than more."""
+        return min(math.ceil(n_requests / self.requests_per_wave), _MAX_WAVES)
 
 
 DEFAULT_POLICY = FetchPolicy()

@@ -11,7 +11,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sitecast.catalogue import FEATURE_OF_MEASURE, FEATURES, PARTICLES
+from sitecast.catalogue import FEATURES, FEATURE_OF_MEASURE, PARTICLES
 from sitecast.functions.dates import clock_hour
 from sitecast.functions.values import is_finite
 

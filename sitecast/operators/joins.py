@@ -7,11 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sitecast.functions.columns import quoted
 from sitecast.sources.scratch import materialize
-from sitecast.sources.tables import quoted
 
 # A lookup is broadcast only if it is measured to be no larger than this.
-BROADCAST_BYTES = 64 << 20
+BROADCAST_BYTES = 32 << 20
 
 # A key with more rows than this is spread over several tasks, up to `MAX_SALTS` of them.
 ROWS_PER_SALT = 50_000

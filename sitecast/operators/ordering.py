@@ -14,9 +14,9 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
+from sitecast.functions.columns import quoted
 from sitecast.operators.joins import fixed_row_bytes, join_lookup
 from sitecast.sources.scratch import materialize, stash
-from sitecast.sources.tables import quoted
 
 # A series of up to this many rows is a single cell.
 SHORT_SERIES_ROWS = 8_192

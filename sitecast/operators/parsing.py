@@ -6,11 +6,12 @@ each file's header is turned into field positions once, and its lines are then s
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sitecast.export_format import DEFAULT_FORMAT, ExportFormat
 from sitecast.functions.dates import parse_iso_date
 from sitecast.functions.text import (
     WHITE_SPACE,
@@ -21,23 +22,18 @@ from sitecast.functions.text import (
     parse_whole_number,
     split_fields,
 )
-from sitecast.operators.cleaning import FOOTER_MARKER, decode_exports, strip_footer
+from sitecast.operators.cleaning import decode_exports, strip_footer
 
 # The columns without which a record cannot become a reading.
 READING_COLUMNS = ("site", "date", "start_hour", "value")
 RECORD_COLUMNS = (*READING_COLUMNS, "name", "units")
 
-_PARSERS: dict[str, Callable[[Column], Column]] = {
-    "site": parse_whole_number,
-    "date": parse_iso_date,
-    "start_hour": lambda field: parse_whole_number(field, "int"),
-    "value": parse_decimal,
-}
+Wanted = Sequence[str] | Mapping[str, str]
 
 _BYTE_ORDER_MARK = "\ufeff"
 
 
-def open_exports(files: DataFrame, marker: str = FOOTER_MARKER) -> DataFrame:
+def open_exports(files: DataFrame, export_format: ExportFormat = DEFAULT_FORMAT) -> DataFrame:
     """One row per export, with its `lines` up to the footer in place of its content.
 
     `header` is the first line that is not blank, `header_no` its number and `column_names` its unquoted fields.
@@ -46,8 +42,8 @@ def open_exports(files: DataFrame, marker: str = FOOTER_MARKER) -> DataFrame:
     text, body = F.col("text"), F.col("body")
     without_mark = F.when(text.startswith(_BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
     lines_before_header = count_line_feeds(F.regexp_extract(body, rf"\A[{WHITE_SPACE}]*+", 0))
-    bodies = decode_exports(files).withColumn("body", strip_footer(without_mark, marker))
-    split = compute_once(
+    bodies = decode_exports(files).withColumn("body", strip_footer(without_mark, export_format.footer_marker))
+    split = _compute_once(
         bodies,
         {"unreadable": text.isNull(), "lines": F.split(body, "\n"), "header_no": lines_before_header + 1},
     )
@@ -70,7 +66,9 @@ def export_lines(exports: DataFrame) -> DataFrame:
     )
 
 
-def export_records(exports: DataFrame, columns: Sequence[str] | Mapping[str, str] = RECORD_COLUMNS) -> DataFrame:
+def export_records(
+    exports: DataFrame, columns: Wanted = RECORD_COLUMNS, export_format: ExportFormat = DEFAULT_FORMAT
+) -> DataFrame:
     """The `export_lines` of `open_exports`, with the wanted export columns added.
 
     `columns` lists header names, or maps them to the names they should get. A column is found by its exact name,
@@ -85,17 +83,19 @@ def export_records(exports: DataFrame, columns: Sequence[str] | Mapping[str, str
     lines = export_lines(exports.withColumns(positions).drop("header", "unreadable"))
     typed, text = {}, {}
     for (header_name, name), position in zip(names.items(), positions):
-        parse = _PARSERS.get(header_name)
         field = F.get("fields", F.col(position))
-        (typed if parse else text)[name] = (parse or empty_to_null)(field)
-    return compute_once(lines, typed).withColumns(text).drop("header_no", *positions)
+        if header_name in READING_COLUMNS:
+            typed[name] = _parse(header_name, field, export_format)
+        else:
+            text[name] = empty_to_null(field)
+    return _compute_once(lines, typed).withColumns(text).drop("header_no", *positions)
 
 
 def read_records(
-    files: DataFrame, columns: Sequence[str] | Mapping[str, str] = RECORD_COLUMNS, marker: str = FOOTER_MARKER
+    files: DataFrame, columns: Wanted = RECORD_COLUMNS, export_format: ExportFormat = DEFAULT_FORMAT
 ) -> DataFrame:
     """Clean and parse a file table into records; see `export_records`. Unreadable files give none."""
-    return export_records(open_exports(files, marker), columns)
+    return export_records(open_exports(files, export_format), columns, export_format)
 
 
 def rejection_reason() -> Column:
@@ -107,10 +107,10 @@ def rejection_reason() -> Column:
              WHEN value IS NULL THEN 'bad_value' END""")
 
 
-def screen_records(files: DataFrame, marker: str = FOOTER_MARKER) -> DataFrame:
+def screen_records(files: DataFrame, export_format: ExportFormat = DEFAULT_FORMAT) -> DataFrame:
     """Every record with its folder as `measure`. A rejected one has a `reason` and keeps its original `line`."""
     return (
-        read_records(files, READING_COLUMNS, marker)
+        read_records(files, READING_COLUMNS, export_format)
         .withColumn("reason", rejection_reason())
         .selectExpr(
             "path", "line_no", "folder AS measure", *READING_COLUMNS, "reason", "if(reason IS NULL, NULL, line) AS line"
@@ -128,7 +128,16 @@ def rejected_records(screened: DataFrame) -> DataFrame:
     return screened.where("reason IS NOT NULL").select("path", "line_no", "reason", "line")
 
 
-def compute_once(table: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
+def _parse(reading_column: str, field: Column, export_format: ExportFormat) -> Column:
+    if reading_column == "date":
+        pattern = export_format.date_pattern
+        return F.try_to_date(F.trim(field), pattern) if pattern else parse_iso_date(field)
+    if reading_column == "value":
+        return parse_decimal(field)
+    return parse_whole_number(field, "bigint" if reading_column == "site" else "int")
+
+
+def _compute_once(table: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     """Add costly columns as the output of a one-row generator.
 
     Spark pushes a filter below a projection by copying the projected expression into it, once per mention. It

@@ -8,12 +8,12 @@ from dataclasses import asdict, dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sitecast.functions.columns import quoted
 from sitecast.functions.dates import clock_hour, date_and_hour
 from sitecast.operators.hourly import timed
 from sitecast.operators.ordering import TIME_ORDER, date_of, start_hour_of, with_time_order
 from sitecast.operators.windows import row_at, row_blocks, row_stretches, slide, steps, unbroken_windows
 from sitecast.sources.scratch import materialize
-from sitecast.sources.tables import quoted
 
 
 @dataclass(frozen=True)

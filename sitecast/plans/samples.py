@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sitecast.catalogue import FEATURE_OF_MEASURE, FEATURES
+from sitecast.catalogue import FEATURES, FEATURE_OF_MEASURE
 from sitecast.jobs import upserts
 from sitecast.jobs.dataset import build_dataset
 from sitecast.jobs.samples import write_samples, write_train_test

@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from sitecast.functions.columns import quoted
 from sitecast.functions.dates import parse_iso_date
 from sitecast.functions.text import parse_decimal, parse_whole_number
 from sitecast.functions.values import nan_to_null
 from sitecast.sources.paths import SharedPath
-from sitecast.sources.tables import SCHEMAS, quoted
+from sitecast.sources.tables import SCHEMAS
 
 # Spark's own defaults would trim fields, escape with backslashes and write empty text as "".
 _DIALECT = {

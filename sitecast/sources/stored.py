@@ -19,7 +19,6 @@ from pyspark.sql.types import StructType
 
 from sitecast.operators.joins import join_lookup
 from sitecast.sources.paths import SharedPath
-from sitecast.sources.scratch import materialize
 
 Schema = StructType | str
 Transform = Callable[[DataFrame], DataFrame]
@@ -136,7 +135,7 @@ class KeyedTable(StoredTable):
     def _resolve(self, batches: Sequence[Batch], restrict: Transform) -> DataFrame:
         parts = [restrict(self._scan([batch])).withColumn("_change", F.lit(batch.last)) for batch in batches]
         changes = reduce(DataFrame.unionByName, parts[1:])
-        newest = materialize(changes.groupBy(*self.key).agg(F.max("_change").alias("_newest")))
+        newest = changes.groupBy(*self.key).agg(F.max("_change").alias("_newest"))
         rows = join_lookup(parts[0].unionByName(changes), newest, self.key)
         return rows.where("_newest IS NULL OR _newest = _change").drop("_change", "_newest")
 

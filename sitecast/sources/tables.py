@@ -69,8 +69,3 @@ def write_table(table: DataFrame, path: str) -> DataFrame:
     """Write a new Parquet table and return the stored copy. An existing path is an error, never replaced."""
     table.write.parquet(path)
     return table.sparkSession.read.schema(table.schema).parquet(path)
-
-
-def quoted(name: str) -> str:
-    """A column name that Spark takes literally, even if it holds dots or backticks."""
-    return "`" + name.replace("`", "``") + "`"

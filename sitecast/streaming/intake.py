@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sitecast.catalogue import CATALOGUE, PARTICLES, Measure, resolve_measure
+from sitecast.export_format import DEFAULT_FORMAT, ExportFormat
 from sitecast.functions.portal import DEFAULT_BASE_URL
 from sitecast.operators.cleaning import decode_exports
 from sitecast.operators.incidents import incident_ranges, validate_incidents
@@ -64,13 +65,15 @@ def queue_requests(
     return start_stream(incidents, output, store, every)
 
 
-def ingest_exports(files: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
+def ingest_exports(
+    files: DataFrame, output: str, export_format: ExportFormat = DEFAULT_FORMAT, every: str | None = None
+) -> StreamingQuery:
     """Clean, parse and load each arriving export. Unusable records and unreadable files are quarantined."""
     records, rejects = loaded_records(files.sparkSession, output), quarantine(files.sparkSession, output)
 
     def store(batch: DataFrame, label: str) -> None:
         unreadable = decode_exports(batch).where("text IS NULL").select("path", F.lit("unreadable").alias("reason"))
-        screened = screen_records(spread_files(batch)).persist()
+        screened = screen_records(spread_files(batch), export_format).persist()
         try:
             records.append(accepted_records(screened), label)
             rejects.append(rejected_records(screened).unionByName(unreadable, allowMissingColumns=True), label)

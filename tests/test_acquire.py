@@ -111,7 +111,7 @@ def test_no_more_requests_are_in_flight_than_allowed(spark):
 
 def test_a_second_run_fetches_only_the_failures(spark, incidents, tmp_path):
     def run():
-        policy = FetchPolicy(waves=2)
+        policy = FetchPolicy(requests_per_wave=2)
         outcomes = download_exports(spark, incidents, "TEMP", str(tmp_path), site_2_answers_at(5), policy=policy)
         return rows_of(outcomes, "file_name", "status", "attempts"), PayloadStore(spark, str(tmp_path))
 

@@ -7,8 +7,9 @@ from pathlib import Path
 import pytest
 
 from sitecast.cli import main
+from sitecast.export_format import FOOTER_MARKER, ExportFormat
 from sitecast.jobs import consolidate
-from sitecast.operators.cleaning import FOOTER_MARKER, clean_files
+from sitecast.operators.cleaning import clean_files
 from sitecast.operators.combining import combine_exports, further_columns
 from sitecast.operators.incidents import MalformedDateError
 from sitecast.operators.parsing import open_exports, read_records
@@ -117,11 +118,21 @@ def test_rare_columns_beyond_the_limit_are_kept_as_json(spark, folder, tmp_path)
 
 
 def test_dates_can_be_taken_from_download_names_too(spark, folder, tmp_path):
+    any_name = ExportFormat(dates_from_any_name=True)
     arguments = str(folder), str(tmp_path / "sites.csv"), str(tmp_path / "out")
-    combined = consolidate.write_combined_exports(spark, *arguments, dates_from_any_name=True)
+    combined = consolidate.write_combined_exports(spark, *arguments, export_format=any_name)
     assert set(rows_of(combined, "site", "end_date")) == {(1, date(2022, 1, 14)), (2, date(2022, 1, 14)), (9, None)}
 
 
+def test_another_export_format(spark, folder, tmp_path):
+    export = tmp_path / "pm_2022-01-01_to_2022-01-14.csv"
+    export.write_text("site,date\n1, 1/5/2022\n1,2/30/2022\n-- Legend --\n9,9\n")
+    other = ExportFormat("Legend", date_pattern="M/d/yyyy", name_date_pattern="yyyy-MM-dd")
+    arguments = str(export), str(tmp_path / "sites.csv"), str(tmp_path / "out")
+    combined = consolidate.write_combined_exports(spark, *arguments, strict=True, export_format=other)
+    assert rows_of(combined, "date", "end_date") == [(None, date(2022, 1, 14)), (date(2022, 1, 5), date(2022, 1, 14))]
+
+
 def test_strict_combining_stops_at_a_name_with_bad_dates(spark, folder, tmp_path):
     (folder / "north_site_raw_export.csv").write_text("site\n1\n")
     with pytest.raises(MalformedDateError, match="north_site_raw_export"):
