@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from sitecast.functions.columns import quoted
 from sitecast.functions.dates import clock_hour, date_and_hour
 from sitecast.operators.hourly import timed
+from sitecast.operators.joins import join_lookup
 from sitecast.operators.ordering import TIME_ORDER, date_of, start_hour_of, with_time_order
 from sitecast.operators.windows import row_at, row_blocks, row_stretches, slide, steps, unbroken_windows
 from sitecast.sources.scratch import materialize
@@ -120,6 +121,28 @@ def samples_per_site(readings: DataFrame, shape: SampleShape) -> DataFrame:
     return counts.where(f"n_rows >= {shape.span}").withColumn("n_windows", shape.count(F.col("n_rows")))
 
 
+def first_affected_starts(readings: DataFrame, arrived: DataFrame, shape: SampleShape) -> DataFrame:
+    """For each site in `arrived`, a part of `readings`, the `first_affected` window_start_idx.
+
+    Samples that start before it end before the site's earliest new row, so they are the same with or without them.
+    """
+    order = (*TIME_ORDER, "row_id")
+    earliest_names = [f"earliest_{name}" for name in order]
+    earliest = (
+        with_time_order(arrived.where("site IS NOT NULL"))
+        .groupBy("site")
+        .agg(F.min(F.struct(*order)).alias("earliest"))
+        .select("site", "earliest.*")
+        .toDF("site", *earliest_names)
+    )
+    n_rows_before = F.count_if(F.struct(*order) < F.struct(*earliest_names))
+    return (
+        join_lookup(with_time_order(readings).select("site", *order), materialize(earliest), ["site"], "inner")
+        .groupBy("site")
+        .agg(F.greatest(n_rows_before - (shape.span - 1), F.lit(0)).alias("first_affected"))
+    )
+
+
 def tensor_shape(readings: DataFrame, features: Sequence[str], shape: SampleShape) -> DataFrame:
     """One row with the dimensions of the stacked inputs and targets, without building them."""
     return samples_per_site(readings, shape).selectExpr(

@@ -110,7 +110,7 @@ def refresh_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     table = upserts.samples_table(spark, work_folder(spark, "samples"))
     upserts.start_samples(table, readings.where(is_early), ["value"], TWO_HOURS_AHEAD)
     upserts.refresh_samples(table, readings, readings.where(~is_early), ["value"], TWO_HOURS_AHEAD, label="later-loads")
-    return table.read()
+    return table.read().drop("chunk")
 
 
 def split_train_test(spark: SparkSession, data_dir: str) -> DataFrame:

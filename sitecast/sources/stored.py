@@ -19,6 +19,7 @@ from pyspark.sql.types import StructType
 
 from sitecast.operators.joins import join_lookup
 from sitecast.sources.paths import SharedPath
+from sitecast.sources.scratch import materialize
 
 Schema = StructType | str
 Transform = Callable[[DataFrame], DataFrame]
@@ -26,6 +27,9 @@ Transform = Callable[[DataFrame], DataFrame]
 # This many batches that hold equally many changes are compacted into one, so a row is copied O(log n) times.
 COMPACTION_FAN_IN = 8
 
+# A filter on dates names at most this many spans; more are merged into one.
+_MAX_DATE_SPANS = 100
+
 
 class Batch(NamedTuple):
     """A folder that holds the changes numbered `first` to `last`, and supersedes earlier folders among those."""
@@ -91,6 +95,21 @@ class StoredTable:
             return restrict(self._scan(self.batches))
         return self._resolve(self.batches, restrict)
 
+    def read_days(self, days: DataFrame) -> DataFrame:
+        """The current rows on the (site, date) pairs that occur in `days`.
+
+        The wanted span of each year is also stated as a plain filter, which lets Parquet skip the files of other days.
+        """
+        days = materialize(days.select("site", "date").distinct())
+        years = days.groupBy(F.year("date")).agg(F.expr("min(unix_date(date))"), F.expr("max(unix_date(date))"))
+        spans = [(first, last) for _, first, last in years.collect()]
+        if len(spans) > _MAX_DATE_SPANS:
+            spans = [(min(spans)[0], max(spans)[1])]
+        in_a_span = " OR ".join(
+            f"date >= date_from_unix_date({first}) AND date <= date_from_unix_date({last})" for first, last in spans
+        )
+        return self.read(lambda rows: join_lookup(rows.where(in_a_span or "false"), days, days.columns, "left_semi"))
+
     def unused_folders(self) -> list[str]:
         """Superseded and half-written batches. They may be deleted while no job uses the table."""
         in_use = {batch.folder for batch in self.batches}

@@ -19,7 +19,7 @@ from sitecast.operators.hourly import SITE_HOUR, timed, usable
 from sitecast.operators.samples import TWO_HOURS_AHEAD, SampleShape, build_unbroken_samples
 from sitecast.sources.stored import AggregateTable, KeyedTable
 from sitecast.streaming.monitors import latest_readings
-from sitecast.streaming.runner import read_touched_days, start_stream
+from sitecast.streaming.runner import start_stream
 
 LIVE_FEATURES = ("pm25", "temperature", "wind_speed")
 
@@ -45,7 +45,7 @@ def pair_smoke_with_wind(
 
     def store(batch: DataFrame, label: str) -> None:
         readings.add(batch, label)
-        pairs.append(read_touched_days(readings, batch).groupBy(*SITE_HOUR).agg(*sides).dropna(), label)
+        pairs.append(_read_touched(readings, batch).groupBy(*SITE_HOUR).agg(*sides).dropna(), label)
 
     return start_stream(usable(feeds), output, store, every)
 
@@ -78,7 +78,12 @@ def emit_samples(
         hours.add(batch, label)
         touched = batch.select("site", "date").distinct()
         nearby = touched.withColumn("date", F.expr(f"explode(sequence(date - {reach}, date + {reach}))"))
-        current = read_touched_days(hours, nearby).withColumn("hour", clock_hour())
+        current = _read_touched(hours, nearby).withColumn("hour", clock_hour())
         samples.append(build_unbroken_samples(current, features, shape).select(*_SAMPLE_KEY, "x", "y"), label)
 
     return start_stream(arriving, output, store, every)
+
+
+def _read_touched(table: AggregateTable, days: DataFrame) -> DataFrame:
+    """The rows on the days that the latest change touched. The first change touches all there is."""
+    return table.read() if table.n_changes == 1 else table.read_days(days)

@@ -5,16 +5,8 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from sitecast.operators.joins import join_lookup
-from sitecast.sources.scratch import materialize
-from sitecast.sources.stored import StoredTable
-
-# A filter on dates names at most this many spans; more are merged into one.
-_MAX_DATE_SPANS = 200
-
 
 def start_stream(
     rows: DataFrame, output: str, store: Callable[[DataFrame, str], None], every: str | None, mode: str = "append"
@@ -31,20 +23,3 @@ def start_stream(
         .trigger(**trigger)
         .start()
     )
-
-
-def read_touched_days(table: StoredTable, days: DataFrame) -> DataFrame:
-    """A table's rows on the (site, date) pairs in `days`, which must cover the table's latest change.
-
-    The touched span of each year is also stated as a plain filter, which lets Parquet skip the files of other days.
-    """
-    if table.n_changes == 1:
-        return table.read()
-    days = materialize(days.select("site", "date").distinct())
-    years = days.groupBy(F.year("date")).agg(F.expr("min(unix_date(date))"), F.expr("max(unix_date(date))"))
-    spans = [(first, last) for _, first, last in years.collect()]
-    if len(spans) > _MAX_DATE_SPANS:
-        spans = [(min(spans)[0], max(spans)[1])]
-    tests = [f"date >= date_from_unix_date({first}) AND date <= date_from_unix_date({last})" for first, last in spans]
-    in_a_span = " OR ".join(tests) or "false"
-    return table.read(lambda rows: join_lookup(rows.where(in_a_span), days, ["site", "date"], "left_semi"))

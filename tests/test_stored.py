@@ -96,7 +96,8 @@ def test_updating_the_lookup_again_changes_no_name(spark, odd_dir, tmp_path):
     assert set(rows_of(second, "action")) == {("kept",)}
 
 
-def test_refresh_rewrites_only_sites_with_new_readings(spark, odd_dir, tmp_path):
+def test_refresh_rewrites_only_what_new_readings_can_change(spark, odd_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(upserts, "SAMPLES_PER_CHUNK", 4)
     readings, early = of_measure(load_table(spark, odd_dir, "observations")), F.expr("year(loaded_at) < 2022")
 
     def run():
@@ -109,9 +110,10 @@ def test_refresh_rewrites_only_sites_with_new_readings(spark, odd_dir, tmp_path)
         run()
     run()
     table = run()
-    assert_matches_sql(table.read(), REFRESH_SAMPLES, odd_dir)
-    first, change = (set(rows_of(spark.read.parquet(f"{tmp_path}/{batch.folder}"), "site")) for batch in table.batches)
-    assert first - change == {(-3,)}
+    assert_matches_sql(table.read().drop("chunk"), REFRESH_SAMPLES, odd_dir)
+    _, change = (spark.read.parquet(f"{tmp_path}/{batch.folder}") for batch in table.batches)
+    rewritten_from = dict(rows_of(change.groupBy("site").min("window_start_idx")))
+    assert -3 not in rewritten_from and rewritten_from[1] > 50
 
 
 def test_the_chain_resumes_after_a_stop_in_any_stage(spark, odd_dir, tmp_path):
