@@ -5,7 +5,7 @@ from __future__ import annotations
 import hashlib
 import json
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass
 from functools import cache
 
@@ -20,7 +20,7 @@ from sitecast.jobs.samples import split_samples
 from sitecast.operators.cleaning import clean_files
 from sitecast.operators.combining import combine_exports, union_by_name
 from sitecast.operators.fetching import DEFAULT_POLICY, FetchPolicy
-from sitecast.operators.incidents import incident_ranges
+from sitecast.operators.incidents import incident_ranges, validate_incidents
 from sitecast.operators.manifest import build_manifest
 from sitecast.operators.parsing import open_exports
 from sitecast.operators.samples import TWO_HOURS_AHEAD, SampleShape
@@ -33,6 +33,16 @@ from sitecast.sources.transports import Transport
 
 log = logging.getLogger(__name__)
 
+# For each stage, the item of the report under which a row of its result is counted.
+_REPORT_ITEMS = {
+    "check": "concat('incidents ', verdict)",
+    "manifest": "'requests'",
+    "download": "concat('requests ', status)",
+    "clean": "concat('files ', if(error IS NULL, if(modified, 'modified', 'unchanged'), 'unreadable'))",
+    "combine": "'rows'",
+    "split": "concat('samples ', split)",
+}
+
 
 @dataclass(frozen=True)
 class Dataset:
@@ -74,6 +84,7 @@ def build_dataset(
         return table.read()
 
     store = PayloadStore(spark, f"{output}/downloads", existing)
+    rejected = stage("rejected", lambda: validate_incidents(incidents).where("verdict != 'ok'"))
     manifest = stage("manifest", lambda: build_manifest(incident_ranges(incidents), [entry], base_url))
     outcomes = stage("outcomes", lambda: fetch_missing(manifest.distinct(), store, transport, policy, run="dataset"))
     files = store.files().where(F.col("folder") == measure)
@@ -82,7 +93,10 @@ def build_dataset(
     combined = stage("combined", lambda: combine_exports(exports, sites, export_format=export_format))
     sides = cache(lambda: split_samples(combined, ["value"], shape, hold_out))
     samples = stage(TRAIN, lambda: sides()[TRAIN]).unionByName(stage(TEST, lambda: sides()[TEST]))
-    report = stage("report", lambda: _report(manifest, outcomes, cleaned, combined, samples))
+
+    results = {"check": rejected, "manifest": manifest, "download": outcomes}
+    results |= {"clean": cleaned, "combine": combined, "split": samples}
+    report = stage("report", lambda: _count_results(results))
     for row in sorted(report.collect()):
         log.info("%s: %s %d", *row)
     return Dataset(samples, report)
@@ -98,15 +112,8 @@ def _claim(spark: SparkSession, output: str, settings: list) -> None:
         raise ValueError(f"{output} holds a dataset with other settings; choose a new folder")
 
 
-def _report(
-    manifest: DataFrame, outcomes: DataFrame, cleaned: DataFrame, combined: DataFrame, samples: DataFrame
-) -> DataFrame:
-    items = {
-        "manifest": (manifest, "'requests'"),
-        "download": (outcomes, "concat('requests ', status)"),
-        "clean": (cleaned, "concat('files ', if(error IS NULL, if(modified, 'modified', 'unchanged'), 'unreadable'))"),
-        "combine": (combined, "'rows'"),
-        "split": (samples, "concat('samples ', split)"),
-    }
-    labelled = [table.selectExpr(f"'{stage}' AS stage", f"{item} AS item") for stage, (table, item) in items.items()]
+def _count_results(results: Mapping[str, DataFrame]) -> DataFrame:
+    labelled = [
+        rows.selectExpr(f"'{stage}' AS stage", f"{_REPORT_ITEMS[stage]} AS item") for stage, rows in results.items()
+    ]
     return union_by_name(labelled).groupBy("stage", "item").count()

@@ -32,7 +32,9 @@ def daily_shapes(series: DataFrame) -> DataFrame:
 def cluster_daily_shapes(series: DataFrame, centres_path: str, n_clusters: int = 4, seed: int = 42) -> DataFrame:
     """Give each of the `daily_shapes` a `cluster` and its `distance` to that cluster's mean, and store those means."""
     shapes = materialize(daily_shapes(series))
-    if shapes.isEmpty():
+    example = shapes.first()
+    # MLlib's k-means fails on fewer than two distinct points.
+    if example is None or shapes.where(F.col("shape") != F.lit(example.shape)).isEmpty():
         assigned = shapes.withColumn("cluster", F.lit(0))
     else:
         vectors = shapes.withColumn("features", array_to_vector(F.col("shape")))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
@@ -14,6 +15,8 @@ from pyspark.sql import functions as F
 from sitecast.operators.manifest import FILE_KEY
 from sitecast.sources.transports import Transport
 
+log = logging.getLogger(__name__)
+
 FETCHED, FAILED, SKIPPED = "fetched", "failed", "skipped"
 
 RESULT_SCHEMA = "measure string, file_name string, status string, attempts int, error string, content binary"
@@ -78,6 +81,8 @@ def fetch_requests(requests: DataFrame, transport: Transport, policy: FetchPolic
                     results, n_bytes = [], 0
         yield pa.RecordBatch.from_pylist(results, _ARROW_RESULT)
 
+    if requests.sparkSession.conf.get("spark.speculation", "false").lower() == "true":
+        log.warning("Speculation is on, so a slow task's requests may be sent twice and exceed the request limit")
     if "earlier_attempts" not in requests.columns:
         requests = requests.withColumn("earlier_attempts", F.lit(0))
     lanes = transport.attach(requests, policy.attempts).repartition(policy.max_in_flight, *FILE_KEY)

@@ -9,7 +9,9 @@ import pandas as pd
 import pytest
 
 from sitecast.models import analogs
-from sitecast.models.forecasts import train_day_ahead
+from sitecast.models.classifiers import predict_smoke_onset
+from sitecast.models.daily_shapes import cluster_daily_shapes
+from sitecast.models.forecasts import prediction_intervals, train_day_ahead
 from sitecast.models.gru import GruForecaster
 from sitecast.models.robust import fit_huber
 from sitecast.models.sequence import Training, load_sequence_model, train_sequence_model
@@ -165,6 +167,16 @@ def test_smoke_onset_classifier(spark, learning):
     assert not learnable or area_under_curve(test["turns_smoky"], test["probability"]) > 0.78
 
 
+@pytest.mark.parametrize("n_sites", [1, 3])
+def test_models_cope_with_a_lone_site_and_with_air_that_never_changes(spark, tmp_path, n_sites):
+    flat = spark.range(48 * n_sites).selectExpr("id div 48 AS site", "pmod(id, 48) AS hour", "7D AS value")
+    onset = predict_smoke_onset(flat, str(tmp_path / "onset")).toPandas()
+    assert len(onset) == 19 * n_sites and set(onset["probability"]) == {0.5 if n_sites == 1 else 0.0}
+    np.testing.assert_allclose(prediction_intervals(flat).toPandas()[["lower_bound", "upper_bound"]], 7)
+    clusters = cluster_daily_shapes(flat, str(tmp_path / "centres")).select("cluster", "distance").collect()
+    assert clusters == [(0, 0.0)] * 2 * n_sites
+
+
 def test_suspect_reading_scores(spark, learning):
     data_dir, learnable = learning
     result = models.suspect_reading_scores(spark, data_dir)
