@@ -15,7 +15,7 @@ WHITE_SPACE = (
 
 # Possessive quantifiers keep matching linear, however long or odd a field is.
 _CSV_FIELD = r',(?:"((?:[^"]++|"")*+)"(?=,|\z)|([^,]*+))'
-_DIGITS = r"\A[ \t]*+[+-]?[0-9]++(?=[ \t]*+\z)"
+_DIGITS = r"\A[ \t]*+[+-]?[0-9]++[ \t]*+\z"
 _WHOLE_NUMBER = r"\A[ \t]*+[+-]?[0-9]++(?=(?:\.0)?[ \t]*+\z)"
 _DECIMAL = r"\A[ \t]*+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?[ \t]*+\z"
 
@@ -48,17 +48,22 @@ def empty_to_null(text: Column) -> Column:
     return F.nullif(text, F.lit(""))
 
 
-def parse_digits(text: Column) -> Column:
-    """Optionally signed ASCII digits as a bigint; null for anything else or on overflow."""
-    return F.regexp_substr(text, F.lit(_DIGITS)).try_cast("bigint")
+def is_bigint(text: Column) -> Column:
+    """Whether text is optionally signed ASCII digits that fit 64 bits. Here and below, spaces and tabs may pad it."""
+    return text.rlike(_DIGITS) & text.try_cast("bigint").isNotNull()
+
+
+def is_decimal(text: Column) -> Column:
+    """Whether text is a finite decimal number."""
+    return text.rlike(_DECIMAL) & (F.abs(text.try_cast("double")) < math.inf)
 
 
 def parse_whole_number(text: Column, data_type: str = "bigint") -> Column:
-    """Like `parse_digits`, but also accepts the `.0` that spreadsheets append to ids."""
+    """Optionally signed ASCII digits, perhaps with the `.0` that spreadsheets append; else null, as on overflow."""
     return F.regexp_substr(text, F.lit(_WHOLE_NUMBER)).try_cast(data_type)
 
 
 def parse_decimal(text: Column) -> Column:
-    """A finite decimal number such as `12.` or `1.5e1`; null for all that a plain cast would also let through."""
+    """A finite decimal number such as `12.` or `1.5e1`; null for anything else, such as `NaN` or `1d`."""
     number = F.regexp_substr(text, F.lit(_DECIMAL)).try_cast("double")
     return F.nullif(F.nullif(number, F.lit(math.inf)), F.lit(-math.inf))

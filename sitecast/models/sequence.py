@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from sitecast.catalogue import FEATURES
 from sitecast.models.arrays import Columns, Windows, map_windows, pack_rows, soften, sum_over_tasks, unsoften
 from sitecast.models.gru import Adam, GruForecaster
-from sitecast.operators.samples import DAY_AHEAD, SampleShape
+from sitecast.operators.samples import DAY_AHEAD, SampleShape, latest_inputs
 from sitecast.operators.splits import DEFAULT_HOLD_OUT, HoldOut, draw_test_sites
 from sitecast.sources.scratch import materialize
 from sitecast.sources.stored import StoredTable
@@ -115,6 +115,18 @@ def load_sequence_model(spark: SparkSession, path: str, expected_settings: dict
     return SequenceModel(network, np.array(row.mean), np.array(row.spread), weights, row.epoch, row.loss)
 
 
+def forecast_latest(readings: DataFrame, model: SequenceModel, features: Sequence[str] = FEATURES) -> DataFrame:
+    """Each site's `forecast`, as steps by features, of what follows its most recent input window."""
+    window = model.network.window
+    inputs = latest_inputs(readings, features, window)
+    packed = inputs.selectExpr("site", f"sequence(1L, {window}) AS positions", "flatten(x) AS values")
+
+    def forecast(windows: Windows) -> Columns:
+        return {"site": windows.site, "forecast": model.forecast(windows.values)}
+
+    return map_windows(packed, window, forecast, "site bigint, forecast array<array<double>>")
+
+
 def _commit_epoch(epochs: StoredTable, model: SequenceModel, settings: dict) -> None:
     row = {"epoch": model.epoch, "loss": model.loss, "settings": json.dumps(settings)}
     row |= {"mean": model.mean, "spread": model.spread, "weights": model.weights}

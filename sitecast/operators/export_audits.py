@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from sitecast.functions.dates import HOURS_PER_DAY
 from sitecast.functions.file_names import download_site, ending_date_range
-from sitecast.functions.text import empty_to_null, is_blank, parse_decimal, parse_digits
+from sitecast.functions.text import empty_to_null, is_bigint, is_blank, is_decimal
 from sitecast.operators.hourly import hour_bit
 from sitecast.operators.parsing import READING_COLUMNS, export_lines, open_exports, read_records
 
@@ -56,15 +56,15 @@ def infer_types(files: DataFrame) -> DataFrame:
     lines = export_lines(exports.withColumns({"header_at": F.col("header_no"), "header_no": F.col("header_no") - 1}))
     field = F.col("field")
     width = (
-        F.when(field.isNull() | field.isin(*MISSING_MARKS), 0)
-        .when(parse_digits(field).isNotNull(), 1)
-        .when(parse_decimal(field).isNotNull(), 2)
+        F.when(is_bigint(field), 1)
+        .when(is_decimal(field), 2)
+        .when(field.isNull() | F.btrim(field, F.lit(" \t")).isin(*MISSING_MARKS), 0)
         .otherwise(3)
     )
     return (
         lines.selectExpr("path", "if(line_no = header_at, NULL, fields) AS fields", "column_names")
         .selectExpr("path", "fields", "posexplode(column_names) AS (position, column_name)")
-        .withColumn("field", F.btrim(F.get("fields", F.col("position")), F.lit(" \t")))
+        .withColumn("field", F.get("fields", F.col("position")))
         .select("path", "position", "column_name", width.alias("width"))
         .groupBy("path", "position", "column_name")
         .agg(F.expr("count_if(width > 0) AS n_values"), F.max("width").alias("width"))

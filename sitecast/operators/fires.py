@@ -2,45 +2,44 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sitecast.catalogue import SMOKE_THRESHOLD
 from sitecast.functions.dates import date_and_hour
 from sitecast.operators.incidents import flag_days_in_ranges, incident_ranges, join_days_to_ranges
 from sitecast.operators.joins import join_lookup
-from sitecast.operators.ordering import site_row_index
 from sitecast.operators.samples import SampleShape
 from sitecast.operators.splits import TEST, TRAIN
 from sitecast.operators.summaries import earliest_peak
 from sitecast.sources.scratch import materialize
 
+_NUMBERS_PER_PIECE = 256
+
 
 def fires_of_samples(readings: DataFrame, incidents: DataFrame, shape: SampleShape) -> DataFrame:
     """For each sample, how many fires were burning at its site on the day its target begins, and the lowest id.
 
-    A sample is stood for by the first row of its target, so no window is built. Fires are counted per site and day
-    before they meet the rows.
+    A day's rows have successive indexes, so row counts per site and day tell which samples begin their target on
+    it. Fires are counted per day too, and only then are the samples spelt out: no reading is sorted or shuffled.
     """
-    rows = readings.where("site IS NOT NULL").select("site", "date", "start_hour", "row_id")
-    days = materialize(rows.groupBy("site", "date").count())
+    days = materialize(readings.where("site IS NOT NULL").groupBy("site", "date").agg(F.count("*").alias("n_today")))
     ranges = incident_ranges(incidents, "incident_id").where("incident_id IS NOT NULL").distinct()
     fires = (
         join_days_to_ranges(days, ranges)
         .groupBy("site", "date")
         .agg(F.count_distinct("incident_id").alias("n_incidents"), F.min("incident_id").alias("first_incident_id"))
     )
-    lengths = days.groupBy("site").agg(F.sum("count").alias("n_rows"))
-    targets = (
-        join_lookup(site_row_index(rows), lengths, ["site"])
-        .withColumn("window_start_idx", F.col("site_index") - shape.window)
-        .where(f"window_start_idx >= 0 AND window_start_idx + {shape.span} <= n_rows")
-    )
-    if shape.stride > 1:
-        targets = targets.where(f"pmod(window_start_idx, {shape.stride}) = 0")
-    return join_lookup(targets, materialize(fires), ["site", "date"]).selectExpr(
+
+    calendar = Window.partitionBy("site").orderBy(F.asc_nulls_last("date"))
+    n_so_far = F.sum("n_today").over(calendar.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    n_rows = F.sum("n_today").over(calendar.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    first_sample = F.greatest(F.ceil((n_so_far - F.col("n_today") - shape.window) / shape.stride), F.lit(0))
+    last_sample = F.least(F.floor((n_so_far - 1 - shape.window) / shape.stride), shape.count(n_rows) - 1)
+    spans = days.join(fires, ["site", "date"], "left").withColumns({"first": first_sample, "last": last_sample})
+    return _one_row_per_number(spans, "sample").selectExpr(
         "site",
-        "window_start_idx",
+        f"sample * {shape.stride} AS window_start_idx",
         "date AS y_start_date",
         "coalesce(n_incidents, 0) AS n_incidents",
         "first_incident_id",
@@ -111,3 +110,13 @@ def fire_day_contrast(hourly: DataFrame, incidents: DataFrame) -> DataFrame:
         .groupBy("measure", "site", "fire_day")
         .agg(F.expr("count(*) AS n_hours"), F.avg("value").alias("mean_value"), F.median("value").alias("median_value"))
     )
+
+
+def _one_row_per_number(spans: DataFrame, name: str) -> DataFrame:
+    """Repeat each site's row for every number from its `first` to its `last`, spreading long spans over tasks."""
+    return (
+        spans.where("first <= last")
+        .withColumn("first", F.expr(f"explode(sequence(first, last, {_NUMBERS_PER_PIECE}))"))
+        .repartition("site", "first")
+        .withColumn(name, F.expr(f"explode(sequence(first, least(last, first + {_NUMBERS_PER_PIECE - 1})))"))
+    )

@@ -16,6 +16,8 @@ RECOMMENDED_SETTINGS = {
     # Readings compress to about three bytes a row, so even a small file is worth several tasks.
     "spark.sql.files.openCostInBytes": "128k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # The longer jobs generate more classes than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python call site of every column expression makes building a plan many times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

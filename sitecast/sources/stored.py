@@ -20,6 +20,7 @@ from pyspark.sql.types import StructType
 from sitecast.operators.joins import join_lookup
 from sitecast.sources.paths import SharedPath
 from sitecast.sources.scratch import materialize
+from sitecast.sources.tables import write_parquet
 
 Schema = StructType | str
 Transform = Callable[[DataFrame], DataFrame]
@@ -127,7 +128,7 @@ class StoredTable:
         if label is not None and not re.fullmatch(r"[\w-]+", label):
             raise ValueError(f"A label consists of letters, digits, '_' and '-', unlike {label!r}")
         batch = Batch(last, first, label or "", f"batch-{uuid4().hex}")
-        rows.write.parquet(f"{self.path}/{batch.folder}")
+        write_parquet(rows, f"{self.path}/{batch.folder}")
         SharedPath(self.spark, f"{self.path}/_commits/{batch.marker}").create_marker()
         self.schema = self.schema or rows.schema
         self._record(batch)

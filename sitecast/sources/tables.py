@@ -31,6 +31,9 @@ SCHEMAS = {
 # A stream works off a backlog in micro-batches of this much input, so that a stop loses little.
 BYTES_PER_BATCH = 64 << 30
 
+# Overlapping samples repeat long runs of values. Dictionary codes would hide those from the compressor.
+_TENSOR_OPTIONS = {"parquet.enable.dictionary": False, "compression": "zstd"}
+
 
 def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read `<data_dir>/<name>.parquet`, a file or a folder, with its declared schema."""
@@ -67,5 +70,11 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch:
 
 def write_table(table: DataFrame, path: str) -> DataFrame:
     """Write a new Parquet table and return the stored copy. An existing path is an error, never replaced."""
-    table.write.parquet(path)
+    write_parquet(table, path)
     return table.sparkSession.read.schema(table.schema).parquet(path)
+
+
+def write_parquet(table: DataFrame, path: str) -> None:
+    """Write a new Parquet folder with the encoding that suits the table."""
+    has_tensors = any(data_type.startswith("array<array") for _, data_type in table.dtypes)
+    table.write.options(**(_TENSOR_OPTIONS if has_tensors else {})).parquet(path)

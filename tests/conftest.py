@@ -19,6 +19,9 @@ def spark(tmp_path_factory):
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "4g",
+        # The tables are tiny, so planning and JVM warm-up are what take time.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.sql.ui.explainMode": "simple",
         # A zone with daylight saving, which no result may depend on.
         "spark.sql.session.timeZone": "America/Los_Angeles",
     }

@@ -7,6 +7,7 @@ from datetime import date
 import pytest
 
 from sitecast.catalogue import resolve_measure
+from sitecast.cli import main
 from sitecast.jobs.acquire import PayloadStore, check_incidents, download_exports, fetch_missing, write_manifest
 from sitecast.operators.fetching import FetchPolicy, fetch_one, fetch_requests
 from sitecast.operators.incidents import MalformedDateError, incident_ranges, split_by_year
@@ -139,6 +140,16 @@ def test_completing_a_named_run_tries_nothing_twice(spark, incidents, tmp_path):
     assert rows_of(outcomes, "site", "status", "attempts") == [(1, "fetched", 1), (1, "fetched", 1), (2, "failed", 3)]
 
 
+def test_command_line_download_skips_existing_files_and_writes_real_ones(spark, incidents, tmp_path):
+    (tmp_path / "earlier").mkdir()
+    (tmp_path / "earlier" / FILES[0]).write_bytes(b"")
+    # A data URL answers with its own text, so it stands in for a portal.
+    options = ["--measure=TEMP", "--base-url=data:,", f"--existing={tmp_path}/earlier", f"--as-files={tmp_path}/raw"]
+    main(["download", incidents, str(tmp_path / "store"), *options])
+    contents = [(tmp_path / "raw/TEMP" / name).read_text() for name in FILES]
+    assert contents[0] == "" and "&sitelist=1&" in contents[1] and "&sitelist=2&" in contents[2]
+
+
 def test_url_transport_reads_whole_payloads_within_the_timeout(tmp_path):
     payload = bytes(range(256)) * 1_000
     (tmp_path / "export").write_bytes(payload)

@@ -14,7 +14,7 @@ from sitecast.models.daily_shapes import cluster_daily_shapes
 from sitecast.models.forecasts import prediction_intervals, train_day_ahead
 from sitecast.models.gru import GruForecaster
 from sitecast.models.robust import fit_huber
-from sitecast.models.sequence import Training, load_sequence_model, train_sequence_model
+from sitecast.models.sequence import Training, forecast_latest, load_sequence_model, train_sequence_model
 from sitecast.plans import archive, models
 from sitecast.plans.samples_sql import MULTIVARIATE_SAMPLES
 from sitecast.plans.shared_sql import HOURLY_VALUES, IS_TIMED, LOGGED_HOURS, unbroken_runs
@@ -255,8 +255,9 @@ def test_sequence_model_beats_repeating_the_last_input(spark, medium_dir):
 
 
 def test_sequence_training_resumes_where_it_stopped(spark, odd_dir, tmp_path):
+    readings = load_table(spark, odd_dir, "logger_hours")
+
     def train(name, **settings):
-        readings = load_table(spark, odd_dir, "logger_hours")
         train_sequence_model(readings, str(tmp_path / name), training=Training(epochs=2, **settings))
         return load_sequence_model(spark, str(tmp_path / name))
 
@@ -266,6 +267,8 @@ def test_sequence_training_resumes_where_it_stopped(spark, odd_dir, tmp_path):
     resumed, unbroken = train("stopped"), train("unbroken")
     assert resumed.epoch == 2 and np.isfinite(resumed.weights).all()
     np.testing.assert_allclose(resumed.weights, unbroken.weights, atol=1e-5)
+    forecasts = np.array([row.forecast for row in forecast_latest(readings, resumed).collect()])
+    assert forecasts.shape == (5, 24, 8) and np.isfinite(forecasts).all()
     with pytest.raises(ValueError, match="other settings"):
         train("stopped", hidden=5)
 
