@@ -61,6 +61,7 @@ def write_site_lookup(
     spark: SparkSession, files: DataFrame | str, output: str, export_format: ExportFormat = DEFAULT_FORMAT
 ) -> DataFrame:
     """Write the distinct (site, name) pairs found in the exports as CSV to `output`, and return them."""
+    SharedPath(spark, output).require_new()
     lookup = materialize(site_dimension(read_records(open_files(spark, files), ["site", "name"], export_format)))
     write_csv(lookup, output)
     return lookup
@@ -80,6 +81,7 @@ def write_combined_exports(
     and unreadable files are skipped with a warning and listed in `<output>/problems`, as are hand-saved names with
     bad dates; in strict mode those names stop the run before it writes.
     """
+    SharedPath(spark, output).require_new()
     sites = sites if isinstance(sites, DataFrame) else read_sites_csv(spark, sites)
     exports = open_exports(open_files(spark, files), export_format)
     headers = materialize(exports.select("path", "file_name", "unreadable", "header", "column_names"))
@@ -99,6 +101,7 @@ def load_exports(
     spark: SparkSession, files: DataFrame | str, output: str, export_format: ExportFormat = DEFAULT_FORMAT
 ) -> tuple[DataFrame, DataFrame]:
     """Write the usable records to `<output>/accepted` and all others to `<output>/quarantine`, and return both."""
+    SharedPath(spark, f"{output}/accepted").require_new()
     screened = stash(screen_records(open_files(spark, files), export_format))
     accepted = write_table(accepted_records(screened), f"{output}/accepted")
     return accepted, write_table(rejected_records(screened), f"{output}/quarantine")

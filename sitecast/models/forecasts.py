@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from sitecast.catalogue import FEATURES
 from sitecast.functions.dates import date_and_hour
 from sitecast.functions.values import is_finite
-from sitecast.models.arrays import Windows, map_windows, pack_hours, pack_rows, soften, unsoften
+from sitecast.models.arrays import Columns, Windows, map_windows, pack_hours, pack_rows, soften, unsoften
 from sitecast.models.ridge import LinearModel, cross_products, solve_ridge
 from sitecast.operators.samples import DAY_AHEAD, TWO_HOURS_AHEAD, SampleShape
 from sitecast.operators.splits import DEFAULT_HOLD_OUT, HoldOut, draw_test_sites
@@ -42,11 +42,11 @@ def train_day_ahead(
     def inputs_and_targets(windows: Windows) -> np.ndarray:
         targets = soften(windows.first_feature[:, shape.window :])
         known = np.isfinite(targets).any(axis=1)
-        return np.hstack([_describe(windows.values[:, : shape.window]), _fill_missing(targets)])[known]
+        return np.hstack([_model_inputs(windows.values[:, : shape.window]), _fill_missing(targets)])[known]
 
-    n_inputs = _describe(np.zeros((1, shape.window, len(features)))).shape[1]
+    n_inputs = _model_inputs(np.zeros((1, shape.window, len(features)))).shape[1]
     products = cross_products(packed.where(~draw.is_test()), shape.span, inputs_and_targets)
-    _fit_or_persist(products, n_inputs, shape, _DAY_AHEAD_PENALTY).save(spark, f"{output}/model")
+    _fit_or_repeat(products, n_inputs, shape, _DAY_AHEAD_PENALTY).save(spark, f"{output}/model")
 
     model = LinearModel.load(spark, f"{output}/model")
     write_table(step_errors(forecast_day_ahead(packed.where(draw.is_test()), model, shape)), f"{output}/test_errors")
@@ -57,13 +57,13 @@ def train_day_ahead(
 def forecast_day_ahead(packed: DataFrame, model: LinearModel, shape: SampleShape = DAY_AHEAD) -> DataFrame:
     """Apply a model of `train_day_ahead` to every sample of `pack_rows`, next to what really happened."""
 
-    def forecast(windows: Windows) -> dict[str, np.ndarray]:
+    def forecast(windows: Windows) -> Columns:
         return {
             "site": windows.site,
             "window_start_idx": windows.start,
             "last_input": windows.first_feature[:, shape.window - 1],
             "actual": windows.first_feature[:, shape.window :],
-            "forecast": unsoften(model.predict(_describe(windows.values[:, : shape.window]))),
+            "forecast": unsoften(model.predict(_model_inputs(windows.values[:, : shape.window]))),
         }
 
     schema = "site bigint, window_start_idx bigint, last_input double, actual array<double>, forecast array<double>"
@@ -96,18 +96,18 @@ def prediction_intervals(
     draw = draw_test_sites(packed, hold_out)
     train = packed.where(~draw.is_test())
     products = cross_products(train, shape.span, lambda windows: soften(windows.first_feature))
-    model = _fit_or_persist(products, shape.window, shape, penalty=1.0)
+    model = _fit_or_repeat(products, shape.window, shape, penalty=1.0)
 
     def centre(windows: Windows) -> np.ndarray:
         return model.predict(soften(windows.first_feature[:, : shape.window]))[:, -1]
 
-    def error(windows: Windows) -> dict[str, np.ndarray]:
+    def error(windows: Windows) -> Columns:
         return {"error": soften(windows.first_feature[:, -1]) - centre(windows)}
 
     tails = [(1 - coverage) / 2, (1 + coverage) / 2]
     low, high = map_windows(train, shape.span, error, "error double").approxQuantile("error", tails, 0.001) or (0, 0)
 
-    def interval(windows: Windows) -> dict[str, np.ndarray]:
+    def interval(windows: Windows) -> Columns:
         middle = centre(windows)
         return {
             "site": windows.site,
@@ -123,7 +123,7 @@ def prediction_intervals(
     return intervals.select("site", *start, "actual", draw.split(), "lower_bound", "upper_bound")
 
 
-def _fit_or_persist(products: dict[int, np.ndarray], n_inputs: int, shape: SampleShape, penalty: float) -> LinearModel:
+def _fit_or_repeat(products: dict[int, np.ndarray], n_inputs: int, shape: SampleShape, penalty: float) -> LinearModel:
     """Solve the model or, with nothing to train on, repeat the last value. The inputs must start with the window."""
     if products:
         return solve_ridge(products[0], slice(n_inputs), slice(n_inputs, None), penalty)
@@ -132,7 +132,7 @@ def _fit_or_persist(products: dict[int, np.ndarray], n_inputs: int, shape: Sampl
     return LinearModel(coefficients, 0)
 
 
-def _describe(inputs: np.ndarray) -> np.ndarray:
+def _model_inputs(inputs: np.ndarray) -> np.ndarray:
     """The model's inputs: the particle curve with and without spikes, its shape by its level, and weather trends."""
     curve = _fill_missing(soften(inputs[:, :, 0]))
     neighbours = sliding_window_view(np.pad(curve, ((0, 0), (1, 1)), "reflect"), 3, axis=1)

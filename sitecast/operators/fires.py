@@ -12,6 +12,7 @@ from sitecast.operators.joins import join_lookup
 from sitecast.operators.samples import SampleShape
 from sitecast.operators.splits import TEST, TRAIN
 from sitecast.operators.summaries import earliest_peak
+from sitecast.operators.windows import tasks_for_windows
 from sitecast.sources.scratch import materialize
 
 _NUMBERS_PER_PIECE = 256
@@ -37,7 +38,8 @@ def fires_of_samples(readings: DataFrame, incidents: DataFrame, shape: SampleSha
     first_sample = F.greatest(F.ceil((n_so_far - F.col("n_today") - shape.window) / shape.stride), F.lit(0))
     last_sample = F.least(F.floor((n_so_far - 1 - shape.window) / shape.stride), shape.count(n_rows) - 1)
     spans = days.join(fires, ["site", "date"], "left").withColumns({"first": first_sample, "last": last_sample})
-    return _one_row_per_number(spans, "sample").selectExpr(
+    n_tasks = tasks_for_windows(days.sparkSession, days.selectExpr("coalesce(sum(n_today), 0)").collect()[0][0])
+    return _one_row_per_number(spans, "sample", n_tasks).selectExpr(
         "site",
         f"sample * {shape.stride} AS window_start_idx",
         "date AS y_start_date",
@@ -112,11 +114,11 @@ def fire_day_contrast(hourly: DataFrame, incidents: DataFrame) -> DataFrame:
     )
 
 
-def _one_row_per_number(spans: DataFrame, name: str) -> DataFrame:
+def _one_row_per_number(spans: DataFrame, name: str, n_tasks: int) -> DataFrame:
     """Repeat each site's row for every number from its `first` to its `last`, spreading long spans over tasks."""
     return (
         spans.where("first <= last")
         .withColumn("first", F.expr(f"explode(sequence(first, last, {_NUMBERS_PER_PIECE}))"))
-        .repartition("site", "first")
+        .repartition(n_tasks, "site", "first")
         .withColumn(name, F.expr(f"explode(sequence(first, least(last, first + {_NUMBERS_PER_PIECE - 1})))"))
     )

@@ -14,7 +14,7 @@ import math
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from sitecast.operators import ordering
@@ -49,10 +49,8 @@ def row_blocks(rows: DataFrame, series: Sequence[str], order: Sequence[str], spa
     length = max(ordering.SHORT_SERIES_ROWS, _CELLS_PER_BLOCK * located.typical_cell_rows, span)
     first_block, last_block = f"greatest(_first - {span - 1}, 0) div {length}", f"(_first + _size - 1) div {length}"
 
-    # Adaptive execution would size tasks by the bytes before windows multiply them, so they are sized by rows here,
-    # in whole waves. The blocks of a series are dealt to the tasks in turn.
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    n_tasks = min(cores * max(1, math.ceil(located.n_rows / _ROWS_PER_TASK / cores)), _MAX_TASKS)
+    # The blocks of a series are dealt to the tasks in turn, which spreads a long one more evenly than hashing.
+    n_tasks = tasks_for_windows(rows.sparkSession, located.n_rows)
     dealt = (
         located.rows.withColumn("_block", F.expr(f"explode(sequence({first_block}, {last_block}))"))
         .withColumn("_task", F.pmod(F.hash(*series) + F.col("_block"), F.lit(n_tasks)).cast("int"))
@@ -62,6 +60,15 @@ def row_blocks(rows: DataFrame, series: Sequence[str], order: Sequence[str], spa
     return RowBlocks(dealt, [*series, "_block", "_task"], length)
 
 
+def tasks_for_windows(spark: SparkSession, n_rows: int) -> int:
+    """How many tasks should turn `n_rows` rows into windows: a multiple of the cores that grows with the rows.
+
+    Adaptive execution would go by the shuffled bytes, which say little about the size of the windows.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    return min(cores * max(1, math.ceil(n_rows / _ROWS_PER_TASK / cores)), _MAX_TASKS)
+
+
 def row_stretches(rows: DataFrame, series: Sequence[str], order: Sequence[str], span: int) -> DataFrame:
     """Stretches for windows of `span` successive rows: the series, `first_index` and `rows`."""
     payload = [name for name in rows.columns if name not in (*series, *order)]

@@ -19,15 +19,17 @@ class SharedPath:
     def exists(self) -> bool:
         return self._file_system.exists(self._path)
 
+    def require_new(self) -> None:
+        """Fail if something is there, so that a job can find out before its costly part."""
+        if self.exists():
+            raise FileExistsError(f"{self} already exists")
+
     def child_names(self) -> list[str]:
         """The sorted names directly inside this folder; none if it does not exist."""
         if not self.exists():
             return []
         return sorted(status.getPath().getName() for status in self._file_system.listStatus(self._path))
 
-    def create_folder(self) -> None:
-        self._file_system.mkdirs(self._path)
-
     def create_marker(self) -> None:
         """Create an empty file, failing if one is there."""
         self._file_system.create(self._path, False).close()
@@ -42,7 +44,6 @@ class SharedPath:
 
     def create_temporary_folder(self) -> None:
         """Create a folder that goes away when the application ends. An existing path is refused, never adopted."""
-        if self.exists():
-            raise FileExistsError(str(self))
-        self.create_folder()
+        self.require_new()
+        self._file_system.mkdirs(self._path)
         self._file_system.deleteOnExit(self._path)

@@ -1,10 +1,12 @@
 from __future__ import annotations
 
+import os
 import shutil
 import time
 from datetime import date
 
 import pytest
+from pyspark import TaskContext
 
 from sitecast.catalogue import resolve_measure
 from sitecast.cli import main
@@ -125,6 +127,17 @@ def test_a_second_run_fetches_only_the_failures(spark, incidents, tmp_path):
     assert rows_of(store.files(), "file_name", "content") == list(zip(FILES, [b"\0\xff\1", b"\0\xff\1", b"\0\xff\5"]))
 
 
+def test_payloads_are_stored_once_when_every_task_dies_once(spark, incidents, tmp_path):
+    def answer(request, attempt):
+        if TaskContext.get().attemptNumber() == 0:
+            os._exit(1)
+        return b"payload"
+
+    outcomes = download_exports(spark, incidents, "TEMP", str(tmp_path), scripted(answer))
+    assert rows_of(outcomes, "status", "attempts") == [("fetched", 1)] * 3
+    assert rows_of(PayloadStore(spark, str(tmp_path)).files(), "file_name") == [(name,) for name in FILES]
+
+
 def test_an_uncommitted_payload_is_fetched_again(spark, incidents, tmp_path):
     download_exports(spark, incidents, "TEMP", str(tmp_path / "whole"), site_2_answers_at(1))
     shutil.copytree(tmp_path / "whole", tmp_path / "stopped", ignore=shutil.ignore_patterns("_commits"))
