@@ -1,6 +1,24 @@
-"""Naming columns safely."""
+"""Helpers for naming and adding columns."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 
 def quoted(name: str) -> str:
     """A column name that Spark takes literally, even if it holds dots or backticks."""
     return "`" + name.replace("`", "``") + "`"
+
+
+def compute_once(table: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
+    """Add costly columns as the output of a one-row generator.
+
+    Spark pushes a filter below a projection by copying the projected expression into it, once per mention. It
+    cannot do so with a generator, so these columns are computed once whatever is asked of them later. A generator
+    also starts a new method in the generated code, which keeps methods small enough for the JVM to compile.
+    """
+    values = F.struct(*(column.alias(name) for name, column in columns.items()))
+    return table.select("*", F.inline(F.array(values))) if columns else table

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sitecast.functions.columns import compute_once
 from sitecast.functions.dates import HOURS_PER_DAY
 from sitecast.functions.file_names import download_site, ending_date_range
 from sitecast.functions.text import empty_to_null, is_bigint, is_blank, is_decimal
@@ -20,12 +21,9 @@ INFERRED_TYPES = ("empty", "bigint", "double", "string")
 
 def with_name_parts(files: DataFrame) -> DataFrame:
     """Add what a file's name says: start_date and end_date, and for a regular download `named_site` too."""
-    file_name, days = F.col("file_name"), F.col("_days")
-    return (
-        files.withColumn("_days", ending_date_range(file_name))
-        .select("*", "_days.*", F.when(days.isNotNull(), download_site(file_name, F.col("folder"))).alias("named_site"))
-        .drop("_days")
-    )
+    file_name = F.col("file_name")
+    parts = {"_days": ending_date_range(file_name), "_site": download_site(file_name, F.col("folder"))}
+    return compute_once(files, parts).selectExpr("*", "_days.*", "nvl2(_days, _site, NULL) AS named_site").drop(*parts)
 
 
 def catalogue_files(files: DataFrame) -> DataFrame:

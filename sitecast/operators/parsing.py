@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sitecast.export_format import DEFAULT_FORMAT, ExportFormat
+from sitecast.functions.columns import compute_once
 from sitecast.functions.dates import parse_iso_date
 from sitecast.functions.text import (
     WHITE_SPACE,
@@ -43,7 +44,7 @@ def open_exports(files: DataFrame, export_format: ExportFormat = DEFAULT_FORMAT)
     without_mark = F.when(text.startswith(_BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
     lines_before_header = count_line_feeds(F.regexp_extract(body, rf"\A[{WHITE_SPACE}]*+", 0))
     bodies = decode_exports(files).withColumn("body", strip_footer(without_mark, export_format.footer_marker))
-    split = _compute_once(
+    split = compute_once(
         bodies,
         {"unreadable": text.isNull(), "lines": F.split(body, "\n"), "header_no": lines_before_header + 1},
     )
@@ -80,7 +81,7 @@ def export_records(
         f"_position_{index}": (F.array_position("column_names", header_name) - 1).cast("int")
         for index, header_name in enumerate(names)
     }
-    lines = export_lines(exports.withColumns(positions).drop("header", "unreadable"))
+    lines = export_lines(compute_once(exports, positions).drop("header", "unreadable"))
     typed, text = {}, {}
     for (header_name, name), position in zip(names.items(), positions):
         field = F.get("fields", F.col(position))
@@ -88,7 +89,7 @@ def export_records(
             typed[name] = _parse(header_name, field, export_format)
         else:
             text[name] = empty_to_null(field)
-    return _compute_once(lines, typed).withColumns(text).drop("header_no", *positions)
+    return compute_once(lines, typed).withColumns(text).drop("header_no", *positions)
 
 
 def read_records(
@@ -135,13 +136,3 @@ def _parse(reading_column: str, field: Column, export_format: ExportFormat) -> C
     if reading_column == "value":
         return parse_decimal(field)
     return parse_whole_number(field, "bigint" if reading_column == "site" else "int")
-
-
-def _compute_once(table: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
-    """Add costly columns as the output of a one-row generator.
-
-    Spark pushes a filter below a projection by copying the projected expression into it, once per mention. It
-    cannot do so with a generator, so these columns are computed once whatever is asked of them later.
-    """
-    values = F.struct(*(column.alias(name) for name, column in columns.items()))
-    return table.select("*", F.inline(F.array(values))) if columns else table
