@@ -15,7 +15,8 @@ from sitecast.sources.tables import SCHEMAS
 
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB session with a view for each table in the folder."""
-    connection = duckdb.connect()
+    # By default DuckDB would spill into the working directory.
+    connection = duckdb.connect(config={"temp_directory": ""})
     for name in SCHEMAS:
         path = f"{data_dir}/{name}.parquet"
         if os.path.exists(path):
