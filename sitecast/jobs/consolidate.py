@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -79,12 +80,13 @@ def write_combined_exports(
 
     `sites` is the lookup or the path of its CSV. Every table has all export columns that occur in the run. Empty
     and unreadable files are skipped with a warning and listed in `<output>/problems`, as are hand-saved names with
-    bad dates; in strict mode those names stop the run before it writes.
+    bad dates; in strict mode those names stop the run before it writes. A folder without records gets just the
+    header.
     """
     SharedPath(spark, output).require_new()
     sites = sites if isinstance(sites, DataFrame) else read_sites_csv(spark, sites)
     exports = open_exports(open_files(spark, files), export_format)
-    headers = materialize(exports.select("path", "file_name", "unreadable", "header", "column_names"))
+    headers = materialize(exports.select("path", "folder", "file_name", "unreadable", "header", "column_names"))
     problems = export_problems(headers, export_format)
     for problem, n_files, example in problems.groupBy("problem").agg(F.count("*"), F.min("path")).collect():
         if strict and problem == "bad_dates":
@@ -93,6 +95,8 @@ def write_combined_exports(
 
     combined = stash(combine_exports(exports, sites, further_columns(headers), export_format))
     write_combined_csv(combined.drop("file_name"), "folder", output, keep_column=False)
+    for (folder,) in headers.select("folder").subtract(combined.select("folder").distinct()).collect():
+        write_csv(combined.drop("folder", "file_name").limit(0), f"{output}/combined_{quote(folder, safe='')}")
     write_table(problems, f"{output}/problems")
     return combined
 

@@ -110,6 +110,13 @@ def test_combining_aligns_by_name_and_keeps_further_columns(spark, folder, tmp_p
     assert "empty.csv" in caplog.text and "latin.csv" in caplog.text
 
 
+def test_a_folder_without_records_gets_just_the_header(spark, folder, tmp_path):
+    arguments = str(folder / "header.csv"), str(tmp_path / "sites.csv"), str(tmp_path / "out")
+    consolidate.write_combined_exports(spark, *arguments)
+    (part,) = (tmp_path / "out/combined_TEMP").glob("*.csv")
+    assert part.read_text() == "path,line_no,site,date,start_hour,value,name_x,start_date,end_date,name_y\n"
+
+
 def test_rare_columns_beyond_the_limit_are_kept_as_json(spark, folder, tmp_path):
     exports, sites = open_exports(read_folder(spark, str(folder))), read_sites_csv(spark, str(tmp_path / "sites.csv"))
     combined = combine_exports(exports, sites, further_columns(exports, limit=1))
