@@ -1,68 +1,23 @@
-"""Groups of sites that are linked through shared fires: the connected components of the incident list.
-
-The method alternates the two star operations of Kiveris et al., "Connected Components in MapReduce and Beyond"
-(2014), so the number of passes grows with the logarithm of a chain's length. Each task also merges whatever is
-connected within its own batch, which removes most passes in practice.
-"""
+"""Groups of sites that are linked through shared fires: the connected components of the incident list."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sitecast.operators.components import connected_components
 from sitecast.operators.joins import join_lookup
 from sitecast.sources.scratch import materialize
 
-_LINK_SCHEMA = "site bigint, parent bigint"
-
 
 def linked_site_groups(incidents: DataFrame) -> DataFrame:
     """Every site in the incident list with the smallest site of its group as `group_id`, and the `group_size`."""
     members = materialize(incidents.where("site IS NOT NULL").select("incident_id", "site").distinct())
     # Linking each site to the smallest site of its fire connects as much as all pairs would.
-    hubs = members.where("incident_id IS NOT NULL").groupBy("incident_id").agg(F.min("site").alias("parent"))
-    links = join_lookup(members, hubs, ["incident_id"]).selectExpr("site", "coalesce(parent, site) AS parent")
-    groups = connected_components(links)
+    hubs = members.where("incident_id IS NOT NULL").groupBy("incident_id").agg(F.min("site").alias("hub"))
+    links = join_lookup(members, hubs, ["incident_id"], "inner").select("site", "hub")
+    components = connected_components(links).toDF("site", "component")
+    sites = join_lookup(members.select("site").distinct(), components, ["site"])
+    groups = sites.selectExpr("site", "coalesce(component, site) AS group_id")
     sizes = groups.groupBy("group_id").agg(F.expr("count(*) AS group_size"))
     return join_lookup(groups, sizes, ["group_id"], "inner")
-
-
-def connected_components(links: DataFrame) -> DataFrame:
-    """From links (site, parent) with parent <= site, each site and the smallest site it is connected to."""
-    while True:
-        links = materialize(_merge_batches(_merge_batches(links).repartition("site")))
-        if _is_settled(links):
-            return links.selectExpr("site", "parent AS group_id").distinct()
-        lowest = links.groupBy(F.col("site").alias("parent")).agg(F.min("parent").alias("grandparent"))
-        links = join_lookup(links, lowest, ["parent"]).selectExpr("site", "grandparent AS parent")
-
-
-def _is_settled(links: DataFrame) -> bool:
-    """Whether the links form stars: every site has one parent, and every parent is its own."""
-    claims = links.unionByName(links.selectExpr("parent AS site", "parent"))
-    return claims.groupBy("site").agg(F.expr("min(parent) < max(parent) AS torn")).where("torn").isEmpty()
-
-
-def _merge_batches(links: DataFrame) -> DataFrame:
-    """Replace each batch of links by one link from each of its sites to the smallest site that it reaches.
-
-    Links are sorted first, so that a task that is run again forms the same batches and emits the same rows.
-    """
-
-    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sites, ends = np.unique([column.to_numpy() for column in batch.columns], return_inverse=True)
-            root = np.arange(len(sites))
-            ends = ends.reshape(2, -1)
-            while (ends[0] != ends[1]).any():
-                np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
-                while (root != root[root]).any():
-                    root = root[root]
-                ends = root[ends]
-            yield pa.record_batch({"site": sites, "parent": sites[root]})
-
-    return links.select("site", "parent").sortWithinPartitions("site", "parent").mapInArrow(merge, _LINK_SCHEMA)
