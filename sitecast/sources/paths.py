@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 
@@ -16,6 +19,10 @@ class SharedPath:
     def __str__(self) -> str:
         return self._path.toString()
 
+    def uri(self) -> str:
+        """The absolute path with its file system's scheme and authority."""
+        return self._file_system.makeQualified(self._path).toString()
+
     def exists(self) -> bool:
         return self._file_system.exists(self._path)
 
@@ -47,3 +54,13 @@ class SharedPath:
         self.require_new()
         self._file_system.mkdirs(self._path)
         self._file_system.deleteOnExit(self._path)
+
+    @contextmanager
+    def created_for_block(self) -> Iterator[None]:
+        """Create a folder and remove it after the `with` block. An existing path is refused, never adopted."""
+        self.create_temporary_folder()
+        try:
+            yield
+        finally:
+            self._file_system.delete(self._path, True)
+            self._file_system.cancelDeleteOnExit(self._path)

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,26 +13,42 @@ from sitecast.sources.tables import write_table
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The session's checkpoint folder. Only a single-machine session that names none gets a temporary one."""
+    """The session's checkpoint folder. A session that names none gets a new one on Hadoop's default file system."""
     context = spark.sparkContext
     in_use = context.getCheckpointDir()
-    folder = spark.conf.get("spark.checkpoint.dir", None) or in_use
-    if not folder:
-        if not context.master.startswith("local"):
-            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach")
-        folder = tempfile.mkdtemp(prefix="sitecast-")
+    folder = spark.conf.get("spark.checkpoint.dir", None) or in_use or _default_folder(spark)
     if not in_use:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
 
 
+def _default_folder(spark: SparkSession) -> str:
+    folder = SharedPath(spark, f"/tmp/sitecast-{uuid4().hex}")
+    if folder.uri().startswith("file:") and not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError("The default file system is local: set spark.checkpoint.dir to a folder that all can reach")
+    folder.create_temporary_folder()
+    return folder.uri()
+
+
 def work_folder(spark: SparkSession, purpose: str) -> str:
     """A new, empty folder in shared storage that lasts as long as the application."""
-    folder = f"{shared_folder(spark)}/sitecast-{purpose}-{uuid4().hex}"
+    folder = _new_path(spark, purpose)
     SharedPath(spark, folder).create_temporary_folder()
     return folder
 
 
+@contextmanager
+def short_lived_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """A new, empty folder in shared storage that is removed at the end of the `with` block."""
+    folder = _new_path(spark, purpose)
+    with SharedPath(spark, folder).created_for_block():
+        yield folder
+
+
+def _new_path(spark: SparkSession, purpose: str) -> str:
+    return f"{shared_folder(spark)}/sitecast-{purpose}-{uuid4().hex}"
+
+
 def materialize(table: DataFrame) -> DataFrame:
     """Compute a table once and cut its lineage with a reliable checkpoint. Best for aggregated or packed rows."""
     shared_folder(table.sparkSession)
