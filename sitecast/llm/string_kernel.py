@@ -2,7 +2,7 @@
 
 A word, with a mark at either end, is described by its subsequences of three characters. Each skipped character
 multiplies a subsequence's weight by `DECAY`, so a word with an inserted or a missing letter stays close to the
-original. The kernel is the cosine of two such descriptions, raised to `POWER` to quieten chance overlaps.
+original. The kernel is the cosine of two such descriptions, raised to a whole power to quieten chance overlaps.
 """
 
 from __future__ import annotations
@@ -16,7 +16,6 @@ from sitecast.llm.texts import by_length
 
 DECAY = 0.7
 MAX_SKIPPED = 2
-POWER = 3
 
 _ID_BITS = 24
 _GROUP_WORDS = 256
@@ -25,8 +24,9 @@ _GROUP_WORDS = 256
 class LandmarkKernel:
     """The kernel between any words and the landmarks."""
 
-    def __init__(self, landmarks: pa.Array):
-        described = [(indices, *_subsequences(characters)) for indices, characters in by_length(landmarks, _GROUP_WORDS)]
+    def __init__(self, landmarks: pa.Array, power: int):
+        self._power = power
+        described = [(indices, *_subsequences(letters)) for indices, letters in by_length(landmarks, _GROUP_WORDS)]
         known = np.unique(np.concatenate([ids.ravel() for _, ids, _ in described]))
         # The table has a row per subsequence of any landmark, after one of zeros for all others.
         self._row_of = np.zeros(1 << _ID_BITS, np.min_scalar_type(len(known)))
@@ -61,12 +61,12 @@ class LandmarkKernel:
                 for one_per_word in rows[skipped == n_skipped]:
                     products += self._table.take(one_per_word, axis=0)
             cosines = products / _norms(ids, skipped)[:, None].astype(np.float32)
-            yield indices, np.multiply.reduce([cosines] * POWER)
+            yield indices, np.multiply.reduce([cosines] * self._power)
 
 
 def _subsequences(characters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For code points with a column per word: a row of ids per choice of three places, and what each choice skips."""
-    # Characters beyond Latin-1 are folded onto a byte. The letters of one alphabet stay distinct, as they lie together.
+    # Characters beyond Latin-1 are folded onto a byte. One alphabet's letters stay distinct, as they lie together.
     codes = np.zeros((len(characters) + 2, characters.shape[1]), np.int32)
     codes[1:-1] = np.where(characters < 256, characters, 128 + characters % 128)
     ids, skipped = [], []

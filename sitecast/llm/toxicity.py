@@ -58,7 +58,8 @@ class Sentences:
         for first, end in zip(*_long_runs(~begins_sentence, text_offsets, _MAX_SENTENCE_WORDS)):
             begins_sentence[first - 1 : end : _MAX_SENTENCE_WORDS] = True
         word_offsets = np.flatnonzero(begins_sentence)
-        return cls(words.dictionary, words.indices.to_numpy(), word_offsets, np.searchsorted(word_offsets, text_offsets))
+        sentence_offsets = np.searchsorted(word_offsets, text_offsets)
+        return cls(words.dictionary, words.indices.to_numpy(), word_offsets, sentence_offsets)
 
     def sums(self, word_values: np.ndarray) -> np.ndarray:
         """For each sentence, the sum of its words' values."""
@@ -73,9 +74,10 @@ class Sentences:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The `landmarks` with their `weights`, the sentences' `bias`, and the coefficients of the logistic `curve`."""
+    """The kernel's `landmarks` and `power`, the machine's `weights` and `bias`, and the logistic `curve`."""
 
     landmarks: pa.Array
+    power: int
     weights: np.ndarray
     bias: float
     curve: np.ndarray
@@ -85,7 +87,7 @@ class ToxicityModel:
         if len(self.landmarks) == 0:
             return np.zeros(len(texts))
         sentences = Sentences.of(texts)
-        values = LandmarkKernel(self.landmarks).weighted_sums(sentences.vocabulary, self.weights)
+        values = LandmarkKernel(self.landmarks, self.power).weighted_sums(sentences.vocabulary, self.weights)
         return logistic(sentences.evidence(sentences.sums(values) + self.bias) @ self.curve)
 
 

@@ -20,24 +20,33 @@ from sitecast.llm.frames import store
 from sitecast.llm.string_kernel import LandmarkKernel
 from sitecast.llm.texts import valid_text
 from sitecast.llm.toxicity import Sentences, ToxicityModel, logistic
+from sitecast.sources.scratch import materialize
 
 # Landmarks are found through cues: the first so many characters of a word, so that its inflections count together.
 _CUE_LENGTHS = (3, 4, 5, 6, 7, 9, 32)
 _CANDIDATES_PER_LENGTH = 500
-_LANDMARKS_PER_CUE = 2
-_MIN_ASSOCIATION = 4.0
-_CLEAN_SENTENCES = 6000
-_COST = 2.0
+_LANDMARKS_PER_CUE = 3
+_MIN_ASSOCIATION = 3.0
+_EXPLAINED = 0.85
+_PURITY_POWER = 4
+
+# Each refinement adds the most suspect clean sentences to as many random ones.
+_CLEAN_SENTENCES = 3000
+_COST = 1.0
 _CURVE_PENALTY = 0.3
 
 
 @dataclass(frozen=True)
 class Training:
-    """The bounds of the sample, for each of the two labels, and the size of the model."""
+    """The bounds of the sample, for each of the two labels, and the shape of the model.
+
+    A `kernel_power` of 2 tolerates more inserted and missing letters than 3, at about twice the false alarms.
+    """
 
     max_texts: int = 2000
     max_bytes: int = 5 << 20
     n_landmarks: int = 192
+    kernel_power: int = 3
     refinements: int = 3
     seed: int = 0
 
@@ -59,7 +68,7 @@ def fit_toxicity(
     doc_id = F.col(quoted(id_col)).cast("bigint").alias("id")
     marks = labels.select(doc_id, F.col(quoted(label_col)).cast("int").alias("label")).where("label IN (0, 1)")
     marks = marks.groupBy("id").agg(F.max("label").alias("label")).join(docs.select(doc_id).distinct(), "id", "semi")
-    marks = marks.withColumn("draw", F.xxhash64(F.lit(training.seed), "id"))
+    marks = materialize(marks.withColumn("draw", F.xxhash64(F.lit(training.seed), "id")))
     clean, toxic = (marks.where(F.col("label") == label).orderBy("draw").limit(training.max_texts) for label in (0, 1))
 
     texts = docs.select(doc_id, valid_text(text_col).alias("text")).join(F.broadcast(clean.union(toxic)), "id")
@@ -69,29 +78,30 @@ def fit_toxicity(
     reached = F.sum("size").over(Window.partitionBy("label").orderBy("draw", "digest"))
     fitting = texts.select("digest", (reached <= training.max_bytes).alias("fits")).where("fits")
     sample = texts.join(F.broadcast(fitting), "digest").toArrow().sort_by("digest")
-    return fit_sample(sample["text"].combine_chunks(), sample["label"].to_numpy() == 1, training)
+    base_rate = marks.agg(F.avg("label")).first()[0]
+    return fit_sample(sample["text"].combine_chunks(), sample["label"].to_numpy() == 1, base_rate, training)
 
 
-def fit_sample(texts: pa.Array, is_toxic: np.ndarray, training: Training = Training()) -> ToxicityModel:
-    """Fit the model on texts in memory."""
+def fit_sample(texts: pa.Array, is_toxic: np.ndarray, base_rate: float, training: Training) -> ToxicityModel:
+    """Fit the model on texts in memory, for a corpus in which the share `base_rate` of the texts is toxic."""
     sentences = Sentences.of(texts)
     n_counterexamples = training.n_landmarks // 4
     chosen, suspicion = _choose_landmarks(sentences, is_toxic, training.n_landmarks - n_counterexamples)
     if len(chosen) == 0:
-        return ToxicityModel(sentences.vocabulary[:0], np.zeros(0), 0.0, np.zeros(0))
+        return ToxicityModel(sentences.vocabulary[:0], training.kernel_power, np.zeros(0), 0.0, np.zeros(0))
 
     text_of = enumerate_rows(np.diff(sentences.sentence_offsets))[0]
     clean_sentences = np.flatnonzero(~is_toxic[text_of])
     clean_words = sentences.words[np.repeat(~is_toxic[text_of], np.diff(sentences.word_offsets))]
-    examples = np.random.default_rng(training.seed).permutation(clean_sentences)[: _CLEAN_SENTENCES // 2]
-    margins = reduce_rows(suspicion[sentences.words], sentences.word_offsets, np.maximum) / suspicion.max() - 1
+    examples = np.random.default_rng(training.seed).permutation(clean_sentences)[:_CLEAN_SENTENCES]
+    margins = 2 * reduce_rows(suspicion[sentences.words], sentences.word_offsets, np.maximum) - 1
     for refinement in range(training.refinements):
         top = reduce_rows(margins, sentences.sentence_offsets, np.maximum)[text_of]
         toxic = np.flatnonzero(is_toxic[text_of] & (margins >= np.minimum(top, 0)) & (margins > -1))
-        examples = np.union1d(examples, clean_sentences[np.argsort(-margins[clean_sentences])[: _CLEAN_SENTENCES // 2]])
+        examples = np.union1d(examples, clean_sentences[np.argsort(-margins[clean_sentences])[:_CLEAN_SENTENCES]])
 
         landmarks = sentences.vocabulary.take(chosen)
-        kernel = LandmarkKernel(landmarks)
+        kernel = LandmarkKernel(landmarks, training.kernel_power)
         whitening = _inverse_root(kernel.matrix(landmarks))
         features = _sentence_kernels(sentences, np.concatenate([toxic, examples]), kernel) @ whitening
         direction, bias = _fit_machine(features, np.repeat([1, -1], [len(toxic), len(examples)]))
@@ -102,13 +112,16 @@ def fit_sample(texts: pa.Array, is_toxic: np.ndarray, training: Training = Train
             # The harmless words that do most harm become landmarks too, so that the machine can set them apart.
             harm = np.bincount(clean_words, minlength=len(values)) * np.maximum(values, 0) ** 3
             chosen = np.union1d(chosen, np.argsort(-harm)[: min(n_counterexamples, np.count_nonzero(harm))])
-    return ToxicityModel(landmarks, weights, bias, _fit_curve(sentences.evidence(margins), is_toxic))
+
+    curve = _fit_curve(sentences.evidence(margins), is_toxic)
+    curve[0] += np.log(base_rate / (1 - base_rate) * (~is_toxic).sum() / is_toxic.sum())
+    return ToxicityModel(landmarks, training.kernel_power, weights, bias, curve)
 
 
 def _choose_landmarks(sentences: Sentences, is_toxic: np.ndarray, limit: int) -> tuple[np.ndarray, np.ndarray]:
     """The words that best explain the toxic texts, and how suspect each word of the vocabulary is.
 
-    Cues are taken greedily by a likelihood-ratio statistic. Each halves the weight of the toxic texts that hold it,
+    Cues are taken greedily by a likelihood-ratio statistic. Each lowers the weight of the toxic texts that hold it,
     so rarer kinds of abuse get their turn, and the harmless words of a much-copied text do not.
     """
     size = len(sentences.vocabulary)
@@ -141,11 +154,12 @@ def _choose_landmarks(sentences: Sentences, is_toxic: np.ndarray, limit: int) ->
         if association[best] < (_MIN_ASSOCIATION if chosen else np.finfo(float).tiny):
             break
         words = members[best][appeal[members[best]] > 0]
-        suspicion[words] = np.maximum(suspicion[words], association[best])
+        purity = 1 - n_clean[best] / len(holders[best]) / (1 - toxic_share)
+        suspicion[words] = np.maximum(suspicion[words], purity**_PURITY_POWER)
         words = words[np.argsort(-appeal[words], kind="stable")[:_LANDMARKS_PER_CUE]]
         chosen.extend(words)
         appeal[words], is_open[best] = 0, len(words) > 0
-        weight[holders[best]] /= 2 if len(words) else 1
+        weight[holders[best]] *= _EXPLAINED if len(words) else 1
     return np.array(chosen[:limit], np.int64), suspicion
 
 
@@ -190,7 +204,7 @@ def _fit_machine(features: np.ndarray, signs: np.ndarray) -> tuple[np.ndarray, f
     while True:
         support = rows[rows @ solution < 1]
         goal = np.linalg.solve(support.T @ support + np.eye(len(solution)) / _COST, support.sum(axis=0))
-        better = min((solution + (goal - solution) / 4**halvings for halvings in range(4)), key=loss)
+        better = min((solution + (goal - solution) / shrink for shrink in (1, 4, 16, 64)), key=loss)
         if loss(better) >= loss(solution) * (1 - 1e-6):
             return solution[:-1], solution[-1]
         solution = better
