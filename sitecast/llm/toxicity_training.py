@@ -155,7 +155,9 @@ def _choose_landmarks(sentences: Sentences, is_toxic: np.ndarray, limit: int) ->
             break
         words = members[best][appeal[members[best]] > 0]
         purity = 1 - n_clean[best] / len(holders[best]) / (1 - toxic_share)
-        suspicion[words] = np.maximum(suspicion[words], purity**_PURITY_POWER)
+        # Among this many words, chance alone gives some an association of about the logarithm of their number.
+        trust = min(1, association[best] / np.log(size) / 2)
+        suspicion[words] = np.maximum(suspicion[words], trust * purity**_PURITY_POWER)
         words = words[np.argsort(-appeal[words], kind="stable")[:_LANDMARKS_PER_CUE]]
         chosen.extend(words)
         appeal[words], is_open[best] = 0, len(words) > 0
