@@ -37,6 +37,7 @@ MEETING_SIZE = 1536
 
 _CELL_SIZE = 128
 _HOSTS = 3
+_AUDITED_AT_ONCE = 2048
 _SETTLED_GROWTH = 1e-3
 _LIST_ENTRY = np.dtype([("node", "<i8"), ("cosine", "<f8"), ("copies", "<i8")])
 
@@ -239,8 +240,8 @@ def _count_probe_links(nodes: DataFrame, descent: Descent, width: int) -> DataFr
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(len(probe_ids), np.int64)
         for batch in batches:
-            for first in range(0, len(batch), MEETING_SIZE):
-                rows = batch[first : first + MEETING_SIZE]
+            for first in range(0, len(batch), _AUDITED_AT_ONCE):
+                rows = batch[first : first + _AUDITED_AT_ONCE]
                 is_link = directions @ _directions(rows["vector"], width).T >= certain
                 counts += (is_link & (probe_ids[:, None] != rows["node"].to_numpy())).sum(axis=1)
         yield pa.record_batch({"node": probe_ids[counts > 0], "n": counts[counts > 0]})
