@@ -37,6 +37,21 @@ class SharedPath:
             return []
         return sorted(status.getPath().getName() for status in self._file_system.listStatus(self._path))
 
+    def files(self) -> Iterator[tuple[str, int, int]]:
+        """Name, size and time in microseconds of each file directly inside this folder, fetched a page at a time."""
+        statuses = self._file_system.listStatusIterator(self._path)
+        while statuses.hasNext():
+            if not (status := statuses.next()).isDirectory():
+                yield status.getPath().getName(), status.getLen(), status.getModificationTime() * 1000
+
+    def total_bytes(self) -> int:
+        """The size of all files below this path."""
+        return self._file_system.getContentSummary(self._path).getLength()
+
+    def create_folder(self) -> None:
+        """Create this folder unless it exists."""
+        self._file_system.mkdirs(self._path)
+
     def create_marker(self) -> None:
         """Create an empty file, failing if one is there."""
         self._file_system.create(self._path, False).close()
@@ -52,7 +67,7 @@ class SharedPath:
     def create_temporary_folder(self) -> None:
         """Create a folder that goes away when the application ends. An existing path is refused, never adopted."""
         self.require_new()
-        self._file_system.mkdirs(self._path)
+        self.create_folder()
         self._file_system.deleteOnExit(self._path)
 
     @contextmanager

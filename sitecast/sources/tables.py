@@ -3,8 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from sitecast.catalogue import Measure, read_catalogue
+from sitecast.session import session_setting
+
+_RESPONSE_SCHEMA = (
+    "response_id bigint, param string, site bigint, start_date date, end_date date, "
+    "http_status int, elapsed_ms int, body binary"
+)
 
 SCHEMAS = {
     "measures": "measure string, param string, units string, ptype string",
@@ -14,10 +21,8 @@ SCHEMAS = {
         "incident_dateonly_extinguished string, site bigint, site_name string, acres double, notes string"
     ),
     "raw_files": "path string, folder string, file_name string, content binary, modified_at timestamp_ntz",
-    "portal_responses": (
-        "response_id bigint, param string, site bigint, start_date date, end_date date, "
-        "http_status int, elapsed_ms int, body binary"
-    ),
+    "portal_responses": _RESPONSE_SCHEMA,
+    "refetch_responses": _RESPONSE_SCHEMA,
     "observations": (
         "row_id bigint, measure string, site bigint, date date, start_hour int, value double, name string, "
         "quality int, loaded_at timestamp_ntz"
@@ -61,20 +66,28 @@ def spread_files(files: DataFrame) -> DataFrame:
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """Read a table as a stream of the Parquet files that arrive in it, however old their time stamps are."""
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFileAge", "36500d")
-    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": BYTES_PER_BATCH}
+    """Read a table as a stream of the Parquet files that arrive in it."""
     # Written as a glob, the path may name a single file as well as a folder.
-    return reader.options(**limit).parquet(f"{data_dir}/{{{name}.parquet}}")
+    return arriving_files(spark, SCHEMAS[name], files_per_batch).parquet(f"{data_dir}/{{{name}.parquet}}")
+
+
+def arriving_files(spark: SparkSession, schema: str, files_per_batch: int | None = None) -> DataStreamReader:
+    """A reader for files as they arrive, however old their time stamps are."""
+    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": BYTES_PER_BATCH}
+    return spark.readStream.schema(schema).options(maxFileAge="36500d", **limit)
 
 
-def write_table(table: DataFrame, path: str) -> DataFrame:
+def write_table(table: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     """Write a new Parquet table and return the stored copy. An existing path is an error, never replaced."""
-    write_parquet(table, path)
+    write_parquet(table, path, partition_by)
     return table.sparkSession.read.schema(table.schema).parquet(path)
 
 
-def write_parquet(table: DataFrame, path: str) -> None:
-    """Write a new Parquet folder with the encoding that suits the table."""
-    has_tensors = any(data_type.startswith("array<array") for _, data_type in table.dtypes)
-    table.write.options(**(_TENSOR_OPTIONS if has_tensors else {})).parquet(path)
+def write_parquet(table: DataFrame, path: str, partition_by: str | None = None) -> None:
+    """Write a new Parquet folder with the encoding that suits the table, and a subfolder per `partition_by` value."""
+    if any(data_type.startswith("array<array") for _, data_type in table.dtypes):
+        # With several files open per task, tensors need not be sorted by their subfolder first.
+        with session_setting(table.sparkSession, "spark.sql.maxConcurrentOutputFileWriters", "4"):
+            table.write.options(**_TENSOR_OPTIONS).parquet(path, partitionBy=partition_by)
+    else:
+        table.write.parquet(path, partitionBy=partition_by)

@@ -66,6 +66,7 @@ def build() -> dict[str, list[tuple]]:
         "incidents": _incidents(),
         "raw_files": _raw_files(),
         "portal_responses": _portal_responses(),
+        "refetch_responses": _refetch_responses(),
         "observations": _observations(dice),
         "logger_hours": _logger_hours(dice),
     }
@@ -173,6 +174,19 @@ def _portal_responses() -> list[tuple]:
     return [(3 * index - 9, *answer) for index, answer in enumerate(answers)][::-1]
 
 
+def _refetch_responses() -> list[tuple]:
+    new_year, autumn = (date(2022, 1, 1), date(2022, 1, 1)), (date(2021, 8, 14), date(2021, 10, 25))
+    answers = [
+        ("TEMP", 7, *new_year, 503, 10, b"busy"),
+        ("TEMP", 7, *new_year, 200, 10, export(7, datetime(2022, 1, 1), 24).encode()),
+        ("WINSPD", 1, *autumn, 200, 10, export(1, datetime(2021, 8, 13), 30).encode()),
+        ("PM25HR", 1, *autumn, 200, 10, None),
+        ("PM25HR", 1, *autumn, 200, 10, export(1, datetime(2021, 8, 14), 999).encode()),
+        ("PM25HR", 2, date(2021, 12, 30), date(2021, 12, 31), 200, 10, b"never asked for"),
+    ]
+    return [(index, *answer) for index, answer in enumerate(answers)]
+
+
 def _series_times(dice: random.Random) -> list[tuple]:
     """(site, date, start_hour) with a few lost hours, many repeated ones, and some that cannot be placed."""
     times = []
