@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -13,8 +12,6 @@ from pyspark.sql import DataFrame
 from sitecast.functions.values import is_finite
 from sitecast.sources.scratch import stash
 
-log = logging.getLogger(__name__)
-
 _SCHEMA = pa.schema([("term", pa.string()), ("coefficient", pa.float64()), ("n_hours", pa.int64())])
 
 
@@ -35,7 +32,8 @@ def fit_huber(
     """One row per term with its coefficient, fitted on the rows whose target and features are all finite.
 
     Each pass is one aggregation. Steps start as reweighted least squares, which always lowers the loss, and turn
-    into Newton steps, which converge in a few passes, for as long as those keep lowering it.
+    into Newton steps, which converge in a few passes, for as long as those keep lowering it. A fit that has not
+    converged after `max_passes` raises.
     """
     for name in (target, *features):
         hours = hours.where(is_finite(name))
@@ -57,8 +55,7 @@ def fit_huber(
         else:
             caution = min(caution * 10, 1.0)
     else:
-        log.warning("The Huber fit did not converge in %d passes", max_passes)
-        step = 0
+        raise RuntimeError(f"The Huber fit did not converge in {max_passes} passes")
     terms = ["intercept", *features]
     fitted = pa.table([terms, best.coefficients + step, [best.n_rows] * len(terms)], schema=_SCHEMA)
     return rows.sparkSession.createDataFrame(fitted)

@@ -7,6 +7,7 @@ from functools import cache
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from sitecast.models import analogs
 from sitecast.models.classifiers import predict_smoke_onset
@@ -206,7 +207,9 @@ def test_daily_shape_clusters(spark, learning):
         assert (rows["distance"] ** 2).sum() < 0.6 * ((shapes - shapes.mean(axis=0)) ** 2).sum()
 
 
-def test_analog_windows(spark, learning):
+@pytest.mark.parametrize("depth_per_level", [analogs.DEPTH_PER_LEVEL, 3])
+def test_analog_windows(spark, learning, monkeypatch, depth_per_level):
+    monkeypatch.setattr(analogs, "DEPTH_PER_LEVEL", depth_per_level)
     data_dir, _ = learning
     (runs, windows), (offers, candidates) = particle_windows(data_dir, 24), particle_windows(data_dir, 25)
     offer_at = {(offer.site, offer.date.date(), offer.start_hour): offer.Index for offer in offers.itertuples()}
@@ -223,6 +226,26 @@ def test_analog_windows(spark, learning):
     assert np.mean(np.array(ratios) <= 1.25) >= 0.98
 
 
+def test_a_query_meets_no_more_windows_as_they_outgrow_the_first_layout(spark, monkeypatch):
+    monkeypatch.setattr(analogs, "WINDOWS_PER_CELL", 50)
+    monkeypatch.setattr(analogs, "DEPTH_PER_LEVEL", 5)
+    search = analogs._Search(window=3, enough=40)
+
+    def met_per_query(n_sites):
+        series = spark.range(100 * n_sites).selectExpr("id div 100 AS site", "id AS hour", "double(hash(id)) AS value")
+        sizes = search.deal(series).selectExpr("*", f"length(records) / {search.record.itemsize} AS n")
+        shards = sizes.groupBy("cell", "shard").agg(F.expr("sum(n * int(asks)) * sum(n * int(NOT asks)) AS n_pairs"))
+        return shards.agg(F.sum("n_pairs")).first()[0] / n_sites
+
+    assert met_per_query(512) < 1.3 * met_per_query(32)
+
+
+def test_an_unconverged_robust_fit_is_an_error(spark):
+    hours = spark.range(50).selectExpr("double(id) AS wind", "double(id * id) AS smoke")
+    with pytest.raises(RuntimeError, match="did not converge"):
+        fit_huber(hours, "smoke", ["wind"], max_passes=1)
+
+
 def test_analogs_among_many_copies_and_with_too_few_candidates(spark, monkeypatch):
     monkeypatch.setattr(analogs, "WINDOWS_PER_CELL", 100)
     monkeypatch.setattr(analogs, "WINDOWS_PER_SHARD", 200)
