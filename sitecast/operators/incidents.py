@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from sitecast.functions.dates import parse_incident_date
 from sitecast.functions.text import strip_space
-from sitecast.operators.joins import join_lookup
+from sitecast.operators.joins import join_lookup, join_salted
 from sitecast.sources.scratch import materialize
 
 CREATED = "incident_dateonly_created"
@@ -68,15 +68,11 @@ def split_by_year(ranges: DataFrame) -> DataFrame:
 def join_days_to_ranges(days: DataFrame, ranges: DataFrame) -> DataFrame:
     """Match a table with one row per (site, date) to the ranges of that site that contain the date.
 
-    A range is compared only with the days of the periods it touches, never with all days of its site, and a busy
-    site's work is spread over its periods.
+    A range is compared only with the days of the periods it touches, never with all days of its site. A period has at
+    most 32 days but any number of ranges, so the ranges of a busy one are dealt to several tasks.
     """
-    return (
-        days.withColumn("_period", _period("date"))
-        .join(_by_period(ranges).hint("merge"), ["site", "_period"])
-        .where("date >= start_date AND date <= end_date")
-        .drop("_period")
-    )
+    paired = join_salted(_by_period(ranges), days.withColumn("_period", _period("date")), ["site", "_period"], "inner")
+    return paired.where("site IS NOT NULL AND date >= start_date AND date <= end_date").drop("_period")
 
 
 def flag_days_in_ranges(rows: DataFrame, ranges: DataFrame, name: str) -> DataFrame:
