@@ -36,6 +36,11 @@ def parse_iso_date(text: Column) -> Column:
     return F.regexp_substr(text, F.lit(_ISO)).try_cast("date")
 
 
+def parse_date(text: Column, pattern: str | None = None) -> Column:
+    """A real day in a Spark datetime pattern, or by default as for `parse_iso_date`; else null."""
+    return F.try_to_date(F.trim(text), pattern) if pattern else parse_iso_date(text)
+
+
 def format_compact_date(date: Column) -> Column:
     """A date as yyyyMMdd."""
     return F.replace(date.cast("string"), F.lit("-"))

@@ -1,8 +1,8 @@
-"""Jobs that turn download folders into tables. Each takes the file table, or the path of a folder or one export."""
+"""Jobs that turn download folders into tables. Each takes the file table, or paths of folders or single exports."""
 
 from __future__ import annotations
 
-import logging
+from concurrent.futures import ThreadPoolExecutor
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from sitecast.export_format import DEFAULT_FORMAT, ExportFormat
-from sitecast.operators.cleaning import clean_files
-from sitecast.operators.combining import combine_exports, export_problems, further_columns
-from sitecast.operators.incidents import MalformedDateError
+from sitecast.operators.cleaning import UNREADABLE_ERROR, clean_files, summarise_cleaning
+from sitecast.operators.combining import combine_exports, has_bad_name_dates, name_dates, review_headers
+from sitecast.operators.joins import measured_bytes
 from sitecast.operators.parsing import (
     RECORD_COLUMNS,
     accepted_records,
@@ -23,19 +23,20 @@ from sitecast.operators.parsing import (
 )
 from sitecast.operators.sites import site_dimension
 from sitecast.sources.csv_files import read_csv, read_sites_csv, write_combined_csv, write_csv
-from sitecast.sources.folders import open_files, write_folders
+from sitecast.sources.folders import FileSource, open_files, write_folders
 from sitecast.sources.paths import SharedPath
 from sitecast.sources.scratch import materialize, stash
 from sitecast.sources.tables import write_table
 
-log = logging.getLogger(__name__)
+# So many folders' tables are written at a time, which keeps a cluster busy when each folder is small.
+FOLDERS_AT_ONCE = 8
 
 ARCHIVE_CSV_SCHEMA = "row_id bigint, measure string, site bigint, date date, start_hour int, value double, name string"
 
 
 def write_cleaned_exports(
     spark: SparkSession,
-    files: DataFrame | str,
+    files: FileSource,
     output: str,
     as_files: bool = False,
     export_format: ExportFormat = DEFAULT_FORMAT,
@@ -51,7 +52,7 @@ def write_cleaned_exports(
 
 
 def read_exports(
-    spark: SparkSession, files: DataFrame | str, export_format: ExportFormat = DEFAULT_FORMAT
+    spark: SparkSession, files: FileSource, export_format: ExportFormat = DEFAULT_FORMAT
 ) -> DataFrame:
     """All records as one typed table with their path and line_no. It is empty if no file can be read."""
     records = read_records(open_files(spark, files), RECORD_COLUMNS, export_format)
@@ -59,7 +60,7 @@ def read_exports(
 
 
 def write_site_lookup(
-    spark: SparkSession, files: DataFrame | str, output: str, export_format: ExportFormat = DEFAULT_FORMAT
+    spark: SparkSession, files: FileSource, output: str, export_format: ExportFormat = DEFAULT_FORMAT
 ) -> DataFrame:
     """Write the distinct (site, name) pairs found in the exports as CSV to `output`, and return them."""
     SharedPath(spark, output).require_new()
@@ -70,7 +71,7 @@ def write_site_lookup(
 
 def write_combined_exports(
     spark: SparkSession,
-    files: DataFrame | str,
+    files: FileSource,
     sites: DataFrame | str,
     output: str,
     strict: bool = False,
@@ -78,31 +79,67 @@ def write_combined_exports(
 ) -> DataFrame:
     """Write each folder's exports as one CSV table `<output>/combined_<folder>`, and return all of them.
 
-    `sites` is the lookup or the path of its CSV. Every table has all export columns that occur in the run. Empty
-    and unreadable files are skipped with a warning and listed in `<output>/problems`, as are hand-saved names with
-    bad dates; in strict mode those names stop the run before it writes. A folder without records gets just the
-    header.
+    `sites` is the lookup or the path of its CSV. A table has all columns of its own folder's exports, or just a header
+    if they have no record. Empty and unreadable files are skipped with a warning and listed in `<output>/problems`, as
+    are hand-saved names with bad dates; in strict mode those names stop the run before it writes. The returned rows
+    have the columns that all folders share. They are computed only if used, as CSV cannot tell empty text from null.
     """
     SharedPath(spark, output).require_new()
-    sites = sites if isinstance(sites, DataFrame) else read_sites_csv(spark, sites)
+    sites = (sites if isinstance(sites, DataFrame) else read_sites_csv(spark, sites)).select("site", "name")
+    sites_bytes = measured_bytes(sites)
     exports = open_exports(open_files(spark, files), export_format)
-    headers = materialize(exports.select("path", "folder", "file_name", "unreadable", "header", "column_names"))
-    problems = export_problems(headers, export_format)
-    for problem, n_files, example in problems.groupBy("problem").agg(F.count("*"), F.min("path")).collect():
-        if strict and problem == "bad_dates":
-            raise MalformedDateError(f"{n_files} file names have bad dates, for example {example}")
-        log.warning("%d files are marked %s, for example %s", n_files, problem, example)
-
-    combined = stash(combine_exports(exports, sites, further_columns(headers), export_format))
-    write_combined_csv(combined.drop("file_name"), "folder", output, keep_column=False)
-    for (folder,) in headers.select("folder").subtract(combined.select("folder").distinct()).collect():
-        write_csv(combined.drop("folder", "file_name").limit(0), f"{output}/combined_{quote(folder, safe='')}")
+    further_columns, problems = review_headers(exports, strict, export_format)
+
+    def write(folder: str) -> None:
+        own = exports.where(F.col("folder") == folder)
+        combined = combine_exports(own, sites, further_columns[folder], export_format, sites_bytes)
+        write_csv(combined.drop("folder", "file_name"), f"{output}/combined_{quote(folder, safe='')}")
+
+    with ThreadPoolExecutor(FOLDERS_AT_ONCE) as pool:
+        list(pool.map(write, further_columns))
     write_table(problems, f"{output}/problems")
-    return combined
+    return combine_exports(exports, sites, None, export_format, sites_bytes)
+
+
+def import_folders(
+    spark: SparkSession,
+    folders: FileSource,
+    sites: DataFrame | str,
+    output: str,
+    strict: bool = False,
+    export_format: ExportFormat = DEFAULT_FORMAT,
+) -> DataFrame:
+    """Clean and combine download folders, opening each export once, and return an account of every export.
+
+    Under `output` go the `cleaned` files, the `tables` of `write_combined_exports`, a `summary` per folder and the
+    `account`. An export's status there is unopenable, undecodable, empty or combined.
+    """
+    SharedPath(spark, output).require_new()
+    cleaned = write_cleaned_exports(spark, folders, output, export_format=export_format)
+    write_table(summarise_cleaning(cleaned), f"{output}/summary")
+    combined = write_combined_exports(spark, cleaned, sites, f"{output}/tables", strict, export_format)
+    problems = spark.read.parquet(f"{output}/tables/problems")
+    status = (
+        F.when(F.col("error") == UNREADABLE_ERROR, "undecodable")
+        .when(F.col("error").isNotNull(), "unopenable")
+        .when(F.col("problem") == "empty", "empty")
+        .otherwise("combined")
+    )
+    counted = cleaned.join(problems, "path", "left").join(combined.groupBy("path").count(), "path", "left")
+    account = counted.withColumn("days", name_dates(export_format)).select(
+        "path",
+        status.alias("status"),
+        "modified",
+        F.expr("coalesce(count, 0) AS n_rows"),
+        "days.*",
+        has_bad_name_dates(export_format).alias("bad_dates"),
+        "error",
+    )
+    return write_table(account, f"{output}/account")
 
 
 def load_exports(
-    spark: SparkSession, files: DataFrame | str, output: str, export_format: ExportFormat = DEFAULT_FORMAT
+    spark: SparkSession, files: FileSource, output: str, export_format: ExportFormat = DEFAULT_FORMAT
 ) -> tuple[DataFrame, DataFrame]:
     """Write the usable records to `<output>/accepted` and all others to `<output>/quarantine`, and return both."""
     SharedPath(spark, f"{output}/accepted").require_new()

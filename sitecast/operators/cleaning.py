@@ -39,9 +39,10 @@ def count_lines(text: Column) -> Column:
 def clean_files(files: DataFrame, export_format: ExportFormat = DEFAULT_FORMAT) -> DataFrame:
     """The exports of a file table, cleaned, with the audit columns n_original, n_cleaned, modified and error.
 
-    A file that loses no line, or cannot be read, keeps its content byte for byte.
+    A file that loses no line, or cannot be read, keeps its content byte for byte. A `read_error` becomes its error.
     """
     text, kept = F.col("text"), F.col("kept")
+    read_error = F.col("read_error") if "read_error" in files.columns else F.lit(None)
     return (
         decode_exports(files)
         .withColumn("kept", trim_trailing_blanks(strip_footer(text, export_format.footer_marker)))
@@ -50,10 +51,10 @@ def clean_files(files: DataFrame, export_format: ExportFormat = DEFAULT_FORMAT)
         .withColumns(
             {
                 "content": F.expr("if(modified, binary(kept), content)"),
-                "error": F.when(text.isNull(), UNREADABLE_ERROR),
+                "error": F.when(text.isNull(), F.coalesce(read_error, F.lit(UNREADABLE_ERROR))),
             }
         )
-        .drop("text", "kept")
+        .drop("text", "kept", "read_error")
     )
 
 

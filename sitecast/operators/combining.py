@@ -2,89 +2,109 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping, Sequence
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sitecast.export_format import DEFAULT_FORMAT, ExportFormat
-from sitecast.functions.file_names import ending_date_range, four_token_date_range, has_four_tokens
+from sitecast.functions.file_names import ending_date_range, four_token_date_range, has_four_tokens, is_export
+from sitecast.operators.incidents import MalformedDateError
 from sitecast.operators.joins import join_lookup
-from sitecast.operators.parsing import READING_COLUMNS, export_records
+from sitecast.operators.parsing import READING_COLUMNS, count_records, export_records, open_exports
 from sitecast.operators.sites import attach_site_names
+from sitecast.sources.scratch import materialize
 
-COMBINED_COLUMNS = ("path", "line_no", *READING_COLUMNS, "name_x", "start_date", "end_date", "name_y")
+log = logging.getLogger(__name__)
 
-# Further export columns beyond the most common ones share the JSON column `OTHER_FIELDS`.
-MAX_FURTHER_COLUMNS = 64
-OTHER_FIELDS = "other_fields"
+COMBINED_COLUMNS = ("path", "line_no", *READING_COLUMNS, "name_x", "start_date", "end_date", "name_y")
 
 _KNOWN_COLUMNS = (*READING_COLUMNS, "name")
 
 
-class FurtherColumns(NamedTuple):
-    """Which header names get a text column, under what name, and whether there are others."""
+class HeaderReview(NamedTuple):
+    """For each folder, its further header names with their names in its combined table, and the `export_problems`."""
+
+    further_columns: Mapping[str, Mapping[str, str]]
+    problems: DataFrame
+
 
-    names: Mapping[str, str]
-    has_others: bool
+def review_headers(
+    exports: DataFrame, strict: bool = False, export_format: ExportFormat = DEFAULT_FORMAT
+) -> HeaderReview:
+    """The one pass over the headers of `open_exports` that combining needs. It warns of each kind of problem.
+
+    In strict mode, a hand-saved name with bad dates is an error instead.
+    """
+    headers = materialize(exports.select("path", "folder", "file_name", "unreadable", "header", "column_names"))
+    problems = export_problems(headers, export_format)
+    for problem, n_files, example in problems.groupBy("problem").agg(F.count("*"), F.min("path")).collect():
+        if strict and problem == "bad_dates":
+            raise MalformedDateError(f"{n_files} file names have bad dates, for example {example}")
+        log.warning("%d files are marked %s, for example %s", n_files, problem, example)
+
+    names = headers.select("folder", F.explode_outer("column_names").alias("name"))
+    by_folder = names.groupBy("folder").agg(F.sort_array(F.collect_set("name"))).collect()
+    return HeaderReview({folder: _name_further_columns(found) for folder, found in sorted(by_folder)}, problems)
 
 
 def combine_exports(
     exports: DataFrame,
     sites: DataFrame,
-    further: FurtherColumns | None = None,
+    further_columns: Mapping[str, str] | None = None,
     export_format: ExportFormat = DEFAULT_FORMAT,
+    sites_bytes: int | None = None,
 ) -> DataFrame:
     """The records of `open_exports` with their file's dates and the lookup's names, and with folder and file_name.
 
-    Pass `further_columns` to keep all other export columns too. By default only hand-saved exports, whose names
-    have four tokens, give dates.
+    Pass a folder's `further_columns` from `review_headers` to keep all its other export columns, as text.
     """
-    names, has_others = further or FurtherColumns({}, False)
-    days = four_token_date_range(F.col("file_name"), export_format.name_date_pattern)
-    if export_format.dates_from_any_name:
-        days = F.coalesce(days, ending_date_range(F.col("file_name")))
-    dated = exports.withColumn("_days", days).select("*", "_days.*").drop("_days")
-
+    names = further_columns or {}
+    dated = exports.withColumn("_days", name_dates(export_format)).select("*", "_days.*").drop("_days")
     placeholders = {header_name: f"_further_{index}" for index, header_name in enumerate(names)}
     records = export_records(dated, {name: name for name in _KNOWN_COLUMNS} | placeholders, export_format)
     kept = [F.col(placeholders[header_name]).alias(name) for header_name, name in names.items()]
-    if has_others:
-        fields = F.arrays_zip(F.col("column_names").alias("name"), F.col("fields").alias("text"))
-        others = F.filter(fields, lambda field: ~field["name"].isin("", *_KNOWN_COLUMNS, *names))
-        kept.append(F.nullif(F.to_json(others), F.lit("[]")).alias(OTHER_FIELDS))
-    combined = attach_site_names(records.drop("line"), sites.select("site", "name"))
+    narrow = records.drop("line", "fields", "column_names")
+    combined = attach_site_names(narrow, sites.select("site", "name"), sites_bytes)
     return combined.select("folder", "file_name", *COMBINED_COLUMNS, *kept)
 
 
-def further_columns(exports: DataFrame, limit: int = MAX_FURTHER_COLUMNS) -> FurtherColumns:
-    """The header names beyond the known ones, most common first, with their names in the combined table.
+def first_combined_rows(files: DataFrame, sites: DataFrame, count: int) -> DataFrame:
+    """The first `count` combined rows by file, line and lookup name.
 
-    Spark ignores case in column names, so a name that is taken, such as `Value`, gets a number: `Value_2`.
+    Ever more of the first files are opened until `count` have a record, and only the records of those are parsed.
     """
-    counts = exports.select(F.explode("column_names").alias("name")).groupBy("name").count()
-    found = counts.where(~F.col("name").isin("", *_KNOWN_COLUMNS)).orderBy(F.desc("count"), "name").take(limit + 1)
-    taken, names = {"folder", "file_name", "csv_folder", OTHER_FIELDS, *COMBINED_COLUMNS}, {}
-    for header_name, _ in found[:limit]:
-        name, number = header_name, 1
-        while name.lower() in taken:
-            number += 1
-            name = f"{header_name}_{number}"
-        taken.add(name.lower())
-        names[header_name] = name
-    return FurtherColumns(names, len(found) > limit)
+    files, n_opened = files.where(is_export(F.col("file_name"))), 8 * count
+    while True:
+        n_listed, last = files.select("path").orderBy("path").limit(n_opened).agg(F.count("*"), F.max("path")).first()
+        opened = open_exports(files.where(F.col("path") <= F.lit(last)))
+        first = materialize(opened.where(count_records() > 0).orderBy("path").limit(count))
+        if n_listed < n_opened or first.count() == count:
+            return combine_exports(first, sites).orderBy("path", "line_no", "name_y").limit(count)
+        n_opened *= 8
+
+
+def name_dates(export_format: ExportFormat = DEFAULT_FORMAT) -> Column:
+    """A struct (start_date, end_date) from file_name. By default only hand-saved names, of four tokens, give one."""
+    days = four_token_date_range(F.col("file_name"), export_format.name_date_pattern)
+    return F.coalesce(days, ending_date_range(F.col("file_name"))) if export_format.dates_from_any_name else days
+
+
+def has_bad_name_dates(export_format: ExportFormat = DEFAULT_FORMAT) -> Column:
+    """Whether file_name has four tokens, but not two real days among them."""
+    file_name = F.col("file_name")
+    return has_four_tokens(file_name) & four_token_date_range(file_name, export_format.name_date_pattern).isNull()
 
 
 def export_problems(exports: DataFrame, export_format: ExportFormat = DEFAULT_FORMAT) -> DataFrame:
     """(path, problem) for each export that is unreadable, is empty, or has a four-token name with bad_dates."""
-    file_name = F.col("file_name")
-    days = four_token_date_range(file_name, export_format.name_date_pattern)
     problem = (
         F.when(F.col("unreadable"), "unreadable")
         .when(F.col("header").isNull(), "empty")
-        .when(has_four_tokens(file_name) & days.isNull(), "bad_dates")
+        .when(has_bad_name_dates(export_format), "bad_dates")
     )
     return exports.select("path", problem.alias("problem")).where("problem IS NOT NULL")
 
@@ -103,3 +123,17 @@ def summarise_combining(exports: DataFrame, sites: DataFrame) -> DataFrame:
 def union_by_name(tables: Sequence[DataFrame]) -> DataFrame:
     """Stack tables by column name. Absent columns become null, and repeated rows stay."""
     return reduce(lambda stacked, table: stacked.unionByName(table, allowMissingColumns=True), tables)
+
+
+def _name_further_columns(header_names: Sequence[str]) -> dict[str, str]:
+    """Spark ignores case in column names, so a name that is taken, such as `Value`, gets a number: `Value_2`."""
+    taken, names = {"folder", "file_name", *COMBINED_COLUMNS}, {}
+    for header_name in header_names:
+        if header_name not in ("", *_KNOWN_COLUMNS):
+            name, number = header_name, 1
+            while name.lower() in taken:
+                number += 1
+                name = f"{header_name}_{number}"
+            taken.add(name.lower())
+            names[header_name] = name
+    return names

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from sitecast.functions.columns import compute_once
 from sitecast.functions.dates import HOURS_PER_DAY
 from sitecast.functions.file_names import download_site, ending_date_range
-from sitecast.functions.text import empty_to_null, is_bigint, is_blank, is_decimal
+from sitecast.functions.text import empty_to_null, is_bigint, is_decimal
 from sitecast.operators.hourly import hour_bit
-from sitecast.operators.parsing import READING_COLUMNS, export_lines, open_exports, read_records
+from sitecast.operators.parsing import READING_COLUMNS, count_records, export_lines, open_exports, read_records
 
 # What exports write for a reading that they do not have.
 MISSING_MARKS = ("", "NaN", "n/a")
@@ -35,12 +35,11 @@ def catalogue_files(files: DataFrame) -> DataFrame:
 
 def header_census(files: DataFrame) -> DataFrame:
     """Each folder's distinct header lines, with their files and records and the reading columns that they lack."""
-    n_records = F.size(F.filter("lines", lambda line: ~is_blank(line))) - 1
     missing = F.array_join(F.array_except(F.lit(list(READING_COLUMNS)), "column_names"), ",")
     return (
         open_exports(files)
         .where("header IS NOT NULL")
-        .select("folder", "header", missing.alias("missing_columns"), n_records.alias("n_records"))
+        .select("folder", "header", missing.alias("missing_columns"), count_records().alias("n_records"))
         .groupBy("folder", "header", "missing_columns")
         .agg(F.expr("count(*) AS n_files"), F.sum("n_records").alias("n_records"))
         .select("folder", "header", "n_files", "n_records", "missing_columns")
@@ -89,7 +88,6 @@ def download_completeness(files: DataFrame) -> DataFrame:
         .groupBy("path", "date")
         .agg(F.bit_count(F.bit_or(hour_bit())).alias("n_hours"))
     )
-    state = "CASE found_hours WHEN 0 THEN 'empty' WHEN expected_hours THEN 'complete' ELSE 'partial' END"
     return (
         promised.unionByName(delivered, allowMissingColumns=True)
         .groupBy("path")
@@ -98,5 +96,10 @@ def download_completeness(files: DataFrame) -> DataFrame:
             F.max("expected_hours").alias("expected_hours"),
             F.expr("coalesce(sum(n_hours), 0) AS found_hours"),
         )
-        .withColumn("state", F.expr(state))
+        .withColumn("state", download_state("found_hours"))
     )
+
+
+def download_state(found_hours: str) -> Column:
+    """Whether a download with this many of its expected_hours is empty, partial or complete."""
+    return F.expr(f"CASE {found_hours} WHEN 0 THEN 'empty' WHEN expected_hours THEN 'complete' ELSE 'partial' END")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from sitecast.export_format import DEFAULT_FORMAT, ExportFormat
 from sitecast.functions.columns import compute_once
-from sitecast.functions.dates import parse_iso_date
+from sitecast.functions.dates import parse_date
 from sitecast.functions.text import (
     WHITE_SPACE,
     count_line_feeds,
@@ -56,6 +56,11 @@ def open_exports(files: DataFrame, export_format: ExportFormat = DEFAULT_FORMAT)
     )
 
 
+def count_records() -> Column:
+    """The number of records in a row of `open_exports` that has a header."""
+    return F.size(F.filter("lines", lambda line: ~is_blank(line))) - 1
+
+
 def export_lines(exports: DataFrame) -> DataFrame:
     """One row per record of `open_exports`, with its `line_no`, counting all lines from 1, its `line` and `fields`."""
     return (
@@ -131,8 +136,7 @@ def rejected_records(screened: DataFrame) -> DataFrame:
 
 def _parse(reading_column: str, field: Column, export_format: ExportFormat) -> Column:
     if reading_column == "date":
-        pattern = export_format.date_pattern
-        return F.try_to_date(F.trim(field), pattern) if pattern else parse_iso_date(field)
+        return parse_date(field, export_format.date_pattern)
     if reading_column == "value":
         return parse_decimal(field)
     return parse_whole_number(field, "bigint" if reading_column == "site" else "int")

@@ -14,7 +14,7 @@ def site_dimension(readings: DataFrame) -> DataFrame:
     return readings.select("site", strip_space(F.col("name")).alias("name")).distinct()
 
 
-def attach_site_names(readings: DataFrame, sites: DataFrame) -> DataFrame:
+def attach_site_names(readings: DataFrame, sites: DataFrame, sites_bytes: int | None = None) -> DataFrame:
     """Left-join the lookup on `site`, null matching null. Columns on both sides get the suffixes _x and _y.
 
     A site with several lookup rows multiplies its readings; `current_names` gives a lookup that never does.
@@ -22,7 +22,7 @@ def attach_site_names(readings: DataFrame, sites: DataFrame) -> DataFrame:
     shared = [name for name in readings.columns if name in sites.columns and name != "site"]
     left = readings.withColumnsRenamed({name: f"{name}_x" for name in shared})
     right = sites.withColumnsRenamed({name: f"{name}_y" for name in shared})
-    return join_lookup(left, right, ["site"])
+    return join_lookup(left, right, ["site"], lookup_bytes=sites_bytes)
 
 
 def audit_lookup(readings: DataFrame, sites: DataFrame) -> DataFrame:

@@ -57,9 +57,8 @@ def combine_exports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def preview_combined(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first five combined rows by file and line, for a quick look."""
-    exports, sites = open_exports(load_files(spark, data_dir)), load_table(spark, data_dir, "sites")
-    combined = combining.combine_exports(exports, sites).select(*combining.COMBINED_COLUMNS)
-    return combined.orderBy("path", "line_no", "name_y").limit(5)
+    files, sites = load_table(spark, data_dir, "raw_files"), load_table(spark, data_dir, "sites")
+    return combining.first_combined_rows(files, sites, 5).select(*combining.COMBINED_COLUMNS)
 
 
 def combine_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -77,14 +77,14 @@ def write_csv(table: DataFrame, path: str, partition_by: str | None = None) -> N
     (writer.partitionBy(partition_by) if partition_by else writer).csv(path)
 
 
-def write_combined_csv(table: DataFrame, by: str, root: str, keep_column: bool = True) -> list[str]:
+def write_combined_csv(table: DataFrame, by: str, root: str) -> list[str]:
     """Write one CSV folder `<root>/combined_<value>` for each value of the column `by`, and return the folders.
 
     The table is read once, whatever the number of folders, and a large folder is written by many tasks.
     """
     spark = table.sparkSession
     labelled = table.withColumn("csv_folder", F.concat(F.lit("combined_"), by))
-    write_csv(labelled if keep_column else labelled.drop(by), root, partition_by="csv_folder")
+    write_csv(labelled, root, partition_by="csv_folder")
     folders = []
     for name in SharedPath(spark, root).child_names():
         if name.startswith("csv_folder="):

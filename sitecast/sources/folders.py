@@ -9,7 +9,9 @@ from __future__ import annotations
 
 import os
 import posixpath
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Sequence
+from functools import reduce
+from itertools import islice
 from uuid import uuid4
 
 import pyarrow as pa
@@ -17,89 +19,148 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sitecast.functions.file_names import EXPORT_SUFFIX
+from sitecast.sources.paths import SharedPath
+from sitecast.sources.scratch import work_folder
+
 BYTES_PER_TASK = 64 << 20
 
-_LISTING = pa.schema([("file_name", pa.string()), ("modified_at", pa.timestamp("us"))])
+# A listing is held this many names at a time. A longer one goes page by page into a table in shared storage.
+NAMES_PER_PAGE = 100_000
 
+FileSource = DataFrame | str | Sequence[str]
 
-def read_folder(spark: SparkSession, folder: str, name: str | None = None) -> DataFrame:
-    """One row of the file table for each file directly inside `folder`. Only the listing is made outside tasks.
+_LISTING_SCHEMA = "file_name string, size bigint, modified_at timestamp_ntz"
+_ARROW_LISTING = pa.struct({"file_name": pa.string(), "size": pa.int64(), "modified_at": pa.timestamp("us")})
 
-    The table's `folder` column, which stands for the measure, is the folder's own name unless `name` is given.
-    """
-    file_system, root = _resolve(folder)
+
+def list_folder(spark: SparkSession, folder: str, suffix: str = "") -> tuple[DataFrame, int]:
+    """The file_name, size and modified_at of the files directly in `folder` that end in `suffix`, and their bytes."""
+    file_system, root = resolve(folder)
     if file_system.get_file_info(root).type != fs.FileType.Directory:
         raise FileNotFoundError(f"No such folder: {folder}")
-    return _read_listed(spark, file_system, root, file_system.get_file_info(fs.FileSelector(root)), name)
+    entries = _local_files(root) if isinstance(file_system, fs.LocalFileSystem) else SharedPath(spark, folder).files()
+    return _tabulate(spark, (entry for entry in entries if entry[0].endswith(suffix)))
+
+
+def read_folder(spark: SparkSession, folder: str, name: str | None = None, suffix: str = "") -> DataFrame:
+    """One row of the file table for each file directly inside `folder` that ends in `suffix`; no other is opened.
+
+    The table's `folder` column, which stands for the measure, is the folder's own name unless `name` is given. A file
+    that cannot be opened has no content, and the reason in the further column `read_error`.
+    """
+    return _read_listed(*list_folder(spark, folder, suffix), *resolve(folder), name)
 
 
-def open_files(spark: SparkSession, source: DataFrame | str) -> DataFrame:
-    """The file table itself, or one made from the path of a folder or of a single export."""
+def open_files(spark: SparkSession, source: FileSource) -> DataFrame:
+    """The file table itself, or one of the exports at one or more paths, each a folder or a single export."""
     if isinstance(source, DataFrame):
         return source
-    file_system, path = _resolve(source)
+    if not isinstance(source, str):
+        nothing = _read_listed(*_tabulate(spark, []), fs.LocalFileSystem(), "").limit(0)
+        return reduce(DataFrame.union, (open_files(spark, path) for path in source), nothing)
+    file_system, path = resolve(source)
     entry = file_system.get_file_info(path)
     if entry.is_file:
-        return _read_listed(spark, file_system, posixpath.dirname(path), [entry])
-    return read_folder(spark, source)
+        listed = _tabulate(spark, [(entry.base_name, entry.size, entry.mtime)])
+        return _read_listed(*listed, file_system, posixpath.dirname(path))
+    return read_folder(spark, source, suffix=EXPORT_SUFFIX)
 
 
 def write_folders(files: DataFrame, root: str) -> int:
-    """Write each row of a file table, byte for byte, as `<root>/<folder>/<file_name>`, and return how many.
+    """Write each row of a file table that has content, byte for byte, as `<root>/<folder>/<file_name>`.
 
-    `root` must be new. A file appears under its name only when it is whole, so a task can be repeated.
+    `root` must be new. Returns the number of files.
     """
-    file_system, base = _resolve(root)
-    if file_system.get_file_info(base).type != fs.FileType.NotFound:
-        raise FileExistsError(root)
-    file_system.create_dir(base)
+    file_system, base = create_new_folder(root)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for folder, file_name, content in zip(*batch.columns):
-                parent = f"{base}/{_plain_name(folder.as_py())}"
-                target = f"{parent}/{_plain_name(file_name.as_py())}"
-                unfinished = f"{parent}/.{uuid4().hex}.part"
-                file_system.create_dir(parent)
-                with file_system.open_output_stream(unfinished, compression=None) as stream:
-                    stream.write(content.as_buffer())
-                file_system.move(unfinished, target)
+                target = f"{base}/{_plain_name(folder.as_py())}/{_plain_name(file_name.as_py())}"
+                write_whole_file(file_system, target, content.as_buffer())
             yield pa.record_batch({"n_files": [batch.num_rows]})
 
-    written = files.select("folder", "file_name", "content").mapInArrow(write, "n_files bigint")
-    return written.agg(F.sum("n_files")).first()[0] or 0
+    readable = files.where("content IS NOT NULL").select("folder", "file_name", "content")
+    return readable.mapInArrow(write, "n_files bigint").agg(F.sum("n_files")).first()[0] or 0
+
+
+def write_whole_file(file_system: fs.FileSystem, path: str, content: bytes | pa.Buffer) -> None:
+    """Write a file that appears under its name only when it is whole, so that a task can be repeated."""
+    unfinished = f"{posixpath.dirname(path)}/.{uuid4().hex}.part"
+    file_system.create_dir(posixpath.dirname(path))
+    with file_system.open_output_stream(unfinished, compression=None) as stream:
+        stream.write(content)
+    file_system.move(unfinished, path)
+
+
+def create_new_folder(location: str) -> tuple[fs.FileSystem, str]:
+    """Create a folder, failing if something is there, and `resolve` it."""
+    file_system, path = resolve(location)
+    if file_system.get_file_info(path).type != fs.FileType.NotFound:
+        raise FileExistsError(location)
+    file_system.create_dir(path)
+    return file_system, path
+
+
+def resolve(location: str) -> tuple[fs.FileSystem, str]:
+    """The Arrow file system of a path or URI, which can be sent to tasks, and the path within it."""
+    if location.startswith("file:") or "://" in location:
+        file_system, path = fs.FileSystem.from_uri(location.replace("s3a://", "s3://", 1))
+        return file_system, path.rstrip("/")
+    return fs.LocalFileSystem(), os.path.abspath(location)
+
+
+def _local_files(folder: str) -> Iterator[tuple[str, int, int]]:
+    """Like `SharedPath.files`, but with the names that Hadoop would hide or refuse, and with broken links."""
+    with os.scandir(folder) as entries:
+        for entry in entries:
+            try:
+                if not entry.is_dir():
+                    yield entry.name, entry.stat().st_size, entry.stat().st_mtime_ns // 1000
+            except OSError:
+                yield entry.name, 0, 0
+
+
+def _tabulate(spark: SparkSession, entries: Iterable[tuple]) -> tuple[DataFrame, int]:
+    entries, n_bytes, path = iter(entries), 0, None
+    while True:
+        page = list(islice(entries, NAMES_PER_PAGE))
+        n_bytes += sum(size for _, size, _ in page)
+        rows = pa.RecordBatch.from_struct_array(pa.array(page, _ARROW_LISTING))
+        listing = spark.createDataFrame(pa.Table.from_batches([rows]), _LISTING_SCHEMA)
+        if path is None and len(page) < NAMES_PER_PAGE:
+            return listing, n_bytes
+        path = path or work_folder(spark, "listing")
+        listing.write.parquet(path, mode="append")
+        if len(page) < NAMES_PER_PAGE:
+            return spark.read.schema(_LISTING_SCHEMA).parquet(path), n_bytes
 
 
 def _read_listed(
-    spark: SparkSession, file_system: fs.FileSystem, root: str, entries: list[fs.FileInfo], name: str | None = None
+    listing: DataFrame, n_bytes: int, file_system: fs.FileSystem, root: str, name: str | None = None
 ) -> DataFrame:
-    entries = [entry for entry in entries if entry.is_file]
-    listing = pa.table([[entry.base_name for entry in entries], [entry.mtime for entry in entries]], schema=_LISTING)
-    n_tasks = max(spark.sparkContext.defaultParallelism, sum(entry.size for entry in entries) // BYTES_PER_TASK)
-
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, file_name in enumerate(batch["file_name"].to_pylist()):
-                with file_system.open_input_file(f"{root}/{file_name}") as stream:
-                    yield batch.slice(row, 1).append_column("content", pa.array([stream.read()], pa.binary()))
+                try:
+                    with file_system.open_input_file(f"{root}/{file_name}") as stream:
+                        content, reason = stream.read(), None
+                except OSError as error:
+                    content, reason = None, f"{type(error).__name__}: {error}"
+                with_content = batch.slice(row, 1).append_column("content", pa.array([content], pa.binary()))
+                yield with_content.append_column("read_error", pa.array([reason], pa.string()))
 
     folder = name or posixpath.basename(root)
+    n_tasks = max(listing.sparkSession.sparkContext.defaultParallelism, n_bytes // BYTES_PER_TASK)
     return (
-        spark.createDataFrame(listing, "file_name string, modified_at timestamp_ntz")
-        .repartition(n_tasks, "file_name")
-        .mapInArrow(read, "file_name string, modified_at timestamp_ntz, content binary")
+        listing.repartition(n_tasks, "file_name")
+        .mapInArrow(read, f"{_LISTING_SCHEMA}, content binary, read_error string")
         .withColumns({"path": F.concat(F.lit(f"{folder}/"), "file_name"), "folder": F.lit(folder)})
-        .select("path", "folder", "file_name", "content", "modified_at")
+        .select("path", "folder", "file_name", "content", "modified_at", "read_error")
     )
 
 
-def _resolve(location: str) -> tuple[fs.FileSystem, str]:
-    if location.startswith("file:") or "://" in location:
-        file_system, path = fs.FileSystem.from_uri(location.replace("s3a://", "s3://", 1))
-        return file_system, path.rstrip("/")
-    return fs.LocalFileSystem(), os.path.abspath(location)
-
-
 def _plain_name(name: str) -> str:
     if name in ("", ".", "..") or "/" in name:
         raise ValueError(f"{name!r} cannot be the name of a file or folder")
