@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from sitecast.catalogue import CATALOGUE, Measure, resolve_measure
 from sitecast.functions.portal import DEFAULT_BASE_URL
+from sitecast.operators.export_audits import download_completeness, download_state, with_name_parts
 from sitecast.operators.fetching import (
     DEFAULT_POLICY,
     FAILED,
@@ -17,12 +18,21 @@ from sitecast.operators.fetching import (
     RESULT_SCHEMA,
     SKIPPED,
     FetchPolicy,
-    fetch_requests,
+    fetch_in_waves,
 )
-from sitecast.operators.incidents import incident_ranges, require_well_formed, validate_incidents
-from sitecast.operators.manifest import FILE_KEY, build_manifest, distinct_requests, pending_requests
-from sitecast.sources.csv_files import read_incidents_csv
-from sitecast.sources.scratch import materialize
+from sitecast.operators.incidents import CREATED, EXTINGUISHED, incident_ranges, require_well_formed, validate_incidents
+from sitecast.operators.joins import join_lookup
+from sitecast.operators.manifest import (
+    FILE_KEY,
+    build_manifest,
+    distinct_requests,
+    pending_requests,
+    requests_for_files,
+)
+from sitecast.operators.nearest import nearest_sites
+from sitecast.sources.csv_files import read_incidents_csv, write_csv
+from sitecast.sources.paths import SharedPath
+from sitecast.sources.scratch import materialize, short_lived_folder
 from sitecast.sources.stored import StoredTable
 from sitecast.sources.tables import write_table
 from sitecast.sources.transports import Transport
@@ -32,13 +42,20 @@ class PayloadStore:
     """The downloaded files under a folder, together with any file table that was there before, which is only read.
 
     `log` has a row for every request that a run tried, with the payload or the error. A payload counts as stored
-    only once its batch is committed.
+    only once its batch is committed. `refetches` is the same for files that were asked for again; a better payload
+    there takes the place of the earlier one.
     """
 
     LOG_SCHEMA = f"{RESULT_SCHEMA}, n_bytes bigint, sha256 string, run string, modified_at timestamp_ntz"
+    REFETCH_SCHEMA = (
+        "path string, expected_hours bigint, old_hours bigint, attempts int, new_hours bigint, action string, "
+        "state string, sha256 string, error string, run string, folder string, file_name string, content binary, "
+        "modified_at timestamp_ntz"
+    )
 
     def __init__(self, spark: SparkSession, path: str, existing: DataFrame | None = None):
         self.log = StoredTable(spark, f"{path}/payloads", self.LOG_SCHEMA)
+        self.refetches = StoredTable(spark, f"{path}/refetches", self.REFETCH_SCHEMA)
         self.failures = StoredTable(spark, f"{path}/failures")
         self.existing = existing
 
@@ -50,7 +67,13 @@ class PayloadStore:
             .withColumns({"path": F.concat_ws("/", *FILE_KEY), "folder": F.col("measure")})
             .select("path", "folder", "file_name", "content", "modified_at")
         )
-        return fetched if self.existing is None else self.existing.select(*fetched.columns).unionByName(fetched)
+        first = fetched if self.existing is None else self.existing.select(*fetched.columns).unionByName(fetched)
+        if not self.refetches.batches:
+            return first
+        better = self.refetches.read().where("action = 'replaced'")
+        best = materialize(better.groupBy("path").agg(F.max("new_hours").alias("new_hours")))
+        replacements = join_lookup(better, best, best.columns, "left_semi").select(*first.columns)
+        return join_lookup(first, best, ["path"], "left_anti").unionByName(replacements)
 
 
 def open_incidents(spark: SparkSession, source: DataFrame | str) -> DataFrame:
@@ -65,6 +88,19 @@ def check_incidents(spark: SparkSession, incidents: DataFrame | str, output: str
     return checked
 
 
+def write_matched_incidents(fires: DataFrame, sites: DataFrame, output: str, sites_per_fire: int = 3) -> DataFrame:
+    """Match fires to their `nearest_sites`, write the incident list that this gives as CSV, and return the matches.
+
+    `fires` has the incident list's incident_id and two dates, and `sites` a site; both have latitude and longitude.
+    A fire whose rows disagree on the dates is listed with each pair of them.
+    """
+    SharedPath(fires.sparkSession, output).require_new()
+    matches = nearest_sites(fires, sites, sites_per_fire)
+    dates = fires.select("incident_id", CREATED, EXTINGUISHED).distinct()
+    write_csv(join_lookup(dates, matches, ["incident_id"], "inner"), output)
+    return matches
+
+
 def write_manifest(
     spark: SparkSession,
     incidents: DataFrame | str,
@@ -136,12 +172,56 @@ def fetch_missing(
         "run": F.lit(run),
         "modified_at": F.localtimestamp(),
     }
-    n_waves = policy.n_waves(pending.count())
-    for wave in range(n_waves):
-        part = pending.where(F.pmod(F.xxhash64("file_name"), F.lit(n_waves)) == wave)
-        store.log.append(fetch_requests(part, transport, policy).withColumns(facts))
+    fetch_in_waves(pending, transport, lambda results: store.log.append(results.withColumns(facts)), policy)
 
     results = store.log.read().where(in_this_run).select(*FILE_KEY, "status", "attempts", "n_bytes", "sha256", "error")
     outcomes = materialize(requests.join(results, FILE_KEY, "left").fillna({"status": SKIPPED, "attempts": 0}))
     store.failures.replace(outcomes.where(F.col("status") == FAILED).drop("n_bytes", "sha256"))
     return outcomes
+
+
+def refetch_incomplete(
+    store: PayloadStore,
+    transport: Transport,
+    policy: FetchPolicy = DEFAULT_POLICY,
+    base_url: str = DEFAULT_BASE_URL,
+    catalogue: Sequence[Measure] = CATALOGUE,
+    run: str | None = None,
+) -> DataFrame:
+    """Request every empty or partial download of a store again, and keep whichever version has more hours.
+
+    Returns each such file with its hours before and after, the `action` (failed, replaced or kept), its last error, and
+    the state and hash of what is stored now. Passing the name of a stopped `run` completes it without asking twice.
+    """
+    run = run or uuid4().hex
+    files, tried = store.files(), store.refetches.read().where(F.col("run") == run).select("path")
+    incomplete = download_completeness(files).where("state != 'complete'").join(tried, "path", "left_anti")
+    named = with_name_parts(files).selectExpr(
+        "path", "folder AS measure", "file_name", "start_date", "end_date", "sha2(content, 256) AS old_sha256"
+    )
+    pending = materialize(requests_for_files(incomplete.join(named, "path"), catalogue, base_url))
+    before = pending.selectExpr("path", "expected_hours", "found_hours AS old_hours", "old_sha256")
+
+    def keep(results: DataFrame) -> None:
+        with short_lived_folder(results.sparkSession, "refetch") as folder:
+            names = {"path": F.concat_ws("/", *FILE_KEY), "folder": F.col("measure"), "run": F.lit(run)}
+            store.refetches.append(_compare_versions(write_table(results.withColumns(names), f"{folder}/new"), before))
+
+    fetch_in_waves(pending, transport, keep, policy)
+    outcomes = store.refetches.read().where(F.col("run") == run)
+    return outcomes.drop("run", "folder", "file_name", "content", "modified_at")
+
+
+def _compare_versions(fetched: DataFrame, before: DataFrame) -> DataFrame:
+    """Rows for the log of refetches. Only a payload with more hours than the stored file is kept."""
+    hours = download_completeness(fetched.where(F.col("status") == FETCHED))
+    compared = fetched.join(hours.selectExpr("path", "found_hours AS new_hours"), "path", "left").join(before, "path")
+    return compared.withColumns(
+        {
+            "action": F.expr("if(new_hours IS NULL, 'failed', if(new_hours > old_hours, 'replaced', 'kept'))"),
+            "state": download_state("greatest(old_hours, new_hours)"),
+            "sha256": F.expr("if(new_hours > old_hours, sha2(content, 256), old_sha256)"),
+            "content": F.expr("if(new_hours > old_hours, content, NULL)"),
+            "modified_at": F.localtimestamp(),
+        }
+    ).drop("measure", "status", "old_sha256")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from typing import Any
 
@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sitecast.operators.manifest import FILE_KEY
+from sitecast.operators.ordering import total_before
+from sitecast.sources.scratch import short_lived_folder
 from sitecast.sources.transports import Transport
 
 log = logging.getLogger(__name__)
@@ -34,33 +36,51 @@ _ARROW_RESULT = pa.schema(
 # A task hands its payloads on whenever it holds this many bytes.
 _BYTES_PER_BATCH = 16 << 20
 
-_MAX_WAVES = 50
-
 
 @dataclass(frozen=True)
 class FetchPolicy:
     """How hard to press the portal. The wait between attempts doubles each time.
 
-    A run commits its payloads in waves of about `requests_per_wave`, so a stop loses one wave's work at most.
+    A run commits its payloads in waves of `requests_per_wave`, so a stop loses one wave's work at most.
     """
 
     max_in_flight: int = 20
     attempts: int = 3
     timeout_seconds: float = 300.0
     first_wait_seconds: float = 1.0
-    requests_per_wave: int = 200_000
+    requests_per_wave: int = 1_000
 
     def __post_init__(self) -> None:
         if min(self.max_in_flight, self.attempts, self.timeout_seconds, self.requests_per_wave) <= 0:
             raise ValueError("The request limit, the attempts, the timeout and the size of a wave must be positive")
 
-    def n_waves(self, n_requests: int) -> int:
-        """Each wave scans the pending requests, so a very long run gets larger waves rather than more."""
-        return min(math.ceil(n_requests / self.requests_per_wave), _MAX_WAVES)
-
 
 DEFAULT_POLICY = FetchPolicy()
 
+# A recording answers at once, so a lost wave costs seconds and waves can be large.
+REPLAY_POLICY = FetchPolicy(requests_per_wave=100_000)
+
+
+def fetch_in_waves(
+    requests: DataFrame, transport: Transport, keep: Callable[[DataFrame], None], policy: FetchPolicy = DEFAULT_POLICY
+) -> None:
+    """Call `keep` with the `fetch_requests` of one wave after another. It must store them, by a single action.
+
+    The requests are laid out once, with a folder per wave, so a wave costs the same however many there are.
+    """
+    spark, n_waves = requests.sparkSession, math.ceil(requests.count() / policy.requests_per_wave)
+    if n_waves == 1:
+        keep(fetch_requests(requests, transport, policy))
+    elif n_waves > 1:
+        numbered = total_before(requests.withColumn("wave", F.lit(1)), FILE_KEY, "wave", "_index")
+        waves = numbered.withColumn("wave", F.expr(f"_index div {policy.requests_per_wave}")).drop("_index")
+        prepared = _prepare(waves, transport, policy)
+        with short_lived_folder(spark, "waves") as folder:
+            prepared.repartition("wave").write.parquet(f"{folder}/requests", partitionBy="wave")
+            reader = spark.read.schema(prepared.drop("wave").schema)
+            for wave in range(n_waves):
+                keep(_fetch_prepared(reader.parquet(f"{folder}/requests/wave={wave}"), transport, policy))
+
 
 def fetch_requests(requests: DataFrame, transport: Transport, policy: FetchPolicy = DEFAULT_POLICY) -> DataFrame:
     """Try every row of a manifest, giving its status, attempts and either its content or its last error.
@@ -69,7 +89,18 @@ def fetch_requests(requests: DataFrame, transport: Transport, policy: FetchPolic
     the cluster as long as speculation is off. Every action on the result fetches again, so write it once and read
     it back. A column `earlier_attempts` continues the count of attempts from earlier runs.
     """
+    return _fetch_prepared(_prepare(requests, transport, policy), transport, policy)
+
+
+def _prepare(requests: DataFrame, transport: Transport, policy: FetchPolicy) -> DataFrame:
+    if requests.sparkSession.conf.get("spark.speculation", "false").lower() == "true":
+        log.warning("Speculation is on, so a slow task's requests may be sent twice and exceed the request limit")
+    if "earlier_attempts" not in requests.columns:
+        requests = requests.withColumn("earlier_attempts", F.lit(0))
+    return transport.attach(requests, policy.attempts)
+
 
+def _fetch_prepared(requests: DataFrame, transport: Transport, policy: FetchPolicy) -> DataFrame:
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         results, n_bytes = [], 0
         for batch in batches:
@@ -81,12 +112,7 @@ def fetch_requests(requests: DataFrame, transport: Transport, policy: FetchPolic
                     results, n_bytes = [], 0
         yield pa.RecordBatch.from_pylist(results, _ARROW_RESULT)
 
-    if requests.sparkSession.conf.get("spark.speculation", "false").lower() == "true":
-        log.warning("Speculation is on, so a slow task's requests may be sent twice and exceed the request limit")
-    if "earlier_attempts" not in requests.columns:
-        requests = requests.withColumn("earlier_attempts", F.lit(0))
-    lanes = transport.attach(requests, policy.attempts).repartition(policy.max_in_flight, *FILE_KEY)
-    return lanes.mapInArrow(fetch, RESULT_SCHEMA)
+    return requests.repartition(policy.max_in_flight, *FILE_KEY).mapInArrow(fetch, RESULT_SCHEMA)
 
 
 def fetch_one(request: dict[str, Any], transport: Transport, policy: FetchPolicy) -> dict[str, Any]:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sitecast.catalogue import PARTICLES, Measure
@@ -12,6 +12,7 @@ from sitecast.functions.file_names import download_name
 from sitecast.functions.portal import DEFAULT_BASE_URL, request_url
 from sitecast.operators.hourly import of_measure, usable
 from sitecast.operators.incidents import incident_ranges, split_by_year, validate_incidents
+from sitecast.operators.joins import join_lookup
 
 RANGE = ("site", "start_date", "end_date")
 FILE_KEY = ["measure", "file_name"]
@@ -19,11 +20,10 @@ FILE_KEY = ["measure", "file_name"]
 
 def build_manifest(ranges: DataFrame, measures: Sequence[Measure], base_url: str = DEFAULT_BASE_URL) -> DataFrame:
     """One request per range, calendar year and measure, with its URL and file name. Repeats stay; nothing shuffles."""
-    entries = [F.struct(*(F.lit(code).alias(name) for name, code in entry._asdict().items())) for entry in measures]
     entry, days = F.col("entry"), [F.col(name) for name in RANGE]
     return (
         split_by_year(ranges)
-        .select(*RANGE, F.explode(F.array(*entries)).alias("entry"))
+        .select(*RANGE, F.explode(F.array(*map(_as_struct, measures))).alias("entry"))
         .select(
             "entry.measure",
             *RANGE,
@@ -41,6 +41,19 @@ def distinct_requests(ranges: DataFrame, measures: Sequence[Measure], base_url:
     return build_manifest(split_by_year(ranges.select(*RANGE)).distinct(), measures, base_url)
 
 
+def requests_for_files(files: DataFrame, measures: Sequence[Measure], base_url: str = DEFAULT_BASE_URL) -> DataFrame:
+    """Make requests of rows with a measure and a range by adding url and codes, which are null for unknown measures."""
+    entry = F.coalesce(*(F.when(F.col("measure") == known.measure, _as_struct(known)) for known in measures))
+    url = F.when(F.col("entry").isNotNull(), request_url(F.col("entry"), *map(F.col, RANGE), base_url)).alias("url")
+    return files.withColumn("entry", entry).select(*files.columns, url, "entry.param", "entry.units", "entry.ptype")
+
+
+def without_known(requests: DataFrame, known: DataFrame) -> DataFrame:
+    """A few requests without those in a large table, which is narrowed to their keys before anything is shuffled."""
+    matching = join_lookup(known.select(*FILE_KEY), requests.select(*FILE_KEY), FILE_KEY, "left_semi")
+    return requests.join(matching, FILE_KEY, "left_anti")
+
+
 def pending_requests(requests: DataFrame, files: DataFrame) -> DataFrame:
     """The requests whose file is not in the folder of their measure. Only the files' names are read."""
     return requests.join(files.selectExpr("folder AS measure", "file_name"), FILE_KEY, "left_anti")
@@ -108,3 +121,7 @@ def uncovered_ranges(ranges: DataFrame, observations: DataFrame, measure: str =
             }
         )
     )
+
+
+def _as_struct(entry: Measure) -> Column:
+    return F.struct(*(F.lit(code).alias(name) for name, code in entry._asdict().items()))

@@ -1,5 +1,6 @@
 """What the plans in `acquire` return, in DuckDB SQL."""
 
+from sitecast.plans.consolidate_sql import DOWNLOAD_COMPLETENESS
 from sitecast.plans.shared_sql import HOURLY_VALUES, INCIDENT_RANGES, download_name, stripped
 
 DOWNLOADS = f"""{INCIDENT_RANGES},
@@ -101,3 +102,23 @@ SELECT measure, count(status) AS total, count(*) FILTER (status <> 'failed') AS
     count(*) FILTER (status = 'skipped') AS skipped, count(*) FILTER (status = 'failed') AS failed
 FROM measures LEFT JOIN (SELECT measure, status FROM manifest JOIN downloads USING (measure, file_name)) USING (measure)
 GROUP BY measure"""
+
+REFETCH_INCOMPLETE_DOWNLOADS = f"""
+WITH asked AS MATERIALIZED (
+    SELECT * FROM ({DOWNLOAD_COMPLETENESS}) JOIN raw_files USING (path) WHERE state <> 'complete'),
+answers AS (
+    SELECT *, row_number() OVER (PARTITION BY param, site, start_date, end_date ORDER BY response_id)::INT AS turn
+    FROM refetch_responses),
+fetched AS MATERIALIZED (
+    SELECT path, folder, file_name, modified_at, coalesce(body, ''::BLOB) AS content, turn
+    FROM asked JOIN measures ON measure = folder JOIN answers USING (param, site)
+    WHERE ends_with(file_name, strftime(start_date, '_%Y%m%d_to') || strftime(end_date, '_%Y%m%d.csv'))
+        AND turn <= 3 AND http_status < 400 AND elapsed_ms <= 300000
+    QUALIFY row_number() OVER (PARTITION BY path ORDER BY turn) = 1),
+judged AS (SELECT * FROM ({DOWNLOAD_COMPLETENESS.replace("raw_files", "fetched")}) JOIN fetched USING (path))
+SELECT path, old.expected_hours, old.found_hours AS old_hours, coalesce(turn, 3) AS attempts,
+    new.found_hours AS new_hours,
+    CASE WHEN turn IS NULL THEN 'failed' WHEN new_hours > old_hours THEN 'replaced' ELSE 'kept' END AS action,
+    CASE action WHEN 'replaced' THEN new.state ELSE old.state END AS state,
+    sha256(CASE action WHEN 'replaced' THEN new.content ELSE old.content END) AS sha256
+FROM asked old LEFT JOIN judged new USING (path)"""

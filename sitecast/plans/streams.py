@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sitecast.catalogue import PARTICLES, WIND
+from sitecast.operators.fetching import REPLAY_POLICY
 from sitecast.operators.hourly import of_measure
 from sitecast.sources.scratch import work_folder
-from sitecast.sources.tables import load_table, stream_table
-from sitecast.streaming import assembly, intake, monitors
+from sitecast.sources.tables import load_catalogue, load_table, stream_table
+from sitecast.sources.transports import ReplayTransport
+from sitecast.streaming import assembly, downloads, intake, monitors
 
 
 def stream_request_queue(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -18,6 +21,28 @@ def stream_request_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     return intake.request_queue(spark, output).read().select("file_name", "site", "start_date", "end_date")
 
 
+def stream_download_queue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fetch particle requests as they are queued, land each payload once, and count the records loaded from it."""
+    output, loaded = work_folder(spark, "stream"), work_folder(spark, "stream")
+    downloads.download_requests(
+        stream_table(spark, data_dir, "incidents"),
+        load_table(spark, data_dir, "raw_files"),
+        output,
+        ReplayTransport(load_table(spark, data_dir, "portal_responses")),
+        policy=REPLAY_POLICY,
+        catalogue=load_catalogue(spark, data_dir),
+    ).awaitTermination()
+    intake.ingest_exports(downloads.landed_files(spark, output), loaded).awaitTermination()
+    records = intake.loaded_records(spark, loaded).read()
+    counts = records.groupBy(F.substring_index("path", "/", -1).alias("file_name")).count()
+    outcomes = downloads.download_outcomes(spark, output).selectExpr(
+        "file_name", "status", "attempts", "bigint(octet_length(content)) AS n_bytes", "sha2(content, 256) AS sha256"
+    )
+    queued = intake.request_queue(spark, output).read().select("file_name", "site", "start_date", "end_date")
+    counted = queued.join(outcomes, "file_name").join(counts, "file_name", "left")
+    return counted.withColumn("n_records", F.expr("nvl2(n_bytes, coalesce(count, 0), NULL)")).drop("count")
+
+
 def stream_ingest_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean, parse and load each export as it lands, exactly once."""
     output = work_folder(spark, "stream")

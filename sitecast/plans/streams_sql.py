@@ -1,6 +1,6 @@
 """The tables that the plans in `streams` end up with, in DuckDB SQL."""
 
-from sitecast.plans.acquire_sql import DOWNLOADS
+from sitecast.plans.acquire_sql import DOWNLOAD_EXPORTS, DOWNLOADS
 from sitecast.plans.shared_sql import (
     EXPORT_RECORDS,
     HOURLY_VALUES,
@@ -20,6 +20,16 @@ WITH {EXPORT_RECORDS}
 SELECT path, line_no, folder AS measure, site, date, start_hour, value
 FROM records WHERE {IS_TIMED} AND value IS NOT NULL"""
 
+STREAM_DOWNLOAD_QUEUE = f"""
+WITH landed AS MATERIALIZED (
+    WITH {DOWNLOADS}
+    SELECT file_name AS path, measure AS folder, file_name, body AS content, NULL AS modified_at
+    FROM downloads WHERE measure = 'PM25HR' AND status = 'fetched'),
+counts AS (
+    SELECT path AS file_name, count(*) AS n FROM ({STREAM_INGEST_EXPORTS.replace("raw_files", "landed")}) GROUP BY ALL)
+SELECT * EXCLUDE (n), CASE status WHEN 'fetched' THEN coalesce(n, 0) END AS n_records
+FROM ({STREAM_REQUEST_QUEUE}) JOIN ({DOWNLOAD_EXPORTS}) USING (file_name) LEFT JOIN counts USING (file_name)"""
+
 STREAM_LATEST_READINGS = f"WITH {HOURLY_VALUES} SELECT measure, site, date, start_hour, value, row_id FROM hourly"
 
 STREAM_DAILY_PEAKS = f"""

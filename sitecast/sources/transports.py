@@ -10,6 +10,8 @@ from typing import Any
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from sitecast.operators.joins import fixed_row_bytes, join_lookup
+
 
 class Transport:
     """Base class: override `get`. Instances are copied into tasks, and a repeated task repeats its requests."""
@@ -62,10 +64,14 @@ class ReplayTransport(Transport):
         return {}
 
     def attach(self, requests: DataFrame, attempts: int) -> DataFrame:
-        params, most_earlier = requests.agg(F.collect_set("param"), F.max("earlier_attempts")).first()
+        params, most_earlier, n_requests = requests.selectExpr(
+            "collect_set(param)", "max(earlier_attempts)", "count(*)"
+        ).first()
+        recorded, asked = self.responses.where(F.col("param").isin(params)), requests.select(*self.REQUEST_KEY)
+        asked_bytes = n_requests * (fixed_row_bytes(asked) + max((len(param.encode()) for param in params), default=0))
         turn = F.row_number().over(Window.partitionBy(*self.REQUEST_KEY).orderBy("response_id"))
         answers = (
-            self.responses.where(F.col("param").isin(params))
+            join_lookup(recorded, asked, self.REQUEST_KEY, "left_semi", asked_bytes)
             .withColumn("turn", turn)
             .where(F.col("turn") <= (most_earlier or 0) + attempts)
             .groupBy(*self.REQUEST_KEY)

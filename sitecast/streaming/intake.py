@@ -13,8 +13,9 @@ from sitecast.export_format import DEFAULT_FORMAT, ExportFormat
 from sitecast.functions.portal import DEFAULT_BASE_URL
 from sitecast.operators.cleaning import decode_exports
 from sitecast.operators.incidents import incident_ranges, validate_incidents
-from sitecast.operators.manifest import FILE_KEY, distinct_requests, pending_requests
+from sitecast.operators.manifest import distinct_requests, without_known
 from sitecast.operators.parsing import accepted_records, rejected_records, screen_records
+from sitecast.sources.scratch import materialize
 from sitecast.sources.stored import StoredTable
 from sitecast.sources.tables import spread_files
 from sitecast.streaming.runner import start_stream
@@ -41,6 +42,23 @@ def quarantine(spark: SparkSession, output: str) -> StoredTable:
     return StoredTable(spark, f"{output}/quarantine")
 
 
+class RequestIntake:
+    """Turns batches of incidents into queued requests for the files that a static file table lacks."""
+
+    def __init__(self, files: DataFrame, output: str, measure: Measure, base_url: str):
+        self._present = files.selectExpr("folder AS measure", "file_name")
+        self._queue, self._rejects = request_queue(files.sparkSession, output), quarantine(files.sparkSession, output)
+        self._measure, self._base_url = measure, base_url
+
+    def take(self, incidents: DataFrame, label: str) -> DataFrame:
+        """Queue a batch's new requests, and return all its requests that are in the queue now, since whenever."""
+        self._rejects.append(validate_incidents(incidents).where("verdict = 'malformed'"), label)
+        wanted = materialize(distinct_requests(incident_ranges(incidents), [self._measure], self._base_url))
+        missing = materialize(without_known(wanted, self._present))
+        self._queue.append(without_known(missing, self._queue.read()), label)
+        return missing
+
+
 def queue_requests(
     incidents: DataFrame,
     files: DataFrame,
@@ -54,15 +72,8 @@ def queue_requests(
 
     Incidents with a malformed date are quarantined.
     """
-    entry = resolve_measure(measure, catalogue)
-    queue, rejects = request_queue(incidents.sparkSession, output), quarantine(incidents.sparkSession, output)
-
-    def store(batch: DataFrame, label: str) -> None:
-        rejects.append(validate_incidents(batch).where("verdict = 'malformed'"), label)
-        wanted = pending_requests(distinct_requests(incident_ranges(batch), [entry], base_url), files)
-        queue.append(wanted.join(queue.read(), FILE_KEY, "left_anti"), label)
-
-    return start_stream(incidents, output, store, every)
+    intake = RequestIntake(files, output, resolve_measure(measure, catalogue), base_url)
+    return start_stream(incidents, output, intake.take, every)
 
 
 def ingest_exports(

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 
 def start_stream(
-    rows: DataFrame, output: str, store: Callable[[DataFrame, str], None], every: str | None, mode: str = "append"
+    rows: DataFrame, output: str, store: Callable[[DataFrame, str], object], every: str | None, mode: str = "append"
 ) -> StreamingQuery:
     """Call `store` with each micro-batch and a label that stays the same if the batch is replayed after a stop.
 

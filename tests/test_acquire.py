@@ -10,13 +10,23 @@ from pyspark import TaskContext
 
 from sitecast.catalogue import resolve_measure
 from sitecast.cli import main
-from sitecast.jobs.acquire import PayloadStore, check_incidents, download_exports, fetch_missing, write_manifest
+from sitecast.jobs.acquire import (
+    PayloadStore,
+    check_incidents,
+    download_exports,
+    fetch_missing,
+    refetch_incomplete,
+    write_manifest,
+)
 from sitecast.operators.fetching import FetchPolicy, fetch_one, fetch_requests
 from sitecast.operators.incidents import MalformedDateError, incident_ranges, split_by_year
 from sitecast.operators.manifest import distinct_requests
+from sitecast.plans.acquire_sql import REFETCH_INCOMPLETE_DOWNLOADS
 from sitecast.sources.csv_files import read_incidents_csv
-from sitecast.sources.transports import HttpTransport, Transport
-from tests.compare import rows_of
+from sitecast.sources.tables import load_table
+from sitecast.sources.transports import HttpTransport, ReplayTransport, Transport
+from tests.compare import assert_matches_sql, rows_of
+from tests.stopping import stop_before_commit
 
 INCIDENT_CSV = '''notes,site,incident_dateonly_extinguished,county,incident_dateonly_created
 "two
@@ -146,6 +156,42 @@ def test_an_uncommitted_payload_is_fetched_again(spark, incidents, tmp_path):
     assert PayloadStore(spark, str(tmp_path / "stopped")).files().count() == 3
 
 
+def test_every_wave_is_a_commit_and_a_stop_costs_one_wave(spark, tmp_path):
+    asked = spark.sparkContext.accumulator(0)
+
+    def answer(request, attempt):
+        asked.add(1)
+        return b"payload"
+
+    def run():
+        requests = spark.range(120).selectExpr("'TEMP' AS measure", "string(id) AS file_name")
+        fetch_missing(requests, store := PayloadStore(spark, str(tmp_path)), scripted(answer), policy)
+        return store
+
+    policy = FetchPolicy(max_in_flight=1, requests_per_wave=2)
+    with stop_before_commit("/payloads/", after=55):
+        run()
+    store = run()
+    assert (store.log.n_changes, store.files().count(), asked.value) == (60, 120, 122)
+
+
+def test_refetching_resumes_and_replaces_only_what_got_better(spark, odd_dir, tmp_path):
+    files = load_table(spark, odd_dir, "raw_files")
+    transport = ReplayTransport(load_table(spark, odd_dir, "refetch_responses"))
+
+    def run():
+        store = PayloadStore(spark, str(tmp_path), files)
+        return refetch_incomplete(store, transport, FetchPolicy(requests_per_wave=3), run="night"), store
+
+    with stop_before_commit("/refetches/", after=1):
+        run()
+    outcomes, store = run()
+    assert_matches_sql(outcomes.drop("error"), REFETCH_INCOMPLETE_DOWNLOADS, odd_dir)
+    assert rows_of(outcomes, "action") == [("failed",), ("kept",), ("replaced",), ("replaced",)]
+    before, after = (rows_of(table.selectExpr("path", "sha2(content, 256)")) for table in (files, store.files()))
+    assert after == sorted((dict(before) | dict(rows_of(outcomes, "path", "sha256"))).items())
+
+
 def test_completing_a_named_run_tries_nothing_twice(spark, incidents, tmp_path):
     requests = distinct_requests(incident_ranges(read_incidents_csv(spark, incidents)), [resolve_measure("TEMP")])
     fetch_missing(requests.where("site = 2"), PayloadStore(spark, str(tmp_path)), site_2_answers_at(4), run="night")

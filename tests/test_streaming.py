@@ -7,11 +7,14 @@ import random
 
 import pytest
 
+from sitecast.operators.fetching import FetchPolicy
 from sitecast.operators.hourly import of_measure
-from sitecast.plans import streams_sql
+from sitecast.plans import acquire_sql, streams_sql
 from sitecast.sources import stored
+from sitecast.sources.paths import SharedPath
 from sitecast.sources.tables import load_table, stream_table
-from sitecast.streaming import assembly, intake, monitors
+from sitecast.sources.transports import ReplayTransport
+from sitecast.streaming import assembly, downloads, intake, monitors
 from tests import odd_tables
 from tests.compare import assert_matches_sql, connect, rows_of
 from tests.stopping import stop_before_commit
@@ -55,6 +58,31 @@ def test_request_queue(spark, odd_dir, check_stream):
     assert rows_of(intake.quarantine(spark, output).read(), "incident_id") == [(fire,) for fire in (*range(20, 30), 40)]
 
 
+def test_download_stream_tries_each_request_once_across_stops(spark, odd_dir, tmp_path, monkeypatch):
+    (tmp_path / "incidents.parquet").mkdir()
+    rows, output = odd_tables.build()["incidents"], str(tmp_path / "output")
+    files, responses = (load_table(spark, odd_dir, name) for name in ("raw_files", "portal_responses"))
+
+    def run(name, arriving):
+        odd_tables.write_rows(tmp_path / "incidents.parquet" / name, "incidents", arriving)
+        incidents, policy = stream_table(spark, str(tmp_path), "incidents"), FetchPolicy(2, requests_per_wave=40)
+        transport = ReplayTransport(responses)
+        downloads.download_requests(incidents, files, output, transport, policy=policy).awaitTermination()
+
+    def land_only_the_first_wave(path, target, move_to=SharedPath.move_to):
+        assert not os.listdir(f"{output}/landed"), "stopped by the test"
+        move_to(path, target)
+
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
+        patch.setattr(SharedPath, "move_to", land_only_the_first_wave)
+        run("early.parquet", rows[:10])
+    assert downloads.download_outcomes(spark, output).count() == 40
+    run("all.parquet", rows)
+    outcomes = downloads.download_outcomes(spark, output).select("file_name", "status", "attempts")
+    tried = f"SELECT file_name, status, attempts FROM ({acquire_sql.DOWNLOAD_EXPORTS}) WHERE attempts > 0"
+    assert_matches_sql(outcomes, tried, odd_dir)
+
+
 def test_export_ingestion(spark, check_stream):
     output = check_stream("raw_files", intake.ingest_exports, intake.loaded_records, streams_sql.STREAM_INGEST_EXPORTS)
     quarantined = intake.quarantine(spark, output).read()
