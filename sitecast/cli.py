@@ -27,6 +27,7 @@ Command = Callable[[SparkSession, argparse.Namespace], DataFrame]
 _OPTIONS = {
     "incidents": {"help": "the incident list as CSV"},
     "files": {"help": "a folder of exports, or one export"},
+    "folders": {"nargs": "+", "help": "folders of exports"},
     "sites": {"help": "the site lookup as CSV"},
     "readings": {"help": "a combined CSV"},
     "data_dir": {"help": "the folder that holds the Parquet tables"},
@@ -35,8 +36,9 @@ _OPTIONS = {
     "--base-url": {"required": True, "help": "the address of the portal's export form"},
     "--existing": {"help": "a folder of earlier downloads of this measure, which are not fetched again"},
     "--max-in-flight": {"type": int, "default": DEFAULT_POLICY.max_in_flight},
-    "--requests-per-wave": {"type": int, "default": 1_000, "help": "how many downloads are committed together"},
-    "--date-pattern": {"help": "a Spark datetime pattern for the exports' dates, if they are not yyyy-MM-dd"},
+    "--requests-per-wave": {"type": int, "default": DEFAULT_POLICY.requests_per_wave, "help": "downloads per commit"},
+    "--date-pattern": {"help": "a Spark datetime pattern for the date column, if that is not yyyy-MM-dd"},
+    "--name-date-pattern": {"help": "the same for the days in hand-saved file names, if those are not yyyyMMdd"},
     "--as-files": {"metavar": "FOLDER", "help": "also write all stored exports as ordinary files to this new folder"},
     "--strict": {"action": "store_true", "help": "stop at a malformed date instead of setting it aside"},
     "--features": {"nargs": "+", "default": ["value"]},
@@ -47,6 +49,7 @@ _OPTIONS = {
     "--seed": {"type": int, "default": DEFAULT_HOLD_OUT.seed},
 }
 _PORTAL = ("--measure", "--base-url", "--existing", "--max-in-flight", "--requests-per-wave")
+_FORMAT = ("--date-pattern", "--name-date-pattern")
 _SHAPE = ("--window", "--horizon", "--stride")
 _DRAW = ("--test-share", "--seed")
 
@@ -87,26 +90,32 @@ def _lookup(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
 
 def _combine(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
     """Combine a folder's exports into one CSV table with site names."""
-    settings = {"strict": given.strict, "export_format": ExportFormat(date_pattern=given.date_pattern)}
+    settings = {"strict": given.strict, "export_format": _export_format(given)}
     return consolidate.write_combined_exports(spark, given.files, given.sites, given.output, **settings)
 
 
+def _import(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
+    """Clean and combine several folders, and account for every export in them."""
+    consolidate.import_folders(spark, given.folders, given.sites, given.output, given.strict, _export_format(given))
+    return spark.read.parquet(f"{given.output}/summary")
+
+
 def _samples(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
     """Cut combined readings into forecasting samples."""
-    return samples.write_samples(spark, given.readings, given.features, given.output, _shape(given))
+    return samples.write_samples(spark, given.readings, given.features, given.output, _shape(given), given.date_pattern)
 
 
 def _split(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
     """Cut combined readings into train and test samples that share no site."""
-    hold_out = HoldOut(given.test_share, given.seed)
-    both = samples.write_train_test(spark, given.readings, given.features, given.output, _shape(given), hold_out)
+    settings = _shape(given), HoldOut(given.test_share, given.seed), given.date_pattern
+    both = samples.write_train_test(spark, given.readings, given.features, given.output, *settings)
     return both.groupBy("split").count()
 
 
 def _dataset(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
     """Run all stages, from incidents to train and test samples. Run it again to resume."""
     settings = {"measure": given.measure, "shape": _shape(given), "hold_out": HoldOut(given.test_share, given.seed)}
-    settings |= {"export_format": ExportFormat(date_pattern=given.date_pattern), **_portal_settings(spark, given)}
+    settings |= {"export_format": _export_format(given), **_portal_settings(spark, given)}
     return dataset.build_dataset(spark, given.incidents, given.sites, given.output, HttpTransport(), **settings).report
 
 
@@ -119,6 +128,10 @@ def _shape(given: argparse.Namespace) -> SampleShape:
     return SampleShape(given.window, given.horizon, given.stride)
 
 
+def _export_format(given: argparse.Namespace) -> ExportFormat:
+    return ExportFormat(date_pattern=given.date_pattern, name_date_pattern=given.name_date_pattern)
+
+
 def _portal_settings(spark: SparkSession, given: argparse.Namespace) -> dict:
     return {
         "existing": read_folder(spark, given.existing, name=given.measure) if given.existing else None,
@@ -133,10 +146,11 @@ def _parser() -> argparse.ArgumentParser:
         "download": (_download, ("incidents", "output", *_PORTAL, "--as-files")),
         "clean": (_clean, ("files", "output")),
         "lookup": (_lookup, ("files", "output")),
-        "combine": (_combine, ("files", "sites", "output", "--strict", "--date-pattern")),
-        "samples": (_samples, ("readings", "output", "--features", *_SHAPE)),
-        "split": (_split, ("readings", "output", "--features", *_SHAPE, *_DRAW)),
-        "dataset": (_dataset, ("incidents", "sites", "output", *_PORTAL, "--date-pattern", *_SHAPE, *_DRAW)),
+        "combine": (_combine, ("files", "sites", "output", "--strict", *_FORMAT)),
+        "import": (_import, ("folders", "sites", "output", "--strict", *_FORMAT)),
+        "samples": (_samples, ("readings", "output", "--features", "--date-pattern", *_SHAPE)),
+        "split": (_split, ("readings", "output", "--features", "--date-pattern", *_SHAPE, *_DRAW)),
+        "dataset": (_dataset, ("incidents", "sites", "output", *_PORTAL, *_FORMAT, *_SHAPE, *_DRAW)),
         "query": (_query, ("name", "data_dir", "output")),
     }
     options = _OPTIONS | {"name": {"choices": sorted(find_plans()), "metavar": "name", "help": "one of: %(choices)s"}}

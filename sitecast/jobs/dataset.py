@@ -18,7 +18,7 @@ from sitecast.functions.portal import DEFAULT_BASE_URL
 from sitecast.jobs.acquire import PayloadStore, fetch_missing, open_incidents
 from sitecast.jobs.samples import split_samples
 from sitecast.operators.cleaning import clean_files
-from sitecast.operators.combining import combine_exports, union_by_name
+from sitecast.operators.combining import COMBINED_COLUMNS, combine_exports, review_headers, union_by_name
 from sitecast.operators.fetching import DEFAULT_POLICY, FetchPolicy
 from sitecast.operators.incidents import incident_ranges, validate_incidents
 from sitecast.operators.manifest import build_manifest
@@ -39,6 +39,7 @@ _REPORT_ITEMS = {
     "manifest": "'requests'",
     "download": "concat('requests ', status)",
     "clean": "concat('files ', if(error IS NULL, if(modified, 'modified', 'unchanged'), 'unreadable'))",
+    "review": "concat('files marked ', problem)",
     "combine": "'rows'",
     "split": "concat('samples ', split)",
 }
@@ -70,12 +71,15 @@ def build_dataset(
     """Build train and test samples of one measure from the incident list, storing every stage under `output`.
 
     `existing` is a file table of earlier downloads. Calling the job again with the same `output` resumes it:
-    finished stages are read instead of redone, and no request is tried twice.
+    finished stages are read instead of redone, and no request is tried twice. If settings or inputs have changed
+    since, it refuses; a file counts as changed by its name and time.
     """
-    entry = resolve_measure(measure, catalogue)
+    entry, is_own = resolve_measure(measure, catalogue), F.col("folder") == measure
     incidents = open_incidents(spark, incidents)
     sites = sites if isinstance(sites, DataFrame) else read_sites_csv(spark, sites)
-    _claim(spark, output, [entry, base_url, *map(asdict, (shape, hold_out, export_format))])
+    inputs = [incidents, sites, *([] if existing is None else [existing.where(is_own).select("path", "modified_at")])]
+    _claim(spark, output, "settings", [entry, base_url, *map(asdict, (shape, hold_out, export_format))])
+    _claim(spark, output, "inputs", _digests(inputs))
 
     def stage(name: str, build: Callable[[], DataFrame]) -> DataFrame:
         table = StoredTable(spark, f"{output}/{name}")
@@ -87,29 +91,42 @@ def build_dataset(
     rejected = stage("rejected", lambda: validate_incidents(incidents).where("verdict != 'ok'"))
     manifest = stage("manifest", lambda: build_manifest(incident_ranges(incidents), [entry], base_url))
     outcomes = stage("outcomes", lambda: fetch_missing(manifest.distinct(), store, transport, policy, run="dataset"))
-    files = store.files().where(F.col("folder") == measure)
-    cleaned = stage("cleaned", lambda: clean_files(spread_files(files), export_format))
+    cleaned = stage("cleaned", lambda: clean_files(spread_files(store.files().where(is_own)), export_format))
     exports = open_exports(cleaned, export_format)
-    combined = stage("combined", lambda: combine_exports(exports, sites, export_format=export_format))
-    sides = cache(lambda: split_samples(combined, ["value"], shape, hold_out))
-    samples = stage(TRAIN, lambda: sides()[TRAIN]).unionByName(stage(TEST, lambda: sides()[TEST]))
+    review = cache(lambda: review_headers(exports, export_format=export_format))
+    problems = stage("problems", lambda: review().problems)
+    combined = stage(
+        "combined", lambda: combine_exports(exports, sites, review().further_columns.get(measure), export_format)
+    )
+    split = cache(lambda: split_samples(combined.select("file_name", *COMBINED_COLUMNS), ["value"], shape, hold_out))
+    train = stage(TRAIN, lambda: split().where(F.col("split") == TRAIN))
+    samples = train.unionByName(stage(TEST, lambda: split().where(F.col("split") == TEST)))
 
     results = {"check": rejected, "manifest": manifest, "download": outcomes}
-    results |= {"clean": cleaned, "combine": combined, "split": samples}
+    results |= {"clean": cleaned, "review": problems, "combine": combined, "split": samples}
     report = stage("report", lambda: _count_results(results))
     for row in sorted(report.collect()):
         log.info("%s: %s %d", *row)
     return Dataset(samples, report)
 
 
-def _claim(spark: SparkSession, output: str, settings: list) -> None:
-    """Refuse to resume stages that were built with other settings."""
-    fingerprint = hashlib.sha256(json.dumps(settings, sort_keys=True).encode()).hexdigest()
-    earlier = SharedPath(spark, f"{output}/_settings").child_names()
+def _claim(spark: SparkSession, output: str, kind: str, values: list) -> None:
+    """Refuse to resume stages that were built with other values of this kind."""
+    fingerprint = hashlib.sha256(json.dumps(values, sort_keys=True).encode()).hexdigest()
+    earlier = SharedPath(spark, f"{output}/_{kind}").child_names()
     if not earlier:
-        SharedPath(spark, f"{output}/_settings/{fingerprint}").create_marker()
+        SharedPath(spark, f"{output}/_{kind}/{fingerprint}").create_marker()
     elif earlier != [fingerprint]:
-        raise ValueError(f"{output} holds a dataset with other settings; choose a new folder")
+        raise ValueError(f"{output} holds a dataset with other {kind}; choose a new folder")
+
+
+def _digests(tables: Sequence[DataFrame]) -> list:
+    """For each table that has rows, the sum of their hashes, which does not depend on their order."""
+    hashed = [
+        table.selectExpr(f"{number} AS number", "CAST(xxhash64(to_json(struct(*))) AS decimal(28)) AS hash")
+        for number, table in enumerate(tables)
+    ]
+    return sorted(union_by_name(hashed).groupBy("number").agg(F.sum("hash").cast("string")).collect())
 
 
 def _count_results(results: Mapping[str, DataFrame]) -> DataFrame:

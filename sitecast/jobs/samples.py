@@ -1,51 +1,69 @@
-"""Jobs that write forecasting samples. Each takes the readings as a table or as the path of a combined CSV."""
+"""Jobs that write forecasting samples. Each takes the readings as a table or as the path of a combined CSV.
+
+A CSV's dates are read in the Spark datetime pattern `date_pattern`, by default yyyy-MM-dd. A date that is not empty
+but no real day in that pattern counts as missing. Such rows are reported with their text, by a warning and in a table
+beside the samples, and each sample says in `n_bad_dates` how many of them it holds.
+"""
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sitecast.functions.columns import quoted
-from sitecast.operators.combining import union_by_name
-from sitecast.operators.samples import DAY_AHEAD, SampleShape, build_samples, samples_per_site
-from sitecast.operators.splits import DEFAULT_HOLD_OUT, TEST, TRAIN, HoldOut, draw_test_sites
+from sitecast.functions.dates import parse_date
+from sitecast.operators.samples import DAY_AHEAD, SampleShape, build_samples, count_days
+from sitecast.operators.splits import DEFAULT_HOLD_OUT, HoldOut, draw_test_sites
 from sitecast.sources.csv_files import read_csv_columns
+from sitecast.sources.paths import SharedPath
+from sitecast.sources.scratch import stash
 from sitecast.sources.tables import write_table
 
+log = logging.getLogger(__name__)
+
 # Whichever of these a table has decide the order of rows within one hour.
 TIE_BREAKERS = ("row_id", "file_name", "path", "line_no")
 
 
-def open_readings(spark: SparkSession, source: DataFrame | str, features: Sequence[str]) -> DataFrame:
-    """The readings themselves, or those in a combined CSV, with declared types."""
-    if isinstance(source, DataFrame):
-        return source
-    columns = ["site bigint, date date, start_hour int, row_id bigint, path string, line_no bigint"]
+def read_combined_csv(
+    spark: SparkSession, path: str, features: Sequence[str], date_pattern: str | None = None
+) -> DataFrame:
+    """The readings in a combined CSV, with declared types. `bad_date` has the text of a date that does not parse."""
+    columns = ["site bigint, date string, start_hour int, row_id bigint, path string, line_no bigint"]
     columns += [f"{quoted(name)} double" for name in features if name not in ("site", "start_hour")]
-    return read_csv_columns(spark, source, ", ".join(columns), optional=TIE_BREAKERS)
+    readings = read_csv_columns(spark, path, ", ".join(columns), optional=TIE_BREAKERS)
+    text, day = F.col("date"), parse_date(F.col("date"), date_pattern)
+    return readings.withColumns({"date": day, "bad_date": F.when((text != "") & day.isNull(), text)})
+
+
+def bad_dates_path(output: str) -> str:
+    """Where a job that reads a CSV and writes to `output` reports the rows with bad dates."""
+    return f"{output.rstrip('/')}_bad_dates"
 
 
 def write_samples(
-    spark: SparkSession, readings: DataFrame | str, features: Sequence[str], output: str, shape: SampleShape = DAY_AHEAD
+    spark: SparkSession,
+    readings: DataFrame | str,
+    features: Sequence[str],
+    output: str,
+    shape: SampleShape = DAY_AHEAD,
+    date_pattern: str | None = None,
 ) -> DataFrame:
     """Write each site's samples with their metadata as the table `output`, and return it."""
-    readings = open_readings(spark, readings, features)
-    return write_table(build_samples(readings, features, shape, tie_breakers=_tie_breakers(readings)), output)
+    readings = _open_readings(spark, readings, features, output, date_pattern)
+    return write_table(build_samples(readings, features, shape, **_sample_options(readings)), output)
 
 
 def split_samples(
     readings: DataFrame, features: Sequence[str], shape: SampleShape = DAY_AHEAD, hold_out: HoldOut = DEFAULT_HOLD_OUT
-) -> dict[str, DataFrame]:
-    """The train and the test samples under those two names, which are also in their `split` column.
-
-    Sites are drawn from row counts and each side's filter reaches the scan, so every sample is built only once.
-    """
-    samples = build_samples(readings, features, shape, tie_breakers=_tie_breakers(readings))
-    is_test = draw_test_sites(samples_per_site(readings, shape), hold_out).is_test()
-    sides = {TRAIN: ~is_test, TEST: is_test}
-    return {side: samples.where(belongs).withColumn("split", F.lit(side)) for side, belongs in sides.items()}
+) -> DataFrame:
+    """All samples with their `split`. The sites are drawn from the row counts that cutting samples needs anyway."""
+    days = count_days(readings)
+    samples = build_samples(readings, features, shape, cells=days, **_sample_options(readings))
+    return samples.select("*", draw_test_sites(days.lengths.where(F.col("n_rows") >= shape.span), hold_out).split())
 
 
 def write_train_test(
@@ -55,12 +73,30 @@ def write_train_test(
     output: str,
     shape: SampleShape = DAY_AHEAD,
     hold_out: HoldOut = DEFAULT_HOLD_OUT,
+    date_pattern: str | None = None,
 ) -> DataFrame:
-    """Write the samples with their metadata to `<output>/train` and `<output>/test`, and return both as one table."""
-    sides = split_samples(open_readings(spark, readings, features), features, shape, hold_out)
-    return union_by_name([write_table(samples, f"{output}/{side}") for side, samples in sides.items()])
+    """Write the samples with their metadata to `<output>/split=train` and `<output>/split=test`, and return both."""
+    readings = _open_readings(spark, readings, features, output, date_pattern)
+    return write_table(split_samples(readings, features, shape, hold_out), output, partition_by="split")
+
+
+def _open_readings(
+    spark: SparkSession, source: DataFrame | str, features: Sequence[str], output: str, date_pattern: str | None
+) -> DataFrame:
+    SharedPath(spark, output).require_new()
+    if isinstance(source, DataFrame):
+        return source
+    readings = stash(read_combined_csv(spark, source, features, date_pattern))
+    reported = write_table(readings.where("bad_date IS NOT NULL"), bad_dates_path(output))
+    n_rows, example = reported.agg(F.count("*"), F.min("bad_date")).first()
+    if n_rows:
+        log.warning("%d dates such as %r do not fit the pattern; see %s", n_rows, example, bad_dates_path(output))
+    return readings
 
 
-def _tie_breakers(readings: DataFrame) -> list[str]:
+def _sample_options(readings: DataFrame) -> dict:
     names = [name for name in TIE_BREAKERS if name in readings.columns]
-    return [name for name in names if name != "path" or "file_name" not in names]
+    return {
+        "tie_breakers": [name for name in names if name != "path" or "file_name" not in names],
+        "tallies": {"n_bad_dates": F.col("bad_date").isNotNull()} if "bad_date" in readings.columns else None,
+    }

@@ -33,6 +33,14 @@ TIME_ORDER = ("_day", "_hour")
 _AFTER_ALL_INTS = 2**31
 
 
+class Cells(NamedTuple):
+    """The result of `count_cells`: the cells of long series, each series' `n_rows`, and figures about the table."""
+
+    of_long_series: DataFrame
+    lengths: DataFrame
+    sizes: Row
+
+
 class Located(NamedTuple):
     """The result of `locate_rows`."""
 
@@ -60,14 +68,14 @@ def start_hour_of(hour: Column) -> Column:
     return F.when(hour < _AFTER_ALL_INTS, hour).cast("int")
 
 
-def locate_rows(rows: DataFrame, series: Sequence[str], order: Sequence[str]) -> Located:
+def locate_rows(rows: DataFrame, series: Sequence[str], order: Sequence[str], counted: Cells | None = None) -> Located:
     """Add `_first` and `_size`: the index in its series at which a row's cell starts, and that cell's length.
 
     A short series is one cell whose `_size` is given as 1. The `series` columns and `order[0]` must not be null.
-    The input is read more than once, so store it first if it is costly.
+    Unless its cells have been `counted`, the input is read once more for that, so store it first if it is costly.
     """
     cell = [*series, order[0]]
-    cells, sizes = _cells_of_long_series(rows, series, order[0])
+    cells, _, sizes = counted or count_cells(rows, series, order[0])
     if sizes.n_cells == 0:
         return Located(rows.selectExpr("*", "0L AS _first", "1L AS _size"), sizes.n_rows, 0)
 
@@ -82,10 +90,12 @@ def locate_rows(rows: DataFrame, series: Sequence[str], order: Sequence[str]) ->
     return Located(located.where(~is_crowded).unionByName(parts), sizes.n_rows, max(sizes.typical_cell_rows, part_rows))
 
 
-def number_rows(rows: DataFrame, series: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
+def number_rows(
+    rows: DataFrame, series: Sequence[str], order: Sequence[str], name: str, counted: Cells | None = None
+) -> DataFrame:
     """Add the column `name`, which numbers each series' rows from 0 in the given order."""
     rank_in_cell = F.row_number().over(Window.partitionBy(*series, "_first").orderBy(*order))
-    located = locate_rows(rows, series, order).rows
+    located = locate_rows(rows, series, order, counted).rows
     return located.withColumn(name, F.col("_first") + rank_in_cell - 1).drop("_first", "_size")
 
 
@@ -99,9 +109,10 @@ def order_readings(readings: DataFrame, tie_breakers: Sequence[str] = ("row_id",
     """Number readings by site and time, nulls last: `position` over the whole table, `site_index` within a site."""
     rows = with_time_order(readings).selectExpr("*", "coalesce(site, 0) AS _site", "site IS NULL AS _no_site")
     series = ["_site", "_no_site"]
-    site_starts = total_before(rows.groupBy(*series).count(), ["_no_site", "_site"], "count", "_site_start")
-    numbered = number_rows(rows, series, [*TIME_ORDER, *tie_breakers], "_index")
-    return join_lookup(numbered, materialize(site_starts.drop("count")), series).selectExpr(
+    counted = count_cells(rows, series, TIME_ORDER[0])
+    site_starts = total_before(counted.lengths, ["_no_site", "_site"], "n_rows", "_site_start")
+    numbered = number_rows(rows, series, [*TIME_ORDER, *tie_breakers], "_index", counted)
+    return join_lookup(numbered, materialize(site_starts.drop("n_rows")), series).selectExpr(
         *map(quoted, readings.columns), "_site_start + _index AS position", "if(_no_site, NULL, _index) AS site_index"
     )
 
@@ -118,8 +129,8 @@ def total_before(rows: DataFrame, order: Sequence[str], amount: str, name: str)
     return parts.withColumn(name, part_start + _sum_before(amount, ["_part"], order)).drop("_part")
 
 
-def _cells_of_long_series(rows: DataFrame, series: Sequence[str], coarse: str) -> tuple[DataFrame, Row]:
-    """Those cells with their `_first` and `_size`, and a row of figures about the whole table."""
+def count_cells(rows: DataFrame, series: Sequence[str], coarse: str) -> Cells:
+    """The one counting pass that locating rows takes. What it learns is stored, so using it again costs no scan."""
     is_long, is_ordinary = f"_length > {SHORT_SERIES_ROWS}", f"_size <= {MAX_CELL_ROWS}"
     whole_series = (
         Window.partitionBy(*series).orderBy(coarse).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -137,7 +148,8 @@ def _cells_of_long_series(rows: DataFrame, series: Sequence[str], coarse: str) -
         f"sum(if({is_ordinary}, 0, _size)) AS n_crowded_rows",
         f"bigint(sum(_size * {weight}) / sum({weight})) AS typical_cell_rows",
     )
-    return cells.where(is_long).drop("_length"), figures.fillna(0).collect()[0]
+    lengths = cells.where("_first = 0").selectExpr(*series, "_length AS n_rows")
+    return Cells(cells.where(is_long).drop("_length"), lengths, figures.fillna(0).collect()[0])
 
 
 def _split_cells(crowded: DataFrame, cell: Sequence[str], order: Sequence[str], part_rows: int) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -11,9 +11,8 @@ from pyspark.sql import functions as F
 from sitecast.functions.columns import quoted
 from sitecast.functions.dates import clock_hour, date_and_hour
 from sitecast.operators.hourly import timed
-from sitecast.operators.joins import join_lookup
-from sitecast.operators.ordering import TIME_ORDER, date_of, start_hour_of, with_time_order
-from sitecast.operators.windows import row_at, row_blocks, row_stretches, slide, steps, unbroken_windows
+from sitecast.operators.ordering import TIME_ORDER, Cells, count_cells, date_of, start_hour_of, with_time_order
+from sitecast.operators.windows import count_rows, row_at, row_blocks, row_stretches, slide, steps, unbroken_windows
 from sitecast.sources.scratch import materialize
 
 
@@ -61,17 +60,28 @@ def feature_vector(readings: DataFrame, features: Sequence[str]) -> Column:
     return F.expr(f"CAST(array({values}) AS array<double>) AS step")
 
 
+def count_days(readings: DataFrame, series: Sequence[str] = ("site",)) -> Cells:
+    """The counting pass that cutting samples takes, for a caller that wants the series' lengths too."""
+    return count_cells(_in_a_series(readings, series), series, TIME_ORDER[0])
+
+
 def sample_stretches(
     readings: DataFrame,
     features: Sequence[str],
     span: int,
     series: Sequence[str] = ("site",),
     tie_breakers: Sequence[str] = ("row_id",),
+    cells: Cells | None = None,
+    multiple_of: int = 1,
+    further: Sequence[Column] = (),
 ) -> DataFrame:
-    """The samples of `build_samples` before they are cut apart; the field `step` of `rows` holds the features."""
-    in_a_series = with_time_order(readings.where(" AND ".join(f"{name} IS NOT NULL" for name in series)))
-    rows = in_a_series.select(*series, *TIME_ORDER, *tie_breakers, feature_vector(readings, features))
-    return row_stretches(rows, series, [*TIME_ORDER, *tie_breakers, "step"], span)
+    """The samples of `build_samples` before they are cut apart, in stretches that start at a `multiple_of` a number.
+
+    The field `step` of `rows` holds the features, and the `further` columns follow it.
+    """
+    step = feature_vector(readings, features)
+    rows = _in_a_series(readings, series).select(*series, *TIME_ORDER, *tie_breakers, step, *further)
+    return row_stretches(rows, series, [*TIME_ORDER, *tie_breakers, "step"], span, cells, multiple_of)
 
 
 def build_samples(
@@ -80,21 +90,26 @@ def build_samples(
     shape: SampleShape = DAY_AHEAD,
     series: Sequence[str] = ("site",),
     tie_breakers: Sequence[str] = ("row_id",),
+    cells: Cells | None = None,
+    tallies: Mapping[str, Column] | None = None,
 ) -> DataFrame:
     """Cut each series into samples, with the date and hour at which each input and target starts and ends.
 
     Rows are ordered by date and start_hour, nulls last, and then by `tie_breakers`. Steps are rows, not hours:
     gaps, repeated hours and missing values all stay in place. `window_start_idx` is the number of a sample's first
-    row in its series. Rows with a null in `series` take no part.
+    row in its series. Rows with a null in `series` take no part. `cells` is the result of `count_days`, if at hand.
+    Each of the `tallies` adds a column that counts the sample's rows which meet a condition.
     """
-    stretches = sample_stretches(readings, features, shape.span, series, tie_breakers)
+    flags = [F.coalesce(condition, F.lit(False)).alias(name) for name, condition in (tallies or {}).items()]
+    counts = [count_rows(name, shape.span).alias(name) for name in tallies or {}]
+    stretches = sample_stretches(readings, features, shape.span, series, tie_breakers, cells, further=flags)
     times = [
         restore(row_at(offset, column)).alias(f"{edge}_{suffix}")
         for edge, offset in shape.edges.items()
         for column, restore, suffix in zip(TIME_ORDER, (date_of, start_hour_of), ("date", "hour"))
     ]
     return slide(stretches, shape.span, "step", shape.stride).select(
-        *series, F.col("start_index").alias("window_start_idx"), *times, *shape.tensors()
+        *series, F.col("start_index").alias("window_start_idx"), *times, *shape.tensors(), *counts
     )
 
 
@@ -121,28 +136,6 @@ def samples_per_site(readings: DataFrame, shape: SampleShape) -> DataFrame:
     return counts.where(f"n_rows >= {shape.span}").withColumn("n_windows", shape.count(F.col("n_rows")))
 
 
-def first_affected_starts(readings: DataFrame, arrived: DataFrame, shape: SampleShape) -> DataFrame:
-    """For each site in `arrived`, a part of `readings`, the `first_affected` window_start_idx.
-
-    Samples that start before it end before the site's earliest new row, so they are the same with or without them.
-    """
-    order = (*TIME_ORDER, "row_id")
-    earliest_names = [f"earliest_{name}" for name in order]
-    earliest = (
-        with_time_order(arrived.where("site IS NOT NULL"))
-        .groupBy("site")
-        .agg(F.min(F.struct(*order)).alias("earliest"))
-        .select("site", "earliest.*")
-        .toDF("site", *earliest_names)
-    )
-    n_rows_before = F.count_if(F.struct(*order) < F.struct(*earliest_names))
-    return (
-        join_lookup(with_time_order(readings).select("site", *order), materialize(earliest), ["site"], "inner")
-        .groupBy("site")
-        .agg(F.greatest(n_rows_before - (shape.span - 1), F.lit(0)).alias("first_affected"))
-    )
-
-
 def tensor_shape(readings: DataFrame, features: Sequence[str], shape: SampleShape) -> DataFrame:
     """One row with the dimensions of the stacked inputs and targets, without building them."""
     return samples_per_site(readings, shape).selectExpr(
@@ -240,3 +233,7 @@ def audit_spans(readings: DataFrame, span: int) -> DataFrame:
             F.expr("max(if(untimed, NULL, span_hours)) AS max_span_hours"),
         )
     )
+
+
+def _in_a_series(readings: DataFrame, series: Sequence[str]) -> DataFrame:
+    return with_time_order(readings.where(" AND ".join(f"{name} IS NOT NULL" for name in series)))

@@ -39,14 +39,23 @@ class RowBlocks(NamedTuple):
     length: int
 
 
-def row_blocks(rows: DataFrame, series: Sequence[str], order: Sequence[str], span: int) -> RowBlocks:
+def row_blocks(
+    rows: DataFrame,
+    series: Sequence[str],
+    order: Sequence[str],
+    span: int,
+    cells: ordering.Cells | None = None,
+    multiple_of: int = 1,
+) -> RowBlocks:
     """Give rows a `_block` number, repeating those near a border, and shuffle them by block.
 
     Block b has every row of the windows of `span` rows that start at an index from b * length up to the next
-    block, and perhaps more on either side. Its first row has the index min(`_first`).
+    block, and perhaps more on either side. Its first row has the index min(`_first`). The length is a `multiple_of`
+    the given number.
     """
-    located = ordering.locate_rows(rows, series, order)
+    located = ordering.locate_rows(rows, series, order, cells)
     length = max(ordering.SHORT_SERIES_ROWS, _CELLS_PER_BLOCK * located.typical_cell_rows, span)
+    length += -length % multiple_of
     first_block, last_block = f"greatest(_first - {span - 1}, 0) div {length}", f"(_first + _size - 1) div {length}"
 
     # The blocks of a series are dealt to the tasks in turn, which spreads a long one more evenly than hashing.
@@ -69,10 +78,17 @@ def tasks_for_windows(spark: SparkSession, n_rows: int) -> int:
     return min(cores * max(1, math.ceil(n_rows / _ROWS_PER_TASK / cores)), _MAX_TASKS)
 
 
-def row_stretches(rows: DataFrame, series: Sequence[str], order: Sequence[str], span: int) -> DataFrame:
+def row_stretches(
+    rows: DataFrame,
+    series: Sequence[str],
+    order: Sequence[str],
+    span: int,
+    cells: ordering.Cells | None = None,
+    multiple_of: int = 1,
+) -> DataFrame:
     """Stretches for windows of `span` successive rows: the series, `first_index` and `rows`."""
     payload = [name for name in rows.columns if name not in (*series, *order)]
-    blocks = row_blocks(rows, series, order, span)
+    blocks = row_blocks(rows, series, order, span, cells, multiple_of)
     return (
         blocks.rows.groupBy(*blocks.key)
         .agg(F.min("_first").alias("_first"), _sorted_rows([*order, *payload]))
@@ -110,21 +126,26 @@ def hour_stretches(hours: DataFrame, series: Sequence[str], span: int) -> DataFr
     )
 
 
-def slide(stretches: DataFrame, span: int, field: str, stride: int = 1) -> DataFrame:
-    """One row per window whose `start_index` is a multiple of `stride`.
-
-    Select from the result with `steps`, for runs of the rows' `field`, and with `row_at`, for single rows.
-    """
+def cut_pieces(stretches: DataFrame, span: int, stride: int, n_windows: int) -> DataFrame:
+    """Shorter stretches, each of which starts with a window of `slide` and holds up to `n_windows` of them."""
     series = [name for name in stretches.columns if name not in ("first_index", "rows")]
     first_start, last_start = f"int(pmod(-first_index, {stride}))", f"size(rows) - {span}"
-    piece_step = _WINDOWS_PER_PIECE * stride
+    piece_step = n_windows * stride
     piece_starts = f"if({first_start} <= {last_start}, sequence({first_start}, {last_start}, {piece_step}), NULL)"
-    pieces = stretches.selectExpr("*", f"explode({piece_starts}) AS _skip").selectExpr(
+    return stretches.selectExpr("*", f"explode({piece_starts}) AS _skip").selectExpr(
         *series, "first_index + _skip AS first_index", f"slice(rows, _skip + 1, {piece_step - stride + span}) AS rows"
     )
+
+
+def slide(stretches: DataFrame, span: int, field: str, stride: int = 1) -> DataFrame:
+    """One row per window whose `start_index` is a multiple of `stride`.
+
+    Select from the result with `steps`, for runs of the rows' `field`, and with `row_at`, for single rows.
+    """
     return (
-        pieces.selectExpr("*", f"rows.{field} AS _steps")
-        .selectExpr("*", f"explode(sequence(0, {last_start}, {stride})) AS _at")
+        cut_pieces(stretches, span, stride, _WINDOWS_PER_PIECE)
+        .selectExpr("*", f"rows.{field} AS _steps")
+        .selectExpr("*", f"explode(sequence(0, size(rows) - {span}, {stride})) AS _at")
         .selectExpr("*", "first_index + _at AS start_index")
     )
 
@@ -146,5 +167,10 @@ def row_at(offset: int, name: str) -> Column:
     return F.expr(f"rows[_at + {offset}].{name}")
 
 
+def count_rows(flag: str, span: int) -> Column:
+    """For how many of a window's `span` rows a column that is never null is true."""
+    return F.expr(f"size(array_remove(slice(rows.{flag}, _at + 1, {span}), false))")
+
+
 def _sorted_rows(columns: Sequence[str]) -> Column:
     return F.sort_array(F.collect_list(F.struct(*columns))).alias("rows")

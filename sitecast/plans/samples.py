@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from sitecast.catalogue import FEATURES, FEATURE_OF_MEASURE
 from sitecast.jobs import upserts
 from sitecast.jobs.dataset import build_dataset
+from sitecast.jobs.sample_arrays import read_sample_arrays, write_sample_arrays
 from sitecast.jobs.samples import write_samples, write_train_test
 from sitecast.operators import samples
+from sitecast.operators.fetching import REPLAY_POLICY
 from sitecast.operators.fires import fires_across_split, fires_of_samples
 from sitecast.operators.hourly import SITE_HOUR, hourly_series, measures_side_by_side, of_measure
 from sitecast.operators.ordering import order_readings
@@ -110,7 +112,7 @@ def refresh_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     table = upserts.samples_table(spark, work_folder(spark, "samples"))
     upserts.start_samples(table, readings.where(is_early), ["value"], TWO_HOURS_AHEAD)
     upserts.refresh_samples(table, readings, readings.where(~is_early), ["value"], TWO_HOURS_AHEAD, label="later-loads")
-    return table.read().drop("chunk")
+    return upserts.read_samples(table, TWO_HOURS_AHEAD)
 
 
 def split_train_test(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -141,6 +143,13 @@ def sample_test_sites(spark: SparkSession, data_dir: str) -> DataFrame:
     return sites.select("site", draw.is_test().alias("is_test"), *sizes)
 
 
+def export_sample_arrays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The split logger samples, written as NPY files with aligned metadata and read back from those."""
+    output = f"{work_folder(spark, 'arrays')}/samples"
+    write_sample_arrays(load_table(spark, data_dir, "logger_hours"), FEATURES, output)
+    return read_sample_arrays(spark, output).select("site", "window_start_idx", "split", "part", "position", "x", "y")
+
+
 def incidents_to_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole chain, from the incident list through the recorded portal to split particle samples."""
     dataset = build_dataset(
@@ -150,6 +159,7 @@ def incidents_to_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
         work_folder(spark, "dataset"),
         ReplayTransport(load_table(spark, data_dir, "portal_responses")),
         existing=load_table(spark, data_dir, "raw_files"),
+        policy=REPLAY_POLICY,
         catalogue=load_catalogue(spark, data_dir),
     )
     return dataset.samples.select(*_START, "x", "y", "split")

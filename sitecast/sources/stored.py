@@ -9,27 +9,35 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable, Sequence
-from functools import reduce
+from functools import cache, reduce
 from typing import NamedTuple
 from uuid import uuid4
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from sitecast.operators.joins import join_lookup
+from sitecast.operators.joins import join_lookup, measured_bytes
 from sitecast.sources.paths import SharedPath
 from sitecast.sources.scratch import materialize
 from sitecast.sources.tables import write_parquet
 
 Schema = StructType | str
 Transform = Callable[[DataFrame], DataFrame]
+Scan = Callable[[Sequence["Batch"]], DataFrame]
 
-# This many batches that hold equally many changes are compacted into one, so a row is copied O(log n) times.
+# The latest batches are compacted into one if they are this many and none has more than this share of their bytes.
+# So a row is copied O(log n) times, and small changes never cause a large batch to be rewritten.
 COMPACTION_FAN_IN = 8
+_DOMINANT_SHARE = 0.6
 
-# A filter on dates names at most this many spans; more are merged into one.
-_MAX_DATE_SPANS = 100
+# A table that is laid out by date has a subfolder for each period of 2 ** 7 days, sorted by date within.
+_PERIOD_BITS = 7
+_PERIOD = "date_period"
+
+# A filter on dates names at most this many spans; beyond that, the closest ones are joined.
+_MAX_DATE_SPANS = 32
 
 
 class Batch(NamedTuple):
@@ -54,11 +62,12 @@ class StoredTable:
     """A table to which rows are appended.
 
     A change may carry a label. Repeating a labelled change does nothing, which makes reruns and replayed
-    micro-batches safe. With `cluster_by`, compaction sorts on that column so that filters on it skip files.
+    micro-batches safe. A table `by_date` needs a schema with a `date`, and is laid out for `read_days`.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: Schema | None = None, cluster_by: str | None = None):
-        self.spark, self.path, self.schema, self.cluster_by = spark, path, schema, cluster_by
+    def __init__(self, spark: SparkSession, path: str, schema: Schema | None = None, by_date: bool = False):
+        self.spark, self.path, self.schema, self.by_date = spark, path, schema, by_date
+        self._bytes_of = cache(lambda batch: SharedPath(spark, f"{path}/{batch.folder}").total_bytes())
         self.batches: list[Batch] = []
         self._labels: set[str] = set()
         committed = map(Batch.from_marker, SharedPath(spark, f"{path}/_commits").child_names())
@@ -91,25 +100,24 @@ class StoredTable:
             if self.schema is None:
                 raise FileNotFoundError(f"Nothing is stored at {self.path}")
             return self.spark.createDataFrame([], self.schema).limit(0)
-        restrict = restrict or (lambda rows: rows)
         if len(self.batches) == 1:
-            return restrict(self._scan(self.batches))
-        return self._resolve(self.batches, restrict)
+            return self._scan(self.batches, restrict)
+        return self._resolve(self.batches, lambda batches: self._scan(batches, restrict))
 
     def read_days(self, days: DataFrame) -> DataFrame:
         """The current rows on the (site, date) pairs that occur in `days`.
 
-        The wanted span of each year is also stated as a plain filter, which lets Parquet skip the files of other days.
+        The dates are also stated as plain filters. In a table `by_date` those keep Spark out of the folders of other
+        periods, and let Parquet skip the pages of other days.
         """
-        days = materialize(days.select("site", "date").distinct())
-        years = days.groupBy(F.year("date")).agg(F.expr("min(unix_date(date))"), F.expr("max(unix_date(date))"))
-        spans = [(first, last) for _, first, last in years.collect()]
-        if len(spans) > _MAX_DATE_SPANS:
-            spans = [(min(spans)[0], max(spans)[1])]
-        in_a_span = " OR ".join(
-            f"date >= date_from_unix_date({first}) AND date <= date_from_unix_date({last})" for first, last in spans
-        )
-        return self.read(lambda rows: join_lookup(rows.where(in_a_span or "false"), days, days.columns, "left_semi"))
+        days = materialize(days.select("site", "date").dropna().distinct())
+        dates = days.select(F.unix_date("date")).distinct().toArrow()[0].to_numpy()
+        spans = [f"date >= date_from_unix_date({a}) AND date <= date_from_unix_date({b})" for a, b in _spans(dates)]
+        is_wanted = F.expr(" OR ".join(spans) or "false")
+        if self.by_date:
+            is_wanted &= F.col(_PERIOD).isin(np.unique(dates >> _PERIOD_BITS).tolist())
+        n_bytes = measured_bytes(days)
+        return self.read(lambda rows: join_lookup(rows.where(is_wanted), days, days.columns, "left_semi", n_bytes))
 
     def unused_folders(self) -> list[str]:
         """Superseded and half-written batches. They may be deleted while no job uses the table."""
@@ -117,18 +125,29 @@ class StoredTable:
         names = SharedPath(self.spark, self.path).child_names()
         return [f"{self.path}/{name}" for name in names if name.startswith("batch-") and name not in in_use]
 
-    def _resolve(self, batches: Sequence[Batch], restrict: Transform) -> DataFrame:
-        return restrict(self._scan(batches))
+    def _resolve(self, batches: Sequence[Batch], scan: Scan) -> DataFrame:
+        return scan(batches)
 
-    def _scan(self, batches: Sequence[Batch]) -> DataFrame:
+    def _scan(self, batches: Sequence[Batch], restrict: Transform | None = None) -> DataFrame:
         reader = self.spark.read.schema(self.schema) if self.schema else self.spark.read
-        return reader.parquet(*(f"{self.path}/{batch.folder}" for batch in batches))
+        folders = [f"{self.path}/{batch.folder}" for batch in batches]
+        if self.by_date:
+            columns = StructType.fromDDL(self.schema) if isinstance(self.schema, str) else self.schema
+            reader = reader.schema(StructType(list(columns)).add(_PERIOD, "integer"))
+        rows = reduce(DataFrame.union, map(reader.parquet, folders)) if self.by_date else reader.parquet(*folders)
+        rows = restrict(rows) if restrict else rows
+        return rows.drop(_PERIOD) if self.by_date else rows
 
     def _commit(self, rows: DataFrame, first: int, last: int, label: str | None = None) -> None:
         if label is not None and not re.fullmatch(r"[\w-]+", label):
             raise ValueError(f"A label consists of letters, digits, '_' and '-', unlike {label!r}")
         batch = Batch(last, first, label or "", f"batch-{uuid4().hex}")
-        write_parquet(rows, f"{self.path}/{batch.folder}")
+        if self.by_date:
+            periods = rows.withColumn(_PERIOD, F.shiftright(F.unix_date("date"), _PERIOD_BITS))
+            laid_out = periods.hint("rebalance", _PERIOD).sortWithinPartitions(_PERIOD, "date")
+            write_parquet(laid_out, f"{self.path}/{batch.folder}", partition_by=_PERIOD)
+        else:
+            write_parquet(rows, f"{self.path}/{batch.folder}")
         SharedPath(self.spark, f"{self.path}/_commits/{batch.marker}").create_marker()
         self.schema = self.schema or rows.schema
         self._record(batch)
@@ -138,22 +157,25 @@ class StoredTable:
         self._labels.add(batch.label)
 
     def _compact(self) -> None:
-        tail = self.batches[-COMPACTION_FAN_IN:]
-        if len(tail) == COMPACTION_FAN_IN and len({batch.last - batch.first for batch in tail}) == 1:
-            rows = self._resolve(tail, lambda rows: rows)
-            self._commit(rows.orderBy(self.cluster_by) if self.cluster_by else rows, tail[0].first, tail[-1].last)
-            self._compact()
+        for first in range(len(self.batches) - COMPACTION_FAN_IN + 1):
+            tail = self.batches[first:]
+            sizes = [self._bytes_of(batch) for batch in tail]
+            if max(sizes) <= _DOMINANT_SHARE * sum(sizes):
+                self._commit(self._resolve(tail, self._scan), tail[0].first, tail[-1].last)
+                return
 
 
 class KeyedTable(StoredTable):
     """A table in which appended rows replace all stored rows with the same key: an upsert that writes only changes."""
 
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str], schema: Schema | None = None):
-        super().__init__(spark, path, schema)
+    def __init__(
+        self, spark: SparkSession, path: str, key: Sequence[str], schema: Schema | None = None, by_date: bool = False
+    ):
+        super().__init__(spark, path, schema, by_date)
         self.key = list(key)
 
-    def _resolve(self, batches: Sequence[Batch], restrict: Transform) -> DataFrame:
-        parts = [restrict(self._scan([batch])).withColumn("_change", F.lit(batch.last)) for batch in batches]
+    def _resolve(self, batches: Sequence[Batch], scan: Scan) -> DataFrame:
+        parts = [scan([batch]).withColumn("_change", F.lit(batch.last)) for batch in batches]
         changes = reduce(DataFrame.unionByName, parts[1:])
         newest = changes.groupBy(*self.key).agg(F.max("_change").alias("_newest"))
         rows = join_lookup(parts[0].unionByName(changes), newest, self.key)
@@ -166,15 +188,21 @@ class AggregateTable(StoredTable):
     `combine` merges the rows of each key into one row with the same columns. It must not depend on their order.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str, combine: Transform, schema: Schema, cluster_by: str | None = None
-    ):
-        super().__init__(spark, path, schema, cluster_by)
+    def __init__(self, spark: SparkSession, path: str, combine: Transform, schema: Schema, by_date: bool = False):
+        super().__init__(spark, path, schema, by_date)
         self.combine = combine
 
     def add(self, rows: DataFrame, label: str | None = None) -> None:
         """Take more rows into the aggregates."""
         self.append(self.combine(rows), label)
 
-    def _resolve(self, batches: Sequence[Batch], restrict: Transform) -> DataFrame:
-        return self.combine(restrict(self._scan(batches)))
+    def _resolve(self, batches: Sequence[Batch], scan: Scan) -> DataFrame:
+        return self.combine(scan(batches))
+
+
+def _spans(dates: np.ndarray) -> list[tuple[int, int]]:
+    """The first and last day of a few spans that cover all dates, cut at the widest gaps."""
+    dates = np.sort(dates)
+    gaps = np.diff(dates)
+    widest = np.argsort(-gaps)[: _MAX_DATE_SPANS - 1]
+    return [(span[0], span[-1]) for span in np.split(dates, np.sort(widest[gaps[widest] > 1]) + 1) if len(span)]

@@ -70,7 +70,7 @@ def emit_samples(
         return rows.groupBy(*SITE_HOUR).agg(*(F.max_by(name, "row_id").alias(name) for name in ("row_id", *features)))
 
     arriving = timed(logger_hours).select(*SITE_HOUR, "row_id", *features)
-    hours = AggregateTable(spark, f"{output}/hours", last_logged, arriving.schema, cluster_by="date")
+    hours = AggregateTable(spark, f"{output}/hours", last_logged, arriving.schema, by_date=True)
     samples = live_samples(spark, output)
     reach = math.ceil((shape.span - 1) / HOURS_PER_DAY)
 

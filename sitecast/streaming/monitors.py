@@ -36,7 +36,7 @@ _STATUS_SCHEMA = (
 
 def latest_readings(spark: SparkSession, output: str) -> AggregateTable:
     """The table of `track_latest_readings`: the current version of each measure, site and hour."""
-    return AggregateTable(spark, f"{output}/readings", latest_versions, _READING_SCHEMA, cluster_by="date")
+    return AggregateTable(spark, f"{output}/readings", latest_versions, _READING_SCHEMA, by_date=True)
 
 
 def track_latest_readings(observations: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
@@ -57,7 +57,7 @@ def daily_peaks(spark: SparkSession, output: str) -> AggregateTable:
             earliest_peak("peak_value", "peak_hour").alias("peak_hour"),
         )
 
-    return AggregateTable(spark, f"{output}/days", combine, _DAY_SCHEMA, cluster_by="date")
+    return AggregateTable(spark, f"{output}/days", combine, _DAY_SCHEMA)
 
 
 def track_daily_peaks(observations: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
@@ -71,7 +71,7 @@ def track_daily_peaks(observations: DataFrame, output: str, every: str | None =
 def incident_alerts(spark: SparkSession, output: str) -> AggregateTable:
     """The table of `raise_incident_alerts`."""
     combine = partial(_smoky_days, keys=["incident_id", "site", "date"])
-    return AggregateTable(spark, f"{output}/alerts", combine, _ALERT_SCHEMA, cluster_by="date")
+    return AggregateTable(spark, f"{output}/alerts", combine, _ALERT_SCHEMA)
 
 
 def raise_incident_alerts(

@@ -9,12 +9,14 @@ import pytest
 from sitecast.cli import main
 from sitecast.export_format import FOOTER_MARKER, ExportFormat
 from sitecast.jobs import consolidate
+from sitecast.operators import combining
 from sitecast.operators.cleaning import clean_files
-from sitecast.operators.combining import combine_exports, further_columns
 from sitecast.operators.incidents import MalformedDateError
-from sitecast.operators.parsing import open_exports, read_records
+from sitecast.operators.parsing import export_records, read_records
+from sitecast.sources import folders
 from sitecast.sources.csv_files import read_csv, read_sites_csv
 from sitecast.sources.folders import read_folder, write_folders
+from sitecast.sources.paths import SharedPath
 from sitecast.sources.tables import load_table
 from tests.compare import rows_of
 
@@ -117,11 +119,51 @@ def test_a_folder_without_records_gets_just_the_header(spark, folder, tmp_path):
     assert part.read_text() == "path,line_no,site,date,start_hour,value,name_x,start_date,end_date,name_y\n"
 
 
-def test_rare_columns_beyond_the_limit_are_kept_as_json(spark, folder, tmp_path):
-    exports, sites = open_exports(read_folder(spark, str(folder))), read_sites_csv(spark, str(tmp_path / "sites.csv"))
-    combined = combine_exports(exports, sites, further_columns(exports, limit=1))
-    flag = r'[{"name":"flag","text":"q,\"r\""}]'
-    assert rows_of(combined, "Value_2", "other_fields")[-2:] == [(None, None), (" 001", flag)]
+def test_each_folder_keeps_all_its_own_columns_and_no_others(spark, folder, tmp_path):
+    wide = {f"extra{n}": f"0{n}" for n in range(200)} | {"units": "001"}
+    (tmp_path / "WIDE").mkdir()
+    (tmp_path / "WIDE/one.csv").write_text(f"{','.join(wide)}\n{','.join(wide.values())}\n")
+    sources = [str(folder), str(tmp_path / "WIDE")]
+    consolidate.write_combined_exports(spark, sources, str(tmp_path / "sites.csv"), str(tmp_path / "out"))
+    (row,), (other, *_) = read_parts(tmp_path / "out/combined_WIDE"), read_parts(tmp_path / "out/combined_TEMP")
+    assert {name: text for name, text in row.items() if name not in combining.COMBINED_COLUMNS} == wide
+    assert list(other) == [*combining.COMBINED_COLUMNS, "Value_2", "flag"]
+
+
+def test_importing_accounts_for_every_export_and_goes_on_past_bad_ones(spark, folder, tmp_path):
+    for name in ("gone.csv", "gone.csv.tmp"):
+        (folder / name).symlink_to(tmp_path / "absent")
+    (folder / "pm_2022-02-01_to_2022-02-02.csv").write_text("site\n2\n")
+    main(["import", str(folder), str(tmp_path / "sites.csv"), str(tmp_path / "out"), "--name-date-pattern=yyyy-MM-dd"])
+    account = {row.path.removeprefix("TEMP/"): row for row in spark.read.parquet(f"{tmp_path}/out/account").collect()}
+    unusual = {name: row.status for name, row in account.items() if row.status != "combined"}
+    assert len(account) == 8 and unusual == {"gone.csv": "unopenable", "latin.csv": "undecodable", "empty.csv": "empty"}
+    assert "FileNotFoundError" in account["gone.csv"].error and account["pm_20220101_to_20220114.csv"].bad_dates
+    assert account["pm_2022-02-01_to_2022-02-02.csv"][3:6] == (2, date(2022, 2, 1), date(2022, 2, 2))
+    assert folders.open_files(spark, str(folder)).count() == 8
+
+
+def test_a_long_listing_goes_through_a_table_page_by_page(spark, folder, monkeypatch):
+    monkeypatch.setattr(folders, "NAMES_PER_PAGE", 3)
+    listing, n_bytes = folders.list_folder(spark, str(folder))
+    sizes = sorted((name, len(content)) for name, content in EXPORTS.items())
+    assert listing.inputFiles() and rows_of(listing, "file_name", "size") == sizes
+    assert n_bytes == sum(map(len, EXPORTS.values()))
+    assert sorted(entry[:2] for entry in SharedPath(spark, str(folder)).files()) == sizes
+
+
+def test_a_preview_parses_only_the_first_files_with_records(spark, monkeypatch):
+    parsed = []
+
+    def spy(exports, *arguments):
+        parsed.extend(rows_of(exports, "path"))
+        return export_records(exports, *arguments)
+
+    monkeypatch.setattr(combining, "export_records", spy)
+    names = "'TEMP' AS folder", "concat(id, '.csv') AS file_name", "string(id) AS path"
+    files = spark.range(100, 400).selectExpr(*names, "binary(if(id % 30 = 0, 'site\\n1', 'site')) AS content")
+    first = combining.first_combined_rows(files, spark.sql("SELECT 1L AS site, 'Alpha' AS name"), 2)
+    assert rows_of(first, "path") == parsed == [("120",), ("150",)]
 
 
 def test_dates_can_be_taken_from_download_names_too(spark, folder, tmp_path):

@@ -6,7 +6,7 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from sitecast.jobs.samples import write_samples, write_train_test
+from sitecast.jobs.samples import bad_dates_path, write_samples, write_train_test
 from sitecast.operators.ordering import site_row_index
 from sitecast.operators.samples import SampleShape, build_samples, build_unbroken_samples, samples_per_site
 from sitecast.operators.splits import HoldOut, draw_test_sites, split_by_site
@@ -14,6 +14,7 @@ from sitecast.plans import samples as plans
 from sitecast.plans.samples_sql import FORECAST_SAMPLES
 from sitecast.sources.tables import load_table
 from tests.compare import assert_matches_sql, rows_of
+from tests.measuring import counting_reads
 
 DAY_1, DAY_2 = date(2022, 1, 1), date(2022, 1, 2)
 SHAPE = SampleShape(window=3, horizon=2)
@@ -83,11 +84,28 @@ def test_samples_from_a_combined_csv(spark, tmp_path):
 
 
 def test_train_and_test_are_written_apart_and_never_over_anything(spark, readings, tmp_path):
-    write_train_test(spark, readings, ["value"], str(tmp_path), SHAPE)
-    train, test = (set(rows_of(spark.read.parquet(str(tmp_path / side)), "site")) for side in ("train", "test"))
+    output, (counted, n_read) = str(tmp_path / "out"), counting_reads(readings)
+    write_train_test(spark, counted, ["value"], output, SHAPE)
+    train, test = (set(rows_of(spark.read.parquet(f"{output}/split={side}"), "site")) for side in ("train", "test"))
     assert len(train) == len(test) == 1 and train | test == {(1,), (2,)}
+    assert n_read.value == 2 * readings.count()
     with pytest.raises(Exception, match="already exists"):
-        write_train_test(spark, readings, ["value"], str(tmp_path), SHAPE)
+        write_train_test(spark, readings, ["value"], output, SHAPE)
+
+
+def test_csv_dates_are_parsed_by_a_pattern_or_reported(spark, tmp_path, caplog):
+    lines = ["2022/01/02,0,20", "2022/01/01,1,11", "2022/02/30,0,98", "2022/01/01,0,10", ",5,99", "2022/01/02,1,21"]
+    (tmp_path / "in.csv").write_text("site,date,start_hour,value\n" + "".join(f"1,{line}\n" for line in lines))
+    output = str(tmp_path / "out")
+    samples = write_samples(spark, str(tmp_path / "in.csv"), ["value"], output, SampleShape(3, 1), "yyyy/MM/dd")
+    assert rows_of(samples, "x", "y", "n_bad_dates") == [
+        ([[10], [11], [20]], [[21]], 0),
+        ([[11], [20], [21]], [[98]], 1),
+        ([[20], [21], [98]], [[99]], 1),
+    ]
+    assert rows_of(spark.read.parquet(bad_dates_path(output)), "bad_date", "value") == [("2022/02/30", 98)]
+    write_samples(spark, str(tmp_path / "in.csv"), ["value"], str(tmp_path / "unpatterned"))
+    assert "5 dates such as '2022/01/01'" in caplog.text
 
 
 @pytest.mark.parametrize(

@@ -2,21 +2,24 @@
 
 from __future__ import annotations
 
+from datetime import datetime
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from sitecast.jobs import dataset, upserts
+from sitecast.operators import joins
 from sitecast.operators.hourly import of_measure
 from sitecast.operators.samples import TWO_HOURS_AHEAD, SampleShape
 from sitecast.plans.consolidate_sql import UPSERT_READINGS
 from sitecast.plans.samples_sql import DATASET_SAMPLES_BEFORE_SPLIT, REFRESH_SAMPLES
 from sitecast.sources import scratch, stored
 from sitecast.sources.stored import AggregateTable, KeyedTable, StoredTable
-from sitecast.sources.tables import load_table
+from sitecast.sources.tables import SCHEMAS, load_table
 from sitecast.sources.transports import ReplayTransport
 from tests.compare import assert_matches_sql, rows_of
+from tests.measuring import scanned, shuffled_types
 from tests.stopping import stop_before_commit
 
 SCHEMA = "key int, n bigint"
@@ -52,7 +55,7 @@ def test_compaction_changes_no_content(spark, rows, tmp_path, monkeypatch):
 
     def tables():
         return (
-            StoredTable(spark, f"{tmp_path}/log", SCHEMA, cluster_by="key"),
+            StoredTable(spark, f"{tmp_path}/log", SCHEMA),
             KeyedTable(spark, f"{tmp_path}/keyed", ["key"]),
             AggregateTable(spark, f"{tmp_path}/sums", add_up, SCHEMA),
         )
@@ -62,7 +65,7 @@ def test_compaction_changes_no_content(spark, rows, tmp_path, monkeypatch):
         for table in tables():
             table.append(rows(*change), f"step-{step}")
     log, keyed, sums = tables()
-    assert [(batch.first, batch.last) for batch in log.batches] == [(0, 3), (4, 5), (6, 6)] and log.has("step-0")
+    assert len(log.batches) <= 3 and log.n_changes == 7 and log.has("step-0")
     assert rows_of(log.read()) == sorted(pair for change in changes for pair in change)
     assert rows_of(keyed.read()) == [(0, 6), (1, 4), (2, 5), (9, 6)]
     assert rows_of(sums.read(lambda rows: rows.where("key > 0"))) == [(1, 5), (2, 7), (9, 21)]
@@ -79,7 +82,7 @@ def test_merging_exports_survives_a_stop_and_a_repeat(spark, odd_dir, tmp_path):
         table = upserts.readings_table(spark, str(tmp_path))
         upserts.start_readings(table, load_table(spark, odd_dir, "observations"))
         upserts.merge_exports(table, load_table(spark, odd_dir, "raw_files"))
-        return table.read().drop("loaded_at")
+        return table.read().drop("loaded_at", "path")
 
     with stop_before_commit(str(tmp_path), after=1):
         run()
@@ -88,6 +91,32 @@ def test_merging_exports_survives_a_stop_and_a_repeat(spark, odd_dir, tmp_path):
         assert_matches_sql(run(), UPSERT_READINGS, odd_dir)
 
 
+def test_the_order_of_merges_changes_no_value(spark, tmp_path):
+    def file(name, day, *values):
+        lines = "".join(f"1,2022-01-01,{hour},{value}\n" for hour, value in enumerate(values))
+        content = f"site,date,start_hour,value\n{lines}".encode()
+        return spark.createDataFrame([(name, "TEMP", name, content, datetime(2022, 1, day))], SCHEMAS["raw_files"])
+
+    table = upserts.readings_table(spark, str(tmp_path))
+    for files in [file("old.csv", 1, 1, 1), file("z.csv", 3, 1, 3), file("b.csv", 2, 2).union(file("a.csv", 3, "", 4))]:
+        upserts.merge_exports(table, files)
+    assert rows_of(table.read(), "start_hour", "value", "action") == [(0, 1, "kept"), (1, 3, "updated")]
+
+
+def test_a_small_change_reads_little_and_leaves_the_base_alone(spark, tmp_path):
+    days = spark.range(200_000).selectExpr("id % 100 AS site", "DATE '2015-01-01' + int(id / 100) AS date", "id AS n")
+    table = KeyedTable(spark, str(tmp_path), ["site", "date"], days.schema, by_date=True)
+    table.replace(days)
+    (base,) = table.batches
+    for n in range(stored.COMPACTION_FAN_IN):
+        table.append(days.where(f"n = {n * 1000}").withColumn("n", F.lit(-1).cast("bigint")))
+    assert table.batches[0] == base and len(table.batches) == 2
+
+    scattered = table.read_days(days.where("n IN (0, 30001, 199999)"))
+    assert rows_of(scattered, "n") == [(-1,), (30_001,), (199_999,)]
+    assert 0 < scanned(scattered, "numOutputRows") < 200_000 / 5
+
+
 def test_updating_the_lookup_again_changes_no_name(spark, odd_dir, tmp_path):
     table, readings = upserts.lookup_table(spark, str(tmp_path)), load_table(spark, odd_dir, "observations")
     table.replace(load_table(spark, odd_dir, "sites"))
@@ -110,18 +139,20 @@ def test_refresh_rewrites_only_what_new_readings_can_change(spark, odd_dir, tmp_
         run()
     run()
     table = run()
-    assert_matches_sql(table.read().drop("chunk"), REFRESH_SAMPLES, odd_dir)
+    assert_matches_sql(upserts.read_samples(table, TWO_HOURS_AHEAD), REFRESH_SAMPLES, odd_dir)
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    assert "array<array" not in shuffled_types(upserts.read_samples(table, TWO_HOURS_AHEAD))
     _, change = (spark.read.parquet(f"{tmp_path}/{batch.folder}") for batch in table.batches)
-    rewritten_from = dict(rows_of(change.groupBy("site").min("window_start_idx")))
+    rewritten_from = dict(rows_of(change.groupBy("site").min("first_index")))
     assert -3 not in rewritten_from and rewritten_from[1] > 50
 
 
-def test_the_chain_resumes_after_a_stop_in_any_stage(spark, odd_dir, tmp_path):
-    def run(**settings):
+def test_the_chain_resumes_after_a_stop_in_any_stage(spark, odd_dir, tmp_path, caplog):
+    def run(incident_filter="true", **settings):
         incidents, sites, responses, files = (
             load_table(spark, odd_dir, name) for name in ("incidents", "sites", "portal_responses", "raw_files")
         )
-        transport = ReplayTransport(responses)
+        incidents, transport = incidents.where(incident_filter), ReplayTransport(responses)
         return dataset.build_dataset(spark, incidents, sites, str(tmp_path), transport, files, **settings)
 
     for stage in ("payloads", "outcomes", "combined", "test"):
@@ -135,5 +166,10 @@ def test_the_chain_resumes_after_a_stop_in_any_stage(spark, odd_dir, tmp_path):
     report = {item: count for _, item, count in result.report.collect()}
     assert report["requests fetched"] == 3
     assert report["samples train"] + report["samples test"] == result.samples.count()
+    combined = StoredTable(spark, f"{tmp_path}/combined").read()
+    assert {"units", "a.b", "Value_2"} <= set(combined.columns) and combined.where("units = '001'").count() > 0
+    assert report["files marked bad_dates"] == 2 and "files are marked empty" in caplog.text
+    with pytest.raises(ValueError, match="other inputs"):
+        run("site != 2")
     with pytest.raises(ValueError, match="other settings"):
         run(shape=SampleShape(12, 2))
