@@ -82,6 +82,33 @@ def reading_gaps(observations: DataFrame) -> DataFrame:
     )
 
 
+def fill_gaps(observations: DataFrame, max_gap_hours: int = 8) -> DataFrame:
+    """The hourly values, and in each gap of at most `max_gap_hours` the straight line between its two ends.
+
+    `gap_hours` is the length of the gap that a row fills, and 0 for a real value.
+    """
+    if max_gap_hours < 0:
+        raise ValueError("The longest gap to fill cannot be negative")
+    hours = hourly_values(observations).select("measure", "site", clock_hour().alias("hour"), "value")
+    series = within_hour_block("measure", "site")
+    ahead = {"gap": F.lead("hour").over(series) - F.col("hour") - 1, "next_value": F.lead("value").over(series)}
+    share = F.col("step") / (F.col("gap") + 1)
+    value = F.when(F.col("step") > 0, F.col("value") * (1 - share) + F.col("next_value") * share)
+    return (
+        hour_blocks(hours, after=max_gap_hours + 1)
+        .withColumns(ahead)
+        .where("_own")
+        .withColumn("step", F.expr(f"explode(sequence(0, if(gap <= {max_gap_hours}, gap, 0)))"))
+        .select(
+            "measure",
+            "site",
+            *date_and_hour(F.col("hour") + F.col("step")),
+            value.otherwise(F.col("value")).alias("value"),
+            F.expr("int(if(step > 0, gap, 0)) AS gap_hours"),
+        )
+    )
+
+
 def stuck_runs(observations: DataFrame, min_hours: int = 6) -> DataFrame:
     """Stretches of at least `min_hours` consecutive hours with one hourly value. Zero is normal, as for rain."""
     non_zero = hourly_values(observations).where("value != 0")

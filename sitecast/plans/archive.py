@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from sitecast.operators import fires, quality, summaries
 from sitecast.operators.hourly import hourly_series, hourly_values, logger_series
 from sitecast.operators.site_groups import linked_site_groups
-from sitecast.sources.tables import load_table
+from sitecast.sources.scratch import work_folder
+from sitecast.sources.tables import load_table, write_table
 
 
 def repeated_hours(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,6 +21,11 @@ def reading_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.reading_gaps(_observations(spark, data_dir))
 
 
+def fill_hourly_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every hourly series with its outages of up to eight hours filled by straight lines, and marked."""
+    return write_table(quality.fill_gaps(_observations(spark, data_dir), 8), f"{work_folder(spark, 'filled')}/series")
+
+
 def stuck_sensor_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stretches of six hours or more in which an instrument kept reporting the same value."""
     return quality.stuck_runs(_observations(spark, data_dir))

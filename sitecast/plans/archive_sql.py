@@ -86,3 +86,16 @@ reached(site, origin) AS (
     SELECT other, origin FROM reached JOIN links USING (site) WHERE origin < other)
 SELECT *, count(*) OVER (PARTITION BY group_id) AS group_size
 FROM (SELECT site, min(origin) AS group_id FROM reached GROUP BY site)"""
+
+FILL_HOURLY_GAPS = f"""
+WITH {HOURLY_VALUES},
+ends AS (
+    SELECT *, lead(hour) OVER w - hour AS distance, lead(value) OVER w AS next_value
+    FROM hourly WINDOW w AS (PARTITION BY measure, site ORDER BY hour)),
+filled AS (
+    SELECT *, date + to_hours(start_hour + step) AS time
+    FROM ends JOIN range(1, 9) steps(step) ON step < distance AND distance <= 9)
+SELECT measure, site, date, start_hour, value, 0 AS gap_hours FROM hourly
+UNION ALL
+SELECT measure, site, time::DATE, hour(time)::INT, value + (next_value - value) * step / distance, (distance - 1)::INT
+FROM filled"""
