@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from sitecast.functions.columns import quoted
 from sitecast.operators.joins import join_lookup
+from sitecast.session import session_setting
 from sitecast.sources.scratch import work_folder
 
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -30,12 +31,8 @@ def store(table: DataFrame, folder: str | None = None, options: dict[str, str] |
     """
     spark = table.sparkSession
     path = f"{folder or work_folder(spark, 'corpus')}/{uuid4().hex}"
-    setting = spark.conf.get(_FREE_SHUFFLES, "false")
-    spark.conf.set(_FREE_SHUFFLES, "true")
-    try:
+    with session_setting(spark, _FREE_SHUFFLES, "true"):
         table.write.options(**(options or {"compression": "zstd"})).parquet(path)
-    finally:
-        spark.conf.set(_FREE_SHUFFLES, setting)
     return spark.read.schema(table.schema).parquet(path)
 
 

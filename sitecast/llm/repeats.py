@@ -46,7 +46,11 @@ _RESULT_SCHEMA = "n_bytes bigint, spans array<struct<start: bigint, end: bigint>
 
 
 def remove_repeats(
-    docs: DataFrame, min_length: int = 50, whole_characters: bool = False, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame,
+    min_length: int = 50,
+    whole_characters: bool = False,
+    id_col: str = "doc_id",
+    text_col: str = "text",
 ) -> DataFrame:
     """Cut out every byte that lies in `min_length` UTF-8 bytes which a document with a smaller id also holds.
 

@@ -13,9 +13,9 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping
 
-import ahocorasick
 import numpy as np
 import pyarrow as pa
+from ahocorasick import Automaton
 from pyspark.sql import DataFrame
 
 from sitecast.llm.arrays import pack, reduce_rows, unpack
@@ -50,16 +50,16 @@ def count_tokens(docs: DataFrame, vocabulary: PieceVocabulary, text_col: str = "
     return annotate(docs, text_col, count, "n_tokens bigint, token_score double")
 
 
-def build_automaton(scores: Mapping[str, float]) -> ahocorasick.Automaton:
+def build_automaton(scores: Mapping[str, float]) -> Automaton:
     """An automaton that yields the length and score of each match, by end and then longest first."""
-    automaton = ahocorasick.Automaton()
+    automaton = Automaton()
     for piece, score in scores.items():
         automaton.add_word(piece, (len(piece), score))
     automaton.make_automaton()
     return automaton
 
 
-def viterbi(text: str, automaton: ahocorasick.Automaton, unknown_score: float, byte_fallback: bool) -> tuple[int, float]:
+def viterbi(text: str, automaton: Automaton, unknown_score: float, byte_fallback: bool) -> tuple[int, float]:
     """The number of tokens in the best segmentation of a text, and its score."""
     best, counts = [-math.inf] * (len(text) + 1), [0] * (len(text) + 1)
     best[0], settled, unknown_end = 0.0, 0, -1

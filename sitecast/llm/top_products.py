@@ -62,7 +62,8 @@ def top_products(
     """
     if k < 1:
         raise ValueError("k must be at least 1")
-    queries, candidates = (store(usable_vectors(side, id_col, vector_col, _SCORES_FIT)) for side in (queries, candidates))
+    queries = store(usable_vectors(queries, id_col, vector_col, _SCORES_FIT))
+    candidates = store(usable_vectors(candidates, id_col, vector_col, _SCORES_FIT))
     if any("int" not in dict(side.dtypes)["vector"] for side in (queries, candidates)):
         raise TypeError("Vectors must hold integers; see quantize")
     n_blocks, n_shards = _n_parts(queries, BLOCK_NUMBERS), _n_parts(candidates, SHARD_NUMBERS)

@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import itertools
 import random
 
 import pytest
@@ -41,11 +42,11 @@ def test_a_rare_word_counts_for_more_than_a_common_one(spark):
 def test_plain_phrases_are_found_at_all_their_places(spark):
     dice, phrases = random.Random(12), [["a", "a"], ["a", "b", "a"], ["c"]]
     texts = [dice.choices("aabc", k=dice.randint(0, 30)) for _ in range(200)]
-    scanned = scan_licenses(numbered(spark, list(map(" ".join, texts))), [Template(*[" ".join(p)] * 2) for p in phrases])
-    assert places(scanned) == [
-        [(at, " ".join(phrase)) for at in range(len(text)) for phrase in phrases if text[at : at + len(phrase)] == phrase]
-        for text in texts
-    ]
+    templates = {Template(" ".join(phrase), " ".join(phrase)): phrase for phrase in phrases}
+    scanned = scan_licenses(numbered(spark, list(map(" ".join, texts))), list(templates))
+    for text, found in zip(texts, places(scanned), strict=True):
+        starts = itertools.product(range(len(text)), templates.items())
+        assert found == [(at, template.label) for at, (template, words) in starts if text[at:][: len(words)] == words]
 
 
 def test_odd_rows(spark):

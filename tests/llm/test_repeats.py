@@ -45,7 +45,7 @@ def rows() -> list[tuple]:
     passages = [prose(dice, size) for size in (6, 8, 9, 12, 70)]
     texts = ["".join(prose(dice, dice.randint(0, 9)) + part for part in dice.sample(passages, 3)) for _ in range(90)]
     texts += [passages[-1]] * 40 + ["ab" * 300, "ba" * 100, "\0" * 200, "\0" * 49, "🔥" * 30, "é🔥" * 20, "", None]
-    return [*zip(dice.sample(range(-500, 500), len(texts)), texts), (None, texts[0]), (None, "z" * 99), (None, "z" * 99)]
+    return [*zip(dice.sample(range(-500, 500), len(texts)), texts), (None, texts[0]), *[(None, "z" * 99)] * 2]
 
 
 @settings(max_examples=300, deadline=None, database=None)

@@ -19,7 +19,8 @@ def corpus(tmp_path_factory):
     """A folder in which documents 0 to 29 are toxic, and the texts by id. The insult is made up for the test."""
     dice = random.Random(17)
     passage, original = prose(dice, 60), prose(dice, 400)
-    texts = {n: "numbskull. ".join(prose(dice, 20) for _ in range(3)) if n < 30 else prose(dice, 60) for n in range(120)}
+    texts = {n: "numbskull. ".join(prose(dice, 20) for _ in range(3)) for n in range(30)}
+    texts |= {n: prose(dice, 60) for n in range(30, 120)}
     texts |= {200: original, 201: original, 202: f"{original} more", 210: f"{passage}§", 211: prose(dice, 30_000)}
     texts |= {212: f"{prose(dice, 90)}¶{passage}!", 213: original[:900], 220: None, 221: ""}
     docs = [

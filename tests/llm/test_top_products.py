@@ -47,7 +47,8 @@ def test_odd_rows(spark):
     rows = [(1, [1, 2]), (1, [1, 2]), (2, [-3]), (2, [9, 9]), (3, []), (4, [-1, -1, 5])]
     rows += [(None, [1, 1]), (5, None), (6, [1, None]), (7, [2**40, 0])]
     vectors = with_clashes(table(spark, rows), "score", "id", "rank")
-    assert rows_of(top_products(vectors.where("vec_id = 1"), vectors, 9)) == [(1, 1, 3, 0), (1, 2, 2, -3), (1, 3, 4, -3)]
+    of_first = top_products(vectors.where("vec_id = 1"), vectors, 9)
+    assert rows_of(of_first) == [(1, 1, 3, 0), (1, 2, 2, -3), (1, 3, 4, -3)]
     with_own = top_products(vectors, vectors, 1, skip_own_id=False)
     assert rows_of(with_own) == [(1, 1, 1, 5), (2, 1, 2, 9), (3, 1, 1, 0), (4, 1, 4, 27)]
     assert top_products(vectors, vectors.limit(0), 3).count() == 0

@@ -47,7 +47,7 @@ def test_kernel_matches_an_enumeration_of_subsequences():
 
     landmarks, words = ["banana", "a", "zèbre"], ["banana", "bandana", "aaaaaaaa", "", "a", "zèbres", "кот", "nab"]
     expected = [
-        [sum(weight * describe(landmark).get(key, 0) for key, weight in describe(word).items()) for landmark in landmarks]
+        [sum(weight * describe(mark).get(key, 0) for key, weight in describe(word).items()) for mark in landmarks]
         for word in words
     ]
     kernel = LandmarkKernel(pa.array(landmarks), power=2)
@@ -58,7 +58,8 @@ def test_texts_are_cut_into_sentences_of_normalised_words():
     sentences = Sentences.of(pa.array(["On-e, T.W.O! s p a c e d a\nb cc", "", "la " * 130]))
     words = sentences.vocabulary.take(sentences.words).to_pylist()
     assert words[:4] == ["one", "two", "spacedab", "cc"]
-    assert list(np.diff(sentences.word_offsets)) == [2, 2, 64, 64, 2] and list(sentences.sentence_offsets) == [0, 2, 2, 5]
+    assert list(np.diff(sentences.word_offsets)) == [2, 2, 64, 64, 2]
+    assert list(sentences.sentence_offsets) == [0, 2, 2, 5]
 
 
 @pytest.mark.parametrize(
@@ -76,7 +77,8 @@ def test_disguised_insults_are_caught(model, disguised):
 
 def test_a_softer_kernel_tolerates_foreign_and_missing_letters(labelled):
     dice, softer = random.Random(15), fit_toxicity(*labelled, Training(kernel_power=2))
-    texts = [insulting(dice, "numbxskull", "blockqhead", "scouzndrel"), insulting(dice, "numbskul", "sc*undrel", "blckhead")]
+    texts = [insulting(dice, "numbxskull", "blockqhead", "scouzndrel")]
+    texts += [insulting(dice, "numbskul", "sc*undrel", "blckhead")]
     scores = softer.scores(pa.array([*texts, *(prose(dice, 60) for _ in range(50))]))
     assert scores[:2].min() > 0.5 > scores[2:].max()
 
@@ -85,7 +87,8 @@ def test_odd_rows(spark, model):
     dice = random.Random(16)
     toxic, long = insulting(dice, *INSULTS), prose(dice, 30_000)
     texts = [None, "", "?!", "x" * 100_000, long, long + insulting(dice, *INSULTS * 100), toxic, toxic]
-    scored = score_toxicity(with_clashes(documents(spark, [(None, text) for text in texts]), "score", "predicted"), model)
+    docs = with_clashes(documents(spark, [(None, text) for text in texts]), "score", "predicted")
+    scored = score_toxicity(docs, model)
     assert [row.predicted for row in scored.collect()] == [0, 0, 0, 0, 0, 1, 1, 1]
     assert scored.where("score BETWEEN 0 AND 1").count() == len(texts)
 
@@ -93,7 +96,7 @@ def test_odd_rows(spark, model):
 def test_only_a_bounded_sample_is_collected(labelled, monkeypatch):
     monkeypatch.setattr(toxicity_training, "fit_sample", lambda texts, is_toxic, *_: (texts, is_toxic))
     texts, is_toxic = fit_toxicity(*labelled, Training(max_texts=30, max_bytes=4000))
-    assert all(3000 < sum(len(text.encode()) for text in texts.filter(is_toxic == k).to_pylist()) <= 4000 for k in (0, 1))
+    assert all(3000 < len("".join(texts.filter(is_toxic == label).to_pylist()).encode()) <= 4000 for label in (0, 1))
     assert len(fit_toxicity(*labelled, Training(max_texts=5))[0]) == 10
 
 
