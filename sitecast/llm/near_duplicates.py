@@ -36,10 +36,15 @@ _ROUNDING = 1e-7
 
 @dataclass(frozen=True)
 class Similarity:
-    """What counts as a near copy. With the default bands, 99.995 % of the pairs at 0.8 become candidates."""
+    """What counts as a near copy. With the default bands, 99.995 % of the pairs at 0.8 become candidates.
+
+    The IDF is raised to `idf_power`. At 1, the shingles of a much-copied text weigh so little that one changed word in
+    a hundred can hide a copy of it; the default damps that, while boilerplate still counts for less than content.
+    """
 
     threshold: float = 0.8
     shingle_words: int = 5
+    idf_power: float = 0.5
     n_bands: int = 25
     band_samples: int = 5
     seed: int = 0
@@ -47,6 +52,8 @@ class Similarity:
     def __post_init__(self):
         if not 0 < self.threshold <= 1 or min(self.shingle_words, self.n_bands, self.band_samples) < 1:
             raise ValueError("The threshold must be above 0 and at most 1, and all sizes at least 1")
+        if self.idf_power < 0:
+            raise ValueError("idf_power cannot be negative")
 
     def reached_by(self, similarity: np.ndarray) -> np.ndarray:
         return similarity >= self.threshold - _ROUNDING
@@ -57,8 +64,8 @@ def find_near_duplicates(
 ) -> DataFrame:
     """Add `class_id`, the smallest id that a chain of near copies reaches, and `kept`, whether that is the row's own.
 
-    Words are lower-cased runs without ASCII white space. A shingle weighs its count in the text times
-    1 + ln((1 + documents) / (1 + documents that hold it)), and near copies reach the threshold in weighted Jaccard
+    Words are lower-cased runs without ASCII white space. A shingle weighs its count in the text times a power of its
+    IDF, 1 + ln((1 + documents) / (1 + documents that hold it)), and near copies reach the threshold in weighted Jaccard
     similarity. Texts of any length count in full; one with fewer words than a shingle is a single shingle.
 
     A null or blank text is a class of its own. A row without an id takes no part: its class is null and it is kept.
@@ -123,7 +130,7 @@ def _weigh_shingles(texts: DataFrame, similarity: Similarity, folder: str) -> Da
     def weigh(_: int, rows: pa.RecordBatch, n_holders: np.ndarray) -> pa.Table:
         keys, text, frequency = count_shingles(rows["text"], similarity.shingle_words)
         n_holders = np.repeat(n_holders, np.diff(arrays.run_offsets(keys)))
-        weights = frequency * (1 + np.log((1 + n_docs) / (1.0 + n_holders)))
+        weights = frequency * (1 + np.log((1 + n_docs) / (1.0 + n_holders))) ** similarity.idf_power
         is_listed = n_holders > 1
         total, common = np.bincount(text, weights, len(rows)), np.bincount(text, weights * is_listed, len(rows))
         shared = common / np.maximum(total, 1)

@@ -16,12 +16,12 @@ from tests.compare import rows_of
 from tests.llm.corpora import documents, numbered, with_clashes, words
 
 
-def brute_force(texts: list[str | None], threshold: float = 0.8) -> list[int]:
+def brute_force(texts: list[str | None], threshold: float = 0.8, idf_power: float = 0.5) -> list[int]:
     """Each text's class, from the weighted Jaccard similarity of all pairs."""
     split = [(text or "").lower().encode().split() for text in texts]
     counts = [Counter(tuple(text[at : at + 5]) for at in range(max(len(text) - 4, bool(text)))) for text in split]
     holders = Counter(shingle for text in counts for shingle in text)
-    idf = {shingle: 1 + math.log((1 + len(texts)) / (1 + n)) for shingle, n in holders.items()}
+    idf = {shingle: (1 + math.log((1 + len(texts)) / (1 + n))) ** idf_power for shingle, n in holders.items()}
     weights = [Counter({shingle: n * idf[shingle] for shingle, n in text.items()}) for text in counts]
     classes = list(range(len(texts)))
     for (one, here), (other, there) in itertools.combinations(enumerate(weights), 2):
@@ -74,8 +74,16 @@ def test_classes_do_not_depend_on_blocks_tiles_or_broadcasts(spark, texts, monke
     monkeypatch.setattr(near_duplicates, "TILE_SHINGLES", 400)
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
     monkeypatch.setattr(joins, "ROWS_PER_SALT", 10)
-    found = find_near_duplicates(numbered(spark, texts), Similarity(threshold=0.85, n_bands=12, band_samples=2))
-    assert rows_of(found, "doc_id", "class_id") == list(enumerate(brute_force(texts, 0.85)))
+    found = find_near_duplicates(numbered(spark, texts), Similarity(0.85, idf_power=1, n_bands=12, band_samples=2))
+    assert rows_of(found, "doc_id", "class_id") == list(enumerate(brute_force(texts, 0.85, idf_power=1)))
+
+
+def test_edited_copies_of_a_much_copied_text_are_still_found(spark):
+    dice = random.Random(7)
+    original = words(dice, 120)
+    copies = [[*original[: n % 110], f"edit{n}", *original[n % 110 + 1 :]] for n in range(600)]
+    texts = [" ".join(text) for text in [original, *copies, *(words(dice, 20) for _ in range(1200))]]
+    assert find_near_duplicates(numbered(spark, texts)).where("class_id = 0").count() == 601
 
 
 def test_long_texts_null_ids_and_clashing_columns(spark):
