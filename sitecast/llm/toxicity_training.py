@@ -62,8 +62,8 @@ def fit_toxicity(
     """Fit the model on the documents whose ids `labels` marks with 0 (clean) or 1 (toxic).
 
     Spark draws the sample by a hash of the ids, and only the sample is collected. Other labels and null ids are
-    ignored, a text that is marked both ways is toxic, and equal texts count once. A model without examples of both
-    kinds, or with nothing that tells them apart, scores every text 0.
+    ignored, a text that is marked both ways is toxic, and equal texts count once; so do rows that share an id, with
+    their greatest text. A model without examples of both kinds, or with nothing that tells them apart, scores all 0.
     """
     doc_id = F.col(quoted(id_col)).cast("bigint").alias("id")
     marks = labels.select(doc_id, F.col(quoted(label_col)).cast("int").alias("label")).where("label IN (0, 1)")
@@ -72,6 +72,7 @@ def fit_toxicity(
     clean, toxic = (marks.where(F.col("label") == label).orderBy("draw").limit(training.max_texts) for label in (0, 1))
 
     texts = docs.select(doc_id, valid_text(text_col).alias("text")).join(F.broadcast(clean.union(toxic)), "id")
+    texts = texts.groupBy("id", "label", "draw").agg(F.max("text").alias("text"))
     texts = texts.groupBy("text").agg(F.max("label").alias("label"), F.min("draw").alias("draw"))
     texts = texts.withColumns({"digest": F.xxhash64("text"), "size": F.octet_length("text") + 1})
     texts = store(texts.where(F.col("size") <= training.max_bytes))
