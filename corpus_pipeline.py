@@ -1,10 +1,16 @@
-"""From raw documents to packed training sequences: filter, deduplicate twice, mix and pack."""
+"""From raw documents to packed training sequences: filter, deduplicate twice, mix and pack.
+
+Run it as `spark-submit corpus_pipeline.py DATA_DIR OUTPUT`.
+"""
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from sitecast.llm import stages
+from sitecast.session import build_session
 
 STAGES = [
     ("toxicity", stages.drop_toxic),
@@ -18,3 +24,11 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's `documents`, and return the pieces of the training sequences."""
     return stages.run_stages(spark, STAGES, sf_dir)
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("data_dir", help="the folder that holds the tables documents and labels")
+    parser.add_argument("output", help="a new folder for the pieces, as Parquet")
+    given = parser.parse_args()
+    run(build_session(), given.data_dir).write.parquet(given.output)
