@@ -1,8 +1,9 @@
 """Training the sequence network across the cluster.
 
-In each epoch every task runs Adam over its own partition of the train samples, starting from the same weights, and
-Spark averages the results (local SGD; Stich, 2019). Each epoch's weights are committed, so a stopped run resumes
-where it was, and a lost task is simply run again.
+In each epoch every worker runs Adam over its own share of the train samples, starting from the same weights, and Spark
+averages the results (local SGD; Stich, 2019). The shares depend on the data alone, so a larger cluster trains the same
+model sooner, not a worse one from fewer steps. Each epoch's weights are committed, so a stopped run resumes where it
+was, and a lost task is simply run again.
 """
 
 from __future__ import annotations
@@ -34,6 +35,9 @@ _EPOCH_SCHEMA = (
 # Scaled readings are capped at this many standard deviations, which tames spikes.
 _MAX_DEVIATIONS = 6
 
+# Beyond this many workers, their shares grow instead.
+_MAX_WORKERS = 100_000
+
 
 @dataclass(frozen=True)
 class Training:
@@ -44,6 +48,7 @@ class Training:
     batch_size: int = 128
     learning_rate: float = 0.004
     seed: int = 42
+    samples_per_worker: int = 15_000
 
 
 DEFAULT_TRAINING = Training()
@@ -82,11 +87,9 @@ def train_sequence_model(
 
     Returns for each feature and lead the mean absolute error of the model and of repeating the last input.
     """
-    # A fixed but mixed order, so that a task alternates between sites and a repeated task does the same again.
-    mixed = F.xxhash64("site", F.get("positions", 0))
-    packed = materialize(pack_rows(readings, features, shape.span).sortWithinPartitions(mixed))
+    packed = materialize(pack_rows(readings, features, shape.span))
     is_test = draw_test_sites(packed, hold_out).is_test()
-    train = packed.where(~is_test)
+    train = _deal_to_workers(packed.where(~is_test), shape, training)
 
     settings = {"features": list(features), **asdict(shape), "hold_out": asdict(hold_out), **asdict(training)}
     del settings["epochs"]
@@ -127,6 +130,15 @@ def forecast_latest(readings: DataFrame, model: SequenceModel, features: Sequenc
     return map_windows(packed, window, forecast, "site bigint, forecast array<array<double>>")
 
 
+def _deal_to_workers(train: DataFrame, shape: SampleShape, training: Training) -> DataFrame:
+    """One partition per worker, in a fixed but mixed order: a worker alternates between sites, and can be repeated."""
+    n_samples = train.agg(F.sum(F.size("positions") - (shape.span - 1))).first()[0] or 0
+    n_workers = min(n_samples // training.samples_per_worker + 1, _MAX_WORKERS)
+    mixed = F.xxhash64("site", F.get("positions", 0))
+    dealt = train.repartitionById(n_workers, F.pmod(mixed, F.lit(n_workers)).cast("int"))
+    return materialize(dealt.sortWithinPartitions(mixed))
+
+
 def _commit_epoch(epochs: StoredTable, model: SequenceModel, settings: dict) -> None:
     row = {"epoch": model.epoch, "loss": model.loss, "settings": json.dumps(settings)}
     row |= {"mean": model.mean, "spread": model.spread, "weights": model.weights}

@@ -277,6 +277,15 @@ def test_sequence_model_beats_repeating_the_last_input(spark, medium_dir):
     assert is_better[["pm25", "temperature", "humidity", "wind_speed", "solar"]].all()
 
 
+def test_the_sequence_model_does_not_depend_on_the_number_of_tasks(spark, odd_dir, tmp_path, monkeypatch):
+    readings, weights = load_table(spark, odd_dir, "logger_hours"), []
+    for n_tasks in (1, 24):
+        monkeypatch.setattr("sitecast.operators.windows.tasks_for_windows", lambda *_, n_tasks=n_tasks: n_tasks)
+        train_sequence_model(readings, f"{tmp_path}/{n_tasks}", training=Training(epochs=1, samples_per_worker=200))
+        weights.append(load_sequence_model(spark, f"{tmp_path}/{n_tasks}").weights)
+    np.testing.assert_allclose(*weights, atol=1e-6)
+
+
 def test_sequence_training_resumes_where_it_stopped(spark, odd_dir, tmp_path):
     readings = load_table(spark, odd_dir, "logger_hours")
 
