@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sitecast.functions.columns import quoted
-from sitecast.llm.arrays import reduce_rows, run_offsets
+from sitecast.llm.arrays import GOLDEN, reduce_rows, run_offsets
 from sitecast.llm.frames import store
 from sitecast.llm.texts import annotate, break_long_words, by_length, byte_class, split_words, text_slices, valid_text
 
@@ -42,9 +42,16 @@ class PieceTrie:
         prefixes = sorted({piece[:end] for piece in numbers for end in range(len(piece) + 1)})
         states = {prefix: n for n, prefix in enumerate(prefixes)}
         self.n_pieces = len(numbers) + 1
-        self._edges = pa.array([states[word[:-1]] << _CODE_POINT_BITS | ord(word[-1]) for word in prefixes[1:]])
         self._piece = np.array([numbers.get(prefix, 0) for prefix in prefixes], np.int32)
 
+        # The edge into each state, in a hash table with linear probing. No edge leads into the root, state 0.
+        self._edges = np.array([-1, *(states[word[:-1]] << _CODE_POINT_BITS | ord(word[-1]) for word in prefixes[1:])])
+        self._table = np.zeros(4 << len(prefixes).bit_length(), np.int32)
+        for state, slot in enumerate(self._slots(self._edges[1:]).tolist(), 1):
+            while self._table[slot]:
+                slot -= 1
+            self._table[slot] = state
+
     def lattice(self, words: np.ndarray) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """All matches in a matrix of code points with a column per word, as groups of (start, end, piece).
 
@@ -54,8 +61,7 @@ class PieceTrie:
         n_words, characters = words.shape[1], words.ravel()
         starts, states, groups = np.arange(words.size), np.zeros(words.size, np.int64), []
         for length in range(1, len(words) + 1):
-            edges = states << _CODE_POINT_BITS | characters[starts + (length - 1) * n_words]
-            states = pc.index_in(edges, self._edges).fill_null(-1).to_numpy().astype(np.int64) + 1
+            states = self._follow(states << _CODE_POINT_BITS | characters[starts + (length - 1) * n_words])
             pieces = self._piece[states]
             matched = np.flatnonzero((pieces > 0) | (length == 1))
             for group in np.split(matched, run_offsets(starts[matched] // n_words)[1:])[:-1]:
@@ -66,6 +72,20 @@ class PieceTrie:
             starts, states = starts[going_on], states[going_on]
         return sorted(groups, key=lambda group: group[0][0] // n_words)
 
+    def _follow(self, edges: np.ndarray) -> np.ndarray:
+        """The state at the end of each edge; 0 where the trie has no such edge."""
+        slots = self._slots(edges)
+        states = self._table[slots].astype(np.int64)
+        clashes = np.flatnonzero((states > 0) & (self._edges[states] != edges))
+        while len(clashes):
+            slots[clashes] -= 1
+            states[clashes] = found = self._table[slots[clashes]]
+            clashes = clashes[(found > 0) & (self._edges[found] != edges[clashes])]
+        return states
+
+    def _slots(self, edges: np.ndarray) -> np.ndarray:
+        return (edges.view(np.uint64) * GOLDEN >> 65 - len(self._table).bit_length()).view(np.int64)
+
 
 @dataclass(frozen=True)
 class LanguageModel:
@@ -130,7 +150,7 @@ def fit_languages(
         draw = F.shiftrightunsigned(F.xxhash64("text"), 11) / 2**53
         rows = rows.where(draw < F.lit((docs_per_language / sizes).tolist())[F.col("language")])
     words = rows.distinct().mapInArrow(_count_words, "language int, word string, n bigint")
-    words = store(words.groupBy("language", "word").agg(F.sum("n").alias("n")))
+    words = store(words.groupBy("language", "word").agg(F.sum("n").alias("n")).sortWithinPartitions("language"))
     for _ in range(passes):
         counts = _expected_counts(words, model)
         shares = counts / np.maximum(counts.sum(axis=0), 1)
