@@ -24,7 +24,7 @@ from sitecast.llm.texts import text_slices
 BLOCK_BYTES = 4 << 20
 BUCKET_BYTES = 8 << 20
 
-ANSWER_SCHEMA = "block bigint, bucket bigint, answer binary"
+_MAX_TASKS = 500_000
 
 # Within a bucket, keys are told apart by this many bytes. Buckets do not grow with the corpus, so at any size about
 # one key in a million shares its count with another.
@@ -68,9 +68,21 @@ def address_packets(block: int, keys: np.ndarray, n_buckets: int) -> tuple[dict[
     return {"block": np.full(len(offsets) - 1, block), "bucket": buckets[offsets[:-1]]}, offsets
 
 
-def answer_packets(packets: pa.Table, values: np.ndarray, offsets: np.ndarray) -> pa.Table:
-    """A bucket's answers: one unsigned 32-bit value for each entry of its packets."""
-    return packets.select(["block", "bucket"]).append_column("answer", pack(values.astype(np.uint32), offsets))
+def answer_packets(
+    packets: DataFrame, n_buckets: int, work: Callable[[pa.Table], tuple[np.ndarray, np.ndarray]]
+) -> DataFrame:
+    """The buckets' answers. `work` gives a 32-bit value for each entry of a bucket's packets, and the packets' offsets.
+
+    Buckets are equally large, so they are dealt to the tasks in turn; hashing would give some tasks several.
+    """
+
+    def answer(bucket: pa.Table) -> pa.Table:
+        values, offsets = work(bucket)
+        return bucket.select(["block", "bucket"]).append_column("answer", pack(values.astype(np.uint32), offsets))
+
+    n_tasks = min(n_buckets, _MAX_TASKS)
+    dealt = packets.withColumn("task", (F.col("bucket") % n_tasks).cast("int")).repartitionById(n_tasks, "task")
+    return dealt.groupBy("task", "bucket").applyInArrow(answer, "block bigint, bucket bigint, answer binary")
 
 
 def total_counts(blocks: Blocks, count_keys: Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray]]) -> DataFrame:
@@ -86,15 +98,15 @@ def total_counts(blocks: Blocks, count_keys: Callable[[pa.RecordBatch], tuple[np
                 entries = {"keys": pack(short_keys, offsets * _KEY_BYTES), "counts": pack(counts.astype("u4"), offsets)}
                 yield pa.record_batch(address | entries)
 
-    def add_up(packets: pa.Table) -> pa.Table:
+    def add_up(packets: pa.Table) -> tuple[np.ndarray, np.ndarray]:
         counts, offsets = unpack(packets["counts"], np.uint32)
         keys = np.zeros((len(counts), 8), np.uint8)
         keys[:, :_KEY_BYTES] = unpack(packets["keys"])[0].reshape(-1, _KEY_BYTES)
         _, slot = np.unique(keys.view("<u8").ravel(), return_inverse=True)
-        return answer_packets(packets, np.minimum(np.bincount(slot, counts), np.iinfo(np.uint32).max)[slot], offsets)
+        return np.minimum(np.bincount(slot, counts), np.iinfo(np.uint32).max)[slot], offsets
 
     packets = blocks.table.mapInArrow(send, "block bigint, bucket bigint, keys binary, counts binary")
-    return packets.groupBy("bucket").applyInArrow(add_up, ANSWER_SCHEMA)
+    return answer_packets(packets, n_buckets, add_up)
 
 
 def map_answered(

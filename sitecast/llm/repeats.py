@@ -20,6 +20,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,7 +28,7 @@ from pyspark.sql.types import StructType
 
 from sitecast.functions.columns import quoted
 from sitecast.llm import arrays
-from sitecast.llm.blocks import ANSWER_SCHEMA, address_packets, answer_packets, map_answered, store_blocks, total_counts
+from sitecast.llm.blocks import address_packets, answer_packets, map_answered, store_blocks, total_counts
 from sitecast.llm.frames import other_columns, store
 from sitecast.llm.suffix_sort import adjacent_prefixes, suffix_array
 from sitecast.llm.texts import marked_runs
@@ -78,15 +79,13 @@ def remove_repeats(
     def send(block: int, rows: pa.RecordBatch, anchor_counts: np.ndarray) -> pa.Table:
         return _Shipment(rows, anchor_counts, min_length, crowded).packets(block, n_buckets)
 
-    def judge(packets: pa.Table) -> pa.Table:
-        return _judge_shard(packets, min_length)
-
     def cut(_: int, rows: pa.RecordBatch, anchor_counts: np.ndarray, verdicts: np.ndarray) -> pa.Table:
         repeated = _Shipment(rows, anchor_counts, min_length, crowded).repeated_windows(verdicts)
         return _cut_out(rows, repeated, min_length, whole_characters)
 
     counts = store(total_counts(blocks, count_anchors))
-    verdicts = map_answered(blocks, [counts], send, _PACKET_SCHEMA).groupBy("bucket").applyInArrow(judge, ANSWER_SCHEMA)
+    packets = map_answered(blocks, [counts], send, _PACKET_SCHEMA)
+    verdicts = answer_packets(packets, n_buckets, lambda shard: _judge_shard(shard, min_length))
     result = map_answered(blocks, [counts, verdicts], cut, StructType(rows.schema.fields[2:] + result_type.fields))
     return result.toDF(*docs.select(*carried).columns, *result_type.names)
 
@@ -158,11 +157,13 @@ class _Shipment:
     def packets(self, block: int, n_buckets: int) -> pa.Table:
         sent = self._parts.distinct
         address, offsets = address_packets(block, sent.key, n_buckets)
+        contents = arrays.pack(self._parts.content(), _byte_offsets(sent.n_windows, self._length)[offsets]).to_pylist()
         entries = {
             "keys": arrays.pack(sent.key.astype(np.uint32), offsets),
             "n_windows": arrays.pack(sent.n_windows.astype(np.uint8), offsets),
             "owners": arrays.pack(sent.owner, offsets),
-            "content": arrays.pack(self._parts.content(), _byte_offsets(sent.n_windows, self._length)[offsets]),
+            # Unrelated fragments give Spark's own, dictionary-only compression little to work with.
+            "content": pa.array(map(zstandard.ZstdCompressor(level=1).compress, contents), pa.binary()),
         }
         return pa.table(address | entries)
 
@@ -201,20 +202,21 @@ def _cut_fragments(rows: pa.RecordBatch, length: int) -> _Fragments:
     return _Fragments(starts[run] + skipped, np.minimum(sizes[run] - skipped, _MAX_WINDOWS), keys, owners)
 
 
-def _judge_shard(packets: pa.Table, length: int) -> pa.Table:
+def _judge_shard(packets: pa.Table, length: int) -> tuple[np.ndarray, np.ndarray]:
     """The verdicts for one bucket. Its fragments are sorted in several small arrays, each holding whole keys."""
     keys, offsets = arrays.unpack(packets["keys"], np.uint32)
     n_windows = arrays.unpack(packets["n_windows"])[0].astype(np.int64)
     owners = arrays.unpack(packets["owners"], np.int64)[0]
     received = _Fragments(_byte_offsets(n_windows, length)[:-1], n_windows, keys, owners)
-    copies = _Copies(arrays.unpack(packets["content"])[0], received, length)
+    content = b"".join(map(zstandard.ZstdDecompressor().decompress, packets["content"].to_pylist()))
+    copies = _Copies(np.frombuffer(content, np.uint8), received, length)
 
     key_offsets = arrays.run_offsets(copies.distinct.key)
     verdicts = np.empty(key_offsets[-1], np.uint32)
     for some_keys in arrays.row_slices(key_offsets, _SORTED_AT_ONCE):
         part = slice(key_offsets[some_keys.start], key_offsets[some_keys.stop])
         verdicts[part] = _find_repeats(copies.content(part), copies.distinct.take(part), length)
-    return answer_packets(packets, copies.spread(verdicts), offsets)
+    return copies.spread(verdicts), offsets
 
 
 def _find_repeats(text: np.ndarray, fragments: _Fragments, length: int) -> np.ndarray:
