@@ -1,7 +1,7 @@
 """Near-duplicate embeddings, from a neighbour graph built by NN-descent (Dong et al., 2011).
 
-Equal vectors are reduced to one node. Each node keeps a list of its most similar nodes so far, and all improvement
-comes from *meetings*, bounded groups whose members are compared in one matrix product:
+Equal vectors are reduced to one node, and so are crowds of nearly equal ones; see `bundles`. Each node keeps a list of
+its most similar nodes so far, and all improvement comes from `meetings`:
 
 1. The first meetings are the cells of random hyperplanes.
 2. In each later pass, a node goes to the meetings hosted by a few of its neighbours. There it meets its neighbours'
@@ -25,21 +25,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sitecast.functions.columns import quoted
-from sitecast.llm import arrays
+from sitecast.llm import arrays, meetings
+from sitecast.llm.bundles import bundle_crowds, cosine_bounds, count_doubtful_links
 from sitecast.llm.frames import attach, store
-from sitecast.llm.vectors import as_matrix, usable_vectors
+from sitecast.llm.vectors import as_directions, usable_vectors
 from sitecast.operators.components import connected_components
 from sitecast.operators.joins import join_lookup
-from sitecast.sources.scratch import materialize, short_lived_folder
+from sitecast.sources.scratch import short_lived_folder
 
-# A larger meeting is split at random, anew in each pass.
-MEETING_SIZE = 1536
-
-_CELL_SIZE = 128
-_HOSTS = 3
+_HOSTS = 2
 _AUDITED_AT_ONCE = 2048
 _SETTLED_GROWTH = 1e-3
+
+# `cosine` is the highest between any members of the two nodes. `copies` is 0 unless all those members link.
 _LIST_ENTRY = np.dtype([("node", "<i8"), ("cosine", "<f8"), ("copies", "<i8")])
+_LIST_SCHEMA = "node bigint, neighbours binary"
+_N_FOUND = "size(linked) + size(doubtful)"
 
 _log = logging.getLogger(__name__)
 
@@ -78,38 +79,62 @@ def find_near_vectors(
     """
     with short_lived_folder(table.sparkSession, "neighbours") as folder:
         usable = usable_vectors(table, id_col, vector_col, "exists(vector, x -> x != 0)")
+        if dict(usable.dtypes)["vector"] != "array<float>":
+            usable = usable.withColumn("vector", F.col("vector").cast("array<double>"))
         usable = store(usable.withColumn("digest", F.unhex(F.sha2(F.col("vector").cast("string"), 256))), folder)
-        nodes = usable.groupBy("digest").agg(
+        distinct = usable.groupBy("digest").agg(
             F.min("id").alias("node"), F.count("*").alias("copies"), F.first("vector").alias("vector")
         )
-        nodes = store(nodes, folder)
-        lists = _descend(nodes.drop("digest"), descent, folder)
-
-        components = connected_components(lists.select("node", F.explode("linked")))
-        outcomes = nodes.join(lists, "node", "left").join(components, "node", "left")
-        outcomes = outcomes.selectExpr(
-            "digest", "copies - 1 + coalesce(linked_copies, 0) AS n_links", "coalesce(component, node) AS component_id"
-        )
-        linked = join_lookup(usable, store(outcomes.where("n_links > 0"), folder), ["digest"], "inner")
-        linked = store(linked.select("id", "n_links", "component_id"))
+        outcomes = store(_link(store(distinct, folder), descent, folder).where("n_links > 0"), folder)
+        linked = store(join_lookup(usable, outcomes, ["digest"], "inner").select("id", "n_links", "component_id"))
 
     own_id = F.col(quoted(id_col)).cast("bigint")
     defaults = {"n_links": F.coalesce("n_links", F.lit(0)), "component_id": F.coalesce("component_id", own_id)}
-    return attach(table, own_id, linked).withColumns(defaults).withColumn("kept", own_id.eqNullSafe(F.col("component_id")))
-
+    placed = attach(table, own_id, linked).withColumns(defaults)
+    return placed.withColumn("kept", own_id.eqNullSafe(F.col("component_id")))
+
+
+def _link(distinct: DataFrame, descent: Descent, folder: str) -> DataFrame:
+    """The `n_links` and `component_id` of each distinct vector, by its `digest`."""
+    n_nodes, width = distinct.selectExpr("count(*)", "coalesce(max(size(vector)), 1)").first()
+    singles = distinct.selectExpr("node", "copies", "1L AS n_members", "vector", "0D AS radius")
+    nodes, bundled = bundle_crowds(singles, n_nodes, width, descent.threshold, descent.seed, folder)
+    lists = _descend(nodes, n_nodes, width, descent, folder)
+
+    members = distinct.join(bundled, "node", "left").withColumn("bundle", F.coalesce("bundle", "node"))
+    links = lists.select("node", F.explode("linked"))
+    doubts = lists.select(F.col("node").alias("one"), F.explode("doubtful").alias("other"))
+    if doubts.isEmpty():
+        members = members.withColumn("n_own", F.lit(0))
+    else:
+        counted = store(count_doubtful_links(doubts, nodes, members.drop("digest"), descent.threshold), folder)
+        members = members.join(counted.groupBy("node").agg(F.sum("n_links").alias("n_own")), "node", "left")
+        links = links.union(counted.select("one", "other"))
+
+    of_nodes = nodes.join(lists, "node").join(connected_components(links), "node", "left")
+    of_nodes = of_nodes.selectExpr("node AS bundle", "copies - 1 + linked_copies AS n_shared", "component")
+    of_nodes = store(of_nodes.where("n_shared > 0 OR component IS NOT NULL"), folder)
+    return join_lookup(members, of_nodes, ["bundle"]).selectExpr(
+        "digest", "coalesce(n_shared, 0) + coalesce(n_own, 0) AS n_links", "coalesce(component, bundle) AS component_id"
+    )
+
+
+def _descend(nodes: DataFrame, n_nodes: int, width: int, descent: Descent, folder: str) -> DataFrame:
+    """Per `node` its `neighbours`; of those, the `linked` ones with their `linked_copies`, and the `doubtful` ones."""
+    # Enough arrangements for a pair at the threshold to share a cell in one of them as often as is asked.
+    n_planes = meetings.n_hyperplanes(n_nodes)
+    same_cell = (1 - math.acos(descent.threshold) / math.pi) ** n_planes
+    n_arrangements = math.ceil(math.log1p(-descent.min_recall) / math.log1p(-same_cell)) if same_cell < 1 else 1
 
-def _descend(nodes: DataFrame, descent: Descent, folder: str) -> DataFrame:
-    """The final lists: per `node` its `neighbours`, the `linked` nodes among them and their `linked_copies`."""
-    n_nodes, width = nodes.selectExpr("count(*)", "coalesce(max(size(vector)), 1)").first()
     true_links = store(_count_probe_links(nodes, descent, width), folder)
     lists, salts = None, itertools.count()
     for _ in range(descent.max_audits):
-        cells = _hyperplane_cells(n_nodes, width, descent, next(salts))
-        lists = _hold_meetings(nodes, nodes.select("node", cells.alias("meetings")), lists, descent, folder)
+        cells = meetings.hyperplane_cells(width, n_planes, n_arrangements, [descent.seed, next(salts)])
+        lists = _improve_lists(nodes, nodes.select("node", cells.alias("meetings")), lists, descent, folder)
         n_before, n_links = -math.inf, _count_links(lists)
         while n_links > n_before * (1 + _SETTLED_GROWTH):
-            hosts = _preferred_hosts(descent.seed, next(salts))
-            lists = _hold_meetings(nodes, lists.select("node", hosts.alias("meetings")), lists, descent, folder)
+            hosts = _preferred_hosts(descent, next(salts))
+            lists = _improve_lists(nodes, lists.select("node", hosts.alias("meetings")), lists, descent, folder)
             n_before, n_links = n_links, _count_links(lists)
         recall = _audit(lists, true_links)
         _log.info("The neighbour graph has %d links and a recall of %.4f on the probes", n_links // 2, recall)
@@ -118,85 +143,63 @@ def _descend(nodes: DataFrame, descent: Descent, folder: str) -> DataFrame:
     raise RuntimeError(f"The neighbour graph did not reach a recall of {descent.min_recall}")
 
 
-def _hyperplane_cells(n_nodes: int, width: int, descent: Descent, salt: int) -> Column:
-    """A vector's cell in enough random arrangements for a pair at the threshold to share one as often as is asked."""
-    n_planes = max(0, round(math.log2(max(n_nodes, 1) / _CELL_SIZE)))
-    same_cell = (1 - math.acos(descent.threshold) / math.pi) ** n_planes
-    n_arrangements = math.ceil(math.log1p(-descent.min_recall) / math.log1p(-same_cell)) if same_cell < 1 else 1
-    random = np.random.default_rng([descent.seed, salt])
-    normals = random.standard_normal((n_arrangements, width, n_planes))
-    names = random.integers(0, 2**62, (n_arrangements, 1))
-
-    @F.arrow_udf("array<bigint>")
-    def cells(vectors: pa.Array) -> pa.Array:
-        directions = _directions(vectors, width)
-        sides = np.array([(directions @ planes > 0) @ (1 << np.arange(n_planes)) for planes in normals])
-        return pa.ListArray.from_arrays(np.arange(len(vectors) + 1) * n_arrangements, (names + sides).T.ravel())
-
-    return cells("vector")
-
-
-def _preferred_hosts(seed: int, salt: int) -> Column:
-    """The meetings of those among a node and its neighbours that come first in this pass's random order."""
-    shuffle = np.random.default_rng([seed, salt]).integers(0, 2**63, dtype=np.uint64)
+def _preferred_hosts(descent: Descent, salt: int) -> Column:
+    """A node's hosts: in this pass's random order, the first of itself and its links, and the first of the rest."""
+    shuffle = np.random.default_rng([descent.seed, salt]).integers(0, 2**63, dtype=np.uint64)
 
     @F.arrow_udf("array<bigint>")
     def hosts(nodes: pa.Array, neighbours: pa.Array) -> pa.Array:
         entries, offsets = arrays.unpack(neighbours, _LIST_ENTRY)
-        meetings = arrays.mix(np.insert(entries["node"], offsets[:-1], nodes.to_numpy()).view(np.uint64) + shuffle)
-        guest, place = arrays.enumerate_rows(np.diff(offsets) + 1)
-        chosen = meetings[np.lexsort((meetings, guest))[place < _HOSTS]].view(np.int64)
-        return pa.ListArray.from_arrays(arrays.offsets_of(np.minimum(np.diff(offsets) + 1, _HOSTS)), chosen)
+        hosted = arrays.mix(np.insert(entries["node"], offsets[:-1], nodes.to_numpy()).view(np.uint64) + shuffle)
+        is_close = np.insert(entries["cosine"] >= descent.threshold, offsets[:-1], True)
+        guest = arrays.enumerate_rows(np.diff(offsets) + 1)[0]
+        order = np.lexsort((hosted, is_close, guest))
+        chosen = order[arrays.enumerate_rows(np.diff(arrays.run_offsets(guest, is_close[order])))[1] < _HOSTS]
+        guest_offsets = np.searchsorted(guest[chosen], np.arange(len(nodes) + 1))
+        return pa.ListArray.from_arrays(guest_offsets, hosted[chosen].view(np.int64))
 
     return hosts("node", "neighbours")
 
 
-def _hold_meetings(
+def _improve_lists(
     nodes: DataFrame, invitations: DataFrame, lists: DataFrame | None, descent: Descent, folder: str
 ) -> DataFrame:
     """The lists after each node has been to its `meetings`."""
     invitations = store(invitations, folder)
-    sizes = invitations.select(F.explode("meetings").alias("meeting")).groupBy("meeting").count()
-    crowded = materialize(sizes.selectExpr("meeting", f"ceil(count / {MEETING_SIZE}) AS n_parts").where("n_parts > 1"))
-    guests = nodes.join(invitations, "node").select("node", "copies", "vector", F.explode("meetings").alias("meeting"))
-    if n_crowded := crowded.count():
-        part = F.pmod(F.xxhash64("meeting", "node"), F.col("n_parts"))
-        guests = join_lookup(guests, crowded, ["meeting"], lookup_bytes=24 * n_crowded)
-        guests = guests.withColumn("meeting", F.xxhash64("meeting", part)).drop("n_parts")
-
-    def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_propose(rows, descent) for rows in _whole_groups(batches, "meeting"))
+    crowded = meetings.crowded_meetings(invitations.select(F.explode("meetings").alias("meeting")))
+    guests = nodes.join(invitations, "node").withColumn("meeting", F.explode("meetings")).drop("meetings", "n_members")
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in _whole_groups(batches, "node"):
+        for rows in meetings.whole_groups(batches, "node"):
             groups = arrays.run_offsets(rows["node"].to_numpy())
             for part in arrays.row_slices(arrays.unpack(rows["neighbours"], _LIST_ENTRY)[1][groups], 1 << 18):
                 yield _merge_lists(rows[groups[part.start] : groups[part.stop]], descent)
 
-    met = guests.repartition("meeting").sortWithinPartitions("meeting", "node")
-    proposals = met.mapInArrow(meet, "node bigint, neighbours binary")
+    proposals = meetings.hold_meetings(guests, crowded, lambda rows: _propose(rows, descent), _LIST_SCHEMA)
     if lists is not None:
         proposals = proposals.union(lists.select("node", "neighbours"))
     gathered = proposals.repartition("node").sortWithinPartitions("node")
-    schema = "node bigint, neighbours binary, linked array<bigint>, linked_copies bigint"
+    schema = f"{_LIST_SCHEMA}, linked array<bigint>, linked_copies bigint, doubtful array<bigint>"
     return store(gathered.mapInArrow(merge, schema), folder)
 
 
 def _propose(guests: pa.RecordBatch, descent: Descent) -> pa.RecordBatch:
     """For each guest of some meetings, all others there that it links with, or else its most similar ones."""
-    directions = _directions(guests["vector"])
+    directions, radii = as_directions(guests["vector"]), guests["radius"].to_numpy()
     everyone = np.zeros(len(guests), _LIST_ENTRY)
     everyone["node"], everyone["copies"] = guests["node"].to_numpy(), guests["copies"].to_numpy()
     proposed, n_proposed = [], []
     for first, end in itertools.pairwise(arrays.run_offsets(guests["meeting"].to_numpy())):
-        cosines = directions[first:end] @ directions[first:end].T
-        np.fill_diagonal(cosines, -np.inf)
-        least = -2.0
-        if end - first > descent.list_size + 1:
-            least = np.minimum(np.partition(cosines, -descent.list_size)[:, -descent.list_size, None], descent.threshold)
-        guest, other = np.nonzero(cosines >= least)
+        present = slice(first, end)
+        lowest, highest = cosine_bounds(directions[present] @ directions[present].T, radii[present], radii[present])
+        np.fill_diagonal(highest, -np.inf)
+        least, k = -2.0, descent.list_size
+        if end - first > k + 1:
+            least = np.minimum(np.partition(highest, -k)[:, -k, None], descent.threshold)
+        guest, other = np.nonzero(highest >= least)
         proposed.append(everyone[first + other])
-        proposed[-1]["cosine"] = cosines[guest, other]
+        proposed[-1]["cosine"] = highest[guest, other]
+        proposed[-1]["copies"] *= lowest[guest, other] >= descent.threshold
         n_proposed.append(np.bincount(guest, minlength=end - first))
     neighbours = arrays.pack(np.concatenate(proposed), arrays.offsets_of(np.concatenate(n_proposed)))
     return pa.record_batch({"node": guests["node"], "neighbours": neighbours})
@@ -213,27 +216,32 @@ def _merge_lists(proposals: pa.RecordBatch, descent: Descent) -> pa.RecordBatch:
     order = order[np.lexsort((-entries["cosine"][order], owner[order]))]
     entries, owner = entries[order], owner[order]
 
-    is_link = entries["cosine"] >= descent.threshold
-    sizes, n_links = np.bincount(owner, minlength=n_nodes), np.bincount(owner[is_link], minlength=n_nodes)
-    room, links, link_offsets = descent.room_for(n_links), entries[is_link], arrays.offsets_of(n_links)
-    kept = entries[arrays.enumerate_rows(sizes)[1] < room[owner]]
+    may_link, is_linked = entries["cosine"] >= descent.threshold, entries["copies"] > 0
+    in_doubt, sizes = may_link & ~is_linked, np.bincount(owner, minlength=n_nodes)
+    is_kept = arrays.enumerate_rows(sizes)[1] < descent.room_for(np.bincount(owner[may_link], minlength=n_nodes))[owner]
+
+    def offsets_among(chosen: np.ndarray) -> np.ndarray:
+        return np.searchsorted(owner[chosen], np.arange(n_nodes + 1))
+
     merged = {
         "node": proposals["node"].take(groups[:-1]),
-        "neighbours": arrays.pack(kept, arrays.offsets_of(np.minimum(sizes, room))),
-        "linked": pa.ListArray.from_arrays(link_offsets, links["node"].copy()),
-        "linked_copies": arrays.reduce_rows(links["copies"], link_offsets),
+        "neighbours": arrays.pack(entries[is_kept], offsets_among(is_kept)),
+        "linked": pa.ListArray.from_arrays(offsets_among(is_linked), entries["node"][is_linked]),
+        "linked_copies": arrays.reduce_rows(entries["copies"], arrays.offsets_of(sizes)),
+        "doubtful": pa.ListArray.from_arrays(offsets_among(in_doubt), entries["node"][in_doubt]),
     }
     return pa.record_batch(merged)
 
 
 def _count_links(lists: DataFrame) -> int:
-    return lists.selectExpr("coalesce(sum(size(linked)), 0)").first()[0]
+    return lists.selectExpr(f"coalesce(sum({_N_FOUND}), 0)").first()[0]
 
 
 def _count_probe_links(nodes: DataFrame, descent: Descent, width: int) -> DataFrame:
     """The number of links, `n_true`, of each linked one among `n_probes` random nodes, by comparison with all nodes."""
     probes = nodes.orderBy(F.xxhash64(F.lit(descent.seed), "node")).limit(descent.n_probes).toArrow()
-    probe_ids, directions = probes["node"].to_numpy(), _directions(probes["vector"], width)
+    probe_ids, radii = probes["node"].to_numpy(), probes["radius"].to_numpy()
+    directions = as_directions(probes["vector"], width)
     # A pair within rounding of the threshold may fall either way and is not held against the graph.
     certain = descent.threshold + 1e-12
 
@@ -242,7 +250,8 @@ def _count_probe_links(nodes: DataFrame, descent: Descent, width: int) -> DataFr
         for batch in batches:
             for first in range(0, len(batch), _AUDITED_AT_ONCE):
                 rows = batch[first : first + _AUDITED_AT_ONCE]
-                is_link = directions @ _directions(rows["vector"], width).T >= certain
+                cosines = directions @ as_directions(rows["vector"], width).T
+                is_link = cosine_bounds(cosines, radii, rows["radius"].to_numpy())[1] >= certain
                 counts += (is_link & (probe_ids[:, None] != rows["node"].to_numpy())).sum(axis=1)
         yield pa.record_batch({"node": probe_ids[counts > 0], "n": counts[counts > 0]})
 
@@ -251,25 +260,5 @@ def _count_probe_links(nodes: DataFrame, descent: Descent, width: int) -> DataFr
 
 def _audit(lists: DataFrame, true_links: DataFrame) -> float:
     """The lower of the probes' recall over all links and their mean recall, which large clusters cannot dominate."""
-    found = lists.join(F.broadcast(true_links), "node").selectExpr("least(size(linked), n_true) AS n_found", "n_true")
+    found = lists.join(F.broadcast(true_links), "node").selectExpr(f"least({_N_FOUND}, n_true) AS n_found", "n_true")
     return found.selectExpr("coalesce(least(sum(n_found) / sum(n_true), avg(n_found / n_true)), 1)").first()[0]
-
-
-def _directions(vectors: pa.Array | pa.ChunkedArray, width: int = 1) -> np.ndarray:
-    """Non-zero vectors at unit length. Scaling them first keeps their squares from overflowing or vanishing."""
-    matrix = as_matrix(vectors, float, width)
-    matrix /= np.abs(matrix).max(axis=1, keepdims=True)
-    return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
-
-
-def _whole_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
-    """Batches that are sorted by a key, cut anew so that no key is split."""
-    held = None
-    for batch in batches:
-        rows = batch if held is None else pa.concat_batches([held, batch])
-        last = arrays.run_offsets(rows[key].to_numpy())[-2]
-        if last:
-            yield rows[:last]
-        held = rows[last:]
-    if held is not None:
-        yield held

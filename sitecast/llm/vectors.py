@@ -24,3 +24,10 @@ def as_matrix(vectors: pa.Array | pa.ChunkedArray, dtype: np.typing.DTypeLike, w
     matrix = np.zeros((len(lengths), lengths.max(initial=width)), dtype)
     matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = pc.list_flatten(vectors).to_numpy()
     return matrix
+
+
+def as_directions(vectors: pa.Array | pa.ChunkedArray, width: int = 1) -> np.ndarray:
+    """Non-zero vectors at unit length. Scaling them first keeps their squares from overflowing or vanishing."""
+    matrix = as_matrix(vectors, float, width)
+    matrix /= np.abs(matrix).max(axis=1, keepdims=True)
+    return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)

@@ -3,7 +3,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from sitecast.llm import neighbour_graph
+from sitecast.llm import bundles, meetings, neighbour_graph
 from sitecast.llm.neighbour_graph import Descent, find_near_vectors
 from tests.compare import rows_of
 from tests.llm.corpora import with_clashes
@@ -41,24 +41,45 @@ def test_recall_against_brute_force(spark):
 
 
 def test_a_cluster_larger_than_a_meeting_is_still_linked(spark, monkeypatch):
-    monkeypatch.setattr(neighbour_graph, "MEETING_SIZE", 40)
+    monkeypatch.setattr(meetings, "MEETING_SIZE", 40)
     vectors = 1 + 0.01 * np.random.default_rng(5).normal(size=(70, 8))
     found = find_near_vectors(table(spark, list(enumerate(vectors.tolist())))).toPandas()
     assert (found["component_id"] == 0).all() and found["n_links"].mean() >= 0.97 * 69
 
 
+def test_crowds_are_bundled_without_losing_a_link_at_their_fringes(spark, monkeypatch):
+    monkeypatch.setattr(bundles, "CROWD_SIZE", 50)
+    monkeypatch.setattr(meetings, "MEETING_SIZE", 120)
+    descend, n_listed = neighbour_graph._descend, []
+
+    def counting(*arguments):
+        n_listed.append(neighbour_graph._count_links(lists := descend(*arguments)))
+        return lists
+
+    monkeypatch.setattr(neighbour_graph, "_descend", counting)
+    dice = np.random.default_rng(6)
+    # Two crowds about one threshold apart, and a few vectors all the way from one of them into the distance.
+    angles = np.concatenate([np.zeros(600), np.full(300, 0.45), np.linspace(0, -0.9, 30)])
+    vectors = np.column_stack([np.cos(angles), np.sin(angles), np.zeros((930, 14))]) + dice.normal(0, 0.012, (930, 16))
+    vectors = np.vstack([vectors, vectors[[5, 5, 700, 915]]])
+
+    found = find_near_vectors(table(spark, list(enumerate(vectors.tolist()))))
+    assert rows_of(found, "vec_id", "n_links", "component_id") == list(zip(range(934), *brute_force(vectors)))
+    assert n_listed[0] < brute_force(vectors)[0].sum() / 50
+
+
 def test_lists_double_until_they_are_not_saturated():
     assert list(Descent(list_size=8).room_for(np.array([0, 7, 8, 15, 16, 1000]))) == [8, 8, 16, 16, 32, 1024]
 
 
 def test_a_graph_that_fails_its_audits_is_not_returned(spark, monkeypatch):
-    monkeypatch.setattr(neighbour_graph, "MEETING_SIZE", 1e-9)
+    monkeypatch.setattr(meetings, "MEETING_SIZE", 1e-9)
     with pytest.raises(RuntimeError, match="recall"):
         find_near_vectors(table(spark, [(1, [1.0, 0.0]), (2, [1.0, 0.1])]), Descent(max_audits=1))
 
 
 def test_odd_rows(spark):
-    usable = [(1, [1e200, 0.0]), (1, [1e200, 0.0]), (2, [1e-200]), (3, [1.0, 0.1, 0.0]), (3, [2.0, 9.0]), (4, [0.0, 1.0])]
+    usable = [(1, [1e200, 0.0])] * 2 + [(2, [1e-200]), (3, [1.0, 0.1, 0.0]), (3, [2.0, 9.0]), (4, [0.0, 1.0])]
     unusable = [None, [], [0.0, 0.0], [0.0, 0.0], [1.0, None], [1.0, float("nan")], [float("inf"), 0.0]]
     vectors = table(spark, [(None, [1.0, 0.0]), *usable, *enumerate(unusable, 5)])
     assert rows_of(find_near_vectors(with_clashes(vectors, "id", "n_links", "kept")), *RESULT) == [
