@@ -217,7 +217,7 @@ def _verify_unsettled(
     def compare(members: pa.Table) -> pa.Table:
         return _link_tiles(members, similarity)
 
-    return meetings.groupBy("band", "low", "high").applyInArrow(compare, "node bigint, component bigint")
+    return store(meetings.groupBy("band", "low", "high").applyInArrow(compare, "node bigint, component bigint"), folder)
 
 
 def _link_tiles(members: pa.Table, similarity: Similarity) -> pa.Table:

@@ -46,16 +46,17 @@ def cut_into_pieces(
     tokenizer = Tokenizer.from_file(tokenizer_path)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    engines = docs.sparkSession.sparkContext.broadcast((tokenizer, fast_encoding(tokenizer.to_str())))
+    definition = tokenizer.to_str()
+    shared = docs.sparkSession.sparkContext.broadcast((fast_encoding(definition) or tokenizer, definition))
 
     def cut(texts: pa.Array) -> dict[str, pa.Array]:
-        encoded = [np.append(_encode(text, *engines.value), np.uint32(end_id)) for text in texts.to_pylist()]
-        ids, n_tokens = np.concatenate(encoded).astype("<u4"), np.array([len(row) for row in encoded])
+        encoded = [np.append(_encode(text.as_py(), *shared.value), np.uint32(end_id)) for text in texts]
+        ids, n_tokens = np.concatenate(encoded, dtype="<u4"), np.array([len(row) for row in encoded])
         n_pieces = -(-n_tokens // piece_length)
         doc, place = enumerate_rows(n_pieces)
         lengths = np.minimum(n_tokens[doc] - place * piece_length, piece_length)
         content = pack(ids, offsets_of(lengths))
-        checksums = [zlib.crc32(piece) for piece in content.to_pylist()]
+        checksums = [zlib.crc32(piece.as_buffer()) for piece in content]
         fields = {"start": place * piece_length, "length": lengths, "ids_crc32": checksums, "doc_tokens": n_tokens[doc]}
         pieces = pa.record_batch(fields | {"ids": content} if with_ids else fields).to_struct_array()
         return {"pieces": pa.ListArray.from_arrays(offsets_of(n_pieces), pieces)}
@@ -110,11 +111,11 @@ def _sequence_at(position: Column, demands: np.ndarray, patterns: np.ndarray, us
     return sequence_at(position)
 
 
-def _encode(text: str, tokenizer: Tokenizer, fast: Encoding | None) -> np.ndarray:
-    if fast is not None:
+def _encode(text: str, engine: Encoding | Tokenizer, definition: str) -> np.ndarray:
+    if isinstance(engine, Encoding):
         try:
-            return np.array(fast.encode(text, allowed_special="all"), np.uint32)
+            return np.array(engine.encode(text, allowed_special="all"), np.uint32)
         except ValueError:
             # tiktoken's pattern matcher gives up on about a million blanks in a row; the slower engine does not.
-            return _encode(text, tokenizer, None)
-    return np.array(tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
+            engine = Tokenizer.from_str(definition)
+    return np.array(engine.encode(text, add_special_tokens=False).ids, np.uint32)

@@ -80,6 +80,8 @@ def annotate(docs: DataFrame, text_col: str, describe: Callable[[pa.Array], Mapp
     @F.arrow_udf(result_type)
     def described(texts: pa.Array) -> pa.Array:
         parts = [pa.RecordBatch.from_pydict(describe(texts[part]), arrow_schema) for part in text_slices(texts)]
+        # Workers outlive their tasks, and Arrow would keep the memory of the largest slice for good.
+        pa.default_memory_pool().release_unused()
         return pa.concat_arrays([part.to_struct_array() for part in parts])
 
     # Behind a generator, the function is not evaluated a second time for a filter on its result.

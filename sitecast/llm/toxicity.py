@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from sitecast.llm.arrays import offsets_of, pack, reduce_rows, unpack
 from sitecast.llm.string_kernel import LandmarkKernel
-from sitecast.llm.texts import NOT_SPACE, annotate, break_long_words, byte_class, marked_runs
+from sitecast.llm.texts import NOT_SPACE, annotate, break_long_words, byte_class, marked_runs, text_slices
 
 _LETTERS = byte_class(rb"[a-z0-9\x80-\xff]")
 _SENTENCE_ENDS = byte_class(rb"[.!?]")
@@ -28,6 +28,9 @@ _LINE_ENDS = byte_class(rb"[\r\n]")
 _MAX_WORD_LENGTH = 32
 _MAX_SENTENCE_WORDS = 64
 
+# Splitting takes many times the texts' size in memory, so it goes in smaller steps than scoring.
+_SPLIT_AT_ONCE = 1 << 19
+
 
 @dataclass(frozen=True)
 class Sentences:
@@ -41,25 +44,10 @@ class Sentences:
     @classmethod
     def of(cls, texts: pa.Array) -> Sentences:
         """Words are lower-cased and lose their ASCII punctuation, and three or more spaced letters are one word."""
-        data, offsets = unpack(break_long_words(pc.utf8_lower(texts), _MAX_WORD_LENGTH))
-        starts, ends, text_offsets = marked_runs(NOT_SPACE[data], offsets)
-        is_letter = _LETTERS[data]
-        lengths = reduce_rows(is_letter.view(np.uint8), np.append(starts, len(data)))
-
-        begins_sentence, begins_word = np.ones((2, len(starts) + 1), bool)
-        begins_sentence[1:] = _SENTENCE_ENDS[data[ends - 1]] | _LINE_ENDS[data.take(ends, mode="clip")]
-        begins_sentence[text_offsets] = True
-        for first, end in zip(*_long_runs(lengths == 1, text_offsets, 3)):
-            begins_word[first + 1 : end] = False
-        words = pack(data[is_letter], offsets_of(lengths)[begins_word]).view(pa.string()).dictionary_encode()
-
-        text_offsets = np.searchsorted(np.flatnonzero(begins_word), text_offsets)
-        begins_sentence = begins_sentence[begins_word]
-        for first, end in zip(*_long_runs(~begins_sentence, text_offsets, _MAX_SENTENCE_WORDS)):
-            begins_sentence[first - 1 : end : _MAX_SENTENCE_WORDS] = True
-        word_offsets = np.flatnonzero(begins_sentence)
-        sentence_offsets = np.searchsorted(word_offsets, text_offsets)
-        return cls(words.dictionary, words.indices.to_numpy(), word_offsets, sentence_offsets)
+        words, n_words, n_sentences = zip(*[_split(texts[part]) for part in text_slices(texts, _SPLIT_AT_ONCE)])
+        words = pa.concat_arrays(words).dictionary_encode()
+        offsets = offsets_of(np.concatenate(n_words)), offsets_of(np.concatenate(n_sentences))
+        return cls(words.dictionary, words.indices.to_numpy(), *offsets)
 
     def sums(self, word_values: np.ndarray) -> np.ndarray:
         """For each sentence, the sum of its words' values."""
@@ -105,6 +93,28 @@ def logistic(values: np.ndarray) -> np.ndarray:
     return (1 + np.tanh(values / 2)) / 2
 
 
+def _split(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The words of some texts, the number of words in each sentence, and the number of sentences in each text."""
+    data, offsets = unpack(break_long_words(pc.utf8_lower(texts), _MAX_WORD_LENGTH))
+    starts, ends, text_offsets = marked_runs(NOT_SPACE[data], offsets)
+    is_letter = _LETTERS[data]
+    lengths = reduce_rows(is_letter.view(np.uint8), np.append(starts, len(data)))
+
+    begins_sentence, begins_word = np.ones((2, len(starts) + 1), bool)
+    begins_sentence[1:] = _SENTENCE_ENDS[data[ends - 1]] | _LINE_ENDS[data.take(ends, mode="clip")]
+    begins_sentence[text_offsets] = True
+    for first, end in zip(*_long_runs(lengths == 1, text_offsets, 3)):
+        begins_word[first + 1 : end] = False
+    words = pack(data[is_letter], offsets_of(lengths)[begins_word]).view(pa.string())
+
+    text_offsets = np.searchsorted(np.flatnonzero(begins_word), text_offsets)
+    begins_sentence = begins_sentence[begins_word]
+    for first, end in zip(*_long_runs(~begins_sentence, text_offsets, _MAX_SENTENCE_WORDS)):
+        begins_sentence[first - 1 : end : _MAX_SENTENCE_WORDS] = True
+    word_offsets = np.flatnonzero(begins_sentence)
+    return words, np.diff(word_offsets), np.diff(np.searchsorted(word_offsets, text_offsets))
+
+
 def _long_runs(marked: np.ndarray, offsets: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
     starts, ends, _ = marked_runs(marked, offsets)
     return starts[ends - starts >= least], ends[ends - starts >= least]

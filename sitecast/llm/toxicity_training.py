@@ -85,11 +85,14 @@ def fit_toxicity(
 
 def fit_sample(texts: pa.Array, is_toxic: np.ndarray, base_rate: float, training: Training) -> ToxicityModel:
     """Fit the model on texts in memory, for a corpus in which the share `base_rate` of the texts is toxic."""
+    untrained = ToxicityModel(pa.array([], "string"), training.kernel_power, np.zeros(0), 0.0, np.zeros(0))
+    if is_toxic.all() or not is_toxic.any():
+        return untrained
     sentences = Sentences.of(texts)
     n_counterexamples = training.n_landmarks // 4
     chosen, suspicion = _choose_landmarks(sentences, is_toxic, training.n_landmarks - n_counterexamples)
     if len(chosen) == 0:
-        return ToxicityModel(sentences.vocabulary[:0], training.kernel_power, np.zeros(0), 0.0, np.zeros(0))
+        return untrained
 
     text_of = enumerate_rows(np.diff(sentences.sentence_offsets))[0]
     clean_sentences = np.flatnonzero(~is_toxic[text_of])
