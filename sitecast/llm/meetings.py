@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sitecast.llm.arrays import run_offsets
+from sitecast.llm.arrays import row_slices, run_offsets
 from sitecast.llm.vectors import as_directions
 from sitecast.operators.joins import fixed_row_bytes, join_lookup
 from sitecast.sources.scratch import materialize
@@ -50,13 +50,19 @@ def crowded_meetings(meetings: DataFrame, least_size: int | None = None) -> Data
 def hold_meetings(
     guests: DataFrame, crowded: DataFrame, work: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str
 ) -> DataFrame:
-    """Apply `work` to batches of whole meetings of `guests`, sorted by `meeting` and `node`. Crowded ones are split."""
+    """Apply `work` to a few whole meetings of `guests` at a time, by `meeting` and `node`. Crowded ones are split."""
     if n_crowded := crowded.count():
         part = F.pmod(F.xxhash64("meeting", "node"), F.col("n_parts"))
         guests = join_lookup(guests, crowded, ["meeting"], lookup_bytes=n_crowded * fixed_row_bytes(crowded))
         guests = guests.withColumn("meeting", F.xxhash64("meeting", part)).drop("n_parts")
-    seated = guests.repartition("meeting").sortWithinPartitions("meeting", "node")
-    return seated.mapInArrow(lambda batches: map(work, whole_groups(batches, "meeting")), schema)
+
+    def hold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in whole_groups(batches, "meeting"):
+            offsets = run_offsets(rows["meeting"].to_numpy())
+            for part in row_slices(offsets, MEETING_SIZE):
+                yield work(rows[offsets[part.start] : offsets[part.stop]])
+
+    return guests.repartition("meeting").sortWithinPartitions("meeting", "node").mapInArrow(hold, schema)
 
 
 def whole_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:

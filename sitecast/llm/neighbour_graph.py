@@ -34,7 +34,8 @@ from sitecast.operators.joins import join_lookup
 from sitecast.sources.scratch import short_lived_folder
 
 _HOSTS = 2
-_AUDITED_AT_ONCE = 2048
+_AUDITED_AT_ONCE = 1 << 11
+_MERGED_AT_ONCE = 1 << 18
 _SETTLED_GROWTH = 1e-3
 
 # `cosine` is the highest between any members of the two nodes. `copies` is 0 unless all those members link.
@@ -172,7 +173,7 @@ def _improve_lists(
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in meetings.whole_groups(batches, "node"):
             groups = arrays.run_offsets(rows["node"].to_numpy())
-            for part in arrays.row_slices(arrays.unpack(rows["neighbours"], _LIST_ENTRY)[1][groups], 1 << 18):
+            for part in arrays.row_slices(arrays.unpack(rows["neighbours"], _LIST_ENTRY)[1][groups], _MERGED_AT_ONCE):
                 yield _merge_lists(rows[groups[part.start] : groups[part.stop]], descent)
 
     proposals = meetings.hold_meetings(guests, crowded, lambda rows: _propose(rows, descent), _LIST_SCHEMA)
