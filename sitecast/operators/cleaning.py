@@ -42,7 +42,8 @@ def clean_files(files: DataFrame, export_format: ExportFormat = DEFAULT_FORMAT)
     A file that loses no line, or cannot be read, keeps its content byte for byte. A `read_error` becomes its error.
     """
     text, kept = F.col("text"), F.col("kept")
-    read_error = F.col("read_error") if "read_error" in files.columns else F.lit(None)
+    no_content = F.when(F.col("content").isNull(), "The file could not be opened")
+    read_error = F.col("read_error") if "read_error" in files.columns else no_content
     return (
         decode_exports(files)
         .withColumn("kept", trim_trailing_blanks(strip_footer(text, export_format.footer_marker)))

@@ -32,6 +32,7 @@ FileSource = DataFrame | str | Sequence[str]
 
 _LISTING_SCHEMA = "file_name string, size bigint, modified_at timestamp_ntz"
 _ARROW_LISTING = pa.struct({"file_name": pa.string(), "size": pa.int64(), "modified_at": pa.timestamp("us")})
+_ARROW_READ = pa.struct({"content": pa.binary(), "read_error": pa.string()})
 
 
 def list_folder(spark: SparkSession, folder: str, suffix: str = "") -> tuple[DataFrame, int]:
@@ -140,24 +141,25 @@ def _tabulate(spark: SparkSession, entries: Iterable[tuple]) -> tuple[DataFrame,
 def _read_listed(
     listing: DataFrame, n_bytes: int, file_system: fs.FileSystem, root: str, name: str | None = None
 ) -> DataFrame:
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row, file_name in enumerate(batch["file_name"].to_pylist()):
-                try:
-                    with file_system.open_input_file(f"{root}/{file_name}") as stream:
-                        content, reason = stream.read(), None
-                except OSError as error:
-                    content, reason = None, f"{type(error).__name__}: {error}"
-                with_content = batch.slice(row, 1).append_column("content", pa.array([content], pa.binary()))
-                yield with_content.append_column("read_error", pa.array([reason], pa.string()))
+    def read_one(file_name: str) -> tuple[bytes | None, str | None]:
+        try:
+            with file_system.open_input_file(f"{root}/{file_name}") as stream:
+                return stream.read(), None
+        except OSError as error:
+            return None, f"{type(error).__name__}: {error}"
+
+    @F.arrow_udf("content binary, read_error string")
+    def read(file_names: pa.Array) -> pa.Array:
+        return pa.array(map(read_one, file_names.to_pylist()), _ARROW_READ)
 
     folder = name or posixpath.basename(root)
     n_tasks = max(listing.sparkSession.sparkContext.defaultParallelism, n_bytes // BYTES_PER_TASK)
+    # Spark never copies a nondeterministic column into a filter, and drops it where only the names are used.
     return (
         listing.repartition(n_tasks, "file_name")
-        .mapInArrow(read, f"{_LISTING_SCHEMA}, content binary, read_error string")
+        .withColumn("read", read.asNondeterministic()("file_name"))
         .withColumns({"path": F.concat(F.lit(f"{folder}/"), "file_name"), "folder": F.lit(folder)})
-        .select("path", "folder", "file_name", "content", "modified_at", "read_error")
+        .select("path", "folder", "file_name", "read.content", "modified_at", "read.read_error")
     )
 
 

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from contextlib import contextmanager
-from itertools import count
 
 import pytest
 
@@ -14,11 +13,13 @@ from sitecast.sources.paths import SharedPath
 @contextmanager
 def stop_before_commit(where: str, after: int = 0) -> Iterator[None]:
     """Let `after` commits to paths containing `where` pass and fail the next. The job in the block must fail of it."""
-    create_marker, seen = SharedPath.create_marker, count()
+    create_marker, seen = SharedPath.create_marker, []
 
     def stop_or_create(path: SharedPath) -> None:
-        if where in str(path) and next(seen) >= after:
-            raise RuntimeError("stopped by the test")
+        if where in str(path):
+            seen.append(str(path))
+            if len(seen) > after:
+                raise RuntimeError("stopped by the test")
         create_marker(path)
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):

@@ -143,6 +143,11 @@ def test_importing_accounts_for_every_export_and_goes_on_past_bad_ones(spark, fo
     assert folders.open_files(spark, str(folder)).count() == 8
 
 
+def test_asking_for_names_opens_no_file(spark, folder):
+    names = read_folder(spark, str(folder)).select("file_name")
+    assert "Python" not in names._jdf.queryExecution().executedPlan().toString() and names.count() == len(EXPORTS)
+
+
 def test_a_long_listing_goes_through_a_table_page_by_page(spark, folder, monkeypatch):
     monkeypatch.setattr(folders, "NAMES_PER_PAGE", 3)
     listing, n_bytes = folders.list_folder(spark, str(folder))
