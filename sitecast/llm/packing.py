@@ -25,6 +25,32 @@ from sitecast.llm.vocabularies import fast_encoding
 # Lengths are rounded up to this many classes, which fixes the size of the linear program.
 LENGTH_CLASSES = 256
 
+# The share of the sequences that `pack_texts` lets stay empty before it cuts the documents into shorter pieces.
+MAX_PADDING = 0.05
+
+
+def pack_texts(
+    docs: DataFrame,
+    tokenizer_path: str,
+    end_id: int,
+    sequence_length: int = 2048,
+    with_ids: bool = False,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+) -> DataFrame:
+    """`cut_into_pieces` and `pack_pieces` in one, cutting no more than it takes to fill the sequences.
+
+    At first only documents longer than a sequence are cut. If their lengths do not fit together, as when most are just
+    over half a sequence, all are cut again at half the length.
+    """
+    piece_length = sequence_length
+    while True:
+        pieces = cut_into_pieces(docs, tokenizer_path, end_id, piece_length, with_ids, id_col, text_col)
+        plan = _Plan(pieces, sequence_length)
+        if plan.padding <= MAX_PADDING or piece_length == 1:
+            return plan.apply()
+        piece_length //= 2
+
 
 def cut_into_pieces(
     docs: DataFrame,
@@ -71,27 +97,38 @@ def cut_into_pieces(
 def pack_pieces(pieces: DataFrame, sequence_length: int = 2048) -> DataFrame:
     """Add to rows with a `length` their `sequence_id`, from 0, and their `offset` in that sequence, without gaps.
 
-    Pieces are never cut again, so if most are just over half a sequence, cut them shorter beforehand. Equally long
-    pieces are ranked by a hash of their rows, and neighbours in rank, such as repeated rows, go to different
-    sequences where their pattern has several. A length that is null, below 1 or above `sequence_length` is an error.
+    Pieces are never cut again. Equally long ones are ranked by a hash of their rows, and neighbours in rank, such as
+    repeated rows, go to different sequences where their pattern has several. A length that is null, below 1 or above
+    `sequence_length` is an error.
     """
-    granule = -(-sequence_length // LENGTH_CLASSES)
-    capacity = sequence_length // granule
-    length = F.col("length").cast("bigint")
-    size = F.when(length.between(1, sequence_length), F.least(F.ceil(length / granule), F.lit(capacity)))
-    rows = pieces.select(F.struct(*other_columns(pieces, ["sequence_id", "offset"])), length, size)
-    rows = store(rows.toDF("piece", "length", "size").withColumn("serial", F.monotonically_increasing_id()))
-
-    histogram = dict(rows.groupBy("size").count().collect())
-    if None in histogram:
-        raise ValueError(f"{histogram[None]} pieces have no length between 1 and {sequence_length}")
-    sizes, demands = np.array(sorted(histogram.items()), np.int64).reshape(-1, 2).T
-    patterns, uses = choose_patterns(sizes, demands, capacity)
-
-    ranked = with_position(rows, "size", F.xxhash64("piece"), "serial")
-    placed = ranked.withColumn("sequence_id", _sequence_at(F.col("position"), demands, patterns, uses))
-    reached = F.sum("length").over(Window.partitionBy("sequence_id").orderBy(F.desc("position")))
-    return placed.select("piece.*", "sequence_id", (reached - F.col("length")).alias("offset"))
+    return _Plan(pieces, sequence_length).apply()
+
+
+class _Plan:
+    """Stored pieces, the patterns for their lengths, and the share of the sequences that a perfect fit would save."""
+
+    def __init__(self, pieces: DataFrame, sequence_length: int):
+        granule = -(-sequence_length // LENGTH_CLASSES)
+        capacity = sequence_length // granule
+        length = F.col("length").cast("bigint")
+        size = F.when(length.between(1, sequence_length), F.least(F.ceil(length / granule), F.lit(capacity)))
+        rows = pieces.select(F.struct(*other_columns(pieces, ["sequence_id", "offset"])), length, size)
+        self._rows = store(rows.toDF("piece", "length", "size").withColumn("serial", F.monotonically_increasing_id()))
+
+        histogram = dict(self._rows.groupBy("size").count().collect())
+        if None in histogram:
+            raise ValueError(f"{histogram[None]} pieces have no length between 1 and {sequence_length}")
+        sizes, self._demands = np.array(sorted(histogram.items()), np.int64).reshape(-1, 2).T
+        self._patterns, self._uses = choose_patterns(sizes, self._demands, capacity)
+        fewest = -(-(sizes @ self._demands) // capacity)
+        self.padding = (self._uses.sum() - fewest) / max(self._uses.sum(), 1)
+
+    def apply(self) -> DataFrame:
+        ranked = with_position(self._rows, "size", F.xxhash64("piece"), "serial")
+        sequence_id = _sequence_at(F.col("position"), self._demands, self._patterns, self._uses)
+        reached = F.sum("length").over(Window.partitionBy("sequence_id").orderBy(F.desc("position")))
+        placed = ranked.withColumn("sequence_id", sequence_id)
+        return placed.select("piece.*", "sequence_id", (reached - F.col("length")).alias("offset"))
 
 
 def _sequence_at(position: Column, demands: np.ndarray, patterns: np.ndarray, uses: np.ndarray) -> Column:

@@ -16,7 +16,7 @@ from sitecast.llm.license_templates import LICENSE_NAMES, LICENSE_NOTICES
 from sitecast.llm.licenses import scan_licenses
 from sitecast.llm.near_duplicates import find_near_duplicates
 from sitecast.llm.neighbour_graph import find_near_vectors
-from sitecast.llm.packing import cut_into_pieces, pack_pieces
+from sitecast.llm.packing import pack_texts
 from sitecast.llm.repeats import remove_repeats
 from sitecast.llm.token_counts import count_tokens
 from sitecast.llm.top_products import quantize, top_products
@@ -58,7 +58,7 @@ def plan_standard_mix(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def pack_documents(docs: DataFrame) -> DataFrame:
     """The documents' pieces with their places in the training sequences."""
-    return pack_pieces(cut_into_pieces(docs, tokenizer_file(PACKING_FILE), END_ID, SEQUENCE_LENGTH), SEQUENCE_LENGTH)
+    return pack_texts(docs, tokenizer_file(PACKING_FILE), END_ID, SEQUENCE_LENGTH)
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,11 +11,11 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from sitecast.llm.cutting_stock import best_pattern, choose_patterns, solve_relaxation
-from sitecast.llm.packing import cut_into_pieces, pack_pieces
+from sitecast.llm.packing import cut_into_pieces, pack_pieces, pack_texts
 from sitecast.llm.queries import PACKING_FILE, packed_sequences, read_table
 from sitecast.llm.vocabularies import fast_encoding, tokenizer_file
 from tests.compare import rows_of
-from tests.llm.corpora import documents, prose, with_clashes
+from tests.llm.corpora import documents, numbered, prose, with_clashes
 
 
 @pytest.fixture(scope="module")
@@ -84,6 +84,12 @@ def test_pieces_that_can_fill_sequences_exactly_do(spark):
     assert sequence_lengths(packed, 100) == [100] * 900
 
 
+def test_documents_that_do_not_fit_together_are_cut_shorter(spark):
+    packed = pack_texts(numbered(spark, [" a" * 64] * 100), tokenizer_file(PACKING_FILE), end_id=1, sequence_length=128)
+    lengths = sequence_lengths(packed, 128)
+    assert (sum(lengths), len(lengths)) == (6500, 51)
+
+
 def test_lengths_outside_a_sequence_are_refused(spark):
     with pytest.raises(ValueError, match="3 pieces"):
         pack_pieces(spark.createDataFrame([(0,), (None,), (1001,), (1002,)], "length int"), 1001)

@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import itertools
 import math
+import os
 import random
 from collections import Counter
 
@@ -105,8 +106,8 @@ def test_without_both_kinds_of_example_nothing_is_toxic(labelled):
     assert not fit_toxicity(docs, labels.where("toxic = 1")).scores(pa.array(INSULTS)).any()
 
 
-def test_held_out_documents_are_judged_well(spark, small_dir):
-    data_dir = small_dir.replace("sf0.001", "sf0.1")
+def test_held_out_documents_are_judged_well(spark):
+    data_dir = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
     scored = document_toxicity(spark, data_dir).where("held_out").join(read_table(spark, data_dir, "labels"), "doc_id")
     rejected = dict(scored.groupBy("toxic").avg("predicted").collect())
     assert rejected[1] >= 0.9 and rejected[0] <= 0.015
