@@ -77,6 +77,13 @@ def test_intermediates_go_to_the_sessions_shared_folder(spark):
     assert all(shared in file for file in scratch.stash(spark.range(3)).inputFiles())
 
 
+def test_only_a_single_machine_may_default_to_its_own_disk(spark, monkeypatch):
+    assert scratch._default_folder(spark).startswith("file:/tmp/sitecast-")
+    monkeypatch.setattr(spark.sparkContext, "master", "yarn")
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch._default_folder(spark)
+
+
 def test_merging_exports_survives_a_stop_and_a_repeat(spark, odd_dir, tmp_path):
     def run():
         table = upserts.readings_table(spark, str(tmp_path))
