@@ -64,9 +64,9 @@ def find_near_duplicates(
 ) -> DataFrame:
     """Add `class_id`, the smallest id that a chain of near copies reaches, and `kept`, whether that is the row's own.
 
-    Words are lower-cased runs without ASCII white space. A shingle weighs its count in the text times a power of its
-    IDF, 1 + ln((1 + documents) / (1 + documents that hold it)), and near copies reach the threshold in weighted Jaccard
-    similarity. Texts of any length count in full; one with fewer words than a shingle is a single shingle.
+    Words are lower-cased runs without ASCII white space. A shingle weighs 1 + ln(its count in the text) times a power
+    of its IDF, 1 + ln((1 + documents) / (1 + documents that hold it)). Near copies reach the threshold in weighted
+    Jaccard similarity. Texts of any length count in full; one with fewer words than a shingle is a single shingle.
 
     A null or blank text is a class of its own. A row without an id takes no part: its class is null and it is kept.
     Rows that share an id, such as repeated rows, are one document and get the same result.
@@ -130,7 +130,7 @@ def _weigh_shingles(texts: DataFrame, similarity: Similarity, folder: str) -> Da
     def weigh(_: int, rows: pa.RecordBatch, n_holders: np.ndarray) -> pa.Table:
         keys, text, frequency = count_shingles(rows["text"], similarity.shingle_words)
         n_holders = np.repeat(n_holders, np.diff(arrays.run_offsets(keys)))
-        weights = frequency * (1 + np.log((1 + n_docs) / (1.0 + n_holders))) ** similarity.idf_power
+        weights = (1 + np.log(frequency)) * (1 + np.log((1 + n_docs) / (1.0 + n_holders))) ** similarity.idf_power
         is_listed = n_holders > 1
         total, common = np.bincount(text, weights, len(rows)), np.bincount(text, weights * is_listed, len(rows))
         shared = common / np.maximum(total, 1)

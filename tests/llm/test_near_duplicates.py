@@ -22,7 +22,7 @@ def brute_force(texts: list[str | None], threshold: float = 0.8, idf_power: floa
     counts = [Counter(tuple(text[at : at + 5]) for at in range(max(len(text) - 4, bool(text)))) for text in split]
     holders = Counter(shingle for text in counts for shingle in text)
     idf = {shingle: (1 + math.log((1 + len(texts)) / (1 + n))) ** idf_power for shingle, n in holders.items()}
-    weights = [Counter({shingle: n * idf[shingle] for shingle, n in text.items()}) for text in counts]
+    weights = [Counter({shingle: (1 + math.log(n)) * idf[shingle] for shingle, n in text.items()}) for text in counts]
     classes = list(range(len(texts)))
     for (one, here), (other, there) in itertools.combinations(enumerate(weights), 2):
         if here and (here & there).total() >= threshold * (here | there).total():
@@ -45,6 +45,7 @@ def texts() -> list[str | None]:
     for tail in [words(dice, 12) for _ in range(8)]:
         found += [common + tail, common + tail + ["end"]]
     texts = [" ".join(text) for text in found] + ["two words", "TWO\n words ", "two", None, None, "", " ", "la " * 99]
+    texts += [" ".join(strip[300:330] * n_repeats) for n_repeats in (2, 20, 30)]
     dice.shuffle(texts)
     return texts
 
