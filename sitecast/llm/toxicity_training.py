@@ -1,12 +1,14 @@
 """Fitting the toxicity model on a bounded sample of labelled texts, which may be sentences or whole documents.
 
 Every sentence of a clean text is labelled clean. A toxic text has at least one toxic sentence, so its most suspect
-sentences are labelled toxic, and labels and machine are refined in turn (Andrews et al., 2002).
+sentences are labelled toxic, and labels and machine are refined in turn (Andrews et al., 2002). Some toxic sentences
+are also shown with a character inserted into each insult, so that the margin leaves room for such disguises (virtual
+examples; Schölkopf et al., 1996).
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +34,8 @@ _PURITY_POWER = 4
 
 # Each refinement adds the most suspect clean sentences to as many random ones.
 _CLEAN_SENTENCES = 3000
+# One toxic sentence in so many is shown in disguise as well.
+_DISGUISED_EVERY = 4
 _COST = 1.0
 _CURVE_PENALTY = 0.3
 
@@ -40,7 +44,7 @@ _CURVE_PENALTY = 0.3
 class Training:
     """The bounds of the sample, for each of the two labels, and the shape of the model.
 
-    A `kernel_power` of 2 tolerates more inserted and missing letters than 3, at about twice the false alarms.
+    A `kernel_power` of 2 tolerates more missing and replaced letters than 3, at two or three times the false alarms.
     """
 
     max_texts: int = 2000
@@ -99,6 +103,7 @@ def fit_sample(texts: pa.Array, is_toxic: np.ndarray, base_rate: float, training
     clean_words = sentences.words[np.repeat(~is_toxic[text_of], np.diff(sentences.word_offsets))]
     examples = np.random.default_rng(training.seed).permutation(clean_sentences)[:_CLEAN_SENTENCES]
     margins = 2 * reduce_rows(suspicion[sentences.words], sentences.word_offsets, np.maximum) - 1
+    disguised = sentences
     for refinement in range(training.refinements):
         top = reduce_rows(margins, sentences.sentence_offsets, np.maximum)[text_of]
         toxic = np.flatnonzero(is_toxic[text_of] & (margins >= np.minimum(top, 0)) & (margins > -1))
@@ -107,11 +112,15 @@ def fit_sample(texts: pa.Array, is_toxic: np.ndarray, base_rate: float, training
         landmarks = sentences.vocabulary.take(chosen)
         kernel = LandmarkKernel(landmarks, training.kernel_power)
         whitening = _inverse_root(kernel.matrix(landmarks))
-        features = _sentence_kernels(sentences, np.concatenate([toxic, examples]), kernel) @ whitening
-        direction, bias = _fit_machine(features, np.repeat([1, -1], [len(toxic), len(examples)]))
+        shown = [_sentence_kernels(sentences, np.concatenate([examples, toxic]), kernel)]
+        if refinement > 0 and len(toxic):
+            shown.append(_sentence_kernels(disguised, toxic[::_DISGUISED_EVERY], kernel))
+        features = np.vstack(shown) @ whitening
+        direction, bias = _fit_machine(features, np.where(np.arange(len(features)) < len(examples), -1, 1))
         weights = whitening @ direction
         values = kernel.weighted_sums(sentences.vocabulary, weights)
         margins = sentences.sums(values) + bias
+        disguised = _disguise(sentences, values + bias > 0, [training.seed, refinement])
         if refinement == 0:
             # The harmless words that do most harm become landmarks too, so that the machine can set them apart.
             harm = np.bincount(clean_words, minlength=len(values)) * np.maximum(values, 0) ** 3
@@ -122,6 +131,14 @@ def fit_sample(texts: pa.Array, is_toxic: np.ndarray, base_rate: float, training
     return ToxicityModel(landmarks, training.kernel_power, weights, bias, curve)
 
 
+def _disguise(sentences: Sentences, is_insult: np.ndarray, seed: list[int]) -> Sentences:
+    """The sentences with a character that no word has at a random place inside each insult of the vocabulary."""
+    insults = sentences.vocabulary.filter(is_insult).to_pylist()
+    places = np.random.default_rng(seed).integers(1, [max(len(word), 2) for word in insults])
+    spellings = pa.array([f"{word[:at]}*{word[at:]}" for word, at in zip(insults, places)], "string")
+    return replace(sentences, vocabulary=pc.replace_with_mask(sentences.vocabulary, is_insult, spellings))
+
+
 def _choose_landmarks(sentences: Sentences, is_toxic: np.ndarray, limit: int) -> tuple[np.ndarray, np.ndarray]:
     """The words that best explain the toxic texts, and how suspect each word of the vocabulary is.
 

@@ -70,6 +70,8 @@ def test_texts_are_cut_into_sentences_of_normalised_words():
         ("n.u.m.b.s.k.u.l.l", "block-head"),
         ("n u m b s k u l l", "s c o u n d r e l"),
         ("nummbskull", "blockheaad", "scounndrel"),
+        ("numbxskull", "blockqhead", "scouzndrel"),
+        ("dimw1itted", "bloc7khead", "numbskéull"),
     ],
 )
 def test_disguised_insults_are_caught(model, disguised):
