@@ -20,8 +20,13 @@ READING_KEY = ("site", "date", "measure", "start_hour")
 
 
 def load_order() -> Column:
-    """Orders the versions of a reading: a later load wins, and then a later row."""
-    return F.struct("loaded_at", "row_id")
+    """Orders the versions of a reading: a later load wins, and then a later row. Nulls come first.
+
+    Both go into one exact number, in which each microsecond has room for all row ids. Unlike a struct, a number lets
+    Spark aggregate by hashing instead of sorting all readings first.
+    """
+    seconds = "coalesce(CAST(loaded_at - TIMESTAMP_NTZ '1970-01-01' AS decimal(18, 6)), -999999999999BD)"
+    return F.expr(f"{seconds} * {2**64}BD + coalesce(row_id, {-(2**63)}L) * 0.000001BD")
 
 
 def hour_bit() -> Column:
