@@ -27,8 +27,10 @@ from sitecast.operators.components import connected_components
 from sitecast.operators.joins import join_lookup
 from sitecast.sources.scratch import short_lived_folder
 
-# The shingles in one tile of an unsettled band. This changes the plan, never the result.
+# The shingles and the profiles in one tile of an unsettled band; the work of comparing two tiles is their product.
+# These change the plan, never the result.
 TILE_SHINGLES = 200_000
+TILE_PROFILES = 200
 
 # Weights are kept in single precision; a similarity this close below the threshold has reached it.
 _ROUNDING = 1e-7
@@ -192,7 +194,8 @@ def _verify_unsettled(
 ) -> DataFrame:
     """Links between the classes that still share a band. The tiles of a band's largest class never meet each other."""
     members = join_lookup(rivals, classes, ["node"]).withColumn("component", F.coalesce("component", "node"))
-    sizes = members.groupBy("band", "component").agg(F.expr("sum(size) AS size"))
+    room = F.greatest("size", F.lit(TILE_SHINGLES // TILE_PROFILES))
+    sizes = members.groupBy("band", "component").agg(F.sum(room).alias("size"))
     bands = sizes.groupBy("band").agg(
         F.expr("max_by(component, (size, component)) AS largest"),
         F.expr(f"ceil(max(size) / {TILE_SHINGLES}) AS n_inside"),

@@ -79,6 +79,24 @@ def test_classes_do_not_depend_on_blocks_tiles_or_broadcasts(spark, texts, monke
     assert rows_of(found, "doc_id", "class_id") == list(enumerate(brute_force(texts, 0.85, idf_power=1)))
 
 
+def test_tiles_of_short_texts_hold_few_profiles(spark, monkeypatch):
+    dice, link_tiles = random.Random(8), near_duplicates._link_tiles
+    n_tiles, n_large = spark.sparkContext.accumulator(0), spark.sparkContext.accumulator(0)
+
+    def watched(members, similarity):
+        n_tiles.add(1)
+        n_large.add(int(len(members) > 30))
+        return link_tiles(members, similarity)
+
+    monkeypatch.setattr(near_duplicates, "_link_tiles", watched)
+    monkeypatch.setattr(near_duplicates, "TILE_PROFILES", 5)
+    common = words(dice, 16)
+    texts = [" ".join(common + [f"own{n}", *words(dice, 3)]) for n in range(120)] * 2
+    found = find_near_duplicates(numbered(spark, texts), Similarity(n_bands=3, band_samples=1))
+    assert rows_of(found, "doc_id", "class_id") == [(n, n % 120) for n in range(240)]
+    assert n_tiles.value > 30 and n_large.value == 0
+
+
 def test_edited_copies_of_a_much_copied_text_are_still_found(spark):
     dice = random.Random(7)
     original = words(dice, 120)
