@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 
 from sitecast.llm.arrays import pack, run_offsets, unpack
 from sitecast.llm.frames import WIDE_ROWS, store
-from sitecast.llm.texts import text_slices
+from sitecast.llm.texts import limit_batches, text_slices
 
 # The text in one block, and the text per bucket. Both only size the tasks' units of work.
 BLOCK_BYTES = 4 << 20
@@ -42,6 +42,7 @@ class Blocks:
 
 def store_blocks(docs: DataFrame, text_col: str, folder: str | None = None) -> Blocks:
     """Store documents in blocks as they are read, without a shuffle. A document is never cut."""
+    limit_batches(docs.sparkSession)
     block_bytes = BLOCK_BYTES
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -8,7 +8,7 @@ from collections.abc import Callable, Iterator, Mapping
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -20,6 +20,10 @@ from sitecast.llm.frames import other_columns
 # Texts are worked on in slices of about this size, which bounds a task's memory. No text is ever cut.
 SLICE_BYTES = 12 << 20
 
+# Spark closes a batch only once it has passed this size, so the limit leaves room for one more text in the slice.
+_BATCH_BYTES = 11 << 20
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def byte_class(pattern: bytes) -> np.ndarray:
     """For each of the 256 bytes, whether it matches the pattern."""
@@ -34,6 +38,15 @@ def valid_text(text_col: str) -> Column:
     return F.coalesce(F.make_valid_utf8(F.col(quoted(text_col)).cast("string")), F.lit(""))
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """From now on, have Spark hand Python one slice at a time, unless the session has chosen a batch size itself.
+
+    Executors hold each batch several times over outside their heap. Plans run lazily, so the setting has to stay.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
+
 def text_slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
     """Consecutive slices of at most `limit` bytes of text. A longer text gets a slice of its own."""
     return row_slices(unpack(texts)[1], limit)
@@ -74,6 +87,7 @@ def by_length(words: pa.Array, limit: int) -> Iterator[tuple[np.ndarray, np.ndar
 
 def annotate(docs: DataFrame, text_col: str, describe: Callable[[pa.Array], Mapping], schema: str) -> DataFrame:
     """Add the columns of `schema`, which `describe` computes from a slice of texts. Only the texts go to Python."""
+    limit_batches(docs.sparkSession)
     result_type = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(result_type)
 
