@@ -8,6 +8,7 @@ examples; Schölkopf et al., 1996).
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -38,6 +39,7 @@ _CLEAN_SENTENCES = 3000
 _DISGUISED_EVERY = 4
 _COST = 1.0
 _CURVE_PENALTY = 0.3
+_WORDS_AT_ONCE = 1 << 14
 
 
 @dataclass(frozen=True)
@@ -112,11 +114,10 @@ def fit_sample(texts: pa.Array, is_toxic: np.ndarray, base_rate: float, training
         landmarks = sentences.vocabulary.take(chosen)
         kernel = LandmarkKernel(landmarks, training.kernel_power)
         whitening = _inverse_root(kernel.matrix(landmarks))
-        shown = [_sentence_kernels(sentences, np.concatenate([examples, toxic]), kernel)]
-        if refinement > 0 and len(toxic):
-            shown.append(_sentence_kernels(disguised, toxic[::_DISGUISED_EVERY], kernel))
-        features = np.vstack(shown) @ whitening
-        direction, bias = _fit_machine(features, np.where(np.arange(len(features)) < len(examples), -1, 1))
+        shown = [(sentences, examples, -1), (sentences, toxic, 1)]
+        if refinement > 0:
+            shown.append((disguised, toxic[::_DISGUISED_EVERY], 1))
+        direction, bias = _fit_machine([rows for some in shown for rows in _signed_features(*some, kernel, whitening)])
         weights = whitening @ direction
         values = kernel.weighted_sums(sentences.vocabulary, weights)
         margins = sentences.sums(values) + bias
@@ -205,28 +206,33 @@ def _inverse_root(gram: np.ndarray) -> np.ndarray:
     return vectors[:, values > 1e-4] / np.sqrt(values[values > 1e-4])
 
 
-def _sentence_kernels(sentences: Sentences, which: np.ndarray, kernel: LandmarkKernel) -> np.ndarray:
-    """The kernel between some of the sentences and each landmark."""
-    lengths, parts = np.diff(sentences.word_offsets)[which], []
-    for part in row_slices(offsets_of(lengths), 1 << 15):
+def _signed_features(
+    sentences: Sentences, which: np.ndarray, sign: int, kernel: LandmarkKernel, whitening: np.ndarray
+) -> Iterator[np.ndarray]:
+    """In small blocks, a row for some of the sentences: their Nyström features and a 1, times their label's sign."""
+    lengths = np.diff(sentences.word_offsets)[which]
+    for part in row_slices(offsets_of(lengths), _WORDS_AT_ONCE):
         sentence, place = enumerate_rows(lengths[part])
         words = sentences.words[sentences.word_offsets[which[part]][sentence] + place]
         distinct, word = np.unique(words, return_inverse=True)
-        parts.append(reduce_rows(kernel.matrix(sentences.vocabulary.take(distinct))[word], offsets_of(lengths[part])))
-    return np.vstack(parts)
+        sums = reduce_rows(kernel.matrix(sentences.vocabulary.take(distinct))[word], offsets_of(lengths[part]))
+        yield sign * np.column_stack([sums @ whitening, np.ones(len(sums))])
 
 
-def _fit_machine(features: np.ndarray, signs: np.ndarray) -> tuple[np.ndarray, float]:
+def _fit_machine(blocks: list[np.ndarray]) -> tuple[np.ndarray, float]:
     """The direction and bias of a support vector machine with squared hinge loss, by Newton's method in the primal."""
-    rows = np.column_stack([features, np.ones(len(signs))]) * signs[:, None]
 
     def loss(solution: np.ndarray) -> float:
-        return solution @ solution + _COST * np.square(np.maximum(1 - rows @ solution, 0)).sum()
+        return solution @ solution + _COST * sum(np.square(np.maximum(1 - rows @ solution, 0)).sum() for rows in blocks)
 
-    solution = np.zeros(rows.shape[1])
+    solution = np.zeros(blocks[0].shape[1])
     while True:
-        support = rows[rows @ solution < 1]
-        goal = np.linalg.solve(support.T @ support + np.eye(len(solution)) / _COST, support.sum(axis=0))
+        curvature, pull = np.eye(len(solution)) / _COST, np.zeros(len(solution))
+        for rows in blocks:
+            support = rows[rows @ solution < 1]
+            curvature += support.T @ support
+            pull += support.sum(axis=0)
+        goal = np.linalg.solve(curvature, pull)
         better = min((solution + (goal - solution) / shrink for shrink in (1, 4, 16, 64)), key=loss)
         if loss(better) >= loss(solution) * (1 - 1e-6):
             return solution[:-1], solution[-1]
