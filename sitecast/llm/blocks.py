@@ -1,8 +1,6 @@
-"""Corpus-wide counts of keys that are far too many for a row each, such as all shingles of all documents.
+"""Documents in compressed blocks of bounded size, and corpus-wide counts of the keys that they hold.
 
-The documents are stored once, in compressed blocks of bounded size. A block reduces its keys to distinct ones and sends
-them, packed, to the buckets that own their hash ranges. A bucket answers each packet in the order of its entries, so
-neither keys nor positions travel back. However common a key is, its bucket gets one entry per block.
+The documents are stored once. A block reduces its keys to distinct ones and asks the buckets about them; see `packets`.
 """
 
 from __future__ import annotations
@@ -16,19 +14,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from sitecast.llm.arrays import pack, run_offsets, unpack
+from sitecast.llm.arrays import mix, pack, unpack
 from sitecast.llm.frames import WIDE_ROWS, store
+from sitecast.llm.packets import ALL_BITS, Hop, Merged, Routes, answer_packets
 from sitecast.llm.texts import limit_batches, text_slices
 
 # The text in one block, and the text per bucket. Both only size the tasks' units of work.
 BLOCK_BYTES = 4 << 20
 BUCKET_BYTES = 8 << 20
 
-_MAX_TASKS = 500_000
-
 # Within a bucket, keys are told apart by this many bytes. Buckets do not grow with the corpus, so at any size about
-# one key in a million shares its count with another.
+# one key in a million shares its count with another. Relays get whole keys, as they have to route them again.
 _KEY_BYTES = 5
+_WHOLE_KEY_BYTES = 8
 
 
 @dataclass(frozen=True)
@@ -37,7 +35,7 @@ class Blocks:
 
     table: DataFrame
     n_docs: int
-    n_buckets: int
+    routes: Routes
 
 
 def store_blocks(docs: DataFrame, text_col: str, folder: str | None = None) -> Blocks:
@@ -59,55 +57,23 @@ def store_blocks(docs: DataFrame, text_col: str, folder: str | None = None) -> B
     stored = store(encoded.withColumn("block", F.monotonically_increasing_id()), folder, WIDE_ROWS)
     n_docs, n_bytes = stored.selectExpr("coalesce(sum(n_docs), 0)", "coalesce(sum(n_bytes), 0)").first()
     n_buckets = max(docs.sparkSession.sparkContext.defaultParallelism, -(-n_bytes // BUCKET_BYTES))
-    return Blocks(stored.select("block", "rows"), n_docs, n_buckets)
-
-
-def address_packets(block: int, keys: np.ndarray, n_buckets: int) -> tuple[dict[str, np.ndarray], np.ndarray]:
-    """For a block's sorted 64-bit keys: the `block` and `bucket` of each packet, and its offset among the keys."""
-    buckets = ((keys >> 32) * np.uint64(n_buckets) >> 32).astype(np.int64)
-    offsets = run_offsets(buckets)
-    return {"block": np.full(len(offsets) - 1, block), "bucket": buckets[offsets[:-1]]}, offsets
+    return Blocks(stored.select("block", "rows"), n_docs, Routes.to(n_buckets))
 
 
-def answer_packets(
-    packets: DataFrame, n_buckets: int, work: Callable[[pa.Table], tuple[np.ndarray, np.ndarray]]
+def total_counts(
+    blocks: Blocks, count_keys: Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray]], folder: str | None = None
 ) -> DataFrame:
-    """The buckets' answers. `work` gives a 32-bit value for each entry of a bucket's packets, and the packets' offsets.
-
-    Buckets are equally large, so they are dealt to the tasks in turn; hashing would give some tasks several.
-    """
-
-    def answer(bucket: pa.Table) -> pa.Table:
-        values, offsets = work(bucket)
-        return bucket.select(["block", "bucket"]).append_column("answer", pack(values.astype(np.uint32), offsets))
-
-    n_tasks = min(n_buckets, _MAX_TASKS)
-    dealt = packets.withColumn("task", (F.col("bucket") % n_tasks).cast("int")).repartitionById(n_tasks, "task")
-    return dealt.groupBy("task", "bucket").applyInArrow(answer, "block bigint, bucket bigint, answer binary")
-
-
-def total_counts(blocks: Blocks, count_keys: Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray]]) -> DataFrame:
     """Answers with each key's count over all blocks. `count_keys` gives a block's sorted distinct keys and counts."""
-    n_buckets = blocks.n_buckets
+    routes = blocks.routes
+    key_bytes = _WHOLE_KEY_BYTES if routes.is_relayed else _KEY_BYTES
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block, rows in zip(batch["block"], batch["rows"]):
-                keys, counts = count_keys(_decode(rows))
-                address, offsets = address_packets(block.as_py(), keys, n_buckets)
-                short_keys = keys.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :_KEY_BYTES].ravel()
-                entries = {"keys": pack(short_keys, offsets * _KEY_BYTES), "counts": pack(counts.astype("u4"), offsets)}
-                yield pa.record_batch(address | entries)
-
-    def add_up(packets: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-        counts, offsets = unpack(packets["counts"], np.uint32)
-        keys = np.zeros((len(counts), 8), np.uint8)
-        keys[:, :_KEY_BYTES] = unpack(packets["keys"])[0].reshape(-1, _KEY_BYTES)
-        _, slot = np.unique(keys.view("<u8").ravel(), return_inverse=True)
-        return np.minimum(np.bincount(slot, counts), np.iinfo(np.uint32).max)[slot], offsets
+            for block, rows in zip(batch["block"].to_pylist(), batch["rows"]):
+                yield _count_packets(routes.from_block(block), *count_keys(_decode(rows)), key_bytes)
 
-    packets = blocks.table.mapInArrow(send, "block bigint, bucket bigint, keys binary, counts binary")
-    return answer_packets(packets, n_buckets, add_up)
+    packets = blocks.table.mapInArrow(send, "sender bigint, bucket bigint, keys binary, counts binary")
+    return answer_packets(packets, routes, _add_up, _merge_counts, folder)
 
 
 def map_answered(
@@ -125,7 +91,33 @@ def map_answered(
         borders = offsets[np.searchsorted(packets["origin"].to_numpy(), np.arange(1, n_tables))]
         return work(block["block"][0].as_py(), _decode(block["rows"][0]), *np.split(values, borders))
 
-    return blocks.table.groupBy("block").cogroup(received.groupBy("block")).applyInArrow(call, schema)
+    return blocks.table.groupBy("block").cogroup(received.groupBy("sender")).applyInArrow(call, schema)
+
+
+def _count_packets(hop: Hop, keys: np.ndarray, counts: np.ndarray, key_bytes: int) -> pa.RecordBatch:
+    address, offsets = hop.address(keys)
+    short_keys = keys.astype("<u8").view(np.uint8).reshape(-1, _WHOLE_KEY_BYTES)[:, :key_bytes].ravel()
+    entries = {"keys": pack(short_keys, offsets * key_bytes), "counts": pack(counts.astype(np.uint32), offsets)}
+    return pa.record_batch(address | entries)
+
+
+def _sum_by_key(packets: pa.Table, key_bytes: int) -> tuple[np.ndarray, ...]:
+    """The distinct keys, hashed afresh and sorted; their totals; each entry's slot among them; the packets' offsets."""
+    counts, offsets = unpack(packets["counts"], np.uint32)
+    keys = np.zeros((len(counts), _WHOLE_KEY_BYTES), np.uint8)
+    keys[:, :key_bytes] = unpack(packets["keys"])[0].reshape(-1, key_bytes)
+    distinct, slots = np.unique(mix(keys.view("<u8").ravel()), return_inverse=True)
+    return distinct, np.minimum(np.bincount(slots, counts), ALL_BITS), slots, offsets
+
+
+def _add_up(packets: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    _, totals, slots, offsets = _sum_by_key(packets, _KEY_BYTES)
+    return totals[slots], offsets
+
+
+def _merge_counts(packets: pa.Table, hop: Hop) -> Merged:
+    keys, totals, slots, offsets = _sum_by_key(packets, _WHOLE_KEY_BYTES)
+    return Merged(pa.table(_count_packets(hop, keys, totals, _KEY_BYTES)), slots, offsets)
 
 
 def _decode(rows: pa.Scalar) -> pa.RecordBatch:

@@ -150,7 +150,7 @@ def _weigh_shingles(texts: DataFrame, similarity: Similarity, folder: str) -> Da
         profiles = arrays.pack(entries, arrays.run_offsets(text[listed]))
         return pa.table({"node": rows["node"].filter(eligible), "shared": shared[eligible], "profile": profiles})
 
-    frequencies = store(total_counts(blocks, count_documents), folder)
+    frequencies = total_counts(blocks, count_documents, folder)
     return map_answered(blocks, [frequencies], weigh, "node bigint, shared double, profile binary")
 
 

@@ -15,6 +15,7 @@ by their own hashes, so no shard grows with the popularity of a phrase. Hashes o
 
 from __future__ import annotations
 
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -28,21 +29,22 @@ from pyspark.sql.types import StructType
 
 from sitecast.functions.columns import quoted
 from sitecast.llm import arrays
-from sitecast.llm.blocks import address_packets, answer_packets, map_answered, store_blocks, total_counts
-from sitecast.llm.frames import other_columns, store
+from sitecast.llm.blocks import map_answered, store_blocks, total_counts
+from sitecast.llm.frames import other_columns
+from sitecast.llm.packets import ALL_BITS, SETTLED, Hop, Merged, answer_packets
 from sitecast.llm.suffix_sort import adjacent_prefixes, suffix_array
 from sitecast.llm.texts import marked_runs
 
 # An anchor with more fragments than this is spread over all shards. This changes the plan, never the result.
 CROWDED_ANCHOR = 40_000
 
+# A verdict has one bit for each window of a fragment.
 _MAX_WINDOWS = 32
-_ALL_WINDOWS = np.uint32(2**_MAX_WINDOWS - 1)
 # Hashing and sorting go in steps that fit the processor's cache.
 _HASHED_AT_ONCE = 1 << 15
 _SORTED_AT_ONCE = 1 << 12
 
-_PACKET_SCHEMA = "block bigint, bucket bigint, keys binary, n_windows binary, owners binary, content binary"
+_PACKET_SCHEMA = "sender bigint, bucket bigint, keys binary, n_windows binary, owners binary, content binary"
 _RESULT_SCHEMA = "n_bytes bigint, spans array<struct<start: bigint, end: bigint>>, kept binary"
 
 
@@ -71,21 +73,22 @@ def remove_repeats(
     rows = docs.select(owner, F.col(quoted(text_col)).cast("binary"), *carried)
     rows = rows.toDF("owner", "text", *(f"carried_{n}" for n in range(len(carried))))
     blocks = store_blocks(rows, "text")
-    n_buckets, crowded = blocks.n_buckets, CROWDED_ANCHOR
+    routes, crowded = blocks.routes, CROWDED_ANCHOR
 
     def count_anchors(rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
         return np.unique(_cut_fragments(rows, min_length).key, return_counts=True)
 
     def send(block: int, rows: pa.RecordBatch, anchor_counts: np.ndarray) -> pa.Table:
-        return _Shipment(rows, anchor_counts, min_length, crowded).packets(block, n_buckets)
+        return _Shipment(rows, anchor_counts, min_length, crowded).parts.packets(routes.from_block(block))
 
     def cut(_: int, rows: pa.RecordBatch, anchor_counts: np.ndarray, verdicts: np.ndarray) -> pa.Table:
         repeated = _Shipment(rows, anchor_counts, min_length, crowded).repeated_windows(verdicts)
         return _cut_out(rows, repeated, min_length, whole_characters)
 
-    counts = store(total_counts(blocks, count_anchors))
+    counts = total_counts(blocks, count_anchors)
     packets = map_answered(blocks, [counts], send, _PACKET_SCHEMA)
-    verdicts = answer_packets(packets, n_buckets, lambda shard: _judge_shard(shard, min_length))
+    judge, merge = partial(_judge_shard, length=min_length), partial(_merge_fragments, length=min_length)
+    verdicts = answer_packets(packets, routes, judge, merge)
     result = map_answered(blocks, [counts, verdicts], cut, StructType(rows.schema.fields[2:] + result_type.fields))
     return result.toDF(*docs.select(*carried).columns, *result_type.names)
 
@@ -103,10 +106,13 @@ class _Fragments(NamedTuple):
 
 
 class _Copies:
-    """Fragments reduced to the `distinct` ones, in key order, each owned by the earliest document that holds it."""
+    """Fragments reduced to the `distinct` ones, in key order, each owned by the earliest document that holds it.
+
+    `slots` gives each fragment's place among the distinct ones. A later document's copy is settled: all of it repeats.
+    """
 
     def __init__(self, data: np.ndarray, fragments: _Fragments, length: int):
-        width = length + _MAX_WINDOWS
+        self._length, width = length, length + _MAX_WINDOWS
         order = np.argsort(fragments.key, kind="stable")
         table = sliding_window_view(np.concatenate([data, np.zeros(width, np.uint8)]), width)[fragments.start[order]]
         self._in_fragment = np.arange(width) < np.arange(_MAX_WINDOWS + 1)[:, None] + length - 1
@@ -114,15 +120,15 @@ class _Copies:
         table[:, -1] = fragments.n_windows[order]
         encoded = pa.Array.from_buffers(pa.binary(width), len(table), [None, pa.py_buffer(table.ravel())])
         encoded = encoded.dictionary_encode()
-        self._slot = np.empty(len(order), np.int64)
-        self._slot[order] = encoded.indices.to_numpy()
+        slots = np.empty(len(order), np.int64)
+        slots[order] = encoded.indices.to_numpy()
 
         example = np.empty(len(encoded.dictionary), np.int64)
         example[encoded.indices.to_numpy()] = np.arange(len(order))
         self._table = table[example]
         self.distinct = fragments.take(order[example])
-        np.minimum.at(self.distinct.owner, self._slot, fragments.owner)
-        self._is_later = fragments.owner > self.distinct.owner[self._slot]
+        np.minimum.at(self.distinct.owner, slots, fragments.owner)
+        self.slots = np.where(fragments.owner > self.distinct.owner[slots], SETTLED, slots)
 
     def content(self, which: slice = slice(None)) -> np.ndarray:
         """The bytes of distinct fragments, end to end."""
@@ -130,7 +136,21 @@ class _Copies:
 
     def spread(self, verdicts: np.ndarray) -> np.ndarray:
         """The verdicts of all fragments, from those of the distinct ones."""
-        return np.where(self._is_later, _ALL_WINDOWS, verdicts[self._slot])
+        return np.append(verdicts, ALL_BITS)[self.slots]
+
+    def packets(self, hop: Hop) -> pa.Table:
+        """The distinct fragments, ready to travel."""
+        sent = self.distinct
+        address, offsets = hop.address(sent.key)
+        contents = arrays.pack(self.content(), _byte_offsets(sent.n_windows, self._length)[offsets]).to_pylist()
+        entries = {
+            "keys": arrays.pack(sent.key.astype(np.uint32), offsets),
+            "n_windows": arrays.pack(sent.n_windows.astype(np.uint8), offsets),
+            "owners": arrays.pack(sent.owner, offsets),
+            # Unrelated fragments give Spark's own, dictionary-only compression little to work with.
+            "content": pa.array(map(zstandard.ZstdCompressor(level=1).compress, contents), pa.binary()),
+        }
+        return pa.table(address | entries)
 
 
 class _Shipment:
@@ -140,7 +160,6 @@ class _Shipment:
         data = arrays.unpack(rows["text"])[0]
         fragments = _cut_fragments(rows, length)
         anchors, anchor = np.unique(fragments.key, return_inverse=True)
-        self._length = length
         self._shared = fragments.take(anchor_counts[anchor] > 1)
         self._copies = _Copies(data, self._shared, length)
 
@@ -152,27 +171,14 @@ class _Shipment:
         parts.start[:] += self._shift
         parts.n_windows[self._is_single] = 1
         parts.key[self._is_single] = arrays.mix(_hash(arrays.eight_bytes(data), parts.start[self._is_single], length))
-        self._parts = _Copies(data, parts, length)
-
-    def packets(self, block: int, n_buckets: int) -> pa.Table:
-        sent = self._parts.distinct
-        address, offsets = address_packets(block, sent.key, n_buckets)
-        contents = arrays.pack(self._parts.content(), _byte_offsets(sent.n_windows, self._length)[offsets]).to_pylist()
-        entries = {
-            "keys": arrays.pack(sent.key.astype(np.uint32), offsets),
-            "n_windows": arrays.pack(sent.n_windows.astype(np.uint8), offsets),
-            "owners": arrays.pack(sent.owner, offsets),
-            # Unrelated fragments give Spark's own, dictionary-only compression little to work with.
-            "content": pa.array(map(zstandard.ZstdCompressor(level=1).compress, contents), pa.binary()),
-        }
-        return pa.table(address | entries)
+        self.parts = _Copies(data, parts, length)
 
     def repeated_windows(self, verdicts: np.ndarray) -> np.ndarray:
         """Where in the block's text the windows start that an earlier document holds."""
-        of_parts = self._parts.spread(verdicts)
+        of_parts = self.parts.spread(verdicts)
         of_parts[self._is_single] &= 1
         of_whole = np.bincount(self._whole, of_parts << self._shift).astype(np.uint32)
-        of_all = self._copies.spread(of_whole) & (_ALL_WINDOWS >> (_MAX_WINDOWS - self._shared.n_windows))
+        of_all = self._copies.spread(of_whole) & (ALL_BITS >> (_MAX_WINDOWS - self._shared.n_windows))
         bits = np.flatnonzero(np.unpackbits(of_all.astype("<u4").view(np.uint8), bitorder="little").view(bool))
         return self._shared.start[bits // _MAX_WINDOWS] + bits % _MAX_WINDOWS
 
@@ -202,15 +208,24 @@ def _cut_fragments(rows: pa.RecordBatch, length: int) -> _Fragments:
     return _Fragments(starts[run] + skipped, np.minimum(sizes[run] - skipped, _MAX_WINDOWS), keys, owners)
 
 
-def _judge_shard(packets: pa.Table, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """The verdicts for one bucket. Its fragments are sorted in several small arrays, each holding whole keys."""
+def _receive(packets: pa.Table, length: int) -> tuple[_Copies, np.ndarray]:
+    """The fragments of some packets with their keys hashed afresh, and the packets' offsets among them."""
     keys, offsets = arrays.unpack(packets["keys"], np.uint32)
     n_windows = arrays.unpack(packets["n_windows"])[0].astype(np.int64)
     owners = arrays.unpack(packets["owners"], np.int64)[0]
-    received = _Fragments(_byte_offsets(n_windows, length)[:-1], n_windows, keys, owners)
+    received = _Fragments(_byte_offsets(n_windows, length)[:-1], n_windows, arrays.mix(keys.astype(np.uint64)), owners)
     content = b"".join(map(zstandard.ZstdDecompressor().decompress, packets["content"].to_pylist()))
-    copies = _Copies(np.frombuffer(content, np.uint8), received, length)
+    return _Copies(np.frombuffer(content, np.uint8), received, length), offsets
+
+
+def _merge_fragments(packets: pa.Table, hop: Hop, length: int) -> Merged:
+    copies, offsets = _receive(packets, length)
+    return Merged(copies.packets(hop), copies.slots, offsets)
 
+
+def _judge_shard(packets: pa.Table, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """The verdicts for one bucket. Its fragments are sorted in several small arrays, each holding whole keys."""
+    copies, offsets = _receive(packets, length)
     key_offsets = arrays.run_offsets(copies.distinct.key)
     verdicts = np.empty(key_offsets[-1], np.uint32)
     for some_keys in arrays.row_slices(key_offsets, _SORTED_AT_ONCE):

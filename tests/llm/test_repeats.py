@@ -8,7 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from sitecast.llm import blocks, repeats
+from sitecast.llm import blocks, packets, repeats
 from sitecast.llm.repeats import remove_repeats
 from sitecast.llm.suffix_sort import adjacent_prefixes, suffix_array
 from tests.compare import rows_of
@@ -71,6 +71,15 @@ def test_result_does_not_depend_on_blocks_shards_or_crowding(spark, rows, monkey
     assert outcome(remove_repeats(documents(spark, rows))) == brute_force(rows, 50)
 
 
+def test_result_does_not_depend_on_relays(spark, rows, monkeypatch):
+    monkeypatch.setattr(blocks, "BLOCK_BYTES", 700)
+    monkeypatch.setattr(blocks, "BUCKET_BYTES", 7000)
+    monkeypatch.setattr(packets, "MAX_DIRECT_BUCKETS", 1)
+    monkeypatch.setattr(repeats, "CROWDED_ANCHOR", 60)
+    assert outcome(remove_repeats(documents(spark, rows))) == brute_force(rows, 50)
+    assert outcome(remove_repeats(numbered(spark, ["short", None]))) == [(0, 5, [], b"short"), (1, 0, [], None)]
+
+
 def test_fifty_bytes_are_needed_and_never_cross_documents(spark):
     text = prose(random.Random(3), 50).replace("é", "e")
     found = remove_repeats(numbered(spark, [text[:70], text[70:140], text[30:110], text[1:50], text[1:51], text[:140]]))
