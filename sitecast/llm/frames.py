@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Window
@@ -12,8 +12,10 @@ from sitecast.functions.columns import quoted
 from sitecast.operators.joins import join_lookup
 from sitecast.session import session_setting
 from sitecast.sources.scratch import work_folder
+from sitecast.sources.stored import StoredTable
 
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_CODEC = "spark.sql.parquet.compression.codec"
 
 # For rows of large, incompressible values: small row groups keep readers' batches small and files splittable.
 WIDE_ROWS = {
@@ -36,6 +38,16 @@ def store(table: DataFrame, folder: str | None = None, options: dict[str, str] |
     return spark.read.schema(table.schema).parquet(path)
 
 
+def store_once(spark: SparkSession, path: str, compute: Callable[[], DataFrame]) -> DataFrame:
+    """The table that some run has finished writing at `path`. Only if there is none is it computed and stored."""
+    table = StoredTable(spark, path)
+    if not table.n_changes:
+        rows = compute()
+        with session_setting(spark, _FREE_SHUFFLES, "true"), session_setting(spark, _CODEC, "zstd"):
+            table.replace(rows)
+    return table.read()
+
+
 def other_columns(table: DataFrame, names: Iterable[str]) -> list[str]:
     """The quoted columns of a table that have none of these names, in whatever case."""
     taken = {name.lower() for name in names}

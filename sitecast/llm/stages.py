@@ -6,22 +6,30 @@ ties and repeated rows, and an empty input gives an empty result.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Sequence
+from functools import partial
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sitecast.functions.columns import quoted
 from sitecast.llm import queries
-from sitecast.llm.frames import other_columns, store
+from sitecast.llm.frames import other_columns, store_once
 from sitecast.llm.mixing import seeded_draw, take_mix
 from sitecast.llm.near_duplicates import drop_near_duplicates
 from sitecast.llm.repeats import remove_repeats
 from sitecast.llm.toxicity import score_toxicity
+from sitecast.sources.paths import SharedPath
 from sitecast.sources.scratch import work_folder
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
+_INPUT_TABLES = ("documents", "labels")
+
+_log = logging.getLogger(__name__)
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The documents that a model of the folder's labelled documents does not reject. Null and empty texts stay."""
@@ -57,9 +65,31 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
     return queries.pack_documents(docs)
 
 
-def run_stages(spark: SparkSession, stages: Sequence[tuple[str, Stage]], data_dir: str) -> DataFrame:
-    """Apply named stages to the folder's documents. Each result is written as Parquet and read back for the next."""
-    docs, folder = queries.read_table(spark, data_dir, "documents"), work_folder(spark, "pipeline")
+def run_stages(
+    spark: SparkSession, stages: Sequence[tuple[str, Stage]], data_dir: str, folder: str | None = None
+) -> DataFrame:
+    """Apply named stages to the documents in `data_dir`. Each result is written as Parquet and read back for the next.
+
+    Given a `folder`, the results stay there, and a rerun goes on after the last stage that finished. A result is used
+    again only for the same input files and the same chain of names, so rename a stage when you change what it does.
+    """
+    docs = queries.read_table(spark, data_dir, "documents")
+    origin = _describe_inputs(spark, data_dir) if folder else ""
+    folder = folder or work_folder(spark, "pipeline")
     for name, stage in stages:
-        docs = store(stage(spark, docs, data_dir), f"{folder}/{name}")
+        origin = sha256(f"{origin} {name}".encode()).hexdigest()[:16]
+        docs = store_once(spark, f"{folder}/{name}-{origin}", partial(stage, spark, docs, data_dir))
+        if _log.isEnabledFor(logging.INFO):
+            _log.info("The stage %s leaves %d rows", name, docs.count())
     return docs
+
+
+def _describe_inputs(spark: SparkSession, data_dir: str) -> str:
+    """A digest of the paths, sizes and times of each input table's files. No column is read for it."""
+    digests = {}
+    for name in _INPUT_TABLES:
+        if SharedPath(spark, f"{data_dir}/{name}.parquet").exists():
+            file = F.xxhash64("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
+            files = queries.read_table(spark, data_dir, name).select(file.alias("file")).distinct()
+            digests[name] = files.agg(F.bit_xor("file")).first()[0]
+    return repr(digests)

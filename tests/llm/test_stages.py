@@ -9,7 +9,9 @@ import corpus_pipeline
 from sitecast.llm import stages
 from sitecast.llm.frames import store
 from sitecast.llm.queries import read_table
+from tests.compare import rows_of
 from tests.llm.corpora import prose, with_clashes, write_tables
+from tests.stopping import stop_before_commit
 
 EXTRA_COLUMNS = ("score", "predicted", "kept", "class_id", "spans", "size", "draw", "repeats", "row", "rest", "length")
 
@@ -70,3 +72,28 @@ def test_the_mix_repeats_documents_and_all_of_it_is_packed(outputs):
 
 def test_the_whole_pipeline_copes_with_empty_tables(spark, empty_corpus):
     assert corpus_pipeline.run(spark, empty_corpus).collect() == []
+
+
+def test_a_stopped_run_goes_on_after_its_last_finished_stage_unless_its_inputs_changed(spark, tmp_path):
+    called = []
+
+    def without(doc_id):
+        def stage(spark, docs, data_dir):
+            called.append(doc_id)
+            return docs.where(f"doc_id != {doc_id}")
+
+        return f"without_{doc_id}", stage
+
+    def run(*dropped):
+        called.clear()
+        kept = stages.run_stages(spark, list(map(without, dropped)), str(tmp_path), str(tmp_path / "stages"))
+        return [doc_id for (doc_id,) in rows_of(kept, "doc_id")], called
+
+    write_tables(tmp_path, {"documents": [{"doc_id": n} for n in range(4)]})
+    with stop_before_commit("without_2"):
+        run(1, 2)
+    assert run(1, 2) == ([0, 3], [2])
+    assert run(1, 2) == ([0, 3], [])
+    assert run(3, 2) == ([0, 1], [3, 2])
+    write_tables(tmp_path, {"documents": [{"doc_id": n} for n in range(5)]})
+    assert run(1, 2) == ([0, 3, 4], [1, 2])
