@@ -1,16 +1,18 @@
 """From raw documents to packed training sequences: filter, deduplicate twice, mix and pack.
 
-Run it as `spark-submit corpus_pipeline.py DATA_DIR OUTPUT`.
+Run it as `spark-submit corpus_pipeline.py DATA_DIR OUTPUT`. With `--stages FOLDER`, a stopped run can be resumed.
 """
 
 from __future__ import annotations
 
 import argparse
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
 from sitecast.llm import stages
 from sitecast.session import build_session
+from sitecast.sources.paths import SharedPath
 
 STAGES = [
     ("toxicity", stages.drop_toxic),
@@ -26,9 +28,18 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return stages.run_stages(spark, STAGES, sf_dir)
 
 
-if __name__ == "__main__":
+def main() -> None:
     parser = argparse.ArgumentParser(description=__doc__)
     parser.add_argument("data_dir", help="the folder that holds the tables documents and labels")
     parser.add_argument("output", help="a new folder for the pieces, as Parquet")
+    parser.add_argument("--stages", help="a folder that keeps each stage's result, so that a rerun skips finished ones")
     given = parser.parse_args()
-    run(build_session(), given.data_dir).write.parquet(given.output)
+    logging.basicConfig()
+    logging.getLogger("sitecast").setLevel(logging.INFO)
+    spark = build_session()
+    SharedPath(spark, given.output).require_new()
+    stages.run_stages(spark, STAGES, given.data_dir, given.stages).write.parquet(given.output)
+
+
+if __name__ == "__main__":
+    main()
