@@ -41,6 +41,12 @@ _CREATIVE_COMMONS_LICENSES = (
     ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"),
 )
 
+# SPDX identifiers of software licences, which source files often carry as a tag in place of a notice.
+_SPDX_IDENTIFIERS = (
+    "AGPL-3.0 Apache-2.0 Artistic-2.0 BSD-2-Clause BSD-3-Clause BSL-1.0 CDDL-1.0 EPL-1.0 EPL-2.0 EUPL-1.2 GPL-2.0 "
+    "GPL-3.0 ISC LGPL-2.1 LGPL-3.0 MIT MPL-2.0 OFL-1.1 Unlicense Zlib"
+).split()
+
 
 def _gnu_notices(label: str, name: str, version: str) -> tuple[Template, ...]:
     key_phrases = (name, f"version {version}")
@@ -92,5 +98,30 @@ LICENSE_NOTICES = (
         "This is free and unencumbered software released into the public domain",
         ("free and unencumbered", "public domain"),
     ),
+    Template("bsl-1.0", "Distributed under the Boost Software License, Version 1.0", ("Boost Software License", "1.0")),
+    Template(
+        "epl-2.0",
+        "This program and the accompanying materials are made available under the terms of the Eclipse Public "
+        "License 2.0",
+        ("Eclipse Public License", "2.0"),
+    ),
+    Template(
+        "gfdl-1.3",
+        "Permission is granted to copy, distribute and/or modify this document under the terms of the GNU Free "
+        "Documentation License, Version 1.3",
+        ("GNU Free Documentation License", "1.3"),
+    ),
+    Template(
+        "ofl-1.1",
+        "This Font Software is licensed under the SIL Open Font License, Version 1.1",
+        ("Open Font License", "1.1"),
+    ),
+    Template(
+        "zlib",
+        "Permission is granted to anyone to use this software for any purpose, including commercial applications, and "
+        "to alter it and redistribute it freely",
+        ("granted to anyone", "redistribute it freely"),
+    ),
+    *(Template(identifier.lower(), f"SPDX-License-Identifier: {identifier}") for identifier in _SPDX_IDENTIFIERS),
     Template("all-rights-reserved", "All rights reserved"),
 )

@@ -8,7 +8,9 @@ text by relative position, and a place that covers enough weight is reported if
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -17,12 +19,14 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sitecast.llm.arrays import run_offsets
 from sitecast.llm.license_templates import LICENSE_NAMES, LICENSE_NOTICES, Template
 from sitecast.llm.texts import annotate, byte_class, split_words, text_slices, valid_text
 
 _WORD_BYTES = byte_class(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]")
 _OTHER_WORD = -1
-_VERIFIED_AT_ONCE = 1 << 14
+# Votes are verified in steps of about this many words of text, so a template may be a whole licence.
+_VERIFIED_AT_ONCE = 1 << 19
 _MATCH = np.dtype([("text", np.int64), ("word", np.int64), ("template", np.int32), ("score", float)])
 _RESULT_SCHEMA = "n_words bigint, licenses array<struct<template: int, label: string, word: bigint, score: double>>"
 
@@ -47,15 +51,13 @@ def scan_licenses(
         raise ValueError("min_score must be above 0 and at most 1, and slack must not be negative")
     vocabulary = _words(pa.array([template.text for template in templates], "string"))[0].unique()
     idf = _inverse_document_frequencies(docs.select(valid_text(text_col)), vocabulary)
-    index = [_Postings(template, vocabulary, idf, min_score, slack) for template in templates]
+    index = _Index([_Postings(template, vocabulary, idf, min_score, slack) for template in templates])
     labels = pa.array([template.label for template in templates], "string")
 
     def scan(texts: pa.Array) -> dict[str, pa.Array]:
         tokens, offsets = _tokens(texts, vocabulary)
-        known = np.flatnonzero(tokens != _OTHER_WORD)
-        found = [part for n, postings in enumerate(index) for part in postings.matches(n, tokens, offsets, known)]
         # Neighbouring votes can verify the same place; sorted, the best of them comes last.
-        found = np.sort(np.concatenate([np.empty(0, _MATCH), *found]))
+        found = np.sort(np.concatenate([np.empty(0, _MATCH), *index.matches(tokens, offsets)]))
         places = found[["text", "word", "template"]]
         found = np.delete(found, np.flatnonzero(places[:-1] == places[1:]))
         columns = {"template": found["template"], "label": labels.take(found["template"])}
@@ -66,8 +68,26 @@ def scan_licenses(
     return annotate(docs, text_col, scan, _RESULT_SCHEMA)
 
 
+class _Index:
+    """For each rare word, the templates that post it and its places in them. Other templates cost nothing."""
+
+    def __init__(self, templates: Sequence[_Postings]):
+        self._templates, self._entries = templates, defaultdict(list)
+        for number, template in enumerate(templates):
+            for token, place in template.posted:
+                self._entries[token].append((number, place))
+
+    def matches(self, tokens: np.ndarray, offsets: np.ndarray) -> Iterator[np.ndarray]:
+        """The verified places in a slice of texts."""
+        hits = np.flatnonzero(np.isin(tokens, list(self._entries)))
+        hits = hits[np.argsort(tokens[hits], kind="stable")]
+        for first, end in pairwise(run_offsets(tokens[hits])):
+            for number, place in self._entries[tokens[hits[first]]]:
+                yield from self._templates[number].matches(number, place, hits[first:end], tokens, offsets)
+
+
 class _Postings:
-    """One template's words by position, with the rarest of them as its entries in the index."""
+    """One template's words by position, with the rarest of them `posted` in the index as (word, place)."""
 
     def __init__(self, template: Template, vocabulary: pa.Array, idf: np.ndarray, min_score: float, slack: int):
         self._min_score, self._slack = min_score, slack
@@ -80,22 +100,23 @@ class _Postings:
         rarest = np.argsort(-self._weights, kind="stable")
         mandatory = np.concatenate([place + np.arange(len(phrase)) for place, phrase in self._key_phrases])
         suffices = np.isin(rarest, mandatory) | (np.cumsum(self._weights[rarest]) > 1 - min_score)
-        self._posted = rarest[: suffices.argmax() + 1]
-
-    def matches(self, number: int, tokens: np.ndarray, offsets: np.ndarray, known: np.ndarray) -> Iterator[np.ndarray]:
-        """The verified places in a slice of texts, whose licence words lie at the positions `known`."""
-        for place in self._posted:
-            hits = known[tokens[known] == self._tokens[place]]
-            for first in range(0, len(hits), _VERIFIED_AT_ONCE):
-                some = hits[first : first + _VERIFIED_AT_ONCE]
-                text = np.searchsorted(offsets, some, "right") - 1
-                at = (some - place)[:, None] + np.arange(-self._slack, len(self._tokens) + self._slack)
-                in_text = (offsets[text, None] <= at) & (at < offsets[text + 1, None])
-                passed, key_place, scores = self._verify(np.where(in_text, tokens.take(at, mode="clip"), _OTHER_WORD))
-                found = np.empty(len(some), _MATCH)
-                found["text"], found["word"] = text, at[:, 0] + key_place - offsets[text]
-                found["template"], found["score"] = number, scores
-                yield found[passed]
+        self.posted = [(self._tokens[place], place) for place in rarest[: suffices.argmax() + 1]]
+
+    def matches(
+        self, number: int, place: int, hits: np.ndarray, tokens: np.ndarray, offsets: np.ndarray
+    ) -> Iterator[np.ndarray]:
+        """The verified places in a slice of texts, given the `hits` of the template's word at `place`."""
+        around = np.arange(-self._slack, len(self._tokens) + self._slack) - place
+        step = max(1, _VERIFIED_AT_ONCE // len(around))
+        for first in range(0, len(hits), step):
+            some = hits[first : first + step]
+            text, at = np.searchsorted(offsets, some, "right") - 1, some[:, None] + around
+            in_text = (offsets[text, None] <= at) & (at < offsets[text + 1, None])
+            passed, key_place, scores = self._verify(np.where(in_text, tokens.take(at, mode="clip"), _OTHER_WORD))
+            found = np.empty(len(some), _MATCH)
+            found["text"], found["word"] = text, at[:, 0] + key_place - offsets[text]
+            found["template"], found["score"] = number, scores
+            yield found[passed]
 
     def _verify(self, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """For the words around each vote: whether they match, where their first key phrase starts, and their score."""

@@ -7,7 +7,7 @@ import pytest
 
 from sitecast.llm.license_templates import LICENSE_NOTICES, Template
 from sitecast.llm.licenses import scan_licenses
-from tests.llm.corpora import documents, numbered, prose, with_clashes
+from tests.llm.corpora import documents, numbered, prose, with_clashes, words
 
 # Made up for the tests.
 NOTICE = Template("kind", "one two three four five six seven eight nine ten eleven twelve", ("five six", "eleven"))
@@ -49,6 +49,23 @@ def test_plain_phrases_are_found_at_all_their_places(spark):
         assert found == [(at, template.label) for at, (template, words) in starts if text[at:][: len(words)] == words]
 
 
+def test_tags_in_source_files_name_their_licence(spark):
+    tags = ["GPL-2.0-only", "LGPL-2.1+", "BSD-3-Clause", "GPL-9.9"]
+    scanned = scan_licenses(numbered(spark, [f"// SPDX-License-Identifier: {tag}\nint x;" for tag in tags]))
+    assert places(scanned) == [[(0, "gpl-2.0")], [(0, "lgpl-2.1")], [(0, "bsd-3-clause")], []]
+
+
+def test_hundreds_of_templates_may_be_whole_licences(spark):
+    # The licences are made up for the test.
+    dice = random.Random(13)
+    wordings = [[f"licence{n}", *words(dice, 5000 if n == 7 else 40)] for n in range(300)]
+    templates = [Template(wording[0], " ".join(wording), (wording[0],)) for wording in wordings]
+    edited = ["changed" if at % 50 == 49 else word for at, word in enumerate(wordings[7])]
+    texts = [edited, wordings[7][:2000], ["licence7"] * 3000, wordings[299] + wordings[0]]
+    scanned = scan_licenses(numbered(spark, list(map(" ".join, texts))), templates)
+    assert places(scanned) == [[(0, "licence7")], [], [], [(0, "licence299"), (41, "licence0")]]
+
+
 def test_odd_rows(spark):
     long = "la " * 300_000 + "MIT License"
     texts = [None, "", "the MIT", "license", "mit licenseé", "MİT license", "cc_by", "cc_by", long]
