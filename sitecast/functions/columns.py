@@ -1,4 +1,4 @@
-"""Helpers for naming and adding columns."""
+"""Helpers for naming, adding and hashing columns."""
 
 from __future__ import annotations
 
@@ -22,3 +22,12 @@ def compute_once(table: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     """
     values = F.struct(*(column.alias(name) for name, column in columns.items()))
     return table.select("*", F.inline(F.array(values))) if columns else table
+
+
+def row_hash(table: DataFrame) -> Column:
+    """A 64-bit hash of all columns, of any types. Spark cannot hash maps and variants, so they go in as text."""
+    values = [
+        F.col(quoted(name)).cast("string") if "map<" in data_type or "variant" in data_type else quoted(name)
+        for name, data_type in table.dtypes
+    ]
+    return F.xxhash64(*values)

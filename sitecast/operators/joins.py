@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sitecast.functions.columns import quoted
+from sitecast.functions.columns import quoted, row_hash
 from sitecast.sources.scratch import materialize
 
 # A lookup is broadcast only if it is measured to be no larger than this.
@@ -49,7 +49,7 @@ def join_salted(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: s
         return join_null_safe(table, F.broadcast(hot_keys), keys).fillna({"_n_salts": 1})
 
     # The salt depends on the row alone, so a task that is run again deals its rows the same way.
-    salted = with_salt_count(facts).withColumn("_salt", F.pmod(F.xxhash64(*map(quoted, facts.columns)), "_n_salts"))
+    salted = with_salt_count(facts).withColumn("_salt", F.pmod(row_hash(facts), "_n_salts"))
     copies = with_salt_count(lookup).withColumn("_salt", F.expr("explode(sequence(0L, _n_salts - 1))"))
     joined = join_null_safe(salted.drop("_n_salts"), copies.drop("_n_salts").hint("merge"), [*keys, "_salt"], how)
     return joined.drop("_salt")
