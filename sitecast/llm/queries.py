@@ -1,7 +1,7 @@
 """Ready-made corpus queries, each a function of (spark, data_dir), and the settings that they share with pipelines.
 
 `data_dir` holds the Parquet tables `documents` (doc_id, text, lang, source, n_chars), `labels` (doc_id, toxic) and
-`embeddings` (vec_id, embedding). Tokenizer files come from the folder that the variable TOKENIZER_DIR names.
+`embeddings` (vec_id, embedding, label). Tokenizer files come from the folder that the variable TOKENIZER_DIR names.
 """
 
 from __future__ import annotations
@@ -9,20 +9,26 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sitecast.llm import mixing
+from sitecast.functions.columns import compute_once
+from sitecast.llm import merkle, mixing
 from sitecast.llm.frames import store
+from sitecast.llm.hard_negatives import mine_hard_negatives
 from sitecast.llm.languages import fit_languages, identify_languages
 from sitecast.llm.license_templates import LICENSE_NAMES, LICENSE_NOTICES
 from sitecast.llm.licenses import scan_licenses
 from sitecast.llm.near_duplicates import find_near_duplicates
+from sitecast.llm.nearest_vectors import nearest_vectors
 from sitecast.llm.neighbour_graph import find_near_vectors
 from sitecast.llm.packing import pack_texts
+from sitecast.llm.products import quantize
 from sitecast.llm.repeats import remove_repeats
 from sitecast.llm.token_counts import count_tokens
-from sitecast.llm.top_products import quantize, top_products
+from sitecast.llm.top_products import top_products
 from sitecast.llm.toxicity import ToxicityModel, score_toxicity
 from sitecast.llm.toxicity_training import fit_toxicity
+from sitecast.llm.vector_index import build_index
 from sitecast.llm.vocabularies import PieceVocabulary, tokenizer_file
+from sitecast.sources.scratch import work_folder
 
 PIECE_FILE = "piece_bpe_32k.model"
 PACKING_FILE = "byte_bpe_50k.json"
@@ -32,6 +38,8 @@ REPEAT_BYTES = 50
 SOURCE_WEIGHTS = (5, 2, 1)
 MIX_SHARE = 1.5
 MAX_EPOCHS = 2
+RESOLUTION = 256
+LEAF_METADATA = ("doc_id", "source", "lang", "n_chars")
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -61,6 +69,27 @@ def pack_documents(docs: DataFrame) -> DataFrame:
     return pack_texts(docs, tokenizer_file(PACKING_FILE), END_ID, SEQUENCE_LENGTH)
 
 
+def embedding_triplets(embeddings: DataFrame) -> DataFrame:
+    """For every hundredth embedding and each of its five positives, ten negatives at 30 to 90 % of that one's score."""
+    vectors = embeddings.select("vec_id", quantize("embedding", RESOLUTION).alias("embedding"), "label")
+    return mine_hard_negatives(vectors.where("vec_id % 100 = 0"), vectors)
+
+
+def audit_documents(docs: DataFrame, received_col: str) -> DataFrame:
+    """Put documents into a manifest, and check the copy of each text in `received_col` by that document's proof."""
+    leaves = docs.select(
+        "doc_id",
+        "source",
+        merkle.leaf_digest(*LEAF_METADATA, "text").alias("leaf"),
+        merkle.leaf_digest(*LEAF_METADATA, received_col).alias("received"),
+    )
+    proved = merkle.prove(merkle.write_manifest(leaves, f"{work_folder(docs.sparkSession, 'audit')}/manifest"))
+    proof, received = F.col("proof"), F.col("received")
+    checks = {"proof_sha256": merkle.proof_digest(proof), "folded_root": merkle.fold_proof(received, proof)}
+    audited = compute_once(proved, checks)
+    return audited.selectExpr("doc_id", "leaf", "subroot", "root", *checks, "folded_root = root AS verified")
+
+
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, how much of it repeats earlier documents, and a digest of what is left."""
     cut = remove_repeats(_texts(spark, data_dir), REPEAT_BYTES)
@@ -104,7 +133,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_inner_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every fiftieth embedding, the five others with the largest inner products at a resolution of 1/256."""
-    vectors = read_table(spark, data_dir, "embeddings").select("vec_id", quantize("embedding", 256).alias("embedding"))
+    vectors = read_table(spark, data_dir, "embeddings").withColumn("embedding", quantize("embedding", RESOLUTION))
     return top_products(vectors.where("vec_id % 50 = 0"), vectors, 5)
 
 
@@ -135,5 +164,11 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("doc_id", is_held_out(), "score", "predicted")
 
 
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every hundredth embedding, the ten nearest others that an index of all of them finds."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return nearest_vectors(vectors.where("vec_id % 100 = 0"), build_index(vectors), 10).neighbours
+
+
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "documents").select("doc_id", "text")

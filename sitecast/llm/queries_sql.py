@@ -49,14 +49,23 @@ levels AS (
 targets AS (SELECT source, source_size, least(2 * source_size, weight * max(level) OVER ()) AS target FROM levels)
 SELECT doc_id, size, source_size, target FROM sized JOIN targets ON sized.source IS NOT DISTINCT FROM targets.source"""
 
-_FINITE_EMBEDDINGS = """(
-    SELECT vec_id, embedding::DOUBLE[] AS vector FROM embeddings
+FINITE_EMBEDDINGS = """(
+    SELECT vec_id, label, embedding::DOUBLE[] AS vector FROM embeddings
     WHERE len(list_filter(embedding, lambda x: isfinite(x))) = len(embedding))"""
 
 TOP_INNER_PRODUCTS = f"""
-WITH rounded AS (SELECT vec_id, list_transform(vector, lambda x: floor(256 * x)) AS vector FROM {_FINITE_EMBEDDINGS}),
+WITH rounded AS (SELECT vec_id, list_transform(vector, lambda x: floor(256 * x)) AS vector FROM {FINITE_EMBEDDINGS}),
 scored AS (
     SELECT query.vec_id AS query_id, other.vec_id, list_inner_product(query.vector, other.vector)::BIGINT AS score
     FROM rounded query JOIN rounded other ON query.vec_id % 50 = 0 AND query.vec_id <> other.vec_id)
 SELECT query_id, (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INT AS rank, vec_id, score
 FROM scored QUALIFY rank <= 5"""
+
+# The exact neighbours, of which an approximate search finds most.
+NEAREST_EMBEDDINGS = f"""
+WITH usable AS (SELECT * FROM {FINITE_EMBEDDINGS} WHERE list_inner_product(vector, vector) > 0),
+scored AS (
+    SELECT query.vec_id AS query_id, other.vec_id, list_distance(query.vector, other.vector) AS score
+    FROM usable query JOIN usable other ON query.vec_id % 100 = 0 AND query.vec_id <> other.vec_id)
+SELECT query_id, (row_number() OVER (PARTITION BY query_id ORDER BY score, vec_id))::INT AS rank, vec_id, score
+FROM scored QUALIFY rank <= 10"""

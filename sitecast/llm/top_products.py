@@ -1,10 +1,10 @@
 """Exact search for the largest inner products, by norm-bucketed retrieval (LEMP; Teflioudi et al., 2015).
 
-Queries are dealt into blocks and candidates into shards, both of bounded size, and each block meets each shard in one
-task. There the candidates are sorted by length and cut into buckets, longest first. A query's k-th best score so far
-gives it a local threshold for each bucket: the cosine that the bucket's longest vector would need. Above 1, the query
-is finished. Near 1, few directions qualify, and sorted coordinate lists find them. Otherwise only vectors that are too
-short are left out. All remaining products are computed exactly, in integers.
+The candidates are sorted by length and cut into shards. All queries search the longest shard first, and after that go
+only to shards that are long enough to beat their k-th best score. In a task the shard is cut into buckets, and that
+score gives a query a local threshold for each: the cosine that the bucket's longest vector would need. Above 1, the
+query is finished. Near 1, few directions qualify, and sorted coordinate lists find them. Otherwise only vectors that
+are too short are left out. All remaining products are computed exactly, in integers.
 """
 
 from __future__ import annotations
@@ -13,36 +13,27 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sitecast.functions.columns import quoted
-from sitecast.llm.arrays import enumerate_rows, run_offsets
+from sitecast.llm.arrays import enumerate_rows
 from sitecast.llm.frames import store
-from sitecast.llm.vectors import as_matrix, usable_vectors
+from sitecast.llm.products import (
+    TOO_LOW,
+    IntegerVectors,
+    all_products,
+    checked_score,
+    pair_products,
+    store_integer_vectors,
+)
+from sitecast.llm.shards import SAFETY, Best, LengthShards, keep_first, meet
+from sitecast.llm.vectors import usable_vectors
 
-# The numbers in one block of queries and in one shard of candidates. These change the plan, never the result.
-BLOCK_NUMBERS = 2 << 20
-SHARD_NUMBERS = 2 << 20
-
-_BUCKET_SIZES = (64, 1024)
-_BUCKET_LENGTH_RATIO = 0.9
 _QUERIES_AT_ONCE = 1024
 # Coordinate lists are tried from this local threshold on, and used if they leave at most this share of a bucket.
 _COORDINATE_COSINE = 0.8
 _COORDINATE_SHARE = 0.125
 _FOCUS_COORDINATES = 4
-# Bounds are computed in floating point and loosened by this much, so that rounding never prunes a result.
-_SAFETY = 1e-6
-_NO_SCORE = np.iinfo(np.int64).min
-
-_SCORES_FIT = "aggregate(vector, 0D, (total, x) -> total + double(x) * x) < 9e18"
-
-
-def quantize(vector_col: str, scale: float) -> Column:
-    """floor(scale * x) for each component, in double precision; null where that is not finite or too large."""
-    scaled = F.transform(quoted(vector_col), lambda x: x.cast("double") * scale)
-    return F.transform(scaled, lambda x: F.when(F.abs(x) < 2.0**62, F.floor(x)))
 
 
 def top_products(
@@ -55,118 +46,66 @@ def top_products(
 ) -> DataFrame:
     """The `k` largest inner products of each integer query vector: `query_id`, `rank`, the candidate's id and `score`.
 
-    Ties go to the smaller id, and a query with fewer candidates gets them all. A row takes no part if its id, its
-    vector or a component is null, or if its squared length reaches 9e18, where scores could overflow. An id names one
-    vector: repeated rows count once, and of differing ones the smallest. Shorter vectors are filled up with zeros.
-    No other column is kept.
+    Ties go to the smaller id, and a query with fewer candidates gets them all. A row takes no part if its id or its
+    vector is null, or a component is null or not finite. Large vectors do take part; only a returned score that does
+    not fit 64 bits is an error. An id names one vector: repeated rows count once, and of differing ones the smallest.
+    Shorter vectors are filled up with zeros. No other column is kept.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
-    queries = store(usable_vectors(queries, id_col, vector_col, _SCORES_FIT))
-    candidates = store(usable_vectors(candidates, id_col, vector_col, _SCORES_FIT))
-    if any("int" not in dict(side.dtypes)["vector"] for side in (queries, candidates)):
-        raise TypeError("Vectors must hold integers; see quantize")
-    n_blocks, n_shards = _n_parts(queries, BLOCK_NUMBERS), _n_parts(candidates, SHARD_NUMBERS)
-    n_shards = max(n_shards, queries.sparkSession.sparkContext.defaultParallelism // n_blocks)
+    asking = store_integer_vectors(usable_vectors(queries, id_col, vector_col))
+    offered = store_integer_vectors(usable_vectors(candidates, id_col, vector_col))
+    width = max(asking.width, offered.width)
+    shards = LengthShards(offered.rows, offered.count, width)
 
     def search(block: pa.Table, shard: pa.Table) -> pa.Table:
-        return _search(block, shard, k, skip_own_id)
-
-    blocks = _deal(queries, "block", n_blocks, "shard", n_shards).groupBy("block", "shard")
-    shards = _deal(candidates, "shard", n_shards, "block", n_blocks).groupBy("block", "shard")
-    found = blocks.cogroup(shards).applyInArrow(search, "query_id bigint, id bigint, score bigint")
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id"))
-    ranked = found.withColumn("rank", rank).where(F.col("rank") <= k)
-    return ranked.select("query_id", "rank", F.col("id").alias(id_col), "score")
-
-
-def _n_parts(vectors: DataFrame, numbers_per_part: int) -> int:
-    return vectors.selectExpr("coalesce(count(*) * (max(size(vector)) + 1), 0)").first()[0] // numbers_per_part + 1
-
-
-def _deal(vectors: DataFrame, own: str, n_own: int, other: str, n_other: int) -> DataFrame:
-    """Each vector in one part of its own side, once for every part of the other side."""
-    met = F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(n_other - 1).cast("bigint")))
-    return vectors.select("*", F.pmod(F.xxhash64("id"), F.lit(n_own)).alias(own), met.alias(other))
-
-
-class _Side:
-    """Vectors with their ids and lengths."""
-
-    def __init__(self, ids: np.ndarray, vectors: np.ndarray):
-        self.ids, self.vectors, self.floats = ids, vectors, vectors.astype(float)
-        self.lengths = np.linalg.norm(self.floats, axis=1)
-
-    def take(self, which: np.ndarray) -> _Side:
-        return _Side(self.ids[which], self.vectors[which])
-
-    def directions(self) -> np.ndarray:
-        return self.floats / np.maximum(self.lengths, 1)[:, None]
-
-
-class _Best:
-    """Each query's k best candidates so far, best first."""
-
-    def __init__(self, n_queries: int, k: int):
-        self.scores, self.ids = np.full((n_queries, k), _NO_SCORE), np.zeros((n_queries, k), np.int64)
-
-    def offer(self, query: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> None:
-        k, good = self.scores.shape[1], scores >= self.scores[query, -1]
-        touched = np.unique(query[good])
-        query = np.concatenate([query[good], np.repeat(touched, k)])
-        ids, scores = np.append(ids[good], self.ids[touched]), np.append(scores[good], self.scores[touched])
-        order = np.lexsort((ids, ~scores, query))
-        kept = order[run_offsets(query[order])[:-1, None] + np.arange(k)]
-        self.ids[touched], self.scores[touched] = ids[kept], scores[kept]
-
-
-def _search(block: pa.Table, shard: pa.Table, k: int, skip_own_id: bool) -> pa.Table:
-    vectors = as_matrix(pa.chunked_array(_lists(block) + _lists(shard), pa.list_(pa.int64())), np.int64)
-    queries = _Side(block["id"].to_numpy(), vectors[: len(block)])
-    best = _Best(len(block), k)
-    for bucket in _buckets(_Side(shard["id"].to_numpy(), vectors[len(block) :])):
-        local_thresholds = best.scores[:, -1] / np.maximum(queries.lengths * bucket.lengths.max(), 0.5) - _SAFETY
-        unfinished = np.flatnonzero(local_thresholds <= 1)
+        return _search(block, shard, width, k, skip_own_id)
+
+    best = None
+    for sweep in shards.sweeps():
+        barred = asking.rows.withColumn("bar", F.lit(TOO_LOW))
+        if best is not None:
+            bars = best.where(F.col("rank") == k).selectExpr("query_id AS id", "score")
+            barred = barred.join(bars, "id", "left").withColumn("bar", F.coalesce("score", "bar")).drop("score")
+        visits = shards.visits(barred, F.col("bar"), sweep)
+        found = meet(visits, shards.members, width, search, "query_id bigint, id bigint, score bigint")
+        found = found if best is None else found.union(best.drop("rank"))
+        best = store(keep_first(found, k, ["query_id"], F.desc("score"), "id"))
+    return best.select("query_id", "rank", F.col("id").alias(id_col), checked_score("score").alias("score"))
+
+
+def _search(block: pa.Table, shard: pa.Table, width: int, k: int, skip_own_id: bool) -> pa.Table:
+    queries, best = IntegerVectors.of(block, width), Best(block["bar"].to_numpy(), k)
+    for bucket in IntegerVectors.of(shard, width).buckets():
+        thresholds = queries.local_thresholds(best.bars(), bucket)
+        unfinished = np.flatnonzero(thresholds <= 1)
         for first in range(0, len(unfinished), _QUERIES_AT_ONCE):
             some = unfinished[first : first + _QUERIES_AT_ONCE]
-            for query, ids, scores in _retrieve(queries.take(some), local_thresholds[some], bucket, k + skip_own_id):
+            for query, ids, scores in _retrieve(queries.take(some), thresholds[some], bucket, k + skip_own_id):
                 allowed = (ids != queries.ids[some[query]]) | (not skip_own_id)
                 best.offer(some[query[allowed]], ids[allowed], scores[allowed])
-    filled = best.scores > _NO_SCORE
-    query_ids = np.repeat(queries.ids, filled.sum(axis=1))
-    return pa.table({"query_id": query_ids, "id": best.ids[filled], "score": best.scores[filled]})
-
-
-def _lists(side: pa.Table) -> list[pa.Array]:
-    return side["vector"].cast(pa.list_(pa.int64())).chunks
-
-
-def _buckets(candidates: _Side) -> Iterator[_Side]:
-    """Groups of candidates of similar length, longest first, each ordered by id."""
-    order = np.lexsort((candidates.ids, -candidates.lengths))
-    falling, first = -candidates.lengths[order], 0
-    while first < len(order):
-        similar = np.searchsorted(falling, falling[first] * _BUCKET_LENGTH_RATIO, "right") - first
-        members = order[first : first + np.clip(similar, *_BUCKET_SIZES)]
-        first += len(members)
-        yield candidates.take(members[np.argsort(candidates.ids[members])])
+    query, ids, scores = best.found()
+    return pa.table({"query_id": queries.ids[query], "id": ids, "score": scores})
 
 
-def _retrieve(queries: _Side, local_thresholds: np.ndarray, bucket: _Side, k: int) -> Iterator[tuple[np.ndarray, ...]]:
+def _retrieve(
+    queries: IntegerVectors, thresholds: np.ndarray, bucket: IntegerVectors, k: int
+) -> Iterator[tuple[np.ndarray, ...]]:
     """Verified (query, id, score) that include each query's k best in a bucket, as far as they reach its threshold."""
     by_length = np.ones(len(queries.ids), bool)
-    if len(selective := np.flatnonzero(local_thresholds >= _COORDINATE_COSINE)):
-        served, query, member = _prune_by_coordinates(queries.take(selective), local_thresholds[selective], bucket)
+    if len(selective := np.flatnonzero(thresholds >= _COORDINATE_COSINE)):
+        served, query, member = _prune_by_coordinates(queries.take(selective), thresholds[selective], bucket)
         by_length[selective[served]] = False
-        query = selective[query]
-        yield query, bucket.ids[member], np.einsum("ij,ij->i", queries.vectors[query], bucket.vectors[member])
+        yield selective[query], bucket.ids[member], pair_products(queries, bucket, selective[query], member)
     if by_length.any():
-        long_enough = bucket.lengths >= local_thresholds[by_length].min() * bucket.lengths.max()
+        long_enough = bucket.lengths >= thresholds[by_length].min() * bucket.lengths.max()
         query, ids, scores = _best_products(queries.take(by_length), bucket.take(long_enough), k)
         yield np.flatnonzero(by_length)[query], ids, scores
 
 
-def _prune_by_coordinates(queries: _Side, local_thresholds: np.ndarray, bucket: _Side) -> tuple[np.ndarray, ...]:
+def _prune_by_coordinates(
+    queries: IntegerVectors, thresholds: np.ndarray, bucket: IntegerVectors
+) -> tuple[np.ndarray, ...]:
     """Which queries the coordinate lists serve well, and their remaining (query, member) pairs.
 
     A direction within some angle of the query's differs from it by at most that angle as seen from any axis, which
@@ -174,8 +113,8 @@ def _prune_by_coordinates(queries: _Side, local_thresholds: np.ndarray, bucket:
     """
     own, members = queries.directions(), bucket.directions()
     focus = np.argsort(-np.abs(own), axis=1)[:, :_FOCUS_COORDINATES]
-    angles, reach = np.arccos(np.take_along_axis(own, focus, 1).clip(-1, 1)), np.arccos(local_thresholds)[:, None]
-    low, high = np.cos(np.minimum(angles + reach, np.pi)) - _SAFETY, np.cos(np.maximum(angles - reach, 0)) + _SAFETY
+    angles, reach = np.arccos(np.take_along_axis(own, focus, 1).clip(-1, 1)), np.arccos(thresholds)[:, None]
+    low, high = np.cos(np.minimum(angles + reach, np.pi)) - SAFETY, np.cos(np.maximum(angles - reach, 0)) + SAFETY
 
     # Shifted apart, the sorted lists of all coordinates form one sorted array.
     order = np.argsort(members.T, axis=1)
@@ -191,16 +130,12 @@ def _prune_by_coordinates(queries: _Side, local_thresholds: np.ndarray, bucket:
     return served, query[inside], member[inside]
 
 
-def _best_products(queries: _Side, members: _Side, k: int) -> tuple[np.ndarray, ...]:
+def _best_products(queries: IntegerVectors, members: IntegerVectors, k: int) -> tuple[np.ndarray, ...]:
     """Each query's k best of all members, which are ordered by id."""
-    # Below 2**53 every partial sum is exact in floating point, where matrix products are far faster.
-    if queries.lengths.max() * members.lengths.max() < 2.0**52:
-        products = (queries.floats @ members.floats.T).astype(np.int64)
-    else:
-        products = queries.vectors @ members.vectors.T
+    products = all_products(queries, members)
     rows, found = np.arange(len(products)), []
     for _ in range(min(k, len(members.ids))):
         best = products.argmax(axis=1)
         found.append((rows, members.ids[best], products[rows, best]))
-        products[rows, best] = _NO_SCORE
+        products[rows, best] = TOO_LOW - 1
     return tuple(np.concatenate(column) for column in zip(*found))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -9,13 +11,48 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sitecast.functions.columns import quoted
+from sitecast.llm.frames import store
+
+NOT_ZERO = "exists(vector, x -> x != 0)"
+
+
+@dataclass(frozen=True)
+class StoredVectors:
+    """Stored rows of `usable_vectors`, each with its `length`; their number, and the most components of any."""
+
+    rows: DataFrame
+    count: int
+    width: int
+
+    def draw(self, n_vectors: int, seed: int) -> pa.Table:
+        """Collect the `id` and `vector` of up to so many rows, the first by a hash of their ids."""
+        draw = F.xxhash64(F.lit(seed), "id")
+        likely = self.rows.where(draw / 2.0**64 + 0.5 <= (2 * n_vectors + 100) / max(self.count, 1))
+        return likely.orderBy(draw, "id").limit(n_vectors).select("id", "vector").toArrow()
+
+
+def usable_vectors(
+    table: DataFrame, id_col: str, vector_col: str, condition: str = "true", label_col: str | None = None
+) -> DataFrame:
+    """One `vector` per non-null `id`, with finite components only and meeting `condition`; of several, the smallest.
+
+    With a `label_col`, each comes with its `label`, and rows without one are left out.
+    """
+    names = {"vector": vector_col} | ({"label": label_col} if label_col else {})
+    rows = table.select(F.col(quoted(id_col)).cast("bigint"), *map(quoted, names.values())).toDF("id", *names)
+    present = " AND ".join(f"{name} IS NOT NULL" for name in rows.columns)
+    usable = rows.where(f"{present} AND forall(vector, x -> abs(double(x)) < double('inf')) AND {condition}")
+    return usable.groupBy("id").agg(F.min(F.struct(*names)).alias("row")).select("id", "row.*")
 
 
-def usable_vectors(table: DataFrame, id_col: str, vector_col: str, condition: str = "true") -> DataFrame:
-    """One `vector` per non-null `id`, with finite components only and meeting `condition`; of several, the smallest."""
-    rows = table.select(F.col(quoted(id_col)).cast("bigint"), quoted(vector_col)).toDF("id", "vector")
-    is_finite = "forall(vector, x -> abs(double(x)) < double('inf'))"
-    return rows.where(f"id IS NOT NULL AND {is_finite} AND {condition}").groupBy("id").agg(F.expr("min(vector) vector"))
+def store_vectors(vectors: DataFrame, folder: str | None = None) -> StoredVectors:
+    """Store and measure `usable_vectors`. A length above 1e150, where products overflow even doubles, is an error."""
+    length = F.expr("sqrt(aggregate(vector, 0D, (total, x) -> total + double(x) * x)) AS length")
+    rows = store(vectors.select("*", length), folder)
+    count, width, longest = rows.selectExpr("count(*)", "max(size(vector))", "max(length)").first()
+    if count and longest > 1e150:
+        raise ValueError("Some vectors are too long to be compared in double precision")
+    return StoredVectors(rows, count, width or 1)
 
 
 def as_matrix(vectors: pa.Array | pa.ChunkedArray, dtype: np.typing.DTypeLike, width: int = 1) -> np.ndarray:

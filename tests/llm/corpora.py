@@ -19,7 +19,7 @@ SCHEMAS = {
         {"doc_id": pa.int64(), "text": pa.string(), "lang": pa.string(), "source": pa.string(), "n_chars": pa.int64()}
     ),
     "labels": pa.schema({"doc_id": pa.int64(), "toxic": pa.int32()}),
-    "embeddings": pa.schema({"vec_id": pa.int64(), "embedding": pa.list_(pa.float32())}),
+    "embeddings": pa.schema({"vec_id": pa.int64(), "embedding": pa.list_(pa.float32()), "label": pa.int32()}),
 }
 
 

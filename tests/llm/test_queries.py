@@ -5,6 +5,8 @@ from __future__ import annotations
 import pytest
 
 from sitecast.llm import queries, queries_sql
+from sitecast.llm.queries_sql import NEAREST_EMBEDDINGS
+from tests.compare import connect
 from tests.llm.corpora import assert_matches_sql
 
 STATEMENTS = {
@@ -33,6 +35,7 @@ COLUMNS = {
     "document_token_counts": "doc_id bigint, n_tokens bigint, token_score double",
     "near_duplicate_documents": "doc_id bigint, class_id bigint, kept boolean",
     "document_toxicity": "doc_id bigint, held_out boolean, score double, predicted int",
+    "nearest_embeddings": "query_id bigint, rank int, vec_id bigint, score double",
 }
 
 
@@ -43,6 +46,16 @@ def test_query_matches_its_sql(spark, request, name, tables):
     assert_matches_sql(getattr(queries, name)(spark, data_dir), STATEMENTS[name], data_dir)
 
 
+@pytest.mark.parametrize("tables", ["small_dir", "odd_corpus"])
+def test_most_nearest_embeddings_are_found_with_their_exact_distances(spark, request, tables):
+    data_dir = request.getfixturevalue(tables)
+    exact = {(query, other): score for query, _, other, score in connect(data_dir).sql(NEAREST_EMBEDDINGS).fetchall()}
+    found = {(query, other): score for query, _, other, score in queries.nearest_embeddings(spark, data_dir).collect()}
+    shared = exact.keys() & found.keys()
+    assert len(found) == len(exact) and len(shared) >= 0.9 * len(exact)
+    assert [found[pair] for pair in shared] == pytest.approx([exact[pair] for pair in shared], rel=1e-14)
+
+
 @pytest.mark.parametrize("name", ["document_languages", "document_toxicity"])
 def test_models_score_every_awkward_document(spark, odd_corpus, name):
     scored = getattr(queries, name)(spark, odd_corpus).dropna().where("score BETWEEN 0 AND 1")

@@ -3,8 +3,10 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
+from sitecast.llm import shards
 from sitecast.llm import top_products as search
-from sitecast.llm.top_products import quantize, top_products
+from sitecast.llm.products import IntegerVectors, quantize
+from sitecast.llm.top_products import top_products
 from tests.compare import rows_of
 from tests.llm.corpora import with_clashes
 
@@ -24,8 +26,8 @@ def table(spark, rows):
 @pytest.mark.parametrize("numbers_per_part", [700, 10**6])
 @pytest.mark.parametrize("shape", SHAPES)
 def test_search_matches_brute_force(spark, monkeypatch, shape, numbers_per_part):
-    monkeypatch.setattr(search, "BLOCK_NUMBERS", numbers_per_part)
-    monkeypatch.setattr(search, "SHARD_NUMBERS", 4 * numbers_per_part)
+    monkeypatch.setattr(shards, "BLOCK_NUMBERS", numbers_per_part)
+    monkeypatch.setattr(shards, "SHARD_NUMBERS", 4 * numbers_per_part)
     vectors = SHAPES[shape].astype(np.int64)
     expected = []
     for query in range(0, len(vectors), 9):
@@ -37,7 +39,7 @@ def test_search_matches_brute_force(spark, monkeypatch, shape, numbers_per_part)
 
 
 def test_coordinate_lists_prune_most_of_a_bucket_but_no_result():
-    members = search._Side(np.arange(1000), (1000 * DICE.normal(size=(1000, 6))).astype(np.int64))
+    members = IntegerVectors(np.arange(1000), np.arange(1000), (1000 * DICE.normal(size=(1000, 6))).astype(np.int64))
     served, query, member = search._prune_by_coordinates(members, np.full(1000, 0.98), members)
     wanted = (members.directions() @ members.directions().T >= 0.98) & served[:, None]
     assert served.mean() > 0.5 and len(query) < 20 * served.sum() and wanted[query, member].sum() == wanted.sum()
@@ -45,7 +47,7 @@ def test_coordinate_lists_prune_most_of_a_bucket_but_no_result():
 
 def test_odd_rows(spark):
     rows = [(1, [1, 2]), (1, [1, 2]), (2, [-3]), (2, [9, 9]), (3, []), (4, [-1, -1, 5])]
-    rows += [(None, [1, 1]), (5, None), (6, [1, None]), (7, [2**40, 0])]
+    rows += [(None, [1, 1]), (5, None), (6, [1, None])]
     vectors = with_clashes(table(spark, rows), "score", "id", "rank")
     of_first = top_products(vectors.where("vec_id = 1"), vectors, 9)
     assert rows_of(of_first) == [(1, 1, 3, 0), (1, 2, 2, -3), (1, 3, 4, -3)]
@@ -54,8 +56,34 @@ def test_odd_rows(spark):
     assert top_products(vectors, vectors.limit(0), 3).count() == 0
 
 
+def test_most_queries_never_meet_most_shards_if_lengths_vary(spark, monkeypatch):
+    n_visits = []
+
+    def counting_meet(visits, *arguments):
+        n_visits.append(visits.count())
+        return shards.meet(visits, *arguments)
+
+    monkeypatch.setattr(shards, "SHARD_NUMBERS", 30 * 13)
+    monkeypatch.setattr(search, "meet", counting_meet)
+    rows = table(spark, list(enumerate(SHAPES["varied lengths"].astype(np.int64).tolist())))
+    assert top_products(rows, rows, 5).count() == 1500 * 5
+    assert sum(n_visits) < 0.1 * 1500 * 50
+
+
+def test_large_vectors_take_part_and_only_a_returned_score_can_overflow(spark):
+    rows = [(0, [1.0, 0.0]), (1, [2e7, 0.0]), (2, [0.5, 0.0]), (3, [0.0, 1e30]), (4, [2.0**70, -(2.0**70)])]
+    rows += [(5, [-(2.0**70), -(2.0**70)])]
+    vectors = spark.createDataFrame(rows, "vec_id int, embedding array<float>")
+    vectors = vectors.withColumn("embedding", quantize("embedding", 256))
+    of_first = top_products(vectors.where("vec_id = 0"), vectors.where("vec_id != 4"), 3)
+    assert rows_of(of_first) == [(0, 1, 1, 256 * 256 * 20_000_000), (0, 2, 2, 256 * 128), (0, 3, 3, 0)]
+    assert rows_of(top_products(vectors.where("vec_id = 5"), vectors, 1)) == [(5, 1, 4, 0)]
+    with pytest.raises(Exception, match="does not fit 64 bits"):
+        top_products(vectors.where("vec_id = 0"), vectors, 1).collect()
+
+
 def test_floats_must_be_quantized(spark):
-    floats = spark.createDataFrame([(1, [-0.001, 0.5, float("nan"), 1e30])], "vec_id int, embedding array<float>")
-    assert floats.select(quantize("embedding", 256)).first()[0] == [-1, 128, None, None]
+    floats = spark.createDataFrame([(1, [-0.001, 0.5, 2.0**100])], "vec_id int, embedding array<float>")
+    assert floats.select(quantize("embedding", 256)).first()[0] == [-1, 128, 2**108]
     with pytest.raises(TypeError, match="integers"):
         top_products(floats, floats, 1)
