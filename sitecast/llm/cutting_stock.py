@@ -1,24 +1,31 @@
 """The cutting-stock problem on a histogram of sizes, by column generation (Gilmore and Gomory, 1961).
 
-Its size depends on the number of distinct sizes, never on the number of items.
+Its size depends on the number of distinct sizes, never on the number of items. A few thousand sizes are affordable
+because the simplex method starts from a good basis, and because one knapsack table prices many columns.
 """
 
 from __future__ import annotations
 
+import itertools
+from collections.abc import Iterator
+
 import numpy as np
 
 # The search stops when the bins in use are provably within this share, or half a bin, of the linear optimum.
+# Column generation tails off slowly, so the share grows by as much again after every so many knapsack tables.
 _TOLERANCE = 1e-4
+_TABLES_PER_STEP = 10
 _ZERO = 1e-9
+_COLUMNS_PER_TABLE = 64
 
 
 def choose_patterns(sizes: np.ndarray, demands: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
     """Patterns (a row of item counts per distinct size) and how many bins follow each, with room for all demands.
 
-    The linear program's solution is rounded down, and the few items left over are packed by best fit.
+    The sizes ascend. The linear program's solution is rounded down, and the few items left over are packed by best fit.
     """
     if len(sizes) == 0:
-        return np.zeros((0, 0), np.int64), np.zeros(0, np.int64)
+        return np.zeros((0, 0), np.int32), np.zeros(0, np.int64)
     patterns, uses = solve_relaxation(sizes, demands, capacity)
     uses = np.floor(uses + _ZERO).astype(np.int64)
     patterns, uses = patterns[uses > 0], uses[uses > 0]
@@ -27,42 +34,68 @@ def choose_patterns(sizes: np.ndarray, demands: np.ndarray, capacity: int) -> tu
 
 
 def solve_relaxation(sizes: np.ndarray, demands: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
-    """The fewest bins if patterns may be used fractionally: a revised simplex whose entering column is a knapsack."""
-    patterns = np.diag(capacity // sizes)
-    inverse = np.diag(1 / (capacity // sizes))
+    """The fewest bins if patterns may be used fractionally: a revised simplex whose entering columns are knapsacks."""
     # Slightly uneven demands rule out ties in the ratio test, on which the simplex method could cycle.
-    uses = inverse @ (demands * (1 + 1e-7 * np.random.default_rng(0).random(len(sizes))))
-    lower_bound = sizes @ demands / capacity
-    while True:
-        value, pattern = best_pattern(sizes, inverse.sum(axis=0), capacity)
-        lower_bound = max(lower_bound, uses.sum() / value)
-        if uses.sum() - lower_bound <= max(0.5, _TOLERANCE * lower_bound):
-            return patterns, np.maximum(np.linalg.solve(patterns.T, demands), 0)
-        direction = inverse @ pattern
-        shrinking = np.flatnonzero(direction > _ZERO)
-        leaving = shrinking[np.argmin(uses[shrinking] / direction[shrinking])]
-        step, row = uses[leaving] / direction[leaving], inverse[leaving] / direction[leaving]
-        uses = np.maximum(uses - step * direction, 0)
-        inverse -= np.outer(direction, row)
-        patterns[leaving], uses[leaving], inverse[leaving] = pattern, step, row
-
-
-def best_pattern(sizes: np.ndarray, prices: np.ndarray, capacity: int) -> tuple[float, np.ndarray]:
-    """The most valuable filling of one bin and its item counts: an unbounded knapsack, by dynamic programming."""
-    price_of = np.zeros(capacity + 1)
-    price_of[sizes] = np.maximum(prices, 0)
-    falling = price_of[::-1].copy()
-    best, rest = np.zeros(capacity + 1), [0] * (capacity + 1)
-    for room in range(1, capacity + 1):
-        values = best[:room] + falling[capacity - room : capacity]
-        rest[room] = values.argmax()
-        best[room] = values[rest[room]]
-
-    counts, room = np.zeros(capacity + 1, np.int64), capacity
-    while room:
-        counts[room - rest[room]] += 1
-        room = rest[room]
-    return best[capacity], counts[sizes] * (prices > 0)
+    patterns, uses = _first_basis(sizes, demands * (1 + 1e-7 * np.random.default_rng(0).random(len(sizes))), capacity)
+    inverse, lower_bound = np.linalg.inv(patterns.T), sizes @ demands / capacity
+    prices = inverse.sum(axis=0)
+    for n_tables in itertools.count():
+        knapsack = Knapsack(sizes, prices, capacity)
+        lower_bound = max(lower_bound, uses.sum() / knapsack.value)
+        if uses.sum() - lower_bound <= max(0.5, _TOLERANCE * (1 + n_tables // _TABLES_PER_STEP) * lower_bound):
+            return patterns, np.maximum(inverse @ demands, 0)
+        for pattern in knapsack.good_patterns(_COLUMNS_PER_TABLE):
+            items = np.flatnonzero(pattern)
+            if (gain := prices[items] @ pattern[items] - 1) > _ZERO:
+                direction = inverse[:, items] @ pattern[items]
+                shrinking, moved = np.flatnonzero(direction > _ZERO), np.flatnonzero(np.abs(direction) > _ZERO**1.5)
+                leaving = shrinking[np.argmin(uses[shrinking] / direction[shrinking])]
+                step, row = uses[leaving] / direction[leaving], inverse[leaving] / direction[leaving]
+                uses, prices = np.maximum(uses - step * direction, 0), prices - gain * row
+                inverse[moved] -= np.outer(direction[moved], row)
+                patterns[leaving], uses[leaving], inverse[leaving] = pattern, step, row
+
+
+class Knapsack:
+    """The most valuable fillings of a bin and of every part of it, by dynamic programming."""
+
+    def __init__(self, sizes: np.ndarray, prices: np.ndarray, capacity: int):
+        self._sizes, self._prices, self._capacity = sizes, prices, capacity
+        self._best, self._last_item = np.zeros(capacity + 1), np.full(capacity + 1, -1)
+        for item, (size, price) in enumerate(zip(sizes.tolist(), prices.tolist())):
+            # An item is no use if smaller ones fill its room as well. Others are tried 1, 2, 4, ... at a time.
+            while size <= capacity and price > self._best[size] + _ZERO**1.5:
+                with_it = self._best[:-size] + price
+                np.putmask(self._last_item[size:], with_it > self._best[size:], item)
+                np.maximum(self._best[size:], with_it, out=self._best[size:])
+                size, price = 2 * size, 2 * price
+        self.value = self._best[capacity]
+
+    def good_patterns(self, count: int) -> Iterator[np.ndarray]:
+        """The item counts of the best filling, and after it of the best ones that hold certain other items."""
+        values = self._prices + self._best[self._capacity - self._sizes]
+        for item in np.argsort(-values, kind="stable")[:count]:
+            pattern, room = np.zeros(len(self._sizes), np.int32), self._capacity
+            while item >= 0:
+                pattern[item] += 1
+                room -= self._sizes[item]
+                item = self._last_item[room]
+            yield pattern
+
+
+def _first_basis(sizes: np.ndarray, demands: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
+    """Fill a bin with the largest items that fit, use that pattern until one of its sizes runs out, and start over."""
+    patterns, uses = np.zeros((len(sizes), len(sizes)), np.int32), np.zeros(len(sizes))
+    left, open_items = demands.copy(), np.arange(len(sizes))
+    for number, pattern in enumerate(patterns):
+        room, open_sizes = capacity, sizes[open_items]
+        while n_fitting := np.searchsorted(open_sizes, room, "right"):
+            pattern[open_items[n_fitting - 1]], room = divmod(room, open_sizes[n_fitting - 1])
+        items = np.flatnonzero(pattern)
+        spent = items[np.argmin(left[items] / pattern[items])]
+        uses[number] = max(left[spent], 0) / pattern[spent]
+        left, open_items = left - uses[number] * pattern, open_items[open_items != spent]
+    return patterns, uses
 
 
 def _best_fit(sizes: np.ndarray, demands: np.ndarray, capacity: int) -> np.ndarray:
@@ -71,9 +104,9 @@ def _best_fit(sizes: np.ndarray, demands: np.ndarray, capacity: int) -> np.ndarr
     for item in np.argsort(-sizes):
         for _ in range(demands[item]):
             if not (room >= sizes[item]).any():
-                patterns.append(np.zeros(len(sizes), np.int64))
+                patterns.append(np.zeros(len(sizes), np.int32))
                 room = np.append(room, capacity)
             fullest = np.where(room >= sizes[item], room, capacity + 1).argmin()
             patterns[fullest][item] += 1
             room[fullest] -= sizes[item]
-    return np.array(patterns, np.int64).reshape(-1, len(sizes))
+    return np.array(patterns, np.int32).reshape(-1, len(sizes))

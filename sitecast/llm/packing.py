@@ -1,12 +1,14 @@
 """Packing tokenized documents into training sequences, as a cutting-stock problem.
 
-Only the histogram of piece lengths is collected. The patterns chosen for it are laid over the pieces, ranked by length
-in a distributed sort, so each piece finds its sequence by arithmetic on its rank.
+Only the histogram of the pieces' true lengths is collected. The patterns chosen for it are laid over the pieces, ranked
+by length in a distributed sort, so each piece finds its sequence by arithmetic on its rank.
 """
 
 from __future__ import annotations
 
 import zlib
+from collections import Counter
+from collections.abc import Mapping
 
 import numpy as np
 import pyarrow as pa
@@ -15,18 +17,15 @@ from pyspark.sql import functions as F
 from tiktoken import Encoding
 from tokenizers import Tokenizer
 
-from sitecast.functions.columns import quoted
+from sitecast.functions.columns import quoted, row_hash
 from sitecast.llm.arrays import enumerate_rows, offsets_of, pack
 from sitecast.llm.cutting_stock import choose_patterns
 from sitecast.llm.frames import other_columns, store, with_position
 from sitecast.llm.texts import annotate
 from sitecast.llm.vocabularies import fast_encoding
 
-# Lengths are rounded up to this many classes, which fixes the size of the linear program.
-LENGTH_CLASSES = 256
-
-# The share of the sequences that `pack_texts` lets stay empty before it cuts the documents into shorter pieces.
-MAX_PADDING = 0.05
+# Ids hardly compress, so small row groups are what keeps a reader's batches small.
+_ID_OPTIONS = {"compression": "zstd", "parquet.enable.dictionary": "false", "parquet.block.size": str(16 << 20)}
 
 
 def pack_texts(
@@ -37,19 +36,22 @@ def pack_texts(
     with_ids: bool = False,
     id_col: str = "doc_id",
     text_col: str = "text",
+    max_padding: float = 0.015,
 ) -> DataFrame:
     """`cut_into_pieces` and `pack_pieces` in one, cutting no more than it takes to fill the sequences.
 
-    At first only documents longer than a sequence are cut. If their lengths do not fit together, as when most are just
-    over half a sequence, all are cut again at half the length.
+    At first only documents longer than a sequence are cut. If a perfect fit would then save more than `max_padding` of
+    the sequences, as when most documents are just over half of one, pieces are cut at half the length, and so on. That
+    is decided on the histogram alone, and each text is tokenized once.
     """
-    piece_length = sequence_length
-    while True:
-        pieces = cut_into_pieces(docs, tokenizer_path, end_id, piece_length, with_ids, id_col, text_col)
-        plan = _Plan(pieces, sequence_length)
-        if plan.padding <= MAX_PADDING or piece_length == 1:
-            return plan.apply()
+    pieces = cut_into_pieces(docs, tokenizer_path, end_id, sequence_length, True, id_col, text_col)
+    pieces = store(pieces, options=_ID_OPTIONS)
+    histogram, piece_length = _histogram(pieces, sequence_length), sequence_length
+    while (plan := _Plan(_cut_histogram(histogram, piece_length), sequence_length)).padding > max(max_padding, 0):
         piece_length //= 2
+    if piece_length < sequence_length:
+        pieces = _cut_shorter(pieces, piece_length)
+    return plan.apply(_store_pieces(pieces if with_ids else pieces.drop("ids")))
 
 
 def cut_into_pieces(
@@ -101,30 +103,52 @@ def pack_pieces(pieces: DataFrame, sequence_length: int = 2048) -> DataFrame:
     repeated rows, go to different sequences where their pattern has several. A length that is null, below 1 or above
     `sequence_length` is an error.
     """
-    return _Plan(pieces, sequence_length).apply()
+    rows = _store_pieces(pieces)
+    return _Plan(_histogram(rows, sequence_length), sequence_length).apply(rows)
+
+
+def _store_pieces(pieces: DataFrame) -> DataFrame:
+    piece = F.struct(*other_columns(pieces, ["sequence_id", "offset"]))
+    rows = pieces.select(piece, F.col("length").cast("bigint"), row_hash(pieces), F.monotonically_increasing_id())
+    return store(rows.toDF("piece", "length", "draw", "serial"))
+
+
+def _histogram(pieces: DataFrame, sequence_length: int) -> dict[int, int]:
+    length = F.col("length")
+    histogram = dict(pieces.groupBy(F.when(length.between(1, sequence_length), length)).count().collect())
+    if None in histogram:
+        raise ValueError(f"{histogram[None]} pieces have no length between 1 and {sequence_length}")
+    return histogram
+
+
+def _cut_histogram(histogram: Mapping[int, int], piece_length: int) -> Counter:
+    """The histogram that `_cut_shorter` would leave."""
+    shorter = Counter()
+    for length, count in histogram.items():
+        n_full, rest = divmod(length - 1, piece_length)
+        shorter[piece_length] += n_full * count
+        shorter[rest + 1] += count
+    return +shorter
+
+
+def _cut_shorter(pieces: DataFrame, piece_length: int) -> DataFrame:
+    parts = pieces.selectExpr("*", f"explode(sequence(0L, length - 1, {piece_length}L)) AS _skipped")
+    ids = F.expr(f"substring(ids, 4 * _skipped + 1, {4 * piece_length})")
+    places = {"start": F.expr("start + _skipped"), "length": F.expr(f"least(length - _skipped, {piece_length})")}
+    return parts.withColumns(places | {"ids_crc32": F.crc32(ids), "ids": ids}).drop("_skipped")
 
 
 class _Plan:
-    """Stored pieces, the patterns for their lengths, and the share of the sequences that a perfect fit would save."""
-
-    def __init__(self, pieces: DataFrame, sequence_length: int):
-        granule = -(-sequence_length // LENGTH_CLASSES)
-        capacity = sequence_length // granule
-        length = F.col("length").cast("bigint")
-        size = F.when(length.between(1, sequence_length), F.least(F.ceil(length / granule), F.lit(capacity)))
-        rows = pieces.select(F.struct(*other_columns(pieces, ["sequence_id", "offset"])), length, size)
-        self._rows = store(rows.toDF("piece", "length", "size").withColumn("serial", F.monotonically_increasing_id()))
-
-        histogram = dict(self._rows.groupBy("size").count().collect())
-        if None in histogram:
-            raise ValueError(f"{histogram[None]} pieces have no length between 1 and {sequence_length}")
-        sizes, self._demands = np.array(sorted(histogram.items()), np.int64).reshape(-1, 2).T
-        self._patterns, self._uses = choose_patterns(sizes, self._demands, capacity)
-        fewest = -(-(sizes @ self._demands) // capacity)
+    """The patterns for a histogram of lengths, and the share of the sequences that a perfect fit would save."""
+
+    def __init__(self, histogram: Mapping[int, int], sequence_length: int):
+        lengths, self._demands = np.array(sorted(histogram.items()), np.int64).reshape(-1, 2).T
+        self._patterns, self._uses = choose_patterns(lengths, self._demands, sequence_length)
+        fewest = -(-(lengths @ self._demands) // sequence_length)
         self.padding = (self._uses.sum() - fewest) / max(self._uses.sum(), 1)
 
-    def apply(self) -> DataFrame:
-        ranked = with_position(self._rows, "size", F.xxhash64("piece"), "serial")
+    def apply(self, rows: DataFrame) -> DataFrame:
+        ranked = with_position(rows, "length", "draw", "serial")
         sequence_id = _sequence_at(F.col("position"), self._demands, self._patterns, self._uses)
         reached = F.sum("length").over(Window.partitionBy("sequence_id").orderBy(F.desc("position")))
         placed = ranked.withColumn("sequence_id", sequence_id)
@@ -132,11 +156,12 @@ class _Plan:
 
 
 def _sequence_at(position: Column, demands: np.ndarray, patterns: np.ndarray, uses: np.ndarray) -> Column:
-    """The sequence of the piece at a position. Each class's pieces fill the places that the patterns offer in turn."""
-    places = (patterns * uses[:, None]).T
-    before = np.cumsum(places, axis=1) - places
-    size_class, pattern = np.nonzero((places > 0) & (before < demands[:, None]))
-    first_position = offsets_of(demands)[size_class] + before[size_class, pattern]
+    """The sequence of the piece at a position. Each length's pieces fill the places that the patterns offer in turn."""
+    length, pattern = np.nonzero(patterns.T)
+    offered = offsets_of(patterns[pattern, length] * uses[pattern])
+    before = offered[:-1] - offered[np.searchsorted(length, length)]
+    length, pattern, before = np.array([length, pattern, before])[:, before < demands[length]]
+    first_position = offsets_of(demands)[length] + before
     first_sequence, n_sequences = offsets_of(uses)[pattern], uses[pattern]
 
     @F.arrow_udf("bigint")

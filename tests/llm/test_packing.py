@@ -10,12 +10,13 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from sitecast.llm.cutting_stock import best_pattern, choose_patterns, solve_relaxation
+from sitecast.llm.cutting_stock import Knapsack, _first_basis, choose_patterns, solve_relaxation
 from sitecast.llm.packing import cut_into_pieces, pack_pieces, pack_texts
 from sitecast.llm.queries import PACKING_FILE, packed_sequences, read_table
 from sitecast.llm.vocabularies import fast_encoding, tokenizer_file
 from tests.compare import rows_of
 from tests.llm.corpora import documents, numbered, prose, with_clashes
+from tests.measuring import counting_reads
 
 
 @pytest.fixture(scope="module")
@@ -46,9 +47,10 @@ def test_knapsack_finds_the_most_valuable_pattern():
     dice, sizes = np.random.default_rng(1), np.array([3, 5, 7, 11])
     fitting = np.array([counts for counts in itertools.product(range(8), repeat=4) if sizes @ counts <= 23])
     for prices in dice.uniform(-0.3, 1, (50, 4)):
-        value, pattern = best_pattern(sizes, prices, 23)
-        assert value == pytest.approx((fitting @ prices).max()) == pytest.approx(pattern @ prices)
-        assert pattern @ sizes <= 23
+        knapsack = Knapsack(sizes, prices, 23)
+        best, *others = knapsack.good_patterns(3)
+        assert knapsack.value == pytest.approx((fitting @ prices).max()) == pytest.approx(best @ prices)
+        assert all(pattern @ sizes <= 23 for pattern in [best, *others])
 
 
 def test_linear_program_reaches_a_known_optimum():
@@ -90,6 +92,25 @@ def test_documents_that_do_not_fit_together_are_cut_shorter(spark):
     assert (sum(lengths), len(lengths)) == (6500, 51)
 
 
+@pytest.mark.parametrize("n_docs, shortest, longest", [(20_000, 9, 9), (20_000, 6, 31), (300, 1100, 1400)])
+def test_short_and_awkward_documents_are_tokenized_once_and_fill_sequences(spark, engines, n_docs, shortest, longest):
+    dice = random.Random(shortest)
+    rows = [(n, " a" * (dice.randint(shortest, longest) - 2) + " b") for n in range(n_docs)]
+    docs, n_read = counting_reads(documents(spark, rows))
+    packed = pack_texts(docs, tokenizer_file(PACKING_FILE), end_id=1, with_ids=True)
+    assert np.mean(sequence_lengths(packed, 2048)) > 0.98 * 2048 and n_read.value == n_docs
+    pieces = rows_of(packed, *packed.columns[:6])
+    assert pieces == list(expected_pieces(rows, engines[0], max(piece[2] for piece in pieces)))
+
+
+def test_generated_columns_improve_on_the_first_patterns():
+    sizes = np.arange(400, 900, 3)
+    demands = np.random.default_rng(2).integers(100, 300, len(sizes))
+    patterns, uses = choose_patterns(sizes, demands, 2048)
+    assert (uses @ patterns >= demands).all() and (patterns @ sizes <= 2048).all()
+    assert uses.sum() < 1.005 * sizes @ demands / 2048 < 0.96 * _first_basis(sizes, demands, 2048)[1].sum()
+
+
 def test_lengths_outside_a_sequence_are_refused(spark):
     with pytest.raises(ValueError, match="3 pieces"):
         pack_pieces(spark.createDataFrame([(0,), (None,), (1001,), (1002,)], "length int"), 1001)
