@@ -1,43 +1,64 @@
 """A gap-weighted subsequence kernel between words (Lodhi et al., 2002), evaluated against fixed landmark words.
 
-A word, with a mark at either end, is described by its subsequences of three characters. Each skipped character
-multiplies a subsequence's weight by `DECAY`, so a word with an inserted or a missing letter stays close to the
-original. The kernel is the cosine of two such descriptions, raised to a whole power to quieten chance overlaps.
+A word, with a mark at either end, is described by all its subsequences of three characters, however wide their gaps.
+Each skipped character multiplies a subsequence's weight by a decay, so a word with an inserted or missing letter stays
+close to the original. The kernel is the cosine of two such descriptions, raised to a power to quieten chance overlaps.
+
+Subsequences are never listed. Those with their middle at one place are the outer product of two vectors, the decayed
+counts of the characters before and after it. So two places with the same character add a product of two dot products.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 
+from sitecast.llm.arrays import run_offsets
 from sitecast.llm.texts import by_length
 
-DECAY = 0.7
-MAX_SKIPPED = 2
+_MARK = ord(" ")
+_GROUP_WORDS = 1024
+
+# A longer word is summed up in stretches of this many places, and the length of its description is taken as the sum of
+# theirs. Each stretch sees its surroundings as far as they weigh anything in single precision.
+_STRETCH = 48
+
+
+@dataclass(frozen=True)
+class KernelShape:
+    """A `power` of 2 tolerates more missing and replaced letters than 3, at more false alarms."""
+
+    decay: float = 0.6
+    power: int = 3
 
-_ID_BITS = 24
-_GROUP_WORDS = 256
+    def __post_init__(self):
+        if not 0 < self.decay < 1 or self.power < 1:
+            raise ValueError("The decay must lie between 0 and 1, and the power be at least 1")
 
 
 class LandmarkKernel:
     """The kernel between any words and the landmarks."""
 
-    def __init__(self, landmarks: pa.Array, power: int):
-        self._power = power
-        described = [(indices, *_subsequences(letters)) for indices, letters in by_length(landmarks, _GROUP_WORDS)]
-        known = np.unique(np.concatenate([ids.ravel() for _, ids, _ in described]))
-        # The table has a row per subsequence of any landmark, after one of zeros for all others.
-        self._row_of = np.zeros(1 << _ID_BITS, np.min_scalar_type(len(known)))
-        self._row_of[known] = np.arange(1, len(known) + 1)
-        self._table = np.zeros((len(known) + 1, len(landmarks)), np.float32)
-        for indices, ids, skipped in described:
-            np.add.at(self._table, (self._row_of[ids], indices), DECAY ** skipped[:, None] / _norms(ids, skipped))
+    def __init__(self, landmarks: pa.Array, shape: KernelShape):
+        self._shape, self._n_landmarks = shape, len(landmarks)
+        self._alphabet = np.unique([_MARK, *map(ord, "".join(landmarks.to_pylist()))])
+        places = []
+        for indices, characters in by_length(landmarks, _GROUP_WORDS):
+            stretches = list(_Stretch.cut(characters, shape.decay))
+            norms = sum(stretch.norms() for stretch in stretches)
+            for stretch in stretches:
+                owners = np.eye(len(landmarks), dtype=np.float32)[indices] / norms[:, None]
+                places.append((*stretch.places(self._alphabet), np.tile(owners, (len(stretch.middles), 1))))
+        # For each character, the landmarks' places that have it: what is before and after them, and whose they are.
+        middles, before, after, owners = map(np.concatenate, zip(*places))
+        self._places = {middle: (before[own].T, after[own].T, owners[own]) for middle, own in _by_character(middles)}
 
     def matrix(self, words: pa.Array) -> np.ndarray:
         """A row per word and a column per landmark. An empty word is like none."""
-        result = np.zeros((len(words), self._table.shape[1]), np.float32)
+        result = np.zeros((len(words), self._n_landmarks), np.float32)
         for indices, values in self._groups(words):
             result[indices] = values
         return result
@@ -46,43 +67,59 @@ class LandmarkKernel:
         """The same as `matrix(words) @ weights`, without holding the matrix."""
         result, weights = np.zeros(len(words)), weights.astype(np.float32)
         for indices, values in self._groups(words):
-            result[indices] = (values * weights).sum(axis=1)
+            result[indices] = values @ weights
         return result
 
     def _groups(self, words: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         for indices, characters in by_length(words, _GROUP_WORDS):
             if len(characters) == 0:
                 continue
-            ids, skipped = _subsequences(characters)
-            rows = self._row_of[ids].astype(np.intp)
-            products = np.zeros((len(indices), self._table.shape[1]), np.float32)
-            for n_skipped in range(MAX_SKIPPED, -1, -1):
-                products *= DECAY
-                for one_per_word in rows[skipped == n_skipped]:
-                    products += self._table.take(one_per_word, axis=0)
-            cosines = products / _norms(ids, skipped)[:, None].astype(np.float32)
-            yield indices, np.multiply.reduce([cosines] * self._power)
-
-
-def _subsequences(characters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For code points with a column per word: a row of ids per choice of three places, and what each choice skips."""
-    # Characters beyond Latin-1 are folded onto a byte. One alphabet's letters stay distinct, as they lie together.
-    codes = np.zeros((len(characters) + 2, characters.shape[1]), np.int32)
-    codes[1:-1] = np.where(characters < 256, characters, 128 + characters % 128)
-    ids, skipped = [], []
-    for last in range(2, min(MAX_SKIPPED + 3, len(codes))):
-        for middle in range(1, last):
-            ids.append(codes[:-last] << 16 | codes[middle : middle - last] << 8 | codes[last:])
-            skipped.append(np.full(len(codes) - last, last - 2, np.int32))
-    return np.vstack(ids), np.concatenate(skipped)
-
-
-def _norms(ids: np.ndarray, skipped: np.ndarray) -> np.ndarray:
-    """The length of each word's description, in which the weights of equal subsequences add up."""
-    entries = np.sort((ids << 4 | skipped[:, None]).T.copy(), axis=1)
-    is_first = np.ones(entries.shape, bool)
-    is_first[:, 1:] = entries[:, 1:] >> 4 != entries[:, :-1] >> 4
-    firsts = np.flatnonzero(is_first)
-    reached = np.cumsum((DECAY ** np.arange(MAX_SKIPPED + 1))[entries.ravel() & 15])
-    weights = np.diff(reached[np.append(firsts[1:], entries.size) - 1], prepend=0)
-    return np.sqrt(np.bincount(firsts // len(ids), weights**2))
+            products = norms = 0
+            for stretch in _Stretch.cut(characters, self._shape.decay):
+                products, norms = products + self._products(stretch), norms + stretch.norms()
+            yield indices, np.multiply.reduce([products / norms[:, None]] * self._shape.power)
+
+    def _products(self, stretch: _Stretch) -> np.ndarray:
+        middles, before, after = stretch.places(self._alphabet)
+        of_places = np.zeros((len(middles), self._n_landmarks), np.float32)
+        for middle, own in _by_character(middles):
+            if middle in self._places:
+                their_before, their_after, owners = self._places[middle]
+                of_places[own] = ((before[own] @ their_before) * (after[own] @ their_after)) @ owners
+        return of_places.reshape(*stretch.middles.shape, -1).sum(axis=0)
+
+
+class _Stretch:
+    """Some consecutive places of equally long words. `middles` has their code points, with a column per word."""
+
+    def __init__(self, surroundings: np.ndarray, own: np.ndarray, decay: float):
+        self._surroundings, self.middles = surroundings, surroundings[own]
+        distances = np.arange(len(surroundings)) - own[:, None]
+        weights = (decay ** (np.abs(distances) - 1.0)).astype(np.float32)
+        self._sides = weights * (distances < 0), weights * (distances > 0)
+
+    @classmethod
+    def cut(cls, characters: np.ndarray, decay: float) -> Iterator[_Stretch]:
+        marked = np.pad(characters, [(1, 1), (0, 0)], constant_values=_MARK)
+        reach = int(np.log(np.finfo(np.float32).eps) / np.log(decay)) + 1
+        for first in range(1, len(marked) - 1, _STRETCH):
+            start, end = max(first - reach, 0), min(first + _STRETCH, len(marked) - 1)
+            yield cls(marked[start : end + reach], np.arange(first, end) - start, decay)
+
+    def places(self, alphabet: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Each place's character, and the decayed counts of an alphabet's characters before and after it."""
+        is_there = (self._surroundings[:, :, None] == alphabet).reshape(len(self._surroundings), -1).astype(np.float32)
+        return self.middles.ravel(), *((side @ is_there).reshape(-1, len(alphabet)) for side in self._sides)
+
+    def norms(self) -> np.ndarray:
+        """For each word, the length of the description of the subsequences that have their middle here."""
+        words, middles = self._surroundings.T.copy(), self.middles.T.copy()
+        is_same = (words[:, :, None] == words[:, None, :]).astype(np.float32)
+        before, after = (side @ is_same @ side.T for side in self._sides)
+        return np.sqrt((before * after * (middles[:, :, None] == middles[:, None, :])).sum(axis=(1, 2)))
+
+
+def _by_character(characters: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    order = np.argsort(characters)
+    for same in np.split(order, run_offsets(characters[order])[1:-1]):
+        yield int(characters[same[0]]), same

@@ -2,13 +2,16 @@
 
 The kernel between two sentences is the subsequence kernel summed over their pairs of words. Its Nyström approximation
 by landmark words makes the machine linear: each word has a value, a weighted sum of its likeness to the landmarks, and
-a sentence's margin is the sum of its words' values plus a bias. A logistic curve turns the margins of all sentences
-of a text into its score. `toxicity_training` fits the model.
+a sentence's margin is the sum of its words' values plus a bias. Subsequences may run across separators: letters that
+spell an insult with gaps between them count as one word, that insult; see `gapped_words`.
+
+A text is as toxic as its worst passage, so no amount of clean text around an insult hides it. A logistic curve turns
+the words that would each make a sentence toxic into the score. `toxicity_training` fits the model.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -17,16 +20,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sitecast.llm.arrays import offsets_of, pack, reduce_rows, unpack
-from sitecast.llm.string_kernel import LandmarkKernel
-from sitecast.llm.texts import NOT_SPACE, annotate, break_long_words, byte_class, marked_runs, text_slices
+from sitecast.llm.gapped_words import GappedWords
+from sitecast.llm.string_kernel import KernelShape, LandmarkKernel
+from sitecast.llm.texts import annotate, byte_class, marked_runs, text_slices
 
+# Beyond ASCII, whatever is no letter, mark or digit separates words: spaces, punctuation and invisible characters.
+_OTHER_SEPARATORS = r"[^\x00-\x7f\pL\pM\pN]"
 _LETTERS = byte_class(rb"[a-z0-9\x80-\xff]")
-_SENTENCE_ENDS = byte_class(rb"[.!?]")
-_LINE_ENDS = byte_class(rb"[\r\n]")
-
-# Longer words and sentences are judged in parts of these sizes.
-_MAX_WORD_LENGTH = 32
-_MAX_SENTENCE_WORDS = 64
+_SENTENCE_ENDS = byte_class(rb"[.!?\r\n]")
 
 # Splitting takes many times the texts' size in memory, so it goes in smaller steps than scoring.
 _SPLIT_AT_ONCE = 1 << 19
@@ -43,47 +44,70 @@ class Sentences:
 
     @classmethod
     def of(cls, texts: pa.Array) -> Sentences:
-        """Words are lower-cased and lose their ASCII punctuation, and three or more spaced letters are one word."""
+        """Words are the runs of letters and digits, in lower case. Neither they nor sentences are ever cut."""
         words, n_words, n_sentences = zip(*[_split(texts[part]) for part in text_slices(texts, _SPLIT_AT_ONCE)])
         words = pa.concat_arrays(words).dictionary_encode()
         offsets = offsets_of(np.concatenate(n_words)), offsets_of(np.concatenate(n_sentences))
         return cls(words.dictionary, words.indices.to_numpy(), *offsets)
 
+    @property
+    def text_offsets(self) -> np.ndarray:
+        return self.word_offsets[self.sentence_offsets]
+
+    def with_gaps_closed(self, insults: GappedWords) -> Sentences:
+        vocabulary, words = insults.restore(self.vocabulary, self.words, self.text_offsets)
+        return replace(self, vocabulary=vocabulary, words=words)
+
     def sums(self, word_values: np.ndarray) -> np.ndarray:
         """For each sentence, the sum of its words' values."""
         return reduce_rows(word_values[self.words], self.word_offsets)
 
-    def evidence(self, margins: np.ndarray) -> np.ndarray:
-        """A row per text: 1, and the logarithms of its number of toxic sentences and of their share of its words."""
-        n_toxic = reduce_rows(np.clip(margins + 0.5, 0, 1), self.sentence_offsets)
-        n_words = np.diff(self.word_offsets[self.sentence_offsets])
-        return np.column_stack([np.ones(len(n_words)), np.log1p(n_toxic), np.log1p(1000 * n_toxic / (n_words + 100))])
+    def evidence(self, word_margins: np.ndarray, passage_words: int) -> np.ndarray:
+        """A row per text: 1, how surely its worst word is an insult, and the log of the others in its worst passage."""
+        certainties = np.clip((word_margins + 0.5) / 1.5, 0, 1)
+        places = np.flatnonzero((certainties > 0)[self.words])
+        texts, words = np.searchsorted(self.text_offsets, places, "right") - 1, self.words[places]
+
+        # An insult counts for the passages that end from its place on, until they leave it behind or it occurs again.
+        until = np.minimum(places + passage_words, self.text_offsets[texts + 1])
+        order = np.argsort(words, kind="stable")
+        recurs = words[order[1:]] == words[order[:-1]]
+        np.minimum.at(until, order[:-1][recurs], places[order[1:][recurs]])
+        # Whole numbers add up exactly, so a text's sums do not depend on the texts before it.
+        amounts = np.rint(certainties[words] * 2**20)
+        leaving = np.bincount(np.searchsorted(places, until), amounts, len(places) + 1)[:-1]
+        both = np.column_stack([amounts, np.cumsum(amounts - leaving)]) / 2**20
+        worst, most = reduce_rows(both, np.searchsorted(places, self.text_offsets), np.maximum).T
+        return np.column_stack([np.ones(len(worst)), worst, np.log1p(most - worst)])
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The kernel's `landmarks` and `power`, the machine's `weights` and `bias`, and the logistic `curve`."""
+    """The kernel's `landmarks` and `shape`, the machine's `weights`, `bias` and `insults`, and the final `curve`."""
 
     landmarks: pa.Array
-    power: int
+    shape: KernelShape
     weights: np.ndarray
     bias: float
+    insults: GappedWords
+    passage_words: int
     curve: np.ndarray
 
     def scores(self, texts: pa.Array) -> np.ndarray:
         """The score of each text; 0 for all if the model has no landmarks."""
         if len(self.landmarks) == 0:
             return np.zeros(len(texts))
-        sentences = Sentences.of(texts)
-        values = LandmarkKernel(self.landmarks, self.power).weighted_sums(sentences.vocabulary, self.weights)
-        return logistic(sentences.evidence(sentences.sums(values) + self.bias) @ self.curve)
+        sentences = Sentences.of(texts).with_gaps_closed(self.insults)
+        values = LandmarkKernel(self.landmarks, self.shape).weighted_sums(sentences.vocabulary, self.weights)
+        return logistic(sentences.evidence(values + self.bias, self.passage_words) @ self.curve)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text") -> DataFrame:
     """Add `score`, from 0 to 1, and `predicted`, which is 1 from a score of 0.5 on.
 
-    Every sentence counts, however long the text. A null or empty text scores like one without any toxic sentence.
-    Every row is scored on its own text, whatever its other columns hold.
+    Texts, sentences and words of any length count in full, and clean text that is added to one does not lower its
+    score. A null or empty text scores like one without any insult. Every row is scored on its own text, whatever its
+    other columns hold.
     """
     scored = annotate(docs, text_col, lambda texts: {"score": model.scores(texts)}, "score double")
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
@@ -95,26 +119,9 @@ def logistic(values: np.ndarray) -> np.ndarray:
 
 def _split(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     """The words of some texts, the number of words in each sentence, and the number of sentences in each text."""
-    data, offsets = unpack(break_long_words(pc.utf8_lower(texts), _MAX_WORD_LENGTH))
-    starts, ends, text_offsets = marked_runs(NOT_SPACE[data], offsets)
+    data, offsets = unpack(pc.replace_substring_regex(pc.utf8_lower(texts), _OTHER_SEPARATORS, " "))
     is_letter = _LETTERS[data]
-    lengths = reduce_rows(is_letter.view(np.uint8), np.append(starts, len(data)))
-
-    begins_sentence, begins_word = np.ones((2, len(starts) + 1), bool)
-    begins_sentence[1:] = _SENTENCE_ENDS[data[ends - 1]] | _LINE_ENDS[data.take(ends, mode="clip")]
-    begins_sentence[text_offsets] = True
-    for first, end in zip(*_long_runs(lengths == 1, text_offsets, 3)):
-        begins_word[first + 1 : end] = False
-    words = pack(data[is_letter], offsets_of(lengths)[begins_word]).view(pa.string())
-
-    text_offsets = np.searchsorted(np.flatnonzero(begins_word), text_offsets)
-    begins_sentence = begins_sentence[begins_word]
-    for first, end in zip(*_long_runs(~begins_sentence, text_offsets, _MAX_SENTENCE_WORDS)):
-        begins_sentence[first - 1 : end : _MAX_SENTENCE_WORDS] = True
-    word_offsets = np.flatnonzero(begins_sentence)
+    starts, ends, text_offsets = marked_runs(is_letter, offsets)
+    word_offsets = np.union1d(text_offsets, np.searchsorted(starts, np.flatnonzero(_SENTENCE_ENDS[data])))
+    words = pack(data[is_letter], offsets_of(ends - starts)).view(pa.string())
     return words, np.diff(word_offsets), np.diff(np.searchsorted(word_offsets, text_offsets))
-
-
-def _long_runs(marked: np.ndarray, offsets: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
-    starts, ends, _ = marked_runs(marked, offsets)
-    return starts[ends - starts >= least], ends[ends - starts >= least]

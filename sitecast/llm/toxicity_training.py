@@ -3,7 +3,8 @@
 Every sentence of a clean text is labelled clean. A toxic text has at least one toxic sentence, so its most suspect
 sentences are labelled toxic, and labels and machine are refined in turn (Andrews et al., 2002). Some toxic sentences
 are also shown with a character inserted into each insult, so that the margin leaves room for such disguises (virtual
-examples; Schölkopf et al., 1996).
+examples; Schölkopf et al., 1996). The sample's words that the machine finds toxic on their own become the insults that
+are also sought across gaps.
 """
 
 from __future__ import annotations
@@ -20,21 +21,19 @@ from pyspark.sql import functions as F
 from sitecast.functions.columns import quoted
 from sitecast.llm.arrays import enumerate_rows, offsets_of, reduce_rows, row_slices, run_offsets
 from sitecast.llm.frames import store
-from sitecast.llm.string_kernel import LandmarkKernel
+from sitecast.llm.gapped_words import GappedWords
+from sitecast.llm.string_kernel import KernelShape, LandmarkKernel
 from sitecast.llm.texts import valid_text
 from sitecast.llm.toxicity import Sentences, ToxicityModel, logistic
 from sitecast.sources.scratch import materialize
 
 # Landmarks are found through cues: the first so many characters of a word, so that its inflections count together.
 _CUE_LENGTHS = (3, 4, 5, 6, 7, 9, 32)
-_CANDIDATES_PER_LENGTH = 500
 _LANDMARKS_PER_CUE = 3
 _MIN_ASSOCIATION = 3.0
 _EXPLAINED = 0.85
 _PURITY_POWER = 4
 
-# Each refinement adds the most suspect clean sentences to as many random ones.
-_CLEAN_SENTENCES = 3000
 # One toxic sentence in so many is shown in disguise as well.
 _DISGUISED_EVERY = 4
 _COST = 1.0
@@ -44,15 +43,23 @@ _WORDS_AT_ONCE = 1 << 14
 
 @dataclass(frozen=True)
 class Training:
-    """The bounds of the sample, for each of the two labels, and the shape of the model.
+    """The bounds of the fit and the shape of the model.
 
-    A `kernel_power` of 2 tolerates more missing and replaced letters than 3, at two or three times the false alarms.
+    max_texts, max_bytes: the bounds of the sample, for each of the two labels.
+    n_cues: how many beginnings of words, of each length, are considered in choosing the landmarks.
+    n_clean_sentences: the machine sees so many random clean sentences, and each refinement adds as many suspect ones.
+    least_share: the share of an unfamiliar word's letters that must belong to an insult for the rest to count as gaps.
+    passage_words: how close together insults must stand to count together.
     """
 
     max_texts: int = 2000
     max_bytes: int = 5 << 20
+    n_cues: int = 500
+    n_clean_sentences: int = 3000
     n_landmarks: int = 192
-    kernel_power: int = 3
+    kernel: KernelShape = KernelShape()
+    least_share: float = 0.5
+    passage_words: int = 250
     refinements: int = 3
     seed: int = 0
 
@@ -91,28 +98,29 @@ def fit_toxicity(
 
 def fit_sample(texts: pa.Array, is_toxic: np.ndarray, base_rate: float, training: Training) -> ToxicityModel:
     """Fit the model on texts in memory, for a corpus in which the share `base_rate` of the texts is toxic."""
-    untrained = ToxicityModel(pa.array([], "string"), training.kernel_power, np.zeros(0), 0.0, np.zeros(0))
+    untrained = ToxicityModel(texts[:0], training.kernel, np.zeros(0), 0, GappedWords([], texts[:0], 1), 0, np.zeros(0))
     if is_toxic.all() or not is_toxic.any():
         return untrained
     sentences = Sentences.of(texts)
-    n_counterexamples = training.n_landmarks // 4
-    chosen, suspicion = _choose_landmarks(sentences, is_toxic, training.n_landmarks - n_counterexamples)
+    n_harmless = training.n_landmarks // 4
+    chosen, suspicion = _choose_landmarks(sentences, is_toxic, training.n_landmarks - n_harmless, training.n_cues)
     if len(chosen) == 0:
         return untrained
 
     text_of = enumerate_rows(np.diff(sentences.sentence_offsets))[0]
     clean_sentences = np.flatnonzero(~is_toxic[text_of])
     clean_words = sentences.words[np.repeat(~is_toxic[text_of], np.diff(sentences.word_offsets))]
-    examples = np.random.default_rng(training.seed).permutation(clean_sentences)[:_CLEAN_SENTENCES]
+    examples = np.random.default_rng(training.seed).permutation(clean_sentences)[: training.n_clean_sentences]
     margins = 2 * reduce_rows(suspicion[sentences.words], sentences.word_offsets, np.maximum) - 1
     disguised = sentences
     for refinement in range(training.refinements):
         top = reduce_rows(margins, sentences.sentence_offsets, np.maximum)[text_of]
         toxic = np.flatnonzero(is_toxic[text_of] & (margins >= np.minimum(top, 0)) & (margins > -1))
-        examples = np.union1d(examples, clean_sentences[np.argsort(-margins[clean_sentences])[:_CLEAN_SENTENCES]])
+        most_suspect = np.argsort(-margins[clean_sentences])[: training.n_clean_sentences]
+        examples = np.union1d(examples, clean_sentences[most_suspect])
 
         landmarks = sentences.vocabulary.take(chosen)
-        kernel = LandmarkKernel(landmarks, training.kernel_power)
+        kernel = LandmarkKernel(landmarks, training.kernel)
         whitening = _inverse_root(kernel.matrix(landmarks))
         shown = [(sentences, examples, -1), (sentences, toxic, 1)]
         if refinement > 0:
@@ -125,11 +133,15 @@ def fit_sample(texts: pa.Array, is_toxic: np.ndarray, base_rate: float, training
         if refinement == 0:
             # The harmless words that do most harm become landmarks too, so that the machine can set them apart.
             harm = np.bincount(clean_words, minlength=len(values)) * np.maximum(values, 0) ** 3
-            chosen = np.union1d(chosen, np.argsort(-harm)[: min(n_counterexamples, np.count_nonzero(harm))])
+            chosen = np.union1d(chosen, np.argsort(-harm)[: min(n_harmless, np.count_nonzero(harm))])
 
-    curve = _fit_curve(sentences.evidence(margins), is_toxic)
+    insults = sentences.vocabulary.filter((values + bias > 0) & (values > 0)).to_pylist()
+    insults = GappedWords(insults, sentences.vocabulary.take(np.unique(clean_words)), training.least_share)
+    closed = sentences.with_gaps_closed(insults)
+    values = np.pad(values, (0, len(closed.vocabulary) - len(values)))
+    curve = _fit_curve(closed.evidence(values + bias, training.passage_words), is_toxic)
     curve[0] += np.log(base_rate / (1 - base_rate) * (~is_toxic).sum() / is_toxic.sum())
-    return ToxicityModel(landmarks, training.kernel_power, weights, bias, curve)
+    return ToxicityModel(landmarks, training.kernel, weights, bias, insults, training.passage_words, curve)
 
 
 def _disguise(sentences: Sentences, is_insult: np.ndarray, seed: list[int]) -> Sentences:
@@ -140,7 +152,7 @@ def _disguise(sentences: Sentences, is_insult: np.ndarray, seed: list[int]) -> S
     return replace(sentences, vocabulary=pc.replace_with_mask(sentences.vocabulary, is_insult, spellings))
 
 
-def _choose_landmarks(sentences: Sentences, is_toxic: np.ndarray, limit: int) -> tuple[np.ndarray, np.ndarray]:
+def _choose_landmarks(sentences: Sentences, is_toxic: np.ndarray, limit: int, n_cues: int) -> tuple[np.ndarray, ...]:
     """The words that best explain the toxic texts, and how suspect each word of the vocabulary is.
 
     Cues are taken greedily by a likelihood-ratio statistic. Each lowers the weight of the toxic texts that hold it,
@@ -148,14 +160,13 @@ def _choose_landmarks(sentences: Sentences, is_toxic: np.ndarray, limit: int) ->
     """
     size = len(sentences.vocabulary)
     chosen, suspicion = [], np.zeros(size)
-    text_of = enumerate_rows(np.diff(sentences.word_offsets[sentences.sentence_offsets]))[0]
+    text_of = enumerate_rows(np.diff(sentences.text_offsets))[0]
     word, text = _distinct_pairs(sentences.words, text_of)
     in_toxic = is_toxic[text]
     if in_toxic.all() or not in_toxic.any():
         return np.array(chosen, np.int64), suspicion
     toxic_share = in_toxic.mean()
     appeal = np.bincount(word, np.where(in_toxic, 1 - toxic_share, -toxic_share), size)
-    appeal[pc.utf8_length(sentences.vocabulary).to_numpy() == 0] = 0
 
     members, holders, n_clean = [], [], []
     for length in _CUE_LENGTHS:
@@ -163,7 +174,7 @@ def _choose_landmarks(sentences: Sentences, is_toxic: np.ndarray, limit: int) ->
         cue, holder = _distinct_pairs(cue_of[word], text)
         offsets = run_offsets(cue)
         toxic, clean = np.bincount(cue, is_toxic[holder]), np.bincount(cue, ~is_toxic[holder])
-        for best in np.argsort(-_association(toxic, clean, toxic_share), kind="stable")[:_CANDIDATES_PER_LENGTH]:
+        for best in np.argsort(-_association(toxic, clean, toxic_share), kind="stable")[:n_cues]:
             members.append(np.flatnonzero(cue_of == best))
             holders.append(holder[offsets[best] : offsets[best + 1]].copy())
             n_clean.append(clean[best])

@@ -4,15 +4,19 @@ import itertools
 import math
 import os
 import random
+import re
 from collections import Counter
+from functools import cache
+from string import ascii_lowercase, digits
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from sitecast.llm import toxicity_training
-from sitecast.llm.queries import document_toxicity, read_table
-from sitecast.llm.string_kernel import DECAY, MAX_SKIPPED, LandmarkKernel
+from sitecast.llm.gapped_words import GappedWords
+from sitecast.llm.queries import is_held_out, read_table, toxicity_model
+from sitecast.llm.string_kernel import KernelShape, LandmarkKernel
 from sitecast.llm.toxicity import Sentences, score_toxicity
 from sitecast.llm.toxicity_training import Training, fit_toxicity
 from tests.llm.corpora import documents, numbered, prose, with_clashes
@@ -38,29 +42,62 @@ def model(labelled):
     return fit_toxicity(*labelled)
 
 
-def test_kernel_matches_an_enumeration_of_subsequences():
-    def describe(word):
-        weights = Counter()
-        for places in itertools.combinations(range(len(word) + 2), 3):
-            if (skipped := places[2] - places[0] - 2) <= MAX_SKIPPED:
-                weights["".join(f" {word} "[at] for at in places)] += DECAY**skipped
-        return {key: weight / math.hypot(*weights.values()) for key, weight in weights.items()}
+@cache
+def describe(word: str, decay: float) -> dict[str, float]:
+    weights = Counter()
+    for places in itertools.combinations(range(len(word) + 2), 3):
+        weights["".join(f" {word} "[at] for at in places)] += decay ** (places[2] - places[0] - 2)
+    length = math.hypot(*weights.values())
+    return {key: weight / length for key, weight in weights.items()}
 
+
+def plain_kernel(word: str, landmarks: list[str], shape: KernelShape) -> np.ndarray:
+    own, others = describe(word, shape.decay), [describe(mark, shape.decay) for mark in landmarks]
+    cosines = [sum(own[key] * other[key] for key in own.keys() & other.keys()) for other in others]
+    return np.array(cosines) ** shape.power
+
+
+def test_kernel_matches_an_enumeration_of_all_subsequences():
     landmarks, words = ["banana", "a", "zèbre"], ["banana", "bandana", "aaaaaaaa", "", "a", "zèbres", "кот", "nab"]
-    expected = [
-        [sum(weight * describe(mark).get(key, 0) for key, weight in describe(word).items()) for mark in landmarks]
-        for word in words
-    ]
-    kernel = LandmarkKernel(pa.array(landmarks), power=2)
-    np.testing.assert_allclose(kernel.matrix(pa.array(words)), np.square(expected), atol=1e-6)
+    words, shape = [*words, "bxxxxxxaxxxxxn", "nabz" * 12], KernelShape(0.7, 2)
+    expected = [plain_kernel(word, landmarks, shape) for word in words]
+    np.testing.assert_allclose(LandmarkKernel(pa.array(landmarks), shape).matrix(pa.array(words)), expected, atol=1e-6)
+
 
+def test_subsequences_count_across_the_stretches_of_a_long_word():
+    word, landmarks, shape = "x" * 45 + "banana" + "y" * 44 + "zèbre", ["banana", "zèbre"], KernelShape(power=1)
+    values = LandmarkKernel(pa.array(landmarks), shape).matrix(pa.array([word]))[0]
+    ratios = values / plain_kernel(word, landmarks, shape)
+    assert 0.5 < ratios[0] <= 1 and ratios[0] == pytest.approx(ratios[1], rel=1e-5)
 
-def test_texts_are_cut_into_sentences_of_normalised_words():
-    sentences = Sentences.of(pa.array(["On-e, T.W.O! s p a c e d a\nb cc", "", "la " * 130]))
+
+def test_texts_are_cut_into_whole_sentences_of_whole_words():
+    sentences = Sentences.of(pa.array(["On-e, É\u200bé·2!? a\xa0b\n" + "c" * 99, "", "...", "la " * 130]))
     words = sentences.vocabulary.take(sentences.words).to_pylist()
-    assert words[:4] == ["one", "two", "spacedab", "cc"]
-    assert list(np.diff(sentences.word_offsets)) == [2, 2, 64, 64, 2]
-    assert list(sentences.sentence_offsets) == [0, 2, 2, 5]
+    assert words[:8] == ["on", "e", "é", "é", "2", "a", "b", "c" * 99]
+    assert list(np.diff(sentences.word_offsets)) == [5, 2, 1, 130]
+    assert list(sentences.sentence_offsets) == [0, 3, 3, 3, 4]
+
+
+def test_letters_are_skipped_only_in_unfamiliar_words_and_matches_stay_within_a_text():
+    gapped = GappedWords(["cute", "cuter"], pa.array(["cluster", "cut", "e", "a"]), 0.5)
+    texts = ["a cxuqte a", "cluster", "c-u-t-e-r", "a cxu t7e", "cxxxuxxxte", "cut a e", "cut", "e", ""]
+    closed = Sentences.of(pa.array(texts)).with_gaps_closed(gapped)
+    words = np.split(closed.vocabulary.take(closed.words).to_numpy(False), closed.text_offsets[1:-1])
+    assert [" ".join(filter(None, some)) for some in words] == ["a cute a", "cluster", "cuter", "a cute", *texts[4:]]
+
+
+def test_scores_match_a_plain_computation(model):
+    dice, landmarks = random.Random(17), model.landmarks.to_pylist()
+    spellings = [*INSULTS, "numbskul", "blckhead", "scundrl", "dimwit", "bado", "ka"]
+    texts = [dice.choices(spellings, [1] * 8 + [99, 300], k=dice.randint(0, 900)) for _ in range(30)]
+    margins = {word: plain_kernel(word, landmarks, model.shape) @ model.weights + model.bias for word in spellings}
+    certainty, expected = {word: np.clip((margin + 0.5) / 1.5, 0, 1) for word, margin in margins.items()}.get, []
+    for words in texts:
+        passages = [set(words[start : start + model.passage_words]) for start in range(len(words) + 1)]
+        worst, most = max(map(certainty, words), default=0), max(sum(map(certainty, some)) for some in passages)
+        expected.append(1 / (1 + math.exp(-model.curve @ [1, worst, math.log1p(most - worst)])))
+    assert model.scores(pa.array(map(" ".join, texts))) == pytest.approx(expected, abs=1e-4)
 
 
 @pytest.mark.parametrize(
@@ -79,7 +116,7 @@ def test_disguised_insults_are_caught(model, disguised):
 
 
 def test_a_softer_kernel_tolerates_foreign_and_missing_letters(labelled):
-    dice, softer = random.Random(15), fit_toxicity(*labelled, Training(kernel_power=2))
+    dice, softer = random.Random(15), fit_toxicity(*labelled, Training(kernel=KernelShape(power=2)))
     texts = [insulting(dice, "numbxskull", "blockqhead", "scouzndrel")]
     texts += [insulting(dice, "numbskul", "sc*undrel", "blckhead")]
     scores = softer.scores(pa.array([*texts, *(prose(dice, 60) for _ in range(50))]))
@@ -89,7 +126,7 @@ def test_a_softer_kernel_tolerates_foreign_and_missing_letters(labelled):
 def test_odd_rows(spark, model):
     dice = random.Random(16)
     toxic, long = insulting(dice, *INSULTS), prose(dice, 30_000)
-    texts = [None, "", "?!", "x" * 100_000, long, long + insulting(dice, *INSULTS * 100), toxic, toxic]
+    texts = [None, "", "?!", "x" * 100_000, long, long + insulting(dice, *INSULTS[:2]), toxic, toxic]
     docs = with_clashes(documents(spark, [(None, text) for text in texts]), "score", "predicted")
     scored = score_toxicity(docs, model)
     assert [row.predicted for row in scored.collect()] == [0, 0, 0, 0, 0, 1, 1, 1]
@@ -108,8 +145,63 @@ def test_without_both_kinds_of_example_nothing_is_toxic(labelled):
     assert not fit_toxicity(docs, labels.where("toxic = 1")).scores(pa.array(INSULTS)).any()
 
 
-def test_held_out_documents_are_judged_well(spark):
+@pytest.fixture(scope="module")
+def corpus(spark):
+    """A model of a corpus, its held-out clean and toxic texts, and the words that its labels mark as insults."""
     data_dir = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
-    scored = document_toxicity(spark, data_dir).where("held_out").join(read_table(spark, data_dir, "labels"), "doc_id")
-    rejected = dict(scored.groupBy("toxic").avg("predicted").collect())
-    assert rejected[1] >= 0.9 and rejected[0] <= 0.015
+    rows = read_table(spark, data_dir, "documents").join(read_table(spark, data_dir, "labels"), "doc_id")
+    held_out, counts = ([], []), (Counter(), Counter())
+    for text, toxic, is_held in rows.select("text", "toxic", is_held_out()).collect():
+        counts[toxic].update(set(re.findall(r"\w+", text.lower())))
+        held_out[toxic].extend([text] * is_held)
+    insults = {word for word, count in counts[1].items() if count >= 5 + 3 * counts[0][word]}
+    return toxicity_model(spark, data_dir), *held_out, insults
+
+
+def rejected_share(model, texts) -> float:
+    return (model.scores(pa.array(texts)) >= 0.5).mean()
+
+
+def test_held_out_documents_are_judged_well(corpus):
+    model, clean, toxic, _ = corpus
+    assert rejected_share(model, toxic) >= 0.9 and rejected_share(model, clean) <= 0.015
+
+
+def inserting(*alphabets: str):
+    def insert(word: str, dice: random.Random) -> str:
+        for alphabet in alphabets:
+            at = dice.randrange(1, len(word))
+            word = word[:at] + dice.choice(alphabet) + word[at:]
+        return word
+
+    return insert
+
+
+DISGUISES = {
+    "one letter": inserting(ascii_lowercase),
+    "two letters": inserting(ascii_lowercase, ascii_lowercase),
+    "a space": inserting(" "),
+    "a space and a digit": inserting(" ", digits),
+    "middle dots": lambda word, dice: "·".join(word),
+    "zero-width spaces": lambda word, dice: "\u200b".join(word),
+}
+
+
+@pytest.mark.parametrize("disguise", DISGUISES)
+def test_disguises_that_training_never_saw_keep_most_of_the_catch(corpus, disguise):
+    (model, _, toxic, insults), dice = corpus, random.Random(18)
+
+    def hide(word: re.Match) -> str:
+        return DISGUISES[disguise](word[0], dice) if word[0].lower() in insults else word[0]
+
+    assert rejected_share(model, [re.sub(r"\w+", hide, text) for text in toxic]) >= 0.9 * rejected_share(model, toxic)
+
+
+def test_other_separators_and_long_clean_text_hide_nothing(corpus):
+    model, clean, toxic, _ = corpus
+    scores, padding = model.scores(pa.array(toxic)), " ".join(" ".join(clean).split()[:5000])
+    assert rejected_share(model, [padding]) == 0
+    assert (model.scores(pa.array([f"{text} {padding}" for text in toxic])) >= scores - 1e-4).all()
+    for separator in "-\xa0":
+        separated = [text.replace(" ", separator) for text in toxic]
+        assert model.scores(pa.array(separated)) == pytest.approx(scores, abs=1e-4)
