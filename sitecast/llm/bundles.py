@@ -2,7 +2,7 @@
 
 Listing the links within a crowd would take the square of its size. A bundle is so narrow that all its members link
 with each other, and the triangle inequality mostly decides its links to other nodes for all members at once. Where it
-leaves doubt, the members are compared block by block, and only counts come out.
+leaves doubt, the members are compared block by block, and only counts come out; see `crowds`.
 
 A node's columns are `node` (its smallest id), `copies` (its ids), `n_members` (its distinct vectors), `vector`, which
 holds floats or doubles, and `radius`.
@@ -72,35 +72,6 @@ def cosine_bounds(cosines: np.ndarray, row_radii: np.ndarray, column_radii: np.n
     return np.where(spread > 0, np.cos(widest), cosines), np.where(spread > 0, np.cos(narrowest), cosines)
 
 
-def count_doubtful_links(pairs: DataFrame, nodes: DataFrame, members: DataFrame, threshold: float) -> DataFrame:
-    """For pairs of nodes (`one`, `other`): how many ids of the other, `n_links`, each member of the one links with.
-
-    `members` has the distinct vectors, each with its own `node` and that of its `bundle`. Zero counts are left out.
-    """
-    block_size = meetings.MEETING_SIZE
-    for side in ("one", "other"):
-        sizes = nodes.selectExpr(f"node AS {side}", f"ceil(n_members / {block_size}) AS n_{side}")
-        pairs = join_lookup(pairs, sizes.where(f"n_{side} > 1"), [side]).fillna({f"n_{side}": 1})
-
-    def blocks(own: str, opposite: str) -> DataFrame:
-        rows = join_lookup(members.withColumnRenamed("bundle", own), pairs, [own], "inner")
-        # Both sides come from the same tables, so their columns need identities of their own.
-        return rows.selectExpr(
-            *(f"{name} AS {name}" for name in ("one", "other", "node", "copies", "vector")),
-            f"pmod(xxhash64(node), n_{own}) AS {own}_block",
-            f"explode(sequence(0, n_{opposite} - 1)) AS {opposite}_block",
-        )
-
-    def count(ones: pa.Table, others: pa.Table) -> pa.Table:
-        directions = as_directions(pa.chunked_array(ones["vector"].chunks + others["vector"].chunks))
-        n_links = (directions[: len(ones)] @ directions[len(ones) :].T >= threshold) @ others["copies"].to_numpy()
-        return ones.select(["node", "one", "other"]).append_column("n_links", pa.array(n_links)).filter(n_links > 0)
-
-    tile = ("one", "other", "one_block", "other_block")
-    tiles = blocks("one", "other").groupBy(*tile).cogroup(blocks("other", "one").groupBy(*tile))
-    return tiles.applyInArrow(count, "node bigint, one bigint, other bigint, n_links bigint")
-
-
 def _bundle(guests: pa.RecordBatch, max_radius: float) -> pa.RecordBatch:
     """Every guest with its `parent`. The first member of a new bundle is its own parent and stands for all members."""
     directions = as_directions(guests["vector"])

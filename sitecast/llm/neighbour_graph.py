@@ -3,12 +3,13 @@
 Equal vectors are reduced to one node, and so are crowds of nearly equal ones; see `bundles`. Each node keeps a list of
 its most similar nodes so far, and all improvement comes from `meetings`:
 
-1. The first meetings are the cells of random hyperplanes.
+1. The first meetings are the cells of a few arrangements of random hyperplanes, as many for any number of nodes.
 2. In each later pass, a node goes to the meetings hosted by a few of its neighbours. There it meets its neighbours'
    neighbours. All nodes prefer the same hosts, so a dense cluster gathers in a few meetings and not in one per member.
-3. A list that holds only links is saturated and doubles, so no number of links is too large.
-4. When a pass finds next to no new link, probe nodes are compared with all nodes. If the graph lacks too many of
-   their links, the descent goes on with fresh hyperplanes.
+3. A list that holds only links is saturated and doubles, up to a bound. Nodes that saturate even that form `crowds`,
+   whose links are counted exactly but never listed. Each meeting leaves a spanning forest that holds a crowd together.
+4. When a pass finds next to no new link, fresh hyperplanes are tried. When those find next to none either, probe nodes
+   are compared with all vectors. If the result lacks too many of their links, the search goes on.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ import logging
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -26,32 +28,34 @@ from pyspark.sql import functions as F
 
 from sitecast.functions.columns import quoted
 from sitecast.llm import arrays, meetings
-from sitecast.llm.bundles import bundle_crowds, cosine_bounds, count_doubtful_links
+from sitecast.llm.bundles import bundle_crowds, cosine_bounds
+from sitecast.llm.crowds import count_links, link_crowds, smallest_reached
 from sitecast.llm.frames import attach, store
-from sitecast.llm.vectors import as_directions, usable_vectors
+from sitecast.llm.vectors import NOT_ZERO, as_directions, usable_vectors
 from sitecast.operators.components import connected_components
 from sitecast.operators.joins import join_lookup
 from sitecast.sources.scratch import short_lived_folder
 
+_ARRANGEMENTS = 6
 _HOSTS = 2
 _AUDITED_AT_ONCE = 1 << 11
 _MERGED_AT_ONCE = 1 << 18
-_SETTLED_GROWTH = 1e-3
 
 # `cosine` is the highest between any members of the two nodes. `copies` is 0 unless all those members link.
 _LIST_ENTRY = np.dtype([("node", "<i8"), ("cosine", "<f8"), ("copies", "<i8")])
-_LIST_SCHEMA = "node bigint, neighbours binary"
-_N_FOUND = "size(linked) + size(doubtful)"
+_LIST_SCHEMA = "node bigint, neighbours binary, roots array<bigint>"
+_FOUND_SCHEMA = "found array<struct<other: bigint, copies: bigint>>"
 
 _log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class Descent:
-    """The cosine that makes a link, the first size of the lists, and the audit that the graph must pass."""
+    """The cosine that makes a link, the first and greatest size of the lists, and the audit to be passed."""
 
     threshold: float = 0.9
     list_size: int = 8
+    max_list_size: int = 64
     min_recall: float = 0.97
     n_probes: int = 1024
     max_audits: int = 10
@@ -60,10 +64,13 @@ class Descent:
     def __post_init__(self):
         if not (0 < self.threshold <= 1 and 0 < self.min_recall < 1) or min(self.list_size, self.n_probes) < 1:
             raise ValueError("The threshold and the recall must lie between 0 and 1, and all sizes be at least 1")
+        if self.max_list_size < self.list_size:
+            raise ValueError("The lists cannot start larger than they may grow")
 
     def room_for(self, n_links: np.ndarray) -> np.ndarray:
-        """The size of a list with this many links: doubled until it is not saturated."""
-        return self.list_size << np.ceil(np.log2(n_links // self.list_size + 1)).astype(np.int64)
+        """The size of a list with this many links: doubled until it is not saturated, or as large as it may be."""
+        n_doublings = np.ceil(np.log2(n_links // self.list_size + 1)).astype(np.int64)
+        return np.minimum(self.list_size << n_doublings, self.max_list_size)
 
 
 def find_near_vectors(
@@ -79,14 +86,14 @@ def find_near_vectors(
     and of differing ones the smallest counts. Shorter vectors are filled up with zeros.
     """
     with short_lived_folder(table.sparkSession, "neighbours") as folder:
-        usable = usable_vectors(table, id_col, vector_col, "exists(vector, x -> x != 0)")
+        usable = usable_vectors(table, id_col, vector_col, NOT_ZERO)
         if dict(usable.dtypes)["vector"] != "array<float>":
             usable = usable.withColumn("vector", F.col("vector").cast("array<double>"))
         usable = store(usable.withColumn("digest", F.unhex(F.sha2(F.col("vector").cast("string"), 256))), folder)
         distinct = usable.groupBy("digest").agg(
             F.min("id").alias("node"), F.count("*").alias("copies"), F.first("vector").alias("vector")
         )
-        outcomes = store(_link(store(distinct, folder), descent, folder).where("n_links > 0"), folder)
+        outcomes = _link(store(distinct, folder), descent, folder).drop("node")
         linked = store(join_lookup(usable, outcomes, ["digest"], "inner").select("id", "n_links", "component_id"))
 
     own_id = F.col(quoted(id_col)).cast("bigint")
@@ -96,52 +103,85 @@ def find_near_vectors(
 
 
 def _link(distinct: DataFrame, descent: Descent, folder: str) -> DataFrame:
-    """The `n_links` and `component_id` of each distinct vector, by its `digest`."""
+    """The `n_links` and `component_id` of each distinct vector that has any link, with its `node` and `digest`."""
     n_nodes, width = distinct.selectExpr("count(*)", "coalesce(max(size(vector)), 1)").first()
     singles = distinct.selectExpr("node", "copies", "1L AS n_members", "vector", "0D AS radius")
     nodes, bundled = bundle_crowds(singles, n_nodes, width, descent.threshold, descent.seed, folder)
-    lists = _descend(nodes, n_nodes, width, descent, folder)
+    members = store(join_lookup(distinct, bundled, ["node"]).withColumn("bundle", F.coalesce("bundle", "node")), folder)
+    true_links = store(_count_probe_links(members, descent, width), folder)
+    for lists in itertools.islice(_descend(nodes, n_nodes, width, descent, folder), descent.max_audits):
+        outcomes = store(_count_and_connect(lists, nodes, members, descent, folder).where("n_links > 0"), folder)
+        recall = _audit(outcomes, true_links)
+        _log.info("The neighbour graph has a recall of %.4f on the probes", recall)
+        if recall >= descent.min_recall:
+            return outcomes
+    raise RuntimeError(f"The neighbour graph did not reach a recall of {descent.min_recall}")
 
-    members = distinct.join(bundled, "node", "left").withColumn("bundle", F.coalesce("bundle", "node"))
-    links = lists.select("node", F.explode("linked"))
-    doubts = lists.select(F.col("node").alias("one"), F.explode("doubtful").alias("other"))
-    if doubts.isEmpty():
-        members = members.withColumn("n_own", F.lit(0))
-    else:
-        counted = store(count_doubtful_links(doubts, nodes, members.drop("digest"), descent.threshold), folder)
-        members = members.join(counted.groupBy("node").agg(F.sum("n_links").alias("n_own")), "node", "left")
-        links = links.union(counted.select("one", "other"))
 
-    of_nodes = nodes.join(lists, "node").join(connected_components(links), "node", "left")
-    of_nodes = of_nodes.selectExpr("node AS bundle", "copies - 1 + linked_copies AS n_shared", "component")
+def _descend(nodes: DataFrame, n_nodes: int, width: int, descent: Descent, folder: str) -> Iterator[DataFrame]:
+    """The lists, whenever they seem complete: per `node` its `neighbours`, the links `found` there and its `roots`."""
+    n_planes = meetings.n_hyperplanes(n_nodes)
+    # Fresh hyperplanes find at least this share of the missing links, so what they find tells how many are missing.
+    hit_share = 1 - (1 - (1 - math.acos(descent.threshold) / math.pi) ** n_planes) ** _ARRANGEMENTS
+    lists, progress, salts = None, 0.0, itertools.count()
+
+    def gain_from(invitations: DataFrame) -> float:
+        """Hold a pass of meetings, and return the mean growth, in doublings, of the linked nodes' numbers of links."""
+        nonlocal lists, progress
+        lists, before = _improve_lists(nodes, invitations, lists, descent, folder), progress
+        progress, n_linked = lists.selectExpr("nvl(sum(log2(1 + size(found))), 0)", "count_if(size(found) > 0)").first()
+        return (progress - before) / max(n_linked, 1)
+
+    while True:
+        cells = meetings.hyperplane_cells(width, n_planes, _ARRANGEMENTS, [descent.seed, next(salts)])
+        if gain_from(nodes.select("node", cells.alias("meetings"))) <= (1 - descent.min_recall) * hit_share:
+            yield lists
+        gain = math.inf
+        while gain > (1 - descent.min_recall) / 2:
+            gain = gain_from(lists.select("node", _preferred_hosts(descent, next(salts)).alias("meetings")))
+
+
+def _count_and_connect(
+    lists: DataFrame, nodes: DataFrame, members: DataFrame, descent: Descent, folder: str
+) -> DataFrame:
+    """The `members` with `n_links` and `component_id`. Links are `whole` between nodes, or counted member by member."""
+    links, counts = lists.select("node", F.inline("found")), []
+    saturated = lists.where(F.size("found") >= descent.max_list_size)
+    if not saturated.isEmpty():
+        crowds = _find_crowds(saturated, links)
+        for end in ("node", "other"):
+            links = join_lookup(links, crowds.toDF(end, f"{end}_crowd"), [end])
+        within, counted = link_crowds(crowds, nodes, members, descent.threshold, folder)
+        outside = links.where("(node_crowd = other_crowd) IS NOT TRUE")
+        links = store(within.union(outside.select(within.columns)), folder)
+        counts.append(counted)
+    whole, doubts = links.where("copies > 0"), links.where("copies = 0").selectExpr("node AS one", "other")
+    if not doubts.isEmpty():
+        parts = nodes.selectExpr("node AS part", "n_members")
+        counts.append(count_links(doubts, parts, members.withColumn("part", F.col("bundle")), descent.threshold))
+
+    edges = whole.select("node", "other")
+    if counts:
+        counted = store(reduce(DataFrame.union, counts), folder)
+        members = members.join(counted.groupBy("node").agg(F.sum("n_links").alias("n_own")), "node", "left")
+        edges = edges.union(counted.select("bundle", "root"))
+    else:
+        members = members.withColumn("n_own", F.lit(0))
+    shared = nodes.selectExpr("node", "copies - 1 AS copies").union(whole.select("node", "copies"))
+    of_nodes = shared.groupBy("node").agg(F.sum("copies").alias("n_shared"))
+    of_nodes = of_nodes.join(connected_components(edges), "node", "left").withColumnRenamed("node", "bundle")
     of_nodes = store(of_nodes.where("n_shared > 0 OR component IS NOT NULL"), folder)
     return join_lookup(members, of_nodes, ["bundle"]).selectExpr(
-        "digest", "coalesce(n_shared, 0) + coalesce(n_own, 0) AS n_links", "coalesce(component, bundle) AS component_id"
+        "node", "digest", "nvl(n_shared, 0) + nvl(n_own, 0) AS n_links", "nvl(component, bundle) AS component_id"
     )
 
 
-def _descend(nodes: DataFrame, n_nodes: int, width: int, descent: Descent, folder: str) -> DataFrame:
-    """Per `node` its `neighbours`; of those, the `linked` ones with their `linked_copies`, and the `doubtful` ones."""
-    # Enough arrangements for a pair at the threshold to share a cell in one of them as often as is asked.
-    n_planes = meetings.n_hyperplanes(n_nodes)
-    same_cell = (1 - math.acos(descent.threshold) / math.pi) ** n_planes
-    n_arrangements = math.ceil(math.log1p(-descent.min_recall) / math.log1p(-same_cell)) if same_cell < 1 else 1
-
-    true_links = store(_count_probe_links(nodes, descent, width), folder)
-    lists, salts = None, itertools.count()
-    for _ in range(descent.max_audits):
-        cells = meetings.hyperplane_cells(width, n_planes, n_arrangements, [descent.seed, next(salts)])
-        lists = _improve_lists(nodes, nodes.select("node", cells.alias("meetings")), lists, descent, folder)
-        n_before, n_links = -math.inf, _count_links(lists)
-        while n_links > n_before * (1 + _SETTLED_GROWTH):
-            hosts = _preferred_hosts(descent, next(salts))
-            lists = _improve_lists(nodes, lists.select("node", hosts.alias("meetings")), lists, descent, folder)
-            n_before, n_links = n_links, _count_links(lists)
-        recall = _audit(lists, true_links)
-        _log.info("The neighbour graph has %d links and a recall of %.4f on the probes", n_links // 2, recall)
-        if recall >= descent.min_recall:
-            return lists
-    raise RuntimeError(f"The neighbour graph did not reach a recall of {descent.min_recall}")
+def _find_crowds(saturated: DataFrame, links: DataFrame) -> DataFrame:
+    """The saturated nodes and their neighbours, each with its `crowd`. No link that a list has dropped joins two."""
+    held = saturated.select("node", F.explode(F.concat("found.other", "roots")).alias("other"))
+    holding = join_lookup(links.select("node", "other"), saturated.selectExpr("node AS other"), ["other"], "left_semi")
+    below = connected_components(held.union(holding)).toDF("node", "crowd")
+    return store(below.union(below.select("crowd", "crowd").distinct()))
 
 
 def _preferred_hosts(descent: Descent, salt: int) -> Column:
@@ -178,18 +218,17 @@ def _improve_lists(
 
     proposals = meetings.hold_meetings(guests, crowded, lambda rows: _propose(rows, descent), _LIST_SCHEMA)
     if lists is not None:
-        proposals = proposals.union(lists.select("node", "neighbours"))
+        proposals = proposals.union(lists.drop("found"))
     gathered = proposals.repartition("node").sortWithinPartitions("node")
-    schema = f"{_LIST_SCHEMA}, linked array<bigint>, linked_copies bigint, doubtful array<bigint>"
-    return store(gathered.mapInArrow(merge, schema), folder)
+    return store(gathered.mapInArrow(merge, f"{_LIST_SCHEMA}, {_FOUND_SCHEMA}"), folder)
 
 
 def _propose(guests: pa.RecordBatch, descent: Descent) -> pa.RecordBatch:
-    """For each guest of some meetings, all others there that it links with, or else its most similar ones."""
+    """For each guest of some meetings, its most similar others there, and the smallest node that its links lead to."""
     directions, radii = as_directions(guests["vector"]), guests["radius"].to_numpy()
     everyone = np.zeros(len(guests), _LIST_ENTRY)
     everyone["node"], everyone["copies"] = guests["node"].to_numpy(), guests["copies"].to_numpy()
-    proposed, n_proposed = [], []
+    proposed, n_proposed, roots = [], [], everyone["node"].copy()
     for first, end in itertools.pairwise(arrays.run_offsets(guests["meeting"].to_numpy())):
         present = slice(first, end)
         lowest, highest = cosine_bounds(directions[present] @ directions[present].T, radii[present], radii[present])
@@ -197,17 +236,24 @@ def _propose(guests: pa.RecordBatch, descent: Descent) -> pa.RecordBatch:
         least, k = -2.0, descent.list_size
         if end - first > k + 1:
             least = np.minimum(np.partition(highest, -k)[:, -k, None], descent.threshold)
+        if most_links := (may_link := highest >= descent.threshold).sum(axis=1).max():
+            np.fill_diagonal(may_link, True)
+            roots[present] = smallest_reached(may_link, roots[present], roots[present])
+        if most_links > descent.max_list_size:
+            least = np.maximum(least, np.partition(highest, -descent.max_list_size)[:, -descent.max_list_size, None])
         guest, other = np.nonzero(highest >= least)
         proposed.append(everyone[first + other])
         proposed[-1]["cosine"] = highest[guest, other]
         proposed[-1]["copies"] *= lowest[guest, other] >= descent.threshold
         n_proposed.append(np.bincount(guest, minlength=end - first))
     neighbours = arrays.pack(np.concatenate(proposed), arrays.offsets_of(np.concatenate(n_proposed)))
-    return pa.record_batch({"node": guests["node"], "neighbours": neighbours})
+    has_root = roots != everyone["node"]
+    roots = pa.ListArray.from_arrays(arrays.offsets_of(has_root), roots[has_root])
+    return pa.record_batch({"node": guests["node"], "neighbours": neighbours, "roots": roots})
 
 
 def _merge_lists(proposals: pa.RecordBatch, descent: Descent) -> pa.RecordBatch:
-    """One list per node from several: its distinct most similar neighbours, with room for all links."""
+    """One list per node from several: its distinct most similar neighbours, and its distinct roots."""
     entries, offsets = arrays.unpack(proposals["neighbours"], _LIST_ENTRY)
     groups = arrays.run_offsets(proposals["node"].to_numpy())
     n_nodes = len(groups) - 1
@@ -217,31 +263,30 @@ def _merge_lists(proposals: pa.RecordBatch, descent: Descent) -> pa.RecordBatch:
     order = order[np.lexsort((-entries["cosine"][order], owner[order]))]
     entries, owner = entries[order], owner[order]
 
-    may_link, is_linked = entries["cosine"] >= descent.threshold, entries["copies"] > 0
-    in_doubt, sizes = may_link & ~is_linked, np.bincount(owner, minlength=n_nodes)
+    may_link, sizes = entries["cosine"] >= descent.threshold, np.bincount(owner, minlength=n_nodes)
     is_kept = arrays.enumerate_rows(sizes)[1] < descent.room_for(np.bincount(owner[may_link], minlength=n_nodes))[owner]
+    is_found = is_kept & may_link
+    found = pa.StructArray.from_arrays([entries["node"][is_found], entries["copies"][is_found]], ["other", "copies"])
+    root_owner = arrays.enumerate_rows(np.diff(groups))[0][proposals["roots"].value_parent_indices()]
+    root_owner, roots = np.unique([root_owner, proposals["roots"].flatten().to_numpy()], axis=1)
 
-    def offsets_among(chosen: np.ndarray) -> np.ndarray:
-        return np.searchsorted(owner[chosen], np.arange(n_nodes + 1))
+    def offsets_for(owners: np.ndarray) -> np.ndarray:
+        return np.searchsorted(owners, np.arange(n_nodes + 1))
 
     merged = {
         "node": proposals["node"].take(groups[:-1]),
-        "neighbours": arrays.pack(entries[is_kept], offsets_among(is_kept)),
-        "linked": pa.ListArray.from_arrays(offsets_among(is_linked), entries["node"][is_linked]),
-        "linked_copies": arrays.reduce_rows(entries["copies"], arrays.offsets_of(sizes)),
-        "doubtful": pa.ListArray.from_arrays(offsets_among(in_doubt), entries["node"][in_doubt]),
+        "neighbours": arrays.pack(entries[is_kept], offsets_for(owner[is_kept])),
+        "roots": pa.ListArray.from_arrays(offsets_for(root_owner), roots),
+        "found": pa.ListArray.from_arrays(offsets_for(owner[is_found]), found),
     }
     return pa.record_batch(merged)
 
 
-def _count_links(lists: DataFrame) -> int:
-    return lists.selectExpr(f"coalesce(sum({_N_FOUND}), 0)").first()[0]
-
-
-def _count_probe_links(nodes: DataFrame, descent: Descent, width: int) -> DataFrame:
-    """The number of links, `n_true`, of each linked one among `n_probes` random nodes, by comparison with all nodes."""
-    probes = nodes.orderBy(F.xxhash64(F.lit(descent.seed), "node")).limit(descent.n_probes).toArrow()
-    probe_ids, radii = probes["node"].to_numpy(), probes["radius"].to_numpy()
+def _count_probe_links(members: DataFrame, descent: Descent, width: int) -> DataFrame:
+    """For the linked ones among `n_probes` random nodes, their `copies` and their links to other vectors, `n_true`."""
+    heads = members.where("node = bundle")
+    probes = heads.orderBy(F.xxhash64(F.lit(descent.seed), "node")).limit(descent.n_probes).toArrow()
+    probe_ids, copies = probes["node"].to_numpy(), probes["copies"].to_numpy()
     directions = as_directions(probes["vector"], width)
     # A pair within rounding of the threshold may fall either way and is not held against the graph.
     certain = descent.threshold + 1e-12
@@ -251,15 +296,17 @@ def _count_probe_links(nodes: DataFrame, descent: Descent, width: int) -> DataFr
         for batch in batches:
             for first in range(0, len(batch), _AUDITED_AT_ONCE):
                 rows = batch[first : first + _AUDITED_AT_ONCE]
-                cosines = directions @ as_directions(rows["vector"], width).T
-                is_link = cosine_bounds(cosines, radii, rows["radius"].to_numpy())[1] >= certain
-                counts += (is_link & (probe_ids[:, None] != rows["node"].to_numpy())).sum(axis=1)
-        yield pa.record_batch({"node": probe_ids[counts > 0], "n": counts[counts > 0]})
+                is_link = directions @ as_directions(rows["vector"], width).T >= certain
+                counts += (is_link & (probe_ids[:, None] != rows["node"].to_numpy())) @ rows["copies"].to_numpy()
+        yield pa.record_batch({"node": probe_ids, "copies": copies, "n": counts}).filter(counts > 0)
 
-    return nodes.mapInArrow(count, "node bigint, n bigint").groupBy("node").agg(F.sum("n").alias("n_true"))
+    counted = members.select("node", "copies", "vector").mapInArrow(count, "node bigint, copies bigint, n bigint")
+    return counted.groupBy("node", "copies").agg(F.sum("n").alias("n_true"))
 
 
-def _audit(lists: DataFrame, true_links: DataFrame) -> float:
+def _audit(outcomes: DataFrame, true_links: DataFrame) -> float:
     """The lower of the probes' recall over all links and their mean recall, which large clusters cannot dominate."""
-    found = lists.join(F.broadcast(true_links), "node").selectExpr(f"least({_N_FOUND}, n_true) AS n_found", "n_true")
-    return found.selectExpr("coalesce(least(sum(n_found) / sum(n_true), avg(n_found / n_true)), 1)").first()[0]
+    n_probes, n_true = true_links.selectExpr("count(*)", "sum(n_true)").first()
+    found = outcomes.join(F.broadcast(true_links), "node").selectExpr("least(n_links - copies + 1, n_true) n", "n_true")
+    n_found, shares = found.selectExpr("nvl(sum(n), 0)", "nvl(sum(n / n_true), 0)").first()
+    return min(n_found / n_true, shares / n_probes) if n_probes else 1.0

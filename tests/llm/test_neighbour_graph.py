@@ -47,16 +47,47 @@ def test_a_cluster_larger_than_a_meeting_is_still_linked(spark, monkeypatch):
     assert (found["component_id"] == 0).all() and found["n_links"].mean() >= 0.97 * 69
 
 
-def test_crowds_are_bundled_without_losing_a_link_at_their_fringes(spark, monkeypatch):
-    monkeypatch.setattr(bundles, "CROWD_SIZE", 50)
-    monkeypatch.setattr(meetings, "MEETING_SIZE", 120)
-    descend, n_listed = neighbour_graph._descend, []
+@pytest.fixture
+def n_listed(monkeypatch) -> list[int]:
+    """After each pass, how many links and forest edges the lists hold."""
+    improve, counts = neighbour_graph._improve_lists, []
 
     def counting(*arguments):
-        n_listed.append(neighbour_graph._count_links(lists := descend(*arguments)))
+        lists = improve(*arguments)
+        counts.append(lists.selectExpr("sum(size(found) + size(roots))").first()[0])
         return lists
 
-    monkeypatch.setattr(neighbour_graph, "_descend", counting)
+    monkeypatch.setattr(neighbour_graph, "_improve_lists", counting)
+    return counts
+
+
+def test_a_loose_crowd_is_counted_exactly_and_doubling_it_only_doubles_what_is_stored(spark, n_listed):
+    dice, most_listed = np.random.default_rng(7), []
+    for size in (2000, 4000):
+        vectors = np.vstack([1 + 0.3 * dice.normal(size=(size, 64)), dice.normal(size=(500, 64))])
+        found = find_near_vectors(table(spark, list(enumerate(vectors.tolist()))))
+        _, n_links, components, _ = np.array(rows_of(found, *RESULT)).T
+        true_links, true_components = brute_force(vectors)
+        assert (n_links == true_links).all() and (components == true_components).all()
+        most_listed.append(max(n_listed))
+    assert most_listed[1] < 2.2 * most_listed[0] and most_listed[1] < true_links.sum() / 40
+
+
+def test_links_that_full_lists_drop_still_count_and_connect(spark, monkeypatch):
+    monkeypatch.setattr(bundles, "CROWD_SIZE", 50)
+    monkeypatch.setattr(meetings, "MEETING_SIZE", 120)
+    dice = np.random.default_rng(8)
+    # A chain of tight crowds, each about one threshold from the next but one, with loose vectors all along it.
+    angles = np.concatenate([np.repeat([0, 0.3, 0.75, 1.05], 200), np.linspace(-0.9, 1.2, 150)])
+    vectors = np.column_stack([np.cos(angles), np.sin(angles), np.zeros((950, 14))]) + dice.normal(0, 0.005, (950, 16))
+    vectors = np.vstack([vectors, vectors[[5, 5, 900]]])
+    found = find_near_vectors(table(spark, list(enumerate(vectors.tolist()))), Descent(list_size=2, max_list_size=2))
+    assert rows_of(found, "vec_id", "n_links", "component_id") == list(zip(range(953), *brute_force(vectors)))
+
+
+def test_crowds_are_bundled_without_losing_a_link_at_their_fringes(spark, monkeypatch, n_listed):
+    monkeypatch.setattr(bundles, "CROWD_SIZE", 50)
+    monkeypatch.setattr(meetings, "MEETING_SIZE", 120)
     dice = np.random.default_rng(6)
     # Two crowds about one threshold apart, and a few vectors all the way from one of them into the distance.
     angles = np.concatenate([np.zeros(600), np.full(300, 0.45), np.linspace(0, -0.9, 30)])
@@ -65,11 +96,12 @@ def test_crowds_are_bundled_without_losing_a_link_at_their_fringes(spark, monkey
 
     found = find_near_vectors(table(spark, list(enumerate(vectors.tolist()))))
     assert rows_of(found, "vec_id", "n_links", "component_id") == list(zip(range(934), *brute_force(vectors)))
-    assert n_listed[0] < brute_force(vectors)[0].sum() / 50
+    assert max(n_listed) < brute_force(vectors)[0].sum() / 50
 
 
 def test_lists_double_until_they_are_not_saturated():
-    assert list(Descent(list_size=8).room_for(np.array([0, 7, 8, 15, 16, 1000]))) == [8, 8, 16, 16, 32, 1024]
+    room = Descent(list_size=8, max_list_size=1500).room_for(np.array([0, 7, 8, 15, 16, 1000, 1024]))
+    assert list(room) == [8, 8, 16, 16, 32, 1024, 1500]
 
 
 def test_a_graph_that_fails_its_audits_is_not_returned(spark, monkeypatch):
