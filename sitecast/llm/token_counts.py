@@ -20,27 +20,30 @@ from pyspark.sql import DataFrame
 
 from sitecast.llm.arrays import pack, reduce_rows, unpack
 from sitecast.llm.texts import annotate, marked_runs
-from sitecast.llm.vocabularies import SPACE_MARK, PieceVocabulary
+from sitecast.llm.vocabularies import PieceVocabulary, UnigramVocabulary
 
 UNKNOWN_PENALTY = 10.0
 
 
-def count_tokens(docs: DataFrame, vocabulary: PieceVocabulary, text_col: str = "text") -> DataFrame:
+def count_tokens(docs: DataFrame, vocabulary: PieceVocabulary | UnigramVocabulary, text_col: str = "text") -> DataFrame:
     """Add `n_tokens`, the pieces in the best segmentation of the normalised text, and their summed `token_score`.
 
-    The vocabulary's scores are taken as unigram log probabilities. A null or empty text has no tokens and scores 0.
+    The count is that of the vocabulary's unigram tokenizer, without special tokens. A null or empty text has none.
     Texts and words of any length count in full, and every row is counted on its own, whatever its other columns hold.
     """
     unknown_score = min(vocabulary.scores.values()) - UNKNOWN_PENALTY
     byte_fallback = vocabulary.has_byte_fallback
     # If no piece or run of unknowns can reach across the start of a word, each distinct word needs solving only once.
     by_word = " " in vocabulary.scores and not any(" " in piece.lstrip(" ") for piece in vocabulary.scores)
-    shared = docs.sparkSession.sparkContext.broadcast((build_automaton(vocabulary.scores), vocabulary.processor))
+    shared = docs.sparkSession.sparkContext.broadcast((build_automaton(vocabulary.scores), vocabulary.segments))
 
     def count(texts: pa.Array) -> dict[str, np.ndarray]:
-        automaton, processor = shared.value
-        normalised = pa.array((processor.normalize(text.as_py()).replace(SPACE_MARK, " ") for text in texts), "string")
-        units, offsets = _split_before_spaces(normalised) if by_word else (normalised, np.arange(len(texts) + 1))
+        automaton, segments_of = shared.value
+        segments = pa.array((segments_of(text.as_py()) for text in texts), pa.list_(pa.string()))
+        units, offsets = segments.values, segments.offsets.to_numpy()
+        if by_word:
+            units, word_offsets = _split_before_spaces(units)
+            offsets = word_offsets[offsets]
         units = units.dictionary_encode()
         distinct = units.dictionary.to_numpy(zero_copy_only=False)
         solved = np.fromiter((viterbi(unit, automaton, unknown_score, byte_fallback) for unit in distinct), "i8, f8")

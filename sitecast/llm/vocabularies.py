@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import json
+import math
 import os
 from dataclasses import dataclass
 
 import tiktoken
 from sentencepiece import SentencePieceProcessor
+from tokenizers import Tokenizer, models, normalizers
 
 # The mark that SentencePiece puts in place of a space.
 SPACE_MARK = "▁"
@@ -23,7 +25,7 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 
 @dataclass(frozen=True)
 class PieceVocabulary:
-    """The pieces of a SentencePiece model that can match text, with plain spaces, and their scores."""
+    """The pieces of a SentencePiece model that can match text, with plain spaces, and their log probabilities."""
 
     scores: dict[str, float]
     has_byte_fallback: bool
@@ -31,13 +33,62 @@ class PieceVocabulary:
 
     @classmethod
     def load(cls, path: str) -> PieceVocabulary:
+        """A unigram model's scores are taken as they are. A BPE model has only ranks, and gets `zipf_scores`."""
         model = SentencePieceProcessor(model_file=path)
         ids = range(model.get_piece_size())
         special_kinds = (model.is_control, model.is_unknown, model.is_unused, model.is_byte)
         ordinary = [piece for piece in ids if not any(is_kind(piece) for is_kind in special_kinds)]
         scores = {model.id_to_piece(piece).replace(SPACE_MARK, " "): model.get_score(piece) for piece in ordinary}
+        if all(score.is_integer() for score in scores.values()):
+            scores = zipf_scores(list(scores))
         return cls(scores, any(map(model.is_byte, ids)), model)
 
+    def segments(self, text: str) -> list[str]:
+        """The parts of a normalised text that are cut into pieces separately."""
+        return [self.processor.normalize(text).replace(SPACE_MARK, " ")]
+
+    def as_tokenizer(self) -> Tokenizer:
+        """The unigram tokenizer with these pieces and scores, for a model that normalises nothing but spaces."""
+        probe = " ﬁÅ\u200b  \t①"
+        if self.segments(probe) != [f" {probe}"]:
+            raise ValueError("The model has normalisation rules that cannot be carried over")
+        reserved = ["<unk>", *(f"<0x{value:02X}>" for value in range(256 * self.has_byte_fallback))]
+        # A text that spells out a reserved name must never be better off with that piece.
+        never = min(self.scores.values()) * (max(map(len, reserved)) + 1)
+        pieces = [(name, never) for name in reserved] + list(self.scores.items())
+        tokenizer = Tokenizer(models.Unigram(pieces, 0, self.has_byte_fallback))
+        tokenizer.normalizer = normalizers.Sequence([normalizers.Prepend(" "), normalizers.Replace(SPACE_MARK, " ")])
+        return tokenizer
+
+
+@dataclass(frozen=True)
+class UnigramVocabulary:
+    """The pieces of a `tokenizers` unigram file and their scores. Special tokens' names in a text are ordinary text."""
+
+    scores: dict[str, float]
+    has_byte_fallback: bool
+    tokenizer: Tokenizer
+
+    @classmethod
+    def load(cls, path: str) -> UnigramVocabulary:
+        tokenizer = Tokenizer.from_file(path)
+        parts = json.loads(tokenizer.to_str())
+        if parts["model"]["type"] != "Unigram" or not all(token["special"] for token in parts["added_tokens"]):
+            raise ValueError(f"{path} is not a plain unigram tokenizer")
+        return cls(dict(parts["model"]["vocab"]), parts["model"]["byte_fallback"], tokenizer)
+
+    def segments(self, text: str) -> list[str]:
+        """The parts that the tokenizer's own normaliser and pre-tokenizer make of a text."""
+        normalizer, splitter = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+        text = text if normalizer is None else normalizer.normalize_str(text)
+        return [text] if splitter is None else [part for part, _ in splitter.pre_tokenize_str(text)]
+
+
+def zipf_scores(pieces: list[str]) -> dict[str, float]:
+    """Log probabilities in inverse proportion to rank. They are multiples of 2 ** -16, so their sums are exact."""
+    total = sum(1 / rank for rank in range(1, len(pieces) + 1))
+    return {piece: round(-math.log(rank * total) * 2**16) / 2**16 for rank, piece in enumerate(pieces, 1)}
+
 
 def fast_encoding(definition: str) -> tiktoken.Encoding | None:
     """A `tokenizers` definition on tiktoken's engine, which is five times as fast; None unless it is plain byte BPE."""

@@ -1,18 +1,20 @@
 from __future__ import annotations
 
+import math
 import random
 from dataclasses import replace
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from tokenizers import Tokenizer, normalizers, pre_tokenizers
 from tokenizers.models import Unigram
 
-from sitecast.llm.queries import document_token_counts, read_table
+from sitecast.llm.queries import PACKING_FILE, document_token_counts, read_table
 from sitecast.llm.token_counts import UNKNOWN_PENALTY, build_automaton, count_tokens, viterbi
-from sitecast.llm.vocabularies import SPACE_MARK
+from sitecast.llm.vocabularies import SPACE_MARK, UnigramVocabulary, tokenizer_file
 from tests.compare import rows_of
-from tests.llm.corpora import documents, prose, with_clashes
+from tests.llm.corpora import documents, numbered, prose, with_clashes
 
 
 def unigram_tokenizer(scores: dict[str, float], byte_fallback: bool) -> Unigram:
@@ -49,6 +51,28 @@ def test_a_corpus_is_counted_like_by_a_unigram_tokenizer(spark, small_dir, vocab
     assert found == list(zip(ids, expected_counts(vocabulary, texts)))
 
 
+def test_counts_equal_those_of_the_vocabularys_own_tokenizer_and_come_near_its_bpe(spark, small_dir, vocabulary):
+    texts = [text for (text,) in rows_of(read_table(spark, small_dir, "documents"), "text")]
+    texts += ["", "  <unk> <0x41> <s>\n", "▁𓀀ﬁ"]
+    counts = [row.n_tokens for row in count_tokens(numbered(spark, texts), vocabulary).collect()]
+    assert counts == [len(encoded) for encoded in vocabulary.as_tokenizer().encode_batch(texts)]
+    assert sum(map(math.exp, vocabulary.scores.values())) == pytest.approx(1, abs=1e-4)
+    assert sum(counts) == pytest.approx(sum(map(len, vocabulary.processor.encode(texts))), rel=0.03)
+
+
+def test_a_unigram_file_is_counted_with_its_own_normaliser_and_splitter(spark, tmp_path):
+    pieces = [("<unk>", 0.0), ("▁", -2.0), ("▁a", -1.5), ("a", -2.0), ("b", -2.5), ("ab", -3.0), ("b▁a", -0.5)]
+    tokenizer = Tokenizer(Unigram([*pieces, ("fi", -4.0)], 0, False))
+    tokenizer.normalizer = normalizers.Sequence([normalizers.NFKC(), normalizers.Lowercase()])
+    tokenizer.pre_tokenizer = pre_tokenizers.Metaspace()
+    tokenizer.save(path := str(tmp_path / "unigram.json"))
+    texts = ["", " ", "AB aﬁb  ab", "xyz a zz", "b a" * 500]
+    counted = count_tokens(numbered(spark, texts), UnigramVocabulary.load(path))
+    assert [row.n_tokens for row in counted.collect()] == [len(tokenizer.encode(text)) for text in texts]
+    with pytest.raises(ValueError, match="unigram"):
+        UnigramVocabulary.load(tokenizer_file(PACKING_FILE))
+
+
 @pytest.mark.parametrize("change", [{}, {"has_byte_fallback": False}, {"scores": {"a": -2.0, " ": -2.0, "a a": -1.0}}])
 def test_odd_rows(spark, vocabulary, change):
     vocabulary = replace(vocabulary, **change)
