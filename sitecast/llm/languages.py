@@ -7,6 +7,7 @@ are fitted by expectation-maximisation, with one Spark job per pass that returns
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 from sitecast.functions.columns import quoted
 from sitecast.llm.arrays import GOLDEN, reduce_rows, run_offsets
 from sitecast.llm.frames import store
-from sitecast.llm.texts import annotate, break_long_words, by_length, byte_class, split_words, text_slices, valid_text
+from sitecast.llm.texts import annotate, by_length, byte_class, code_points, split_words, text_slices, valid_text
 
 UNDETERMINED = "und"
 
@@ -27,11 +28,13 @@ UNDETERMINED = "und"
 MAX_LANGUAGES = 512
 
 _WORD_BYTES = byte_class(rb"[a-z\x80-\xff]")
-# Longer runs are scored in parts of this many characters. With the floor below, no likelihood can then underflow.
-_MAX_WORD_LENGTH = 31
+# With the floor below, the likelihood of a word this long cannot underflow. Longer ones are scored in logarithms.
+_SHORT_WORD = 31
 _UNIFORM_SHARE = 0.01
 _LATTICE_CELLS = 1 << 16
 _CODE_POINT_BITS = 21
+_NO_CHARACTER = 0x110000
+_LONG_WORDS_AT_ONCE = 128
 
 
 class PieceTrie:
@@ -41,7 +44,7 @@ class PieceTrie:
         numbers = {piece: n for n, piece in enumerate(sorted(set(pieces)), 1)}
         prefixes = sorted({piece[:end] for piece in numbers for end in range(len(piece) + 1)})
         states = {prefix: n for n, prefix in enumerate(prefixes)}
-        self.n_pieces = len(numbers) + 1
+        self.n_pieces, self.longest = len(numbers) + 1, max(map(len, numbers), default=1)
         self._piece = np.array([numbers.get(prefix, 0) for prefix in prefixes], np.int32)
 
         # The edge into each state, in a hash table with linear probing. No edge leads into the root, state 0.
@@ -58,19 +61,23 @@ class PieceTrie:
         Starts and ends index the flattened matrix. A group has one start row and one length, and groups are ordered
         by start row.
         """
+        n_words, groups = words.shape[1], []
+        for length, starts, pieces in self.matches(words):
+            for group in itertools.starmap(slice, itertools.pairwise(run_offsets(starts // n_words))):
+                groups.append((starts[group], starts[group] + length * n_words, pieces[group]))
+        return sorted(groups, key=lambda group: group[0][0] // n_words)
+
+    def matches(self, words: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """For each length from 1 on, the starts and pieces of the matches of `lattice`."""
         n_words, characters = words.shape[1], words.ravel()
-        starts, states, groups = np.arange(words.size), np.zeros(words.size, np.int64), []
-        for length in range(1, len(words) + 1):
+        starts, states, length = np.arange(words.size), np.zeros(words.size, np.int64), 1
+        while len(starts) and length <= self.longest:
             states = self._follow(states << _CODE_POINT_BITS | characters[starts + (length - 1) * n_words])
             pieces = self._piece[states]
             matched = np.flatnonzero((pieces > 0) | (length == 1))
-            for group in np.split(matched, run_offsets(starts[matched] // n_words)[1:])[:-1]:
-                groups.append((starts[group], starts[group] + length * n_words, pieces[group]))
+            yield length, starts[matched], pieces[matched]
             going_on = np.flatnonzero((states > 0) & (starts < words.size - length * n_words))
-            if len(going_on) == 0:
-                break
-            starts, states = starts[going_on], states[going_on]
-        return sorted(groups, key=lambda group: group[0][0] // n_words)
+            starts, states, length = starts[going_on], states[going_on], length + 1
 
     def _follow(self, edges: np.ndarray) -> np.ndarray:
         """The state at the end of each edge; 0 where the trie has no such edge."""
@@ -98,13 +105,47 @@ class LanguageModel:
 
     def log_likelihoods(self, words: pa.Array) -> np.ndarray:
         """For each word and language, the log of the summed probabilities of all segmentations of " word"."""
-        result = np.empty((len(words), len(self.languages)))
-        for indices, lattice, n_cells in self._lattices(words):
-            result[indices] = np.log(_forward(lattice, self.probabilities, n_cells, len(indices))[-len(indices) :])
+        result, lengths = np.empty((len(words), len(self.languages))), pc.utf8_length(words).to_numpy()
+        short, long = np.flatnonzero(lengths <= _SHORT_WORD), np.flatnonzero(lengths > _SHORT_WORD)
+        for indices, lattice, n_cells in self._lattices(words.take(short)):
+            forward = _forward(lattice, self.probabilities, n_cells, len(indices))
+            result[short[indices]] = np.log(forward[-len(indices) :])
+        long = long[np.argsort(-lengths[long])]
+        for first in range(0, len(long), _LONG_WORDS_AT_ONCE):
+            some = long[first : first + _LONG_WORDS_AT_ONCE]
+            result[some] = self._long_log_likelihoods(words.take(some))
+        return result
+
+    def _long_log_likelihoods(self, words: pa.Array) -> np.ndarray:
+        """The forward algorithm in logarithms, stretch by stretch, so that its memory does not depend on the words."""
+        characters, offsets = code_points(pc.binary_join_element_wise("", words, " "))
+        lengths, reach, n_languages = np.diff(offsets), self.trie.longest, len(self.languages)
+        result, unfinished, first = np.empty((len(words), n_languages)), np.arange(len(words)), 0
+        forward = np.full((reach, len(words), n_languages), -np.inf)
+        forward[-1] = 0
+        while len(unfinished):
+            n_rows = min(_LATTICE_CELLS // (len(unfinished) * n_languages) + reach, lengths.max() - first)
+            rows = np.arange(first - reach + 1, first + n_rows)[:, None]
+            is_inside = (0 <= rows) & (rows < lengths[unfinished])
+            stretch = np.where(is_inside, characters.take(offsets[unfinished] + rows, mode="clip"), _NO_CHARACTER)
+
+            # For each row, the weights of the pieces that end there, the longest first.
+            matches = list(self.trie.matches(stretch))
+            weights = np.full((len(rows), len(matches), *forward.shape[1:]), -np.inf)
+            for length, starts, pieces in matches:
+                row, word = np.divmod(starts, len(unfinished))
+                weights[row + length - 1, -length, word] = np.log(self.probabilities[pieces])
+            forward = np.concatenate([forward, np.empty((n_rows, *forward.shape[1:]))])
+            for end in range(reach, reach + n_rows):
+                np.logaddexp.reduce(forward[end - len(matches) : end] + weights[end - 1], out=forward[end])
+
+            is_done = lengths[unfinished] <= first + n_rows
+            result[unfinished[is_done]] = forward[lengths[unfinished[is_done]] - first + reach - 1, is_done]
+            forward, unfinished, first = forward[-reach:, ~is_done], unfinished[~is_done], first + n_rows
         return result
 
     def expected_counts(self, words: pa.Array, counts: np.ndarray, language: int) -> np.ndarray:
-        """How often each piece is expected in the segmentations of counted words, by the forward-backward algorithm."""
+        """How often each piece is expected in the segmentations of counted short words, by forward-backward passes."""
         probabilities, expected = self.probabilities[:, language], np.zeros(self.trie.n_pieces)
         for indices, lattice, n_cells in self._lattices(words):
             forward, backward = _forward(lattice, probabilities, n_cells, len(indices)), np.zeros(n_cells)
@@ -132,7 +173,8 @@ def fit_languages(
     """Fit piece probabilities for every label. Rows without a label are ignored, and equal texts count once.
 
     A language with more than `docs_per_language` rows is learnt from a sample of about that many, chosen by a hash of
-    the text; None learns from all. Without any labelled row, the model knows no language.
+    the text; None learns from all. Fitting, unlike scoring, takes a run of over 31 letters as several words. Without
+    any labelled row, the model knows no language.
     """
     trie = PieceTrie(pieces)
     rows = labelled.select(F.col(quoted(label_col)).cast("string"), valid_text(text_col)).toDF("label", "text").dropna()
@@ -159,30 +201,38 @@ def fit_languages(
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
-    """Add `lang_pred`, the likeliest language of the whole text, and `score`, its posterior probability.
+    """Add `lang_pred`, the likeliest language of the whole text, its posterior probability `score`, and `lang_share`.
+
+    A whole text leaves little doubt, so the score is mostly 1. To filter out mixed or garbled texts, use the share: the
+    mean probability of that language when each word is judged alone.
 
     Case, digits and ASCII punctuation play no part. A text that is null or has no letter, and every text if the model
-    knows no language, gets "und" and 0. Of equally likely languages the first in code point order wins. Every row is
-    judged on its own text, whatever its length and its other columns.
+    knows no language, gets "und" and zeros. Of equally likely languages the first in code point order wins. Texts and
+    words of any length are scored uncut, and every row on its own text, whatever its other columns hold.
     """
 
     def identify(texts: pa.Array) -> dict[str, np.ndarray]:
         if not model.languages:
-            return {"lang_pred": [UNDETERMINED] * len(texts), "score": np.zeros(len(texts))}
+            return {"lang_pred": [UNDETERMINED] * len(texts), "score": [0] * len(texts), "lang_share": [0] * len(texts)}
         words, offsets = _words(texts)
-        words = words.dictionary_encode()
+        words, n_words = words.dictionary_encode(), np.diff(offsets)
         of_words, occurrences = model.log_likelihoods(words.dictionary).T.copy(), words.indices.to_numpy()
         joint = np.array([reduce_rows(row.take(occurrences), offsets) for row in of_words]).T + np.log(model.priors)
         posterior = 1 / np.exp(joint - joint.max(axis=1, keepdims=True)).sum(axis=1)
         has_letter = pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)
         likeliest = np.array(model.languages, object)[joint.argmax(axis=1)]
-        return {"lang_pred": np.where(has_letter, likeliest, UNDETERMINED), "score": posterior * has_letter}
+        alone = np.exp(of_words - np.logaddexp.reduce(of_words))[joint.argmax(axis=1).repeat(n_words), occurrences]
+        return {
+            "lang_pred": np.where(has_letter, likeliest, UNDETERMINED),
+            "score": posterior * has_letter,
+            "lang_share": reduce_rows(alone, offsets) / np.maximum(n_words, 1) * has_letter,
+        }
 
-    return annotate(docs, text_col, identify, "lang_pred string, score double")
+    return annotate(docs, text_col, identify, "lang_pred string, score double, lang_share double")
 
 
 def _words(texts: pa.Array) -> tuple[pa.StringArray, np.ndarray]:
-    return split_words(break_long_words(pc.utf8_lower(texts), _MAX_WORD_LENGTH), _WORD_BYTES)
+    return split_words(pc.utf8_lower(texts), _WORD_BYTES)
 
 
 def _forward(lattice: list, probabilities: np.ndarray, n_cells: int, n_words: int) -> np.ndarray:
@@ -204,6 +254,8 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for language, rows in _by_language(batches):
         for part in text_slices(rows["text"]):
             words, counts = _words(rows["text"][part])[0].value_counts().flatten()
+            words, offsets = _words(pc.replace_substring_regex(words, f".{{{_SHORT_WORD}}}", r"\0 "))
+            counts = counts.to_numpy().repeat(np.diff(offsets))
             yield pa.record_batch({"language": pa.repeat(language, len(words)), "word": words, "n": counts})
 
 

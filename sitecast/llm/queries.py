@@ -106,7 +106,8 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's language according to models fitted on the documents that are not held out."""
     pieces = PieceVocabulary.load(tokenizer_file(PIECE_FILE)).scores
     model = fit_languages(read_table(spark, data_dir, "documents").where(~is_held_out()), pieces)
-    return identify_languages(_texts(spark, data_dir), model).select("doc_id", is_held_out(), "lang_pred", "score")
+    identified = identify_languages(_texts(spark, data_dir), model)
+    return identified.select("doc_id", is_held_out(), "lang_pred", "score", "lang_share")
 
 
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -149,7 +150,7 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's number of tokens in the best unigram segmentation, and that segmentation's score."""
+    """Each document's number of tokens by the unigram tokenizer over the standard pieces, and their log probability."""
     return count_tokens(_texts(spark, data_dir), PieceVocabulary.load(tokenizer_file(PIECE_FILE))).drop("text")
 
 

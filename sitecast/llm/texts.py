@@ -69,20 +69,21 @@ def split_words(texts: pa.Array, word_bytes: np.ndarray) -> tuple[pa.StringArray
     return pack(data[in_word], offsets_of(ends - starts)).view(pa.string()), word_offsets
 
 
-def break_long_words(texts: pa.Array, limit: int) -> pa.Array:
-    """The texts with a space after every `limit` characters in a row that are not white space."""
-    return pc.replace_substring_regex(texts, rf"\S{{{limit}}}", r"\0 ")
+def code_points(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The code points of all words, and each word's offset among them."""
+    characters = np.frombuffer(unpack(words)[0].tobytes().decode().encode("utf-32-le"), "<u4")
+    return characters, offsets_of(pc.utf8_length(words).to_numpy())
 
 
 def by_length(words: pa.Array, limit: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Groups of at most `limit` equally long words: their indices, and their code points with a column per word."""
-    lengths = pc.utf8_length(words).to_numpy()
-    code_points = np.frombuffer(unpack(words)[0].tobytes().decode().encode("utf-32-le"), "<u4")
-    starts, order = offsets_of(lengths), np.argsort(lengths, kind="stable")
+    characters, starts = code_points(words)
+    lengths = np.diff(starts)
+    order = np.argsort(lengths, kind="stable")
     for same in np.split(order, run_offsets(lengths[order])[1:-1]):
         for first in range(0, len(same), limit):
             indices = same[first : first + limit]
-            yield indices, code_points[starts[indices] + np.arange(lengths[indices[0]])[:, None]]
+            yield indices, characters[starts[indices] + np.arange(lengths[indices[0]])[:, None]]
 
 
 def annotate(docs: DataFrame, text_col: str, describe: Callable[[pa.Array], Mapping], schema: str) -> DataFrame:

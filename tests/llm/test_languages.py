@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import math
 import random
+import re
 
 import numpy as np
 import pyarrow as pa
@@ -36,6 +37,35 @@ def test_forward_algorithm_sums_over_all_segmentations(toy):
     np.testing.assert_allclose(toy.log_likelihoods(pa.array(WORDS)), np.log(expected))
 
 
+def plain_log_likelihood(model: LanguageModel, word: str) -> np.ndarray:
+    text, forward = f" {word}", [np.zeros(2)]
+    for end in range(1, len(text) + 1):
+        tails = [text[start:end] for start in range(max(end - 3, 0), end)]
+        ways = [(tail, PIECES.index(tail) + 1 if tail in PIECES else 0) for tail in tails]
+        sums = [forward[-len(tail)] + np.log(model.probabilities[n]) for tail, n in ways if n or len(tail) == 1]
+        forward.append(np.logaddexp.reduce(sums))
+    return forward[-1]
+
+
+@pytest.mark.parametrize("n_cells", [100, 1 << 16])
+def test_long_runs_are_scored_uncut(toy, monkeypatch, n_cells):
+    monkeypatch.setattr(languages, "_LATTICE_CELLS", n_cells)
+    dice = random.Random(3)
+    runs = ["".join(dice.choices("aabbéx", k=length)) for length in [5, 10_000, *range(30, 200)]] + ["ab" * 5_000]
+    expected = [plain_log_likelihood(toy, run) for run in runs]
+    np.testing.assert_allclose(toy.log_likelihoods(pa.array(runs)), expected, rtol=1e-12)
+
+
+def test_whole_texts_match_a_plain_computation(spark, toy):
+    texts = ["www.example.org/articles/babababababab", "ABA béé, ba", "é" * 40 + " a", "b"]
+    found = identify_languages(numbered(spark, texts), toy).collect()
+    for text, row in zip(texts, found):
+        of_words = np.exp([plain_log_likelihood(toy, word) for word in re.findall("[a-zé]+", text.lower())])
+        joint = of_words.prod(axis=0)
+        assert row.lang_pred == toy.languages[joint.argmax()] and row.score == pytest.approx(joint.max() / joint.sum())
+        assert row.lang_share == pytest.approx((of_words[:, joint.argmax()] / of_words.sum(axis=1)).mean())
+
+
 def test_expected_counts_weigh_all_segmentations(toy):
     counts, expected = np.arange(1, len(WORDS) + 1), np.zeros(len(PIECES) + 1)
     for word, count in zip(WORDS, counts):

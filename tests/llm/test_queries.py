@@ -18,7 +18,7 @@ STATEMENTS = {
 
 COLUMNS = {
     "repeated_passages": "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept_sha256 string",
-    "document_languages": "doc_id bigint, held_out boolean, lang_pred string, score double",
+    "document_languages": "doc_id bigint, held_out boolean, lang_pred string, score double, lang_share double",
     "document_licenses": (
         "doc_id bigint, n_words bigint, n_base bigint, first_word bigint, last_word bigint, base_labels string, "
         "labels string, score double"
