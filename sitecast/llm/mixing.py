@@ -66,10 +66,10 @@ def plan_mix(sized: DataFrame, weights: DataFrame, total_share: float = 1.0, max
 
 def count_repeats(docs: DataFrame, plan: DataFrame, draw: Column, source_col: str = "source") -> DataFrame:
     """Add `source_size`, `target` and `repeats`, how often the mix takes the row; 0 if the plan lacks its source."""
-    shares = plan.select("source", "source_size", "target", F.struct("epochs", "cutoff").alias("_share"))
+    shares = plan.select("source", "source_size", "target", F.struct("epochs", "cutoff").alias("repeats"))
     planned = attach(docs, F.col(quoted(source_col)), shares)
-    repeats = F.expr("int(coalesce(_share.epochs, 0))") + F.when(draw < F.col("_share.cutoff"), 1).otherwise(0)
-    return planned.withColumn("repeats", repeats).drop("_share")
+    repeats = F.expr("int(coalesce(repeats.epochs, 0))") + F.when(draw < F.col("repeats.cutoff"), 1).otherwise(0)
+    return planned.withColumn("repeats", repeats)
 
 
 def take_mix(docs: DataFrame, plan: DataFrame, draw: Column, source_col: str = "source") -> DataFrame:

@@ -39,6 +39,23 @@ def test_excess_is_shared_out_until_no_source_is_above_its_cap(spark):
     assert targets == {"a": 30, "b": 450, "c": 1260, None: 1230, "idle": 0, "void": 0}
 
 
+@pytest.mark.parametrize("seed", range(3))
+def test_targets_match_clamping_one_source_at_a_time(spark, seed):
+    dice = random.Random(seed)
+    sizes = {str(n): int(dice.lognormvariate(5, 2)) for n in range(30)}
+    given = {source: dice.choice([5.0, 2.0, 1.0]) for source in sizes}
+    clamped = {}
+    while True:
+        free = sizes.keys() - clamped.keys()
+        level = (1.5 * sum(sizes.values()) - sum(clamped.values())) / sum(given[source] for source in free)
+        if not (above := [source for source in free if given[source] * level > 2 * sizes[source]]):
+            break
+        clamped[above[0]] = 2 * sizes[above[0]]
+    plan = mixing.plan_mix(sized(spark, sizes.items()), weights(spark, *given.items()))
+    expected = {source: given[source] * level for source in free} | clamped
+    assert dict(rows_of(plan, "source", "target")) == pytest.approx(expected)
+
+
 @pytest.mark.parametrize("broadcast_bytes", [0, 10**6])
 def test_the_first_draws_of_each_source_fill_its_target(spark, monkeypatch, broadcast_bytes):
     monkeypatch.setattr(joins, "BROADCAST_BYTES", broadcast_bytes)
@@ -58,3 +75,5 @@ def test_the_mix_repeats_rows_unchanged(spark):
     plan = mixing.plan_mix(docs, weights(spark, ("a", 1.0), ("c", 1.0)))
     expected = [row for row in rows_of(docs) for _ in range({"a": 2, "b": 0, "c": 1}[row[1]])]
     assert rows_of(mixing.take_mix(docs, plan, F.col("draw"))) == expected
+    counted = mixing.count_repeats(with_clashes(once, "_share", "epochs"), plan, F.col("draw"))
+    assert rows_of(counted, "_share", "epochs", "repeats") == [("_share", "epochs", n) for n in range(3)]

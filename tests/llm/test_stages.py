@@ -9,6 +9,7 @@ import corpus_pipeline
 from sitecast.llm import stages
 from sitecast.llm.frames import store
 from sitecast.llm.queries import read_table
+from sitecast.operators import joins
 from tests.compare import rows_of
 from tests.llm.corpora import prose, with_clashes, write_tables
 from tests.stopping import stop_before_commit
@@ -63,6 +64,17 @@ def test_repeated_passages_are_cut_out_of_later_documents(outputs, corpus):
     assert after[212].text == corpus[1][212].partition("¶")[0] + "¶!" and after[212].n_chars == len(after[212].text)
 
 
+def test_maps_and_structs_pass_through_salted_joins_with_the_same_result(spark, corpus, outputs, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", -1)
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", 1)
+    nested = "map('id', doc_id) AS tags", "struct(map(1, 2) AS inner) AS _share"
+    docs = read_table(spark, corpus[0], "documents").selectExpr("*", *nested)
+    for _, stage in corpus_pipeline.STAGES:
+        assert all(row.tags == {"id": row.doc_id} and row["_share"].inner == {1: 2} for row in docs.collect())
+        docs = store(stage(spark, docs, corpus[0]))
+        assert ids(docs.collect()) == ids(outputs[stage])
+
+
 def test_the_mix_repeats_documents_and_all_of_it_is_packed(outputs):
     mixed = outputs[stages.mix_sources]
     assert set(mixed) <= set(outputs[stages.cut_repeated_passages]) and max(ids(mixed).values()) == 2
