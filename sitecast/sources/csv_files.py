@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import csv
 from collections.abc import Sequence
+from enum import StrEnum
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -12,6 +14,7 @@ from sitecast.functions.columns import quoted
 from sitecast.functions.dates import parse_iso_date
 from sitecast.functions.text import parse_decimal, parse_whole_number
 from sitecast.functions.values import nan_to_null
+from sitecast.sources.csv_records import leaves_field_open, read_records
 from sitecast.sources.paths import SharedPath
 from sitecast.sources.tables import SCHEMAS
 
@@ -24,23 +27,77 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
-# A file whose fields may span lines is read by one task, so no file is allowed to grow large.
+# Parts of this size can be read whole, one per task, without a search for line breaks in their fields.
 ROWS_PER_FILE = 250_000
 
+# A file is worth splitting if it is larger than this and holds the share of at least two tasks.
+_SMALL_FILE_BYTES = 1 << 20
+
+
+class Split(StrEnum):
+    """How CSV files are divided among tasks. For well-formed files this changes the plan, never the result."""
+
+    FILES = "files"
+    """Each file is read by one task."""
+    LINES = "lines"
+    """Files are cut at any line end, which is right only if no field holds a line break."""
+    RECORDS = "records"
+    """Files are cut at any line end, and records that span lines are joined again; see `csv_records`."""
 
-def read_csv(spark: SparkSession, paths: str | Sequence[str], schema: StructType | str | None = None) -> DataFrame:
-    """Read CSV files that share one header. It must match `schema`; without a schema, types are inferred."""
-    paths = [paths] if isinstance(paths, str) else list(paths)
-    reader = spark.read.options(**_DIALECT, multiLine=True, enforceSchema=False, inferSchema=schema is None)
-    return reader.csv(paths, schema=schema)
 
+def choose_split(spark: SparkSession, paths: Sequence[str]) -> Split:
+    """The cheapest way that keeps all cores busy. If some file is large, this scans the lines once, in parallel."""
+    lines = spark.read.text(paths)
+    largest, total = spark.read.load(paths, "binaryFile").agg(F.max("length"), F.sum("length")).first()
+    if not total or largest <= _SMALL_FILE_BYTES or largest * lines.rdd.getNumPartitions() < 2 * total:
+        return Split.FILES
+    return Split.LINES if lines.where(leaves_field_open(F.col("value"))).isEmpty() else Split.RECORDS
 
-def read_csv_columns(spark: SparkSession, path: str, schema: str, optional: Sequence[str] = ()) -> DataFrame:
-    """Pick the columns of `schema` from a CSV by name and give them their declared types, ignoring all others.
+
+def read_csv(
+    spark: SparkSession,
+    paths: str | Sequence[str],
+    schema: StructType | str | None = None,
+    infer_types: bool = True,
+    split: Split | None = None,
+) -> DataFrame:
+    """Read CSV files of any size that share one header. Quoted fields may hold line breaks.
+
+    The header must match `schema`. Without a schema, types are inferred, or else all columns are text. A caller who
+    knows the files can name the `split`, which saves the scan of `choose_split`.
+    """
+    paths = [paths] if isinstance(paths, str) else list(paths)
+    split = split or (choose_split(spark, paths) if paths else Split.FILES)
+    reader = spark.read.options(**_DIALECT, enforceSchema=False, inferSchema=infer_types and schema is None)
+    if split == Split.RECORDS:
+        return _parse_records(read_records(spark, paths), reader, schema)
+    return reader.csv(paths, schema=schema, multiLine=split == Split.FILES)
+
+
+def _parse_records(records: DataFrame, reader: DataFrameReader, schema: StructType | str | None) -> DataFrame:
+    spark, rows = records.sparkSession, records.where("record > 0").select("text")
+    headers = records.where("record = 0").groupBy("text").agg(F.min("file").alias("file")).orderBy("file").collect()
+    if schema is None:
+        # Only on the JVM side does Spark's reader infer from a table of records.
+        headed = spark.createDataFrame(headers[:1], "text string, file string").select("text").union(rows)
+        strings = getattr(headed._jdf, "as")(spark._jvm.org.apache.spark.sql.Encoders.STRING())
+        schema = DataFrame(reader._jreader.csv(strings), spark).schema
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    for header, file in headers:
+        if [name.lower() for name in next(csv.reader([header]))] != [name.lower() for name in schema.names]:
+            raise ValueError(f"The header of {file} is not {','.join(schema.names)}")
+    options = {name: str(value) for name, value in _DIALECT.items()}
+    return rows.select(F.from_csv("text", schema.toDDL(), options).alias("fields")).select("fields.*")
+
+
+def read_csv_columns(
+    spark: SparkSession, path: str, schema: str, optional: Sequence[str] = (), keep_others: bool = False
+) -> DataFrame:
+    """Pick the columns of `schema` from a CSV by name and give them their declared types. Others can follow, as text.
 
     An ill-formed field becomes null. Absent columns are an error unless they are `optional`.
     """
-    text = spark.read.options(**_DIALECT, multiLine=True, enforceSchema=False).csv(path)
+    text = read_csv(spark, path, infer_types=False)
     types = {field.name: field.dataType.simpleString() for field in StructType.fromDDL(schema)}
     missing = [name for name in types if name not in text.columns and name not in optional]
     if missing:
@@ -53,7 +110,8 @@ def read_csv_columns(spark: SparkSession, path: str, schema: str, optional: Sequ
         parse = {"double": parse_decimal, "date": parse_iso_date}.get(data_type)
         return parse(field) if parse else field.try_cast(data_type)
 
-    return text.select(*(typed(name, data_type).alias(name) for name, data_type in types.items()))
+    others = [quoted(name) for name in text.columns if keep_others and name not in types]
+    return text.select(*(typed(name, data_type).alias(name) for name, data_type in types.items()), *others)
 
 
 def read_incidents_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -63,8 +121,8 @@ def read_incidents_csv(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_sites_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read a lookup with the columns site and name."""
-    return read_csv_columns(spark, path, SCHEMAS["sites"])
+    """Read a lookup with the columns site and name. Any further ones are kept as text."""
+    return read_csv_columns(spark, path, SCHEMAS["sites"], keep_others=True)
 
 
 def write_csv(table: DataFrame, path: str, partition_by: str | None = None) -> None:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -48,6 +48,11 @@ class SharedPath:
         """The size of all files below this path."""
         return self._file_system.getContentSummary(self._path).getLength()
 
+    def first_bytes(self, count: int) -> bytes:
+        """The start of this file."""
+        with closing(self._file_system.open(self._path)) as stream:
+            return bytes(stream.readNBytes(count))
+
     def create_folder(self) -> None:
         """Create this folder unless it exists."""
         self._file_system.mkdirs(self._path)
