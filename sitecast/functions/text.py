@@ -43,6 +43,13 @@ def split_fields(line: Column) -> Column:
     return F.when(line.contains('"'), F.split(unquoted, "\n")).otherwise(F.split(line, ","))
 
 
+def csv_field(text: Column) -> Column:
+    """Text as a CSV field: empty for null, and quoted, with inner quotes doubled, where a reader needs that."""
+    needs_quotes = text.contains(",") | text.contains('"') | text.contains("\n") | text.contains("\r")
+    in_quotes = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+    return F.when(needs_quotes, in_quotes).otherwise(F.coalesce(text, F.lit("")))
+
+
 def empty_to_null(text: Column) -> Column:
     """Use one marker for missing text: null."""
     return F.nullif(text, F.lit(""))

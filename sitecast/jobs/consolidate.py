@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,8 +10,13 @@ from pyspark.sql.types import StructType
 
 from sitecast.export_format import DEFAULT_FORMAT, ExportFormat
 from sitecast.operators.cleaning import UNREADABLE_ERROR, clean_files, summarise_cleaning
-from sitecast.operators.combining import combine_exports, has_bad_name_dates, name_dates, review_headers
-from sitecast.operators.joins import measured_bytes
+from sitecast.operators.combining import (
+    combine_exports,
+    combine_folders,
+    has_bad_name_dates,
+    name_dates,
+    review_headers,
+)
 from sitecast.operators.parsing import (
     RECORD_COLUMNS,
     accepted_records,
@@ -22,15 +26,13 @@ from sitecast.operators.parsing import (
     screen_records,
 )
 from sitecast.operators.sites import site_dimension
-from sitecast.sources.csv_files import read_csv, read_sites_csv, write_combined_csv, write_csv
+from sitecast.sources.csv_files import Split, read_csv, read_sites_csv, write_combined_csv, write_csv
+from sitecast.sources.csv_tables import CsvTable, write_csv_tables
 from sitecast.sources.folders import FileSource, open_files, write_folders
 from sitecast.sources.paths import SharedPath
 from sitecast.sources.scratch import materialize, stash
 from sitecast.sources.tables import write_table
 
-# So many folders' tables are written at a time, which keeps a cluster busy when each folder is small.
-FOLDERS_AT_ONCE = 8
-
 ARCHIVE_CSV_SCHEMA = "row_id bigint, measure string, site bigint, date date, start_hour int, value double, name string"
 
 
@@ -79,26 +81,22 @@ def write_combined_exports(
 ) -> DataFrame:
     """Write each folder's exports as one CSV table `<output>/combined_<folder>`, and return all of them.
 
-    `sites` is the lookup or the path of its CSV. A table has all columns of its own folder's exports, or just a header
-    if they have no record. Empty and unreadable files are skipped with a warning and listed in `<output>/problems`, as
-    are hand-saved names with bad dates; in strict mode those names stop the run before it writes. The returned rows
-    have the columns that all folders share. They are computed only if used, as CSV cannot tell empty text from null.
+    `sites` is the lookup or the path of its CSV. A table has all columns of the lookup and of its own folder's exports,
+    or just a header if they have no record. Empty and unreadable files are skipped with a warning and listed in
+    `<output>/problems`, as are hand-saved names with bad dates; in strict mode those stop the run before it writes.
+
+    The files are scanned twice however many folders there are: for the headers, and to write all tables. The returned
+    rows have the columns that all folders share. They take a third scan if used, as CSV cannot tell empty from null.
     """
     SharedPath(spark, output).require_new()
-    sites = (sites if isinstance(sites, DataFrame) else read_sites_csv(spark, sites)).select("site", "name")
-    sites_bytes = measured_bytes(sites)
+    sites = sites if isinstance(sites, DataFrame) else read_sites_csv(spark, sites)
     exports = open_exports(open_files(spark, files), export_format)
-    further_columns, problems = review_headers(exports, strict, export_format)
-
-    def write(folder: str) -> None:
-        own = exports.where(F.col("folder") == folder)
-        combined = combine_exports(own, sites, further_columns[folder], export_format, sites_bytes)
-        write_csv(combined.drop("folder", "file_name"), f"{output}/combined_{quote(folder, safe='')}")
-
-    with ThreadPoolExecutor(FOLDERS_AT_ONCE) as pool:
-        list(pool.map(write, further_columns))
-    write_table(problems, f"{output}/problems")
-    return combine_exports(exports, sites, None, export_format, sites_bytes)
+    review = review_headers(exports, strict, export_format)
+    rows, headers = combine_folders(exports, sites, review, export_format)
+    tables = {folder: CsvTable(f"combined_{quote(folder, safe='')}", header) for folder, header in headers.items()}
+    write_csv_tables(rows, "folder", tables, output)
+    write_table(review.problems, f"{output}/problems")
+    return combine_exports(exports, sites, None, export_format)
 
 
 def import_folders(
@@ -159,4 +157,4 @@ def read_archive_csv(spark: SparkSession, root: str) -> DataFrame:
     if not SharedPath(spark, root).exists():
         raise FileNotFoundError(f"No such folder: {root}")
     folders = [f"{root}/{name}" for name in SharedPath(spark, root).child_names() if name.startswith("combined_")]
-    return read_csv(spark, folders, ARCHIVE_CSV_SCHEMA)
+    return read_csv(spark, folders, ARCHIVE_CSV_SCHEMA, split=Split.FILES)

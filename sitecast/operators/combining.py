@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sitecast.export_format import DEFAULT_FORMAT, ExportFormat
+from sitecast.functions.columns import compute_once, quoted
 from sitecast.functions.file_names import ending_date_range, four_token_date_range, has_four_tokens, is_export
 from sitecast.operators.incidents import MalformedDateError
 from sitecast.operators.joins import join_lookup
@@ -56,22 +57,47 @@ def combine_exports(
     sites: DataFrame,
     further_columns: Mapping[str, str] | None = None,
     export_format: ExportFormat = DEFAULT_FORMAT,
-    sites_bytes: int | None = None,
 ) -> DataFrame:
     """The records of `open_exports` with their file's dates and the lookup's names, and with folder and file_name.
 
     Pass a folder's `further_columns` from `review_headers` to keep all its other export columns, as text.
     """
     names = further_columns or {}
-    dated = exports.withColumn("_days", name_dates(export_format)).select("*", "_days.*").drop("_days")
     placeholders = {header_name: f"_further_{index}" for index, header_name in enumerate(names)}
-    records = export_records(dated, {name: name for name in _KNOWN_COLUMNS} | placeholders, export_format)
     kept = [F.col(placeholders[header_name]).alias(name) for header_name, name in names.items()]
-    narrow = records.drop("line", "fields", "column_names")
-    combined = attach_site_names(narrow, sites.select("site", "name"), sites_bytes)
+    narrow = _dated_records(exports, placeholders, export_format).drop("fields")
+    combined = attach_site_names(narrow, sites.select("site", "name"))
     return combined.select("folder", "file_name", *COMBINED_COLUMNS, *kept)
 
 
+def combine_folders(
+    exports: DataFrame, sites: DataFrame, review: HeaderReview, export_format: ExportFormat = DEFAULT_FORMAT
+) -> tuple[DataFrame, dict[str, list[str]]]:
+    """The combined rows of all folders in one table, although their columns differ, and each folder's column names.
+
+    A row has its `folder`, the `COMBINED_COLUMNS`, an array with its own folder's further export columns, and then the
+    lookup's further columns, as text.
+    """
+    details = [name for name in sites.columns if name not in ("site", "name")]
+    placeholders = [f"_detail_{index}" for index in range(len(details))]
+    lookup = sites.select("site", "name", *(F.col(quoted(name)).cast("string") for name in details))
+
+    # The review's names are on the driver already, so they are small enough to broadcast.
+    wanted = [(folder, list(names)) for folder, names in review.further_columns.items()]
+    wanted = F.broadcast(exports.sparkSession.createDataFrame(wanted, "folder string, wanted array<string>"))
+    positions = F.expr("transform(wanted, name -> int(array_position(column_names, name)) - 1)")
+    located = compute_once(exports.join(wanted, "folder"), {"positions": positions}).drop("wanted")
+    further = F.expr("transform(positions, position -> get(fields, position))")
+    records = _dated_records(located, {}, export_format).withColumn("further", further).drop("fields", "positions")
+
+    combined = attach_site_names(records, lookup.toDF("site", "name", *placeholders))
+    headers = {
+        folder: [*COMBINED_COLUMNS, *_distinct_names([*names, *details])]
+        for folder, names in review.further_columns.items()
+    }
+    return combined.select("folder", *COMBINED_COLUMNS, "further", *placeholders), headers
+
+
 def first_combined_rows(files: DataFrame, sites: DataFrame, count: int) -> DataFrame:
     """The first `count` combined rows by file, line and lookup name.
 
@@ -125,15 +151,25 @@ def union_by_name(tables: Sequence[DataFrame]) -> DataFrame:
     return reduce(lambda stacked, table: stacked.unionByName(table, allowMissingColumns=True), tables)
 
 
+def _dated_records(exports: DataFrame, further: Mapping[str, str], export_format: ExportFormat) -> DataFrame:
+    dated = exports.withColumn("_days", name_dates(export_format)).select("*", "_days.*").drop("_days")
+    records = export_records(dated, {name: name for name in _KNOWN_COLUMNS} | dict(further), export_format)
+    return records.drop("line", "column_names")
+
+
 def _name_further_columns(header_names: Sequence[str]) -> dict[str, str]:
+    further = [name for name in header_names if name not in ("", *_KNOWN_COLUMNS)]
+    return dict(zip(further, _distinct_names(further)))
+
+
+def _distinct_names(wanted: Sequence[str]) -> list[str]:
     """Spark ignores case in column names, so a name that is taken, such as `Value`, gets a number: `Value_2`."""
-    taken, names = {"folder", "file_name", *COMBINED_COLUMNS}, {}
-    for header_name in header_names:
-        if header_name not in ("", *_KNOWN_COLUMNS):
-            name, number = header_name, 1
-            while name.lower() in taken:
-                number += 1
-                name = f"{header_name}_{number}"
-            taken.add(name.lower())
-            names[header_name] = name
+    taken, names = {"folder", "file_name", *COMBINED_COLUMNS}, []
+    for original in wanted:
+        name, number = original, 1
+        while name.lower() in taken:
+            number += 1
+            name = f"{original}_{number}"
+        taken.add(name.lower())
+        names.append(name)
     return names

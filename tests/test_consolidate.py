@@ -9,7 +9,7 @@ import pytest
 from sitecast.cli import main
 from sitecast.export_format import FOOTER_MARKER, ExportFormat
 from sitecast.jobs import consolidate
-from sitecast.operators import combining
+from sitecast.operators import combining, joins
 from sitecast.operators.cleaning import clean_files
 from sitecast.operators.incidents import MalformedDateError
 from sitecast.operators.parsing import export_records, read_records
@@ -19,6 +19,7 @@ from sitecast.sources.folders import read_folder, write_folders
 from sitecast.sources.paths import SharedPath
 from sitecast.sources.tables import load_table
 from tests.compare import rows_of
+from tests.measuring import counting_reads
 
 # Content, with <M> for the marker; lines before and after; stored content, or None if it stays as it is.
 CLEANING_CASES = [
@@ -130,6 +131,37 @@ def test_each_folder_keeps_all_its_own_columns_and_no_others(spark, folder, tmp_
     assert list(other) == [*combining.COMBINED_COLUMNS, "Value_2", "flag"]
 
 
+@pytest.mark.parametrize("n_folders", [8, 80])
+def test_files_are_scanned_three_times_however_many_folders_there_are(spark, tmp_path, n_folders):
+    files = spark.range(0, 3 * n_folders, 1, 2).selectExpr(
+        f"concat('m', id % {n_folders}) AS folder",
+        "concat(id, '.csv') AS file_name",
+        "concat(folder, '/', file_name) AS path",
+        "binary(concat('of_', folder, ',site\\n', id, ',1')) AS content",
+    )
+    files, n_read = counting_reads(files)
+    sites = spark.sql("SELECT 1L AS site, 'Alpha' AS name")
+    assert consolidate.write_combined_exports(spark, files, sites, str(tmp_path / "out")).count() == 3 * n_folders
+    assert n_read.value == 3 * 3 * n_folders
+    for n in range(n_folders):
+        rows = read_parts(tmp_path / f"out/combined_m{n}")
+        assert sorted(int(row[f"of_m{n}"]) for row in rows) == [n, n + n_folders, n + 2 * n_folders]
+        assert all(list(row) == [*combining.COMBINED_COLUMNS, f"of_m{n}"] for row in rows)
+
+
+@pytest.mark.parametrize("broadcast_bytes", [0, 1 << 20])
+def test_further_columns_of_the_lookup_are_kept(spark, folder, tmp_path, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", broadcast_bytes)
+    (tmp_path / "wide.csv").write_text('air.basin,site,flag,name\n"North, upper",9,007,Iota\n')
+    consolidate.write_combined_exports(spark, str(folder), str(tmp_path / "wide.csv"), str(tmp_path / "out"))
+    rows = read_parts(tmp_path / "out/combined_TEMP")
+    assert sorted((row["site"], row["flag"], row["air.basin"], row["flag_2"]) for row in rows) == [
+        ("1", "", "", ""),
+        ("2", "", "", ""),
+        ("9", 'q,"r"', "North, upper", "007"),
+    ]
+
+
 def test_importing_accounts_for_every_export_and_goes_on_past_bad_ones(spark, folder, tmp_path):
     for name in ("gone.csv", "gone.csv.tmp"):
         (folder / name).symlink_to(tmp_path / "absent")
