@@ -19,6 +19,7 @@ from sitecast.operators.fetching import (
     SKIPPED,
     FetchPolicy,
     fetch_in_waves,
+    list_attempts,
 )
 from sitecast.operators.incidents import CREATED, EXTINGUISHED, incident_ranges, require_well_formed, validate_incidents
 from sitecast.operators.joins import join_lookup
@@ -59,6 +60,10 @@ class PayloadStore:
         self.failures = StoredTable(spark, f"{path}/failures")
         self.existing = existing
 
+    def attempts(self) -> DataFrame:
+        """Every attempt of every run in `log`, with its outcome and times. They are committed with the payloads."""
+        return list_attempts(self.log.read())
+
     def files(self) -> DataFrame:
         """Every stored file, as a file table."""
         fetched = (
@@ -140,6 +145,11 @@ def download_exports(
     return fetch_missing(requests, PayloadStore(spark, output, existing), transport, policy)
 
 
+def write_attempt_log(store: PayloadStore, output: str) -> DataFrame:
+    """Write a store's `attempts` as the table `output`, for reading without the payloads, and return it."""
+    return write_table(store.attempts(), output)
+
+
 def fetch_missing(
     requests: DataFrame,
     store: PayloadStore,
@@ -172,7 +182,8 @@ def fetch_missing(
         "run": F.lit(run),
         "modified_at": F.localtimestamp(),
     }
-    fetch_in_waves(pending, transport, lambda results: store.log.append(results.withColumns(facts)), policy)
+    fetch_in_waves(pending, transport, lambda wave: store.log.append(wave.withColumns(facts), compact=False), policy)
+    store.log.compact()
 
     results = store.log.read().where(in_this_run).select(*FILE_KEY, "status", "attempts", "n_bytes", "sha256", "error")
     outcomes = materialize(requests.join(results, FILE_KEY, "left").fillna({"status": SKIPPED, "attempts": 0}))
@@ -199,23 +210,25 @@ def refetch_incomplete(
     named = with_name_parts(files).selectExpr(
         "path", "folder AS measure", "file_name", "start_date", "end_date", "sha2(content, 256) AS old_sha256"
     )
-    pending = materialize(requests_for_files(incomplete.join(named, "path"), catalogue, base_url))
-    before = pending.selectExpr("path", "expected_hours", "found_hours AS old_hours", "old_sha256")
+    known = incomplete.join(named, "path").withColumnRenamed("found_hours", "old_hours")
+    pending = materialize(requests_for_files(known, catalogue, base_url))
 
-    def keep(results: DataFrame) -> None:
-        with short_lived_folder(results.sparkSession, "refetch") as folder:
-            names = {"path": F.concat_ws("/", *FILE_KEY), "folder": F.col("measure"), "run": F.lit(run)}
-            store.refetches.append(_compare_versions(write_table(results.withColumns(names), f"{folder}/new"), before))
+    def keep(wave: DataFrame) -> None:
+        with short_lived_folder(wave.sparkSession, "refetch") as folder:
+            fetched = write_table(wave.withColumns({"folder": F.col("measure"), "run": F.lit(run)}), f"{folder}/new")
+            store.refetches.append(_compare_versions(fetched), compact=False)
 
-    fetch_in_waves(pending, transport, keep, policy)
+    # What is known of a stored file travels with its request, so that a wave looks nothing up.
+    fetch_in_waves(pending, transport, keep, policy, carried=["path", "expected_hours", "old_hours", "old_sha256"])
+    store.refetches.compact()
     outcomes = store.refetches.read().where(F.col("run") == run)
     return outcomes.drop("run", "folder", "file_name", "content", "modified_at")
 
 
-def _compare_versions(fetched: DataFrame, before: DataFrame) -> DataFrame:
+def _compare_versions(fetched: DataFrame) -> DataFrame:
     """Rows for the log of refetches. Only a payload with more hours than the stored file is kept."""
     hours = download_completeness(fetched.where(F.col("status") == FETCHED))
-    compared = fetched.join(hours.selectExpr("path", "found_hours AS new_hours"), "path", "left").join(before, "path")
+    compared = fetched.join(hours.selectExpr("path", "found_hours AS new_hours"), "path", "left")
     return compared.withColumns(
         {
             "action": F.expr("if(new_hours IS NULL, 'failed', if(new_hours > old_hours, 'replaced', 'kept'))"),
@@ -224,4 +237,4 @@ def _compare_versions(fetched: DataFrame, before: DataFrame) -> DataFrame:
             "content": F.expr("if(new_hours > old_hours, content, NULL)"),
             "modified_at": F.localtimestamp(),
         }
-    ).drop("measure", "status", "old_sha256")
+    ).drop("measure", "status", "old_sha256", "attempt_log")

@@ -1,47 +1,63 @@
-"""Fetching a table of requests through a transport, politely and with retries."""
+"""Fetching a table of requests through a transport, politely and with retries.
+
+Requests go in waves of bounded size. A wave is one task, whose threads keep its share of the request limit in flight,
+so the limit is reached on any number of cores. Several waves run side by side, each in a job of its own, so a slow
+request delays the commit of its own wave only.
+"""
 
 from __future__ import annotations
 
 import logging
 import math
-from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
+import threading
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from concurrent.futures import FIRST_COMPLETED, ThreadPoolExecutor, as_completed, wait
+from contextlib import AbstractContextManager, closing, nullcontext
+from dataclasses import dataclass, replace
+from datetime import UTC, datetime
+from functools import partial
 from typing import Any
 
 import pyarrow as pa
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from sitecast.operators.manifest import FILE_KEY
 from sitecast.operators.ordering import total_before
 from sitecast.sources.scratch import short_lived_folder
-from sitecast.sources.transports import Transport
+from sitecast.sources.transports import Answer, Transport
 
 log = logging.getLogger(__name__)
 
+Request = dict[str, Any]
+
+# How a request ends, and how one attempt at it does.
 FETCHED, FAILED, SKIPPED = "fetched", "failed", "skipped"
+OK, HTTP_ERROR, TIMEOUT, NO_ANSWER = "ok", "http_error", "timeout", "no_answer"
 
-RESULT_SCHEMA = "measure string, file_name string, status string, attempts int, error string, content binary"
-_ARROW_RESULT = pa.schema(
-    [
-        ("measure", pa.string()),
-        ("file_name", pa.string()),
-        ("status", pa.string()),
-        ("attempts", pa.int32()),
-        ("error", pa.string()),
-        ("content", pa.binary()),
-    ]
+RESULT_SCHEMA = (
+    "measure string, file_name string, status string, attempts int, error string, content binary, attempt_log "
+    "array<struct<attempt: int, outcome: string, http_status: int, started_at: timestamp, ended_at: timestamp>>"
 )
 
 # A task hands its payloads on whenever it holds this many bytes.
 _BYTES_PER_BATCH = 16 << 20
 
+# Waves run side by side only as far as each gets this much of the request limit, lest a slow request block its own.
+_LEAST_SHARE = 5
+
+# For each request in flight, a task has this many under way. The others wait to retry, or for a free slot.
+_THREADS_PER_SLOT = 4
+
 
 @dataclass(frozen=True)
 class FetchPolicy:
     """How hard to press the portal. The wait between attempts doubles each time.
 
-    A run commits its payloads in waves of `requests_per_wave`, so a stop loses one wave's work at most.
+    A run commits its payloads in waves of `requests_per_wave`, so a stop loses only the few waves under way.
     """
 
     max_in_flight: int = 20
@@ -54,42 +70,62 @@ class FetchPolicy:
         if min(self.max_in_flight, self.attempts, self.timeout_seconds, self.requests_per_wave) <= 0:
             raise ValueError("The request limit, the attempts, the timeout and the size of a wave must be positive")
 
+    def shares(self, most_at_once: int) -> list[FetchPolicy]:
+        """The policies of up to so many waves that run side by side. Their request limits add up to this one's."""
+        count = max(1, min(most_at_once, self.max_in_flight // _LEAST_SHARE))
+        return [replace(self, max_in_flight=len(range(n, self.max_in_flight, count))) for n in range(count)]
 
-DEFAULT_POLICY = FetchPolicy()
 
-# A recording answers at once, so a lost wave costs seconds and waves can be large.
-REPLAY_POLICY = FetchPolicy(requests_per_wave=100_000)
+DEFAULT_POLICY = FetchPolicy()
 
 
 def fetch_in_waves(
-    requests: DataFrame, transport: Transport, keep: Callable[[DataFrame], None], policy: FetchPolicy = DEFAULT_POLICY
+    requests: DataFrame,
+    transport: Transport,
+    keep: Callable[[DataFrame], None],
+    policy: FetchPolicy = DEFAULT_POLICY,
+    carried: Sequence[str] = (),
 ) -> None:
-    """Call `keep` with the `fetch_requests` of one wave after another. It must store them, by a single action.
+    """Call `keep` with the `fetch_requests` of each wave, from several threads. It must store them by a single action.
 
-    The requests are laid out once, with a folder per wave, so a wave costs the same however many there are.
+    The requests are laid out once, with a folder per wave, so a wave costs the same however many there are. After a
+    failure the waves under way are finished, and no further one starts.
     """
     spark, n_waves = requests.sparkSession, math.ceil(requests.count() / policy.requests_per_wave)
     if n_waves == 1:
-        keep(fetch_requests(requests, transport, policy))
-    elif n_waves > 1:
-        numbered = total_before(requests.withColumn("wave", F.lit(1)), FILE_KEY, "wave", "_index")
-        waves = numbered.withColumn("wave", F.expr(f"_index div {policy.requests_per_wave}")).drop("_index")
-        prepared = _prepare(waves, transport, policy)
-        with short_lived_folder(spark, "waves") as folder:
-            prepared.repartition("wave").write.parquet(f"{folder}/requests", partitionBy="wave")
-            reader = spark.read.schema(prepared.drop("wave").schema)
-            for wave in range(n_waves):
-                keep(_fetch_prepared(reader.parquet(f"{folder}/requests/wave={wave}"), transport, policy))
-
-
-def fetch_requests(requests: DataFrame, transport: Transport, policy: FetchPolicy = DEFAULT_POLICY) -> DataFrame:
-    """Try every row of a manifest, giving its status, attempts and either its content or its last error.
-
-    The rows are dealt to `max_in_flight` tasks that each work through theirs in turn, which holds the limit across
-    the cluster as long as speculation is off. Every action on the result fetches again, so write it once and read
-    it back. A column `earlier_attempts` continues the count of attempts from earlier runs.
+        keep(fetch_requests(requests, transport, policy, carried))
+    if n_waves <= 1:
+        return
+
+    numbered = total_before(requests.withColumn("wave", F.lit(1)), FILE_KEY, "wave", "_index")
+    waves = numbered.withColumn("wave", F.expr(f"_index div {policy.requests_per_wave}")).drop("_index")
+    prepared = _prepare(waves, transport, policy)
+    free_shares = policy.shares(min(n_waves, spark.sparkContext.defaultParallelism))
+    with short_lived_folder(spark, "waves") as folder:
+        prepared.repartition("wave").write.parquet(f"{folder}/requests", partitionBy="wave")
+        schema = prepared.drop("wave").schema
+
+        def run(wave: int) -> None:
+            own, share = spark.read.schema(schema).parquet(f"{folder}/requests/wave={wave}"), free_shares.pop()
+            keep(_fetch_in_one_task(own.coalesce(1), transport, share, carried))
+            free_shares.append(share)
+
+        # Each wave gets its own copy of the caller's job group, so that stopping the caller stops it too.
+        runs = (partial(inheritable_thread_target(spark)(run), wave) for wave in range(n_waves))
+        for n_done, _ in enumerate(_as_finished(runs, len(free_shares)), 1):
+            log.info("%d of %d waves of requests are stored", n_done, n_waves)
+
+
+def fetch_requests(
+    requests: DataFrame, transport: Transport, policy: FetchPolicy = DEFAULT_POLICY, carried: Sequence[str] = ()
+) -> DataFrame:
+    """Try one wave of manifest rows, giving each one's status, its attempts, and its content or last error.
+
+    The request limit holds as long as speculation is off. Every action on the result fetches again, so write it once
+    and read it back. A column `earlier_attempts` continues the count of attempts from earlier runs, and the `carried`
+    columns of a request follow its result.
     """
-    return _fetch_prepared(_prepare(requests, transport, policy), transport, policy)
+    return _fetch_in_one_task(_prepare(requests, transport, policy).repartition(1), transport, policy, carried)
 
 
 def _prepare(requests: DataFrame, transport: Transport, policy: FetchPolicy) -> DataFrame:
@@ -100,35 +136,81 @@ def _prepare(requests: DataFrame, transport: Transport, policy: FetchPolicy) ->
     return transport.attach(requests, policy.attempts)
 
 
-def _fetch_prepared(requests: DataFrame, transport: Transport, policy: FetchPolicy) -> DataFrame:
+def _fetch_in_one_task(
+    requests: DataFrame, transport: Transport, policy: FetchPolicy, carried: Sequence[str]
+) -> DataFrame:
+    schema = StructType([*StructType.fromDDL(RESULT_SCHEMA), *(requests.schema[name] for name in carried)])
+    arrow_schema = to_arrow_schema(schema)
+
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        slots = threading.Semaphore(policy.max_in_flight)
+
+        def answer(request: Request) -> Request:
+            return fetch_one(request, transport, policy, slots) | {name: request[name] for name in carried}
+
+        calls = (partial(answer, request) for batch in batches for request in batch.to_pylist())
         results, n_bytes = [], 0
-        for batch in batches:
-            for request in batch.to_pylist():
-                results.append(fetch_one(request, transport, policy))
-                n_bytes += len(results[-1]["content"] or b"") + len(request["file_name"])
+        with closing(transport):
+            for result in _as_finished(calls, _THREADS_PER_SLOT * policy.max_in_flight):
+                results.append(result)
+                n_bytes += len(result["content"] or b"") + len(result["file_name"])
                 if n_bytes >= _BYTES_PER_BATCH:
-                    yield pa.RecordBatch.from_pylist(results, _ARROW_RESULT)
+                    yield pa.RecordBatch.from_pylist(results, arrow_schema)
                     results, n_bytes = [], 0
-        yield pa.RecordBatch.from_pylist(results, _ARROW_RESULT)
+        yield pa.RecordBatch.from_pylist(results, arrow_schema)
+
+    return requests.mapInArrow(fetch, schema)
+
 
-    return requests.repartition(policy.max_in_flight, *FILE_KEY).mapInArrow(fetch, RESULT_SCHEMA)
+def _as_finished[T](calls: Iterable[Callable[[], T]], n_threads: int) -> Iterator[T]:
+    """The results of some calls as they finish. One is taken only when a thread is free, and none after a failure."""
+    with ThreadPoolExecutor(n_threads) as pool:
+        under_way = set()
+        for call in calls:
+            under_way.add(pool.submit(call))
+            if len(under_way) == n_threads:
+                finished, under_way = wait(under_way, return_when=FIRST_COMPLETED)
+                yield from (future.result() for future in finished)
+        yield from (future.result() for future in as_completed(under_way))
 
 
-def fetch_one(request: dict[str, Any], transport: Transport, policy: FetchPolicy) -> dict[str, Any]:
-    """Try one request until it succeeds or runs out of attempts. Whatever the transport raises counts as a failure."""
-    result = {name: request[name] for name in FILE_KEY}
+def fetch_one(
+    request: Request, transport: Transport, policy: FetchPolicy, slot: AbstractContextManager = nullcontext()
+) -> Request:
+    """Try one request until it succeeds or runs out of attempts. It holds a `slot` to ask, but not to wait."""
+    attempt_log = []
     for attempt in range(1, policy.attempts + 1):
         if attempt > 1:
             transport.wait(policy.first_wait_seconds * 2 ** (attempt - 2))
-        try:
-            content = transport.get(request, request["earlier_attempts"] + attempt, policy.timeout_seconds)
-        except Exception as error:
-            result |= {"status": FAILED, "error": f"{type(error).__name__}: {error}", "content": None}
-        else:
-            result |= {"status": FETCHED, "error": None, "content": content}
+        with slot:
+            started_at, number = datetime.now(UTC), request["earlier_attempts"] + attempt
+            outcome, answer, error = _attempt(request, number, transport, policy.timeout_seconds)
+            attempt_log.append((number, outcome, answer and answer.http_status, started_at, datetime.now(UTC)))
+        if outcome == OK:
             break
-    return result | {"attempts": attempt}
+    ending = {"status": FETCHED, "content": answer.body} if outcome == OK else {"status": FAILED, "content": None}
+    key = {name: request[name] for name in FILE_KEY}
+    return key | ending | {"attempts": attempt, "error": error, "attempt_log": attempt_log}
+
+
+def _attempt(
+    request: Request, number: int, transport: Transport, timeout: float
+) -> tuple[str, Answer | None, str | None]:
+    """The outcome of one attempt, any answer and any error. Whatever the transport raises counts as a failure."""
+    try:
+        answer = transport.get(request, number, timeout)
+    except Exception as error:
+        return TIMEOUT if isinstance(error, TimeoutError) else NO_ANSWER, None, f"{type(error).__name__}: {error}"
+    answer = answer if isinstance(answer, Answer) else Answer(None, answer)
+    if (answer.http_status or 0) >= 400:
+        return HTTP_ERROR, answer, f"HTTP status {answer.http_status}"
+    return OK, answer, None
+
+
+def list_attempts(results: DataFrame) -> DataFrame:
+    """One row per attempt behind stored results, with its outcome, its start and end, and the `n_bytes` it stored."""
+    attempts = results.select(*FILE_KEY, F.inline("attempt_log"), "n_bytes", "run")
+    return attempts.withColumn("n_bytes", F.when(F.col("outcome") == OK, F.col("n_bytes")))
 
 
 def summarise_fetch(manifest: DataFrame, outcomes: DataFrame, measures: Sequence[str]) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from sitecast.catalogue import PARTICLES, WIND
 from sitecast.jobs import acquire
 from sitecast.operators import manifest
-from sitecast.operators.fetching import REPLAY_POLICY, summarise_fetch
+from sitecast.operators.fetching import summarise_fetch
 from sitecast.operators.incidents import incident_ranges, match_sites_by_name
 from sitecast.sources.scratch import work_folder
 from sitecast.sources.tables import load_catalogue, load_files, load_table
@@ -91,12 +91,20 @@ def fetch_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return summarise_fetch(manifest.build_manifest(_ranges(spark, data_dir), catalogue), outcomes, names)
 
 
+def download_attempt_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Download everything that is pending, twenty requests at a time, and say how each attempt ended."""
+    output = work_folder(spark, "downloads")
+    _download(spark, data_dir, [entry.measure for entry in load_catalogue(spark, data_dir)], output)
+    attempts = acquire.write_attempt_log(acquire.PayloadStore(spark, output), f"{output}/attempts")
+    return attempts.select(*manifest.FILE_KEY, "attempt", "outcome", "http_status", "n_bytes")
+
+
 def refetch_incomplete_downloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Request every empty or partial download again, and keep whichever version has more hours."""
     store = acquire.PayloadStore(spark, work_folder(spark, "downloads"), load_files(spark, data_dir))
     transport = ReplayTransport(load_table(spark, data_dir, "refetch_responses"))
     catalogue = load_catalogue(spark, data_dir)
-    return acquire.refetch_incomplete(store, transport, REPLAY_POLICY, catalogue=catalogue).drop("error")
+    return acquire.refetch_incomplete(store, transport, catalogue=catalogue).drop("error")
 
 
 def _ranges(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,6 +119,5 @@ def _download(spark: SparkSession, data_dir: str, measures: Sequence[str], outpu
         output,
         ReplayTransport(load_table(spark, data_dir, "portal_responses")),
         existing=load_table(spark, data_dir, "raw_files"),
-        policy=REPLAY_POLICY,
         catalogue=load_catalogue(spark, data_dir),
     )

@@ -103,6 +103,19 @@ SELECT measure, count(status) AS total, count(*) FILTER (status <> 'failed') AS
 FROM measures LEFT JOIN (SELECT measure, status FROM manifest JOIN downloads USING (measure, file_name)) USING (measure)
 GROUP BY measure"""
 
+DOWNLOAD_ATTEMPT_LOG = f"""
+WITH answers AS (
+    SELECT *, row_number() OVER (PARTITION BY param, site, start_date, end_date ORDER BY response_id) AS attempt
+    FROM portal_responses),
+possible AS (
+    SELECT *, CASE WHEN elapsed_ms > 300000 THEN 'timeout' WHEN http_status IS NULL THEN 'no_answer'
+                   WHEN http_status >= 400 THEN 'http_error' ELSE 'ok' END AS outcome
+    FROM (SELECT *, unnest([1, 2, 3]) AS attempt FROM ({PENDING_REQUESTS}))
+    LEFT JOIN answers USING (param, site, start_date, end_date, attempt))
+SELECT measure, file_name, attempt, outcome, if(outcome IN ('ok', 'http_error'), http_status, NULL) AS http_status,
+    if(outcome = 'ok', coalesce(octet_length(body), 0), NULL) AS n_bytes
+FROM possible QUALIFY attempt <= min(if(outcome = 'ok', attempt, 3)) OVER (PARTITION BY measure, file_name)"""
+
 REFETCH_INCOMPLETE_DOWNLOADS = f"""
 WITH asked AS MATERIALIZED (
     SELECT * FROM ({DOWNLOAD_COMPLETENESS}) JOIN raw_files USING (path) WHERE state <> 'complete'),

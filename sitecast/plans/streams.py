@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sitecast.catalogue import PARTICLES, WIND
-from sitecast.operators.fetching import REPLAY_POLICY
 from sitecast.operators.hourly import of_measure
 from sitecast.sources.scratch import work_folder
 from sitecast.sources.tables import load_catalogue, load_table, stream_table
@@ -29,7 +28,6 @@ def stream_download_queue(spark: SparkSession, data_dir: str) -> DataFrame:
         load_table(spark, data_dir, "raw_files"),
         output,
         ReplayTransport(load_table(spark, data_dir, "portal_responses")),
-        policy=REPLAY_POLICY,
         catalogue=load_catalogue(spark, data_dir),
     ).awaitTermination()
     intake.ingest_exports(downloads.landed_files(spark, output), loaded).awaitTermination()

@@ -2,12 +2,13 @@
 
 Every change is a new Parquet folder, a batch, which counts only once an empty marker file names it. A half-written
 batch has no marker and is never read, and stored files are never rewritten or removed. A table has one writer at a
-time.
+time, whose threads may append side by side.
 """
 
 from __future__ import annotations
 
 import re
+import threading
 from collections.abc import Callable, Sequence
 from functools import cache, reduce
 from typing import NamedTuple
@@ -70,6 +71,7 @@ class StoredTable:
         self._bytes_of = cache(lambda batch: SharedPath(spark, f"{path}/{batch.folder}").total_bytes())
         self.batches: list[Batch] = []
         self._labels: set[str] = set()
+        self._numbering = threading.Lock()
         committed = map(Batch.from_marker, SharedPath(spark, f"{path}/_commits").child_names())
         for batch in sorted(committed, key=lambda batch: (batch.last, -batch.first)):
             self._record(batch)
@@ -83,16 +85,28 @@ class StoredTable:
         """Whether a change with this label has been committed."""
         return label in self._labels
 
-    def append(self, rows: DataFrame, label: str | None = None) -> None:
-        """Add one change."""
+    def append(self, rows: DataFrame, label: str | None = None, compact: bool = True) -> None:
+        """Add one change. A writer with many to add can `compact` once after the last instead."""
         if label is None or not self.has(label):
-            self._commit(rows, self.n_changes, self.n_changes, label)
-            self._compact()
+            folder = self._write(rows, label)
+            with self._numbering:
+                self._commit(Batch(self.n_changes, self.n_changes, label or "", folder))
+                if compact:
+                    self.compact()
 
     def replace(self, rows: DataFrame, label: str | None = None) -> None:
         """Make `rows` the whole content. Until the commit, readers see the old content."""
         if label is None or not self.has(label):
-            self._commit(rows, 0, self.n_changes, label)
+            self._commit(Batch(self.n_changes, 0, label or "", self._write(rows, label)))
+
+    def compact(self) -> None:
+        """Merge the latest batches into one, if they are many and of similar size."""
+        for first in range(len(self.batches) - COMPACTION_FAN_IN + 1):
+            tail = self.batches[first:]
+            sizes = [self._bytes_of(batch) for batch in tail]
+            if max(sizes) <= _DOMINANT_SHARE * sum(sizes):
+                self._commit(Batch(tail[-1].last, tail[0].first, "", self._write(self._resolve(tail, self._scan))))
+                return
 
     def read(self, restrict: Transform | None = None) -> DataFrame:
         """The current content. `restrict` narrows it to some keys before changes are resolved."""
@@ -138,32 +152,27 @@ class StoredTable:
         rows = restrict(rows) if restrict else rows
         return rows.drop(_PERIOD) if self.by_date else rows
 
-    def _commit(self, rows: DataFrame, first: int, last: int, label: str | None = None) -> None:
+    def _write(self, rows: DataFrame, label: str | None = None) -> str:
         if label is not None and not re.fullmatch(r"[\w-]+", label):
             raise ValueError(f"A label consists of letters, digits, '_' and '-', unlike {label!r}")
-        batch = Batch(last, first, label or "", f"batch-{uuid4().hex}")
+        folder = f"batch-{uuid4().hex}"
         if self.by_date:
             periods = rows.withColumn(_PERIOD, F.shiftright(F.unix_date("date"), _PERIOD_BITS))
             laid_out = periods.hint("rebalance", _PERIOD).sortWithinPartitions(_PERIOD, "date")
-            write_parquet(laid_out, f"{self.path}/{batch.folder}", partition_by=_PERIOD)
+            write_parquet(laid_out, f"{self.path}/{folder}", partition_by=_PERIOD)
         else:
-            write_parquet(rows, f"{self.path}/{batch.folder}")
-        SharedPath(self.spark, f"{self.path}/_commits/{batch.marker}").create_marker()
+            write_parquet(rows, f"{self.path}/{folder}")
         self.schema = self.schema or rows.schema
+        return folder
+
+    def _commit(self, batch: Batch) -> None:
+        SharedPath(self.spark, f"{self.path}/_commits/{batch.marker}").create_marker()
         self._record(batch)
 
     def _record(self, batch: Batch) -> None:
         self.batches = [earlier for earlier in self.batches if earlier.last < batch.first] + [batch]
         self._labels.add(batch.label)
 
-    def _compact(self) -> None:
-        for first in range(len(self.batches) - COMPACTION_FAN_IN + 1):
-            tail = self.batches[first:]
-            sizes = [self._bytes_of(batch) for batch in tail]
-            if max(sizes) <= _DOMINANT_SHARE * sum(sizes):
-                self._commit(self._resolve(tail, self._scan), tail[0].first, tail[-1].last)
-                return
-
 
 class KeyedTable(StoredTable):
     """A table in which appended rows replace all stored rows with the same key: an upsert that writes only changes."""

@@ -2,47 +2,139 @@
 
 from __future__ import annotations
 
+import http.client
 import time
 import urllib.request
-from collections.abc import Mapping
-from typing import Any
+from collections import defaultdict
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+from typing import Any, NamedTuple
+from urllib.error import HTTPError
+from urllib.parse import SplitResult, urljoin, urlsplit
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sitecast.operators.joins import fixed_row_bytes, join_lookup
 
+_HEADERS = {"User-Agent": "sitecast"}
+
+
+class Answer(NamedTuple):
+    """What the portal sent. A status of 400 or more is a failure."""
+
+    http_status: int | None
+    body: bytes
+
 
 class Transport:
-    """Base class: override `get`. Instances are copied into tasks, and a repeated task repeats its requests."""
+    """Base class: override `get`.
+
+    Each task gets a copy, which its threads share and which it closes at the end. A repeated task repeats its requests.
+    """
 
     def attach(self, requests: DataFrame, attempts: int) -> DataFrame:
         """Add to the table of requests any columns that `get` needs for up to `attempts` tries each."""
         return requests
 
-    def get(self, request: Mapping[str, Any], attempt: int, timeout: float) -> bytes:
-        """Return the payload for a manifest row, or raise. `attempt` counts from 1, across runs."""
+    def get(self, request: Mapping[str, Any], attempt: int, timeout: float) -> Answer | bytes:
+        """Return the answer to a manifest row, or just its payload. `attempt` counts from 1, across runs.
+
+        Raise `TimeoutError` if the answer takes too long, and anything else if there is none.
+        """
         raise NotImplementedError
 
     def wait(self, seconds: float) -> None:
         """Pause before the next attempt."""
         time.sleep(seconds)
 
+    def close(self) -> None:
+        """Give up whatever was kept from one request to the next."""
+
 
 class HttpTransport(Transport):
-    """Requests each URL over the network. The timeout covers the whole answer, not just each silence."""
+    """Requests each URL over the network, following redirects. The timeout covers the whole answer.
+
+    Connections are kept for the next request, so there are never more to a host than requests in flight. Other schemes
+    than HTTP and HTTPS, and hosts behind a proxy, are left to `urllib`, which connects anew each time.
+    """
 
     CHUNK_BYTES = 1 << 16
+    MAX_REDIRECTS = 10
+    REDIRECT_STATUSES = (301, 302, 303, 307, 308)
+    CONNECTIONS = {"http": http.client.HTTPConnection, "https": http.client.HTTPSConnection}
 
-    def get(self, request: Mapping[str, Any], attempt: int, timeout: float) -> bytes:
-        deadline = time.monotonic() + timeout
+    def __init__(self):
+        self._idle: dict[tuple[str, str], list[http.client.HTTPConnection]] = defaultdict(list)
+
+    def __getstate__(self) -> dict:
+        """A copy starts without connections."""
+        return vars(self) | {"_idle": defaultdict(list)}
+
+    def get(self, request: Mapping[str, Any], attempt: int, timeout: float) -> Answer:
+        url, deadline = request["url"], time.monotonic() + timeout
+        for _ in range(self.MAX_REDIRECTS + 1):
+            with self._open(url, timeout) as response:
+                answer = Answer(response.status, self._read(response, deadline))
+            if answer.http_status not in self.REDIRECT_STATUSES or "Location" not in response.headers:
+                return answer
+            url = urljoin(url, response.headers["Location"])
+            if urlsplit(url).scheme not in self.CONNECTIONS:
+                raise ConnectionError(f"refusing a redirect to {url}")
+        raise ConnectionError("too many redirects")
+
+    def close(self) -> None:
+        for connections in self._idle.values():
+            while connections:
+                connections.pop().close()
+
+    def _open(self, url: str, timeout: float):
+        address = urlsplit(url)
+        is_direct = address.scheme not in urllib.request.getproxies() or urllib.request.proxy_bypass(address.netloc)
+        if address.scheme in self.CONNECTIONS and is_direct:
+            return self._open_pooled(address, timeout)
+        try:
+            return urllib.request.urlopen(url, timeout=timeout)
+        except HTTPError as response:
+            return response
+
+    @contextmanager
+    def _open_pooled(self, address: SplitResult, timeout: float) -> Iterator[http.client.HTTPResponse]:
+        """A response on an idle or a new connection, which becomes idle only if the response is read to its end."""
+        idle = self._idle[address.scheme, address.netloc]
+        try:
+            connection = idle.pop()
+        except IndexError:
+            connection = self.CONNECTIONS[address.scheme](address.netloc, timeout=timeout)
+
+        def ask() -> http.client.HTTPResponse:
+            connection.request("GET", f"{address.path or '/'}?{address.query}".removesuffix("?"), headers=_HEADERS)
+            return connection.getresponse()
+
+        try:
+            was_idle = connection.sock is not None
+            try:
+                response = ask()
+            except ConnectionError:
+                # Servers close idle connections without notice, which is no failure of this request.
+                if not was_idle:
+                    raise
+                connection.close()
+                response = ask()
+            with response:
+                yield response
+        except BaseException:
+            connection.close()
+            raise
+        idle.append(connection)
+
+    def _read(self, response: http.client.HTTPResponse, deadline: float) -> bytes:
         payload = bytearray()
-        with urllib.request.urlopen(request["url"], timeout=timeout) as response:
-            while chunk := response.read1(self.CHUNK_BYTES):
-                payload += chunk
-                if time.monotonic() > deadline:
-                    raise TimeoutError(f"no full answer within {timeout:g} s")
-            announced = response.headers.get("Content-Length")
+        while chunk := response.read1(self.CHUNK_BYTES):
+            payload += chunk
+            if time.monotonic() > deadline:
+                raise TimeoutError("no full answer in time")
+        announced = response.headers.get("Content-Length")
         if announced is not None and int(announced) != len(payload):
             raise ConnectionError(f"got {len(payload)} of {announced} bytes")
         return bytes(payload)
@@ -80,18 +172,16 @@ class ReplayTransport(Transport):
         # Bodies are far larger than their compressed size suggests, so they must never be broadcast.
         return requests.join(answers.hint("merge"), list(self.REQUEST_KEY), "left")
 
-    def get(self, request: Mapping[str, Any], attempt: int, timeout: float) -> bytes:
+    def get(self, request: Mapping[str, Any], attempt: int, timeout: float) -> Answer:
         answers = request["answers"] or []
         if attempt > len(answers):
             raise ConnectionError("no answer")
         answer = answers[attempt - 1]
-        if answer["http_status"] is None:
-            raise ConnectionError("the connection broke")
         if answer["elapsed_ms"] > timeout * 1000:
             raise TimeoutError(f"no full answer within {timeout:g} s")
-        if answer["http_status"] >= 400:
-            raise OSError(f"HTTP status {answer['http_status']}")
-        return answer["body"] or b""
+        if answer["http_status"] is None:
+            raise ConnectionError("the connection broke")
+        return Answer(answer["http_status"], answer["body"] or b"")
 
     def wait(self, seconds: float) -> None:
         """A recording needs no rest."""

@@ -1,7 +1,8 @@
 """A stream that downloads the exports of incidents as they are reported, and lands them for `ingest_exports`.
 
 Each wave of results is written aside and then moved into `<output>/landed`, so a reader sees only whole Parquet files.
-That folder is also the record of what has been tried: a request is in it once, with its payload or its error.
+That folder is also the record of what has been tried: a request is in it once, with its payload or its error. Each
+micro-batch has a subfolder there. It gets only requests that are new, so it need not look at any other.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from sitecast.catalogue import CATALOGUE, PARTICLES, Measure, resolve_measure
+from sitecast.catalogue import CATALOGUE, PARTICLES, Measure
 from sitecast.functions.portal import DEFAULT_BASE_URL
 from sitecast.operators.fetching import DEFAULT_POLICY, FETCHED, RESULT_SCHEMA, FetchPolicy, fetch_in_waves
 from sitecast.operators.manifest import FILE_KEY, without_known
@@ -21,8 +22,7 @@ from sitecast.sources.paths import SharedPath
 from sitecast.sources.scratch import materialize
 from sitecast.sources.tables import arriving_files, write_parquet
 from sitecast.sources.transports import Transport
-from sitecast.streaming.intake import RequestIntake
-from sitecast.streaming.runner import start_stream
+from sitecast.streaming.intake import queue_requests
 
 _LANDED_SCHEMA = f"{RESULT_SCHEMA}, modified_at timestamp_ntz"
 
@@ -40,24 +40,26 @@ def download_requests(
 ) -> StreamingQuery:
     """Queue requests like `queue_requests`, and fetch each as soon as it is queued. A failed one is not tried again."""
     spark = incidents.sparkSession
-    intake = RequestIntake(files, output, resolve_measure(measure, catalogue), base_url)
     SharedPath(spark, f"{output}/landed").create_folder()
 
-    def land(results: DataFrame) -> None:
-        wave = f"wave-{uuid4().hex}"
-        write_parquet(results.withColumn("modified_at", F.localtimestamp()), f"{output}/landing/{wave}")
-        SharedPath(spark, f"{output}/landing/{wave}").move_to(f"{output}/landed/{wave}")
+    def fetch(queued: DataFrame, label: str) -> None:
+        def land(results: DataFrame) -> None:
+            wave = f"wave-{uuid4().hex}"
+            write_parquet(results.withColumn("modified_at", F.localtimestamp()), f"{output}/landing/{wave}")
+            SharedPath(spark, f"{output}/landing/{wave}").move_to(f"{own_folder}/{wave}")
 
-    def store(batch: DataFrame, label: str) -> None:
-        untried = without_known(intake.take(batch, label), download_outcomes(spark, output))
-        fetch_in_waves(materialize(untried), transport, land, policy)
+        own_folder = f"{output}/landed/{label}"
+        if SharedPath(spark, own_folder).exists():
+            queued = materialize(without_known(queued, _read_landed(spark, own_folder)))
+        SharedPath(spark, own_folder).create_folder()
+        fetch_in_waves(queued, transport, land, policy)
 
-    return start_stream(incidents, output, store, every)
+    return queue_requests(incidents, files, output, measure, base_url, catalogue, every, on_queued=fetch)
 
 
 def download_outcomes(spark: SparkSession, output: str) -> DataFrame:
     """Every request that `download_requests` has tried, with its status, its attempts and its content or error."""
-    return spark.read.schema(_LANDED_SCHEMA).parquet(f"{output}/landed", recursiveFileLookup=True)
+    return _read_landed(spark, f"{output}/landed")
 
 
 def landed_files(spark: SparkSession, output: str) -> DataFrame:
@@ -65,3 +67,7 @@ def landed_files(spark: SparkSession, output: str) -> DataFrame:
     outcomes = arriving_files(spark, _LANDED_SCHEMA).parquet(f"{output}/landed", recursiveFileLookup=True)
     names = F.concat_ws("/", *FILE_KEY).alias("path"), F.col("measure").alias("folder")
     return outcomes.where(F.col("status") == FETCHED).select(*names, "file_name", "content", "modified_at")
+
+
+def _read_landed(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.schema(_LANDED_SCHEMA).parquet(folder, recursiveFileLookup=True)

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -12,13 +13,13 @@ from sitecast.catalogue import CATALOGUE, PARTICLES, Measure, resolve_measure
 from sitecast.export_format import DEFAULT_FORMAT, ExportFormat
 from sitecast.functions.portal import DEFAULT_BASE_URL
 from sitecast.operators.cleaning import decode_exports
-from sitecast.operators.incidents import incident_ranges, validate_incidents
-from sitecast.operators.manifest import distinct_requests, without_known
+from sitecast.operators.incidents import incident_ranges, split_by_year, validate_incidents
+from sitecast.operators.manifest import RANGE, build_manifest, without_known
 from sitecast.operators.parsing import accepted_records, rejected_records, screen_records
-from sitecast.sources.scratch import materialize
+from sitecast.sources.scratch import short_lived_folder
 from sitecast.sources.stored import StoredTable
-from sitecast.sources.tables import spread_files
-from sitecast.streaming.runner import start_stream
+from sitecast.sources.tables import spread_files, write_table
+from sitecast.streaming.runner import start_stream, state_on_disk
 
 _QUEUE_SCHEMA = (
     "measure string, site bigint, start_date date, end_date date, url string, file_name string, "
@@ -42,23 +43,6 @@ def quarantine(spark: SparkSession, output: str) -> StoredTable:
     return StoredTable(spark, f"{output}/quarantine")
 
 
-class RequestIntake:
-    """Turns batches of incidents into queued requests for the files that a static file table lacks."""
-
-    def __init__(self, files: DataFrame, output: str, measure: Measure, base_url: str):
-        self._present = files.selectExpr("folder AS measure", "file_name")
-        self._queue, self._rejects = request_queue(files.sparkSession, output), quarantine(files.sparkSession, output)
-        self._measure, self._base_url = measure, base_url
-
-    def take(self, incidents: DataFrame, label: str) -> DataFrame:
-        """Queue a batch's new requests, and return all its requests that are in the queue now, since whenever."""
-        self._rejects.append(validate_incidents(incidents).where("verdict = 'malformed'"), label)
-        wanted = materialize(distinct_requests(incident_ranges(incidents), [self._measure], self._base_url))
-        missing = materialize(without_known(wanted, self._present))
-        self._queue.append(without_known(missing, self._queue.read()), label)
-        return missing
-
-
 def queue_requests(
     incidents: DataFrame,
     files: DataFrame,
@@ -67,13 +51,39 @@ def queue_requests(
     base_url: str = DEFAULT_BASE_URL,
     catalogue: Sequence[Measure] = CATALOGUE,
     every: str | None = None,
+    on_queued: Callable[[DataFrame, str], None] | None = None,
 ) -> StreamingQuery:
     """Queue each request of the arriving incidents once, unless the static file table has its file.
 
-    Incidents with a malformed date are quarantined.
+    Incidents with a malformed date are quarantined. Earlier requests are recognised by key in the stream's state, so a
+    micro-batch never reads the queue. `on_queued` gets what each one has added, with a label; both are the same again
+    if that micro-batch is replayed after a stop.
     """
-    intake = RequestIntake(files, output, resolve_measure(measure, catalogue), base_url)
-    return start_stream(incidents, output, intake.take, every)
+    spark, entry = incidents.sparkSession, resolve_measure(measure, catalogue)
+    queue, rejects = request_queue(spark, output), quarantine(spark, output)
+    present = files.where(F.col("folder") == measure).selectExpr("folder AS measure", "file_name")
+    ranges = split_by_year(incident_ranges(incidents)).select(*RANGE)
+    new_ranges = ranges.mapInArrow(_distinct_in_each_batch, ranges.schema).dropDuplicates()
+    malformed = validate_incidents(incidents).where("verdict = 'malformed'").selectExpr("struct(*) AS incident")
+
+    def store(batch: DataFrame, label: str) -> None:
+        with short_lived_folder(spark, "intake") as folder:
+            news = write_table(batch, f"{folder}/news")
+            rejects.append(news.where("incident IS NOT NULL").select("incident.*"), label)
+            wanted = build_manifest(news.where("incident IS NULL").select(*RANGE), [entry], base_url)
+            queued = write_table(without_known(wanted, present), f"{folder}/queued")
+            queue.append(queued, label)
+            if on_queued:
+                on_queued(queued, label)
+
+    with state_on_disk(spark):
+        return start_stream(new_ranges.unionByName(malformed, allowMissingColumns=True), output, store, every)
+
+
+def _distinct_in_each_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A stream drops duplicates only after its shuffle, which would send all copies of a common row to one task."""
+    for batch in batches:
+        yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
 
 
 def ingest_exports(

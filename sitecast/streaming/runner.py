@@ -2,11 +2,33 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from sitecast.session import session_setting
+
+_STATE_SETTINGS = {
+    "providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Streams started in this block keep their state in RocksDB and save only its changes after each micro-batch.
+
+    So state that never expires needs no heap, and costs a micro-batch only its own lookups. The session's own settings
+    for the state store come first.
+    """
+    with ExitStack() as settings:
+        for option, value in _STATE_SETTINGS.items():
+            name = f"spark.sql.streaming.stateStore.{option}"
+            settings.enter_context(session_setting(spark, name, spark.conf.get(name, None) or value))
+        yield
+
 
 def start_stream(
     rows: DataFrame, output: str, store: Callable[[DataFrame, str], object], every: str | None, mode: str = "append"

@@ -5,10 +5,12 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 from pyspark import Accumulator
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from sitecast.session import session_setting
 
+_ROWS_BY_STAGE: dict[int, int] = {}
+
 
 def scanned(table: DataFrame, metric: str) -> int:
     """Run a query and add up a metric of its file scans, such as numOutputRows or numFiles."""
@@ -33,6 +35,17 @@ def counting_reads(table: DataFrame) -> tuple[DataFrame, Accumulator]:
     return table.mapInArrow(count, table.schema), n_read
 
 
+def rows_read_so_far(spark: SparkSession) -> int:
+    """How many rows all tasks of the session have read from files and shuffles."""
+    context = spark.sparkContext
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    no_quantiles = context._gateway.new_array(context._jvm.double, 0)
+    stages = context._jsc.sc().statusStore().stageList(None, False, False, no_quantiles, None).iterator()
+    while stages.hasNext() and (stage := stages.next()).stageId() not in _ROWS_BY_STAGE:
+        _ROWS_BY_STAGE[stage.stageId()] = stage.inputRecords() + stage.shuffleReadRecords()
+    return sum(_ROWS_BY_STAGE.values())
+
+
 def _executed_nodes(table: DataFrame) -> list:
     with session_setting(table.sparkSession, "spark.sql.adaptive.enabled", "false"):
         query = table.select("*")

@@ -213,7 +213,7 @@ def test_url_transport_reads_whole_payloads_within_the_timeout(tmp_path):
     payload = bytes(range(256)) * 1_000
     (tmp_path / "export").write_bytes(payload)
     request = {"url": (tmp_path / "export").as_uri()}
-    assert HttpTransport().get(request, 1, timeout=60) == payload
+    assert HttpTransport().get(request, 1, timeout=60).body == payload
     with pytest.raises(TimeoutError):
         HttpTransport().get(request, 1, timeout=1e-9)
     with pytest.raises(OSError):

@@ -70,7 +70,7 @@ def test_download_stream_tries_each_request_once_across_stops(spark, odd_dir, tm
         downloads.download_requests(incidents, files, output, transport, policy=policy).awaitTermination()
 
     def land_only_the_first_wave(path, target, move_to=SharedPath.move_to):
-        assert not os.listdir(f"{output}/landed"), "stopped by the test"
+        assert not list(tmp_path.glob("output/landed/*/wave-*")), "stopped by the test"
         move_to(path, target)
 
     with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
