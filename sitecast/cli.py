@@ -30,6 +30,7 @@ _OPTIONS = {
     "folders": {"nargs": "+", "help": "folders of exports"},
     "sites": {"help": "the site lookup as CSV"},
     "readings": {"help": "a combined CSV"},
+    "store": {"help": "the output of earlier downloads"},
     "data_dir": {"help": "the folder that holds the Parquet tables"},
     "output": {"help": "where to write"},
     "--measure": {"default": PARTICLES, "choices": [entry.measure for entry in CATALOGUE]},
@@ -51,6 +52,7 @@ _OPTIONS = {
 _PORTAL = ("--measure", "--base-url", "--existing", "--max-in-flight", "--requests-per-wave")
 _FORMAT = ("--date-pattern", "--name-date-pattern")
 _SHAPE = ("--window", "--horizon", "--stride")
+_SAMPLES = ("--features", "--date-pattern", *_SHAPE)
 _DRAW = ("--test-share", "--seed")
 
 
@@ -78,6 +80,12 @@ def _download(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
     return outcomes.groupBy("status").count()
 
 
+def _attempts(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
+    """Write the log of every attempt that the downloads into a store have made."""
+    attempts = acquire.write_attempt_log(acquire.PayloadStore(spark, given.store), given.output)
+    return attempts.groupBy("measure", "outcome").count()
+
+
 def _clean(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
     """Cut the legend off every export, writing the results to OUTPUT/files."""
     return summarise_cleaning(consolidate.write_cleaned_exports(spark, given.files, given.output, as_files=True))
@@ -112,6 +120,20 @@ def _split(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
     return both.groupBy("split").count()
 
 
+def _split_by_fire(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
+    """Cut combined readings into train and test samples that share no fire."""
+    settings = _shape(given), HoldOut(given.test_share, given.seed), given.date_pattern
+    samples.write_fire_disjoint_split(spark, given.readings, given.incidents, given.features, given.output, *settings)
+    return spark.read.parquet(f"{given.output}/report")
+
+
+def _scale(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
+    """Cut combined readings into train and test samples, scaled by figures from the train sites."""
+    settings = _shape(given), HoldOut(given.test_share, given.seed), given.date_pattern
+    samples.write_scaled_train_test(spark, given.readings, given.features, given.output, *settings)
+    return spark.read.parquet(f"{given.output}/scales")
+
+
 def _dataset(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
     """Run all stages, from incidents to train and test samples. Run it again to resume."""
     settings = {"measure": given.measure, "shape": _shape(given), "hold_out": HoldOut(given.test_share, given.seed)}
@@ -144,12 +166,15 @@ def _parser() -> argparse.ArgumentParser:
     commands: dict[str, tuple[Command, Sequence[str]]] = {
         "manifest": (_manifest, ("incidents", "output", "--measure", "--base-url", "--strict")),
         "download": (_download, ("incidents", "output", *_PORTAL, "--as-files")),
+        "attempts": (_attempts, ("store", "output")),
         "clean": (_clean, ("files", "output")),
         "lookup": (_lookup, ("files", "output")),
         "combine": (_combine, ("files", "sites", "output", "--strict", *_FORMAT)),
         "import": (_import, ("folders", "sites", "output", "--strict", *_FORMAT)),
-        "samples": (_samples, ("readings", "output", "--features", "--date-pattern", *_SHAPE)),
-        "split": (_split, ("readings", "output", "--features", "--date-pattern", *_SHAPE, *_DRAW)),
+        "samples": (_samples, ("readings", "output", *_SAMPLES)),
+        "split": (_split, ("readings", "output", *_SAMPLES, *_DRAW)),
+        "split-by-fire": (_split_by_fire, ("readings", "incidents", "output", *_SAMPLES, *_DRAW)),
+        "scale": (_scale, ("readings", "output", *_SAMPLES, *_DRAW)),
         "dataset": (_dataset, ("incidents", "sites", "output", *_PORTAL, *_FORMAT, *_SHAPE, *_DRAW)),
         "query": (_query, ("name", "data_dir", "output")),
     }

@@ -15,11 +15,15 @@ from pyspark.sql import functions as F
 
 from sitecast.functions.columns import quoted
 from sitecast.functions.dates import parse_date
+from sitecast.jobs.acquire import open_incidents
+from sitecast.operators.joins import join_lookup
 from sitecast.operators.samples import DAY_AHEAD, SampleShape, build_samples, count_days
-from sitecast.operators.splits import DEFAULT_HOLD_OUT, HoldOut, draw_test_sites
+from sitecast.operators.scaling import Scales, fit_scales
+from sitecast.operators.site_groups import linked_site_groups
+from sitecast.operators.splits import DEFAULT_HOLD_OUT, HoldOut, draw_test_sites, report_split, split_by_group
 from sitecast.sources.csv_files import read_csv_columns
 from sitecast.sources.paths import SharedPath
-from sitecast.sources.scratch import stash
+from sitecast.sources.scratch import materialize, stash
 from sitecast.sources.tables import write_table
 
 log = logging.getLogger(__name__)
@@ -80,6 +84,58 @@ def write_train_test(
     return write_table(split_samples(readings, features, shape, hold_out), output, partition_by="split")
 
 
+def write_fire_disjoint_split(
+    spark: SparkSession,
+    readings: DataFrame | str,
+    incidents: DataFrame | str,
+    features: Sequence[str],
+    output: str,
+    shape: SampleShape = DAY_AHEAD,
+    hold_out: HoldOut = DEFAULT_HOLD_OUT,
+    date_pattern: str | None = None,
+) -> DataFrame:
+    """Like `write_train_test`, but holding out whole groups of fire-linked sites, so that no fire is on both sides.
+
+    Under `output` go the `samples`, with their site's `group_id`, the `sites` of each side, and a `report` of each
+    side's size against its quota, which whole groups may miss. A site without any incident is a group of its own.
+    """
+    readings = _open_readings(spark, readings, features, output, date_pattern)
+    days = count_days(readings)
+    sampled = days.lengths.select("site", shape.count(F.col("n_rows")).alias("n_windows")).where("n_windows > 0")
+    groups = materialize(linked_site_groups(open_incidents(spark, incidents)).select("site", "group_id"))
+    grouped = join_lookup(sampled, groups, ["site"]).withColumn("group_id", F.coalesce("group_id", "site"))
+    sites = write_table(split_by_group(grouped, hold_out), f"{output}/sites")
+    for side in write_table(report_split(sites, hold_out), f"{output}/report").collect():
+        log.info("The %s side has %d sites with %d samples; its quota is %d sites, so it is off by %+d", *side)
+    labels = sites.drop("n_windows")
+    samples = build_samples(readings, features, shape, cells=days, labels=labels, **_sample_options(readings))
+    return write_table(samples, f"{output}/samples", partition_by="split")
+
+
+def write_scaled_train_test(
+    spark: SparkSession,
+    readings: DataFrame | str,
+    features: Sequence[str],
+    output: str,
+    shape: SampleShape = DAY_AHEAD,
+    hold_out: HoldOut = DEFAULT_HOLD_OUT,
+    date_pattern: str | None = None,
+) -> tuple[DataFrame, Scales]:
+    """Like `write_train_test`, with every feature scaled by figures that no test value has influenced.
+
+    The `scales` are fitted on the rows of the train sites, each counted once, and stored under `output` beside the
+    `samples`. Rows are scaled from that stored copy, and before they are copied into their many samples.
+    """
+    readings = _open_readings(spark, readings, features, output, date_pattern)
+    days = count_days(readings)
+    sampled = days.lengths.where(F.col("n_rows") >= shape.span).select("site")
+    draw = draw_test_sites(sampled, hold_out)
+    train_rows = join_lookup(readings, sampled.where(~draw.is_test()), ["site"], "left_semi")
+    scales = Scales.of(write_table(fit_scales(train_rows, features), f"{output}/scales"))
+    samples = build_samples(scales.apply(readings), features, shape, cells=days, **_sample_options(readings))
+    return write_table(samples.select("*", draw.split()), f"{output}/samples", partition_by="split"), scales
+
+
 def _open_readings(
     spark: SparkSession, source: DataFrame | str, features: Sequence[str], output: str, date_pattern: str | None
 ) -> DataFrame:

@@ -41,7 +41,7 @@ def join_lookup(
 
 def join_salted(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """A shuffle join in which a busy key's facts are dealt to several tasks, each with a copy of its lookup rows."""
-    hot_keys = _hot_keys(facts, keys)
+    hot_keys = busy_keys(facts, keys)
     if hot_keys.isEmpty():
         return join_null_safe(facts, lookup.hint("merge"), keys, how)
 
@@ -74,7 +74,7 @@ def fixed_row_bytes(table: DataFrame) -> int:
     return 8 * (len(table.columns) + 1)
 
 
-def _hot_keys(facts: DataFrame, keys: Sequence[str]) -> DataFrame:
+def busy_keys(facts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The busy keys with their `_n_salts`. A wrong estimate changes the balance of the join, never its result."""
     fraction = min(1.0, _SAMPLED_PER_SALT / ROWS_PER_SALT)
     n_salts = F.least(F.ceil(F.count("*") / (fraction * ROWS_PER_SALT)), F.lit(MAX_SALTS))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from sitecast.functions.columns import quoted
 from sitecast.functions.dates import clock_hour, date_and_hour
 from sitecast.operators.hourly import timed
+from sitecast.operators.joins import join_lookup
 from sitecast.operators.ordering import TIME_ORDER, Cells, count_cells, date_of, start_hour_of, with_time_order
 from sitecast.operators.windows import count_rows, row_at, row_blocks, row_stretches, slide, steps, unbroken_windows
 from sitecast.sources.scratch import materialize
@@ -92,24 +93,28 @@ def build_samples(
     tie_breakers: Sequence[str] = ("row_id",),
     cells: Cells | None = None,
     tallies: Mapping[str, Column] | None = None,
+    labels: DataFrame | None = None,
 ) -> DataFrame:
     """Cut each series into samples, with the date and hour at which each input and target starts and ends.
 
     Rows are ordered by date and start_hour, nulls last, and then by `tie_breakers`. Steps are rows, not hours:
     gaps, repeated hours and missing values all stay in place. `window_start_idx` is the number of a sample's first
     row in its series. Rows with a null in `series` take no part. `cells` is the result of `count_days`, if at hand.
-    Each of the `tallies` adds a column that counts the sample's rows which meet a condition.
+    Each of the `tallies` adds a column that counts the sample's rows which meet a condition. `labels` is a table
+    by series whose other columns are added, while the samples are still packed and so cheap to join.
     """
     flags = [F.coalesce(condition, F.lit(False)).alias(name) for name, condition in (tallies or {}).items()]
     counts = [count_rows(name, shape.span).alias(name) for name in tallies or {}]
     stretches = sample_stretches(readings, features, shape.span, series, tie_breakers, cells, further=flags)
+    added = [] if labels is None else labels.drop(*series).columns
+    stretches = stretches if labels is None else join_lookup(stretches, labels, series)
     times = [
         restore(row_at(offset, column)).alias(f"{edge}_{suffix}")
         for edge, offset in shape.edges.items()
         for column, restore, suffix in zip(TIME_ORDER, (date_of, start_hour_of), ("date", "hour"))
     ]
     return slide(stretches, shape.span, "step", shape.stride).select(
-        *series, F.col("start_index").alias("window_start_idx"), *times, *shape.tensors(), *counts
+        *series, F.col("start_index").alias("window_start_idx"), *times, *shape.tensors(), *counts, *added
     )
 
 

@@ -12,6 +12,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from sitecast.operators.joins import join_lookup
+from sitecast.operators.ordering import total_before
+from sitecast.sources.scratch import materialize
+
 TRAIN, TEST = "train", "test"
 
 # Each pass of the search for the cut-off looks at this many more bits, and so returns at most 4,096 rows.
@@ -79,6 +83,40 @@ def split_by_site(samples: DataFrame, hold_out: HoldOut = DEFAULT_HOLD_OUT) -> t
     return samples.where(~is_test), samples.where(is_test)
 
 
+def split_by_group(sites: DataFrame, hold_out: HoldOut = DEFAULT_HOLD_OUT) -> DataFrame:
+    """Add to a table of distinct sites with their `group_id` a `split` that is alike throughout each group.
+
+    The groups are gone through in a seeded random order, and each is held out if it still fits the quota of sites. If
+    none does, one of the smallest is held out anyway. Only the seed, the sites and their groups matter.
+
+    A pass takes all groups up to the first that does not fit. That one and all as large are then out of the running,
+    so a few passes are enough.
+    """
+    sizes = sites.groupBy("group_id").agg(F.expr("count(*) AS size"))
+    groups = materialize(sizes.withColumn("lot", _lot(hold_out.seed, "group_id")))
+    n_sites, smallest = groups.selectExpr("coalesce(sum(size), 0)", "min(struct(size, lot))").first()
+    room, size, lot = hold_out.quota(n_sites), F.col("size"), F.col("lot")
+    is_test, is_open = lot == smallest.lot if smallest and smallest.size > room else F.lit(False), size <= room
+    while room:
+        fitting = total_before(groups.where(is_open), ["lot"], "size", "before").where(F.col("before") + size <= room)
+        n_taken, last_lot = fitting.agg(F.sum(size), F.max(lot)).first()
+        if not n_taken:
+            break
+        room -= n_taken
+        is_test, is_open = is_test | (is_open & (lot <= last_lot)), (size <= room) & (lot > last_lot)
+    sides = groups.select("group_id", F.when(is_test, TEST).otherwise(TRAIN).alias("split"))
+    return join_lookup(sites, sides, ["group_id"])
+
+
+def report_split(sites: DataFrame, hold_out: HoldOut = DEFAULT_HOLD_OUT) -> DataFrame:
+    """For each side of sites with `split` and `n_windows`: its sites, its samples, its `quota` and its `excess`."""
+    n_sites = sites.count()
+    quotas = [(TEST, hold_out.quota(n_sites)), (TRAIN, n_sites - hold_out.quota(n_sites))]
+    totals = sites.groupBy("split").agg(F.expr("count(*) AS n_sites"), F.expr("sum(n_windows) AS n_samples"))
+    sides = sites.sparkSession.createDataFrame(quotas, "split string, quota bigint").join(totals, "split", "left")
+    return sides.fillna(0).selectExpr("split", "n_sites", "n_samples", "quota", "n_sites - quota AS excess")
+
+
 def summarise_split(site_counts: DataFrame, draw: SiteDraw) -> DataFrame:
     """For each side, even an empty one, its number of sites and samples and its sorted list of site ids."""
     no_sites = site_counts.sparkSession.sql(
@@ -96,9 +134,9 @@ def summarise_split(site_counts: DataFrame, draw: SiteDraw) -> DataFrame:
     )
 
 
-def _lot(seed: int) -> Column:
+def _lot(seed: int, id_column: str = "site") -> Column:
     """A site's place in the draw. The hash maps 64-bit ids one to one, so no two sites tie."""
-    return F.xxhash64(F.lit(seed).cast("bigint"), "site")
+    return F.xxhash64(F.lit(seed).cast("bigint"), id_column)
 
 
 def _histogram(lots: DataFrame, shift: int) -> list[Row]:

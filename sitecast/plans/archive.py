@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sitecast.operators import fires, quality, summaries
+from sitecast.operators import fires, history, peers, quality, summaries
 from sitecast.operators.hourly import hourly_series, hourly_values, logger_series
 from sitecast.operators.site_groups import linked_site_groups
 from sitecast.sources.scratch import work_folder
@@ -16,6 +16,12 @@ def repeated_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.repeated_hours(_observations(spark, data_dir))
 
 
+def reading_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every revision of each hourly reading, with the period in which it was current."""
+    versions = history.reading_history(_observations(spark, data_dir))
+    return write_table(versions, f"{work_folder(spark, 'history')}/versions")
+
+
 def reading_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every hole in every series, from single lost hours to the years between fires."""
     return quality.reading_gaps(_observations(spark, data_dir))
@@ -66,6 +72,11 @@ def weather_lag_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     return summaries.lag_correlations(logger_series(load_table(spark, data_dir, "logger_hours")))
 
 
+def correlated_sites(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each site, the five others whose particle readings follow its own most closely."""
+    return peers.correlated_sites(hourly_series(_observations(spark, data_dir)))
+
+
 def incident_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """The particle exposure at each fire's site while the fire burned."""
     incidents = load_table(spark, data_dir, "incidents")

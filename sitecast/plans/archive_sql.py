@@ -99,3 +99,24 @@ SELECT measure, site, date, start_hour, value, 0 AS gap_hours FROM hourly
 UNION ALL
 SELECT measure, site, time::DATE, hour(time)::INT, value + (next_value - value) * step / distance, (distance - 1)::INT
 FROM filled"""
+
+READING_HISTORY = f"""
+WITH loads AS (
+    SELECT * FROM observations WHERE {IS_TIMED} AND isfinite(value)
+    QUALIFY row_id = max(row_id) OVER (PARTITION BY measure, site, date, start_hour, loaded_at)),
+changes AS (
+    SELECT * FROM loads
+    QUALIFY value IS DISTINCT FROM lag(value) OVER (PARTITION BY measure, site, date, start_hour ORDER BY loaded_at))
+SELECT measure, site, date, start_hour, (row_number() OVER w)::INT AS version, value, row_id, loaded_at AS valid_from,
+    lead(loaded_at) OVER w AS valid_to
+FROM changes WINDOW w AS (PARTITION BY measure, site, date, start_hour ORDER BY loaded_at)"""
+
+CORRELATED_SITES = f"""
+WITH {HOURLY_VALUES},
+pairs AS (
+    SELECT own.site, peer.site AS peer_site, count(*) AS n_hours, corr(own.value, peer.value) AS correlation
+    FROM particles own JOIN particles peer ON own.hour = peer.hour AND own.site <> peer.site GROUP BY ALL
+    HAVING n_hours >= 48 AND min(own.value) < max(own.value) AND min(peer.value) < max(peer.value))
+SELECT site, (row_number() OVER (PARTITION BY site ORDER BY correlation DESC, peer_site))::INT AS rank, peer_site,
+    n_hours, correlation
+FROM pairs QUALIFY rank <= 5"""

@@ -9,9 +9,8 @@ from sitecast.catalogue import FEATURES, FEATURE_OF_MEASURE
 from sitecast.jobs import upserts
 from sitecast.jobs.dataset import build_dataset
 from sitecast.jobs.sample_arrays import read_sample_arrays, write_sample_arrays
-from sitecast.jobs.samples import write_samples, write_train_test
+from sitecast.jobs.samples import write_fire_disjoint_split, write_samples, write_scaled_train_test, write_train_test
 from sitecast.operators import samples
-from sitecast.operators.fetching import REPLAY_POLICY
 from sitecast.operators.fires import fires_across_split, fires_of_samples
 from sitecast.operators.hourly import SITE_HOUR, hourly_series, measures_side_by_side, of_measure
 from sitecast.operators.ordering import order_readings
@@ -135,6 +134,21 @@ def split_fire_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     return fires_across_split(site_splits, load_table(spark, data_dir, "incidents"))
 
 
+def fire_disjoint_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The particle samples, split by whole groups of fire-linked sites, so that no fire's smoke is on both sides."""
+    incidents, output = load_table(spark, data_dir, "incidents"), f"{work_folder(spark, 'split')}/by-fire"
+    split = write_fire_disjoint_split(spark, _particles(spark, data_dir), incidents, ["value"], output, TWO_HOURS_AHEAD)
+    return split.select("site", "window_start_idx", "group_id", "split", "x", "y")
+
+
+def scaled_train_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The split logger samples, with each feature scaled by its centre and spread on the train sites."""
+    readings, output = load_table(spark, data_dir, "logger_hours"), f"{work_folder(spark, 'split')}/scaled"
+    split, scales = write_scaled_train_test(spark, readings, FEATURES, output)
+    figures = F.lit(list(scales.centres)).alias("centre"), F.lit(list(scales.spreads)).alias("spread")
+    return split.select(*split.drop("x", "y").columns, "x", "y", *figures)
+
+
 def sample_test_sites(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which of the logger sites that have a sample are held out."""
     sites = materialize(samples.samples_per_site(load_table(spark, data_dir, "logger_hours"), DAY_AHEAD))
@@ -159,7 +173,6 @@ def incidents_to_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
         work_folder(spark, "dataset"),
         ReplayTransport(load_table(spark, data_dir, "portal_responses")),
         existing=load_table(spark, data_dir, "raw_files"),
-        policy=REPLAY_POLICY,
         catalogue=load_catalogue(spark, data_dir),
     )
     return dataset.samples.select(*_START, "x", "y", "split")
