@@ -187,7 +187,8 @@ class KeyedTable(StoredTable):
         parts = [scan([batch]).withColumn("_change", F.lit(batch.last)) for batch in batches]
         changes = reduce(DataFrame.unionByName, parts[1:])
         newest = changes.groupBy(*self.key).agg(F.max("_change").alias("_newest"))
-        rows = join_lookup(parts[0].unionByName(changes), newest, self.key)
+        most_bytes = measured_bytes(changes.select(*self.key, "_change"))
+        rows = join_lookup(parts[0].unionByName(changes), newest, self.key, lookup_bytes=most_bytes)
         return rows.where("_newest IS NULL OR _newest = _change").drop("_change", "_newest")
 
 
