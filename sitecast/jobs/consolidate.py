@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from urllib.parse import quote
+from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +16,7 @@ from sitecast.operators.combining import (
     has_bad_name_dates,
     name_dates,
     review_headers,
+    union_by_name,
 )
 from sitecast.operators.parsing import (
     RECORD_COLUMNS,
@@ -26,7 +27,7 @@ from sitecast.operators.parsing import (
     screen_records,
 )
 from sitecast.operators.sites import site_dimension
-from sitecast.sources.csv_files import Split, read_csv, read_sites_csv, write_combined_csv, write_csv
+from sitecast.sources.csv_files import Split, read_csv, read_csv_columns, read_sites_csv, write_combined_csv, write_csv
 from sitecast.sources.csv_tables import CsvTable, write_csv_tables
 from sitecast.sources.folders import FileSource, open_files, write_folders
 from sitecast.sources.paths import SharedPath
@@ -34,6 +35,12 @@ from sitecast.sources.scratch import materialize, stash
 from sitecast.sources.tables import write_table
 
 ARCHIVE_CSV_SCHEMA = "row_id bigint, measure string, site bigint, date date, start_hour int, value double, name string"
+COMBINED_CSV_SCHEMA = (
+    "path string, line_no bigint, site bigint, date date, start_hour int, value double, name_x string, "
+    "start_date date, end_date date, name_y string"
+)
+
+_TABLE_PREFIX = "combined_"
 
 
 def write_cleaned_exports(
@@ -93,12 +100,24 @@ def write_combined_exports(
     exports = open_exports(open_files(spark, files), export_format)
     review = review_headers(exports, strict, export_format)
     rows, headers = combine_folders(exports, sites, review, export_format)
-    tables = {folder: CsvTable(f"combined_{quote(folder, safe='')}", header) for folder, header in headers.items()}
+    tables = {folder: CsvTable(_TABLE_PREFIX + quote(folder, safe=""), header) for folder, header in headers.items()}
     write_csv_tables(rows, "folder", tables, output)
     write_table(review.problems, f"{output}/problems")
     return combine_exports(exports, sites, None, export_format)
 
 
+def read_combined_exports(spark: SparkSession, root: str) -> DataFrame:
+    """The tables of `write_combined_exports` as one, aligned by column name, each row with its `folder`.
+
+    The shared columns are typed. All further ones are text, and null where they are empty or a table lacks them.
+    """
+    tables = [spark.createDataFrame([], f"folder string, {COMBINED_CSV_SCHEMA}").limit(0)]
+    for name in _table_names(spark, root):
+        table = read_csv_columns(spark, f"{root}/{name}", COMBINED_CSV_SCHEMA, keep_others=True)
+        tables.append(table.withColumn("folder", F.lit(unquote(name.removeprefix(_TABLE_PREFIX)))))
+    return union_by_name(tables)
+
+
 def import_folders(
     spark: SparkSession,
     folders: FileSource,
@@ -154,7 +173,11 @@ def write_archive_csv(observations: DataFrame, output: str) -> list[str]:
 
 def read_archive_csv(spark: SparkSession, root: str) -> DataFrame:
     """Read the folders of `write_archive_csv` with declared types. A file with another header fails the read."""
+    folders = [f"{root}/{name}" for name in _table_names(spark, root)]
+    return read_csv(spark, folders, ARCHIVE_CSV_SCHEMA, split=Split.FILES)
+
+
+def _table_names(spark: SparkSession, root: str) -> list[str]:
     if not SharedPath(spark, root).exists():
         raise FileNotFoundError(f"No such folder: {root}")
-    folders = [f"{root}/{name}" for name in SharedPath(spark, root).child_names() if name.startswith("combined_")]
-    return read_csv(spark, folders, ARCHIVE_CSV_SCHEMA, split=Split.FILES)
+    return [name for name in SharedPath(spark, root).child_names() if name.startswith(_TABLE_PREFIX)]

@@ -8,6 +8,7 @@ puts a table's header before the first line that it has for that table, which ma
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from typing import NamedTuple
 from uuid import uuid4
 
@@ -22,6 +23,9 @@ from sitecast.functions.text import csv_field
 from sitecast.functions.values import nan_to_null
 from sitecast.sources.paths import SharedPath
 
+# On an object store every move is a copy, so several are under way at once.
+_MOVES_AT_ONCE = 16
+
 
 class CsvTable(NamedTuple):
     """The name of a table's folder, and the names of its columns."""
@@ -52,16 +56,20 @@ def write_csv_tables(rows: DataFrame, by: str, tables: Mapping[str, CsvTable], r
         if empty := [number for number, part in enumerate(parts) if not part.exists()]:
             only_headers = spark.createDataFrame(pa.table({"table": empty, "line": headers.take(empty)}))
             only_headers.write.mode("append").partitionBy("table").text(f"{unfinished}/parts")
-        for part, folder in zip(parts, folders):
-            _publish(spark, part, folder)
+        with ThreadPoolExecutor(_MOVES_AT_ONCE) as movers:
+            for part, folder in zip(parts, folders):
+                _publish(spark, part, folder, movers)
     return folders
 
 
-def _publish(spark: SparkSession, written: SharedPath, folder: str) -> None:
+def _publish(spark: SparkSession, written: SharedPath, folder: str, movers: ThreadPoolExecutor) -> None:
     """Move the text writer's parts into their folder under the ending .csv, and mark it as Spark marks its own."""
-    SharedPath(spark, folder).create_folder()
-    for name in written.child_names():
+
+    def move(name: str) -> None:
         SharedPath(spark, f"{written}/{name}").move_to(f"{folder}/{name.replace('.txt', '.csv')}")
+
+    SharedPath(spark, folder).create_folder()
+    list(movers.map(move, written.child_names()))
     SharedPath(spark, f"{folder}/_SUCCESS").create_marker()
 
 

@@ -162,6 +162,18 @@ def test_further_columns_of_the_lookup_are_kept(spark, folder, tmp_path, monkeyp
     ]
 
 
+def test_combined_tables_are_read_back_by_name_with_their_folders(spark, tmp_path):
+    contents = {"a/b*%": "site,units\n1,001", "TEMP": 'x.y,value\n"p,q",2.5', "none": "site,only_here"}
+    rows = [(f"{folder}/one.csv", folder, "one.csv", content.encode()) for folder, content in contents.items()]
+    files = spark.createDataFrame(rows, "path string, folder string, file_name string, content binary")
+    consolidate.write_combined_exports(spark, files, spark.sql("SELECT 1L site, 'A' name"), str(tmp_path / "out"))
+    tables = consolidate.read_combined_exports(spark, str(tmp_path / "out"))
+    assert rows_of(tables, "folder", "site", "value", "name_y", "units", "`x.y`", "only_here") == [
+        ("TEMP", None, 2.5, None, None, "p,q", None),
+        ("a/b*%", 1, None, "A", "001", None, None),
+    ]
+
+
 def test_importing_accounts_for_every_export_and_goes_on_past_bad_ones(spark, folder, tmp_path):
     for name in ("gone.csv", "gone.csv.tmp"):
         (folder / name).symlink_to(tmp_path / "absent")
