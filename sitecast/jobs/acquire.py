@@ -32,6 +32,7 @@ from sitecast.operators.manifest import (
 )
 from sitecast.operators.nearest import nearest_sites
 from sitecast.sources.csv_files import read_incidents_csv, write_csv
+from sitecast.sources.folders import add_to_folders
 from sitecast.sources.paths import SharedPath
 from sitecast.sources.scratch import materialize, short_lived_folder
 from sitecast.sources.stored import StoredTable
@@ -65,14 +66,15 @@ class PayloadStore:
         return list_attempts(self.log.read())
 
     def files(self) -> DataFrame:
-        """Every stored file, as a file table."""
-        fetched = (
+        """Every stored file, as a file table, with the `run` that fetched it. That is empty for the existing ones."""
+        first = (
             self.log.read()
             .where(F.col("status") == FETCHED)
             .withColumns({"path": F.concat_ws("/", *FILE_KEY), "folder": F.col("measure")})
-            .select("path", "folder", "file_name", "content", "modified_at")
+            .select("path", "folder", "file_name", "content", "modified_at", "run")
         )
-        first = fetched if self.existing is None else self.existing.select(*fetched.columns).unionByName(fetched)
+        if self.existing is not None:
+            first = self.existing.withColumn("run", F.lit("")).select(*first.columns).unionByName(first)
         if not self.refetches.batches:
             return first
         better = self.refetches.read().where("action = 'replaced'")
@@ -80,6 +82,10 @@ class PayloadStore:
         replacements = join_lookup(better, best, best.columns, "left_semi").select(*first.columns)
         return join_lookup(first, best, ["path"], "left_anti").unionByName(replacements)
 
+    def mirror(self, root: str) -> int:
+        """Write the files that `root` lacks as ordinary ones, and count them. Other runs' payloads are not read."""
+        return add_to_folders(self.files(), root, stored_by="run")
+
 
 def open_incidents(spark: SparkSession, source: DataFrame | str) -> DataFrame:
     """The incident list itself, or the one in the CSV at a path."""

@@ -20,8 +20,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sitecast.functions.file_names import EXPORT_SUFFIX
+from sitecast.operators.joins import join_lookup
 from sitecast.sources.paths import SharedPath
-from sitecast.sources.scratch import work_folder
+from sitecast.sources.scratch import materialize, work_folder
 
 BYTES_PER_TASK = 64 << 20
 
@@ -73,8 +74,30 @@ def write_folders(files: DataFrame, root: str) -> int:
 
     `root` must be new. Returns the number of files.
     """
-    file_system, base = create_new_folder(root)
+    return _write_files(files, *create_new_folder(root))
 
+
+def add_to_folders(files: DataFrame, root: str, stored_by: str = "folder") -> int:
+    """Like `write_folders`, but only for the files that `root` lacks. One that is there stays, whatever it holds.
+
+    What is missing is found from names alone. `stored_by` is a text column with few values and no nulls by which rows
+    are stored together; contents are read only for those of its values that a missing file has.
+    """
+    spark, (file_system, base) = files.sparkSession, resolve(root)
+    file_system.create_dir(base)
+    key, listings = ["folder", "file_name"], []
+    for (folder,) in files.select("folder").distinct().collect():
+        if file_system.get_file_info(f"{base}/{_plain_name(folder)}").type != fs.FileType.NotFound:
+            listings.append(list_folder(spark, f"{root}/{folder}")[0].select(F.lit(folder), "file_name").toDF(*key))
+    if not listings:
+        return _write_files(files, file_system, base)
+    names = files.select(*key, F.col(stored_by).alias("part"))
+    missing = materialize(names.join(reduce(DataFrame.union, listings), key, "left_anti"))
+    likely = files.where(F.col(stored_by).isin(missing.agg(F.collect_set("part")).first()[0]))
+    return _write_files(join_lookup(likely, missing.select(*key), key, "left_semi"), file_system, base)
+
+
+def _write_files(files: DataFrame, file_system: fs.FileSystem, base: str) -> int:
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for folder, file_name, content in zip(*batch.columns):

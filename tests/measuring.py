@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 from pyspark import Accumulator
 from pyspark.sql import DataFrame, SparkSession
 
 from sitecast.session import session_setting
 
-_ROWS_BY_STAGE: dict[int, int] = {}
+_READ_BY_STAGE: dict[int, tuple[int, int]] = {}
 
 
 def scanned(table: DataFrame, metric: str) -> int:
@@ -37,13 +37,22 @@ def counting_reads(table: DataFrame) -> tuple[DataFrame, Accumulator]:
 
 def rows_read_so_far(spark: SparkSession) -> int:
     """How many rows all tasks of the session have read from files and shuffles."""
+    return sum(n_rows for n_rows, _ in _read_by_stages(spark))
+
+
+def bytes_read_so_far(spark: SparkSession) -> int:
+    """How many bytes all tasks of the session have read from files."""
+    return sum(n_bytes for _, n_bytes in _read_by_stages(spark))
+
+
+def _read_by_stages(spark: SparkSession) -> Iterable[tuple[int, int]]:
     context = spark.sparkContext
     context._jsc.sc().listenerBus().waitUntilEmpty()
     no_quantiles = context._gateway.new_array(context._jvm.double, 0)
     stages = context._jsc.sc().statusStore().stageList(None, False, False, no_quantiles, None).iterator()
-    while stages.hasNext() and (stage := stages.next()).stageId() not in _ROWS_BY_STAGE:
-        _ROWS_BY_STAGE[stage.stageId()] = stage.inputRecords() + stage.shuffleReadRecords()
-    return sum(_ROWS_BY_STAGE.values())
+    while stages.hasNext() and (stage := stages.next()).stageId() not in _READ_BY_STAGE:
+        _READ_BY_STAGE[stage.stageId()] = stage.inputRecords() + stage.shuffleReadRecords(), stage.inputBytes()
+    return _READ_BY_STAGE.values()
 
 
 def _executed_nodes(table: DataFrame) -> list:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import http.client
 import io
 import pickle
+import random
 import time
 from collections.abc import Sequence
 from pathlib import Path
@@ -14,12 +15,13 @@ import pytest
 from sitecast.cli import main
 from sitecast.jobs.acquire import PayloadStore, fetch_missing, refetch_incomplete
 from sitecast.operators.fetching import FetchPolicy, fetch_requests
+from sitecast.session import session_setting
 from sitecast.sources.tables import stream_table
 from sitecast.sources.transports import Answer, HttpTransport, Transport
 from sitecast.streaming.downloads import download_outcomes, download_requests
 from tests import odd_tables
 from tests.compare import rows_of
-from tests.measuring import rows_read_so_far
+from tests.measuring import bytes_read_so_far, rows_read_so_far
 
 
 def answering(answer) -> Transport:
@@ -126,6 +128,26 @@ def test_a_micro_batch_reads_no_more_after_a_long_history_than_at_the_start(spar
     assert outcomes.count() == outcomes.select("file_name").distinct().count() == 3010
 
 
+def test_a_folder_of_files_is_topped_up_without_reading_the_earlier_payloads(spark, tmp_path):
+    def payload(request, attempt=1):
+        return random.Random(request["file_name"]).randbytes(50_000)
+
+    def download_and_add(n_requests: int) -> tuple[int, int]:
+        store = PayloadStore(spark, str(tmp_path / "store"))
+        fetch_missing(numbered_requests(spark, n_requests), store, answering(payload))
+        # Spark does not count the bytes of vectored reads.
+        with session_setting(spark, "parquet.hadoop.vectored.io.enabled", "false"):
+            before = bytes_read_so_far(spark)
+            return store.mirror(str(tmp_path / "files")), bytes_read_so_far(spark) - before
+
+    n_added, all_bytes = download_and_add(200)
+    (tmp_path / "files/TEMP/0").write_bytes(b"edited by hand")
+    (n_later, later_bytes), (n_again, _) = download_and_add(204), download_and_add(204)
+    assert (n_added, n_later, n_again) == (200, 4, 0) and later_bytes < all_bytes / 10
+    expected = {str(n): payload({"file_name": str(n)}) for n in range(204)} | {"0": b"edited by hand"}
+    assert {file.name: file.read_bytes() for file in tmp_path.glob("files/*/*")} == expected
+
+
 def scripted_portal(*connections: list[bytes]) -> tuple[HttpTransport, list[list[bytes]]]:
     """A transport whose connections play back these raw responses, and the request lines that each has been sent."""
     scripts, sent = iter(connections), []
