@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sitecast.catalogue import CATALOGUE, PARTICLES
 from sitecast.export_format import ExportFormat
+from sitecast.functions.dates import COMMON_DATE_PATTERNS
 from sitecast.jobs import acquire, consolidate, dataset, samples
 from sitecast.operators.cleaning import summarise_cleaning
 from sitecast.operators.fetching import DEFAULT_POLICY, FetchPolicy
@@ -18,7 +19,7 @@ from sitecast.operators.samples import DAY_AHEAD, SampleShape
 from sitecast.operators.splits import DEFAULT_HOLD_OUT, HoldOut
 from sitecast.plans import find_plans
 from sitecast.session import build_session
-from sitecast.sources.folders import read_folder, write_folders
+from sitecast.sources.folders import read_folder
 from sitecast.sources.tables import write_table
 from sitecast.sources.transports import HttpTransport
 
@@ -38,9 +39,11 @@ _OPTIONS = {
     "--existing": {"help": "a folder of earlier downloads of this measure, which are not fetched again"},
     "--max-in-flight": {"type": int, "default": DEFAULT_POLICY.max_in_flight},
     "--requests-per-wave": {"type": int, "default": DEFAULT_POLICY.requests_per_wave, "help": "downloads per commit"},
-    "--date-pattern": {"help": "a Spark datetime pattern for the date column, if that is not yyyy-MM-dd"},
-    "--name-date-pattern": {"help": "the same for the days in hand-saved file names, if those are not yyyyMMdd"},
-    "--as-files": {"metavar": "FOLDER", "help": "also write all stored exports as ordinary files to this new folder"},
+    "--date-pattern": {"action": "append", "help": "a Spark datetime pattern for dates, if not yyyy-MM-dd; repeatable"},
+    "--name-date-pattern": {"action": "append", "help": "the same for days in hand-saved file names, if not yyyyMMdd"},
+    "--mixed-name-dates": {"action": "store_true", "help": "also try all usual spellings of days in those names"},
+    "--multiline-fields": {"action": "store_true", "help": "quoted fields of exports may hold line breaks"},
+    "--as-files": {"metavar": "FOLDER", "help": "also write the stored exports that it lacks to this folder"},
     "--strict": {"action": "store_true", "help": "stop at a malformed date instead of setting it aside"},
     "--features": {"nargs": "+", "default": ["value"]},
     "--window": {"type": int, "default": DAY_AHEAD.window},
@@ -50,7 +53,7 @@ _OPTIONS = {
     "--seed": {"type": int, "default": DEFAULT_HOLD_OUT.seed},
 }
 _PORTAL = ("--measure", "--base-url", "--existing", "--max-in-flight", "--requests-per-wave")
-_FORMAT = ("--date-pattern", "--name-date-pattern")
+_FORMAT = ("--date-pattern", "--name-date-pattern", "--mixed-name-dates", "--multiline-fields")
 _SHAPE = ("--window", "--horizon", "--stride")
 _SAMPLES = ("--features", "--date-pattern", *_SHAPE)
 _DRAW = ("--test-share", "--seed")
@@ -76,7 +79,7 @@ def _download(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
     portal = _portal_settings(spark, given)
     outcomes = acquire.download_exports(spark, given.incidents, given.measure, given.output, HttpTransport(), **portal)
     if given.as_files:
-        write_folders(acquire.PayloadStore(spark, given.output, portal["existing"]).files(), given.as_files)
+        acquire.PayloadStore(spark, given.output, portal["existing"]).mirror(given.as_files)
     return outcomes.groupBy("status").count()
 
 
@@ -93,7 +96,8 @@ def _clean(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
 
 def _lookup(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
     """Derive the site lookup from exports."""
-    return consolidate.write_site_lookup(spark, given.files, given.output)
+    export_format = ExportFormat(multiline_fields=given.multiline_fields)
+    return consolidate.write_site_lookup(spark, given.files, given.output, export_format)
 
 
 def _combine(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
@@ -151,7 +155,9 @@ def _shape(given: argparse.Namespace) -> SampleShape:
 
 
 def _export_format(given: argparse.Namespace) -> ExportFormat:
-    return ExportFormat(date_pattern=given.date_pattern, name_date_pattern=given.name_date_pattern)
+    in_names = [*(given.name_date_pattern or ()), *(COMMON_DATE_PATTERNS if given.mixed_name_dates else ())]
+    patterns = {"date_pattern": given.date_pattern, "name_date_pattern": in_names or None}
+    return ExportFormat(**patterns, multiline_fields=given.multiline_fields)
 
 
 def _portal_settings(spark: SparkSession, given: argparse.Namespace) -> dict:
@@ -168,7 +174,7 @@ def _parser() -> argparse.ArgumentParser:
         "download": (_download, ("incidents", "output", *_PORTAL, "--as-files")),
         "attempts": (_attempts, ("store", "output")),
         "clean": (_clean, ("files", "output")),
-        "lookup": (_lookup, ("files", "output")),
+        "lookup": (_lookup, ("files", "output", "--multiline-fields")),
         "combine": (_combine, ("files", "sites", "output", "--strict", *_FORMAT)),
         "import": (_import, ("folders", "sites", "output", "--strict", *_FORMAT)),
         "samples": (_samples, ("readings", "output", *_SAMPLES)),

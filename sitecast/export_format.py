@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from sitecast.functions.dates import DatePatterns
+
 # The heading of the legend that the portal appends to every export.
 FOOTER_MARKER = "Quality Flag Definition"
 
@@ -13,15 +15,19 @@ class ExportFormat:
     """The settings for cleaning and reading exports.
 
     footer_marker: the first line that contains this text, and all after it, are not data.
-    date_pattern: a Spark datetime pattern for the date column, if that is not yyyy-MM-dd.
-    name_date_pattern: the same for the days in the names of hand-saved exports, if those are not yyyyMMdd.
+    date_pattern: one or more Spark datetime patterns for the date column, if that is not yyyy-MM-dd.
+    name_date_pattern: the same for the days in the names of hand-saved exports, if those are not yyyyMMdd. For a
+        folder that many hands have filled, pass `COMMON_DATE_PATTERNS`.
     dates_from_any_name: whether combining takes dates from the names of regular downloads too.
+    multiline_fields: whether quoted fields may hold line breaks. Without it every line is a record, so that two stray
+        quotes can never swallow the readings between them.
     """
 
     footer_marker: str = FOOTER_MARKER
-    date_pattern: str | None = None
-    name_date_pattern: str | None = None
+    date_pattern: DatePatterns | None = None
+    name_date_pattern: DatePatterns | None = None
     dates_from_any_name: bool = False
+    multiline_fields: bool = False
 
     def __post_init__(self) -> None:
         if not self.footer_marker or set(self.footer_marker) & set("\r\n"):

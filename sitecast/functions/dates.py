@@ -6,11 +6,26 @@ A clock hour is a date plus a start hour of 0 to 23, without zone or daylight sa
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 HOURS_PER_DAY = 24
 
+# One Spark datetime pattern, or several that are tried in turn.
+DatePatterns = str | Sequence[str]
+
+# The usual ways to write a day. Where day and month could be swapped, the month comes first. A bare month or year
+# stands for its first day.
+COMMON_DATE_PATTERNS = (
+    "yyyyMMdd",
+    *(order.replace("-", separator) for order in ("yyyy-M-d", "M-d-yyyy", "d-M-yyyy") for separator in "-./"),
+    *("dMMMyyyy", "d-MMM-yyyy", "d MMM yyyy", "d MMMM yyyy"),
+    *("MMM-d-yyyy", "MMM d[,] yyyy", "MMMM d[,] yyyy"),
+    *("yyyy-MM", "yyyy"),
+)
+
 # Two-digit years from this one on are 19xx; earlier ones are 20xx.
 _FIRST_YEAR_OF_1900S = "69"
 
@@ -36,9 +51,14 @@ def parse_iso_date(text: Column) -> Column:
     return F.regexp_substr(text, F.lit(_ISO)).try_cast("date")
 
 
-def parse_date(text: Column, pattern: str | None = None) -> Column:
-    """A real day in a Spark datetime pattern, or by default as for `parse_iso_date`; else null."""
-    return F.try_to_date(F.trim(text), pattern) if pattern else parse_iso_date(text)
+def parse_date(text: Column, patterns: DatePatterns | None = None) -> Column:
+    """A real day in the first pattern that fits, or by default as for `parse_iso_date`; else null."""
+    return F.coalesce(*date_readings(F.trim(text), patterns)) if patterns else parse_iso_date(text)
+
+
+def date_readings(text: Column, patterns: DatePatterns) -> list[Column]:
+    """For each pattern, the real day that text is in it, or null."""
+    return [F.try_to_date(text, pattern) for pattern in ([patterns] if isinstance(patterns, str) else patterns)]
 
 
 def format_compact_date(date: Column) -> Column:

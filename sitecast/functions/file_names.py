@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from sitecast.functions.dates import format_compact_date, parse_compact_date
+from sitecast.functions.dates import DatePatterns, date_readings, format_compact_date, parse_compact_date
 
 EXPORT_SUFFIX = ".csv"
 
@@ -41,12 +41,27 @@ def has_four_tokens(file_name: Column) -> Column:
     return file_name.rlike(_FOUR_TOKENS)
 
 
-def four_token_date_range(file_name: Column, date_pattern: str | None = None) -> Column:
-    """A struct (start_date, end_date) from the name of a hand-saved export; null unless both days are real."""
-    return _date_range(file_name, _FOUR_TOKENS, date_pattern)
+def four_token_date_range(file_name: Column, patterns: DatePatterns | None = None) -> Column:
+    """A struct (start_date, end_date) from the name of a hand-saved export; null unless both days are real.
 
+    Of several patterns, the first that fits both days decides, so `3-2-2020_to_20-2-2020` lies within February. If none
+    does, each day takes the first that fits it.
+    """
+    return _date_range(file_name, _FOUR_TOKENS, patterns)
 
-def _date_range(file_name: Column, name_shape: str, date_pattern: str | None = None) -> Column:
-    days = (F.regexp_extract(file_name, name_shape, group) for group in (1, 2))
-    start, end = (F.try_to_date(day, date_pattern) if date_pattern else parse_compact_date(day) for day in days)
+
+def _date_range(file_name: Column, name_shape: str, patterns: DatePatterns | None = None) -> Column:
+    days = [F.regexp_extract(file_name, name_shape, group) for group in (1, 2)]
+    if not patterns:
+        return _whole_range(*map(parse_compact_date, days))
+    starts, ends = (F.array(*date_readings(day, patterns)) for day in days)
+    alike, mixed = _first(F.zip_with(starts, ends, _whole_range)), _whole_range(_first(starts), _first(ends))
+    return F.when(file_name.rlike(name_shape), F.coalesce(alike, mixed))
+
+
+def _whole_range(start: Column, end: Column) -> Column:
     return F.when(start.isNotNull() & end.isNotNull(), F.struct(start.alias("start_date"), end.alias("end_date")))
+
+
+def _first(values: Column) -> Column:
+    return F.get(F.array_compact(values), 0)

@@ -15,6 +15,8 @@ WHITE_SPACE = (
 
 # Possessive quantifiers keep matching linear, however long or odd a field is.
 _CSV_FIELD = r',(?:"((?:[^"]++|"")*+)"(?=,|\z)|([^,]*+))'
+_FIELD_OF_RECORD = r'(?:"(?:[^"]++|"")*+"(?=[,\n])|[^,\n]*+)'
+_CSV_RECORD = rf"({_FIELD_OF_RECORD}(?:,{_FIELD_OF_RECORD})*+)\n"
 _DIGITS = r"\A[ \t]*+[+-]?[0-9]++[ \t]*+\z"
 _WHOLE_NUMBER = r"\A[ \t]*+[+-]?[0-9]++(?=(?:\.0)?[ \t]*+\z)"
 _DECIMAL = r"\A[ \t]*+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?[ \t]*+\z"
@@ -35,12 +37,25 @@ def count_line_feeds(text: Column) -> Column:
     return (F.octet_length(text) - F.octet_length(F.replace(text, F.lit("\n")))).cast("bigint")
 
 
+def split_records(text: Column) -> Column:
+    """Split lines that all end in LF at the line feeds outside quoted fields. A quote that is never closed is text.
+
+    A record that spans lines is followed by an empty entry for each further one, so every entry keeps its line number.
+    """
+
+    def with_placeholders(record: Column) -> Column:
+        return F.array_prepend(F.array_repeat(F.lit(""), count_line_feeds(record).cast("int")), record)
+
+    records = F.flatten(F.transform(F.regexp_extract_all(text, F.lit(_CSV_RECORD)), with_placeholders))
+    return F.when(text.contains('"'), records).otherwise(F.split(text, "\n"))
+
+
 def split_fields(line: Column) -> Column:
-    """Split a CSV line at the commas outside double quotes, removing outer quotes and making doubled ones single."""
-    # A line holds no line feed, so one can stand in for each separating comma.
-    separated = F.regexp_replace(F.concat(F.lit(","), line), _CSV_FIELD, "\n$1$2")
+    """Split a CSV record at the commas outside double quotes, removing outer quotes and making doubled ones single."""
+    # Decoded exports hold no carriage return, so one can stand in for each separating comma.
+    separated = F.regexp_replace(F.concat(F.lit(","), line), _CSV_FIELD, "\r$1$2")
     unquoted = F.replace(F.substr(separated, F.lit(2)), F.lit('""'), F.lit('"'))
-    return F.when(line.contains('"'), F.split(unquoted, "\n")).otherwise(F.split(line, ","))
+    return F.when(line.contains('"'), F.split(unquoted, "\r")).otherwise(F.split(line, ","))
 
 
 def csv_field(text: Column) -> Column:

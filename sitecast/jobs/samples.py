@@ -1,8 +1,8 @@
 """Jobs that write forecasting samples. Each takes the readings as a table or as the path of a combined CSV.
 
-A CSV's dates are read in the Spark datetime pattern `date_pattern`, by default yyyy-MM-dd. A date that is not empty
-but no real day in that pattern counts as missing. Such rows are reported with their text, by a warning and in a table
-beside the samples, and each sample says in `n_bad_dates` how many of them it holds.
+A CSV's dates are read in `date_pattern`, one or more Spark datetime patterns, by default yyyy-MM-dd. A date that is
+not empty but no real day in any of them counts as missing. Such rows are reported with their text, by a warning and in
+a table beside the samples, and each sample says in `n_bad_dates` how many of them it holds.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sitecast.functions.columns import quoted
-from sitecast.functions.dates import parse_date
+from sitecast.functions.dates import DatePatterns, parse_date
 from sitecast.jobs.acquire import open_incidents
 from sitecast.operators.joins import join_lookup
 from sitecast.operators.samples import DAY_AHEAD, SampleShape, build_samples, count_days
@@ -33,7 +33,7 @@ TIE_BREAKERS = ("row_id", "file_name", "path", "line_no")
 
 
 def read_combined_csv(
-    spark: SparkSession, path: str, features: Sequence[str], date_pattern: str | None = None
+    spark: SparkSession, path: str, features: Sequence[str], date_pattern: DatePatterns | None = None
 ) -> DataFrame:
     """The readings in a combined CSV, with declared types. `bad_date` has the text of a date that does not parse."""
     columns = ["site bigint, date string, start_hour int, row_id bigint, path string, line_no bigint"]
@@ -54,7 +54,7 @@ def write_samples(
     features: Sequence[str],
     output: str,
     shape: SampleShape = DAY_AHEAD,
-    date_pattern: str | None = None,
+    date_pattern: DatePatterns | None = None,
 ) -> DataFrame:
     """Write each site's samples with their metadata as the table `output`, and return it."""
     readings = _open_readings(spark, readings, features, output, date_pattern)
@@ -77,7 +77,7 @@ def write_train_test(
     output: str,
     shape: SampleShape = DAY_AHEAD,
     hold_out: HoldOut = DEFAULT_HOLD_OUT,
-    date_pattern: str | None = None,
+    date_pattern: DatePatterns | None = None,
 ) -> DataFrame:
     """Write the samples with their metadata to `<output>/split=train` and `<output>/split=test`, and return both."""
     readings = _open_readings(spark, readings, features, output, date_pattern)
@@ -92,7 +92,7 @@ def write_fire_disjoint_split(
     output: str,
     shape: SampleShape = DAY_AHEAD,
     hold_out: HoldOut = DEFAULT_HOLD_OUT,
-    date_pattern: str | None = None,
+    date_pattern: DatePatterns | None = None,
 ) -> DataFrame:
     """Like `write_train_test`, but holding out whole groups of fire-linked sites, so that no fire is on both sides.
 
@@ -119,7 +119,7 @@ def write_scaled_train_test(
     output: str,
     shape: SampleShape = DAY_AHEAD,
     hold_out: HoldOut = DEFAULT_HOLD_OUT,
-    date_pattern: str | None = None,
+    date_pattern: DatePatterns | None = None,
 ) -> tuple[DataFrame, Scales]:
     """Like `write_train_test`, with every feature scaled by figures that no test value has influenced.
 
@@ -137,12 +137,12 @@ def write_scaled_train_test(
 
 
 def _open_readings(
-    spark: SparkSession, source: DataFrame | str, features: Sequence[str], output: str, date_pattern: str | None
+    spark: SparkSession, source: DataFrame | str, features: Sequence[str], output: str, patterns: DatePatterns | None
 ) -> DataFrame:
     SharedPath(spark, output).require_new()
     if isinstance(source, DataFrame):
         return source
-    readings = stash(read_combined_csv(spark, source, features, date_pattern))
+    readings = stash(read_combined_csv(spark, source, features, patterns))
     reported = write_table(readings.where("bad_date IS NOT NULL"), bad_dates_path(output))
     n_rows, example = reported.agg(F.count("*"), F.min("bad_date")).first()
     if n_rows:

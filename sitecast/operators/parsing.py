@@ -22,6 +22,7 @@ from sitecast.functions.text import (
     parse_decimal,
     parse_whole_number,
     split_fields,
+    split_records,
 )
 from sitecast.operators.cleaning import decode_exports, strip_footer
 
@@ -38,16 +39,15 @@ def open_exports(files: DataFrame, export_format: ExportFormat = DEFAULT_FORMAT)
     """One row per export, with its `lines` up to the footer in place of its content.
 
     `header` is the first line that is not blank, `header_no` its number and `column_names` its unquoted fields.
-    Header and names are null for a file without such a line, and for an `unreadable` one.
+    Header and names are null for a file without such a line, and for an `unreadable` one. In a format with
+    `multiline_fields`, a record that spans lines stands whole at its first one, and the others are left blank.
     """
     text, body = F.col("text"), F.col("body")
     without_mark = F.when(text.startswith(_BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
     lines_before_header = count_line_feeds(F.regexp_extract(body, rf"\A[{WHITE_SPACE}]*+", 0))
     bodies = decode_exports(files).withColumn("body", strip_footer(without_mark, export_format.footer_marker))
-    split = compute_once(
-        bodies,
-        {"unreadable": text.isNull(), "lines": F.split(body, "\n"), "header_no": lines_before_header + 1},
-    )
+    lines = split_records(body) if export_format.multiline_fields else F.split(body, "\n")
+    split = compute_once(bodies, {"unreadable": text.isNull(), "lines": lines, "header_no": lines_before_header + 1})
     first_line = F.expr("get(lines, int(header_no) - 1)")
     return (
         split.drop("content", "text", "body")

@@ -204,7 +204,8 @@ def test_command_line_download_skips_existing_files_and_writes_real_ones(spark,
     (tmp_path / "earlier" / FILES[0]).write_bytes(b"")
     # A data URL answers with its own text, so it stands in for a portal.
     options = ["--measure=TEMP", "--base-url=data:,", f"--existing={tmp_path}/earlier", f"--as-files={tmp_path}/raw"]
-    main(["download", incidents, str(tmp_path / "store"), *options])
+    for _ in range(2):
+        main(["download", incidents, str(tmp_path / "store"), *options])
     contents = [(tmp_path / "raw/TEMP" / name).read_text() for name in FILES]
     assert contents[0] == "" and "&sitelist=1&" in contents[1] and "&sitelist=2&" in contents[2]
 
