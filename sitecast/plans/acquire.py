@@ -12,6 +12,7 @@ from sitecast.jobs import acquire
 from sitecast.operators import manifest
 from sitecast.operators.fetching import summarise_fetch
 from sitecast.operators.incidents import incident_ranges, match_sites_by_name
+from sitecast.sources.folders import create_new_folder, read_folder
 from sitecast.sources.scratch import work_folder
 from sitecast.sources.tables import load_catalogue, load_files, load_table
 from sitecast.sources.transports import ReplayTransport
@@ -83,6 +84,17 @@ def resume_downloads(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def mirror_downloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep a folder of ordinary files in step with two runs of the particle download, and give what it then holds."""
+    output = work_folder(spark, "downloads")
+    create_new_folder(f"{output}/files/{PARTICLES}")
+    for _ in range(2):
+        _download(spark, data_dir, [PARTICLES], output)
+        acquire.PayloadStore(spark, output).mirror(f"{output}/files")
+    files = read_folder(spark, f"{output}/files/{PARTICLES}")
+    return files.selectExpr("file_name", "bigint(octet_length(content)) AS n_bytes", "sha2(content, 256) AS sha256")
+
+
 def fetch_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Download all measures in one run, and count each one's successes and failures."""
     catalogue = load_catalogue(spark, data_dir)

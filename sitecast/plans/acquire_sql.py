@@ -96,6 +96,11 @@ SELECT file_name, status AS first_status,
     CASE WHEN status = 'skipped' THEN n_present WHEN turn <= 6 THEN octet_length(body) END AS n_bytes
 FROM downloads WHERE measure = 'WINDSPD'"""
 
+MIRROR_DOWNLOADS = f"""
+WITH {DOWNLOADS}
+SELECT file_name, octet_length(body) AS n_bytes, sha256(body) AS sha256
+FROM downloads WHERE measure = 'PM25HR' AND status <> 'skipped' AND turn <= 6"""
+
 FETCH_SUMMARY = f"""
 WITH {DOWNLOADS}
 SELECT measure, count(status) AS total, count(*) FILTER (status <> 'failed') AS succeeded,

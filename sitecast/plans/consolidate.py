@@ -55,6 +55,15 @@ def combine_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     return combined.select(*combining.COMBINED_COLUMNS)
 
 
+def combined_csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write each folder's combined CSV table, and read all of them back as one, with the usual further columns."""
+    root = f"{work_folder(spark, 'combine')}/csv"
+    consolidate.write_combined_exports(spark, load_files(spark, data_dir), load_table(spark, data_dir, "sites"), root)
+    usual = spark.createDataFrame([], "units string, quality string, monitor string, remark string").limit(0)
+    tables = combining.union_by_name([usual, consolidate.read_combined_exports(spark, root)])
+    return tables.select("folder", *combining.COMBINED_COLUMNS, *usual.columns)
+
+
 def preview_combined(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first five combined rows by file and line, for a quick look."""
     files, sites = load_table(spark, data_dir, "raw_files"), load_table(spark, data_dir, "sites")

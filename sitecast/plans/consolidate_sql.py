@@ -59,6 +59,23 @@ file_days AS (
 SELECT path, line_no, r.site, date, start_hour, value, r.name AS name_x, start_date, end_date, s.name AS name_y
 FROM records r LEFT JOIN file_days USING (path) LEFT JOIN sites s ON r.site IS NOT DISTINCT FROM s.site"""
 
+# Of header names that differ only in case, the first in code-point order keeps its name in its folder's table.
+COMBINED_CSV_ROUND_TRIP = f"""
+WITH {EXPORT_RECORDS},
+spellings AS (
+    SELECT folder, map(list(wanted), list(spelling)) AS spelling_of
+    FROM (SELECT folder, lower(name) AS wanted, min(name) AS spelling
+          FROM (SELECT folder, unnest(names) AS name FROM headers JOIN exports USING (path))
+          WHERE name IS NOT NULL GROUP BY ALL)
+    GROUP BY folder),
+further AS (
+    SELECT path, line_no, folder, list_transform(['units', 'quality', 'monitor', 'remark'],
+        lambda wanted: fields[list_position(names, coalesce(spelling_of[wanted], wanted))]) AS texts
+    FROM untyped JOIN headers USING (path) JOIN exports USING (path) LEFT JOIN spellings USING (folder))
+SELECT folder, combined.* REPLACE (nullif(name_y, '') AS name_y),
+    texts[1] AS units, texts[2] AS quality, texts[3] AS monitor, texts[4] AS remark
+FROM ({COMBINE_EXPORTS}) combined JOIN further USING (path, line_no)"""
+
 PREVIEW_COMBINED = f"SELECT * FROM ({COMBINE_EXPORTS}) ORDER BY path, line_no, name_y NULLS FIRST LIMIT 5"
 
 COMBINE_SUMMARY = f"""
