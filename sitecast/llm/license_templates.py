@@ -7,11 +7,16 @@ from dataclasses import dataclass
 
 @dataclass(frozen=True)
 class Template:
-    """A wording and its label. The key phrases are parts of it that must be found word for word; by default, all."""
+    """A wording and its label. The key phrases are parts of it that must be found word for word; by default, all.
+
+    A wording that `continues_list` counts only right behind one that `opens_list`, or behind another that counts.
+    """
 
     label: str
     text: str
     key_phrases: tuple[str, ...] = ()
+    opens_list: bool = False
+    continues_list: bool = False
 
 
 # Bare names of licence families.
@@ -22,13 +27,15 @@ LICENSE_NAMES = (
     Template("mit", "MIT License"),
 )
 
-# The GNU licences and their versions.
+# The GNU licences with their versions and the dates of those.
 _GNU_LICENSES = (
-    ("gpl-2.0", "GNU General Public License", "2"),
-    ("gpl-3.0", "GNU General Public License", "3"),
-    ("lgpl-2.1", "GNU Lesser General Public License", "2.1"),
-    ("lgpl-3.0", "GNU Lesser General Public License", "3"),
-    ("agpl-3.0", "GNU Affero General Public License", "3"),
+    ("gpl-1.0", "GNU General Public License", "1", "February 1989"),
+    ("gpl-2.0", "GNU General Public License", "2", "June 1991"),
+    ("gpl-3.0", "GNU General Public License", "3", "29 June 2007"),
+    ("lgpl-2.0", "GNU Library General Public License", "2", "June 1991"),
+    ("lgpl-2.1", "GNU Lesser General Public License", "2.1", "February 1999"),
+    ("lgpl-3.0", "GNU Lesser General Public License", "3", "29 June 2007"),
+    ("agpl-3.0", "GNU Affero General Public License", "3", "19 November 2007"),
 )
 
 # The Creative Commons licences: code and name.
@@ -47,6 +54,9 @@ _SPDX_IDENTIFIERS = (
     "GPL-3.0 ISC LGPL-2.1 LGPL-3.0 MIT MPL-2.0 OFL-1.1 Unlicense Zlib"
 ).split()
 
+# SPDX identifiers of the usual exceptions to those licences.
+_SPDX_EXCEPTIONS = ("Classpath-exception-2.0", "GCC-exception-3.1", "Linux-syscall-note", "LLVM-exception")
+
 
 def _gnu_notices(label: str, name: str, version: str) -> tuple[Template, ...]:
     key_phrases = (name, f"version {version}")
@@ -66,7 +76,7 @@ def _creative_commons_notices(code: str, name: str) -> tuple[Template, ...]:
 
 # The customary notices of widely used licences, labelled by their SPDX identifiers in lower case where they have one.
 LICENSE_NOTICES = (
-    *(notice for gnu in _GNU_LICENSES for notice in _gnu_notices(*gnu)),
+    *(notice for *gnu, _ in _GNU_LICENSES for notice in _gnu_notices(*gnu)),
     *(notice for commons in _CREATIVE_COMMONS_LICENSES for notice in _creative_commons_notices(*commons)),
     Template("cc0-1.0", "CC0 1.0 Universal"),
     Template("apache-2.0", "Licensed under the Apache License, Version 2.0", ("Apache License", "2.0")),
@@ -122,6 +132,33 @@ LICENSE_NOTICES = (
         "to alter it and redistribute it freely",
         ("granted to anyone", "redistribute it freely"),
     ),
-    *(Template(identifier.lower(), f"SPDX-License-Identifier: {identifier}") for identifier in _SPDX_IDENTIFIERS),
+    *(Template(name.lower(), f"SPDX-License-Identifier: {name}", opens_list=True) for name in _SPDX_IDENTIFIERS),
     Template("all-rights-reserved", "All rights reserved"),
 )
+
+# How the full texts of licences begin. Many of those do not contain their own notice.
+LICENSE_TITLES = (
+    *(Template(label, f"{name} Version {version}, {date}") for label, name, version, date in _GNU_LICENSES),
+    Template("apache-2.0", "Apache License Version 2.0, January 2004"),
+    Template("artistic-1.0", "The Artistic License Preamble The intent of this document is to state the conditions"),
+    Template("artistic-2.0", "The Artistic License 2.0"),
+    Template("bsl-1.0", "Boost Software License - Version 1.0 - August 17th, 2003"),
+    Template("cddl-1.0", "Common Development and Distribution License (CDDL) Version 1.0"),
+    Template("epl-1.0", "Eclipse Public License - v 1.0"),
+    Template("epl-2.0", "Eclipse Public License - v 2.0"),
+    Template("eupl-1.2", "European Union Public Licence v. 1.2"),
+    Template("gfdl-1.2", "GNU Free Documentation License Version 1.2, November 2002"),
+    Template("gfdl-1.3", "GNU Free Documentation License Version 1.3, 3 November 2008"),
+    Template("mpl-1.1", "Mozilla Public License Version 1.1"),
+    Template("mpl-2.0", "Mozilla Public License Version 2.0"),
+    Template("ofl-1.1", "SIL Open Font License Version 1.1 - 26 February 2007"),
+)
+
+# The further parts of an SPDX expression, such as `MIT OR Apache-2.0 WITH LLVM-exception`.
+SPDX_OPERANDS = (
+    *(Template(name.lower(), f"OR {name}", continues_list=True) for name in _SPDX_IDENTIFIERS),
+    *(Template(name.lower(), f"AND {name}", continues_list=True) for name in _SPDX_IDENTIFIERS),
+    *(Template(name.lower(), f"WITH {name}", continues_list=True) for name in _SPDX_EXCEPTIONS),
+)
+
+ALL_TEMPLATES = LICENSE_NAMES + LICENSE_NOTICES + LICENSE_TITLES + SPDX_OPERANDS

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sitecast.llm.arrays import run_offsets
-from sitecast.llm.license_templates import LICENSE_NAMES, LICENSE_NOTICES, Template
+from sitecast.llm.license_templates import ALL_TEMPLATES, Template
 from sitecast.llm.texts import annotate, byte_class, split_words, text_slices, valid_text
 
 _WORD_BYTES = byte_class(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]")
@@ -33,7 +33,7 @@ _RESULT_SCHEMA = "n_words bigint, licenses array<struct<template: int, label: st
 
 def scan_licenses(
     docs: DataFrame,
-    templates: Sequence[Template] = LICENSE_NAMES + LICENSE_NOTICES,
+    templates: Sequence[Template] = ALL_TEMPLATES,
     min_score: float = 0.75,
     slack: int = 2,
     text_col: str = "text",
@@ -51,8 +51,8 @@ def scan_licenses(
         raise ValueError("min_score must be above 0 and at most 1, and slack must not be negative")
     vocabulary = _words(pa.array([template.text for template in templates], "string"))[0].unique()
     idf = _inverse_document_frequencies(docs.select(valid_text(text_col)), vocabulary)
-    index = _Index([_Postings(template, vocabulary, idf, min_score, slack) for template in templates])
-    labels = pa.array([template.label for template in templates], "string")
+    postings = [_Postings(template, vocabulary, idf, min_score, slack) for template in templates]
+    index, labels = _Index(postings), pa.array([template.label for template in templates], "string")
 
     def scan(texts: pa.Array) -> dict[str, pa.Array]:
         tokens, offsets = _tokens(texts, vocabulary)
@@ -60,6 +60,7 @@ def scan_licenses(
         found = np.sort(np.concatenate([np.empty(0, _MATCH), *index.matches(tokens, offsets)]))
         places = found[["text", "word", "template"]]
         found = np.delete(found, np.flatnonzero(places[:-1] == places[1:]))
+        found = np.delete(found, list(_stray_continuations(found, templates, postings)))
         columns = {"template": found["template"], "label": labels.take(found["template"])}
         matches = pa.record_batch(columns | {"word": found["word"], "score": found["score"]}).to_struct_array()
         match_offsets = np.searchsorted(found["text"], np.arange(len(texts) + 1))
@@ -68,6 +69,16 @@ def scan_licenses(
     return annotate(docs, text_col, scan, _RESULT_SCHEMA)
 
 
+def _stray_continuations(found: np.ndarray, templates: Sequence[Template], postings: list[_Postings]) -> Iterator[int]:
+    """The indices of the sorted matches that would continue a list where none is open."""
+    open_until = (-1, 0)
+    for at, (text, word, number, _) in enumerate(found.tolist()):
+        if templates[number].continues_list and (text, word) > open_until:
+            yield at
+        elif templates[number].continues_list or templates[number].opens_list:
+            open_until = max(open_until, (text, word + postings[number].reach))
+
+
 class _Index:
     """For each rare word, the templates that post it and its places in them. Other templates cost nothing."""
 
@@ -87,13 +98,17 @@ class _Index:
 
 
 class _Postings:
-    """One template's words by position, with the rarest of them `posted` in the index as (word, place)."""
+    """One template's words by position, with the rarest of them `posted` in the index as (word, place).
+
+    What directly follows a match starts at most `reach` words after its first key phrase does.
+    """
 
     def __init__(self, template: Template, vocabulary: pa.Array, idf: np.ndarray, min_score: float, slack: int):
         self._min_score, self._slack = min_score, slack
         self._tokens = _tokens(pa.array([template.text]), vocabulary)[0]
         phrases = [_tokens(pa.array([phrase]), vocabulary)[0] for phrase in template.key_phrases or [template.text]]
         self._key_phrases = [(self._place_of(phrase, template), phrase) for phrase in phrases]
+        self.reach = len(self._tokens) - self._key_phrases[0][0] + slack
         self._weights = idf[self._tokens] / idf[self._tokens].sum()
 
         # A match holds every word of a key phrase, and cannot lack words that weigh more than it may lose.

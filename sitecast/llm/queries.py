@@ -14,7 +14,7 @@ from sitecast.llm import merkle, mixing
 from sitecast.llm.frames import store
 from sitecast.llm.hard_negatives import mine_hard_negatives
 from sitecast.llm.languages import fit_languages, identify_languages
-from sitecast.llm.license_templates import LICENSE_NAMES, LICENSE_NOTICES
+from sitecast.llm.license_templates import ALL_TEMPLATES, LICENSE_NAMES
 from sitecast.llm.licenses import scan_licenses
 from sitecast.llm.near_duplicates import find_near_duplicates
 from sitecast.llm.nearest_vectors import nearest_vectors
@@ -112,7 +112,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, where it names a licence family (the `base` columns), and the labels of all names and notices."""
-    scanned = scan_licenses(_texts(spark, data_dir), LICENSE_NAMES + LICENSE_NOTICES)
+    scanned = scan_licenses(_texts(spark, data_dir), ALL_TEMPLATES)
     named = scanned.withColumn("named", F.filter("licenses", lambda match: match.template < len(LICENSE_NAMES)))
     return named.selectExpr(
         "doc_id",

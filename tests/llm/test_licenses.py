@@ -1,11 +1,12 @@
 from __future__ import annotations
 
 import itertools
+import math
 import random
 
 import pytest
 
-from sitecast.llm.license_templates import LICENSE_NOTICES, Template
+from sitecast.llm.license_templates import LICENSE_NOTICES, LICENSE_TITLES, Template
 from sitecast.llm.licenses import scan_licenses
 from tests.llm.corpora import documents, numbered, prose, with_clashes, words
 
@@ -33,6 +34,38 @@ def test_edits_are_tolerated_but_not_in_key_phrases(spark):
     assert 0.85 < scanned.first().licenses[0].score < 0.95
 
 
+def plain_matches(texts: list[list[str]], slack: int) -> set[tuple]:
+    """(text, word, score) for every way to lay the notice over a text that leaves enough of it within `slack` words."""
+    notice, found = NOTICE.text.split(), set()
+    weights = [1 + math.log((1 + len(texts)) / (1 + sum(word in text for text in texts))) for word in notice]
+    for number, text in enumerate(texts):
+        for start in range(-len(notice), len(text)):
+
+            def stands_at(place: int, length: int = 1) -> list[int]:
+                near = (start + place + shift for shift in sorted(range(-slack, slack + 1), key=abs))
+                return [at for at in near if at >= 0 and text[at : at + length] == notice[place : place + length]]
+
+            score = sum(weight for place, weight in enumerate(weights) if stands_at(place)) / sum(weights)
+            if score >= 0.75 and stands_at(4, 2) and stands_at(10):
+                found.add((number, stands_at(4, 2)[0], round(score, 9)))
+    return found
+
+
+@pytest.mark.parametrize("slack", [0, 2])
+def test_tolerant_matches_and_their_scores_agree_with_trying_every_place(spark, slack):
+    dice, notice = random.Random(14), NOTICE.text.split()
+
+    def edited(word: str) -> list[str]:
+        return dice.choices([[word], [], ["other"], [word, dice.choice(notice[:3])]], [30, 1, 3, 1])[0]
+
+    texts = [[new for word in notice * dice.randint(0, 2) for new in edited(word)] for _ in range(300)]
+    scanned = scan_licenses(numbered(spark, list(map(" ".join, texts))), [NOTICE], slack=slack).collect()
+    found = {(row.doc_id, match.word, round(match.score, 9)) for row in scanned for match in row.licenses}
+    assert len({score for *_, score in found}) > 10 and found <= plain_matches(texts, slack)
+    # The index lays a template where one of its rare words stands, which may itself be off by half the slack.
+    assert {match[:2] for match in plain_matches(texts, slack // 2)} <= {match[:2] for match in found}
+
+
 def test_a_rare_word_counts_for_more_than_a_common_one(spark):
     texts = [NOTICE.text.replace("two", ""), NOTICE.text.replace("three", ""), *["two"] * 50]
     without_common, without_rare = scan_licenses(numbered(spark, texts), [NOTICE]).take(2)
@@ -55,6 +88,24 @@ def test_tags_in_source_files_name_their_licence(spark):
     assert places(scanned) == [[(0, "gpl-2.0")], [(0, "lgpl-2.1")], [(0, "bsd-3-clause")], []]
 
 
+def test_every_part_of_an_spdx_expression_counts_but_only_behind_its_tag(spark):
+    cases = {
+        "MIT OR GPL-3.0": ["mit", "gpl-3.0"],
+        "((GPL-2.0-or-later WITH Linux-syscall-note) AND ISC)": ["gpl-2.0", "linux-syscall-note", "isc"],
+        "Zlib\nWritten at Harvard and MIT or ISC": ["zlib"],
+        "ISC": ["isc"],
+    }
+    texts = [*(f"SPDX-License-Identifier: {expression}" for expression in cases), "or MIT", "CC BY and MIT"]
+    labels = [[label for _, label in found] for found in places(scan_licenses(numbered(spark, texts).coalesce(1)))]
+    assert labels == [*cases.values(), [], ["cc-by"]]
+
+
+def test_a_licence_file_is_known_by_its_title(spark):
+    texts = ["\n      ".join(title.text.upper().split()) + "\n\n Preamble" for title in LICENSE_TITLES]
+    for title, found in zip(LICENSE_TITLES, places(scan_licenses(numbered(spark, texts))), strict=True):
+        assert {label for _, label in found} - {"gpl", "apache"} == {title.label}
+
+
 def test_hundreds_of_templates_may_be_whole_licences(spark):
     # The licences are made up for the test.
     dice = random.Random(13)
