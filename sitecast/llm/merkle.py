@@ -131,6 +131,21 @@ def missing_nodes(manifest: Manifest, leaves: DataFrame) -> DataFrame:
     return partitions.applyInArrow(ask, ", ".join(f"{name} bigint" for name in names))
 
 
+def compare_copy(manifest: Manifest, copy: DataFrame, id_col: str = "doc_id") -> DataFrame:
+    """Each id's `status` in a copy of the dataset, whose rows have a `leaf`: verified, changed, missing or unlisted.
+
+    The manifest's own leaves are proved first. An id is verified if the copy has just its leaves, each as often, so a
+    doubled row counts as changed. Null is an id like any other.
+    """
+    both = prove(manifest), copy
+    sides = [side.select(quoted(id_col), "leaf", F.lit(n)).toDF("id", "leaf", "side") for n, side in enumerate(both)]
+    counts = _stack(sides).groupBy("id", "leaf").agg(F.expr("sum(1 - side) AS listed"), F.expr("sum(side) AS received"))
+    status = F.expr("""
+        CASE WHEN bool_and(listed = received) THEN 'verified' WHEN sum(received) = 0 THEN 'missing'
+             WHEN sum(listed) = 0 THEN 'unlisted' ELSE 'changed' END""")
+    return counts.groupBy("id").agg(status).toDF(id_col, "status")
+
+
 def fold_proof(leaf: Column, proof: Column) -> Column:
     """The root that a leaf leads to along a proof. It is the manifest's root only if the row is unchanged."""
     return F.aggregate(proof, leaf, lambda node, step: F.sha2(F.concat_ws("", step.left, node, step.right), 256))
