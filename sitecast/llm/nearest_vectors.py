@@ -48,7 +48,7 @@ class Probing:
     seed: int = 0
 
     def __post_init__(self):
-        if not 0 < self.min_recall <= 1 or self.n_audited < 1 or self.confidence <= 0:
+        if not 0 < self.min_recall <= 1 or self.n_audited < 1 or not 0 < self.confidence < np.inf:
             raise ValueError("The recall must lie between 0 and 1, and the audit and the confidence be positive")
 
 
@@ -101,9 +101,10 @@ def nearest_vectors(
         best = store(keep_first(far.union(near.drop("rank")), k, ["query_id"], "score", "id"))
         recall = _recall(best, truth)
         _log.info("Probing %d of %d lists has a recall of %.4f", n_probes, len(index.list_sizes), recall)
-        if recall >= probing.min_recall:
+        if recall >= probing.min_recall or confidence == np.inf:
             return Search(best.select("query_id", "rank", F.col("id").alias(id_col), "score"), recall, n_probes)
-        n_probes, confidence = min(2 * n_probes, len(index.list_sizes)), 2 * confidence
+        confidence = 2 * confidence if n_probes < len(index.list_sizes) else np.inf
+        n_probes = min(2 * n_probes, len(index.list_sizes))
 
 
 def adaptive_scan(queries: list[np.ndarray], members: list[np.ndarray], limits: np.ndarray) -> tuple[np.ndarray, int]:

@@ -13,14 +13,15 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sitecast.llm.arrays import enumerate_rows, mix, offsets_of
-from sitecast.llm.frames import WIDE_ROWS, store
+from sitecast.llm.frames import WIDE_ROWS
 from sitecast.llm.shards import vectors_per_shard
 from sitecast.llm.vectors import NOT_ZERO, as_matrix, store_vectors, usable_vectors
-from sitecast.sources.scratch import short_lived_folder
+from sitecast.sources.paths import SharedPath
+from sitecast.sources.scratch import short_lived_folder, work_folder
 
 PAGE_VECTORS = 1024
 
@@ -57,6 +58,20 @@ class Layout:
     block_width: int
     original_type: type
 
+    @classmethod
+    def of(cls, table: pa.Table) -> Layout:
+        """Undo `as_table`."""
+        centres, offsets, rotation = (table[name][0].values.to_numpy() for name in ("centres", "offsets", "rotation"))
+        width, block_width, original_type = (table[name][0].as_py() for name in ("width", "block_width", "type"))
+        matrices = centres.reshape(-1, width), offsets, rotation.reshape(-1, width)
+        return cls(*matrices, block_width, np.dtype(original_type).type)
+
+    def as_table(self) -> pa.Table:
+        """The layout as a single row."""
+        arrays = {"centres": self.centres.ravel(), "offsets": self.shard_offsets, "rotation": self.rotation.ravel()}
+        facts = {"width": self.width, "block_width": self.block_width, "type": np.dtype(self.original_type).name}
+        return pa.Table.from_pylist([arrays | facts])
+
     @property
     def width(self) -> int:
         return len(self.rotation)
@@ -75,6 +90,15 @@ class VectorIndex:
     layout: Broadcast
     list_sizes: np.ndarray
 
+    @classmethod
+    def read(cls, spark: SparkSession, folder: str) -> VectorIndex:
+        """The index that `build_index` has finished in a folder."""
+        layout = Layout.of(spark.read.parquet(f"{folder}/layout").toArrow())
+        pages = spark.read.schema(_PAGE_SCHEMA).parquet(f"{folder}/pages")
+        sizes = dict(pages.groupBy("list").sum("n_vectors").collect())
+        list_sizes = np.array([sizes.get(list_no, 0) for list_no in range(len(layout.centres))])
+        return cls(pages, spark.sparkContext.broadcast(layout), list_sizes)
+
 
 class Page:
     """The vectors of a stored page, but for those that have `max_copies` equal ones with smaller ids in their shard."""
@@ -91,15 +115,23 @@ class Page:
 
 
 def build_index(
-    table: DataFrame, indexing: Indexing = Indexing(), id_col: str = "vec_id", vector_col: str = "embedding"
+    table: DataFrame,
+    indexing: Indexing = Indexing(),
+    id_col: str = "vec_id",
+    vector_col: str = "embedding",
+    folder: str | None = None,
 ) -> VectorIndex:
     """Index every vector of a table, in about as many lists as the square root of their number.
 
     Only the centres come from a sample, which is drawn by a hash of the ids. A row is left out if its id is null, or
     its vector is null, empty, zero or has a null or non-finite component. An id names one vector: repeated rows count
     once, and of differing ones the smallest. Shorter vectors are filled up with zeros.
+
+    The index is kept for later applications if it is given a new `folder`.
     """
     spark = table.sparkSession
+    folder = folder or f"{work_folder(spark, 'index')}/index"
+    SharedPath(spark, folder).require_new()
     with short_lived_folder(spark, "index") as scratch:
         vectors = store_vectors(usable_vectors(table, id_col, vector_col, NOT_ZERO), scratch)
         n_lists = max(1, min(math.isqrt(vectors.count), indexing.max_lists))
@@ -114,9 +146,10 @@ def build_index(
             return pa.array(offsets[lists] + draws % np.diff(offsets)[lists])
 
         shards = vectors.rows.select("id", "vector", shard_of("id", "vector").alias("shard")).groupBy("shard")
-        pages = store(shards.applyInArrow(lambda rows: _paginate(rows, layout.value), _PAGE_SCHEMA), None, WIDE_ROWS)
-    sizes = dict(pages.groupBy("list").sum("n_vectors").collect())
-    return VectorIndex(pages, layout, np.array([sizes.get(n, 0) for n in range(len(layout.value.centres))]))
+        pages = shards.applyInArrow(lambda rows: _paginate(rows, layout.value), _PAGE_SCHEMA)
+        pages.write.options(**WIDE_ROWS).parquet(f"{folder}/pages")
+    spark.createDataFrame(layout.value.as_table()).write.parquet(f"{folder}/layout")
+    return VectorIndex.read(spark, folder)
 
 
 def squared_distances(ones: np.ndarray, others: np.ndarray) -> np.ndarray:

@@ -6,7 +6,7 @@ import pytest
 from sitecast.llm import nearest_vectors as search
 from sitecast.llm import shards, vector_index
 from sitecast.llm.nearest_vectors import Probing, adaptive_scan, nearest_vectors, tolerated_shares
-from sitecast.llm.vector_index import Indexing, build_index
+from sitecast.llm.vector_index import Indexing, VectorIndex, build_index
 from tests.compare import rows_of
 from tests.llm.corpora import with_clashes
 
@@ -64,6 +64,19 @@ def test_a_search_that_misses_its_recall_probes_more_lists(spark, monkeypatch):
     assert result.n_probes > 8 and result.recall >= 0.95
 
 
+def test_a_stored_index_serves_later_searches_whose_last_resort_is_exact(spark, tmp_path, monkeypatch):
+    vectors = SHAPES["unstructured"][:15]
+    rows, folder = table(spark, list(enumerate(vectors.tolist()))), str(tmp_path / "index")
+    build_index(rows, Indexing(block_width=7), folder=folder)
+    with pytest.raises(FileExistsError):
+        build_index(rows, folder=folder)
+    monkeypatch.setattr(search, "_recall", lambda *arguments: 0.0)
+    found = nearest_vectors(rows, VectorIndex.read(spark, folder), 6, Probing(confidence=0.01)).neighbours
+    assert rows_of(found, "query_id", "vec_id") == sorted(
+        (query, other) for query in range(len(vectors)) for other, _ in true_neighbours(vectors, query, 6)
+    )
+
+
 def test_the_tests_abandon_most_pairs_after_one_block_but_hardly_any_neighbour():
     rotation = np.linalg.qr(DICE.normal(size=(96, 96)))[0]
     members = SHAPES["clustered"] @ rotation
