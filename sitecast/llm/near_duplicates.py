@@ -69,6 +69,7 @@ def find_near_duplicates(
     Words are lower-cased runs without ASCII white space. A shingle weighs 1 + ln(its count in the text) times a power
     of its IDF, 1 + ln((1 + documents) / (1 + documents that hold it)). Near copies reach the threshold in weighted
     Jaccard similarity. Texts of any length count in full; one with fewer words than a shingle is a single shingle.
+    Documents are counted by shortened hashes, so about one shingle in a million gets too low an IDF.
 
     A null or blank text is a class of its own. A row without an id takes no part: its class is null and it is kept.
     Rows that share an id, such as repeated rows, are one document and get the same result.
