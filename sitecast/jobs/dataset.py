@@ -24,7 +24,7 @@ from sitecast.operators.incidents import incident_ranges, validate_incidents
 from sitecast.operators.manifest import build_manifest
 from sitecast.operators.parsing import open_exports
 from sitecast.operators.samples import TWO_HOURS_AHEAD, SampleShape
-from sitecast.operators.splits import DEFAULT_HOLD_OUT, TEST, TRAIN, HoldOut
+from sitecast.operators.splits import DEFAULT_HOLD_OUT, HoldOut
 from sitecast.sources.csv_files import read_sites_csv
 from sitecast.sources.paths import SharedPath
 from sitecast.sources.stored import StoredTable
@@ -44,6 +44,12 @@ _REPORT_ITEMS = {
     "split": "concat('samples ', split)",
 }
 
+_SAMPLE_SCHEMA = (
+    "site bigint, window_start_idx bigint, x_start_date date, x_start_hour int, x_end_date date, x_end_hour int, "
+    "y_start_date date, y_start_hour int, y_end_date date, y_end_hour int, x array<array<double>>, "
+    "y array<array<double>>, split string"
+)
+
 
 @dataclass(frozen=True)
 class Dataset:
@@ -53,6 +59,11 @@ class Dataset:
     report: DataFrame
 
 
+def dataset_samples(spark: SparkSession, output: str) -> StoredTable:
+    """The samples of `build_dataset`. Each `split` has a subfolder, so a filter on it reads only that side."""
+    return StoredTable(spark, f"{output}/samples", _SAMPLE_SCHEMA)
+
+
 def build_dataset(
     spark: SparkSession,
     incidents: DataFrame | str,
@@ -98,9 +109,10 @@ def build_dataset(
     combined = stage(
         "combined", lambda: combine_exports(exports, sites, review().further_columns.get(measure), export_format)
     )
-    split = cache(lambda: split_samples(combined.select("file_name", *COMBINED_COLUMNS), ["value"], shape, hold_out))
-    train = stage(TRAIN, lambda: split().where(F.col("split") == TRAIN))
-    samples = train.unionByName(stage(TEST, lambda: split().where(F.col("split") == TEST)))
+    if not (stored := dataset_samples(spark, output)).has("done"):
+        readings = combined.select("file_name", *COMBINED_COLUMNS)
+        stored.replace(split_samples(readings, ["value"], shape, hold_out), "done", partition_by="split")
+    samples = stored.read()
 
     results = {"check": rejected, "manifest": manifest, "download": outcomes}
     results |= {"clean": cleaned, "review": problems, "combine": combined, "split": samples}

@@ -94,10 +94,10 @@ class StoredTable:
                 if compact:
                     self.compact()
 
-    def replace(self, rows: DataFrame, label: str | None = None) -> None:
+    def replace(self, rows: DataFrame, label: str | None = None, partition_by: str | None = None) -> None:
         """Make `rows` the whole content. Until the commit, readers see the old content."""
         if label is None or not self.has(label):
-            self._commit(Batch(self.n_changes, 0, label or "", self._write(rows, label)))
+            self._commit(Batch(self.n_changes, 0, label or "", self._write(rows, label, partition_by)))
 
     def compact(self) -> None:
         """Merge the latest batches into one, if they are many and of similar size."""
@@ -152,7 +152,7 @@ class StoredTable:
         rows = restrict(rows) if restrict else rows
         return rows.drop(_PERIOD) if self.by_date else rows
 
-    def _write(self, rows: DataFrame, label: str | None = None) -> str:
+    def _write(self, rows: DataFrame, label: str | None = None, partition_by: str | None = None) -> str:
         if label is not None and not re.fullmatch(r"[\w-]+", label):
             raise ValueError(f"A label consists of letters, digits, '_' and '-', unlike {label!r}")
         folder = f"batch-{uuid4().hex}"
@@ -161,7 +161,7 @@ class StoredTable:
             laid_out = periods.hint("rebalance", _PERIOD).sortWithinPartitions(_PERIOD, "date")
             write_parquet(laid_out, f"{self.path}/{folder}", partition_by=_PERIOD)
         else:
-            write_parquet(rows, f"{self.path}/{folder}")
+            write_parquet(rows, f"{self.path}/{folder}", partition_by)
         self.schema = self.schema or rows.schema
         return folder
 

@@ -162,14 +162,15 @@ def test_the_chain_resumes_after_a_stop_in_any_stage(spark, odd_dir, tmp_path, c
         incidents, transport = incidents.where(incident_filter), ReplayTransport(responses)
         return dataset.build_dataset(spark, incidents, sites, str(tmp_path), transport, files, **settings)
 
-    for stage in ("payloads", "outcomes", "combined", "test"):
+    for stage in ("payloads", "outcomes", "combined", "samples", "report"):
         with stop_before_commit(f"/{stage}/_commits"):
             run()
     result = run()
     samples = result.samples.select("site", "window_start_idx", "x_start_date", "x_start_hour", "x", "y")
     assert_matches_sql(samples, DATASET_SAMPLES_BEFORE_SPLIT, odd_dir)
     assert result.samples.select("site", "split").distinct().groupBy("split").count().orderBy("split").first()[1] == 1
-    assert [len(list((tmp_path / stage).glob("batch-*"))) for stage in ("manifest", "cleaned", "train")] == [1, 1, 1]
+    assert [len(list((tmp_path / stage).glob("batch-*"))) for stage in ("manifest", "cleaned", "samples")] == [1, 1, 2]
+    assert {side.name for side in tmp_path.glob("samples/batch-*/*/")} == {"split=train", "split=test"}
     report = {item: count for _, item, count in result.report.collect()}
     assert report["requests fetched"] == 3
     assert report["samples train"] + report["samples test"] == result.samples.count()
