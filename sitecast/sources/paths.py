@@ -14,7 +14,7 @@ class SharedPath:
     def __init__(self, spark: SparkSession, path: str):
         self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._path = self._path_class(path)
-        self._file_system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._file_system, self._jvm = self._path.getFileSystem(spark._jsc.hadoopConfiguration()), spark._jvm
 
     def __str__(self) -> str:
         return self._path.toString()
@@ -49,9 +49,11 @@ class SharedPath:
         return self._file_system.getContentSummary(self._path).getLength()
 
     def first_bytes(self, count: int) -> bytes:
-        """The start of this file."""
-        with closing(self._file_system.open(self._path)) as stream:
-            return bytes(stream.readNBytes(count))
+        """The start of this file, decompressed if its ending names a codec."""
+        codecs = getattr(self._jvm, "org.apache.hadoop.io.compress.CompressionCodecFactory")
+        codec, stream = codecs(self._file_system.getConf()).getCodec(self._path), self._file_system.open(self._path)
+        with closing(codec.createInputStream(stream) if codec else stream) as content:
+            return bytes(content.readNBytes(count))
 
     def create_folder(self) -> None:
         """Create this folder unless it exists."""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import bz2
 import csv
 import random
 from datetime import date
@@ -69,6 +70,15 @@ def test_one_large_file_is_read_by_many_tasks(spark, tmp_path, remark, split):
     assert table.where("row_id = 8999").first() == (8999, date(2021, 8, 14), 8999 / 8, next(csv.reader([remark]))[0])
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\r"])
+def test_a_compressed_file_is_split_like_a_plain_one(spark, tmp_path, small_splits, line_end):
+    text = awkward_csv(0, 8_000)
+    (tmp_path / "packed.csv.bz2").write_bytes(bz2.compress(text.lstrip().replace("\n", line_end).encode(), 1))
+    table = read_csv(spark, str(tmp_path), "id string, first string, second string", split=Split.RECORDS)
+    expected = [tuple(row) for row in csv.reader(text.splitlines(True)) if row][1:]
+    assert rows_of(table.fillna("")) == sorted(expected)
+
+
 def test_small_files_are_read_whole(spark, tmp_path):
     (tmp_path / "small.csv").write_text(awkward_csv(0, 10))
     assert choose_split(spark, [str(tmp_path)]) == Split.FILES
