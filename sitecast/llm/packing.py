@@ -14,15 +14,13 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from tiktoken import Encoding
-from tokenizers import Tokenizer
 
 from sitecast.functions.columns import quoted, row_hash
 from sitecast.llm.arrays import enumerate_rows, offsets_of, pack
 from sitecast.llm.cutting_stock import choose_patterns
+from sitecast.llm.encoding import TextEncoder
 from sitecast.llm.frames import other_columns, store, with_position
 from sitecast.llm.texts import annotate
-from sitecast.llm.vocabularies import fast_encoding
 
 # Ids hardly compress, so small row groups are what keeps a reader's batches small.
 _ID_OPTIONS = {"compression": "zstd", "parquet.enable.dictionary": "false", "parquet.block.size": str(16 << 20)}
@@ -71,15 +69,11 @@ def cut_into_pieces(
     """
     if piece_length < 1:
         raise ValueError("piece_length must be at least 1")
-    tokenizer = Tokenizer.from_file(tokenizer_path)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    definition = tokenizer.to_str()
-    shared = docs.sparkSession.sparkContext.broadcast((fast_encoding(definition) or tokenizer, definition))
+    encoder = docs.sparkSession.sparkContext.broadcast(TextEncoder(tokenizer_path))
 
     def cut(texts: pa.Array) -> dict[str, pa.Array]:
-        encoded = [np.append(_encode(text.as_py(), *shared.value), np.uint32(end_id)) for text in texts]
-        ids, n_tokens = np.concatenate(encoded, dtype="<u4"), np.array([len(row) for row in encoded])
+        ids, offsets = encoder.value.encode(texts)
+        ids, n_tokens = np.insert(ids, offsets[1:], end_id).astype("<u4", copy=False), np.diff(offsets) + 1
         n_pieces = -(-n_tokens // piece_length)
         doc, place = enumerate_rows(n_pieces)
         lengths = np.minimum(n_tokens[doc] - place * piece_length, piece_length)
@@ -171,13 +165,3 @@ def _sequence_at(position: Column, demands: np.ndarray, patterns: np.ndarray, us
         return pa.array(first_sequence[offer] + (at - first_position[offer]) % n_sequences[offer])
 
     return sequence_at(position)
-
-
-def _encode(text: str, engine: Encoding | Tokenizer, definition: str) -> np.ndarray:
-    if isinstance(engine, Encoding):
-        try:
-            return np.array(engine.encode(text, allowed_special="all"), np.uint32)
-        except ValueError:
-            # tiktoken's pattern matcher gives up on about a million blanks in a row; the slower engine does not.
-            engine = Tokenizer.from_str(definition)
-    return np.array(engine.encode(text, add_special_tokens=False).ids, np.uint32)

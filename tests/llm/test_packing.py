@@ -5,12 +5,15 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+from sitecast.functions.text import WHITE_SPACE
 from sitecast.llm.cutting_stock import Knapsack, _first_basis, choose_patterns, solve_relaxation
+from sitecast.llm.encoding import TextEncoder
 from sitecast.llm.packing import cut_into_pieces, pack_pieces, pack_texts
 from sitecast.llm.queries import PACKING_FILE, packed_sequences, read_table
 from sitecast.llm.vocabularies import fast_encoding, tokenizer_file
@@ -121,3 +124,13 @@ def test_a_corpus_is_packed_with_little_padding(spark, medium_dir, engines):
     rows = rows_of(read_table(spark, medium_dir, "documents"), "doc_id", "text")
     assert rows_of(packed, *packed.columns[:5]) == [piece[:5] for piece in expected_pieces(rows, engines[0], 2048)]
     assert np.mean(sequence_lengths(packed, 2048)) > 0.985 * 2048
+
+
+def test_tokenizing_each_distinct_word_once_gives_the_tokenizers_own_ids(engines):
+    dice, encoder = random.Random(23), TextEncoder(tokenizer_file(PACKING_FILE))
+    parts = [*WHITE_SPACE, *" " * 20, *"aéà7.'\x1c🔥", "'s", "'ll", "the", "<|endoftext|>", "<|", "endoftext|>"]
+    texts = ["".join(dice.choices(parts, k=dice.randint(0, 12))) for _ in range(5000)]
+    for some in (texts, [""], [" ", "", " "]):
+        ids, offsets = encoder.encode(pa.array(some))
+        expected = [encoded.ids for encoded in engines[0].encode_batch(some, add_special_tokens=False)]
+        assert [part.tolist() for part in np.split(ids, offsets[1:-1])] == expected
