@@ -4,17 +4,19 @@ A word, with a mark at either end, is described by all its subsequences of three
 Each skipped character multiplies a subsequence's weight by a decay, so a word with an inserted or missing letter stays
 close to the original. The kernel is the cosine of two such descriptions, raised to a power to quieten chance overlaps.
 
-Subsequences are never listed. Those with their middle at one place are the outer product of two vectors, the decayed
+The kernel lists no subsequences. Those with their middle at one place are the outer product of two vectors, the decayed
 counts of the characters before and after it. So two places with the same character add a product of two dot products.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from sitecast.llm.arrays import run_offsets
 from sitecast.llm.texts import by_length
@@ -26,6 +28,13 @@ _GROUP_WORDS = 1024
 # theirs. Each stretch sees its surroundings as far as they weigh anything in single precision.
 _STRETCH = 48
 
+# Bounds tell characters apart only by their code points' remainders, which is enough for the letters of one script.
+_CLASSES = np.arange(_MARK + 1, dtype=np.uint32)
+# A longer word has so many subsequences that its true sum is cheaper than a bound, so its bound is infinite.
+_BOUNDED_LENGTH = 24
+_N_ENVELOPES = 8
+_BOUND_SAFETY = 1.001
+
 
 @dataclass(frozen=True)
 class KernelShape:
@@ -89,6 +98,47 @@ class LandmarkKernel:
         return of_places.reshape(*stretch.middles.shape, -1).sum(axis=0)
 
 
+def upper_bounds(words: pa.Array, landmarks: pa.Array, weights: np.ndarray, shape: KernelShape) -> np.ndarray:
+    """For each word, a number that its `weighted_sums` cannot exceed, at a fraction of their cost.
+
+    By Minkowski's inequality, the root of such a sum is at most the word's product with an envelope, which holds the
+    root of that sum for each subsequence on its own. Merging characters into classes can only raise that product, and
+    so can taking the word's subsequences to be all different.
+    """
+    envelopes, bounds = _envelopes(landmarks, weights, shape), np.full(len(words), np.inf)
+    for indices, characters in by_length(words, _GROUP_WORDS // _N_ENVELOPES):
+        if 0 < len(characters) <= _BOUNDED_LENGTH:
+            marked = np.pad(characters % _MARK, [(1, 1), (0, 0)], constant_values=_MARK)
+            is_earlier = ~np.tri(len(marked), dtype=bool)
+            first, middle, last = np.nonzero(is_earlier[:, :, None] & is_earlier)
+            decays = (shape.decay ** (last - first - 2.0)).astype(np.float32)
+            subsequences = (marked[middle] * len(_CLASSES) + marked[first]) * len(_CLASSES) + marked[last]
+            products = np.tensordot(decays / np.linalg.norm(decays), envelopes.take(subsequences, 0), 1)
+            bounds[indices] = (products**shape.power).sum(axis=1)
+    return bounds * _BOUND_SAFETY
+
+
+def _envelopes(landmarks: pa.Array, weights: np.ndarray, shape: KernelShape) -> np.ndarray:
+    """A row per middle, first and last class, and a column per envelope. Only positive weights count.
+
+    An envelope is the tighter the more alike its landmarks are, so each gets some that are neighbours in the alphabet.
+    """
+    order = pc.sort_indices(landmarks).to_numpy()
+    shares = np.zeros((_N_ENVELOPES, len(landmarks)))
+    for envelope, members in enumerate(np.array_split(order[weights[order] > 0], _N_ENVELOPES)):
+        shares[envelope, members] = weights[members]
+    sums = 0
+    for indices, characters in by_length(landmarks, _GROUP_WORDS):
+        descriptions = np.zeros((len(indices), *[len(_CLASSES)] * 3), np.float32)
+        for stretch in _Stretch.cut(characters % _MARK, shape.decay):
+            sides = (side.reshape(*stretch.middles.shape, -1) for side in stretch.places(_CLASSES)[1:])
+            for middles, before, after in zip(stretch.middles, *sides):
+                descriptions[np.arange(len(indices)), middles] += before[:, :, None] * after[:, None, :]
+        norms = sum(stretch.norms() for stretch in _Stretch.cut(characters, shape.decay))
+        sums += np.tensordot(shares[:, indices] / norms**shape.power, math.prod([descriptions] * shape.power), 1)
+    return np.ascontiguousarray(sums.reshape(_N_ENVELOPES, -1).T ** (1 / shape.power), np.float32)
+
+
 class _Stretch:
     """Some consecutive places of equally long words. `middles` has their code points, with a column per word."""
 
@@ -118,6 +168,11 @@ class _Stretch:
         before, after = (side @ is_same @ side.T for side in self._sides)
         return np.sqrt((before * after * (middles[:, :, None] == middles[:, None, :])).sum(axis=(1, 2)))
 
+    def least_norm(self) -> float:
+        """The smallest of all `norms`, that of a word whose subsequences all differ."""
+        before, after = (np.square(side).sum(axis=1) for side in self._sides)
+        return float(np.sqrt(before @ after))
+
 
 def _by_character(characters: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     order = np.argsort(characters)

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from sitecast.llm.arrays import offsets_of, pack, reduce_rows, unpack
 from sitecast.llm.gapped_words import GappedWords
-from sitecast.llm.string_kernel import KernelShape, LandmarkKernel
+from sitecast.llm.string_kernel import KernelShape, LandmarkKernel, upper_bounds
 from sitecast.llm.texts import annotate, byte_class, marked_runs, text_slices
 
 # Beyond ASCII, whatever is no letter, mark or digit separates words: spaces, punctuation and invisible characters.
@@ -32,6 +32,9 @@ _SENTENCE_ENDS = byte_class(rb"[.!?\r\n]")
 # Splitting takes many times the texts' size in memory, so it goes in smaller steps than scoring.
 _SPLIT_AT_ONCE = 1 << 19
 
+# A word whose own margin is no higher than this is no evidence at all. From a margin of 1 on, it is surely an insult.
+_HARMLESS = -0.5
+
 
 @dataclass(frozen=True)
 class Sentences:
@@ -64,7 +67,7 @@ class Sentences:
 
     def evidence(self, word_margins: np.ndarray, passage_words: int) -> np.ndarray:
         """A row per text: 1, how surely its worst word is an insult, and the log of the others in its worst passage."""
-        certainties = np.clip((word_margins + 0.5) / 1.5, 0, 1)
+        certainties = np.clip((word_margins - _HARMLESS) / (1 - _HARMLESS), 0, 1)
         places = np.flatnonzero((certainties > 0)[self.words])
         texts, words = np.searchsorted(self.text_offsets, places, "right") - 1, self.words[places]
 
@@ -98,8 +101,11 @@ class ToxicityModel:
         if len(self.landmarks) == 0:
             return np.zeros(len(texts))
         sentences = Sentences.of(texts).with_gaps_closed(self.insults)
-        values = LandmarkKernel(self.landmarks, self.shape).weighted_sums(sentences.vocabulary, self.weights)
-        return logistic(sentences.evidence(values + self.bias, self.passage_words) @ self.curve)
+        # Only words that may be evidence need their true margin.
+        margins = upper_bounds(sentences.vocabulary, self.landmarks, self.weights, self.shape) + self.bias
+        kernel, is_suspect = LandmarkKernel(self.landmarks, self.shape), margins > _HARMLESS
+        margins[is_suspect] = kernel.weighted_sums(sentences.vocabulary.filter(is_suspect), self.weights) + self.bias
+        return logistic(sentences.evidence(margins, self.passage_words) @ self.curve)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text") -> DataFrame:

@@ -16,7 +16,7 @@ import pytest
 from sitecast.llm import toxicity_training
 from sitecast.llm.gapped_words import GappedWords
 from sitecast.llm.queries import is_held_out, read_table, toxicity_model
-from sitecast.llm.string_kernel import KernelShape, LandmarkKernel
+from sitecast.llm.string_kernel import KernelShape, LandmarkKernel, upper_bounds
 from sitecast.llm.toxicity import Sentences, score_toxicity
 from sitecast.llm.toxicity_training import Training, fit_toxicity
 from tests.llm.corpora import documents, numbered, prose, with_clashes
@@ -71,6 +71,18 @@ def test_subsequences_count_across_the_stretches_of_a_long_word():
     assert 0.5 < ratios[0] <= 1 and ratios[0] == pytest.approx(ratios[1], rel=1e-5)
 
 
+@pytest.mark.parametrize("shape", [KernelShape(), KernelShape(0.9, 1)])
+def test_no_sum_exceeds_its_bound_and_unrelated_words_stay_far_below_the_landmarks(shape):
+    dice = random.Random(19)
+    landmarks = pa.array([*INSULTS, "a", "aaaaaaaa", "zèbre", "кот", "ab" * 40])
+    weights = np.array([1, 2, 1, -3, 0.5, 1, 1, 1, 1])
+    chance = ["".join(dice.choices(ascii_lowercase + "éкот7", k=dice.randint(4, 12))) for _ in range(2000)]
+    words = pa.array([*chance, *landmarks.to_pylist(), "", "aa", "x" * 45 + "numbskull" * 9, "ba" * 60])
+    bounds = upper_bounds(words, landmarks, weights, shape)
+    assert (LandmarkKernel(landmarks, shape).weighted_sums(words, weights) <= bounds).all()
+    assert np.median(bounds[: len(chance)]) < 0.25**shape.power
+
+
 def test_texts_are_cut_into_whole_sentences_of_whole_words():
     sentences = Sentences.of(pa.array(["On-e, É\u200bé·2!? a\xa0b\n" + "c" * 99, "", "...", "la " * 130]))
     words = sentences.vocabulary.take(sentences.words).to_pylist()
