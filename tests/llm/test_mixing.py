@@ -51,7 +51,7 @@ def test_targets_match_clamping_one_source_at_a_time(spark, seed):
         if not (above := [source for source in free if given[source] * level > 2 * sizes[source]]):
             break
         clamped[above[0]] = 2 * sizes[above[0]]
-    plan = mixing.plan_mix(sized(spark, sizes.items()), weights(spark, *given.items()))
+    plan = mixing.plan_mix(sized(spark, sizes.items()), weights(spark, *given.items()), total_share=1.5)
     expected = {source: given[source] * level for source in free} | clamped
     assert dict(rows_of(plan, "source", "target")) == pytest.approx(expected)
 
