@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from sitecast.functions.columns import quoted, row_hash
 from sitecast.llm.arrays import enumerate_rows, offsets_of, pack
+from sitecast.llm.broadcasts import Shared
 from sitecast.llm.cutting_stock import choose_patterns
 from sitecast.llm.encoding import TextEncoder
 from sitecast.llm.frames import other_columns, store, with_position
@@ -69,7 +70,7 @@ def cut_into_pieces(
     """
     if piece_length < 1:
         raise ValueError("piece_length must be at least 1")
-    encoder = docs.sparkSession.sparkContext.broadcast(TextEncoder(tokenizer_path))
+    encoder = Shared(docs.sparkSession, TextEncoder(tokenizer_path))
 
     def cut(texts: pa.Array) -> dict[str, pa.Array]:
         ids, offsets = encoder.value.encode(texts)

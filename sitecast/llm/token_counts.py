@@ -19,6 +19,7 @@ from ahocorasick import Automaton
 from pyspark.sql import DataFrame
 
 from sitecast.llm.arrays import pack, reduce_rows, unpack
+from sitecast.llm.broadcasts import Shared
 from sitecast.llm.texts import annotate, marked_runs
 from sitecast.llm.vocabularies import PieceVocabulary, UnigramVocabulary
 
@@ -35,7 +36,7 @@ def count_tokens(docs: DataFrame, vocabulary: PieceVocabulary | UnigramVocabular
     byte_fallback = vocabulary.has_byte_fallback
     # If no piece or run of unknowns can reach across the start of a word, each distinct word needs solving only once.
     by_word = " " in vocabulary.scores and not any(" " in piece.lstrip(" ") for piece in vocabulary.scores)
-    shared = docs.sparkSession.sparkContext.broadcast((build_automaton(vocabulary.scores), vocabulary.segments))
+    shared = Shared(docs.sparkSession, (build_automaton(vocabulary.scores), vocabulary.segments))
 
     def count(texts: pa.Array) -> dict[str, np.ndarray]:
         automaton, segments_of = shared.value

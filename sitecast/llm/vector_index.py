@@ -12,11 +12,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sitecast.llm.arrays import enumerate_rows, mix, offsets_of
+from sitecast.llm.broadcasts import Shared
 from sitecast.llm.frames import WIDE_ROWS
 from sitecast.llm.shards import vectors_per_shard
 from sitecast.llm.vectors import NOT_ZERO, as_matrix, store_vectors, usable_vectors
@@ -87,7 +87,7 @@ class VectorIndex:
     """The stored `pages`, their broadcast `Layout`, and the number of vectors in each list."""
 
     pages: DataFrame
-    layout: Broadcast
+    layout: Shared
     list_sizes: np.ndarray
 
     @classmethod
@@ -97,7 +97,7 @@ class VectorIndex:
         pages = spark.read.schema(_PAGE_SCHEMA).parquet(f"{folder}/pages")
         sizes = dict(pages.groupBy("list").sum("n_vectors").collect())
         list_sizes = np.array([sizes.get(list_no, 0) for list_no in range(len(layout.centres))])
-        return cls(pages, spark.sparkContext.broadcast(layout), list_sizes)
+        return cls(pages, Shared(spark, layout), list_sizes)
 
 
 class Page:
@@ -136,7 +136,7 @@ def build_index(
         vectors = store_vectors(usable_vectors(table, id_col, vector_col, NOT_ZERO), scratch)
         n_lists = max(1, min(math.isqrt(vectors.count), indexing.max_lists))
         sample = vectors.draw(min(indexing.sample_size, _SAMPLED_PER_LIST * n_lists), indexing.seed)
-        layout = spark.sparkContext.broadcast(_lay_out(sample, vectors.count, vectors.width, n_lists, indexing))
+        layout = Shared(spark, _lay_out(sample, vectors.count, vectors.width, n_lists, indexing))
 
         @F.arrow_udf("bigint")
         def shard_of(ids: pa.Array, components: pa.Array) -> pa.Array:
