@@ -36,6 +36,8 @@ from sitecast.operators.joins import join_lookup
 
 _FOCUS_COORDINATES = 5
 _ANCHORS_AT_ONCE = 256
+# An anchor's narrowest range is walked if it holds at most this share of a bucket.
+_NARROW_SHARE = 0.15
 # If more than this share of the pairs is left after pruning, one matrix product verifies them faster than singly.
 _DENSE_SHARE = 0.02
 # Coordinates lie between -1 and 1. Shifted this far apart, all lists of a bucket form one sorted array.
@@ -130,28 +132,41 @@ class CoordinateLists:
     """The directions of a bucket, sorted along every coordinate."""
 
     def __init__(self, directions: np.ndarray):
-        order = np.argsort(directions.T, axis=1)
-        shifts = _LIST_SPACING * np.arange(len(order))[:, None]
-        self._values = (np.take_along_axis(directions.T, order, 1) + shifts).ravel()
-        self._places = np.empty(order.shape, np.min_scalar_type(len(directions)))
-        np.put_along_axis(self._places, order, np.arange(len(directions)), 1)
-
-    def feasible(self, anchors: np.ndarray, cosines: np.ndarray) -> np.ndarray:
-        """A row per anchor direction that marks a superset of the members within its cosine of it."""
+        self._members = np.argsort(directions.T, axis=1)
+        shifts = _LIST_SPACING * np.arange(len(self._members))[:, None]
+        self._values = (np.take_along_axis(directions.T, self._members, 1) + shifts).ravel()
+        self._places = np.empty(self._members.shape, np.min_scalar_type(len(directions)))
+        np.put_along_axis(self._places, self._members, np.arange(len(directions)), 1)
+
+    def feasible_ranges(self, anchors: np.ndarray, cosines: np.ndarray) -> np.ndarray:
+        """By anchor direction and focus, a (coordinate, start, end) that holds all members within its cosine of it."""
         focus = np.argsort(-np.abs(anchors), axis=1)[:, :_FOCUS_COORDINATES]
         own, cosines = np.take_along_axis(anchors, focus, 1).clip(-1, 1), cosines[:, None]
         # A unit vector with the value x there has a cosine of at most own * x + sqrt(1 - own²) * sqrt(1 - x²).
         play = np.sqrt((1 - own**2) * (1 - cosines**2))
         lowest = np.where(-own >= cosines, -1, own * cosines - play) - SAFETY
         highest = np.where(own >= cosines, 1, own * cosines + play) + SAFETY
-
-        n_members = self._places.shape[1]
         found = np.searchsorted(self._values, np.stack([lowest, highest]) + _LIST_SPACING * focus)
-        starts, ends = (found - n_members * focus).astype(self._places.dtype)
-        inside = np.ones((len(anchors), n_members), bool)
-        for coordinate, start, end in zip(focus.T, starts.T, ends.T):
-            places = self._places[coordinate]
-            inside &= (start[:, None] <= places) & (places < end[:, None])
+        return np.stack([focus, *(found - self._places.shape[1] * focus)], axis=2)
+
+    def intersect(self, ranges: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The pairs of an anchor and a member in all its ranges. The work is in proportion to the narrowest ones."""
+        narrowest = (ranges[:, :, 2] - ranges[:, :, 1]).argmin(axis=1)
+        coordinate, start, end = ranges[np.arange(len(ranges)), narrowest].T
+        anchor, step = enumerate_rows(end - start)
+        member = self._members[coordinate[anchor], start[anchor] + step]
+        for coordinate, start, end in ranges.transpose(1, 2, 0):
+            places = self._places[coordinate[anchor], member]
+            inside = (start[anchor] <= places) & (places < end[anchor])
+            anchor, member = anchor[inside], member[inside]
+        return anchor, member
+
+    def mark(self, ranges: np.ndarray) -> np.ndarray:
+        """The same intersection as a row per anchor, which is faster where all its ranges are wide."""
+        inside = np.ones((len(ranges), self._places.shape[1]), bool)
+        for coordinate, *ends in ranges.transpose(1, 2, 0):
+            places, (start, end) = self._places[coordinate], np.array(ends, self._places.dtype)[:, :, None]
+            inside &= (start <= places) & (places < end)
         return inside
 
 
@@ -164,25 +179,41 @@ def _search(block: pa.Table, shard: pa.Table, width: int, k: int, same_label: bo
     own_labels, labels = _number_labels(block["label"], shard["label"])
 
     for bucket in IntegerVectors.of(shard, width).buckets():
-        bars = best.bars()
-        cosines = anchors.local_thresholds(reduce_rows(bars, band_offsets, np.minimum), bucket)
-        if len(unfinished := np.flatnonzero(cosines <= 1)) == 0:
+        floors = reduce_rows(best.bars(), band_offsets, np.minimum)
+        if len(unfinished := np.flatnonzero(anchors.local_thresholds(floors, bucket) <= 1)) == 0:
             break
-        lists = CoordinateLists(bucket.directions())
-        for first in range(0, len(unfinished), _ANCHORS_AT_ONCE):
-            some = anchors.take(unfinished[first : first + _ANCHORS_AT_ONCE])
-            left = lists.feasible(some.directions(), cosines[some.rows]) & (some.ids[:, None] != bucket.ids)
-            left &= (own_labels[some.rows, None] == labels[bucket.rows]) == same_label
-            anchor, place = enumerate_rows(n_bands[some.rows])
-            bands, scores = band_offsets[some.rows[anchor]] + place, _verify(some, bucket, left)[anchor]
-            band, member = np.nonzero(left[anchor] & (bars[bands, None] <= scores) & (scores <= highs[bands, None]))
-            best.offer(bands[band], bucket.ids[member], scores[band, member])
+        for anchor, member, scores in _retrieve(anchors.take(unfinished), floors, bucket):
+            is_wanted = (own_labels[anchor] == labels[bucket.rows[member]]) == same_label
+            pair, place = enumerate_rows(n_bands[anchor] * (is_wanted & (anchors.ids[anchor] != bucket.ids[member])))
+            band = band_offsets[anchor[pair]] + place
+            fits = scores[pair] <= highs[band]
+            best.offer(band[fits], bucket.ids[member[pair[fits]]], scores[pair[fits]])
 
     band, ids, scores = best.found()
     owners = np.repeat(anchors.ids, n_bands)
     return pa.table({"anchor_id": owners[band], "band": names[band], "id": ids, "score": scores})
 
 
+def _retrieve(anchors: IntegerVectors, floors: np.ndarray, bucket: IntegerVectors) -> Iterator[tuple[np.ndarray, ...]]:
+    """Verified (anchor's row, member, score) that include all of a bucket's members which reach that row's floor."""
+    lists, cosines = CoordinateLists(bucket.directions()), anchors.local_thresholds(floors[anchors.rows], bucket)
+    ranges = lists.feasible_ranges(anchors.directions(), cosines)
+    is_narrow = (ranges[:, :, 2] - ranges[:, :, 1]).min(axis=1) <= _NARROW_SHARE * len(bucket.ids)
+    for part in _parts(is_narrow):
+        some, (anchor, member) = anchors.take(part), lists.intersect(ranges[part])
+        yield some.rows[anchor], member, pair_products(some, bucket, anchor, member)
+    for part in _parts(~is_narrow):
+        some, left = anchors.take(part), lists.mark(ranges[part])
+        scores = _verify(some, bucket, left)
+        anchor, member = np.nonzero(left & (scores >= floors[some.rows, None]))
+        yield some.rows[anchor], member, scores[anchor, member]
+
+
+def _parts(is_chosen: np.ndarray) -> list[np.ndarray]:
+    chosen = np.flatnonzero(is_chosen)
+    return [chosen[first : first + _ANCHORS_AT_ONCE] for first in range(0, len(chosen), _ANCHORS_AT_ONCE)]
+
+
 def _number_labels(own: pa.ChunkedArray, others: pa.ChunkedArray) -> list[np.ndarray]:
     both = pa.chunked_array(own.cast(others.type).chunks + others.chunks).combine_chunks()
     return np.split(both.dictionary_encode().indices.to_numpy(), [len(own)])

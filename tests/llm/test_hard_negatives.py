@@ -51,8 +51,10 @@ def test_triplets_match_brute_force(spark, monkeypatch, shape, numbers_per_part,
 def test_feasible_ranges_keep_every_member_within_the_cosine_and_few_others(cosine, most_left):
     directions = np.vstack([DICE.normal(size=(1000, 6)), np.eye(6), -np.eye(6)])
     directions /= np.linalg.norm(directions, axis=1, keepdims=True)
-    left = CoordinateLists(directions).feasible(directions, np.full(len(directions), cosine))
+    lists = CoordinateLists(directions)
+    left = lists.mark(ranges := lists.feasible_ranges(directions, np.full(len(directions), cosine)))
     assert left[directions @ directions.T >= cosine].all() and left.mean() <= most_left
+    assert np.array_equal(np.sort(np.ravel_multi_index(lists.intersect(ranges), left.shape)), np.flatnonzero(left))
 
 
 def test_odd_rows(spark):
