@@ -110,8 +110,10 @@ def prove(manifest: Manifest, leaves: DataFrame | None = None) -> DataFrame:
     def expand(own: pa.Table, fetched: pa.Table) -> pa.Table:
         return _expand(own, fetched, _Octopus(own, n_trees, arity), root)
 
-    all_nodes = _bottom_nodes(manifest.leaves).union(manifest.nodes)
-    fetched = store(join_lookup(all_nodes, store(missing_nodes(manifest, leaves)), _COORDINATES, "inner"))
+    # Nearly all partitions ask for the nodes near the root. So each node is looked up once, and then handed out.
+    asked, all_nodes = store(missing_nodes(manifest, leaves)), _bottom_nodes(manifest.leaves).union(manifest.nodes)
+    needed = store(join_lookup(all_nodes, asked.select(_COORDINATES).distinct(), _COORDINATES, "left_semi"))
+    fetched = join_lookup(asked, needed, _COORDINATES, "inner")
     row = F.struct(*other_columns(leaves, ["place", *added.names])).alias("row")
     own = leaves.select(row, "place.*", _partition())
     proved = own.groupBy("partition").cogroup(fetched.groupBy("partition"))
