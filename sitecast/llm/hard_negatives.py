@@ -6,8 +6,8 @@ bucket keeps its directions in one sorted list per coordinate. The lowest score
 each of its focus coordinates, its largest ones, to a range of those lists. Only the members in all of those ranges are
 verified, exactly, and each product serves all of the anchor's bands.
 
-Positives are sought in shards by label, so an anchor visits only its own label's, and a large label fills many shards.
-Negatives are sought in shards by length, of which an anchor visits only those that are long enough.
+Positives are sought in shards by label and length, so a large label fills many, and negatives in shards by length. An
+anchor visits the longest first, and after that only those that are long enough to improve on what it has found.
 """
 
 from __future__ import annotations
@@ -30,9 +30,8 @@ from sitecast.llm.products import (
     pair_products,
     store_integer_vectors,
 )
-from sitecast.llm.shards import SAFETY, Best, LengthShards, deal_into_shards, keep_first, meet
-from sitecast.llm.vectors import StoredVectors, usable_vectors
-from sitecast.operators.joins import join_lookup
+from sitecast.llm.shards import SAFETY, Best, LabelShards, LengthShards, keep_first, meet
+from sitecast.llm.vectors import usable_vectors
 
 _FOCUS_COORDINATES = 5
 _ANCHORS_AT_ONCE = 256
@@ -80,31 +79,29 @@ def mine_hard_negatives(
     asking = store_integer_vectors(usable_vectors(anchors, id_col, vector_col, label_col=label_col))
     offered = store_integer_vectors(usable_vectors(candidates, id_col, vector_col, label_col=label_col))
     width = max(asking.width, offered.width)
-    positives = _find_positives(asking.rows, offered.rows, width, mining.n_positives).where("score >= 0")
+    by_label, by_length = LabelShards(offered.rows, width), LengthShards(offered.rows, offered.count, width)
+    unlimited = asking.rows.selectExpr("id AS anchor_id", "0L AS band", f"{TOO_LOW}L AS low", f"{TOO_HIGH}L AS high")
+    positives = _fill_bands(asking.rows, unlimited, by_label, width, mining.n_positives).where("score >= 0")
     bands = positives.select("anchor_id", F.col("id").alias("band"), checked_score("score").alias("top")).selectExpr(
         "*",
         f"(CAST(top AS decimal(20)) * {mining.low_percent} + 99) div 100 AS low",
         f"CAST(top AS decimal(20)) * {mining.high_percent} div 100 AS high",
     )
     bands = store(bands.where("low <= high"))
-    negatives = _find_negatives(asking.rows, bands, offered, width, mining.n_negatives)
+    negatives = _fill_bands(asking.rows, bands, by_length, width, mining.n_negatives)
     triplets = negatives.join(bands, ["anchor_id", "band"]).select("anchor_id", "band", "rank", "id", "top", "score")
     return triplets.toDF("anchor_id", "positive_id", "rank", "negative_id", "positive_score", "negative_score")
 
 
-def _find_positives(anchors: DataFrame, candidates: DataFrame, width: int, k: int) -> DataFrame:
-    members = deal_into_shards(candidates, width, "label", F.desc("length"), "id")
-    homes = store(members.groupBy("label").agg(F.min("shard").alias("first"), F.max("shard").alias("last")))
-    visits = join_lookup(anchors, homes, ["label"], "inner").selectExpr(
-        *anchors.columns,
-        f"array(struct(0L AS band, {TOO_LOW}L AS low, {TOO_HIGH}L AS high)) AS bands",
-        "explode(sequence(first, last)) AS shard",
-    )
-    return _first_of_bands(_search_shards(visits, members, width, k, same_label=True), k)
+def _fill_bands(
+    anchors: DataFrame, bands: DataFrame, shards: LabelShards | LengthShards, width: int, k: int
+) -> DataFrame:
+    """The `k` best candidates in each `band`: with the anchor's label in shards by label, else with another."""
+    same_label, best = isinstance(shards, LabelShards), None
 
+    def search(block: pa.Table, shard: pa.Table) -> pa.Table:
+        return _search(block, shard, width, k, same_label)
 
-def _find_negatives(anchors: DataFrame, bands: DataFrame, candidates: StoredVectors, width: int, k: int) -> DataFrame:
-    shards, best = LengthShards(candidates.rows, candidates.count, width), None
     for sweep in shards.sweeps():
         narrowed = bands
         if best is not None:
@@ -112,22 +109,12 @@ def _find_negatives(anchors: DataFrame, bands: DataFrame, candidates: StoredVect
             narrowed = bands.join(last, ["anchor_id", "band"], "left").withColumn("low", F.greatest("low", "score"))
         wanted = narrowed.groupBy(F.col("anchor_id").alias("id")).agg(F.expr("collect_list((band, low, high)) bands"))
         visits = shards.visits(store(anchors.join(wanted, "id")), F.array_min("bands.low"), sweep)
-        found = _search_shards(visits, shards.members, width, k, same_label=False)
-        best = store(_first_of_bands(found if best is None else found.union(best.drop("rank")), k))
+        found = meet(visits, shards.members, width, search, "anchor_id bigint, band bigint, id bigint, score bigint")
+        found = found if best is None else found.union(best.drop("rank"))
+        best = store(keep_first(found, k, ["anchor_id", "band"], F.desc("score"), "id"))
     return best
 
 
-def _first_of_bands(found: DataFrame, k: int) -> DataFrame:
-    return keep_first(found, k, ["anchor_id", "band"], F.desc("score"), "id")
-
-
-def _search_shards(visits: DataFrame, members: DataFrame, width: int, k: int, same_label: bool) -> DataFrame:
-    def search(block: pa.Table, shard: pa.Table) -> pa.Table:
-        return _search(block, shard, width, k, same_label)
-
-    return meet(visits, members, width, search, "anchor_id bigint, band bigint, id bigint, score bigint")
-
-
 class CoordinateLists:
     """The directions of a bucket, sorted along every coordinate."""
 

@@ -29,16 +29,27 @@ def vectors_per_shard(width: int) -> int:
     return max(1, SHARD_NUMBERS // (width + 1))
 
 
-def deal_into_shards(vectors: DataFrame, width: int, *order: Column | str) -> DataFrame:
+def _deal_into_shards(vectors: DataFrame, width: int, *order: Column | str) -> DataFrame:
     """Add each vector's `position` in some order, and its `shard`: a run of neighbours in that order."""
     return with_position(vectors, *order).withColumn("shard", F.expr(f"position div {vectors_per_shard(width)}"))
 
 
+def _least_length(bar: Column) -> Column:
+    """How long a vector must be for an inner product of `bar` with a query of some `length`."""
+    return bar / F.greatest("length", F.lit(0.5)) * (1 - SAFETY)
+
+
+def _sweeps(n_turns: int) -> Iterator[range]:
+    yield (turns := range(1))
+    while turns.stop < n_turns:
+        yield (turns := range(turns.stop, min(turns.stop * _SWEEP_GROWTH, n_turns)))
+
+
 class LengthShards:
     """Vectors with a `length` as `members` of shards, the longest first."""
 
     def __init__(self, vectors: DataFrame, n_vectors: int, width: int):
-        self.members = deal_into_shards(vectors, width, F.desc("length"), "id")
+        self.members = _deal_into_shards(vectors, width, F.desc("length"), "id")
         self.n_shards = -(-n_vectors // vectors_per_shard(width))
         self._stride = self.n_shards // _MAX_MARKS + 1
         marks = self.members.where(f"position % {self._stride * vectors_per_shard(width)} = 0").select("length")
@@ -46,19 +57,36 @@ class LengthShards:
 
     def sweeps(self) -> Iterator[range]:
         """Ever longer runs of shards. What a search finds in one run keeps its queries out of much of the next."""
-        yield (shards := range(1))
-        while shards.stop < self.n_shards:
-            yield (shards := range(shards.stop, min(shards.stop * _SWEEP_GROWTH, self.n_shards)))
+        return _sweeps(self.n_shards)
 
     def visits(self, queries: DataFrame, bar: Column, shards: range) -> DataFrame:
         """Each query once for each `shard` whose longest vector could give it an inner product of `bar` or more."""
-        least_length = bar / F.greatest("length", F.lit(0.5)) * (1 - SAFETY)
         marks = F.expr(f"array({', '.join(f'{length!r}D' for length in self._marks)})")
-        n_reached = F.size(F.filter(marks, lambda length: length >= least_length)).cast("bigint") * self._stride
+        n_reached = F.size(F.filter(marks, lambda length: length >= _least_length(bar))).cast("bigint") * self._stride
         reaching = queries.withColumn("reach", F.least(n_reached, F.lit(shards.stop))).where(f"reach > {shards.start}")
         return reaching.withColumn("shard", F.expr(f"explode(sequence({shards.start}L, reach - 1))")).drop("reach")
 
 
+class LabelShards:
+    """Like `LengthShards` within each `label`, for queries that want only their own. Small labels share a shard."""
+
+    def __init__(self, vectors: DataFrame, width: int):
+        self.members = _deal_into_shards(vectors, width, "label", F.desc("length"), "id")
+        homes = self.members.groupBy("label", "shard").agg(F.max("length").alias("longest"))
+        # A label may begin at the very end of a shard, so its first two take the same turn.
+        turn = F.greatest(F.col("shard") - F.min("shard").over(Window.partitionBy("label")) - 1, F.lit(0))
+        self._homes = store(homes.withColumn("turn", turn))
+
+    def sweeps(self) -> Iterator[range]:
+        """Ever longer runs of each label's shards."""
+        return _sweeps(self._homes.selectExpr("coalesce(max(turn), 0) + 1").first()[0])
+
+    def visits(self, queries: DataFrame, bar: Column, turns: range) -> DataFrame:
+        """Each query once for each `shard` where a vector with its label could give it a product of `bar` or more."""
+        homes = self._homes.where(F.col("turn").between(turns.start, turns.stop - 1)).drop("turn")
+        return join_lookup(queries, homes, ["label"], "inner").where(F.col("longest") >= _least_length(bar))
+
+
 def meet(
     visits: DataFrame, members: DataFrame, width: int, work: Callable[[pa.Table, pa.Table], pa.Table], schema: str
 ) -> DataFrame:

@@ -3,7 +3,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from sitecast.llm import queries, shards
+from sitecast.llm import hard_negatives, queries, shards
 from sitecast.llm.hard_negatives import CoordinateLists, Mining, mine_hard_negatives
 from tests.compare import rows_of
 from tests.llm.corpora import with_clashes
@@ -47,6 +47,20 @@ def test_triplets_match_brute_force(spark, monkeypatch, shape, numbers_per_part,
     assert expected and rows_of(mine_hard_negatives(rows.where("vec_id % 13 = 0"), rows, mining)) == expected
 
 
+def test_on_varied_lengths_anchors_visit_few_shards_even_of_a_hot_label(spark, monkeypatch):
+    def counting_meet(visits, *arguments):
+        n_visits.append(visits.count())
+        return shards.meet(visits, *arguments)
+
+    monkeypatch.setattr(shards, "SHARD_NUMBERS", 40 * 13)
+    monkeypatch.setattr(hard_negatives, "meet", counting_meet)
+    vectors, n_visits = SHAPES["varied lengths"].astype(np.int64), []
+    rows = table(spark, [(n, vector, "hot" if n % 3 else "other") for n, vector in enumerate(vectors.tolist())])
+    mine_hard_negatives(rows.where("vec_id < 100"), rows, Mining(2, 2))
+    # Without pruning, an anchor would visit all 30 shards for its negatives and at least 10 for its positives.
+    assert sum(n_visits) < 100 * (30 + 10) / 5
+
+
 @pytest.mark.parametrize("cosine, most_left", [(-1, 1), (0, 1), (0.6, 0.8), (0.95, 0.05), (0.999999, 0.002)])
 def test_feasible_ranges_keep_every_member_within_the_cosine_and_few_others(cosine, most_left):
     directions = np.vstack([DICE.normal(size=(1000, 6)), np.eye(6), -np.eye(6)])
