@@ -26,6 +26,7 @@ from sitecast.llm.frames import store
 from sitecast.llm.shards import SAFETY, Best, keep_first, meet
 from sitecast.llm.vector_index import Layout, Page, VectorIndex, squared_distances
 from sitecast.llm.vectors import NOT_ZERO, as_matrix, store_vectors, usable_vectors
+from sitecast.operators.joins import join_lookup
 
 # The first sweep scans the nearest lists until they hold this many times the neighbours asked for.
 _FIRST_SWEEP = 32
@@ -80,25 +81,35 @@ def nearest_vectors(
         raise ValueError("k must be at least 1")
     asking = store_vectors(usable_vectors(queries, id_col, vector_col, NOT_ZERO))
     width, layout = max(asking.width, index.layout.value.width), index.layout
-    audited = asking.draw(probing.n_audited, probing.seed)
-    truth = _search_everything(audited, index, width, k, skip_own_id)
-    n_probes = _probes_needed(audited[: (len(audited) + 1) // 2], truth, layout.value, (1 + probing.min_recall) / 2)
+    # One of the nearest may be the query itself.
+    n_sought = k + skip_own_id
+    first_copies = store(keep_first(index.copies, n_sought, ["original"], "id").drop("rank"))
+
+    def nearest(found: DataFrame, count: int = n_sought) -> DataFrame:
+        return keep_first(found, count, ["query_id"], "score", "id")
+
+    def with_copies(paged: DataFrame) -> DataFrame:
+        copies = join_lookup(paged.withColumnRenamed("id", "original"), first_copies, ["original"], "inner")
+        found = paged.unionByName(copies.drop("original"))
+        return nearest(found.where("id != query_id") if skip_own_id else found, k)
 
     def sweep(planned: DataFrame, shards: str, confidence: float) -> DataFrame:
         def scan(block: pa.Table, pages: pa.Table) -> pa.Table:
-            return _scan_shard(_Neighbours(block, width, k, skip_own_id), pages, layout.value, confidence)
+            return _scan_shard(_Neighbours(block, width, n_sought), pages, layout.value, confidence)
 
         visits = planned.select("id", "vector", "radius", F.explode(shards).alias("shard"))
         return meet(visits, index.pages, width, scan, _FOUND_SCHEMA)
 
+    audited = asking.draw(probing.n_audited, probing.seed)
+    truth = with_copies(store(nearest(_search_everything(audited, index, width, n_sought)))).toArrow()
+    n_probes = _probes_needed(audited[: (len(audited) + 1) // 2], truth, layout.value, (1 + probing.min_recall) / 2)
     confidence = probing.confidence
     while True:
         planned = store(asking.rows.withColumn("plan", _plan_visits(index, n_probes, _FIRST_SWEEP * k)))
-        near = sweep(planned.withColumn("radius", F.lit(np.inf)), "plan.near", confidence)
-        near = store(keep_first(near, k, ["query_id"], "score", "id"))
-        radii = near.where(F.col("rank") == k).selectExpr("query_id AS id", "score AS radius")
+        near = store(nearest(sweep(planned.withColumn("radius", F.lit(np.inf)), "plan.near", confidence)))
+        radii = near.where(F.col("rank") == n_sought).selectExpr("query_id AS id", "score AS radius")
         far = sweep(planned.join(radii, "id", "left").fillna({"radius": np.inf}), "plan.far", confidence)
-        best = store(keep_first(far.union(near.drop("rank")), k, ["query_id"], "score", "id"))
+        best = store(with_copies(store(nearest(far.union(near.drop("rank"))))))
         recall = _recall(best, truth)
         _log.info("Probing %d of %d lists has a recall of %.4f", n_probes, len(index.list_sizes), recall)
         if recall >= probing.min_recall or confidence == np.inf:
@@ -135,11 +146,10 @@ def tolerated_shares(block_widths: list[int], confidence: float) -> np.ndarray:
 class _Neighbours:
     """The nearest vectors so far of some queries, within their `radius` if they have one."""
 
-    def __init__(self, queries: pa.Table, width: int, k: int, skip_own_id: bool):
+    def __init__(self, queries: pa.Table, width: int, k: int):
         self.ids, self.vectors = queries["id"].to_numpy(), as_matrix(queries["vector"], float, width)
-        self.n_contenders, self._skip_own_id = k + skip_own_id, skip_own_id
         radii = queries["radius"].to_numpy() if "radius" in queries.column_names else np.full(len(queries), np.inf)
-        self._best = Best(-radii, k)
+        self._k, self._best = k, Best(-radii, k)
 
     def parts(self) -> list[np.ndarray]:
         return np.split(np.arange(len(self.ids)), range(_QUERIES_AT_ONCE, len(self.ids), _QUERIES_AT_ONCE))
@@ -150,8 +160,8 @@ class _Neighbours:
     def verify(self, some: np.ndarray, page: Page, squares: np.ndarray, errors: np.ndarray) -> None:
         """Measure exactly the pairs that may be results, by squared distances whose roots are off by `errors`."""
         cut = np.full(len(some), np.inf)
-        if len(crowded := np.flatnonzero((squares < np.inf).sum(axis=1) > self.n_contenders)):
-            last = np.partition(squares[crowded], self.n_contenders - 1)[:, self.n_contenders - 1]
+        if len(crowded := np.flatnonzero((squares < np.inf).sum(axis=1) > self._k)):
+            last = np.partition(squares[crowded], self._k - 1)[:, self._k - 1]
             cut[crowded] = np.square(np.sqrt(last.clip(0)) + 2 * errors[crowded])
         pairs = np.argwhere((squares < np.inf) & (squares <= cut[:, None]))
         for first in range(0, len(pairs), _PAIRS_AT_ONCE):
@@ -159,9 +169,7 @@ class _Neighbours:
             query = some[query]
             differences = self.vectors[query]
             differences[:, : page.originals.shape[1]] -= page.originals[member]
-            allowed = (page.ids[member] != self.ids[query]) | (not self._skip_own_id)
-            distances = np.sqrt(np.square(differences[allowed]).sum(axis=1))
-            self._best.offer(query[allowed], page.ids[member[allowed]], -distances)
+            self._best.offer(query, page.ids[member], -np.sqrt(np.square(differences).sum(axis=1)))
 
     def found(self) -> pa.Table:
         query, ids, scores = self._best.found()
@@ -174,7 +182,7 @@ def _scan_shard(neighbours: _Neighbours, pages: pa.Table, layout: Layout, confid
     from_centre = np.linalg.norm(np.hstack(blocks), axis=1)
     # Pages are taken in a fixed order, so that a repeated task tests against the same distances.
     for row in pages.sort_by("ids").to_pylist():
-        page, radii = Page(row, layout, neighbours.n_contenders), neighbours.radii()
+        page, radii = Page(row, layout), neighbours.radii()
         for some in neighbours.parts():
             errors = SAFETY * (from_centre[some] + page.radius)
             limits = np.square(radii[some, None] * shares + errors[:, None])
@@ -212,14 +220,14 @@ def _plan_visits(index: VectorIndex, n_probes: int, n_near: int) -> Column:
     return plan("vector")
 
 
-def _search_everything(queries: pa.Table, index: VectorIndex, width: int, k: int, skip_own_id: bool) -> pa.Table:
-    """The true neighbours of a few queries, each with its `list`, from one scan of all original vectors."""
+def _search_everything(queries: pa.Table, index: VectorIndex, width: int, k: int) -> DataFrame:
+    """Each task's true neighbours of a few queries, with their `list`, from one scan of all original vectors."""
     layout = index.layout
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        neighbours, list_of = _Neighbours(queries, width, k, skip_own_id), {}
+        neighbours, list_of = _Neighbours(queries, width, k), {}
         for row in (row for batch in batches for row in batch.to_pylist()):
-            page, radii = Page(row, layout.value, neighbours.n_contenders), neighbours.radii()
+            page, radii = Page(row, layout.value), neighbours.radii()
             centre = layout.value.centres[page.list_no]
             for some in neighbours.parts():
                 offsets = neighbours.vectors[some, : len(centre)] - centre
@@ -232,8 +240,7 @@ def _search_everything(queries: pa.Table, index: VectorIndex, width: int, k: int
         lists = pa.array([list_of[member] for member in found["id"].to_pylist()], pa.int64())
         yield from found.append_column("list", lists).to_batches()
 
-    found = index.pages.drop("blocks").mapInArrow(search, f"{_FOUND_SCHEMA}, list bigint")
-    return keep_first(found, k, ["query_id"], "score", "id").toArrow()
+    return index.pages.drop("blocks").mapInArrow(search, f"{_FOUND_SCHEMA}, list bigint")
 
 
 def _probes_needed(queries: pa.Table, truth: pa.Table, layout: Layout, coverage: float) -> int:

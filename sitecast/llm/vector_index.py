@@ -3,25 +3,30 @@
 Every vector belongs to the list of its nearest centre. A long list is spread over several shards, and a shard is stored
 as pages. A page holds its vectors' offsets from the centre after one random rotation, block of dimensions by block, so
 that the first blocks of all its vectors can be compared without touching the rest. It also holds the original vectors.
+
+Equal vectors are paged once, under their smallest id, and a narrow table names the other ids. So a crowd of copies
+makes no list longer and no search dearer.
 """
 
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sitecast.llm.arrays import enumerate_rows, mix, offsets_of
+from sitecast.llm.arrays import mix, offsets_of
 from sitecast.llm.broadcasts import Shared
-from sitecast.llm.frames import WIDE_ROWS
+from sitecast.llm.frames import WIDE_ROWS, store
 from sitecast.llm.shards import vectors_per_shard
-from sitecast.llm.vectors import NOT_ZERO, as_matrix, store_vectors, usable_vectors
+from sitecast.llm.vectors import DIGEST, NOT_ZERO, StoredVectors, as_matrix, store_vectors, usable_vectors
+from sitecast.operators.joins import join_lookup
 from sitecast.sources.paths import SharedPath
 from sitecast.sources.scratch import short_lived_folder, work_folder
+from sitecast.sources.tables import write_table
 
 PAGE_VECTORS = 1024
 
@@ -29,8 +34,7 @@ _DISTANCES_AT_ONCE = 1 << 21
 _SAMPLED_PER_LIST = 64
 _CLUSTERING_STEPS = 10
 _PAGE_SCHEMA = (
-    "shard bigint, list bigint, n_vectors bigint, ids binary, earlier_copies binary, radius double, "
-    "blocks array<binary>, originals binary"
+    "shard bigint, list bigint, n_vectors bigint, ids binary, radius double, blocks array<binary>, originals binary"
 )
 
 
@@ -84,9 +88,10 @@ class Layout:
 
 @dataclass(frozen=True)
 class VectorIndex:
-    """The stored `pages`, their broadcast `Layout`, and the number of vectors in each list."""
+    """The `pages`, the `copies` (id, original) of paged vectors, the `Layout`, and the vectors paged in each list."""
 
     pages: DataFrame
+    copies: DataFrame
     layout: Shared
     list_sizes: np.ndarray
 
@@ -97,19 +102,17 @@ class VectorIndex:
         pages = spark.read.schema(_PAGE_SCHEMA).parquet(f"{folder}/pages")
         sizes = dict(pages.groupBy("list").sum("n_vectors").collect())
         list_sizes = np.array([sizes.get(list_no, 0) for list_no in range(len(layout.centres))])
-        return cls(pages, Shared(spark, layout), list_sizes)
+        return cls(pages, spark.read.parquet(f"{folder}/copies"), Shared(spark, layout), list_sizes)
 
 
 class Page:
-    """The vectors of a stored page, but for those that have `max_copies` equal ones with smaller ids in their shard."""
-
-    def __init__(self, row: dict, layout: Layout, max_copies: int):
-        wanted = np.frombuffer(row["earlier_copies"], np.int32) < max_copies
+    """The vectors of a stored page."""
 
+    def __init__(self, row: dict, layout: Layout):
         def read(content: bytes, dtype: type) -> np.ndarray:
-            return np.frombuffer(content, dtype).reshape(len(wanted), -1)[wanted].astype(float)
+            return np.frombuffer(content, dtype).reshape(row["n_vectors"], -1).astype(float)
 
-        self.list_no, self.radius, self.ids = row["list"], row["radius"], np.frombuffer(row["ids"], np.int64)[wanted]
+        self.list_no, self.radius, self.ids = row["list"], row["radius"], np.frombuffer(row["ids"], np.int64)
         self.blocks = [read(block, np.float32) * self.radius for block in row.get("blocks", ())]
         self.originals = read(row["originals"], layout.original_type)
 
@@ -121,7 +124,7 @@ def build_index(
     vector_col: str = "embedding",
     folder: str | None = None,
 ) -> VectorIndex:
-    """Index every vector of a table, in about as many lists as the square root of their number.
+    """Index every vector of a table, in about as many lists as the square root of the distinct ones' number.
 
     Only the centres come from a sample, which is drawn by a hash of the ids. A row is left out if its id is null, or
     its vector is null, empty, zero or has a null or non-finite component. An id names one vector: repeated rows count
@@ -133,7 +136,8 @@ def build_index(
     folder = folder or f"{work_folder(spark, 'index')}/index"
     SharedPath(spark, folder).require_new()
     with short_lived_folder(spark, "index") as scratch:
-        vectors = store_vectors(usable_vectors(table, id_col, vector_col, NOT_ZERO), scratch)
+        usable = usable_vectors(table, id_col, vector_col, NOT_ZERO).selectExpr("*", DIGEST)
+        vectors = _set_copies_aside(store_vectors(usable, scratch), f"{folder}/copies", scratch)
         n_lists = max(1, min(math.isqrt(vectors.count), indexing.max_lists))
         sample = vectors.draw(min(indexing.sample_size, _SAMPLED_PER_LIST * n_lists), indexing.seed)
         layout = Shared(spark, _lay_out(sample, vectors.count, vectors.width, n_lists, indexing))
@@ -160,6 +164,14 @@ def squared_distances(ones: np.ndarray, others: np.ndarray) -> np.ndarray:
     return distances
 
 
+def _set_copies_aside(vectors: StoredVectors, path: str, scratch: str) -> StoredVectors:
+    """The distinct vectors under their smallest ids. All other ids are written to `path`, each with its `original`."""
+    kinds = vectors.rows.groupBy("digest").agg(F.min("id").alias("original"), F.count("*").alias("n_ids"))
+    traced = join_lookup(vectors.rows, store(kinds.where("n_ids > 1").drop("n_ids"), scratch), ["digest"])
+    n_copies = write_table(traced.where("id > original").select("id", "original"), path).count()
+    return replace(vectors, rows=traced.where("(id > original) IS NOT TRUE"), count=vectors.count - n_copies)
+
+
 def _nearest_centres(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
     step = _DISTANCES_AT_ONCE // len(centres) + 1
     parts = np.split(vectors, range(step, len(vectors), step))
@@ -187,9 +199,6 @@ def _paginate(members: pa.Table, layout: Layout) -> pa.Table:
     members, shard = members.sort_by("id"), members["shard"][0].as_py()
     list_no = int(np.searchsorted(layout.shard_offsets, shard, "right")) - 1
     ids, vectors = members["id"].to_numpy(), as_matrix(members["vector"], layout.original_type, layout.width)
-    _, kind, n_copies = np.unique(vectors.view(f"V{vectors.strides[0]}"), return_inverse=True, return_counts=True)
-    earlier_copies = np.empty(len(ids), np.int32)
-    earlier_copies[np.argsort(kind.ravel(), kind="stable")] = enumerate_rows(n_copies)[1]
 
     def page(part: slice) -> dict:
         blocks = layout.column_blocks(vectors[part], list_no)
@@ -200,7 +209,6 @@ def _paginate(members: pa.Table, layout: Layout) -> pa.Table:
             "list": list_no,
             "n_vectors": len(ids[part]),
             "ids": ids[part].tobytes(),
-            "earlier_copies": earlier_copies[part].tobytes(),
             "radius": radius,
             "blocks": [(block / (radius or 1)).astype(np.float32).tobytes() for block in blocks],
             "originals": vectors[part].tobytes(),

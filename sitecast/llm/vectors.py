@@ -14,6 +14,7 @@ from sitecast.functions.columns import quoted
 from sitecast.llm.frames import store
 
 NOT_ZERO = "exists(vector, x -> x != 0)"
+DIGEST = "unhex(sha2(string(vector), 256)) AS digest"
 
 
 @dataclass(frozen=True)

@@ -41,14 +41,15 @@ def test_recall_holds_beyond_the_audited_queries_and_distances_are_exact(spark,
     assert shape != "clustered" or result.n_probes <= 4
 
 
-def test_a_crowd_of_copies_is_spread_over_shards_and_ties_go_to_smaller_ids(spark, monkeypatch):
+def test_a_crowd_of_copies_is_paged_once_and_ties_go_to_smaller_ids(spark, monkeypatch):
     monkeypatch.setattr(shards, "SHARD_NUMBERS", 100 * 5)
     monkeypatch.setattr(shards, "BLOCK_NUMBERS", 30 * 5)
     monkeypatch.setattr(vector_index, "PAGE_VECTORS", 16)
     vectors = np.where(np.arange(1500)[:, None] % 3 == 0, 7.0, DICE.normal(size=(1500, 4)))
     rows = table(spark, list(enumerate(vectors.tolist())))
-    index = build_index(rows, Indexing(block_width=3))
+    index = build_index(rows, Indexing(max_lists=4, block_width=3))
     assert index.pages.groupBy("shard").sum("n_vectors").agg({"sum(n_vectors)": "max"}).first()[0] < 200
+    assert index.list_sizes.sum() == 1001 and rows_of(index.copies) == [(copy, 0) for copy in range(3, 1500, 3)]
     found = nearest_vectors(rows.where("vec_id % 10 = 0"), index, 4, Probing(min_recall=1)).neighbours
     assert rows_of(found) == [
         (query, rank, other, distance)
