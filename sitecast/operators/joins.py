@@ -17,8 +17,8 @@ BROADCAST_BYTES = 32 << 20
 ROWS_PER_SALT = 50_000
 MAX_SALTS = 100_000
 
-# Only this many of the busiest keys are salted, which bounds their broadcast. All others are joined unsalted; as so many
-# are busier, none of them can hold more than about one row in this number.
+# Only this many of the busiest keys are salted, which bounds their broadcast. All others are joined unsalted; as so
+# many are busier, none of them can hold more than about one row in this number.
 MAX_HOT_KEYS = 10_000
 
 # Busy keys are recognised in a sample that holds about this many rows for each of their salts.

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import os
+from contextlib import chdir
 
 import pytest
 
@@ -25,8 +26,9 @@ def spark(tmp_path_factory):
         # A zone with daylight saving, which no result may depend on.
         "spark.sql.session.timeZone": "America/Los_Angeles",
     }
-    # A failed task gets a second attempt, as on a cluster.
-    session = build_session("local[*,2]", settings)
+    # As on a cluster, a failed task gets a second attempt, and workers do not find the library in their folder.
+    with chdir(tmp_path_factory.mktemp("workers")):
+        session = build_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()
