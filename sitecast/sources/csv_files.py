@@ -70,13 +70,15 @@ def read_csv(
     split = split or (choose_split(spark, paths) if paths else Split.FILES)
     reader = spark.read.options(**_DIALECT, enforceSchema=False, inferSchema=infer_types and schema is None)
     if split == Split.RECORDS:
-        return _parse_records(read_records(spark, paths), reader, schema)
+        return _parse_records(*read_records(spark, paths), reader, schema)
     return reader.csv(paths, schema=schema, multiLine=split == Split.FILES)
 
 
-def _parse_records(records: DataFrame, reader: DataFrameReader, schema: StructType | str | None) -> DataFrame:
-    spark, rows = records.sparkSession, records.where("record > 0").select("text")
-    headers = records.where("record = 0").groupBy("text").agg(F.min("file").alias("file")).orderBy("file").collect()
+def _parse_records(
+    file_headers: DataFrame, rows: DataFrame, reader: DataFrameReader, schema: StructType | str | None
+) -> DataFrame:
+    spark = rows.sparkSession
+    headers = file_headers.groupBy("text").agg(F.min("file").alias("file")).orderBy("file").collect()
     if schema is None:
         # Only on the JVM side does Spark's reader infer from a table of records.
         headed = spark.createDataFrame(headers[:1], "text string, file string").select("text").union(rows)

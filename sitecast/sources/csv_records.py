@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sitecast.operators.joins import join_lookup
+from sitecast.operators.joins import join_lookup, measured_bytes
 from sitecast.sources.paths import SharedPath
 from sitecast.sources.scratch import materialize, stash
 
@@ -37,35 +37,46 @@ def leaves_field_open(line: Column) -> Column:
     return line.contains('"') & line.rlike(_UNFINISHED_RECORD)
 
 
-def read_records(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """The `text` of each record of some CSV files, with its `file` and its number there, `record`. The header's is 0.
+def read_records(spark: SparkSession, paths: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The `text` of the header of each `file`, and that of all other records.
 
     Blank lines are skipped. A quoted field that is never closed is an error. The files are scanned once, and their
     lines are stored, as a second scan might be split differently.
     """
     lines = stash(_follow_lines(spark, paths))
+    notable = lines.where("serial IS NOT NULL")
     last_places = F.expr("max_by(struct(if_closed, if_open), serial) AS last")
-    splits = lines.groupBy("file", "split").agg(last_places).groupBy("file")
+    splits = notable.groupBy("file", "split").agg(last_places).groupBy("file")
     schema = "file string, split bigint, is_open boolean, n_earlier bigint, is_cut_off boolean"
     splits = materialize(splits.applyInArrow(_chain_splits, schema))
     if cut_off := splits.where("is_cut_off").first():
         raise ValueError(f"{cut_off.file} ends inside a quoted field")
+    n_bytes = measured_bytes(splits)
 
-    placed = (
-        join_lookup(lines, splits, ["file", "split"], "inner")
-        .withColumn("place", F.expr("if(is_open, if_open, if_closed)"))
-        .selectExpr("*", "n_earlier + place.record AS record", "place.begins_open OR place.ends_open AS is_part")
-    )
-    whole = placed.where("NOT is_part AND NOT is_blank").selectExpr("file", "record", "line AS text")
-    parts = F.expr(r"array_join(sort_array(collect_list(struct(split, serial, line))).line, '\n') AS text")
-    records = whole.union(placed.where("is_part").groupBy("file", "record").agg(parts))
-    # Spark's own reader, too, turns a file's line ends into line feeds wherever they stand.
-    unix_text = r"if(endswith(text, '\r'), replace(left(text, length(text) - 1), '\r\n', '\n'), text)"
-    return records.withColumn("text", F.expr(unix_text))
+    def numbered(some: DataFrame) -> DataFrame:
+        """Add the number of its `record` in its file to each line that is a header or only a part of a record."""
+        placed = join_lookup(some, splits, ["file", "split"], "inner", n_bytes)
+        placed = placed.selectExpr("*", "if(is_open, if_open, if_closed) AS place", "n_earlier + place.record AS n")
+        return placed.withColumn("record", F.expr("if(place.begins_open OR place.ends_open OR n = 0, n, NULL)"))
+
+    whole = numbered(lines).where("record IS NULL AND NOT is_blank").select(_with_line_feeds(F.col("line")))
+    parts = numbered(notable).where("record IS NOT NULL AND (place.begins_open OR NOT is_blank)")
+    text = F.expr(r"array_join(sort_array(collect_list(struct(split, serial, line))).line, '\n')")
+    joined = stash(parts.groupBy("file", "record").agg(_with_line_feeds(text)))
+    return joined.where("record = 0").drop("record"), whole.union(joined.where("record > 0").select("text"))
+
+
+def _with_line_feeds(record: Column) -> Column:
+    """Spark's own reader, too, turns a file's line ends into line feeds wherever they stand."""
+    converted = F.replace(F.left(record, F.length(record) - 1), F.lit("\r\n"), F.lit("\n"))
+    return F.when(record.endswith("\r"), converted).otherwise(record).alias("text")
 
 
 def _follow_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """Every line with its place in its split: `if_closed`, and `if_open` for a split that begins in a quoted field."""
+    """Every line with its place in its split: `if_closed`, and `if_open` for a split that begins in a quoted field.
+
+    Most lines are plain records in either case. Those have no places and no `serial`.
+    """
     head = SharedPath(spark, unquote(spark.read.text(paths).inputFiles()[0])).first_bytes(_HEADER_BYTES)
     scanned = spark.read.text(paths, lineSep="\r" if _HEADER_ENDING_IN_CR.match(head) else "\n")
     lines = scanned.selectExpr(
@@ -93,11 +104,15 @@ def _follow_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     line = F.col("line")
     stays_open = ~line.contains('"') | leaves_field_open(F.concat(F.lit('"'), line))
     places = follow.asNondeterministic()(F.xxhash64("file", "split"), leaves_field_open(line), stays_open, "is_blank")
-    return lines.withColumn("places", places).select(*lines.columns, "places.*")
+    followed = lines.withColumn("places", places).select(*lines.columns, "places.*")
+    return followed.withColumn("serial", F.expr("if(if_closed IS NULL AND if_open IS NULL, NULL, serial)"))
 
 
 def _places(opens: np.ndarray, stays_open: np.ndarray, is_blank: np.ndarray, before: dict) -> pa.StructArray:
-    """The places of consecutive lines, given how each ends if it begins outside a quoted field and if inside one."""
+    """The places of consecutive lines, given how each ends if it begins outside a quoted field and if inside one.
+
+    A line that is no part of a longer record gets none, unless it is the last one or may be a header.
+    """
     # A line that ends alike in both cases settles the state. Any other keeps it or flips it.
     settled = np.maximum.accumulate(np.where(opens == stays_open, np.arange(1, len(opens) + 1), 0))
     flips = np.append(0, np.cumsum(opens & ~stays_open))
@@ -105,7 +120,9 @@ def _places(opens: np.ndarray, stays_open: np.ndarray, is_blank: np.ndarray, bef
     begins_open = np.append(before["ends_open"], ends_open[:-1])
     ends_record = ~ends_open & (begins_open | ~is_blank)
     n_ended = before["n_ended"] + np.cumsum(ends_record)
-    return pa.StructArray.from_arrays([begins_open, ends_open, n_ended - ends_record, n_ended], fields=list(_PLACE))
+    place = [begins_open, ends_open, n_ended - ends_record, n_ended]
+    is_plain = np.append((~begins_open & ~ends_open & (n_ended > ends_record))[:-1], False)
+    return pa.StructArray.from_arrays(place, fields=list(_PLACE), mask=pa.array(is_plain))
 
 
 def _chain_splits(splits: pa.Table) -> pa.Table:
