@@ -91,16 +91,20 @@ def fetch_in_waves(
     The requests are laid out once, with a folder per wave, so a wave costs the same however many there are. After a
     failure the waves under way are finished, and no further one starts.
     """
-    spark, n_waves = requests.sparkSession, math.ceil(requests.count() / policy.requests_per_wave)
+    spark, n_requests = requests.sparkSession, requests.count()
+    n_waves = math.ceil(n_requests / policy.requests_per_wave)
     if n_waves == 1:
         keep(fetch_requests(requests, transport, policy, carried))
     if n_waves <= 1:
         return
 
-    numbered = total_before(requests.withColumn("wave", F.lit(1)), FILE_KEY, "wave", "_index")
-    waves = numbered.withColumn("wave", F.expr(f"_index div {policy.requests_per_wave}")).drop("_index")
-    prepared = _prepare(waves, transport, policy)
+    # Waves that run abreast are filled in turn, or the last one would run alone, at a fraction of the limit.
     free_shares = policy.shares(min(n_waves, spark.sparkContext.defaultParallelism))
+    abreast, per_row = len(free_shares), len(free_shares) * policy.requests_per_wave
+    n_waves = n_requests // per_row * abreast + min(n_requests % per_row, abreast)
+    numbered = total_before(requests.withColumn("wave", F.lit(1)), FILE_KEY, "wave", "_index")
+    waves = numbered.withColumn("wave", F.expr(f"(_index div {per_row}) * {abreast} + _index % {abreast}"))
+    prepared = _prepare(waves.drop("_index"), transport, policy)
     with short_lived_folder(spark, "waves") as folder:
         prepared.repartition("wave").write.parquet(f"{folder}/requests", partitionBy="wave")
         schema = prepared.drop("wave").schema
@@ -112,7 +116,7 @@ def fetch_in_waves(
 
         # Each wave gets its own copy of the caller's job group, so that stopping the caller stops it too.
         runs = (partial(inheritable_thread_target(spark)(run), wave) for wave in range(n_waves))
-        for n_done, _ in enumerate(_as_finished(runs, len(free_shares)), 1):
+        for n_done, _ in enumerate(_as_finished(runs, abreast), 1):
             log.info("%d of %d waves of requests are stored", n_done, n_waves)
 
 

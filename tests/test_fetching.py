@@ -14,7 +14,7 @@ import pytest
 
 from sitecast.cli import main
 from sitecast.jobs.acquire import PayloadStore, fetch_missing, refetch_incomplete
-from sitecast.operators.fetching import FetchPolicy, fetch_requests
+from sitecast.operators.fetching import FetchPolicy, fetch_in_waves, fetch_requests
 from sitecast.session import session_setting
 from sitecast.sources.tables import stream_table
 from sitecast.sources.transports import Answer, HttpTransport, Transport
@@ -59,6 +59,14 @@ def test_four_cores_keep_twenty_requests_in_flight_and_never_more(spark, tmp_pat
     assert len(spans) == 150 and max(sum(start <= moment < end for start, end in spans) for moment, _ in spans) == 20
 
 
+@pytest.mark.parametrize("n_requests, expected", [(11, [5, 6]), (48, [2] * 4 + [10] * 4)])
+def test_no_wave_is_left_to_run_alone_on_its_share_of_the_limit(spark, n_requests, expected):
+    sizes, policy = [], FetchPolicy(requests_per_wave=10)
+    requests, transport = numbered_requests(spark, n_requests), answering(lambda *asked: b"")
+    fetch_in_waves(requests, transport, lambda wave: sizes.append(wave.count()), policy)
+    assert sorted(sizes) == expected
+
+
 def test_other_waves_are_committed_while_one_request_hangs(spark, tmp_path):
     def answer(request, attempt):
         patience = time.monotonic() + 60
