@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from sitecast.catalogue import CATALOGUE, Measure, resolve_measure
 from sitecast.functions.portal import DEFAULT_BASE_URL
-from sitecast.operators.export_audits import download_completeness, download_state, with_name_parts
+from sitecast.operators.export_audits import count_delivered_hours, download_state
 from sitecast.operators.fetching import (
     DEFAULT_POLICY,
     FAILED,
@@ -34,7 +34,7 @@ from sitecast.operators.nearest import nearest_sites
 from sitecast.sources.csv_files import read_incidents_csv, write_csv
 from sitecast.sources.folders import add_to_folders
 from sitecast.sources.paths import SharedPath
-from sitecast.sources.scratch import materialize, short_lived_folder
+from sitecast.sources.scratch import materialize
 from sitecast.sources.stored import StoredTable
 from sitecast.sources.tables import write_table
 from sitecast.sources.transports import Transport
@@ -212,20 +212,16 @@ def refetch_incomplete(
     """
     run = run or uuid4().hex
     files, tried = store.files(), store.refetches.read().where(F.col("run") == run).select("path")
-    incomplete = download_completeness(files).where("state != 'complete'").join(tried, "path", "left_anti")
-    named = with_name_parts(files).selectExpr(
-        "path", "folder AS measure", "file_name", "start_date", "end_date", "sha2(content, 256) AS old_sha256"
-    )
-    known = incomplete.join(named, "path").withColumnRenamed("found_hours", "old_hours")
+    stored = files.selectExpr("path", "folder", "file_name", "content", "sha2(content, 256) AS old_sha256")
+    incomplete = count_delivered_hours(stored).where("state != 'complete'").join(tried, "path", "left_anti")
+    known = incomplete.withColumnsRenamed({"folder": "measure", "found_hours": "old_hours"})
     pending = materialize(requests_for_files(known, catalogue, base_url))
 
     def keep(wave: DataFrame) -> None:
-        with short_lived_folder(wave.sparkSession, "refetch") as folder:
-            fetched = write_table(wave.withColumns({"folder": F.col("measure"), "run": F.lit(run)}), f"{folder}/new")
-            store.refetches.append(_compare_versions(fetched), compact=False)
+        store.refetches.append(_compare_versions(wave).withColumn("run", F.lit(run)), compact=False)
 
     # What is known of a stored file travels with its request, so that a wave looks nothing up.
-    fetch_in_waves(pending, transport, keep, policy, carried=["path", "expected_hours", "old_hours", "old_sha256"])
+    fetch_in_waves(pending, transport, keep, policy, carried=["path", "old_hours", "old_sha256"])
     store.refetches.compact()
     outcomes = store.refetches.read().where(F.col("run") == run)
     return outcomes.drop("run", "folder", "file_name", "content", "modified_at")
@@ -233,14 +229,17 @@ def refetch_incomplete(
 
 def _compare_versions(fetched: DataFrame) -> DataFrame:
     """Rows for the log of refetches. Only a payload with more hours than the stored file is kept."""
-    hours = download_completeness(fetched.where(F.col("status") == FETCHED))
-    compared = fetched.join(hours.selectExpr("path", "found_hours AS new_hours"), "path", "left")
-    return compared.withColumns(
-        {
-            "action": F.expr("if(new_hours IS NULL, 'failed', if(new_hours > old_hours, 'replaced', 'kept'))"),
-            "state": download_state("greatest(old_hours, new_hours)"),
-            "sha256": F.expr("if(new_hours > old_hours, sha2(content, 256), old_sha256)"),
-            "content": F.expr("if(new_hours > old_hours, content, NULL)"),
-            "modified_at": F.localtimestamp(),
-        }
-    ).drop("measure", "status", "old_sha256", "attempt_log")
+    files = fetched.withColumnRenamed("measure", "folder").withColumn("payload", F.col("content"))
+    new_hours = F.when(F.col("status") == FETCHED, F.col("found_hours"))
+    return (
+        count_delivered_hours(files.drop("attempt_log"))
+        .withColumn("new_hours", new_hours)
+        .select(
+            *("path", "folder", "file_name", "expected_hours", "old_hours", "attempts", "new_hours", "error"),
+            F.expr("if(new_hours IS NULL, 'failed', if(new_hours > old_hours, 'replaced', 'kept')) AS action"),
+            download_state("greatest(old_hours, new_hours)").alias("state"),
+            F.expr("if(new_hours > old_hours, sha2(payload, 256), old_sha256) AS sha256"),
+            F.expr("if(new_hours > old_hours, payload, NULL) AS content"),
+            F.localtimestamp().alias("modified_at"),
+        )
+    )

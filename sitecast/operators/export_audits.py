@@ -2,15 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sitecast.functions.columns import compute_once
-from sitecast.functions.dates import HOURS_PER_DAY
+from sitecast.functions.columns import compute_once, quoted
+from sitecast.functions.dates import HOURS_PER_DAY, clock_hour
 from sitecast.functions.file_names import download_site, ending_date_range
 from sitecast.functions.text import empty_to_null, is_bigint, is_decimal
-from sitecast.operators.hourly import hour_bit
-from sitecast.operators.parsing import READING_COLUMNS, count_records, export_lines, open_exports, read_records
+from sitecast.operators.parsing import READING_COLUMNS, count_records, export_lines, map_readings, open_exports
 
 # What exports write for a reading that they do not have.
 MISSING_MARKS = ("", "NaN", "n/a")
@@ -77,27 +76,29 @@ def infer_types(files: DataFrame) -> DataFrame:
 
 def download_completeness(files: DataFrame) -> DataFrame:
     """For each regular download, the hours that its name promises against the distinct hours that it delivers."""
-    downloads = with_name_parts(files).where("named_site IS NOT NULL AND start_date <= end_date")
-    promised = downloads.selectExpr(
-        "path", "named_site AS site", f"(datediff(end_date, start_date) + 1L) * {HOURS_PER_DAY} AS expected_hours"
-    )
-    delivered = (
-        read_records(downloads, READING_COLUMNS)
-        .where("site = named_site AND date >= start_date AND date <= end_date")
-        .where("start_hour >= 0 AND start_hour <= 23 AND value IS NOT NULL")
-        .groupBy("path", "date")
-        .agg(F.bit_count(F.bit_or(hour_bit())).alias("n_hours"))
-    )
-    return (
-        promised.unionByName(delivered, allowMissingColumns=True)
-        .groupBy("path")
-        .agg(
-            F.max("site").alias("site"),
-            F.max("expected_hours").alias("expected_hours"),
-            F.expr("coalesce(sum(n_hours), 0) AS found_hours"),
-        )
-        .withColumn("state", download_state("found_hours"))
+    return count_delivered_hours(files).select("path", "site", "expected_hours", "found_hours", "state")
+
+
+def count_delivered_hours(files: DataFrame) -> DataFrame:
+    """The regular downloads with their names' site and days, and `expected_hours`, `found_hours` and `state`.
+
+    The content is dropped and all other columns stay. A file that has none, or cannot be read, delivers no hour. Each
+    file is read once and measured where it lies, without a shuffle.
+    """
+
+    def usable_hour(site: Column, date: Column, start_hour: Column, value: Column) -> Column:
+        hour_of_day = F.get(F.sequence(F.lit(0), F.lit(HOURS_PER_DAY - 1)), start_hour)
+        return F.when((site == F.col("site")) & value.isNotNull(), clock_hour(date, hour_of_day) - F.col("first_hour"))
+
+    downloads = with_name_parts(files.drop("site", "start_date", "end_date")).withColumnRenamed("named_site", "site")
+    promised = downloads.where("site IS NOT NULL AND start_date <= end_date").withColumn(
+        "expected_hours", F.expr(f"(datediff(end_date, start_date) + 1L) * {HOURS_PER_DAY}")
     )
+    exports = open_exports(promised.withColumn("first_hour", clock_hour("start_date", F.lit(0))))
+    found = F.expr("bigint(array_size(array_distinct(filter(hours, hour -> hour >= 0 AND hour < expected_hours))))")
+    counted = compute_once(map_readings(exports, "hours", usable_hour), {"found_hours": F.coalesce(found, F.lit(0))})
+    state = download_state("found_hours").alias("state")
+    return counted.select(*map(quoted, promised.drop("content").columns), "found_hours", state)
 
 
 def download_state(found_hours: str) -> Column:

@@ -6,7 +6,7 @@ each file's header is turned into field positions once, and its lines are then s
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -82,10 +82,7 @@ def export_records(
     stay text as written.
     """
     names = dict(columns) if isinstance(columns, Mapping) else {name: name for name in columns}
-    positions = {
-        f"_position_{index}": (F.array_position("column_names", header_name) - 1).cast("int")
-        for index, header_name in enumerate(names)
-    }
+    positions = _positions(list(names))
     lines = export_lines(compute_once(exports, positions).drop("header", "unreadable"))
     typed, text = {}, {}
     for (header_name, name), position in zip(names.items(), positions):
@@ -97,6 +94,23 @@ def export_records(
     return compute_once(lines, typed).withColumns(text).drop("header_no", *positions)
 
 
+def map_readings(
+    exports: DataFrame, name: str, of_reading: Callable[..., Column], export_format: ExportFormat = DEFAULT_FORMAT
+) -> DataFrame:
+    """Add to each row of `open_exports` the array `name`, with `of_reading` of every line's typed `READING_COLUMNS`.
+
+    All four are null for the header and for blank lines. A file stays one row, so summing it up takes no shuffle.
+    """
+    positions = _positions(READING_COLUMNS)
+
+    def of_fields(fields: Column) -> Column:
+        found = (F.get(fields, F.col(position)) for position in positions)
+        return of_reading(*(_parse(column, field, export_format) for column, field in zip(READING_COLUMNS, found)))
+
+    mapped = F.transform(F.transform("lines", split_fields), of_fields)
+    return compute_once(exports, positions).withColumn(name, mapped).drop(*positions)
+
+
 def read_records(
     files: DataFrame, columns: Wanted = RECORD_COLUMNS, export_format: ExportFormat = DEFAULT_FORMAT
 ) -> DataFrame:
@@ -134,6 +148,13 @@ def rejected_records(screened: DataFrame) -> DataFrame:
     return screened.where("reason IS NOT NULL").select("path", "line_no", "reason", "line")
 
 
+def _positions(header_names: Sequence[str]) -> dict[str, Column]:
+    return {
+        f"_position_{index}": (F.array_position("column_names", header_name) - 1).cast("int")
+        for index, header_name in enumerate(header_names)
+    }
+
+
 def _parse(reading_column: str, field: Column, export_format: ExportFormat) -> Column:
     if reading_column == "date":
         return parse_date(field, export_format.date_pattern)

@@ -14,6 +14,7 @@ import pytest
 
 from sitecast.cli import main
 from sitecast.jobs.acquire import PayloadStore, fetch_missing, refetch_incomplete
+from sitecast.operators.export_audits import download_completeness
 from sitecast.operators.fetching import FetchPolicy, fetch_in_waves, fetch_requests
 from sitecast.session import session_setting
 from sitecast.sources.tables import stream_table
@@ -21,7 +22,7 @@ from sitecast.sources.transports import Answer, HttpTransport, Transport
 from sitecast.streaming.downloads import download_outcomes, download_requests
 from tests import odd_tables
 from tests.compare import rows_of
-from tests.measuring import bytes_read_so_far, rows_read_so_far
+from tests.measuring import bytes_read_so_far, counting_reads, rows_read_so_far, shuffled_types
 
 
 def answering(answer) -> Transport:
@@ -119,6 +120,29 @@ def test_refetching_reads_as_much_per_request_in_many_waves_as_in_few(spark, tmp
     assert rows_per_request(320) < 1.2 * rows_per_request(40)
 
 
+def test_refetching_opens_each_stored_file_once_and_measures_it_without_a_shuffle(spark, tmp_path):
+    def export(site: int, hours: Sequence[int]) -> bytes:
+        strays = [f"9,0,2022-01-01,{site + 1}", f"9,23,2021-12-31,{site}", f"9,0,2022-01-02,{site}"]
+        strays += [f"9,24,2021-12-31,{site}", f"9,-1,2022-01-02,{site}", f"n/a,0,2022-01-01,{site}", ""]
+        records = [f"1.5,{hour},2022-01-01,{site}" for hour in hours]
+        return "\n".join(["value,start_hour,date,site", *strays, *records]).encode()
+
+    contents = [export(0, range(24)), export(1, [3, 3, 4]), export(2, []), b"\xff", None, export(5, range(1, 9))]
+    files = spark.createDataFrame(list(enumerate(contents)), "site int, content binary").selectExpr(
+        "'TEMP' AS folder",
+        "concat('TEMP_', site, '_20220101_to_20220101.csv') AS file_name",
+        "concat('TEMP/', file_name) AS path",
+        "content",
+        "localtimestamp() AS modified_at",
+    )
+    assert shuffled_types(download_completeness(files)) == ""
+    files, n_read = counting_reads(files)
+    portal = answering(lambda request, attempt: export(request["site"], range(1, 6)))
+    outcomes = refetch_incomplete(PayloadStore(spark, str(tmp_path), files), portal)
+    expected = [(0, 5, "replaced")] * 3 + [(2, 5, "replaced"), (8, 5, "kept")]
+    assert rows_of(outcomes, "old_hours", "new_hours", "action") == expected and n_read.value == len(contents)
+
+
 def test_a_micro_batch_reads_no_more_after_a_long_history_than_at_the_start(spark, tmp_path):
     (tmp_path / "incidents.parquet").mkdir()
     output, no_files = str(tmp_path / "output"), spark.sql("SELECT 'TEMP' AS folder, 'other.csv' AS file_name")
