@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Mapping, Sequence
 from functools import reduce
+from itertools import groupby
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -23,6 +24,9 @@ log = logging.getLogger(__name__)
 
 COMBINED_COLUMNS = ("path", "line_no", *READING_COLUMNS, "name_x", "start_date", "end_date", "name_y")
 
+# The header names of all folders are collected and broadcast, so more than this many are refused.
+MAX_HEADER_NAMES = 100_000
+
 _KNOWN_COLUMNS = (*READING_COLUMNS, "name")
 
 
@@ -38,7 +42,7 @@ def review_headers(
 ) -> HeaderReview:
     """The one pass over the headers of `open_exports` that combining needs. It warns of each kind of problem.
 
-    In strict mode, a hand-saved name with bad dates is an error instead.
+    In strict mode, a hand-saved name with bad dates is an error instead. More than `MAX_HEADER_NAMES` always are.
     """
     headers = materialize(exports.select("path", "folder", "file_name", "unreadable", "header", "column_names"))
     problems = export_problems(headers, export_format)
@@ -47,9 +51,11 @@ def review_headers(
             raise MalformedDateError(f"{n_files} file names have bad dates, for example {example}")
         log.warning("%d files are marked %s, for example %s", n_files, problem, example)
 
-    names = headers.select("folder", F.explode_outer("column_names").alias("name"))
-    by_folder = names.groupBy("folder").agg(F.sort_array(F.collect_set("name"))).collect()
-    return HeaderReview({folder: _name_further_columns(found) for folder, found in sorted(by_folder)}, problems)
+    names = headers.select("folder", F.explode_outer("column_names").alias("name")).fillna({"name": ""})
+    if len(found := names.distinct().take(MAX_HEADER_NAMES + 1)) > MAX_HEADER_NAMES:
+        raise ValueError(f"The exports have more than {MAX_HEADER_NAMES} column names; do many lack a header line?")
+    by_folder = {folder: [row.name for row in rows] for folder, rows in groupby(sorted(found), lambda row: row.folder)}
+    return HeaderReview({folder: _name_further_columns(own) for folder, own in by_folder.items()}, problems)
 
 
 def combine_exports(
@@ -82,7 +88,7 @@ def combine_folders(
     placeholders = [f"_detail_{index}" for index in range(len(details))]
     lookup = sites.select("site", "name", *(F.col(quoted(name)).cast("string") for name in details))
 
-    # The review's names are on the driver already, so they are small enough to broadcast.
+    # The review holds at most `MAX_HEADER_NAMES` names, so they are small enough to broadcast.
     wanted = [(folder, list(names)) for folder, names in review.further_columns.items()]
     wanted = F.broadcast(exports.sparkSession.createDataFrame(wanted, "folder string, wanted array<string>"))
     positions = F.expr("transform(wanted, name -> int(array_position(column_names, name)) - 1)")

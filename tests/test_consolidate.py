@@ -149,6 +149,17 @@ def test_files_are_scanned_three_times_however_many_folders_there_are(spark, tmp
         assert all(list(row) == [*combining.COMBINED_COLUMNS, f"of_m{n}"] for row in rows)
 
 
+def test_exports_without_headers_cannot_flood_the_column_names(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(combining, "MAX_HEADER_NAMES", 50)
+    names = "'TEMP' AS folder", "concat(id, '.csv') AS file_name", "concat('TEMP/', file_name) AS path"
+    files = spark.range(50).selectExpr(*names, "binary(concat(id, ',2021-08-14')) AS content")
+    sites = spark.sql("SELECT 1L AS site, 'Alpha' AS name")
+    with pytest.raises(ValueError, match="more than 50 column names"):
+        consolidate.write_combined_exports(spark, files, sites, str(tmp_path / "out"))
+    assert not (tmp_path / "out").exists()
+    assert consolidate.write_combined_exports(spark, files.limit(49), sites, str(tmp_path / "out")).isEmpty()
+
+
 @pytest.mark.parametrize("broadcast_bytes", [0, 1 << 20])
 def test_further_columns_of_the_lookup_are_kept(spark, folder, tmp_path, monkeypatch, broadcast_bytes):
     monkeypatch.setattr(joins, "BROADCAST_BYTES", broadcast_bytes)
