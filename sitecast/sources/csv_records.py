@@ -9,6 +9,8 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 from itertools import pairwise
 from urllib.parse import unquote
 
@@ -26,6 +28,8 @@ _QUOTED_TEXT = r'"(?:[^"]++|"")*+'
 _UNFINISHED_RECORD = rf'\A(?:(?:{_QUOTED_TEXT}"|(?!"))[^,]*+,)*+{_QUOTED_TEXT}\z'
 _HEADER_ENDING_IN_CR = re.compile(rb'(?:[^"\r\n]|"[^"]*")*\r[^\n]')
 _HEADER_BYTES = 1 << 16
+_HEADERS_AT_ONCE = 16
+_GLOB_CHARACTER = re.compile(r"[\\*?\[\]{}]")
 
 # Where a line stands: whether a quoted field is open before and after it, and how many records end before and after.
 _PLACE = pa.struct({"begins_open": pa.bool_(), "ends_open": pa.bool_(), "record": pa.int64(), "n_ended": pa.int64()})
@@ -72,19 +76,28 @@ def _with_line_feeds(record: Column) -> Column:
     return F.when(record.endswith("\r"), converted).otherwise(record).alias("text")
 
 
+def _scan_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """Every `line` with its `file` and `split`. Each file is cut at the line end that its own header has."""
+
+    def line_end(file: str) -> str:
+        return "\r" if _HEADER_ENDING_IN_CR.match(SharedPath(spark, file).first_bytes(_HEADER_BYTES)) else "\n"
+
+    files, by_line_end = [unquote(uri) for uri in spark.read.text(paths).inputFiles()], {"\n": []}
+    with ThreadPoolExecutor(_HEADERS_AT_ONCE) as readers:
+        for file, end in zip(files, readers.map(line_end, files)):
+            by_line_end.setdefault(end, []).append(_GLOB_CHARACTER.sub(r"\\\g<0>", file))
+    columns = "_metadata.file_path AS file", "_metadata.file_block_start AS split", "value AS line"
+    scans = [spark.read.text(alike, lineSep=end).selectExpr(*columns) for end, alike in by_line_end.items()]
+    return reduce(DataFrame.union, scans)
+
+
 def _follow_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """Every line with its place in its split: `if_closed`, and `if_open` for a split that begins in a quoted field.
 
     Most lines are plain records in either case. Those have no places and no `serial`.
     """
-    head = SharedPath(spark, unquote(spark.read.text(paths).inputFiles()[0])).first_bytes(_HEADER_BYTES)
-    scanned = spark.read.text(paths, lineSep="\r" if _HEADER_ENDING_IN_CR.match(head) else "\n")
-    lines = scanned.selectExpr(
-        "_metadata.file_path AS file",
-        "_metadata.file_block_start AS split",
-        "monotonically_increasing_id() AS serial",
-        "value AS line",
-        r"btrim(value, ' \t\r') = '' AS is_blank",
+    lines = _scan_lines(spark, paths).selectExpr(
+        "*", "monotonically_increasing_id() AS serial", r"btrim(line, ' \t\r') = '' AS is_blank"
     )
 
     @F.arrow_udf(f"if_closed {_PLACE_TYPE}, if_open {_PLACE_TYPE}")

@@ -39,6 +39,8 @@ def write_csv_tables(rows: DataFrame, by: str, tables: Mapping[str, CsvTable], r
 
     The other columns become the fields, and an array gives one for each element, so tables may differ in width. A table
     without rows gets just its header, and a row without a table is an error. Returns the folders.
+
+    Tables are moved into place only when all are finished, each by one rename, so a stop leaves no part of a table.
     """
     spark, folders = rows.sparkSession, [f"{root}/{table.name}" for table in tables.values()]
     for folder in folders:
@@ -57,20 +59,20 @@ def write_csv_tables(rows: DataFrame, by: str, tables: Mapping[str, CsvTable], r
             only_headers = spark.createDataFrame(pa.table({"table": empty, "line": headers.take(empty)}))
             only_headers.write.mode("append").partitionBy("table").text(f"{unfinished}/parts")
         with ThreadPoolExecutor(_MOVES_AT_ONCE) as movers:
-            for part, folder in zip(parts, folders):
-                _publish(spark, part, folder, movers)
+            for part in parts:
+                _finish(spark, part, movers)
+            list(movers.map(SharedPath.move_to, parts, folders))
     return folders
 
 
-def _publish(spark: SparkSession, written: SharedPath, folder: str, movers: ThreadPoolExecutor) -> None:
-    """Move the text writer's parts into their folder under the ending .csv, and mark it as Spark marks its own."""
+def _finish(spark: SparkSession, written: SharedPath, movers: ThreadPoolExecutor) -> None:
+    """Give the text writer's parts the ending .csv, and mark their folder as Spark marks its own."""
 
-    def move(name: str) -> None:
-        SharedPath(spark, f"{written}/{name}").move_to(f"{folder}/{name.replace('.txt', '.csv')}")
+    def rename(name: str) -> None:
+        SharedPath(spark, f"{written}/{name}").move_to(f"{written}/{name.replace('.txt', '.csv')}")
 
-    SharedPath(spark, folder).create_folder()
-    list(movers.map(move, written.child_names()))
-    SharedPath(spark, f"{folder}/_SUCCESS").create_marker()
+    list(movers.map(rename, written.child_names()))
+    SharedPath(spark, f"{written}/_SUCCESS").create_marker()
 
 
 def csv_line(table: DataFrame) -> Column:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from sitecast.session import session_setting
 from sitecast.sources.csv_files import Split, choose_split, read_csv
 from sitecast.sources.csv_tables import CsvTable, write_csv_tables
+from sitecast.sources.paths import SharedPath
 from tests.compare import rows_of
 from tests.measuring import counting_reads
 
@@ -58,6 +59,21 @@ def test_records_that_span_lines_and_splits_are_read_like_a_whole_file(spark, tm
     assert rows_of(table) == rows_of(read_csv(spark, str(tmp_path), split=Split.FILES))
 
 
+def test_each_file_is_cut_at_its_own_line_ends(spark, tmp_path, small_splits):
+    (tmp_path / "0 empty.csv").touch()
+    expected = []
+    for seed, (name, line_end) in enumerate([("a[1] {b,c}", "\r"), ("50% + more*", "\n"), ("c", "\r\n"), ("d", "\r")]):
+        (tmp_path / f"{name}.csv").write_text(text := awkward_csv(seed, 100).lstrip(), newline=line_end)
+        expected += [tuple(row) for row in csv.reader(text.splitlines(True)) if row][1:]
+    table = read_csv(spark, str(tmp_path), infer_types=False, split=Split.RECORDS)
+    assert rows_of(table.fillna("")) == sorted(expected)
+
+
+@pytest.mark.parametrize("split", Split)
+def test_a_folder_without_files_is_an_empty_table(spark, tmp_path, split):
+    assert read_csv(spark, str(tmp_path), "a int, b string", split=split).collect() == []
+
+
 @pytest.mark.parametrize("remark, split", [('"a, ""b"""', "lines"), ('5" hail', "lines"), ('"a\nb"', "records")])
 def test_one_large_file_is_read_by_many_tasks(spark, tmp_path, remark, split):
     lines = (f"{n},2021-08-14,{n / 8},{remark if n % 9_000 == 8_999 else ''}\n" for n in range(60_000))
@@ -124,3 +140,19 @@ def test_a_row_without_a_table_fails_the_write_and_leaves_nothing(spark, tmp_pat
     with pytest.raises(Exception, match="No table is given for the rows of stray"):
         write_csv_tables(rows, "key", {"known": CsvTable("k", ["n"])}, str(tmp_path))
     assert list(tmp_path.iterdir()) == []
+
+
+def test_a_stop_among_the_parts_leaves_no_half_table(spark, tmp_path, monkeypatch):
+    move_to = SharedPath.move_to
+
+    def failing_move(path: SharedPath, target: str) -> None:
+        if "part-00002" in target:
+            raise OSError("The file system went away")
+        move_to(path, target)
+
+    rows, tables = spark.range(0, 40, 1, 4).selectExpr("'only' AS key", "id"), {"only": CsvTable("t", ["id"])}
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="went away"):
+        patch.setattr(SharedPath, "move_to", failing_move)
+        write_csv_tables(rows, "key", tables, str(tmp_path))
+    assert list(tmp_path.iterdir()) == []
+    assert read_csv(spark, write_csv_tables(rows, "key", tables, str(tmp_path))).count() == 40
