@@ -31,6 +31,11 @@ def enumerate_rows(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return row, np.arange(len(row)) - offsets_of(lengths)[row]
 
 
+def marked_cells(marks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The rows and columns where a matrix is true. If those are few, this is many times faster than `np.nonzero`."""
+    return np.divmod(np.flatnonzero(marks), marks.shape[1])
+
+
 def run_offsets(*keys: np.ndarray) -> np.ndarray:
     """The offsets of the runs in which all keys stay the same."""
     changes = np.ones(len(keys[0]) + 1, bool)

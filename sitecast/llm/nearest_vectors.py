@@ -15,13 +15,14 @@ from __future__ import annotations
 import logging
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sitecast.llm.arrays import enumerate_rows, offsets_of
+from sitecast.llm.arrays import enumerate_rows, marked_cells, offsets_of
 from sitecast.llm.frames import store
 from sitecast.llm.shards import SAFETY, Best, keep_first, meet
 from sitecast.llm.vector_index import Layout, Page, VectorIndex, squared_distances
@@ -30,7 +31,7 @@ from sitecast.operators.joins import join_lookup
 
 # The first sweep scans the nearest lists until they hold this many times the neighbours asked for.
 _FIRST_SWEEP = 32
-_QUERIES_AT_ONCE = 512
+_QUERIES_AT_ONCE = 256
 _PAIRS_AT_ONCE = 1 << 14
 # While more than this share of the pairs is left, a block is compared by one matrix product, and after that singly.
 _DENSE_SHARE = 0.06
@@ -62,6 +63,24 @@ class Search:
     n_probes: int
 
 
+class Pairs(NamedTuple):
+    """Pairs of a query and a member, ordered by query, with their squared distances."""
+
+    query: np.ndarray
+    member: np.ndarray
+    squares: np.ndarray
+
+    @classmethod
+    def marked(cls, squares: np.ndarray, marks: np.ndarray) -> Pairs:
+        cells = marked_cells(marks)
+        return cls(*cells, squares[cells])
+
+    def within(self, limits: np.ndarray) -> Pairs:
+        """The pairs that do not pass their query's limit."""
+        kept = np.flatnonzero(self.squares <= limits[self.query])
+        return Pairs(*(column[kept] for column in self))
+
+
 def nearest_vectors(
     queries: DataFrame,
     index: VectorIndex,
@@ -118,23 +137,28 @@ def nearest_vectors(
         n_probes = min(2 * n_probes, len(index.list_sizes))
 
 
-def adaptive_scan(queries: list[np.ndarray], members: list[np.ndarray], limits: np.ndarray) -> tuple[np.ndarray, int]:
-    """The squared distances between two sides' column blocks, and how many blocks of pairs were still needed.
+def adaptive_scan(queries: list[np.ndarray], members: list[np.ndarray], limits: np.ndarray) -> tuple[Pairs, int]:
+    """The pairs that pass every test on two sides' column blocks, and how many blocks of pairs were compared.
 
-    A pair is abandoned, and infinitely far, once its sum passes the query's limit for that block.
+    A pair is abandoned once its sum passes the query's limit for that block. As soon as few pairs are left, only those
+    are touched again.
     """
-    sums = np.zeros((len(limits), len(members[0])))
-    alive, n_needed = np.ones(sums.shape, bool), 0
-    for own, theirs, limit in zip(queries, members, limits.T):
-        n_needed += (n_alive := np.count_nonzero(alive))
-        if n_alive > _DENSE_SHARE * alive.size:
-            sums += squared_distances(own, theirs)
-            alive &= sums <= limit[:, None]
-        elif n_alive:
-            query, member = np.nonzero(alive)
-            sums[query, member] += np.square(own[query] - theirs[member]).sum(axis=1)
-            alive[query, member] = sums[query, member] <= limit[query]
-    return np.where(alive, sums, np.inf), n_needed
+    blocks = zip(queries, members, limits.T)
+    own, theirs, limit = next(blocks)
+    sums = squared_distances(own, theirs)
+    alive, n_compared = sums <= limit[:, None], sums.size
+    while np.count_nonzero(alive) > _DENSE_SHARE * alive.size and (block := next(blocks, None)):
+        own, theirs, limit = block
+        sums += squared_distances(own, theirs)
+        alive &= sums <= limit[:, None]
+        n_compared += sums.size
+
+    pairs = Pairs.marked(sums, alive)
+    for own, theirs, limit in blocks:
+        differences = own[pairs.query] - theirs[pairs.member]
+        n_compared += len(differences)
+        pairs = pairs._replace(squares=pairs.squares + np.einsum("ij,ij->i", differences, differences)).within(limit)
+    return pairs, n_compared
 
 
 def tolerated_shares(block_widths: list[int], confidence: float) -> np.ndarray:
@@ -157,19 +181,19 @@ class _Neighbours:
     def radii(self) -> np.ndarray:
         return -self._best.bars()
 
-    def verify(self, some: np.ndarray, page: Page, squares: np.ndarray, errors: np.ndarray) -> None:
+    def verify(self, some: np.ndarray, page: Page, pairs: Pairs, errors: np.ndarray) -> None:
         """Measure exactly the pairs that may be results, by squared distances whose roots are off by `errors`."""
-        cut = np.full(len(some), np.inf)
-        if len(crowded := np.flatnonzero((squares < np.inf).sum(axis=1) > self._k)):
-            last = np.partition(squares[crowded], self._k - 1)[:, self._k - 1]
+        n_pairs, cut = np.bincount(pairs.query, minlength=len(some)), np.full(len(some), np.inf)
+        if len(crowded := np.flatnonzero(n_pairs > self._k)):
+            ascending = pairs.squares[np.lexsort((pairs.squares, pairs.query))]
+            last = ascending[offsets_of(n_pairs)[crowded] + self._k - 1]
             cut[crowded] = np.square(np.sqrt(last.clip(0)) + 2 * errors[crowded])
-        pairs = np.argwhere((squares < np.inf) & (squares <= cut[:, None]))
-        for first in range(0, len(pairs), _PAIRS_AT_ONCE):
-            query, member = pairs[first : first + _PAIRS_AT_ONCE].T
-            query = some[query]
-            differences = self.vectors[query]
+        pairs = pairs.within(cut)
+        for first in range(0, len(pairs.query), _PAIRS_AT_ONCE):
+            query, member, _ = (column[first : first + _PAIRS_AT_ONCE] for column in pairs)
+            differences = self.vectors[some[query]]
             differences[:, : page.originals.shape[1]] -= page.originals[member]
-            self._best.offer(query, page.ids[member], -np.sqrt(np.square(differences).sum(axis=1)))
+            self._best.offer(some[query], page.ids[member], -np.sqrt(np.square(differences).sum(axis=1)))
 
     def found(self) -> pa.Table:
         query, ids, scores = self._best.found()
@@ -186,8 +210,8 @@ def _scan_shard(neighbours: _Neighbours, pages: pa.Table, layout: Layout, confid
         for some in neighbours.parts():
             errors = SAFETY * (from_centre[some] + page.radius)
             limits = np.square(radii[some, None] * shares + errors[:, None])
-            squares, _ = adaptive_scan([block[some] for block in blocks], page.blocks, limits)
-            neighbours.verify(some, page, squares, errors)
+            pairs, _ = adaptive_scan([block[some] for block in blocks], page.blocks, limits)
+            neighbours.verify(some, page, pairs, errors)
     return neighbours.found()
 
 
@@ -233,9 +257,9 @@ def _search_everything(queries: pa.Table, index: VectorIndex, width: int, k: int
                 offsets = neighbours.vectors[some, : len(centre)] - centre
                 errors = SAFETY * (np.linalg.norm(offsets, axis=1) + page.radius)
                 squares = squared_distances(offsets, page.originals - centre)
-                squares[squares > np.square(radii[some] + errors)[:, None]] = np.inf
-                neighbours.verify(some, page, squares, errors)
-                list_of |= dict.fromkeys(page.ids[(squares < np.inf).any(axis=0)].tolist(), page.list_no)
+                pairs = Pairs.marked(squares, squares <= np.square(radii[some] + errors)[:, None])
+                neighbours.verify(some, page, pairs, errors)
+                list_of |= dict.fromkeys(page.ids[np.unique(pairs.member)].tolist(), page.list_no)
         found = neighbours.found()
         lists = pa.array([list_of[member] for member in found["id"].to_pylist()], pa.int64())
         yield from found.append_column("list", lists).to_batches()

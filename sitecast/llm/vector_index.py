@@ -158,10 +158,9 @@ def build_index(
 
 def squared_distances(ones: np.ndarray, others: np.ndarray) -> np.ndarray:
     """From one matrix product, so rounding is relative to the vectors' lengths and not to their distance."""
-    distances = ones @ (-2 * others.T)
-    distances += np.einsum("ij,ij->i", ones, ones)[:, None]
-    distances += np.einsum("ij,ij->i", others, others)
-    return distances
+    own, theirs = (np.einsum("ij,ij->i", vectors, vectors) for vectors in (ones, others))
+    left, right = (ones, own, np.ones(len(ones))), (-2 * others, np.ones(len(others)), theirs)
+    return np.column_stack(left) @ np.column_stack(right).T
 
 
 def _set_copies_aside(vectors: StoredVectors, path: str, scratch: str) -> StoredVectors:

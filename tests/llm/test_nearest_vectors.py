@@ -84,9 +84,21 @@ def test_the_tests_abandon_most_pairs_after_one_block_but_hardly_any_neighbour()
     distances = np.linalg.norm(members[:100, None] - members, axis=2)
     radii = np.sort(distances)[:, 10]
     limits = np.square(1e-6 + radii[:, None] * tolerated_shares([16] * 6, Probing().confidence))
-    squares, n_needed = adaptive_scan(np.hsplit(members[:100], 6), np.hsplit(members, 6), limits)
-    assert n_needed < 1.2 * distances.size and np.isfinite(squares[distances <= radii[:, None]]).mean() > 0.99
-    assert np.sqrt(squares.clip(0))[np.isfinite(squares)] == pytest.approx(distances[np.isfinite(squares)], abs=1e-5)
+    (query, member, squares), n_compared = adaptive_scan(np.hsplit(members[:100], 6), np.hsplit(members, 6), limits)
+    assert n_compared < 1.2 * distances.size
+    assert (distances[query, member] <= radii[query]).sum() > 0.99 * (distances <= radii[:, None]).sum()
+    assert np.sqrt(squares.clip(0)) == pytest.approx(distances[query, member], abs=1e-5)
+
+
+@pytest.mark.parametrize("dense_share", [0, 0.3, 1])
+def test_the_same_pairs_survive_whether_compared_as_a_matrix_or_singly(monkeypatch, dense_share):
+    monkeypatch.setattr(search, "_DENSE_SHARE", dense_share)
+    queries, members = np.split(SHAPES["unstructured"][:500], [30])
+    limits = np.outer(np.linspace(0, 1.2, len(queries)), [25, 42, 58, 70])
+    sums = np.square(queries[:, None] - members).cumsum(axis=2)[:, :, 9::10]
+    passes = (sums <= limits[:, None]).all(axis=2)
+    pairs, _ = adaptive_scan(np.hsplit(queries, 4), np.hsplit(members, 4), limits)
+    assert np.array_equal(pairs[:2], np.nonzero(passes)) and pairs.squares == pytest.approx(sums[passes, -1])
 
 
 def test_odd_rows(spark):
