@@ -12,14 +12,16 @@ anchor visits the longest first, and after that only those that are long enough
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sitecast.llm.arrays import enumerate_rows, offsets_of, reduce_rows
+from sitecast.llm.arrays import enumerate_rows, marked_cells, offsets_of, reduce_rows
 from sitecast.llm.frames import store
 from sitecast.llm.products import (
     TOO_HIGH,
@@ -115,6 +117,21 @@ def _fill_bands(
     return best
 
 
+class Focus(NamedTuple):
+    """For each anchor, the `coordinates` in which its direction is largest, and its `values` there."""
+
+    coordinates: np.ndarray
+    values: np.ndarray
+
+    @classmethod
+    def of(cls, directions: np.ndarray) -> Focus:
+        coordinates = np.argsort(-np.abs(directions), axis=1)[:, :_FOCUS_COORDINATES]
+        return cls(coordinates, np.take_along_axis(directions, coordinates, 1).clip(-1, 1))
+
+    def take(self, which: np.ndarray) -> Focus:
+        return Focus(self.coordinates[which], self.values[which])
+
+
 class CoordinateLists:
     """The directions of a bucket, sorted along every coordinate."""
 
@@ -125,10 +142,9 @@ class CoordinateLists:
         self._places = np.empty(self._members.shape, np.min_scalar_type(len(directions)))
         np.put_along_axis(self._places, self._members, np.arange(len(directions)), 1)
 
-    def feasible_ranges(self, anchors: np.ndarray, cosines: np.ndarray) -> np.ndarray:
-        """By anchor direction and focus, a (coordinate, start, end) that holds all members within its cosine of it."""
-        focus = np.argsort(-np.abs(anchors), axis=1)[:, :_FOCUS_COORDINATES]
-        own, cosines = np.take_along_axis(anchors, focus, 1).clip(-1, 1), cosines[:, None]
+    def feasible_ranges(self, anchors: Focus, cosines: np.ndarray) -> np.ndarray:
+        """By anchor and focus, a (coordinate, start, end) that holds all members within the anchor's cosine of it."""
+        (focus, own), cosines = anchors, cosines[:, None]
         # A unit vector with the value x there has a cosine of at most own * x + sqrt(1 - own²) * sqrt(1 - x²).
         play = np.sqrt((1 - own**2) * (1 - cosines**2))
         lowest = np.where(-own >= cosines, -1, own * cosines - play) - SAFETY
@@ -162,14 +178,14 @@ def _search(block: pa.Table, shard: pa.Table, width: int, k: int, same_label: bo
     anchors, lists_of_bands = IntegerVectors.of(block, width), block["bands"].combine_chunks()
     n_bands = lists_of_bands.value_lengths().to_numpy()
     names, lows, highs = (column.to_numpy() for column in lists_of_bands.flatten().flatten())
-    band_offsets, best = offsets_of(n_bands), Best(lows, k)
+    band_offsets, best, focus = offsets_of(n_bands), Best(lows, k), Focus.of(anchors.directions())
     own_labels, labels = _number_labels(block["label"], shard["label"])
 
     for bucket in IntegerVectors.of(shard, width).buckets():
         floors = reduce_rows(best.bars(), band_offsets, np.minimum)
         if len(unfinished := np.flatnonzero(anchors.local_thresholds(floors, bucket) <= 1)) == 0:
             break
-        for anchor, member, scores in _retrieve(anchors.take(unfinished), floors, bucket):
+        for anchor, member, scores in _retrieve(anchors, unfinished, focus, floors, bucket):
             is_wanted = (own_labels[anchor] == labels[bucket.rows[member]]) == same_label
             pair, place = enumerate_rows(n_bands[anchor] * (is_wanted & (anchors.ids[anchor] != bucket.ids[member])))
             band = band_offsets[anchor[pair]] + place
@@ -181,18 +197,20 @@ def _search(block: pa.Table, shard: pa.Table, width: int, k: int, same_label: bo
     return pa.table({"anchor_id": owners[band], "band": names[band], "id": ids, "score": scores})
 
 
-def _retrieve(anchors: IntegerVectors, floors: np.ndarray, bucket: IntegerVectors) -> Iterator[tuple[np.ndarray, ...]]:
-    """Verified (anchor's row, member, score) that include all of a bucket's members which reach that row's floor."""
-    lists, cosines = CoordinateLists(bucket.directions()), anchors.local_thresholds(floors[anchors.rows], bucket)
-    ranges = lists.feasible_ranges(anchors.directions(), cosines)
+def _retrieve(
+    anchors: IntegerVectors, rows: np.ndarray, focus: Focus, floors: np.ndarray, bucket: IntegerVectors
+) -> Iterator[tuple[np.ndarray, ...]]:
+    """For some `rows` of the anchors, verified (row, member, score) with all members that reach that row's floor."""
+    lists = CoordinateLists(bucket.directions())
+    ranges = lists.feasible_ranges(focus.take(rows), anchors.local_thresholds(floors, bucket)[rows])
     is_narrow = (ranges[:, :, 2] - ranges[:, :, 1]).min(axis=1) <= _NARROW_SHARE * len(bucket.ids)
     for part in _parts(is_narrow):
-        some, (anchor, member) = anchors.take(part), lists.intersect(ranges[part])
-        yield some.rows[anchor], member, pair_products(some, bucket, anchor, member)
+        anchor, member = lists.intersect(ranges[part])
+        yield rows[part[anchor]], member, pair_products(anchors, bucket, rows[part[anchor]], member)
     for part in _parts(~is_narrow):
-        some, left = anchors.take(part), lists.mark(ranges[part])
+        some, left = anchors.take(rows[part]), lists.mark(ranges[part])
         scores = _verify(some, bucket, left)
-        anchor, member = np.nonzero(left & (scores >= floors[some.rows, None]))
+        anchor, member = marked_cells(left & (scores >= floors[some.rows, None]))
         yield some.rows[anchor], member, scores[anchor, member]
 
 

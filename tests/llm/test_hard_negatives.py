@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from sitecast.llm import hard_negatives, queries, shards
-from sitecast.llm.hard_negatives import CoordinateLists, Mining, mine_hard_negatives
+from sitecast.llm.hard_negatives import CoordinateLists, Focus, Mining, mine_hard_negatives
 from tests.compare import rows_of
 from tests.llm.corpora import with_clashes
 
@@ -66,7 +66,7 @@ def test_feasible_ranges_keep_every_member_within_the_cosine_and_few_others(cosi
     directions = np.vstack([DICE.normal(size=(1000, 6)), np.eye(6), -np.eye(6)])
     directions /= np.linalg.norm(directions, axis=1, keepdims=True)
     lists = CoordinateLists(directions)
-    left = lists.mark(ranges := lists.feasible_ranges(directions, np.full(len(directions), cosine)))
+    left = lists.mark(ranges := lists.feasible_ranges(Focus.of(directions), np.full(len(directions), cosine)))
     assert left[directions @ directions.T >= cosine].all() and left.mean() <= most_left
     assert np.array_equal(np.sort(np.ravel_multi_index(lists.intersect(ranges), left.shape)), np.flatnonzero(left))
 
