@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from sitecast.functions.columns import quoted
 from sitecast.llm.frames import store
+from sitecast.operators.joins import fixed_row_bytes, join_lookup
+from sitecast.sources.scratch import materialize
 
 NOT_ZERO = "exists(vector, x -> x != 0)"
 DIGEST = "unhex(sha2(string(vector), 256)) AS digest"
@@ -37,13 +39,18 @@ def usable_vectors(
 ) -> DataFrame:
     """One `vector` per non-null `id`, with finite components only and meeting `condition`; of several, the smallest.
 
-    With a `label_col`, each comes with its `label`, and rows without one are left out.
+    With a `label_col`, each comes with its `label`, and rows without one are left out. The ids are scanned first, so
+    that only the vectors of repeated ones are shuffled.
     """
     names = {"vector": vector_col} | ({"label": label_col} if label_col else {})
     rows = table.select(F.col(quoted(id_col)).cast("bigint"), *map(quoted, names.values())).toDF("id", *names)
     present = " AND ".join(f"{name} IS NOT NULL" for name in rows.columns)
     usable = rows.where(f"{present} AND forall(vector, x -> abs(double(x)) < double('inf')) AND {condition}")
-    return usable.groupBy("id").agg(F.min(F.struct(*names)).alias("row")).select("id", "row.*")
+    repeated = materialize(rows.select("id").dropna().groupBy("id").count().where("count > 1").select("id"))
+    if not (n_bytes := repeated.count() * fixed_row_bytes(repeated)):
+        return usable
+    single, rivals = (join_lookup(usable, repeated, ["id"], how, n_bytes) for how in ("left_anti", "left_semi"))
+    return single.union(rivals.groupBy("id").agg(F.min(F.struct(*names)).alias("row")).select("id", "row.*"))
 
 
 def store_vectors(vectors: DataFrame, folder: str | None = None) -> StoredVectors:
