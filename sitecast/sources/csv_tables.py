@@ -58,21 +58,20 @@ def write_csv_tables(rows: DataFrame, by: str, tables: Mapping[str, CsvTable], r
         if empty := [number for number, part in enumerate(parts) if not part.exists()]:
             only_headers = spark.createDataFrame(pa.table({"table": empty, "line": headers.take(empty)}))
             only_headers.write.mode("append").partitionBy("table").text(f"{unfinished}/parts")
-        with ThreadPoolExecutor(_MOVES_AT_ONCE) as movers:
-            for part in parts:
-                _finish(spark, part, movers)
-            list(movers.map(SharedPath.move_to, parts, folders))
+        _publish(spark, parts, folders)
     return folders
 
 
-def _finish(spark: SparkSession, written: SharedPath, movers: ThreadPoolExecutor) -> None:
-    """Give the text writer's parts the ending .csv, and mark their folder as Spark marks its own."""
+def _publish(spark: SparkSession, written: Sequence[SharedPath], folders: Sequence[str]) -> None:
+    """Give the text writer's parts the ending .csv, mark their folders as Spark marks its own, and move those."""
 
-    def rename(name: str) -> None:
-        SharedPath(spark, f"{written}/{name}").move_to(f"{written}/{name.replace('.txt', '.csv')}")
+    def rename(part: str) -> None:
+        SharedPath(spark, part).move_to(".csv".join(part.rsplit(".txt", 1)))
 
-    list(movers.map(rename, written.child_names()))
-    SharedPath(spark, f"{written}/_SUCCESS").create_marker()
+    with ThreadPoolExecutor(_MOVES_AT_ONCE) as movers:
+        list(movers.map(rename, [f"{table}/{name}" for table in written for name in table.child_names()]))
+        list(movers.map(lambda table: SharedPath(spark, f"{table}/_SUCCESS").create_marker(), written))
+        list(movers.map(SharedPath.move_to, written, folders))
 
 
 def csv_line(table: DataFrame) -> Column:
