@@ -37,6 +37,7 @@ _OPTIONS = {
     "--measure": {"default": PARTICLES, "choices": [entry.measure for entry in CATALOGUE]},
     "--base-url": {"required": True, "help": "the address of the portal's export form"},
     "--existing": {"help": "a folder of earlier downloads of this measure, which are not fetched again"},
+    "--single-files": {"action": "store_true", "help": "write a table as one file, on a file system that all mount"},
     "--max-in-flight": {"type": int, "default": DEFAULT_POLICY.max_in_flight},
     "--requests-per-wave": {"type": int, "default": DEFAULT_POLICY.requests_per_wave, "help": "downloads per commit"},
     "--date-pattern": {"action": "append", "help": "a Spark datetime pattern for dates, if not yyyy-MM-dd; repeatable"},
@@ -102,7 +103,7 @@ def _lookup(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
 
 def _combine(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
     """Combine a folder's exports into one CSV table with site names."""
-    settings = {"strict": given.strict, "export_format": _export_format(given)}
+    settings = {"strict": given.strict, "export_format": _export_format(given), "single_files": given.single_files}
     return consolidate.write_combined_exports(spark, given.files, given.sites, given.output, **settings)
 
 
@@ -175,7 +176,7 @@ def _parser() -> argparse.ArgumentParser:
         "attempts": (_attempts, ("store", "output")),
         "clean": (_clean, ("files", "output")),
         "lookup": (_lookup, ("files", "output", "--multiline-fields")),
-        "combine": (_combine, ("files", "sites", "output", "--strict", *_FORMAT)),
+        "combine": (_combine, ("files", "sites", "output", "--strict", "--single-files", *_FORMAT)),
         "import": (_import, ("folders", "sites", "output", "--strict", *_FORMAT)),
         "samples": (_samples, ("readings", "output", *_SAMPLES)),
         "split": (_split, ("readings", "output", *_SAMPLES, *_DRAW)),

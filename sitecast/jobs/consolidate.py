@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from urllib.parse import quote, unquote
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,10 +28,11 @@ from sitecast.operators.parsing import (
 )
 from sitecast.operators.sites import site_dimension
 from sitecast.sources.csv_files import Split, read_csv, read_csv_columns, read_sites_csv, write_combined_csv, write_csv
+from sitecast.sources.csv_parts import group_by_header, join_csv_parts
 from sitecast.sources.csv_tables import CsvTable, write_csv_tables
 from sitecast.sources.folders import FileSource, open_files, write_folders
 from sitecast.sources.paths import SharedPath
-from sitecast.sources.scratch import materialize, stash
+from sitecast.sources.scratch import materialize, short_lived_folder, stash
 from sitecast.sources.tables import write_table
 
 ARCHIVE_CSV_SCHEMA = "row_id bigint, measure string, site bigint, date date, start_hour int, value double, name string"
@@ -41,6 +42,8 @@ COMBINED_CSV_SCHEMA = (
 )
 
 _TABLE_PREFIX = "combined_"
+# The folder that a table was made from, in the URI of its single file or of one of its parts.
+_FOLDER_IN_URI = rf"/{_TABLE_PREFIX}([^/]*)(?:\.csv|/(?!{_TABLE_PREFIX})[^/]*)\z"
 
 
 def write_cleaned_exports(
@@ -85,6 +88,7 @@ def write_combined_exports(
     output: str,
     strict: bool = False,
     export_format: ExportFormat = DEFAULT_FORMAT,
+    single_files: bool = False,
 ) -> DataFrame:
     """Write each folder's exports as one CSV table `<output>/combined_<folder>`, and return all of them.
 
@@ -94,6 +98,8 @@ def write_combined_exports(
 
     The files are scanned twice however many folders there are: for the headers, and to write all tables. The returned
     rows have the columns that all folders share. They take a third scan if used, as CSV cannot tell empty from null.
+
+    A table is a folder of parts, or with `single_files` the one file `combined_<folder>.csv`; see `csv_parts`.
     """
     SharedPath(spark, output).require_new()
     sites = sites if isinstance(sites, DataFrame) else read_sites_csv(spark, sites)
@@ -101,7 +107,12 @@ def write_combined_exports(
     review = review_headers(exports, strict, export_format)
     rows, headers = combine_folders(exports, sites, review, export_format)
     tables = {folder: CsvTable(_TABLE_PREFIX + quote(folder, safe=""), header) for folder, header in headers.items()}
-    write_csv_tables(rows, "folder", tables, output)
+    if single_files:
+        with short_lived_folder(spark, "parts") as scratch:
+            folders = write_csv_tables(rows, "folder", tables, scratch)
+            join_csv_parts(spark, {f"{name}.csv": parts for (name, _), parts in zip(tables.values(), folders)}, output)
+    else:
+        write_csv_tables(rows, "folder", tables, output)
     write_table(review.problems, f"{output}/problems")
     return combine_exports(exports, sites, None, export_format)
 
@@ -110,11 +121,14 @@ def read_combined_exports(spark: SparkSession, root: str) -> DataFrame:
     """The tables of `write_combined_exports` as one, aligned by column name, each row with its `folder`.
 
     The shared columns are typed. All further ones are text, and null where they are empty or a table lacks them.
+    Tables with the same header are read by one scan, so the plan grows only with the number of different headers.
     """
     tables = [spark.createDataFrame([], f"folder string, {COMBINED_CSV_SCHEMA}").limit(0)]
-    for name in _table_names(spark, root):
-        table = read_csv_columns(spark, f"{root}/{name}", COMBINED_CSV_SCHEMA, keep_others=True)
-        tables.append(table.withColumn("folder", F.lit(unquote(name.removeprefix(_TABLE_PREFIX)))))
+    # A folder's name is escaped once in the name of its table, and once more in the URI.
+    folder = F.url_decode(F.url_decode(F.regexp_extract("folder", _FOLDER_IN_URI, 1)))
+    for alike in group_by_header(spark, [f"{root}/{name}" for name in _table_names(spark, root)]):
+        table = read_csv_columns(spark, alike, COMBINED_CSV_SCHEMA, keep_others=True, file_col="folder")
+        tables.append(table.withColumn("folder", folder))
     return union_by_name(tables)
 
 

@@ -57,8 +57,18 @@ def combine_exports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def combined_csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write each folder's combined CSV table, and read all of them back as one, with the usual further columns."""
+    return _combine_and_read_back(spark, data_dir, single_files=False)
+
+
+def combined_single_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hand each folder's combined table over as one ordinary CSV file, written by many tasks, and read all back."""
+    return _combine_and_read_back(spark, data_dir, single_files=True)
+
+
+def _combine_and_read_back(spark: SparkSession, data_dir: str, single_files: bool) -> DataFrame:
+    files, sites = load_files(spark, data_dir), load_table(spark, data_dir, "sites")
     root = f"{work_folder(spark, 'combine')}/csv"
-    consolidate.write_combined_exports(spark, load_files(spark, data_dir), load_table(spark, data_dir, "sites"), root)
+    consolidate.write_combined_exports(spark, files, sites, root, single_files=single_files)
     usual = spark.createDataFrame([], "units string, quality string, monitor string, remark string").limit(0)
     tables = combining.union_by_name([usual, consolidate.read_combined_exports(spark, root)])
     return tables.select("folder", *combining.COMBINED_COLUMNS, *usual.columns)

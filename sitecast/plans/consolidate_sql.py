@@ -76,6 +76,8 @@ SELECT folder, combined.* REPLACE (nullif(name_y, '') AS name_y),
     texts[1] AS units, texts[2] AS quality, texts[3] AS monitor, texts[4] AS remark
 FROM ({COMBINE_EXPORTS}) combined JOIN further USING (path, line_no)"""
 
+COMBINED_SINGLE_FILES = COMBINED_CSV_ROUND_TRIP
+
 PREVIEW_COMBINED = f"SELECT * FROM ({COMBINE_EXPORTS}) ORDER BY path, line_no, name_y NULLS FIRST LIMIT 5"
 
 COMBINE_SUMMARY = f"""

@@ -60,28 +60,36 @@ def read_csv(
     schema: StructType | str | None = None,
     infer_types: bool = True,
     split: Split | None = None,
+    file_col: str | None = None,
 ) -> DataFrame:
     """Read CSV files of any size that share one header. Quoted fields may hold line breaks.
 
     The header must match `schema`. Without a schema, types are inferred, or else all columns are text. A caller who
-    knows the files can name the `split`, which saves the scan of `choose_split`.
+    knows the files can name the `split`, which saves the scan of `choose_split`. With a `file_col`, that column has the
+    URI of each row's file.
     """
     paths = [paths] if isinstance(paths, str) else list(paths)
     split = split or (choose_split(spark, paths) if paths else Split.FILES)
     reader = spark.read.options(**_DIALECT, enforceSchema=False, inferSchema=infer_types and schema is None)
     if split == Split.RECORDS:
-        return _parse_records(*read_records(spark, paths), reader, schema)
-    return reader.csv(paths, schema=schema, multiLine=split == Split.FILES)
+        parsed = _parse_records(*read_records(spark, paths), reader, schema)
+    else:
+        table = reader.csv(paths, schema=schema, multiLine=split == Split.FILES)
+        if not file_col:
+            return table
+        parsed = table.select(table.metadataColumn("_metadata").file_path.alias("file"), F.struct("*").alias("fields"))
+    return parsed.select("fields.*", *([F.col("file").alias(file_col)] if file_col else []))
 
 
 def _parse_records(
     file_headers: DataFrame, rows: DataFrame, reader: DataFrameReader, schema: StructType | str | None
 ) -> DataFrame:
+    """Each record's `file` and `fields`."""
     spark = rows.sparkSession
     headers = file_headers.groupBy("text").agg(F.min("file").alias("file")).orderBy("file").collect()
     if schema is None:
         # Only on the JVM side does Spark's reader infer from a table of records.
-        headed = spark.createDataFrame(headers[:1], "text string, file string").select("text").union(rows)
+        headed = spark.createDataFrame(headers[:1], "text string, file string").unionByName(rows).select("text")
         strings = getattr(headed._jdf, "as")(spark._jvm.org.apache.spark.sql.Encoders.STRING())
         schema = DataFrame(reader._jreader.csv(strings), spark).schema
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
@@ -89,17 +97,23 @@ def _parse_records(
         if [name.lower() for name in next(csv.reader([header]))] != [name.lower() for name in schema.names]:
             raise ValueError(f"The header of {file} is not {','.join(schema.names)}")
     options = {name: str(value) for name, value in _DIALECT.items()}
-    return rows.select(F.from_csv("text", schema.toDDL(), options).alias("fields")).select("fields.*")
+    return rows.select("file", F.from_csv("text", schema.toDDL(), options).alias("fields"))
 
 
 def read_csv_columns(
-    spark: SparkSession, path: str, schema: str, optional: Sequence[str] = (), keep_others: bool = False
+    spark: SparkSession,
+    path: str | Sequence[str],
+    schema: str,
+    optional: Sequence[str] = (),
+    keep_others: bool = False,
+    file_col: str | None = None,
 ) -> DataFrame:
     """Pick the columns of `schema` from a CSV by name and give them their declared types. Others can follow, as text.
 
-    An ill-formed field becomes null. Absent columns are an error unless they are `optional`.
+    An ill-formed field becomes null. Absent columns are an error unless they are `optional`. The `file_col` of
+    `read_csv` counts as one of the columns.
     """
-    text = read_csv(spark, path, infer_types=False)
+    text = read_csv(spark, path, infer_types=False, file_col=file_col)
     types = {field.name: field.dataType.simpleString() for field in StructType.fromDDL(schema)}
     missing = [name for name in types if name not in text.columns and name not in optional]
     if missing:
@@ -140,10 +154,11 @@ def write_csv(table: DataFrame, path: str, partition_by: str | None = None) -> N
 def write_combined_csv(table: DataFrame, by: str, root: str) -> list[str]:
     """Write one CSV folder `<root>/combined_<value>` for each value of the column `by`, and return the folders.
 
-    The table is read once, whatever the number of folders, and a large folder is written by many tasks.
+    The table is read once, whatever the number of folders, and a large folder is written by many tasks. Rows whose
+    value is null go with the empty ones, to `combined_`.
     """
     spark = table.sparkSession
-    labelled = table.withColumn("csv_folder", F.concat(F.lit("combined_"), by))
+    labelled = table.withColumn("csv_folder", F.concat_ws("", F.lit("combined_"), by))
     write_csv(labelled, root, partition_by="csv_folder")
     folders = []
     for name in SharedPath(spark, root).child_names():

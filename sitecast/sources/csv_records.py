@@ -42,7 +42,7 @@ def leaves_field_open(line: Column) -> Column:
 
 
 def read_records(spark: SparkSession, paths: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """The `text` of the header of each `file`, and that of all other records.
+    """The headers, and all other records, each as its `file` and `text`.
 
     Blank lines are skipped. A quoted field that is never closed is an error. The files are scanned once, and their
     lines are stored, as a second scan might be split differently.
@@ -63,11 +63,11 @@ def read_records(spark: SparkSession, paths: Sequence[str]) -> tuple[DataFrame,
         placed = placed.selectExpr("*", "if(is_open, if_open, if_closed) AS place", "n_earlier + place.record AS n")
         return placed.withColumn("record", F.expr("if(place.begins_open OR place.ends_open OR n = 0, n, NULL)"))
 
-    whole = numbered(lines).where("record IS NULL AND NOT is_blank").select(_with_line_feeds(F.col("line")))
+    whole = numbered(lines).where("record IS NULL AND NOT is_blank").select("file", _with_line_feeds(F.col("line")))
     parts = numbered(notable).where("record IS NOT NULL AND (place.begins_open OR NOT is_blank)")
     text = F.expr(r"array_join(sort_array(collect_list(struct(split, serial, line))).line, '\n')")
     joined = stash(parts.groupBy("file", "record").agg(_with_line_feeds(text)))
-    return joined.where("record = 0").drop("record"), whole.union(joined.where("record > 0").select("text"))
+    return joined.where("record = 0").drop("record"), whole.union(joined.where("record > 0").drop("record"))
 
 
 def _with_line_feeds(record: Column) -> Column:

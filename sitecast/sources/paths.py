@@ -26,6 +26,10 @@ class SharedPath:
     def exists(self) -> bool:
         return self._file_system.exists(self._path)
 
+    def is_folder(self) -> bool:
+        """Whether this is a folder rather than a file. A path that does not exist is an error."""
+        return self._file_system.getFileStatus(self._path).isDirectory()
+
     def require_new(self) -> None:
         """Fail if something is there, so that a job can find out before its costly part."""
         if self.exists():
