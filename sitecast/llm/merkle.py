@@ -11,6 +11,7 @@ that into one proof per leaf. A partition of consecutive leaves fetches only a f
 
 from __future__ import annotations
 
+import re
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
@@ -39,6 +40,7 @@ LEAVES_PER_PARTITION = 2048
 NODES_PER_SUBTREE = 1024
 
 _COORDINATES = ["tree", "level", "index"]
+_DIGEST = re.compile("[0-9a-f]{64}")
 _STEP = pa.struct({"left": pa.list_(pa.string()), "right": pa.list_(pa.string())})
 _PROOF_SCHEMA = "subroot string, root string, proof array<struct<left: array<string>, right: array<string>>>"
 
@@ -63,6 +65,49 @@ class Manifest:
         return cls(leaves, nodes, *summary.first())
 
 
+@dataclass(frozen=True)
+class Multiproof:
+    """Some `leaves` of a manifest, and for each partition of them the fewest `nodes` that lead on to the root.
+
+    It can be handed over with an excerpt of the dataset, whose receiver then needs only the root from a trusted source.
+    """
+
+    leaves: DataFrame
+    nodes: DataFrame
+    arity: int
+    n_trees: int
+
+    @classmethod
+    def read(cls, spark: SparkSession, folder: str) -> Multiproof:
+        """The multiproof that `write` has finished in a folder."""
+        summary, leaves, nodes = (spark.read.parquet(f"{folder}/{name}") for name in ("summary", "leaves", "nodes"))
+        return cls(leaves, nodes, *summary.first())
+
+    def write(self, folder: str) -> None:
+        """Store it in a new folder."""
+        spark = self.leaves.sparkSession
+        SharedPath(spark, folder).require_new()
+        summary = spark.sql(f"SELECT {self.arity} AS arity, {self.n_trees}L AS n_trees")
+        for name, table in {"leaves": self.leaves, "nodes": self.nodes, "summary": summary}.items():
+            write_table(table, f"{folder}/{name}")
+
+    def expand(self, root: str | None) -> DataFrame:
+        """The leaves with `subroot`, `root` and `proof` instead of their `place`. Columns of those names are replaced.
+
+        A proof has a step for each level from the leaf up to the root, with the `left` and `right` siblings there. It
+        is an error if any leaf does not lead to `root`, whatever nodes and places come with it.
+        """
+        added, arity, n_trees = StructType.fromDDL(_PROOF_SCHEMA), self.arity, self.n_trees
+
+        def expand(own: pa.Table, fetched: pa.Table) -> pa.Table:
+            return _expand(own, fetched, _Octopus(own, n_trees, arity), root) if len(own) else pa.table({})
+
+        row = F.struct(*other_columns(self.leaves, ["place", *added.names])).alias("row")
+        own = self.leaves.select(row, "place.*", _partition())
+        proved = own.groupBy("partition").cogroup(self.nodes.groupBy("partition"))
+        return proved.applyInArrow(expand, StructType([own.schema["row"], *added])).select("row.*", *added.names)
+
+
 def leaf_digest(*fields: Column | str) -> Column:
     """The hash of some values as text, each after its length in UTF-8 bytes and a colon. A null is a lone hyphen."""
     texts = [(F.col(quoted(field)) if isinstance(field, str) else field).cast("string") for field in fields]
@@ -98,26 +143,16 @@ def write_manifest(
 
 
 def prove(manifest: Manifest, leaves: DataFrame | None = None) -> DataFrame:
-    """Any rows of `manifest.leaves`, by default all, with `subroot`, `root` and `proof` instead of their `place`.
+    """Any rows of `manifest.leaves`, by default all, each with its own proof; see `Multiproof.expand`."""
+    return multiproof(manifest, manifest.leaves if leaves is None else leaves).expand(manifest.root)
 
-    A proof has a step for each level from the leaf up to the root, with the `left` and `right` siblings there. Columns
-    with those three names are replaced. Leaves or nodes that do not lead to the manifest's root are an error.
-    """
-    leaves = manifest.leaves if leaves is None else leaves
-    added = StructType.fromDDL(_PROOF_SCHEMA)
-    arity, n_trees, root = manifest.arity, manifest.n_trees, manifest.root
-
-    def expand(own: pa.Table, fetched: pa.Table) -> pa.Table:
-        return _expand(own, fetched, _Octopus(own, n_trees, arity), root)
 
+def multiproof(manifest: Manifest, leaves: DataFrame) -> Multiproof:
+    """Fetch the `missing_nodes` of any rows of `manifest.leaves`."""
     # Nearly all partitions ask for the nodes near the root. So each node is looked up once, and then handed out.
     asked, all_nodes = store(missing_nodes(manifest, leaves)), _bottom_nodes(manifest.leaves).union(manifest.nodes)
     needed = store(join_lookup(all_nodes, asked.select(_COORDINATES).distinct(), _COORDINATES, "left_semi"))
-    fetched = join_lookup(asked, needed, _COORDINATES, "inner")
-    row = F.struct(*other_columns(leaves, ["place", *added.names])).alias("row")
-    own = leaves.select(row, "place.*", _partition())
-    proved = own.groupBy("partition").cogroup(fetched.groupBy("partition"))
-    return proved.applyInArrow(expand, StructType([own.schema["row"], *added])).select("row.*", *added.names)
+    return Multiproof(leaves, join_lookup(asked, needed, _COORDINATES, "inner"), manifest.arity, manifest.n_trees)
 
 
 def missing_nodes(manifest: Manifest, leaves: DataFrame) -> DataFrame:
@@ -139,13 +174,15 @@ def compare_copy(manifest: Manifest, copy: DataFrame, id_col: str = "doc_id") ->
     The manifest's own leaves are proved first. An id is verified if the copy has just its leaves, each as often, so a
     doubled row counts as changed. Null is an id like any other.
     """
-    both = prove(manifest), copy
-    sides = [side.select(quoted(id_col), "leaf", F.lit(n)).toDF("id", "leaf", "side") for n, side in enumerate(both)]
-    counts = _stack(sides).groupBy("id", "leaf").agg(F.expr("sum(1 - side) AS listed"), F.expr("sum(side) AS received"))
-    status = F.expr("""
-        CASE WHEN bool_and(listed = received) THEN 'verified' WHEN sum(received) = 0 THEN 'missing'
-             WHEN sum(listed) = 0 THEN 'unlisted' ELSE 'changed' END""")
-    return counts.groupBy("id").agg(status).toDF(id_col, "status")
+    return _compare(prove(manifest), copy, id_col)
+
+
+def compare_excerpt(proof: Multiproof, root: str, excerpt: DataFrame, id_col: str = "doc_id") -> DataFrame:
+    """Like `compare_copy`, for a receiver who has only some rows, their multiproof and a `root` that it trusts.
+
+    This shows that the rows belong to the dataset. It cannot show that the sender has left none out.
+    """
+    return _compare(proof.expand(root), excerpt, id_col)
 
 
 def fold_proof(leaf: Column, proof: Column) -> Column:
@@ -158,6 +195,16 @@ def proof_digest(proof: Column) -> Column:
     return F.sha2(F.concat_ws("", F.flatten(F.transform(proof, lambda step: F.concat(step.left, step.right)))), 256)
 
 
+def _compare(proved: DataFrame, received: DataFrame, id_col: str) -> DataFrame:
+    both = proved, received
+    sides = [side.select(quoted(id_col), "leaf", F.lit(n)).toDF("id", "leaf", "side") for n, side in enumerate(both)]
+    counts = _stack(sides).groupBy("id", "leaf").agg(F.expr("sum(1 - side) AS listed"), F.expr("sum(side) AS received"))
+    status = F.expr("""
+        CASE WHEN bool_and(listed = received) THEN 'verified' WHEN sum(received) = 0 THEN 'missing'
+             WHEN sum(listed) = 0 THEN 'unlisted' ELSE 'changed' END""")
+    return counts.groupBy("id").agg(status).toDF(id_col, "status")
+
+
 def _place(rows: DataFrame, group_col: str, id_col: str, scratch: str) -> DataFrame:
     """The rows with their `position` among all, their `tree`, their `index` in it, and its `width` at the leaves."""
     leaf = F.coalesce("leaf", F.raise_error("Every row of a manifest needs a leaf digest"))
@@ -213,8 +260,10 @@ class _Octopus:
     def __init__(self, places: pa.Table, n_trees: int, arity: int):
         self.leaves: list[Node] = []
         self.children: dict[Node, list[Node]] = {}
-        starts = defaultdict(set)
+        starts, widths = defaultdict(set), {}
         for tree, index, width in zip(*(places[name].to_pylist() for name in ("tree", "index", "width"))):
+            if not (0 <= tree < n_trees and 0 <= index < width == widths.setdefault(tree, width)):
+                raise ValueError("The places of the leaves do not fit into one manifest")
             self.leaves.append(_node(tree, 0, index, width))
             starts[tree, width].add(index)
         starts[TOP_TREE, n_trees] = {tree for tree, _ in starts}
@@ -238,12 +287,16 @@ def _node(tree: int, level: int, index: int, width: int) -> Node:
 
 
 def _expand(own: pa.Table, fetched: pa.Table, octopus: _Octopus, root: str) -> pa.Table:
-    digests = dict(zip(octopus.leaves, pc.struct_field(own["row"], "leaf").to_pylist()))
-    digests.update(zip(zip(*(fetched[name].to_pylist() for name in _COORDINATES)), fetched["digest"].to_pylist()))
+    leaves = list(zip(octopus.leaves, pc.struct_field(own["row"], "leaf").to_pylist()))
+    given = dict(zip(zip(*(fetched[name].to_pylist() for name in _COORDINATES)), fetched["digest"].to_pylist()))
+    digests = {node: given.get(node) for node in octopus.missing()} | dict(leaves)
+    # With siblings of any other form, a digest that some document merely quotes could pass for a leaf.
+    if not all(_DIGEST.fullmatch(digest or "") for digest in digests.values()):
+        raise ValueError("Some leaves or nodes are missing, or are not SHA-256 digests")
     for parent, run in octopus.children.items():
-        digests[parent] = sha256("".join(digests.get(child, "") for child in run).encode()).hexdigest()
+        digests[parent] = sha256("".join(digests[child] for child in run).encode()).hexdigest()
     summit = next(reversed(octopus.children), octopus.leaves[0])
-    if digests[summit] != root:
+    if digests[summit] != root or any(digests[place] != digest for place, digest in leaves):
         raise ValueError("The leaves and the stored nodes do not lead to the manifest's root")
 
     # Each step is built once, however many proofs take it.
