@@ -32,6 +32,7 @@ PAGE_VECTORS = 1024
 
 _DISTANCES_AT_ONCE = 1 << 21
 _SAMPLED_PER_LIST = 64
+_FEWEST_SAMPLED_PER_LIST = 16
 _CLUSTERING_STEPS = 10
 _PAGE_SCHEMA = (
     "shard bigint, list bigint, n_vectors bigint, ids binary, radius double, blocks array<binary>, originals binary"
@@ -40,17 +41,30 @@ _PAGE_SCHEMA = (
 
 @dataclass(frozen=True)
 class Indexing:
-    """The most vectors that the centres are fitted on, the most lists, and the dimensions in one column block."""
+    """The most vectors that the centres are fitted on, the most lists, and the dimensions in one column block.
+
+    `max_numbers` bounds each matrix that is collected or broadcast, whatever the width: wide vectors get a smaller
+    sample and fewer lists, and a width whose rotation would not fit is an error. All vectors are indexed regardless.
+    """
 
     sample_size: int = 1 << 16
     max_lists: int = 1 << 12
     block_width: int = 16
     seed: int = 0
+    max_numbers: int = 1 << 24
 
     def __post_init__(self):
-        if min(self.sample_size, self.max_lists, self.block_width) < 1:
+        if min(self.sample_size, self.max_lists, self.block_width, self.max_numbers) < 1:
             raise ValueError("All sizes must be at least 1")
 
+    def sizes(self, n_vectors: int, width: int) -> tuple[int, int]:
+        """How many lists so many vectors get, and on how many of them the centres are fitted."""
+        n_affordable = self.max_numbers // width
+        if n_affordable < width:
+            raise ValueError(f"Rotating vectors of {width} components needs max_numbers of {width**2} or more")
+        n_lists = max(1, min(math.isqrt(n_vectors), self.max_lists, n_affordable // _FEWEST_SAMPLED_PER_LIST))
+        return n_lists, min(self.sample_size, _SAMPLED_PER_LIST * n_lists, n_affordable)
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -138,8 +152,8 @@ def build_index(
     with short_lived_folder(spark, "index") as scratch:
         usable = usable_vectors(table, id_col, vector_col, NOT_ZERO).selectExpr("*", DIGEST)
         vectors = _set_copies_aside(store_vectors(usable, scratch), f"{folder}/copies", scratch)
-        n_lists = max(1, min(math.isqrt(vectors.count), indexing.max_lists))
-        sample = vectors.draw(min(indexing.sample_size, _SAMPLED_PER_LIST * n_lists), indexing.seed)
+        n_lists, n_sampled = indexing.sizes(vectors.count, vectors.width)
+        sample = vectors.draw(n_sampled, indexing.seed)
         layout = Shared(spark, _lay_out(sample, vectors.count, vectors.width, n_lists, indexing))
 
         @F.arrow_udf("bigint")

@@ -41,6 +41,23 @@ def test_recall_holds_beyond_the_audited_queries_and_distances_are_exact(spark,
     assert shape != "clustered" or result.n_probes <= 4
 
 
+@pytest.mark.parametrize("width", [1, 64, 768, 4096])
+def test_the_sample_and_the_broadcast_are_bounded_at_any_width(width):
+    n_lists, n_sampled = Indexing().sizes(10**10, width)
+    assert 16 * n_lists <= n_sampled and max(n_sampled, width) * width <= Indexing().max_numbers
+
+
+def test_a_tight_bound_on_matrices_still_indexes_every_vector(spark):
+    vectors = SHAPES["unstructured"][:600]
+    rows = table(spark, list(enumerate(vectors.tolist())))
+    index = build_index(rows, Indexing(max_numbers=64 * 40))
+    assert len(index.list_sizes) <= 4 and index.list_sizes.sum() == len(vectors)
+    found = nearest_vectors(rows.where("vec_id = 0"), index, 5, Probing(min_recall=1)).neighbours
+    assert [row[2] for row in rows_of(found)] == [other for other, _ in true_neighbours(vectors, 0, 5)]
+    with pytest.raises(ValueError, match="needs max_numbers of 1600"):
+        build_index(rows, Indexing(max_numbers=1599))
+
+
 def test_a_crowd_of_copies_is_paged_once_and_ties_go_to_smaller_ids(spark, monkeypatch):
     monkeypatch.setattr(shards, "SHARD_NUMBERS", 100 * 5)
     monkeypatch.setattr(shards, "BLOCK_NUMBERS", 30 * 5)
