@@ -186,9 +186,9 @@ def write_archive_csv(observations: DataFrame, output: str) -> list[str]:
 
 
 def read_archive_csv(spark: SparkSession, root: str) -> DataFrame:
-    """Read the folders of `write_archive_csv` with declared types. A file with another header fails the read."""
+    """Read the folders of `write_archive_csv` with declared types. A wrong header or a damaged record is an error."""
     folders = [f"{root}/{name}" for name in _table_names(spark, root)]
-    return read_csv(spark, folders, ARCHIVE_CSV_SCHEMA, split=Split.FILES)
+    return read_csv(spark, folders, ARCHIVE_CSV_SCHEMA, split=Split.FILES, strict=True)
 
 
 def _table_names(spark: SparkSession, root: str) -> list[str]:

@@ -27,6 +27,9 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+# Spark would not notice the faults of a record in the fields that a query leaves out.
+_STRICT = {"mode": "FAILFAST", "columnPruning": False}
+
 # Parts of this size can be read whole, one per task, without a search for line breaks in their fields.
 ROWS_PER_FILE = 250_000
 
@@ -61,18 +64,23 @@ def read_csv(
     infer_types: bool = True,
     split: Split | None = None,
     file_col: str | None = None,
+    strict: bool = False,
 ) -> DataFrame:
     """Read CSV files of any size that share one header. Quoted fields may hold line breaks.
 
     The header must match `schema`. Without a schema, types are inferred, or else all columns are text. A caller who
     knows the files can name the `split`, which saves the scan of `choose_split`. With a `file_col`, that column has the
     URI of each row's file.
+
+    Surplus fields are dropped, and those that are missing or not of their type are null. With `strict`, such a record
+    fails the query that reads it instead, so that a cut-off file or a stray comma cannot pass unseen.
     """
     paths = [paths] if isinstance(paths, str) else list(paths)
     split = split or (choose_split(spark, paths) if paths else Split.FILES)
-    reader = spark.read.options(**_DIALECT, enforceSchema=False, inferSchema=infer_types and schema is None)
+    options = _DIALECT | _STRICT if strict else _DIALECT
+    reader = spark.read.options(**options, enforceSchema=False, inferSchema=infer_types and schema is None)
     if split == Split.RECORDS:
-        parsed = _parse_records(*read_records(spark, paths), reader, schema)
+        parsed = _parse_records(*read_records(spark, paths), reader, options, schema)
     else:
         table = reader.csv(paths, schema=schema, multiLine=split == Split.FILES)
         if not file_col:
@@ -82,7 +90,7 @@ def read_csv(
 
 
 def _parse_records(
-    file_headers: DataFrame, rows: DataFrame, reader: DataFrameReader, schema: StructType | str | None
+    file_headers: DataFrame, rows: DataFrame, reader: DataFrameReader, options: dict, schema: StructType | str | None
 ) -> DataFrame:
     """Each record's `file` and `fields`."""
     spark = rows.sparkSession
@@ -96,7 +104,7 @@ def _parse_records(
     for header, file in headers:
         if [name.lower() for name in next(csv.reader([header]))] != [name.lower() for name in schema.names]:
             raise ValueError(f"The header of {file} is not {','.join(schema.names)}")
-    options = {name: str(value) for name, value in _DIALECT.items()}
+    options = {name: str(value) for name, value in options.items()}
     return rows.select("file", F.from_csv("text", schema.toDDL(), options).alias("fields"))
 
 

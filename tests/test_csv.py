@@ -111,6 +111,20 @@ def test_split_files_are_checked_for_their_header_and_for_an_unclosed_quote(spar
         read_csv(spark, str(tmp_path), split=Split.RECORDS)
 
 
+@pytest.mark.parametrize("split", Split)
+@pytest.mark.parametrize(
+    "record, lenient", [("2,b,7,8", (2, "b", 7)), ("2,b", (2, "b", None)), ("x,b,7", (None, "b", 7))]
+)
+def test_a_strict_read_fails_on_a_record_that_would_lose_something(spark, tmp_path, split, record, lenient):
+    (tmp_path / "good.csv").write_text('id,name,site\n1,"a, upper",\n\n')
+    reading = {"paths": str(tmp_path), "schema": "id int, name string, site int", "split": split}
+    assert rows_of(read_csv(spark, **reading, strict=True)) == [(1, "a, upper", None)]
+    (tmp_path / "damaged.csv").write_text(f"id,name,site\n{record}\n")
+    assert set(rows_of(read_csv(spark, **reading))) == {(1, "a, upper", None), lenient}
+    with pytest.raises(Exception, match="MALFORMED_RECORD_IN_PARSING"):
+        read_csv(spark, **reading, strict=True).select("id").collect()
+
+
 def test_rows_go_to_tables_of_different_widths_in_one_pass(spark, tmp_path, small_splits):
     texts = [None, "", " padded ", 'say "hi"', "a,b", "two\nlines", "\r", "\\", "é"]
     rows = [("narrow", n, float("nan"), []) for n in range(100)]
