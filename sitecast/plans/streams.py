@@ -29,8 +29,8 @@ def stream_download_queue(spark: SparkSession, data_dir: str) -> DataFrame:
         output,
         ReplayTransport(load_table(spark, data_dir, "portal_responses")),
         catalogue=load_catalogue(spark, data_dir),
+        on_landed=intake.export_loader(spark, loaded),
     ).awaitTermination()
-    intake.ingest_exports(downloads.landed_files(spark, output), loaded).awaitTermination()
     records = intake.loaded_records(spark, loaded).read()
     counts = records.groupBy(F.substring_index("path", "/", -1).alias("file_name")).count()
     outcomes = downloads.download_outcomes(spark, output).selectExpr(

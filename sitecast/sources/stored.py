@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import re
 import threading
+from bisect import bisect_left
 from collections.abc import Callable, Sequence
 from functools import cache, reduce
 from typing import NamedTuple
@@ -170,7 +171,7 @@ class StoredTable:
         self._record(batch)
 
     def _record(self, batch: Batch) -> None:
-        self.batches = [earlier for earlier in self.batches if earlier.last < batch.first] + [batch]
+        self.batches[bisect_left(self.batches, batch.first, key=lambda earlier: earlier.last) :] = [batch]
         self._labels.add(batch.label)
 
 

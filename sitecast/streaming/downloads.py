@@ -7,7 +7,7 @@ micro-batch has a subfolder there. It gets only requests that are new, so it nee
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,8 +37,13 @@ def download_requests(
     base_url: str = DEFAULT_BASE_URL,
     catalogue: Sequence[Measure] = CATALOGUE,
     every: str | None = None,
+    on_landed: Callable[[DataFrame, str], None] | None = None,
 ) -> StreamingQuery:
-    """Queue requests like `queue_requests`, and fetch each as soon as it is queued. A failed one is not tried again."""
+    """Queue requests like `queue_requests`, and fetch each as soon as it is queued. A failed one is not tried again.
+
+    `on_landed`, such as an `export_loader` with an output of its own, gets each micro-batch's payloads as a file table,
+    with a label. Both are the same again if that micro-batch is replayed after a stop.
+    """
     spark = incidents.sparkSession
     SharedPath(spark, f"{output}/landed").create_folder()
 
@@ -53,6 +58,8 @@ def download_requests(
             queued = materialize(without_known(queued, _read_landed(spark, own_folder)))
         SharedPath(spark, own_folder).create_folder()
         fetch_in_waves(queued, transport, land, policy)
+        if on_landed:
+            on_landed(_as_files(_read_landed(spark, own_folder)), label)
 
     return queue_requests(incidents, files, output, measure, base_url, catalogue, every, on_queued=fetch)
 
@@ -63,8 +70,14 @@ def download_outcomes(spark: SparkSession, output: str) -> DataFrame:
 
 
 def landed_files(spark: SparkSession, output: str) -> DataFrame:
-    """The payloads of `download_requests` as a stream of the file table."""
-    outcomes = arriving_files(spark, _LANDED_SCHEMA).parquet(f"{output}/landed", recursiveFileLookup=True)
+    """The payloads of `download_requests` as a stream of the file table, for a reader that keeps its own pace.
+
+    Spark lists all landed folders at each of its triggers, which `on_landed` avoids.
+    """
+    return _as_files(arriving_files(spark, _LANDED_SCHEMA).parquet(f"{output}/landed", recursiveFileLookup=True))
+
+
+def _as_files(outcomes: DataFrame) -> DataFrame:
     names = F.concat_ws("/", *FILE_KEY).alias("path"), F.col("measure").alias("folder")
     return outcomes.where(F.col("status") == FETCHED).select(*names, "file_name", "content", "modified_at")
 

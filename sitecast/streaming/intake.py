@@ -90,9 +90,16 @@ def ingest_exports(
     files: DataFrame, output: str, export_format: ExportFormat = DEFAULT_FORMAT, every: str | None = None
 ) -> StreamingQuery:
     """Clean, parse and load each arriving export. Unusable records and unreadable files are quarantined."""
-    records, rejects = loaded_records(files.sparkSession, output), quarantine(files.sparkSession, output)
+    return start_stream(files, output, export_loader(files.sparkSession, output, export_format), every)
 
-    def store(batch: DataFrame, label: str) -> None:
+
+def export_loader(
+    spark: SparkSession, output: str, export_format: ExportFormat = DEFAULT_FORMAT
+) -> Callable[[DataFrame, str], None]:
+    """What `ingest_exports` does with a micro-batch of files and its label. A label is loaded only once."""
+    records, rejects = loaded_records(spark, output), quarantine(spark, output)
+
+    def load(batch: DataFrame, label: str) -> None:
         unreadable = decode_exports(batch).where("text IS NULL").select("path", F.lit("unreadable").alias("reason"))
         screened = screen_records(spread_files(batch), export_format).persist()
         try:
@@ -101,4 +108,4 @@ def ingest_exports(
         finally:
             screened.unpersist()
 
-    return start_stream(files, output, store, every)
+    return load

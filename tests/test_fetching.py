@@ -17,12 +17,16 @@ from sitecast.jobs.acquire import PayloadStore, fetch_missing, refetch_incomplet
 from sitecast.operators.export_audits import download_completeness
 from sitecast.operators.fetching import FetchPolicy, fetch_in_waves, fetch_requests
 from sitecast.session import session_setting
+from sitecast.sources.paths import SharedPath
+from sitecast.sources.stored import Batch
 from sitecast.sources.tables import stream_table
 from sitecast.sources.transports import Answer, HttpTransport, Transport
-from sitecast.streaming.downloads import download_outcomes, download_requests
+from sitecast.streaming.downloads import download_outcomes, download_requests, landed_files
+from sitecast.streaming.intake import export_loader, ingest_exports, loaded_records
 from tests import odd_tables
 from tests.compare import rows_of
 from tests.measuring import bytes_read_so_far, counting_reads, rows_read_so_far, shuffled_types
+from tests.stopping import stop_before_commit
 
 
 def answering(answer) -> Transport:
@@ -160,6 +164,43 @@ def test_a_micro_batch_reads_no_more_after_a_long_history_than_at_the_start(spar
     assert outcomes.count() == outcomes.select("file_name").distinct().count() == 3010
 
 
+def test_each_micro_batch_loads_just_its_own_payloads_once_even_after_a_stop(spark, tmp_path):
+    (tmp_path / "incidents.parquet").mkdir()
+    output, loaded, apart = (str(tmp_path / name) for name in ("output", "loaded", "apart"))
+    no_files, folders_seen = spark.sql("SELECT 'TEMP' AS folder, 'other.csv' AS file_name"), []
+
+    def export(request, attempt):
+        (tmp_path / f"asked for {request['site']}").touch(exist_ok=False)
+        return f"site,date,start_hour,value\n{request['site']},2021-08-14,0,1.5\n".encode()
+
+    def load(files, label):
+        folders_seen.append({Path(file).parents[1].name for file in files.inputFiles()} - {label})
+        export_loader(spark, loaded)(files, label)
+
+    def report(*sites: int) -> None:
+        rows = [(site, None, "8/14/21", "8/15/21", site, None, None, None) for site in sites]
+        odd_tables.write_rows(tmp_path / f"incidents.parquet/{len(folders_seen)}.parquet", "incidents", rows)
+        incidents = stream_table(spark, str(tmp_path), "incidents")
+        download_requests(incidents, no_files, output, answering(export), on_landed=load).awaitTermination()
+
+    report(1, 2)
+    with stop_before_commit("loaded/records"):
+        report(2, 3)
+    report(1)
+    ingest_exports(landed_files(spark, output), apart).awaitTermination()
+    records = loaded_records(spark, loaded).read()
+    assert rows_of(records, "site") == [(1,), (2,), (3,)] and folders_seen == [set()] * 4
+    assert rows_of(records) == rows_of(loaded_records(spark, apart).read())
+
+
+def test_a_store_of_very_many_waves_is_opened_in_linear_time(spark, tmp_path, monkeypatch):
+    batches = [Batch(wave, wave, "", f"batch-{wave}") for wave in range(50_000)] + [Batch(49_999, 2, "", "merged")]
+    monkeypatch.setattr(SharedPath, "child_names", lambda path: [batch.marker for batch in batches])
+    started = time.process_time()
+    assert PayloadStore(spark, str(tmp_path)).log.batches == [*batches[:2], batches[-1]]
+    assert time.process_time() - started < 20
+
+
 def test_a_folder_of_files_is_topped_up_without_reading_the_earlier_payloads(spark, tmp_path):
     def payload(request, attempt=1):
         return random.Random(request["file_name"]).randbytes(50_000)
