@@ -3,23 +3,33 @@
 Sites are dealt into blocks of bounded size, and every two blocks meet in one task, a tile. There the sums behind all
 correlations come from matrix products, period by period, among only the sites that have readings in that period. No
 pair of readings ever becomes a row, and a tile gives out only each site's best peers.
+
+Blocks are stored once, in the shared folder, and a task reads those of its tiles from there. So the time grows with the
+square of the number of sites, but the readings are never copied per tile. Every executor must reach that folder.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from sitecast.operators.joins import join_lookup
 from sitecast.operators.ordering import total_before
+from sitecast.sources.folders import resolve
+from sitecast.sources.scratch import stash, work_folder
 
 # The bounds of a block. They change the plan, never the result.
 SITES_PER_BLOCK = 1024
 HOURS_PER_BLOCK = 2 << 20
 
 _PERIOD_HOURS = 256
+_TILES_PER_TASK = 8
+_MAX_TASKS = 500_000
 # Where a variance is below this share of the sum of squares, rounding may decide, and the pair is worked out singly.
 _DOUBTFUL_SHARE = 1e-6
 _PEER_SCHEMA = "site bigint, peer_site bigint, n_hours bigint, correlation double"
@@ -33,36 +43,59 @@ def correlated_sites(series: DataFrame, n_peers: int = 5, min_hours: int = 48) -
     """
     if n_peers < 1 or min_hours < 2:
         raise ValueError("Ask for at least one peer and at least two shared hours")
-    # A site's hours are bounded by the calendar, however many rows it had.
-    sites = series.groupBy("site").agg(F.expr("sort_array(collect_list(struct(hour, value))) AS hours"))
-    sites = sites.where(f"size(hours) >= {min_hours} AND array_min(hours.value) < array_max(hours.value)")
-    weighted = sites.withColumn("weight", F.greatest(F.size("hours"), F.lit(HOURS_PER_BLOCK // SITES_PER_BLOCK)))
-    placed = total_before(weighted, ["site"], "weight", "before")
-    blocks = placed.withColumn("block", F.expr(f"before div {HOURS_PER_BLOCK}"))
-    last_block = blocks.agg(F.max("block")).first()[0] or 0
-
-    def search(tile: pa.Table) -> pa.Table:
-        return _search_tile(tile, n_peers, min_hours)
-
-    met = blocks.selectExpr("site", "hours", "block", f"explode(sequence(0L, {last_block}L)) AS other")
-    tiles = met.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
-    found = tiles.groupBy("low", "high").applyInArrow(search, _PEER_SCHEMA)
+    spark = series.sparkSession
+    folder = f"{work_folder(spark, 'peers')}/blocks"
+    blocks = _store_blocks(series, min_hours, folder)
+    file_system, root = resolve(folder)
+
+    def load(place: int) -> _Block:
+        return _Block(pq.read_table(f"{root}/block={blocks[place]}", filesystem=file_system, partitioning=None))
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for low, first in zip(*batch.to_pydict().values()):
+                ones = load(low)
+                for high in range(first, min(first + _TILES_PER_TASK, len(blocks))):
+                    yield from _search_tile(ones, ones if high == low else load(high), n_peers, min_hours).to_batches()
+
+    firsts = f"explode(sequence(id, {len(blocks) - 1}L, {_TILES_PER_TASK}L)) AS first"
+    n_tasks = min(max(sum(-(-n // _TILES_PER_TASK) for n in range(len(blocks) + 1)), 1), _MAX_TASKS)
+    runs = spark.range(0, len(blocks), numPartitions=1).selectExpr("id AS low", firsts)
+    found = runs.repartition(n_tasks).mapInArrow(search, _PEER_SCHEMA)
     rank = F.row_number().over(Window.partitionBy("site").orderBy(F.desc("correlation"), "peer_site"))
     return found.select("site", rank.alias("rank"), "peer_site", "n_hours", "correlation").where(f"rank <= {n_peers}")
 
 
+def _store_blocks(series: DataFrame, min_hours: int, folder: str) -> list[int]:
+    """Write the series of the sites that can have a peer, with a subfolder per block, and return the blocks."""
+    hours = stash(series.select("site", "hour", "value"))
+    sites = hours.groupBy("site").agg(F.expr("count(*) AS n_hours"), F.expr("min(value) < max(value) AS varies"))
+    weight = f"greatest(n_hours, {HOURS_PER_BLOCK // SITES_PER_BLOCK}) AS weight"
+    weighted = sites.where(f"n_hours >= {min_hours} AND varies").selectExpr("site", weight)
+    placed = total_before(weighted, ["site"], "weight", "before")
+    placed = placed.selectExpr("site", f"before div {HOURS_PER_BLOCK} AS block")
+    blocks = sorted(block for (block,) in placed.select("block").distinct().collect())
+    dealt = join_lookup(hours, placed, ["site"], "inner").repartitionById(len(blocks) or 1, F.col("block").cast("int"))
+    dealt.sortWithinPartitions("block", "site", "hour").write.parquet(folder, partitionBy="block")
+    return blocks
+
+
 class _Block:
     """Some sites' series, end to end, and the places of each period's readings among them."""
 
     def __init__(self, rows: pa.Table):
-        rows = rows.sort_by("site")
-        self.sites, lengths = rows["site"].to_numpy(), pc.list_value_length(rows["hours"]).to_numpy()
-        self._hours, self._values = (column.to_numpy() for column in pc.list_flatten(rows["hours"]).flatten())
-        self._owners, self._offsets = np.repeat(np.arange(len(rows)), lengths), np.append(0, np.cumsum(lengths))
+        sites, self._hours, self._values = (rows[name].to_numpy() for name in ("site", "hour", "value"))
+        # A block may lie in several files, which come in any order.
+        by_site = np.argsort(sites, kind="stable")
+        sites, self._hours, self._values = sites[by_site], self._hours[by_site], self._values[by_site]
+        self._offsets = np.concatenate([[0], np.flatnonzero(sites[1:] != sites[:-1]) + 1, [len(sites)]])
+        self.sites = sites[self._offsets[:-1]]
+        self._owners = np.repeat(np.arange(len(self.sites)), np.diff(self._offsets))
         self._centred = np.concatenate([_centre(values) for values in np.split(self._values, self._offsets[1:-1])])
-        order = np.argsort(self._hours)
-        periods, starts = np.unique(self._hours[order] // _PERIOD_HOURS, return_index=True)
-        self.periods = dict(zip(periods, np.split(order, starts[1:])))
+        periods = self._hours // _PERIOD_HOURS
+        order = np.argsort(periods, kind="stable")
+        starts = np.flatnonzero(np.diff(periods[order], prepend=periods.min() - 1))
+        self.periods = dict(zip(periods[order[starts]], np.split(order, starts[1:])))
 
     def series(self, site: int) -> tuple[np.ndarray, np.ndarray]:
         own = slice(*self._offsets[site : site + 2])
@@ -71,10 +104,13 @@ class _Block:
     def powers(self, period: int) -> tuple[np.ndarray, np.ndarray]:
         """The sites present in a period, and by site and hour the powers 0 to 2 of their values; 0 where absent."""
         places = self.periods[period]
-        present, row = np.unique(self._owners[places], return_inverse=True)
-        powers = np.zeros((3, len(present), _PERIOD_HOURS))
-        powers[:, row, self._hours[places] % _PERIOD_HOURS] = self._centred[places] ** np.arange(3)[:, None]
-        return present, powers
+        owners = self._owners[places]
+        is_first = np.diff(owners, prepend=-1) > 0
+        cells = (np.cumsum(is_first) - 1) * _PERIOD_HOURS + self._hours[places] % _PERIOD_HOURS
+        powers = np.zeros((3, is_first.sum() * _PERIOD_HOURS))
+        powers[0, cells], powers[1, cells] = 1, self._centred[places]
+        np.square(powers[1], out=powers[2])
+        return owners[is_first], powers.reshape(3, -1, _PERIOD_HOURS)
 
 
 def _centre(values: np.ndarray) -> np.ndarray:
@@ -83,11 +119,10 @@ def _centre(values: np.ndarray) -> np.ndarray:
     return scaled - np.median(scaled)
 
 
-def _search_tile(tile: pa.Table, n_peers: int, min_hours: int) -> pa.Table:
-    ones, others = (_Block(tile.filter(pc.field("block") == pc.field(side))) for side in ("low", "high"))
+def _search_tile(ones: _Block, others: _Block, n_peers: int, min_hours: int) -> pa.Table:
     n_hours, correlations = _correlate(ones, others, min_hours)
     found = [_best_peers(ones.sites, others.sites, n_hours, correlations, n_peers)]
-    if tile["low"][0] != tile["high"][0]:
+    if ones is not others:
         found.append(_best_peers(others.sites, ones.sites, n_hours.T, correlations.T, n_peers))
     return pa.concat_tables(found)
 
@@ -97,8 +132,9 @@ def _correlate(ones: _Block, others: _Block, min_hours: int) -> tuple[np.ndarray
     sums = np.zeros((6, len(ones.sites), len(others.sites)))
     for period in sorted(ones.periods.keys() & others.periods.keys()):
         (rows, left), (columns, right) = ones.powers(period), others.powers(period)
-        for total, (i, j) in zip(sums, [(0, 0), (1, 0), (0, 1), (2, 0), (0, 2), (1, 1)]):
-            total[np.ix_(rows, columns)] += left[i] @ right[j].T
+        pairs = (rows[:, None] * len(others.sites) + columns).ravel()
+        for total, (i, j) in zip(sums.reshape(6, -1), [(0, 0), (1, 0), (0, 1), (2, 0), (0, 2), (1, 1)]):
+            total[pairs] += (left[i] @ right[j].T).ravel()
 
     one, other = np.nonzero((sums[0] >= min_hours) & (ones.sites[:, None] != others.sites))
     n, x, y, xx, yy, xy = sums[:, one, other]

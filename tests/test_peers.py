@@ -7,6 +7,7 @@ import pytest
 
 from sitecast.operators import peers
 from tests.compare import rows_of
+from tests.measuring import shuffled_types
 
 
 def made_up_series() -> dict[int, dict[int, float]]:
@@ -41,3 +42,12 @@ def test_peers_match_brute_force(spark, monkeypatch, sites_per_block):
     assert [row[:2] for row in found] == [(site, rank + 1) for site in sorted(best) for rank in range(len(best[site]))]
     for site, rank, peer, n_hours, score in found:
         assert (n_hours, score) == pytest.approx(pairs[site][peer]) and score == pytest.approx(best[site][rank - 1])
+
+
+def test_readings_are_not_copied_for_every_tile(spark, monkeypatch):
+    monkeypatch.setattr(peers, "SITES_PER_BLOCK", 4)
+    series = spark.range(40 * 50).selectExpr("id div 50 AS site", "id % 50 AS hour", "sin(id * id) AS value")
+    found = peers.correlated_sites(series)
+    shuffled = shuffled_types(found)
+    assert "correlation" in shuffled and "value" not in shuffled
+    assert found.where("n_hours = 50").count() == 40 * 5
