@@ -4,12 +4,16 @@ A side, `<output>/train` or `<output>/test`, holds numbered parts of three files
 `part-<n>.x.npy` and `part-<n>.y.npy`, each samples by steps by features with NaN for a missing value, and
 `part-<n>.metadata.parquet`. Readings reach the task that writes a part as packed stretches, and only that task copies
 them into their samples. The folder must be reachable from every executor.
+
+Overlapping samples repeat each reading dozens of times. A `compressed` part therefore has its two NPY files zipped, as
+`part-<n>.npz`: `numpy.load` opens that and gives `x` and `y`, and unzipping it gives the plain files.
 """
 
 from __future__ import annotations
 
 import io
 from collections.abc import Iterator, Sequence
+from zipfile import ZIP_DEFLATED, ZipFile
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +32,9 @@ from sitecast.sources.scratch import materialize
 
 SAMPLES_PER_PART = 8192
 
+# The bytes of compressed parts say little about the work of reading them, so their number counts too.
+_FILES_PER_TASK = 16
+
 _TENSOR = pa.list_(pa.list_(pa.float64()))
 _TIMES = ", ".join(f"{edge}_date date, {edge}_hour int" for edge in DAY_AHEAD.edges)
 _SCHEMA = (
@@ -43,10 +50,12 @@ def write_sample_arrays(
     shape: SampleShape = DAY_AHEAD,
     hold_out: HoldOut = DEFAULT_HOLD_OUT,
     samples_per_part: int = SAMPLES_PER_PART,
+    compressed: bool = False,
 ) -> int:
     """Write all samples, split by site, to the new folder `output`, and return how many there are.
 
-    A side's samples are in the order of site and window_start_idx, and all its parts but the last are full.
+    A side's samples are in the order of site and window_start_idx, and all its parts but the last are full. Plain
+    parts can be memory-mapped, but take 8 bytes for every value of every sample; `compressed` ones a small fraction.
     """
     if samples_per_part < 1:
         raise ValueError("A part must hold at least one sample")
@@ -72,7 +81,8 @@ def write_sample_arrays(
         stretches = stretches.sort_by("first")
         side, part = stretches["split"][0].as_py(), stretches["part"][0].as_py()
         metadata, steps = _cut_part(stretches, part * samples_per_part, samples_per_part, shape, len(features))
-        _write_part(file_system, f"{root}/{side}/part-{part:06d}", metadata, *np.split(steps, [shape.window], axis=1))
+        tensors = dict(zip("xy", np.split(steps, [shape.window], axis=1)))
+        _write_part(file_system, f"{root}/{side}/part-{part:06d}", metadata, tensors, compressed)
         return pa.table({"n_samples": [len(metadata)]})
 
     written = dealt.selectExpr("*", parts).groupBy("split", "part").applyInArrow(write, "n_samples bigint")
@@ -85,7 +95,8 @@ def read_sample_arrays(spark: SparkSession, folder: str) -> DataFrame:
     (train, train_bytes), (test, test_bytes) = (list_folder(spark, f"{folder}/{side}") for side in (TRAIN, TEST))
     files = train.withColumn("split", F.lit(TRAIN)).union(test.withColumn("split", F.lit(TEST)))
     part = F.regexp_extract("file_name", r"\Apart-([0-9]+)\.", 1).try_cast("int").alias("part")
-    n_tasks = max(spark.sparkContext.defaultParallelism, (train_bytes + test_bytes) // BYTES_PER_TASK)
+    by_size = (train_bytes + test_bytes) // BYTES_PER_TASK
+    n_tasks = max(spark.sparkContext.defaultParallelism, by_size, files.count() // _FILES_PER_TASK)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -124,20 +135,37 @@ def _cut_part(
     return pa.table(metadata), steps[starts[:, None] + np.arange(shape.span)]
 
 
-def _write_part(file_system: fs.FileSystem, stem: str, metadata: pa.Table, x: np.ndarray, y: np.ndarray) -> None:
-    for name, tensor in (("x", x), ("y", y)):
-        np.save(content := io.BytesIO(), np.ascontiguousarray(tensor))
-        write_whole_file(file_system, f"{stem}.{name}.npy", content.getvalue())
+def _write_part(
+    file_system: fs.FileSystem, stem: str, metadata: pa.Table, tensors: dict[str, np.ndarray], compressed: bool
+) -> None:
+    if compressed:
+        # The repeats lie close together, so the fastest level finds them.
+        with ZipFile(content := io.BytesIO(), "w", ZIP_DEFLATED, compresslevel=1) as archive:
+            for name, tensor in tensors.items():
+                with archive.open(f"{name}.npy", "w", force_zip64=True) as member:
+                    np.save(member, np.ascontiguousarray(tensor))
+        write_whole_file(file_system, f"{stem}.npz", content.getvalue())
+    else:
+        for name, tensor in tensors.items():
+            np.save(content := io.BytesIO(), np.ascontiguousarray(tensor))
+            write_whole_file(file_system, f"{stem}.{name}.npy", content.getvalue())
     pq.write_table(metadata, content := io.BytesIO())
     write_whole_file(file_system, f"{stem}.metadata.parquet", content.getvalue())
 
 
 def _read_part(file_system: fs.FileSystem, root: str, side: str, part: int) -> pa.Table:
+    stem = f"{root}/{side}/part-{part:06d}"
+
     def content(suffix: str) -> io.BytesIO:
-        with file_system.open_input_file(f"{root}/{side}/part-{part:06d}.{suffix}") as stream:
+        with file_system.open_input_file(f"{stem}.{suffix}") as stream:
             return io.BytesIO(stream.read())
 
-    metadata, x, y = pq.read_table(content("metadata.parquet")), np.load(content("x.npy")), np.load(content("y.npy"))
+    metadata = pq.read_table(content("metadata.parquet"))
+    if file_system.get_file_info(f"{stem}.npz").is_file:
+        with np.load(content("npz")) as archive:
+            x, y = archive["x"], archive["y"]
+    else:
+        x, y = np.load(content("x.npy")), np.load(content("y.npy"))
     if not len(x) == len(y) == len(metadata):
         raise ValueError(f"Part {part} of {side} has {len(x)} inputs, {len(y)} targets and {len(metadata)} rows")
     places = {"split": pa.repeat(side, len(x)), "part": np.full(len(x), part, np.int32), "position": np.arange(len(x))}

@@ -158,9 +158,9 @@ def sample_test_sites(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_sample_arrays(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The split logger samples, written as NPY files with aligned metadata and read back from those."""
+    """The split logger samples, written as zipped NPY files with aligned metadata and read back from those."""
     output = f"{work_folder(spark, 'arrays')}/samples"
-    write_sample_arrays(load_table(spark, data_dir, "logger_hours"), FEATURES, output)
+    write_sample_arrays(load_table(spark, data_dir, "logger_hours"), FEATURES, output, compressed=True)
     return read_sample_arrays(spark, output).select("site", "window_start_idx", "split", "part", "position", "x", "y")
 
 

@@ -1,8 +1,11 @@
 from __future__ import annotations
 
+from zipfile import ZipFile
+
 import numpy as np
 import pytest
 
+from sitecast.catalogue import FEATURES
 from sitecast.jobs.sample_arrays import read_sample_arrays, write_sample_arrays
 from sitecast.jobs.samples import split_samples
 from sitecast.operators import ordering
@@ -34,3 +37,20 @@ def test_parts_are_full_ordered_aligned_and_checked(spark, odd_dir, tmp_path, mo
     np.save(tmp_path / "out/train/part-000001.y.npy", targets[1:])
     with pytest.raises(Exception, match="17 inputs, 16 targets"):
         read_sample_arrays(spark, str(tmp_path / "out")).collect()
+
+
+def test_compressed_parts_are_the_plain_files_zipped_and_far_smaller(spark, small_dir, tmp_path):
+    readings = load_table(spark, small_dir, "logger_hours")
+    write_sample_arrays(readings, FEATURES, str(tmp_path / "plain"))
+    write_sample_arrays(readings, FEATURES, str(tmp_path / "zipped"), compressed=True)
+    zipped = tmp_path / "zipped/train/part-000000.npz"
+    plain = {name: (tmp_path / f"plain/train/part-000000.{name}.npy").read_bytes() for name in "xy"}
+    with ZipFile(zipped) as archive:
+        assert {name: archive.read(f"{name}.npy") for name in "xy"} == plain
+    assert zipped.stat().st_size < sum(map(len, plain.values())) / 10
+
+    with np.load(zipped) as part:
+        x, y = part["x"], part["y"]
+    np.savez(zipped, x=x, y=y[1:])
+    with pytest.raises(Exception, match=f"{len(x)} inputs, {len(x) - 1} targets"):
+        read_sample_arrays(spark, str(tmp_path / "zipped")).collect()
