@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from itertools import islice, takewhile
 
 from pyspark import Accumulator
 from pyspark.sql import DataFrame, SparkSession
@@ -63,3 +64,21 @@ def _executed_nodes(table: DataFrame) -> list:
     for node in nodes:
         nodes.extend(node.children().apply(n) for n in range(node.children().size()))
     return nodes
+
+
+def rows_per_scan_task(spark: SparkSession, run: Callable[[], object], least_rows: int) -> list[float]:
+    """For each stage of `run` that read at least so many rows from files, in order, the rows per task."""
+    earlier = max((stage.stageId() for stage in islice(_stages(spark), 1)), default=-1)
+    run()
+    own = takewhile(lambda stage: stage.stageId() > earlier, _stages(spark))
+    return [stage.inputRecords() / stage.numTasks() for stage in own if stage.inputRecords() >= least_rows][::-1]
+
+
+def _stages(spark: SparkSession) -> Iterator:
+    """The session's stages, latest first."""
+    context = spark.sparkContext
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    no_quantiles = context._gateway.new_array(context._jvm.double, 0)
+    stages = context._jsc.sc().statusStore().stageList(None, False, False, no_quantiles, None).iterator()
+    while stages.hasNext():
+        yield stages.next()
