@@ -21,6 +21,7 @@ N_PARTS = 12
 
 ARCHIVE_PLANS = [
     "strided_samples",
+    "hourly_measure_table",
 ]
 
 
