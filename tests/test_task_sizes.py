@@ -61,3 +61,10 @@ def test_a_task_takes_a_bounded_share_of_the_archive(spark, parted_dir, name):
 
     n_rows = pq.read_table(f"{parted_dir}/observations.parquet").num_rows
     assert rows_per_scan_task(spark, run, n_rows)[0] <= 1.5 * n_rows / N_PARTS
+
+
+def test_combined_tables_come_in_parts_that_do_not_grow_with_the_exports(spark, parted_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(session, "TASK_BYTES", max(part.stat().st_size for part in Path(parted_dir).glob("raw*/*")))
+    files, sites = load_files(spark, parted_dir), load_table(spark, parted_dir, "sites")
+    consolidate.write_combined_exports(spark, files, sites, str(tmp_path / "out"))
+    assert len(list(tmp_path.glob("out/combined_PM25HR/*.csv"))) > spark.sparkContext.defaultParallelism
