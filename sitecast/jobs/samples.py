@@ -21,6 +21,7 @@ from sitecast.operators.samples import DAY_AHEAD, SampleShape, build_samples, co
 from sitecast.operators.scaling import Scales, fit_scales
 from sitecast.operators.site_groups import linked_site_groups
 from sitecast.operators.splits import DEFAULT_HOLD_OUT, HoldOut, draw_test_sites, report_split, split_by_group
+from sitecast.session import session_for
 from sitecast.sources.csv_files import read_csv_columns
 from sitecast.sources.paths import SharedPath
 from sitecast.sources.scratch import materialize, stash
@@ -142,6 +143,7 @@ def _open_readings(
     SharedPath(spark, output).require_new()
     if isinstance(source, DataFrame):
         return source
+    spark = session_for(spark, SharedPath(spark, source).matching_bytes())
     readings = stash(read_combined_csv(spark, source, features, patterns))
     reported = write_table(readings.where("bad_date IS NOT NULL"), bad_dates_path(output))
     n_rows, example = reported.agg(F.count("*"), F.min("bad_date")).first()

@@ -68,3 +68,17 @@ def test_combined_tables_come_in_parts_that_do_not_grow_with_the_exports(spark,
     files, sites = load_files(spark, parted_dir), load_table(spark, parted_dir, "sites")
     consolidate.write_combined_exports(spark, files, sites, str(tmp_path / "out"))
     assert len(list(tmp_path.glob("out/combined_PM25HR/*.csv"))) > spark.sparkContext.defaultParallelism
+
+
+def test_a_task_takes_a_bounded_share_of_a_large_csv(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(session, "TASK_BYTES", 8 << 10)
+    lines = [f"{n % 3},{date(2022, 1, 1) + timedelta(n // 72)},{n // 3 % 24},{n}\n" for n in range(6000)]
+    (tmp_path / "in").mkdir()
+    for n in range(20):
+        (tmp_path / f"in/{n}.csv").write_text("site,date,start_hour,value\n" + "".join(lines[n::20]))
+
+    def run():
+        written = samples.write_samples(spark, f"{tmp_path}/in", ["value"], f"{tmp_path}/out", TWO_HOURS_AHEAD)
+        assert written.count() == 3 * (2000 - 25)
+
+    assert rows_per_scan_task(spark, run, 6000)[0] <= 600
