@@ -2,7 +2,8 @@
 
 Requests go in waves of bounded size. A wave is one task, whose threads keep its share of the request limit in flight,
 so the limit is reached on any number of cores. Several waves run side by side, each in a job of its own, so a slow
-request delays the commit of its own wave only.
+request delays the commit of its own wave only. A job has a fixed cost, so in a long run with quick answers it takes
+several successive waves and commits them together.
 """
 
 from __future__ import annotations
@@ -10,12 +11,14 @@ from __future__ import annotations
 import logging
 import math
 import threading
+import time
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from concurrent.futures import FIRST_COMPLETED, ThreadPoolExecutor, as_completed, wait
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import AbstractContextManager, closing, nullcontext
 from dataclasses import dataclass, replace
 from datetime import UTC, datetime
 from functools import partial
+from queue import SimpleQueue
 from typing import Any
 
 import pyarrow as pa
@@ -52,12 +55,17 @@ _LEAST_SHARE = 5
 # For each request in flight, a task has this many under way. The others wait to retry, or for a free slot.
 _THREADS_PER_SLOT = 4
 
+# A job takes at most this many waves, and only one for every so many that are stored already.
+_MOST_WAVES_PER_JOB = 16
+_STORED_PER_WAVE = 8
+
 
 @dataclass(frozen=True)
 class FetchPolicy:
     """How hard to press the portal. The wait between attempts doubles each time.
 
-    A run commits its payloads in waves of `requests_per_wave`, so a stop loses only the few waves under way.
+    A run commits its payloads in waves of `requests_per_wave`, so a stop loses only the few waves under way. Where
+    the last waves show that several fit into `seconds_per_commit`, those are committed together; 0 rules that out.
     """
 
     max_in_flight: int = 20
@@ -65,6 +73,7 @@ class FetchPolicy:
     timeout_seconds: float = 300.0
     first_wait_seconds: float = 1.0
     requests_per_wave: int = 1_000
+    seconds_per_commit: float = 10.0
 
     def __post_init__(self) -> None:
         if min(self.max_in_flight, self.attempts, self.timeout_seconds, self.requests_per_wave) <= 0:
@@ -86,7 +95,7 @@ def fetch_in_waves(
     policy: FetchPolicy = DEFAULT_POLICY,
     carried: Sequence[str] = (),
 ) -> None:
-    """Call `keep` with the `fetch_requests` of each wave, from several threads. It must store them by a single action.
+    """Call `keep` with the `fetch_requests` of one or more waves, from several threads. It must run a single action.
 
     The requests are laid out once, with a folder per wave, so a wave costs the same however many there are. After a
     failure the waves under way are finished, and no further one starts.
@@ -109,14 +118,26 @@ def fetch_in_waves(
         prepared.repartition("wave").write.parquet(f"{folder}/requests", partitionBy="wave")
         schema = prepared.drop("wave").schema
 
-        def run(wave: int) -> None:
-            own, share = spark.read.schema(schema).parquet(f"{folder}/requests/wave={wave}"), free_shares.pop()
+        def run(waves: range) -> tuple[int, float]:
+            started, share = time.monotonic(), free_shares.pop()
+            own = spark.read.schema(schema).parquet(*(f"{folder}/requests/wave={wave}" for wave in waves))
             keep(_fetch_in_one_task(own.coalesce(1), transport, share, carried))
             free_shares.append(share)
-
-        # Each wave gets its own copy of the caller's job group, so that stopping the caller stops it too.
-        runs = (partial(inheritable_thread_target(spark)(run), wave) for wave in range(n_waves))
-        for n_done, _ in enumerate(_as_finished(runs, abreast), 1):
+            return len(waves), time.monotonic() - started
+
+        def runs() -> Iterator[Callable[[], tuple[int, float]]]:
+            first = 0
+            while first < n_waves:
+                fitting = int(policy.seconds_per_commit / seconds_per_wave)
+                count = max(1, min(fitting, n_done // _STORED_PER_WAVE, (n_waves - first) // abreast))
+                waves = range(first, first + min(count, _MOST_WAVES_PER_JOB))
+                first = waves.stop
+                # Each job gets its own copy of the caller's job group, so that stopping the caller stops it too.
+                yield partial(inheritable_thread_target(spark)(run), waves)
+
+        n_done, seconds_per_wave = 0, math.inf
+        for count, seconds in _as_finished(runs(), abreast):
+            n_done, seconds_per_wave = n_done + count, seconds / count
             log.info("%d of %d waves of requests are stored", n_done, n_waves)
 
 
@@ -169,13 +190,15 @@ def _fetch_in_one_task(
 def _as_finished[T](calls: Iterable[Callable[[], T]], n_threads: int) -> Iterator[T]:
     """The results of some calls as they finish. One is taken only when a thread is free, and none after a failure."""
     with ThreadPoolExecutor(n_threads) as pool:
-        under_way = set()
+        finished, n_under_way = SimpleQueue(), 0
         for call in calls:
-            under_way.add(pool.submit(call))
-            if len(under_way) == n_threads:
-                finished, under_way = wait(under_way, return_when=FIRST_COMPLETED)
-                yield from (future.result() for future in finished)
-        yield from (future.result() for future in as_completed(under_way))
+            pool.submit(call).add_done_callback(finished.put)
+            n_under_way += 1
+            while n_under_way == n_threads or not finished.empty():
+                n_under_way -= 1
+                yield finished.get().result()
+        for _ in range(n_under_way):
+            yield finished.get().result()
 
 
 def fetch_one(

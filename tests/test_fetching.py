@@ -294,3 +294,12 @@ def test_a_copy_of_a_transport_has_no_connections():
     get(transport, "/a")
     del transport.CONNECTIONS
     assert transport._idle and not pickle.loads(pickle.dumps(transport))._idle
+
+
+@pytest.mark.parametrize("seconds_per_commit, is_joined", [(600, True), (0, False)])
+def test_quick_waves_of_a_long_run_share_their_jobs(spark, seconds_per_commit, is_joined):
+    commits, policy = [], FetchPolicy(requests_per_wave=2, seconds_per_commit=seconds_per_commit)
+    requests, transport = numbered_requests(spark, 64), answering(lambda *asked: b"")
+    fetch_in_waves(requests, transport, lambda waves: commits.append(rows_of(waves, "file_name")), policy)
+    assert sorted(int(name) for commit in commits for (name,) in commit) == list(range(64))
+    assert (len(commits) < 32) == is_joined and max(map(len, commits[:16])) == 2
