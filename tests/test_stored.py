@@ -181,3 +181,13 @@ def test_the_chain_resumes_after_a_stop_in_any_stage(spark, odd_dir, tmp_path, c
         run("site != 2")
     with pytest.raises(ValueError, match="other settings"):
         run(shape=SampleShape(12, 2))
+
+
+def test_a_large_merge_shuffles_only_the_keys_of_its_changes_to_be_read(spark, odd_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    table = upserts.readings_table(spark, str(tmp_path))
+    upserts.start_readings(table, load_table(spark, odd_dir, "observations"))
+    assert shuffled_types(table.read_days(table.read(), exactly=False)) == ""
+    upserts.merge_exports(table, load_table(spark, odd_dir, "raw_files"))
+    assert_matches_sql(table.read().drop("loaded_at", "path"), UPSERT_READINGS, odd_dir)
+    assert "_newest" not in shuffled_types(table.read())
