@@ -23,6 +23,7 @@ ARCHIVE_PLANS = [
     "strided_samples",
     "hourly_measure_table",
     "pooled_autoregression",
+    "csv_round_trip",
 ]
 
 
