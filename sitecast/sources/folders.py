@@ -26,6 +26,9 @@ from sitecast.sources.scratch import materialize, work_folder
 
 BYTES_PER_TASK = 64 << 20
 
+# A task hands the contents of files on whenever it holds this many bytes.
+BYTES_PER_BATCH = 4 << 20
+
 # A listing is held this many names at a time. A longer one goes page by page into a table in shared storage.
 NAMES_PER_PAGE = 100_000
 
@@ -164,16 +167,10 @@ def _tabulate(spark: SparkSession, entries: Iterable[tuple]) -> tuple[DataFrame,
 def _read_listed(
     listing: DataFrame, n_bytes: int, file_system: fs.FileSystem, root: str, name: str | None = None
 ) -> DataFrame:
-    def read_one(file_name: str) -> tuple[bytes | None, str | None]:
-        try:
-            with file_system.open_input_file(f"{root}/{file_name}") as stream:
-                return stream.read(), None
-        except OSError as error:
-            return None, f"{type(error).__name__}: {error}"
-
     @F.arrow_udf("content binary, read_error string")
-    def read(file_names: pa.Array) -> pa.Array:
-        return pa.array(map(read_one, file_names.to_pylist()), _ARROW_READ)
+    def read(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for file_names in batches:
+            yield from _read_files(file_system, root, file_names.to_pylist())
 
     folder = name or posixpath.basename(root)
     n_tasks = max(listing.sparkSession.sparkContext.defaultParallelism, n_bytes // BYTES_PER_TASK)
@@ -186,6 +183,23 @@ def _read_listed(
     )
 
 
+def _read_files(file_system: fs.FileSystem, root: str, file_names: Iterable[str]) -> Iterator[pa.Array]:
+    """Each file's content or error, in batches that are bounded by their bytes, which names say nothing about."""
+    held, n_bytes = [], 0
+    for file_name in file_names:
+        try:
+            with file_system.open_input_file(f"{root}/{file_name}") as stream:
+                held.append((stream.read(), None))
+        except OSError as error:
+            held.append((None, f"{type(error).__name__}: {error}"))
+        n_bytes += len(held[-1][0] or b"")
+        if n_bytes >= BYTES_PER_BATCH:
+            yield pa.array(held, _ARROW_READ)
+            held, n_bytes = [], 0
+    if held:
+        yield pa.array(held, _ARROW_READ)
+
+
 def _plain_name(name: str) -> str:
     if name in ("", ".", "..") or "/" in name:
         raise ValueError(f"{name!r} cannot be the name of a file or folder")

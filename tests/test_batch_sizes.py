@@ -25,3 +25,12 @@ def test_cutting_windows_takes_no_more_memory_for_a_larger_batch():
         return peak
 
     assert peak_bytes(2000) < 1.2 * peak_bytes(250)
+
+
+def test_files_are_handed_on_in_batches_of_bounded_bytes(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(folders, "BYTES_PER_BATCH", 250)
+    contents = {str(n): bytes([n]) * 100 for n in range(20)}
+    for name, content in contents.items():
+        (tmp_path / name).write_bytes(content)
+    assert [len(batch) for batch in folders._read_files(fs.LocalFileSystem(), str(tmp_path), contents)] == [3] * 6 + [2]
+    assert dict(folders.read_folder(spark, str(tmp_path)).select("file_name", "content").collect()) == contents
