@@ -27,6 +27,7 @@ from sitecast.operators.parsing import (
     screen_records,
 )
 from sitecast.operators.sites import site_dimension
+from sitecast.session import bounded_session
 from sitecast.sources.csv_files import Split, read_csv, read_csv_columns, read_sites_csv, write_combined_csv, write_csv
 from sitecast.sources.csv_parts import group_by_header, join_csv_parts
 from sitecast.sources.csv_tables import CsvTable, write_csv_tables
@@ -146,6 +147,7 @@ def import_folders(
     `account`. An export's status there is unopenable, undecodable, empty or combined.
     """
     SharedPath(spark, output).require_new()
+    spark = bounded_session(spark)
     cleaned = write_cleaned_exports(spark, folders, output, export_format=export_format)
     write_table(summarise_cleaning(cleaned), f"{output}/summary")
     combined = write_combined_exports(spark, cleaned, sites, f"{output}/tables", strict, export_format)

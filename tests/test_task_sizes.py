@@ -84,3 +84,14 @@ def test_a_task_takes_a_bounded_share_of_a_large_csv(spark, tmp_path, monkeypatc
         assert written.count() == 3 * (2000 - 25)
 
     assert rows_per_scan_task(spark, run, 6000)[0] <= 600
+
+
+def test_imported_exports_are_combined_in_bounded_parts(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(session, "TASK_BYTES", 4 << 10)
+    (folder := tmp_path / "TEMP").mkdir()
+    for site in range(1000):
+        (folder / f"{site}.csv").write_text(f"site,date,start_hour,value\n{site},2022-01-01,0,{site / 7}\n")
+    sites = spark.createDataFrame(pa.table({"site": [1], "name": ["one"]}))
+    account = consolidate.import_folders(spark, [str(folder)], sites, str(tmp_path / "out"))
+    assert account.where("status = 'combined' AND n_rows = 1").count() == 1000
+    assert len(list(tmp_path.glob("out/tables/combined_TEMP/*.csv"))) > spark.sparkContext.defaultParallelism
