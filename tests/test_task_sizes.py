@@ -24,6 +24,7 @@ ARCHIVE_PLANS = [
     "hourly_measure_table",
     "pooled_autoregression",
     "csv_round_trip",
+    "cross_measure_samples",
 ]
 
 
