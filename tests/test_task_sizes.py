@@ -25,6 +25,7 @@ ARCHIVE_PLANS = [
     "pooled_autoregression",
     "csv_round_trip",
     "cross_measure_samples",
+    "reading_history",
 ]
 
 
