@@ -26,6 +26,7 @@ ARCHIVE_PLANS = [
     "csv_round_trip",
     "cross_measure_samples",
     "reading_history",
+    "forecast_samples",
 ]
 
 
