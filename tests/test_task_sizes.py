@@ -27,6 +27,7 @@ ARCHIVE_PLANS = [
     "cross_measure_samples",
     "reading_history",
     "forecast_samples",
+    "split_train_test",
 ]
 
 
