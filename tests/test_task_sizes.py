@@ -28,6 +28,7 @@ ARCHIVE_PLANS = [
     "reading_history",
     "forecast_samples",
     "split_train_test",
+    "stuck_sensor_runs",
 ]
 
 
