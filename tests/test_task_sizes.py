@@ -29,6 +29,7 @@ ARCHIVE_PLANS = [
     "forecast_samples",
     "split_train_test",
     "stuck_sensor_runs",
+    "fill_hourly_gaps",
 ]
 
 
