@@ -30,6 +30,7 @@ ARCHIVE_PLANS = [
     "split_train_test",
     "stuck_sensor_runs",
     "fill_hourly_gaps",
+    "fire_disjoint_split",
 ]
 
 
