@@ -303,3 +303,12 @@ def test_quick_waves_of_a_long_run_share_their_jobs(spark, seconds_per_commit, i
     fetch_in_waves(requests, transport, lambda waves: commits.append(rows_of(waves, "file_name")), policy)
     assert sorted(int(name) for commit in commits for (name,) in commit) == list(range(64))
     assert (len(commits) < 32) == is_joined and max(map(len, commits[:16])) == 2
+
+
+def test_a_long_refetch_takes_fewer_commits_than_waves(spark, tmp_path):
+    names = "'TEMP' AS folder", "concat('TEMP_', id, '_20220101_to_20220102.csv') AS file_name"
+    rest = "concat('TEMP/', file_name) AS path", "binary('') AS content", "localtimestamp() AS modified_at"
+    store = PayloadStore(spark, str(tmp_path), spark.range(32).selectExpr(*names, *rest))
+    policy = FetchPolicy(requests_per_wave=1, seconds_per_commit=600)
+    outcomes = refetch_incomplete(store, answering(lambda *asked: b""), policy)
+    assert outcomes.where("action = 'kept'").count() == 32 and store.refetches.n_changes < 32
