@@ -2,7 +2,7 @@
 
 Requests go in waves of bounded size. A wave is one task, whose threads keep its share of the request limit in flight,
 so the limit is reached on any number of cores. Several waves run side by side, each in a job of its own, so a slow
-request delays the commit of its own wave only. A job has a fixed cost, so in a long run with quick answers it takes
+request delays the commit of its own wave only. A job has a fixed cost, so in a long run with quick answers it may take
 several successive waves and commits them together.
 """
 
@@ -64,8 +64,8 @@ _STORED_PER_WAVE = 8
 class FetchPolicy:
     """How hard to press the portal. The wait between attempts doubles each time.
 
-    A run commits its payloads in waves of `requests_per_wave`, so a stop loses only the few waves under way. Where
-    the last waves show that several fit into `seconds_per_commit`, those are committed together; 0 rules that out.
+    A run commits its payloads in waves of `requests_per_wave`, so a stop loses only the few waves under way. If
+    `seconds_per_commit` is given and the last waves show that several fit into it, those are committed together.
     """
 
     max_in_flight: int = 20
@@ -73,7 +73,7 @@ class FetchPolicy:
     timeout_seconds: float = 300.0
     first_wait_seconds: float = 1.0
     requests_per_wave: int = 1_000
-    seconds_per_commit: float = 10.0
+    seconds_per_commit: float = 0.0
 
     def __post_init__(self) -> None:
         if min(self.max_in_flight, self.attempts, self.timeout_seconds, self.requests_per_wave) <= 0:
@@ -85,7 +85,7 @@ class FetchPolicy:
         return [replace(self, max_in_flight=len(range(n, self.max_in_flight, count))) for n in range(count)]
 
 
-DEFAULT_POLICY = FetchPolicy()
+DEFAULT_POLICY = FetchPolicy(seconds_per_commit=10.0)
 
 
 def fetch_in_waves(
