@@ -90,6 +90,7 @@ def write_combined_exports(
     strict: bool = False,
     export_format: ExportFormat = DEFAULT_FORMAT,
     single_files: bool = False,
+    compressed: bool = False,
 ) -> DataFrame:
     """Write each folder's exports as one CSV table `<output>/combined_<folder>`, and return all of them.
 
@@ -100,8 +101,12 @@ def write_combined_exports(
     The files are scanned twice however many folders there are: for the headers, and to write all tables. The returned
     rows have the columns that all folders share. They take a third scan if used, as CSV cannot tell empty from null.
 
-    A table is a folder of parts, or with `single_files` the one file `combined_<folder>.csv`; see `csv_parts`.
+    A table is a folder of parts, or with `single_files` the one file `combined_<folder>.csv`; see `csv_parts`. Every
+    row repeats its file's path and its site's details, so tables are several times as large as the exports unless their
+    parts are `compressed` with gzip.
     """
+    if single_files and compressed:
+        raise ValueError("Only tables in parts can be compressed, not single files")
     SharedPath(spark, output).require_new()
     sites = sites if isinstance(sites, DataFrame) else read_sites_csv(spark, sites)
     exports = open_exports(open_files(spark, files), export_format)
@@ -113,7 +118,7 @@ def write_combined_exports(
             folders = write_csv_tables(rows, "folder", tables, scratch)
             join_csv_parts(spark, {f"{name}.csv": parts for (name, _), parts in zip(tables.values(), folders)}, output)
     else:
-        write_csv_tables(rows, "folder", tables, output)
+        write_csv_tables(rows, "folder", tables, output, compressed)
     write_table(review.problems, f"{output}/problems")
     return combine_exports(exports, sites, None, export_format)
 

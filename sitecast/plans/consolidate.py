@@ -56,7 +56,7 @@ def combine_exports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def combined_csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write each folder's combined CSV table, and read all of them back as one, with the usual further columns."""
+    """Write each folder's combined CSV table gzipped, and read all back as one, with the usual further columns."""
     return _combine_and_read_back(spark, data_dir, single_files=False)
 
 
@@ -67,8 +67,8 @@ def combined_single_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _combine_and_read_back(spark: SparkSession, data_dir: str, single_files: bool) -> DataFrame:
     files, sites = load_files(spark, data_dir), load_table(spark, data_dir, "sites")
-    root = f"{work_folder(spark, 'combine')}/csv"
-    consolidate.write_combined_exports(spark, files, sites, root, single_files=single_files)
+    root, zipped = f"{work_folder(spark, 'combine')}/csv", not single_files
+    consolidate.write_combined_exports(spark, files, sites, root, single_files=single_files, compressed=zipped)
     usual = spark.createDataFrame([], "units string, quality string, monitor string, remark string").limit(0)
     tables = combining.union_by_name([usual, consolidate.read_combined_exports(spark, root)])
     return tables.select("folder", *combining.COMBINED_COLUMNS, *usual.columns)

@@ -51,8 +51,10 @@ class Split(StrEnum):
 def choose_split(spark: SparkSession, paths: Sequence[str]) -> Split:
     """The cheapest way that keeps all cores busy. If some file is large, this scans the lines once, in parallel."""
     lines = spark.read.text(paths)
-    largest, total = spark.read.load(paths, "binaryFile").agg(F.max("length"), F.sum("length")).first()
-    if not total or largest <= _SMALL_FILE_BYTES or largest * lines.rdd.getNumPartitions() < 2 * total:
+    # A gzipped file goes to one task in any case, so a search for its line breaks would gain nothing.
+    splittable = F.when(~F.col("path").endswith(".gz"), F.col("length"))
+    largest, total = spark.read.load(paths, "binaryFile").agg(F.max(splittable), F.sum("length")).first()
+    if not largest or largest <= _SMALL_FILE_BYTES or largest * lines.rdd.getNumPartitions() < 2 * total:
         return Split.FILES
     return Split.LINES if lines.where(leaves_field_open(F.col("value"))).isEmpty() else Split.RECORDS
 

@@ -34,11 +34,14 @@ class CsvTable(NamedTuple):
     header: Sequence[str]
 
 
-def write_csv_tables(rows: DataFrame, by: str, tables: Mapping[str, CsvTable], root: str) -> list[str]:
+def write_csv_tables(
+    rows: DataFrame, by: str, tables: Mapping[str, CsvTable], root: str, compressed: bool = False
+) -> list[str]:
     """Write each row to the table that its text column `by` names, as a new folder of parts under `root`.
 
     The other columns become the fields, and an array gives one for each element, so tables may differ in width. A table
-    without rows gets just its header, and a row without a table is an error. Returns the folders.
+    without rows gets just its header, and a row without a table is an error. The parts are `.csv` files, or
+    `.csv.gz` if `compressed`. Returns the folders.
 
     Tables are moved into place only when all are finished, each by one rename, so a stop leaves no part of a table.
     """
@@ -49,15 +52,15 @@ def write_csv_tables(rows: DataFrame, by: str, tables: Mapping[str, CsvTable], r
     header_rows = spark.createDataFrame(pa.table({"names": names}))
     headers = header_rows.select(csv_line(header_rows)).toArrow()[0].combine_chunks()
 
-    unfinished = f"{root}/_unfinished-{uuid4().hex}"
+    unfinished, codec = f"{root}/_unfinished-{uuid4().hex}", "gzip" if compressed else None
     with SharedPath(spark, unfinished).created_for_block():
         # A limit on the rows of a file would start further files without a header.
         writer = _route(rows, by, list(tables), headers).write.option("maxRecordsPerFile", 0)
-        writer.partitionBy("table").text(f"{unfinished}/parts")
+        writer.partitionBy("table").text(f"{unfinished}/parts", compression=codec)
         parts = [SharedPath(spark, f"{unfinished}/parts/table={number}") for number in range(len(tables))]
         if empty := [number for number, part in enumerate(parts) if not part.exists()]:
             only_headers = spark.createDataFrame(pa.table({"table": empty, "line": headers.take(empty)}))
-            only_headers.write.mode("append").partitionBy("table").text(f"{unfinished}/parts")
+            only_headers.write.mode("append").partitionBy("table").text(f"{unfinished}/parts", compression=codec)
         _publish(spark, parts, folders)
     return folders
 

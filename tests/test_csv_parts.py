@@ -12,7 +12,7 @@ from pyarrow import fs
 from sitecast.cli import main
 from sitecast.jobs.consolidate import read_archive_csv, read_combined_exports, write_archive_csv, write_combined_exports
 from sitecast.sources import csv_parts
-from sitecast.sources.csv_files import Split, read_csv
+from sitecast.sources.csv_files import Split, choose_split, read_csv
 from sitecast.sources.csv_parts import group_by_header, join_csv_parts
 from tests.compare import rows_of
 
@@ -128,3 +128,31 @@ def test_archive_rows_without_a_measure_are_handed_over_too(spark, tmp_path):
     archive = spark.range(2).selectExpr("id AS row_id", "if(id = 0, NULL, 'TEMP') AS measure", *rest)
     write_archive_csv(archive, str(tmp_path / "out"))
     assert rows_of(read_archive_csv(spark, str(tmp_path / "out")), "row_id", "measure") == [(0, None), (1, "TEMP")]
+
+
+def test_compressed_tables_hold_the_same_text_in_a_fraction_of_the_bytes(spark, tmp_path):
+    lines = "".join(f"9,2022-01-{1 + n // 24:02},{n % 24},{n / 8}\n" for n in range(720))
+    contents = {"TEMP": f"site,date,start_hour,value\n{lines}", "none": "site,only_here"}
+    rows = [(f"{folder}/one.csv", folder, "one.csv", content.encode()) for folder, content in contents.items()]
+    files = spark.createDataFrame(rows, "path string, folder string, file_name string, content binary")
+    sites = spark.createDataFrame([(9, "Iota", 'two\nlines, "quoted"')], "site bigint, name string, note string")
+    write_combined_exports(spark, files, sites, str(tmp_path / "plain"))
+    write_combined_exports(spark, files, sites, str(tmp_path / "small"), compressed=True)
+
+    plain, small = (sorted(tmp_path.glob(f"{name}/combined_*/part-*")) for name in ("plain", "small"))
+    assert [part.suffixes[-2:] for part in small] == [[".csv", ".gz"]] * 2
+    assert [gzip.decompress(part.read_bytes()) for part in small] == [part.read_bytes() for part in plain]
+    assert 5 * sum(part.stat().st_size for part in small) < sum(part.stat().st_size for part in plain)
+    before, after = (read_combined_exports(spark, str(tmp_path / name)) for name in ("plain", "small"))
+    assert after.where("note LIKE 'two_lines%'").count() == 720
+    assert sorted(after.collect()) == sorted(before.collect())
+    with pytest.raises(ValueError, match="single files"):
+        write_combined_exports(spark, files, sites, str(tmp_path / "both"), single_files=True, compressed=True)
+
+
+def test_a_large_gzipped_part_is_read_without_a_stored_copy(spark, tmp_path):
+    content = b"id,text\n" + b'1,"two\nlines"\n' * 100_000
+    other = gzip.compress(b"id,text\n2,short\n")
+    table = write_parts(tmp_path / "table", gzip.compress(content, compresslevel=0), *[other] * 30, ending="csv.gz")
+    assert choose_split(spark, [table]) == Split.FILES
+    assert rows_of(read_csv(spark, table).groupBy("text").count()) == [("short", 30), ("two\nlines", 100_000)]
