@@ -70,6 +70,14 @@ def empty_to_null(text: Column) -> Column:
     return F.nullif(text, F.lit(""))
 
 
+def if_matching(text: Column, pattern: str) -> Column:
+    """The text if the pattern occurs in it; else null.
+
+    This searches once. Within a function over an array, `regexp_substr` and `nullif` do their work twice.
+    """
+    return F.when(text.rlike(pattern), text)
+
+
 def is_bigint(text: Column) -> Column:
     """Whether text is optionally signed ASCII digits that fit 64 bits. Here and below, spaces and tabs may pad it."""
     return text.rlike(_DIGITS) & text.try_cast("bigint").isNotNull()
@@ -82,10 +90,10 @@ def is_decimal(text: Column) -> Column:
 
 def parse_whole_number(text: Column, data_type: str = "bigint") -> Column:
     """Optionally signed ASCII digits, perhaps with the `.0` that spreadsheets append; else null, as on overflow."""
-    return F.regexp_substr(text, F.lit(_WHOLE_NUMBER)).try_cast(data_type)
+    return F.substring_index(if_matching(text, _WHOLE_NUMBER), ".", 1).try_cast(data_type)
 
 
 def parse_decimal(text: Column) -> Column:
     """A finite decimal number such as `12.` or `1.5e1`; null for anything else, such as `NaN` or `1d`."""
-    number = F.regexp_substr(text, F.lit(_DECIMAL)).try_cast("double")
-    return F.nullif(F.nullif(number, F.lit(math.inf)), F.lit(-math.inf))
+    # The remainder keeps a finite number and makes an infinite one NaN. A comparison would parse the text again.
+    return F.nanvl(if_matching(text, _DECIMAL).try_cast("double") % math.inf, F.lit(None).cast("double"))

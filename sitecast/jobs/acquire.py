@@ -39,6 +39,9 @@ from sitecast.sources.stored import StoredTable
 from sitecast.sources.tables import write_table
 from sitecast.sources.transports import Transport
 
+# The request limit allows only a few fetching tasks, so each hands its payloads to this many others for parsing.
+_PARSING_TASKS_PER_WAVE = 4
+
 
 class PayloadStore:
     """The downloaded files under a folder, together with any file table that was there before, which is only read.
@@ -218,7 +221,8 @@ def refetch_incomplete(
     pending = materialize(requests_for_files(known, catalogue, base_url))
 
     def keep(wave: DataFrame) -> None:
-        store.refetches.append(_compare_versions(wave).withColumn("run", F.lit(run)), compact=False)
+        compared = _compare_versions(wave.repartition(_PARSING_TASKS_PER_WAVE, "path"))
+        store.refetches.append(compared.withColumn("run", F.lit(run)), compact=False)
 
     # What is known of a stored file travels with its request, so that a wave looks nothing up.
     fetch_in_waves(pending, transport, keep, policy, carried=["path", "old_hours", "old_sha256"])

@@ -312,3 +312,13 @@ def test_a_long_refetch_takes_fewer_commits_than_waves(spark, tmp_path):
     policy = FetchPolicy(requests_per_wave=1, seconds_per_commit=600)
     outcomes = refetch_incomplete(store, answering(lambda *asked: b""), policy)
     assert outcomes.where("action = 'kept'").count() == 32 and store.refetches.n_changes < 32
+
+
+def test_a_wave_of_refetches_is_parsed_by_more_tasks_than_the_one_that_fetches_it(spark, tmp_path):
+    names = "'TEMP' AS folder", "concat('TEMP_', id, '_20220101_to_20220102.csv') AS file_name"
+    rest = "concat('TEMP/', file_name) AS path", "binary('') AS content", "localtimestamp() AS modified_at"
+    store = PayloadStore(spark, str(tmp_path), spark.range(40).selectExpr(*names, *rest))
+    one_hour = answering(lambda request, _: b"site,date,start_hour,value\n%d,2022-01-01,0,1.5\n" % request["site"])
+    outcomes = refetch_incomplete(store, one_hour)
+    assert outcomes.where("action = 'replaced' AND new_hours = 1").count() == 40
+    assert store.refetches.n_changes == 1 and len(store.refetches.read().inputFiles()) > 1
