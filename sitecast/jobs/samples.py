@@ -10,7 +10,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from sitecast.functions.columns import quoted
@@ -21,7 +21,7 @@ from sitecast.operators.samples import DAY_AHEAD, SampleShape, build_samples, co
 from sitecast.operators.scaling import Scales, fit_scales
 from sitecast.operators.site_groups import linked_site_groups
 from sitecast.operators.splits import DEFAULT_HOLD_OUT, HoldOut, draw_test_sites, report_split, split_by_group
-from sitecast.session import session_for
+from sitecast.session import session_for, session_setting
 from sitecast.sources.csv_files import read_csv_columns
 from sitecast.sources.paths import SharedPath
 from sitecast.sources.scratch import materialize, stash
@@ -144,12 +144,19 @@ def _open_readings(
     if isinstance(source, DataFrame):
         return source
     spark = session_for(spark, SharedPath(spark, source).matching_bytes())
-    readings = stash(read_combined_csv(spark, source, features, patterns))
-    reported = write_table(readings.where("bad_date IS NOT NULL"), bad_dates_path(output))
-    n_rows, example = reported.agg(F.count("*"), F.min("bad_date")).first()
-    if n_rows:
-        log.warning("%d dates such as %r do not fit the pattern; see %s", n_rows, example, bad_dates_path(output))
-    return readings
+    readings = read_combined_csv(spark, source, features, patterns)
+    # Rows with bad dates get files of their own, so their report reads no others. With both files open, no task sorts.
+    with session_setting(spark, "spark.sql.maxConcurrentOutputFileWriters", "4"):
+        stored = stash(readings.withColumn("_is_bad", F.col("bad_date").isNotNull()), partition_by="_is_bad")
+    _report_bad_dates(stored.where("_is_bad").drop("_is_bad"), bad_dates_path(output))
+    return stored.drop("_is_bad")
+
+
+def _report_bad_dates(rows: DataFrame, path: str) -> None:
+    written = Observation()
+    write_table(rows.observe(written, F.expr("count(*) AS n_rows"), F.expr("min(bad_date) AS example")), path)
+    if n_rows := written.get["n_rows"]:
+        log.warning("%d dates such as %r do not fit the pattern; see %s", n_rows, written.get["example"], path)
 
 
 def _sample_options(readings: DataFrame) -> dict:

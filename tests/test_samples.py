@@ -14,7 +14,7 @@ from sitecast.plans import samples as plans
 from sitecast.plans.samples_sql import FORECAST_SAMPLES
 from sitecast.sources.tables import load_table
 from tests.compare import assert_matches_sql, rows_of
-from tests.measuring import counting_reads
+from tests.measuring import counting_reads, rows_per_scan_task
 
 DAY_1, DAY_2 = date(2022, 1, 1), date(2022, 1, 2)
 SHAPE = SampleShape(window=3, horizon=2)
@@ -108,6 +108,39 @@ def test_csv_dates_are_parsed_by_a_pattern_or_reported(spark, tmp_path, caplog):
     assert "5 dates such as '2022/01/01'" in caplog.text
 
 
+def test_reporting_bad_dates_reads_no_other_rows(spark, tmp_path, caplog):
+    # Made up for the test: every hundredth date is damaged.
+    lines = [f"{n},1,{'2022-01-01' if n % 100 else 'torn'},0,{n}\n" for n in range(1000)]
+    (tmp_path / "in.csv").write_text("row_id,site,date,start_hour,value\n" + "".join(lines))
+
+    def run():
+        write_samples(spark, f"{tmp_path}/in.csv", ["value"], f"{tmp_path}/out", SHAPE)
+
+    # All rows are read to parse them, to count the days and to cut the samples.
+    assert len(rows_per_scan_task(spark, run, 11)) == 3
+    assert "10 dates such as 'torn'" in caplog.text
+
+
+# Made up for the test: repeated ids, missing fields and damaged dates.
+@pytest.mark.parametrize(
+    "lines, tallies, reported",
+    [
+        ([], [], []),
+        (["1,1,2022-01-01,0,5", "2,1,,0,6", ",,,,"], [0], []),
+        (["1,1,x,0,5", "1,1,x,0,5", ",,y,,"], [2], [(None, None, "y"), (1, 1, "x"), (1, 1, "x")]),
+        (["1,1,x,0,5", "1,1,,0,5", ",1,2022-01-01,,"], [0, 1], [(1, 1, "x")]),
+    ],
+)
+def test_any_share_of_bad_dates_is_reported_and_counted(spark, tmp_path, caplog, lines, tallies, reported):
+    (tmp_path / "in.csv").write_text("\n".join(["row_id,site,date,start_hour,value", *lines, ""]))
+    samples = write_samples(spark, f"{tmp_path}/in.csv", ["value"], f"{tmp_path}/out", SampleShape(1, 1))
+    assert rows_of(samples, "window_start_idx", "n_bad_dates") == list(enumerate(tallies))
+    report = spark.read.parquet(bad_dates_path(f"{tmp_path}/out"))
+    assert report.columns == ["site", "date", "start_hour", "row_id", "path", "line_no", "value", "bad_date"]
+    assert rows_of(report, "row_id", "site", "bad_date") == reported
+    assert ("do not fit the pattern" in caplog.text) == bool(reported)
+
+
 @pytest.mark.parametrize(
     "n_sites, share, n_test",
     [(0, 0.2, 0), (1, 0.2, 1), (10, 0.0, 1), (10, 1.0, 10), (100, 0.29, 28), (90_001, 0.2, 18_000)],
