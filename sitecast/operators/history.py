Shuffle the readings of reading_history once instead of twice

Symptom: reading_history shuffled 578 MB for 0.04 GB of input.
Evidence: Picking each load's last row shuffled 275 MB while removing under 2 % of the rows, and the version windows then shuffled the rest again, 303 MB.
Fix: Readings are dealt once by site, date and measure, and one sort serves both steps. If a day is crowded they are dealt by hour, and only crowded hours keep the map-side reduction and the blocks.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1263 -> 759 s, shuffle 7.89 -> 1.67 GB, spill 0.00 -> 0.00 GB, read 2.52 -> 1.46 GB, longest task 5 -> 7 s, peak JVM execution memory of a task 134 -> 84 MB; at 6 GB of input CPU 7069 -> 3364 s, shuffle 51.20 -> 10.09 GB, spill 0.00 -> 0.00 GB, read 17.12 -> 8.82 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 336 -> 134 MB; with hot keys, at 1 GB of input CPU 1330 -> 1034 s, shuffle 7.90 -> 3.16 GB, spill 0.00 -> 0.00 GB, read 2.73 -> 2.97 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 134 -> 84 MB.

@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 
 from sitecast.operators.hourly import SITE_HOUR, usable
 from sitecast.operators.joins import busy_keys, join_lookup, join_null_safe
-from sitecast.sources.scratch import materialize
+from sitecast.sources.scratch import materialize, stash
 
-_HOUR = ["measure", *SITE_HOUR]
+_DAY = ["site", "date", "measure"]
+_HOUR = [*_DAY, "start_hour"]
 _BLOCK = [*_HOUR, "minute"]
+_COLUMNS = ["measure", *SITE_HOUR, "version", "value", "row_id", "valid_from", "valid_to"]
 
 
 def reading_history(observations: DataFrame) -> DataFrame:
@@ -21,30 +23,52 @@ def reading_history(observations: DataFrame) -> DataFrame:
     Of one load's rows for an hour, the last counts. It opens a version if its value differs from the one before, so a
     repeat opens none and a return to an older value does. The last version has no end.
 
-    An hour with very many rows is worked on in blocks, one per minute of loading, and only their summaries meet.
+    Readings are shuffled once, by day, or by hour if some day has very many rows. An hour with that many is worked on
+    in blocks, one per minute of loading, and only their summaries meet.
     """
-    readings = usable(observations)
-    last_row = F.max_by("value", "row_id").alias("value"), F.max("row_id").alias("row_id")
-    loads = readings.groupBy(*_HOUR, F.col("loaded_at").alias("valid_from")).agg(*last_row)
-    crowded = busy_keys(readings, _HOUR).select(*_HOUR, F.lit(True).alias("is_crowded"))
-    minute = F.expr("if(is_crowded, bigint(valid_from - TIMESTAMP_NTZ '1970-01-01') div 60, NULL)")
-    in_block = Window.partitionBy(*_BLOCK).orderBy("valid_from")
-    changes = (
-        join_null_safe(loads, F.broadcast(crowded), _HOUR)
-        .withColumn("minute", minute)
-        .withColumn("before", F.lag("value").over(in_block))
-        .where("before IS NULL OR before != value")
-        .withColumns({"version": F.row_number().over(in_block), "valid_to": F.lead("valid_from").over(in_block)})
-    )
-    versions = changes if crowded.isEmpty() else _join_blocks(changes)
-    return versions.select(*_HOUR, "version", "value", "row_id", "valid_from", "valid_to")
+    # The rows of a day compress well in a shuffle if they stay together, with the columns they share side by side.
+    readings = usable(observations).selectExpr(*_DAY, "loaded_at AS valid_from", "start_hour", "value", "row_id")
+    if busy_keys(readings, _DAY).isEmpty():
+        return _history_of_whole_hours(readings.repartition(*_DAY))
+    crowded = busy_keys(readings, _HOUR)
+    ordinary, busy = (join_null_safe(readings, F.broadcast(crowded), _HOUR, how) for how in ("left_anti", "left_semi"))
+    history = _history_of_whole_hours(ordinary.repartition(*_HOUR))
+    return history if crowded.isEmpty() else history.unionByName(_history_in_blocks(busy))
 
 
 def readings_as_of(history: DataFrame, moment: datetime | str) -> DataFrame:
     """The hourly values as they stood at a plain clock time, from a `reading_history` alone."""
     then = F.lit(str(moment)).cast("timestamp_ntz")
     current = history.where((F.col("valid_from") <= then) & (F.col("valid_to").isNull() | (F.col("valid_to") > then)))
-    return current.select(*_HOUR, "value", "row_id", F.col("valid_from").alias("loaded_at"))
+    return current.select("measure", *SITE_HOUR, "value", "row_id", F.col("valid_from").alias("loaded_at"))
+
+
+def _history_of_whole_hours(readings: DataFrame) -> DataFrame:
+    """For readings whose hours each lie in one partition. All windows share one sort."""
+    place = F.row_number().over(Window.partitionBy(*_HOUR, "valid_from").orderBy(F.desc("row_id")))
+    loads = readings.withColumn("place", place).where("place = 1")
+    # As with `max_by` in blocks, a load without any row id has no last value.
+    loads = loads.withColumn("value", F.expr("if(row_id IS NULL, NULL, value)"))
+    return _number_changes(loads, _HOUR).select(*_COLUMNS)
+
+
+def _history_in_blocks(readings: DataFrame) -> DataFrame:
+    """For crowded hours. A single load may be crowded too, so loads are reduced on the map side first."""
+    last_row = F.max_by("value", "row_id").alias("value"), F.max("row_id").alias("row_id")
+    loads = readings.groupBy(*_HOUR, "valid_from").agg(*last_row)
+    loads = loads.withColumn("minute", F.expr("bigint(valid_from - TIMESTAMP_NTZ '1970-01-01') div 60"))
+    return _join_blocks(stash(_number_changes(loads, _BLOCK))).select(*_COLUMNS)
+
+
+def _number_changes(loads: DataFrame, group: list[str]) -> DataFrame:
+    """The loads that change the value within their group, each with its `version` and `valid_to` there."""
+    in_order = Window.partitionBy(*group).orderBy("valid_from")
+    return (
+        loads.withColumn("before", F.lag("value").over(in_order))
+        .where("before IS NULL OR before != value")
+        .drop("before")
+        .withColumns({"version": F.row_number().over(in_order), "valid_to": F.lead("valid_from").over(in_order)})
+    )
 
 
 def _join_blocks(changes: DataFrame) -> DataFrame:

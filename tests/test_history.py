@@ -10,12 +10,15 @@ from sitecast.operators import joins
 from sitecast.operators.history import reading_history, readings_as_of
 from sitecast.operators.hourly import READING_KEY, hourly_values
 from sitecast.plans.archive_sql import READING_HISTORY
+from sitecast.session import session_setting
 from sitecast.sources.tables import load_table, write_table
 from tests import odd_tables
 from tests.compare import assert_matches_sql, rows_of
+from tests.measuring import shuffled_types
 
 # The session's time zone skips the hour after this.
 START = datetime(2022, 3, 13, 2)
+LATER = START + timedelta(days=1)
 
 
 @pytest.fixture(scope="module")
@@ -31,12 +34,46 @@ def revised_dir(tmp_path_factory) -> str:
     return odd_tables.write_tables(tmp_path_factory.mktemp("revised"), {"observations": rows})
 
 
-@pytest.mark.parametrize("rows_per_block", [10, 50_000])
+@pytest.mark.parametrize("rows_per_block", [10, 100, 700, 50_000])
 def test_cutting_crowded_hours_into_blocks_changes_no_version(spark, revised_dir, monkeypatch, rows_per_block):
     monkeypatch.setattr(joins, "ROWS_PER_SALT", rows_per_block)
     assert_matches_sql(reading_history(load_table(spark, revised_dir, "observations")), READING_HISTORY, revised_dir)
 
 
+@pytest.mark.parametrize("rows_per_block", [700, 50_000])
+def test_readings_of_ordinary_hours_are_shuffled_once(spark, revised_dir, monkeypatch, rows_per_block):
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", rows_per_block)
+    assert shuffled_types(reading_history(load_table(spark, revised_dir, "observations"))).count("struct<") == 1
+
+
+def test_a_crowded_day_is_shared_among_tasks(spark, revised_dir, monkeypatch):
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", 700)
+    with session_setting(spark, "spark.sql.adaptive.enabled", "false"):
+        history = reading_history(load_table(spark, revised_dir, "observations"))
+        assert history.select(F.spark_partition_id()).distinct().count() > 1
+
+
+@pytest.mark.parametrize(
+    "rows_per_block, after_load_without_id",
+    [(2, [(1, 5.0, 3, LATER, None)]), (50_000, [(1, None, None, START, LATER), (2, 5.0, 3, LATER, None)])],
+)
+def test_null_keys_repeated_ids_and_no_rows(spark, monkeypatch, rows_per_block, after_load_without_id):
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", rows_per_block)
+    rows = [(1, None, 0, 1.0, START), (1, None, 0, 1.0, START), (2, None, 0, 2.0, LATER)]
+    rows += [(None, "TEMP", 1, 3.0, START), (None, "TEMP", 1, 4.0, LATER), (3, "TEMP", 1, 5.0, LATER)]
+    rows += [(4, "TEMP", 2, 6.0, None), (5, "TEMP", 2, 7.0, START), (6, "TEMP", None, 8.0, START)]
+    schema = "row_id bigint, measure string, start_hour int, value double, loaded_at timestamp_ntz"
+    readings = spark.createDataFrame(rows, schema).selectExpr("*", "1L AS site", "DATE '2022-01-01' AS date")
+    assert rows_of(reading_history(readings).drop("site", "date")) == [
+        (None, 0, 1, 1.0, 1, START, LATER),
+        (None, 0, 2, 2.0, 2, LATER, None),
+        *(("TEMP", 1, *version) for version in after_load_without_id),
+        ("TEMP", 2, 1, 6.0, 4, None, START),
+        ("TEMP", 2, 2, 7.0, 5, START, None),
+    ]
+    assert reading_history(readings.where("row_id < 0")).isEmpty()
+
+
 def test_the_stored_history_gives_the_readings_as_they_stood(spark, revised_dir, tmp_path):
     observations = load_table(spark, revised_dir, "observations")
     history = write_table(reading_history(observations), str(tmp_path / "history"))
