@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sitecast.functions.columns import quoted
-from sitecast.functions.text import csv_field
+from sitecast.functions.text import csv_field, needs_quotes
 from sitecast.functions.values import nan_to_null
 from sitecast.sources.paths import SharedPath
 
@@ -81,6 +81,8 @@ def csv_line(table: DataFrame) -> Column:
     """A table's columns as one line of CSV, with arrays spread over several fields. NaN is written like null."""
 
     def field(value: Column, data_type: str) -> Column:
+        if data_type == "array<string>":
+            return _text_fields(value)
         if data_type.startswith("array<"):
             return F.transform(value, lambda element: field(element, data_type.removeprefix("array<")[:-1]))
         if data_type in ("double", "float", "bigint", "int", "date"):
@@ -91,6 +93,15 @@ def csv_line(table: DataFrame) -> Column:
     return F.concat_ws(",", *(field(F.col(quoted(name)), data_type) for name, data_type in table.dtypes))
 
 
+def _text_fields(texts: Column) -> Column:
+    """An array of texts as CSV fields with commas between them, or null if it has no elements.
+
+    Spark interprets `transform`, so the texts are looked at one by one only if some of them need quotes.
+    """
+    one_by_one, at_once = F.array_join(F.transform(texts, csv_field), ","), F.array_join(texts, ",", "")
+    return F.when(needs_quotes(F.array_join(texts, "")), one_by_one).when(F.size(texts) > 0, at_once)
+
+
 def _route(rows: DataFrame, by: str, keys: list[str], headers: pa.Array) -> DataFrame:
     """Each row's `table` number and `line`, by table within each task. Only the routing column goes through Python."""
 

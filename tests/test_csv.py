@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import bz2
 import csv
+import io
 import random
 from datetime import date
+from itertools import product
 from pathlib import Path
 
 import pytest
@@ -13,7 +15,7 @@ from pyspark.sql import functions as F
 
 from sitecast.session import session_setting
 from sitecast.sources.csv_files import Split, choose_split, read_csv
-from sitecast.sources.csv_tables import CsvTable, write_csv_tables
+from sitecast.sources.csv_tables import CsvTable, csv_line, write_csv_tables
 from sitecast.sources.paths import SharedPath
 from tests.compare import rows_of
 from tests.measuring import counting_reads
@@ -149,6 +151,20 @@ def test_rows_go_to_tables_of_different_widths_in_one_pass(spark, tmp_path, smal
         ]
 
 
+def test_arrays_of_texts_are_written_as_a_csv_writer_would(spark):
+    texts = [None, "", " é ", '"', "a,b", "\n", "\r"]
+    arrays = [None, *(list(array) for size in range(4) for array in product(texts, repeat=size))]
+    rows = spark.createDataFrame([(1, array, 2) for array in arrays], "before int, texts array<string>, after int")
+    csv.writer(expected := io.StringIO()).writerows([1, *(array or []), 2] for array in arrays)
+    assert "".join(f"{line}\r\n" for (line,) in rows.select(csv_line(rows)).collect()) == expected.getvalue()
+
+
+def test_texts_are_visited_one_by_one_only_if_some_need_quotes(spark):
+    rows = spark.createDataFrame([(["a"],)], "texts array<string>")
+    plan = rows.select(csv_line(rows).alias("line"))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("transform(") == plan.count("THEN array_join(transform(") == 1
+
+
 def test_a_row_without_a_table_fails_the_write_and_leaves_nothing(spark, tmp_path):
     rows = spark.createDataFrame([("known", 1), ("stray", 2)], "key string, n int")
     with pytest.raises(Exception, match="No table is given for the rows of stray"):
