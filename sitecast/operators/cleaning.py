Cut export footers by bytes, which makes combine_exports cheaper

Symptom: combine_exports still took 3,546 CPU seconds a GB, and even its pass over the headers alone took 6 s on 0.02 GB.
Evidence: About 9 % of its profile went into counting the characters of whole files and walking up to the footer, in each of its three scans.
Fix: strip_footer measures and cuts in bytes. The cut follows a line feed, so it splits no character and the text stays the same.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1326 -> 1247 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.69 -> 0.69 GB, longest task 18 -> 19 s, peak JVM execution memory of a task 271 -> 271 MB; at 6 GB of input CPU 7232 -> 5733 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 4.18 -> 4.18 GB, longest task 22 -> 18 s, peak JVM execution memory of a task 310 -> 310 MB; with hot keys, at 1 GB of input CPU 1350 -> 1138 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.69 -> 0.69 GB, longest task 24 -> 16 s, peak JVM execution memory of a task 271 -> 271 MB.

@@ -23,7 +23,9 @@ def strip_footer(text: Column, marker: str = FOOTER_MARKER) -> Column:
     """The lines before the first one that contains the marker. Without such a line, a final LF is added."""
     before_marker = F.substring_index(F.concat(text, F.lit("\n")), marker, 1)
     start_of_marker_line = F.substring_index(before_marker, "\n", -1)
-    return F.left(before_marker, F.length(before_marker) - F.length(start_of_marker_line))
+    # Counting characters would walk through the whole text. The cut follows a line feed, so it splits no character.
+    n_bytes = F.octet_length(before_marker) - F.octet_length(start_of_marker_line)
+    return F.substring(before_marker.cast("binary"), 1, n_bytes).cast("string")
 
 
 def trim_trailing_blanks(text: Column) -> Column:

@@ -5,12 +5,13 @@ from datetime import date
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from sitecast.cli import main
 from sitecast.export_format import FOOTER_MARKER, ExportFormat
 from sitecast.jobs import consolidate
 from sitecast.operators import combining, joins
-from sitecast.operators.cleaning import clean_files
+from sitecast.operators.cleaning import clean_files, strip_footer
 from sitecast.operators.incidents import MalformedDateError
 from sitecast.operators.parsing import export_records, read_records
 from sitecast.sources import folders
@@ -76,6 +77,15 @@ def test_cleaning_cases_and_cleaning_again(spark):
     assert clean_files(cleaned).where("modified").count() == 0
 
 
+def test_the_footer_is_cut_off_without_counting_characters(spark):
+    cases = {None: None, "": "\n", "é🔥": "é🔥\n", "é<M>": "", "🔥\n\né <M> ü\nx": "🔥\n\n", "a\0\n<M>\n<M>": "a\0\n"}
+    texts = spark.createDataFrame([(text,) for text in cases], "text string")
+    stripped = texts.withColumn("body", strip_footer(F.col("text"), "<M>"))
+    assert dict(stripped.collect()) == cases
+    plan = stripped._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("length(") == plan.count("octet_length(")
+
+
 def test_cleaning_a_real_folder_leaves_it_alone(spark, folder, tmp_path):
     cleaned = consolidate.write_cleaned_exports(spark, str(folder), str(tmp_path / "out"), as_files=True)
     expected = {name: content.split(b"\nQuality")[0] for name, content in EXPORTS.items() if name != "notes.txt"}
