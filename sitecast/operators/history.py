Let the later of two rows with one id count again in reading_history

Symptom: With the single shuffle, reading_history kept the earlier of two rows that share an hour, a load and a row id but differ in value; it used to keep the later.
Evidence: A table of two such rows gives the later value with the old aggregate, and failed that test with the descending row number.
Fix: A load is sorted by ascending row id, and the row without a successor counts.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1263 -> 759 s, shuffle 7.89 -> 1.67 GB, spill 0.00 -> 0.00 GB, read 2.52 -> 1.46 GB, longest task 5 -> 7 s, peak JVM execution memory of a task 134 -> 84 MB; at 6 GB of input CPU 7069 -> 3364 s, shuffle 51.20 -> 10.09 GB, spill 0.00 -> 0.00 GB, read 17.12 -> 8.82 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 336 -> 134 MB; with hot keys, at 1 GB of input CPU 1330 -> 1034 s, shuffle 7.90 -> 3.16 GB, spill 0.00 -> 0.00 GB, read 2.73 -> 2.97 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 134 -> 84 MB.

@@ -45,8 +45,8 @@ def readings_as_of(history: DataFrame, moment: datetime | str) -> DataFrame:
 
 def _history_of_whole_hours(readings: DataFrame) -> DataFrame:
     """For readings whose hours each lie in one partition. All windows share one sort."""
-    place = F.row_number().over(Window.partitionBy(*_HOUR, "valid_from").orderBy(F.desc("row_id")))
-    loads = readings.withColumn("place", place).where("place = 1")
+    has_next = F.lead(F.lit(True), default=False).over(Window.partitionBy(*_HOUR, "valid_from").orderBy("row_id"))
+    loads = readings.withColumn("has_next", has_next).where("NOT has_next")
     # As with `max_by` in blocks, a load without any row id has no last value.
     loads = loads.withColumn("value", F.expr("if(row_id IS NULL, NULL, value)"))
     return _number_changes(loads, _HOUR).select(*_COLUMNS)

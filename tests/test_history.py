@@ -74,6 +74,12 @@ def test_null_keys_repeated_ids_and_no_rows(spark, monkeypatch, rows_per_block,
     assert reading_history(readings.where("row_id < 0")).isEmpty()
 
 
+def test_of_two_rows_with_one_id_in_a_load_the_later_counts(spark, tmp_path):
+    rows = [(1, "TEMP", 1, date(2022, 1, 1), 0, value, None, None, START) for value in (3.0, 2.0)]
+    observations = load_table(spark, odd_tables.write_tables(tmp_path, {"observations": rows}), "observations")
+    assert rows_of(reading_history(observations), "version", "value") == [(1, 2.0)]
+
+
 def test_the_stored_history_gives_the_readings_as_they_stood(spark, revised_dir, tmp_path):
     observations = load_table(spark, revised_dir, "observations")
     history = write_table(reading_history(observations), str(tmp_path / "history"))
